@@ -1,0 +1,90 @@
+"""The input tables of a data folder, and the few results that many jobs start from."""
+
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from filingscope.operators.evidence import labels_of_filings
+from filingscope.operators.resolve import filings_named_in, match_runs, requested_runs, resolved_runs
+from filingscope.operators.scoring import score_latest_replies
+from filingscope.operators.skew import salted_join
+from filingscope.settings import Variable
+from filingscope.sources.catalog import load_catalog
+from filingscope.sources.files import fill_cores, materialize
+from filingscope.sources.schemas import INPUT_TABLES
+
+# Where the incremental jobs draw the line between their first and their second load, unless told otherwise.
+DEFAULT_CUTOFF = "2024-03-15 00:00:00"
+
+
+def before(time_column: str, cutoff: str) -> Column:
+    return F.col(time_column) < F.lit(cutoff).cast("timestamp_ntz")
+
+
+def _table(name: str) -> cached_property:
+    return cached_property(lambda self: self.read(name))
+
+
+class Inputs:
+    """The tables ``<data_dir>/<name>.parquet`` under their declared schemas. A table is opened when first used."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
+
+    filings = _table("filings")
+    directory = _table("ticker_directory")
+    downloads = _table("directory_downloads")
+    requests = _table("filing_requests")
+    catalog = _table("variable_catalog")
+    questions = _table("variable_questions")
+    vectors = _table("chunk_vectors")
+    replies = _table("model_replies")
+    labels = _table("ground_truth")
+    uploads = _table("label_uploads")
+    documents = _table("documents")
+
+    @cached_property
+    def variables(self) -> list[Variable]:
+        return load_catalog(self.catalog)
+
+    @property
+    def variable_names(self) -> list[str]:
+        return [variable.name for variable in self.variables]
+
+    @cached_property
+    def corpus(self) -> DataFrame:
+        """The filings, spread over all cores for work on their text."""
+        return fill_cores(self.filings, "filing_id")
+
+    @cached_property
+    def matches(self) -> DataFrame:
+        """Every requested run with its filing, or the reason why it has none."""
+        return materialize(match_runs(requested_runs(self.requests), self.directory, self.filings))
+
+    @property
+    def resolved(self) -> DataFrame:
+        return resolved_runs(self.matches)
+
+    @property
+    def chosen_filings(self) -> DataFrame:
+        """Each filing that some request resolves to, once."""
+        return filings_named_in(self.corpus, self.resolved)
+
+    @cached_property
+    def catalog_labels(self) -> DataFrame:
+        """The distinct labels of catalog variables in resolved runs, with their ``filing_id``."""
+        return labels_of_filings(self.labels.where(F.col("variable").isin(self.variable_names)), self.resolved)
+
+    def per_run(self, per_filing: DataFrame) -> DataFrame:
+        """Rows about chosen filings, repeated for every run that resolves to the filing."""
+        return salted_join(self.resolved, per_filing, ["filing_id"])
+
+    @property
+    def reply_scores(self) -> DataFrame:
+        """The labels scored against the latest logged replies."""
+        return score_latest_replies(self.labels, self.replies)

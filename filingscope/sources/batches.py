@@ -1,0 +1,112 @@
+"""Parquet tables that last from run to run and change by whole, numbered batches.
+
+Each batch is a new folder that readers see only once its commit marker exists. A write costs what the batch costs,
+whatever the table's size; a stopped write shows nothing; and nothing is rewritten or deleted. One writer at a time.
+"""
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from filingscope.operators.rows import last_per_key
+from filingscope.operators.skew import salted_join
+from filingscope.sources.files import glob, write_json
+
+_MARKER = "_COMMITTED"
+COMPACT_AFTER_BATCHES = 64
+
+
+def _folder_name(folder: str) -> str:
+    return folder.rsplit("/", 1)[-1]
+
+
+class BatchTable:
+    """An append-only table. Its rows carry the number of their ``batch``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(f"{schema}, batch int")
+
+    def _folders(self) -> list[str]:
+        folders = [marker.removesuffix(f"/{_MARKER}") for marker in glob(self.spark, f"{self.path}/*/{_MARKER}")]
+        snapshots = [pos for pos, folder in enumerate(folders) if "-snapshot-" in _folder_name(folder)]
+        return folders[max(snapshots, default=0) :]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            # The filter tells the optimizer that there are no rows, so joins with this table vanish from the plan.
+            return self.spark.range(0).where(F.lit(False)).to(self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
+        folder = f"{self.path}/{batch:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        rows.to(self.schema).write.parquet(folder)
+        write_json(self.spark, f"{folder}/{_MARKER}", {"batch": batch})
+
+    def last_batch(self) -> int:
+        """The number of the last committed batch; 0 for a new table."""
+        return max((int(_folder_name(folder).split("-")[0]) for folder in self._folders()), default=0)
+
+    def write(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Commit the rows under the given or the next number. A number that is already committed is skipped."""
+        last = self.last_batch()
+        batch = batch or last + 1
+        if batch > last:
+            self._commit(rows.withColumn("batch", F.lit(batch)), batch, "batch")
+
+    def history(self) -> DataFrame:
+        """All rows since the last snapshot, replaced ones included. A plain scan."""
+        return self._scan(self._folders())
+
+    def read(self) -> DataFrame:
+        return self.history()
+
+    def compact(self) -> None:
+        """Write the current rows as one snapshot. Folders that sort before it are no longer read."""
+        self._commit(self.read(), self.last_batch(), "snapshot")
+
+
+class _KeyedTable(BatchTable):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+
+    def write(self, rows: DataFrame, batch: int | None = None) -> None:
+        super().write(rows, batch)
+        if len(self._folders()) > COMPACT_AFTER_BATCHES:
+            self.compact()
+
+
+class UpsertTable(_KeyedTable):
+    """One row per key: the greatest by the ``version`` columns, then the one written last.
+
+    A batch must hold at most one row per key. With a version, a late but older row never replaces a newer one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], version: Sequence[str] = ()):
+        super().__init__(spark, path, schema, keys)
+        self.version = list(version)
+
+    def read(self) -> DataFrame:
+        folders = self._folders()
+        rows = self._scan(folders)
+        if len(folders) < 2:
+            return rows
+        return last_per_key(rows, self.keys, *self.version, "batch").select(*self.schema.names)
+
+
+class GroupTable(_KeyedTable):
+    """Many rows per key; a batch replaces all rows of each key that it names. Rows with a null key stay."""
+
+    def read(self) -> DataFrame:
+        folders = self._folders()
+        rows = self._scan(folders)
+        if len(folders) < 2:
+            return rows
+        rewritten = self._scan(folders[1:]).groupBy(*self.keys).agg(F.max("batch").alias("newest"))
+        rows = salted_join(rows, rewritten, self.keys, "left")
+        return rows.where(F.col("batch") == F.coalesce("newest", "batch")).select(*self.schema.names)

@@ -1,0 +1,57 @@
+"""A write-once cache of the filings of each requested company and year."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from filingscope.functions.identifiers import cache_key, unpadded_cik
+from filingscope.operators.resolve import eligible_filings, match_runs, resolved_runs, unresolved_runs
+from filingscope.operators.skew import salted_join
+from filingscope.settings import DEFAULT_SPLITS
+from filingscope.sources.batches import BatchTable
+from filingscope.sources.files import fill_cores, materialize
+from filingscope.sources.schemas import FILINGS, RUN
+
+
+class FilingCache:
+    """Holds every candidate filing of a run with all its columns. A cached run is never looked up again."""
+
+    def __init__(self, spark: SparkSession, path: str, filing_schema: str = FILINGS):
+        own_columns = "cache_key string, company string, candidates bigint, is_first boolean"
+        self._table = BatchTable(spark, path, f"{own_columns}, {filing_schema}")
+
+    def _uncached(self, runs: DataFrame) -> DataFrame:
+        return runs.join(self._table.read().where("is_first"), RUN, "left_anti")
+
+    def fill(
+        self, runs: DataFrame, directory: DataFrame, filings: DataFrame, splits: Sequence[str] = DEFAULT_SPLITS
+    ) -> DataFrame:
+        """Resolve and cache the runs that are not cached yet. Returns those without a filing, with the ``reason``."""
+        misses = self._uncached(runs)
+        if self._table.last_batch() and misses.isEmpty():
+            return misses.withColumn("reason", F.lit(None).cast("string"))
+        matches = materialize(match_runs(misses, directory, filings, splits))
+        self.add(resolved_runs(matches), filings, splits)
+        return unresolved_runs(matches)
+
+    def add(self, resolved: DataFrame, filings: DataFrame, splits: Sequence[str] = DEFAULT_SPLITS) -> None:
+        """Cache the candidates of stored ``resolved_runs`` as one batch, leaving alone the runs already cached."""
+        filed_under = F.when(F.col("matched_form") == "padded", F.col("cik")).otherwise(unpadded_cik("cik"))
+        wanted = self._uncached(resolved).select(
+            *RUN, "candidates", filed_under.alias("filed_under"), F.col("filing_id").alias("first_id")
+        )
+        corpus = eligible_filings(fill_cores(filings, "filing_id"), splits)
+        self._table.write(
+            salted_join(corpus, wanted, ["filed_under", "year"]).withColumns(
+                {"cache_key": cache_key("company", "year"), "is_first": F.col("filing_id") == F.col("first_id")}
+            )
+        )
+
+    def serve(self, runs: DataFrame, *columns: str | Column) -> DataFrame:
+        """The given columns of all cached candidates of the runs. ``batch`` is the fill that stored them."""
+        return salted_join(self._table.read().select(*RUN, *columns), runs, RUN)
+
+    def chosen(self, runs: DataFrame) -> DataFrame:
+        """The first cached filing of each of the runs."""
+        return self._table.read().where("is_first").join(runs, RUN, "left_semi")

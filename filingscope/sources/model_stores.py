@@ -1,0 +1,91 @@
+"""Where the output of model calls is kept, so that no run pays for the same call twice.
+
+A call is repeated only if its batch was never committed: when a task is retried or a write is stopped.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from filingscope.functions.columns import literal
+from filingscope.models.embedders import Embedder, HashingEmbedder
+from filingscope.models.extractors import Extractor
+from filingscope.operators.chunking import with_chunks, with_vectors
+from filingscope.operators.extraction import make_calls
+from filingscope.operators.replies import with_parsed
+from filingscope.operators.resolve import filings_named_in
+from filingscope.operators.retrieval import embed_queries
+from filingscope.settings import Chunking, Variable, fingerprint
+from filingscope.sources.batches import BatchTable, UpsertTable
+from filingscope.sources.files import glob, read_json, write_json
+from filingscope.sources.schemas import INDEXED_FILINGS
+
+
+class ChunkIndex:
+    """The chunks and vectors of filings, one row per filing, kept apart for each chunking and embedder."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, chunking: Chunking = Chunking(), embedder: Embedder = HashingEmbedder()
+    ):
+        self.spark = spark
+        self.chunking = chunking
+        self.embedder = embedder
+        self._folder = f"{path}/{fingerprint(chunking, embedder.name)}"
+        self._table = BatchTable(spark, f"{self._folder}/filings", INDEXED_FILINGS)
+
+    def add(self, filings: DataFrame) -> None:
+        """Chunk, embed and store those of the distinct filings that are not stored yet."""
+        new = filings.join(self._table.read(), "filing_id", "left_anti")
+        self._table.write(with_vectors(with_chunks(new, self.chunking), self.embedder))
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("batch")
+
+    def query_vectors(self, variables: Sequence[Variable]) -> list[list[float]]:
+        """Each variable's query vector, from the store if this list of queries was ever embedded."""
+        path = f"{self._folder}/queries/{fingerprint(*[variable.search_text for variable in variables])}.json"
+        if not glob(self.spark, path):
+            write_json(self.spark, path, embed_queries(variables, self.embedder))
+        return read_json(self.spark, path)
+
+
+class ReplyStore:
+    """An extractor's raw replies, one per filing and variable.
+
+    A reply is stored under its ``recipe``: a fingerprint of the variable, the extractor and ``retrieval``, which
+    stands for whatever else shaped the context. Editing one variable thus repeats only that variable's calls.
+    Failed calls are kept for inspection and are made again by the next run.
+    """
+
+    _SCHEMA = "filing_id bigint, recipe string, variable string, chunks int, hits int, body string, error_code string"
+
+    def __init__(
+        self, spark: SparkSession, path: str, variables: Sequence[Variable], extractor: Extractor, retrieval: tuple
+    ):
+        self._extractor = extractor
+        self._recipes = {variable.name: fingerprint(variable, extractor.name, retrieval) for variable in variables}
+        self._table = UpsertTable(spark, path, self._SCHEMA, ["filing_id", "recipe"])
+
+    def _own(self, replies: DataFrame) -> DataFrame:
+        return replies.where(F.col("recipe").isin(list(self._recipes.values())))
+
+    def _answered(self) -> DataFrame:
+        return self._own(self._table.history()).where(F.isnull("error_code")).select("filing_id", "recipe")
+
+    def still_open(self, filings: DataFrame) -> DataFrame:
+        """The filings for which some variable has no stored answer."""
+        finished = self._answered().groupBy("filing_id").count().where(F.col("count") == len(self._recipes))
+        return filings.join(finished, "filing_id", "left_anti")
+
+    def answer(self, calls: DataFrame) -> None:
+        """Make and store those ``planned_calls`` that have no stored answer."""
+        recipe = literal(self._recipes, "map<string, string>")[F.col("variable")]
+        owed = calls.withColumn("recipe", recipe).join(self._answered(), ["filing_id", "recipe"], "left_anti")
+        self._table.write(make_calls(owed, self._extractor))
+
+    def read(self, filings: DataFrame) -> DataFrame:
+        """The stored replies for the given filing ids, with their ``status, values, echoed_variable, quote``."""
+        replies = filings_named_in(self._own(self._table.read()), filings).drop("recipe", "batch")
+        status = F.when(F.col("hits") == 0, "not_asked").otherwise(F.col("status"))
+        return with_parsed(replies).withColumn("status", status)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space and the separators U+001C to U+001F. Spark's own trim and \s know only a few of them.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-WHITE_SPACE_CLASS = r"[\x09-\x0D\x1C-\x20\x85\xA0  -     　]"
+WHITE_SPACE_CLASS = r"[\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 # One range test rejects printable ASCII, which makes this several times faster than the plain class.
 _UNUSUAL_SPACE = f"[^ -~](?<={WHITE_SPACE_CLASS})"

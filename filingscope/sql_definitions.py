@@ -1,7 +1,7 @@
-"""The jobs' results stated a second time, in DuckDB's SQL, so that they can be checked by another engine.
+"""The jobs' results stated a second time, in DuckDB's SQL, so that another engine can check them.
 
-Each ``sql/<name>.sql`` file beside the jobs holds one SELECT over the input tables. A line ``-- uses: a, b`` names other
-such files that it reads as tables.
+Each ``sql/<name>.sql`` file beside the jobs holds one SELECT over the input tables, and names in a line
+``-- uses: a, b`` the other files that it reads as tables. ``@name(x)`` stands for the expression in ``name.sql``.
 """
 
 import re
@@ -14,15 +14,22 @@ def has_definition(name: str) -> bool:
     return name in _FILES
 
 
-def _gather(name: str, texts: dict[str, str]) -> dict[str, str]:
+def _text(name: str, arguments: str = "") -> str:
     text = _FILES[name].read_text(encoding="utf-8")
-    for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", text, re.MULTILINE))):
-        _gather(used, texts)
-    texts.setdefault(name, text)
+    text = re.sub(r"<(\d)>", lambda slot: arguments.split(",")[int(slot[1]) - 1], text)
+    return re.sub(r"@(\w+)\(([^()]*)\)", lambda call: f"({_text(call[1], call[2])})", text)
+
+
+def _gather(name: str, texts: dict[str, str]) -> dict[str, str]:
+    if name not in texts:
+        text = _text(name)
+        for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", text, re.MULTILINE))):
+            _gather(used, texts)
+        texts[name] = text
     return texts
 
 
 def definition_of(name: str) -> str:
     """One self-contained statement that computes the named result."""
-    tables = ",\n".join(f"{table} AS (\n{text})" for table, text in _gather(name, {}).items())
+    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in _gather(name, {}).items())
     return f"WITH {tables}\nSELECT * FROM {name}"

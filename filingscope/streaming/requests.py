@@ -1,6 +1,7 @@
 """Serving and tracking a stream of requests."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,9 @@ class CompletionWatch:
         self.minutes = minutes
 
     def _slot(self, time: str) -> Column:
-        return F.floor(F.timestamp_diff("MINUTE", F.lit("0001-01-01").cast("timestamp_ntz"), time) / self.minutes)
+        # Subtraction, unlike timestamp_diff, does not pass through the session's time zone.
+        seconds = (F.col(time) - F.lit("0001-01-01").cast("timestamp_ntz")).cast("bigint")
+        return F.floor(seconds / (60 * self.minutes))
 
     def writer(self, requests: DataFrame, replies: DataFrame) -> DataStreamWriter:
         # A request's window touches two time slots. Joining on the slot too spreads the replies of a request that is
@@ -95,7 +98,7 @@ class CompletionWatch:
             .where(F.col("status") == "ok")
             .select("request_id", "variable", "replied_at", self._slot("replied_at").alias("slot"))
         )
-        deadline = F.timestamp_add("MINUTE", F.lit(self.minutes), "requested_at")
+        deadline = F.col("requested_at") + timedelta(minutes=self.minutes)
         timely = answers.join(windows, ["request_id", "slot"]).where(
             F.col("replied_at").between(F.col("requested_at"), deadline)
         )

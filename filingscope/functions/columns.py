@@ -2,11 +2,23 @@
 
 import json
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remembers the expression built for plain arguments; a large one takes thousands of calls into the JVM."""
+    remembered = lru_cache(maxsize=64)(build)
+
+    @wraps(build)
+    def builder(*arguments) -> Column:
+        return (build if any(isinstance(one, Column) for one in arguments) else remembered)(*arguments)
+
+    return builder
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once; Spark does not share subexpressions inside lambdas."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -16,6 +16,12 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def grouped_like(lists: pa.Array, items: pa.Array) -> pa.ListArray:
+    """One item for each element of ``lists``, grouped as those are."""
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    return pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), items)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; rows of zeros stay."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -3,27 +3,34 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from filingscope.functions.columns import built_once, let
+
 # Unicode White_Space and the separators U+001C to U+001F. Spark's own trim and \s know only a few of them.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 WHITE_SPACE_CLASS = r"[\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 # One range test rejects printable ASCII, which makes this several times faster than the plain class.
-_UNUSUAL_SPACE = f"[^ -~](?<={WHITE_SPACE_CLASS})"
+_UNUSUAL_SPACE_ONWARD = f"[^ -~](?<={WHITE_SPACE_CLASS}){WHITE_SPACE_CLASS}*+"
 
 
 def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def split_words(text: Column | str) -> Column:
-    """The pieces between runs of white space; none for null."""
-    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), _UNUSUAL_SPACE, " ")
-    return F.array_remove(F.split(spaced, " "), "")
-
-
+@built_once
 def clean_text(text: Column | str) -> Column:
     """The text with single spaces between its words; empty for null."""
-    return F.array_join(split_words(text), " ")
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), _UNUSUAL_SPACE_ONWARD, " ")
+
+    def squeeze(rest: Column) -> Column:
+        return F.trim(F.when(rest.contains("  "), F.regexp_replace(rest, "  +", " ")).otherwise(rest))
+
+    # A plain replacement settles nearly all texts, so few need a second regular expression.
+    return let(F.replace(spaced, F.lit("  "), F.lit(" ")), squeeze)
+
+
+def word_count(cleaned: Column) -> Column:
+    return F.octet_length(cleaned) - F.octet_length(F.replace(cleaned, F.lit(" "))) + (cleaned != "").cast("int")
 
 
 def tokens(text: Column | str) -> Column:

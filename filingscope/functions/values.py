@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filingscope.functions.columns import is_finite, let
+from filingscope.functions.columns import built_once, is_finite, let
 from filingscope.functions.text import WHITE_SPACE_CLASS, strip
 
 # Spellings of "no value".
@@ -31,6 +31,7 @@ def number_of(value: Column | str) -> Column:
     return let(_bare(value), _parse_number)
 
 
+@built_once
 def canonical(value: Column | str) -> Column:
     """``struct<number, text>`` with exactly one field set, or null for a spelling of "no value".
 
@@ -51,6 +52,7 @@ def kind_of(form: Column) -> Column:
     return F.when(form.isNull(), "null").when(form["number"].isNotNull(), "number").otherwise("text")
 
 
+@built_once
 def canonical_forms(values: Column | str) -> Column:
     """The canonical form of each value, position by position."""
     return F.transform(values, canonical)

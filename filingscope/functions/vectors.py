@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filingscope.functions.columns import is_finite, share
+from filingscope.functions.columns import built_once, is_finite, share
 from filingscope.settings import RECORDED_DIMENSIONS
 
 SCORE_DECIMALS = 9
@@ -28,6 +28,7 @@ def rank_score(score: Column | str) -> Column:
     return F.round(score, SCORE_DECIMALS)
 
 
+@built_once
 def is_usable(vector: Column | str, dimensions: int = RECORDED_DIMENSIONS) -> Column:
     """Whether the vector has the right length and only finite elements; never null."""
     # The search for NaN yields null when it meets a null element, which rules those vectors out as well.

@@ -7,13 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingscope.actions import side_by_side
 from filingscope.functions.columns import or_zero
 from filingscope.models.embedders import Embedder, HashingEmbedder
 from filingscope.models.extractors import Extractor, PatternExtractor
 from filingscope.operators.extraction import planned_calls
-from filingscope.operators.resolve import filings_named_in, requested_runs, require_none_rejected, unlabelled_runs
+from filingscope.operators.resolve import (
+    filings_named_in,
+    requested_runs,
+    require_none_rejected,
+    resolved_runs,
+    unlabelled_runs,
+    unresolved_runs,
+)
 from filingscope.operators.retrieval import rank_indexed, top_hits
-from filingscope.operators.scoring import save_results, score_labels
+from filingscope.operators.rows import first_per_key
+from filingscope.operators.scoring import overall_accuracy, score_labels
 from filingscope.operators.skew import salted_join
 from filingscope.settings import DEFAULT_SPLITS, DEFAULT_TOP_K, STANDARD_VARIABLES, Chunking, Variable, check_top_k
 from filingscope.sources.batches import BatchTable
@@ -80,16 +89,16 @@ class ExtractionJob:
 
     def ingest(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Cache the requests' filings. Returns the runs with their chosen ``filing_id``, and the unresolved ones."""
-        runs = requested_runs(requests)
-        unresolved = self.cache.fill(runs, self.directory, self.filings, self.splits)
-        return materialize(self.cache.chosen(runs).select(*RUN, "filing_id", "candidates")), unresolved
+        matches = self.cache.fill(requested_runs(requests), self.directory, self.filings, self.splits)
+        return resolved_runs(matches), unresolved_runs(matches)
 
     def extract(self, chosen: DataFrame) -> DataFrame:
         """One row per chosen run and variable with its ``values``. A filing that runs share is processed once."""
-        self.index.add(self.cache.chosen(chosen).dropDuplicates(["filing_id"]))
-        indexed = self.replies.still_open(filings_named_in(self.index.read(), chosen))
-        rankings = rank_indexed(indexed, self.variables, self.index.query_vectors(self.variables))
-        self.replies.answer(planned_calls(rankings, top_hits(self.top_k)))
+        if not self.replies.has_answered(chosen):
+            self.index.add(self.cache.chosen(first_per_key(chosen, ["filing_id"], *RUN)))
+            indexed = self.replies.still_open(filings_named_in(self.index.read(), chosen))
+            rankings = rank_indexed(indexed, self.variables, self.index.query_vectors(self.variables))
+            self.replies.answer(planned_calls(rankings, top_hits(self.top_k)))
         return salted_join(chosen, self.replies.read(chosen).drop("body"), ["filing_id"])
 
     def run(self, requests: DataFrame, labels: DataFrame | str, strict: bool = False) -> Outcome:
@@ -102,13 +111,22 @@ class ExtractionJob:
             labels = read_label_csv(self.spark, labels)
         folder = report_folder(self.folder, "runs")
         chosen, unresolved = self.ingest(requests)
-        rejected = save(unresolved.unionByName(unlabelled_runs(chosen, labels)), f"{folder}/rejected")
+        rejections = unresolved.unionByName(unlabelled_runs(chosen, labels))
         if strict:
-            require_none_rejected(rejected)
-        extractions = save(self.extract(chosen), f"{folder}/extractions")
-        results, accuracy = save_results(_score(labels, chosen, extractions), f"{folder}/results")
-        write_results_csv(results, f"{self.folder}/results_csv")
-        summary = {**self._stage_counts(extractions), **accuracy}
+            require_none_rejected(rejections)
+        rejected, extractions = side_by_side(
+            self.spark,
+            lambda: save(rejections, f"{folder}/rejected"),
+            lambda: save(self.extract(chosen), f"{folder}/extractions"),
+        )
+        results = save(_score(labels, chosen, extractions), f"{folder}/results")
+        counts, accuracy, _ = side_by_side(
+            self.spark,
+            lambda: self._stage_counts(extractions),
+            lambda: overall_accuracy(results),
+            lambda: write_results_csv(results, f"{self.folder}/results_csv"),
+        )
+        summary = counts | accuracy
         write_json(self.spark, f"{folder}/summary.json", summary)
         log.info("finished %s: %s", folder, summary)
         return Outcome(results, extractions, rejected, summary, folder)
@@ -125,13 +143,16 @@ class ExtractionJob:
         )
         return counts.first().asDict()
 
-    def unpublished(self, requests: DataFrame) -> DataFrame:
-        """The requested runs that ``publish`` has not finished yet."""
-        return requested_runs(requests).join(self._published.read().where(F.isnull("match")), RUN, "left_anti")
+    def open_runs(self, requests: DataFrame) -> DataFrame:
+        """Ingest the requests, and return the chosen runs that ``publish`` has not finished yet."""
+        chosen, _ = self.ingest(requests)
+        if not self._published.last_batch():
+            return chosen
+        return materialize(chosen.join(self._published.read().where(F.isnull("match")), RUN, "left_anti"))
 
     def publish(self, requests: DataFrame, labels: DataFrame, number: int | None = None) -> None:
         """Finish the requests that are still open and add their results to the published table, all or nothing."""
-        chosen, _ = self.ingest(self.unpublished(requests))
+        chosen = self.open_runs(requests)
         results = _score(labels, chosen, self.extract(chosen))
         # A row without a verdict records that a run is finished, in the same commit as its results.
         self._published.write(results.unionByName(chosen.select(*RUN), allowMissingColumns=True), number)

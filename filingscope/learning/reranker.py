@@ -22,7 +22,7 @@ def pool_features(filings: DataFrame, vectors: DataFrame, variables: Sequence[Va
         chunk = F.col("chunks")[hit["input_pos"]]
         return hit.withField("section", chunk["section"]).withField("matches", F.regexp_count(chunk["text"], "pattern"))
 
-    keep = [*PAIR, "pool.keyword_hit", F.size("ranked").alias("pool_size")]
+    keep = [*PAIR, "keyword_hit", F.size("ranked").alias("pool_size")]
     members = hit_rows(rank_filings(filings, variables), F.transform("ranked", describe), keep)
     features = F.array(
         feature("any"),

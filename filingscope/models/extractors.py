@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Protocol
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from filingscope.functions.columns import let
+from filingscope.functions.columns import built_once, let
 from filingscope.functions.prompts import Prompt
 from filingscope.functions.strict_json import string_or_none
 from filingscope.settings import DEFAULT_FILING_TYPE, fingerprint
@@ -24,8 +25,8 @@ class Extractor(Protocol):
     name: str
     """Identifies the model and its prompt; stored replies are reused only under the same name."""
 
-    def reply(self, variable: Column, context: Column, pattern: Column) -> Column:
-        """``struct<body, error_code>``. Where the context is null no call is made, and both fields are null."""
+    def reply(self) -> Column:
+        """``struct<body, error_code>`` for a row's ``variable, context, pattern``. A null context makes no call."""
 
 
 class ChatModel(Protocol):
@@ -37,12 +38,13 @@ class ChatModel(Protocol):
         """Connect, once per task, and return a thread-safe function from system and user message to the reply."""
 
 
+@lru_cache(maxsize=1024)
 def usable_pattern(spark: SparkSession, pattern: str | None) -> str | None:
     """The pattern if Spark can compile it and it has a group, else None: one bad entry must not fail a job."""
     if pattern is None:
         return None
     try:
-        groups = spark._jvm.java.util.regex.Pattern.compile(pattern).matcher("").groupCount()
+        groups = getattr(spark._jvm, "java.util.regex.Pattern").compile(pattern).matcher("").groupCount()
     except IllegalArgumentException:
         return None
     return pattern if groups else None
@@ -54,27 +56,29 @@ def pattern_values(context: Column, pattern: Column) -> Column:
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
-class PatternExtractor:
-    """Reads values with each variable's regular expression, inside the JVM and at no cost per call."""
+@built_once
+def _pattern_reply() -> Column:
+    context, pattern = F.col("context"), F.col("pattern")
 
-    name = "patterns"
+    def quote(value: Column, match: Column) -> Column:
+        fits = match.contains(value) & (F.length(match) <= F.length(value) + QUOTE_MARGIN)
+        return F.when(fits, match).otherwise(value)
 
-    def reply(self, variable: Column, context: Column, pattern: Column) -> Column:
-        def quote(text: Column, value: Column) -> Column:
-            def passage(match: Column) -> Column:
-                fits = match.contains(value) & (F.length(match) <= F.length(value) + QUOTE_MARGIN)
-                return F.when(fits, match).otherwise(value)
+    def body(values: Column) -> Column:
+        support = F.when(F.size(values) > 0, let(F.regexp_substr(context, pattern), lambda m: quote(values[0], m)))
+        return F.to_json(F.struct(F.col("variable").alias("variable"), values.alias("values"), support.alias("context")))
 
-            return F.when(value.isNotNull(), let(F.regexp_substr(text, pattern), passage))
+    answer = F.when(context.isNotNull(), let(pattern_values(context, pattern), body))
+    return F.struct(answer.alias("body"), F.lit(None).cast("string").alias("error_code"))
 
-        def body(text: Column, values: Column) -> Column:
-            support = quote(text, F.get(values, 0))
-            return F.to_json(F.struct(variable.alias("variable"), values.alias("values"), support.alias("context")))
 
-        def answer(text: Column) -> Column:
-            return F.when(text.isNotNull(), let(pattern_values(text, pattern), lambda values: body(text, values)))
+class PatternExtractor:
+    """Reads values with each variable's regular expression, inside the JVM and at no cost per call."""
+
+    name = "patterns"
 
-        return F.struct(let(context, answer).alias("body"), F.lit(None).cast("string").alias("error_code"))
+    def reply(self) -> Column:
+        return _pattern_reply()
 
 
 @dataclass(frozen=True)
@@ -90,7 +94,7 @@ class ChatExtractor:
     def name(self) -> str:
         return f"{self.model.name}-{fingerprint(self.filing_type, self.prompt)}"
 
-    def reply(self, variable: Column, context: Column, pattern: Column) -> Column:
+    def reply(self) -> Column:
         model, calls_per_task = self.model, self.calls_per_task
         outcome = pa.struct({"body": pa.string(), "error_code": pa.string()})
 
@@ -110,6 +114,6 @@ class ChatExtractor:
                 for system, user in batches:
                     yield pa.array(list(threads.map(attempt, system.to_pylist(), user.to_pylist())), outcome)
 
-        system, user = self.prompt.messages(F.lit(self.filing_type), variable, context)
+        system, user = self.prompt.messages(F.lit(self.filing_type), F.col("variable"), F.col("context"))
         paid_call = F.arrow_udf(ask, "body string, error_code string").asNondeterministic()
-        return paid_call(system, F.when(context.isNotNull(), user))
+        return paid_call(system, F.when(F.isnotnull("context"), user))

@@ -5,91 +5,107 @@ work on a single filing, up to the extracted values, therefore needs no shuffle.
 called ``input_pos``.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingscope.functions.matrices import to_vectors
-from filingscope.functions.text import split_words
+from filingscope.functions.columns import built_once, let
+from filingscope.functions.matrices import grouped_like, to_vectors
+from filingscope.functions.text import clean_text, word_count
 from filingscope.models.embedders import Embedder, HashingEmbedder, embed_in_calls
 from filingscope.operators.rows import unnest
 from filingscope.settings import Chunking
 
 
-def section_array(filings: DataFrame, chunking: Chunking = Chunking()) -> Column:
-    """``array<struct<section, section_pos, words, kept>>``. A section without a column is empty."""
-    columns = {column.lower(): F.col(column) for column in filings.columns}
-    texts = F.array(*[columns.get(name.lower(), F.lit(None)).cast("string") for name in chunking.sections])
+def _section_columns(filings: DataFrame, chunking: Chunking) -> tuple[str | None, ...]:
+    columns = {column.lower(): column for column in filings.columns}
+    return tuple(columns.get(section.lower()) for section in chunking.sections)
+
+
+@built_once
+def _sections(columns: tuple[str | None, ...], chunking: Chunking) -> Column:
+    texts = F.array(*[F.col(column) if column else F.lit("") for column in columns])
     names = F.array(*map(F.lit, chunking.sections))
 
-    def describe(words: Column, pos: Column) -> Column:
-        # Long sections pass on their word count, without being joined.
-        kept = (F.size(words) >= chunking.min_chars) | (F.length(F.array_join(words, " ")) >= chunking.min_chars)
-        return F.struct(names[pos].alias("section"), pos.alias("section_pos"), words.alias("words"), kept.alias("kept"))
+    def describe(text: Column, pos: Column) -> Column:
+        kept = F.length(text) >= chunking.min_chars
+        return F.struct(names[pos].alias("section"), pos.alias("section_pos"), text.alias("text"), kept.alias("kept"))
+
+    return F.transform(F.transform(texts, lambda text: clean_text(text)), describe)
 
-    return F.transform(F.transform(texts, split_words), describe)
+
+def _kept(sections: Column) -> Column:
+    return F.filter(sections, lambda section: section["kept"])
 
 
 def kept_sections(filings: DataFrame, chunking: Chunking = Chunking()) -> Column:
-    """The elements of ``section_array`` that are long enough to use."""
-    return F.filter(section_array(filings, chunking), lambda section: section["kept"])
+    """``array<struct<section, section_pos, text>>`` of a filing's cleaned sections that are long enough to use."""
+    return _kept(_sections(_section_columns(filings, chunking), chunking))
 
 
 def section_rows(filings: DataFrame, keep: Sequence[str], chunking: Chunking = Chunking()) -> DataFrame:
-    """One row per section: the ``keep`` columns, ``section, section_pos, kept``, cleaned ``text`` and ``words``."""
-    return unnest(filings, section_array(filings, chunking), keep, "part").select(
-        *keep,
-        "part.section",
-        "part.section_pos",
-        "part.kept",
-        F.array_join("part.words", " ").alias("text"),
-        F.size("part.words").alias("words"),
-    )
+    """One row per section: the ``keep`` columns, ``section, section_pos``, cleaned ``text``, ``kept`` and ``words``."""
+    parts = unnest(filings, _sections(_section_columns(filings, chunking), chunking), keep, "part")
+    return parts.select(*keep, "part.*", word_count(F.col("part.text")).alias("words"))
 
 
-def chunk_starts(words: Column, size: Column | int, overlap: Column | int) -> Column:
-    """Where the chunks of a section of so many words begin. The last may lie wholly inside the one before."""
-    return F.sequence(F.lit(0), F.when(words > size, words - 1).otherwise(0), F.lit(size - overlap))
+def chunk_count(words: Column, chunking: Chunking = Chunking()) -> Column:
+    """How many chunks a section of so many words gives. The last may lie wholly inside the one before."""
+    step = chunking.size - chunking.overlap
+    return F.when(words > chunking.size, F.ceil(words / step).cast("int")).otherwise(1)
 
 
-def chunk_array(sections: Column, size: Column | int, overlap: Column | int) -> Column:
+@built_once
+def chunk_array(sections: Column | str, chunking: Chunking = Chunking()) -> Column:
     """The chunks of ``kept_sections``, in chunk order."""
-
-    def cut(section: Column) -> Column:
-        words = section["words"]
-        return F.transform(
-            chunk_starts(F.size(words), size, overlap),
-            lambda start, pos: F.struct(
+    # Chunks begin and end at multiples of this many words. Joining such blocks is much cheaper than joining words.
+    block_words, step = math.gcd(chunking.size, chunking.overlap), chunking.size - chunking.overlap
+    block = F.lit(f"[^ ]+(?: [^ ]+){{0,{block_words - 1}}}+")
+
+    def cut(section: Column, blocks: Column, words: Column) -> Column:
+        def chunk(pos: Column) -> Column:
+            own_blocks = F.slice(blocks, pos * (step // block_words) + 1, chunking.size // block_words)
+            return F.struct(
                 F.concat_ws("_", section["section"], pos).alias("chunk_id"),
                 section["section"].alias("section"),
                 section["section_pos"].alias("section_pos"),
                 pos.alias("chunk_pos"),
-                F.array_join(F.slice(words, start + 1, size), " ").alias("text"),
-                F.least(F.size(words) - start, F.lit(size)).alias("words"),
-            ),
-        )
+                F.concat_ws(" ", own_blocks).alias("text"),
+                F.least(words - pos * step, F.lit(chunking.size)).alias("words"),
+            )
+
+        return F.transform(F.sequence(F.lit(0), chunk_count(words, chunking) - 1), chunk)
+
+    def measure(section: Column, blocks: Column) -> Column:
+        words = (F.size(blocks) - 1) * block_words + word_count(F.try_element_at(blocks, F.lit(-1)))
+        return let(F.coalesce(words, F.lit(0)), lambda words: cut(section, blocks, words))
+
+    def split(section: Column) -> Column:
+        return let(F.regexp_extract_all(section["text"], block, 0), lambda blocks: measure(section, blocks))
+
+    return F.flatten(F.transform(sections, split))
+
 
-    return F.flatten(F.transform(sections, cut))
+@built_once
+def _chunks(columns: tuple[str | None, ...], chunking: Chunking) -> Column:
+    return chunk_array(_kept(_sections(columns, chunking)), chunking).alias("chunks")
 
 
 def with_chunks(filings: DataFrame, chunking: Chunking = Chunking(), keep: Sequence[str] = ("filing_id",)) -> DataFrame:
-    """One row per filing: the ``keep`` columns and ``chunks``, empty if no section is long enough."""
-    chunks = chunk_array(kept_sections(filings, chunking), chunking.size, chunking.overlap)
-    return filings.select(*keep, chunks.alias("chunks"))
+    """One row per filing: the ``keep`` columns and ``chunks``. A section without a column counts as empty."""
+    return filings.select(*keep, _chunks(_section_columns(filings, chunking), chunking))
 
 
-def embed_all(texts: Column, embedder: Embedder = HashingEmbedder()) -> Column:
+def embed_all(texts: Column | str, embedder: Embedder = HashingEmbedder()) -> Column:
     """The vector of each text of an array. Calls are filled across rows, and a failed call fails the job."""
 
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         call = embedder.open()
         for batch in batches:
-            vectors = embed_in_calls(call, batch.flatten().to_pylist())
-            ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy())
-            yield pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), to_vectors(vectors))
+            yield grouped_like(batch, to_vectors(embed_in_calls(call, batch.flatten().to_pylist())))
 
     # Marked non-deterministic so that the optimizer never repeats a paid call.
     return F.arrow_udf(embed, "array<array<float>>").asNondeterministic()(texts)
@@ -101,7 +117,7 @@ def embed_one(text: Column | str, embedder: Embedder = HashingEmbedder()) -> Col
 
 def with_vectors(chunked: DataFrame, embedder: Embedder = HashingEmbedder()) -> DataFrame:
     """Adds ``vectors``, one for each of ``chunks``."""
-    return chunked.withColumn("vectors", embed_all(F.col("chunks.text"), embedder))
+    return chunked.withColumn("vectors", embed_all("chunks.text", embedder))
 
 
 def chunk_rows(chunked: DataFrame, *fields: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingscope.functions.columns import built_once
 from filingscope.functions.values import canonical, number_of
 from filingscope.operators.chunking import with_chunks
 from filingscope.operators.resolve import filings_named_in
@@ -34,14 +35,9 @@ def meet_filings(rows: DataFrame, filing_rows: DataFrame) -> DataFrame:
     return HotKeys(rows, ["filing_id"], SEARCHES_PER_SLICE).join(rows, filing_rows.hint("merge"))
 
 
-def with_evidence(values: DataFrame, filings: DataFrame, value: str = "value") -> DataFrame:
-    """Adds the value's ``form``, the positions of the chunks that state it as ``evidence``, and ``first_chunk_id``.
-
-    A number is stated by a whole word, so ``11,200`` does not state 1200. A text is stated as a substring, ignoring
-    case, commas and dollar signs. ``values`` should be a stored table.
-    """
-
-    def statements(chunk: Column, pos: Column) -> Column:
+@built_once
+def _statements() -> Column:
+    def of_chunk(chunk: Column, pos: Column) -> Column:
         return F.struct(
             pos.alias("input_pos"),
             chunk["chunk_id"].alias("chunk_id"),
@@ -49,18 +45,29 @@ def with_evidence(values: DataFrame, filings: DataFrame, value: str = "value") -
             F.replace(F.replace(F.lower(chunk["text"]), F.lit(",")), F.lit("$")).alias("text"),
         )
 
+    return F.transform("chunks", of_chunk).alias("statements")
+
+
+@built_once
+def _stating_positions() -> Column:
     def states(chunk: Column) -> Column:
         number, text = F.col("form.number"), F.col("form.text")
-        return F.when(number.isNotNull(), F.array_contains(chunk["numbers"], number)).when(
-            text != "", chunk["text"].contains(text)
-        )
+        as_number = F.when(number.isNotNull(), F.array_contains(chunk["numbers"], number))
+        return as_number.when(text != "", chunk["text"].contains(text))
 
-    searchable = with_chunks(filings_named_in(filings, values)).select(
-        "filing_id", F.transform("chunks", statements).alias("statements")
-    )
+    return F.filter("statements", states)["input_pos"]
+
+
+def with_evidence(values: DataFrame, filings: DataFrame, value: str = "value") -> DataFrame:
+    """Adds the value's ``form``, the positions of the chunks that state it as ``evidence``, and ``first_chunk_id``.
+
+    A number is stated by a whole word, so ``11,200`` does not state 1200. A text is stated as a substring, ignoring
+    case, commas and dollar signs. ``values`` should be a stored table.
+    """
+    searchable = with_chunks(filings_named_in(filings, values)).select("filing_id", _statements())
     return (
         meet_filings(values.withColumn("form", canonical(value)), searchable)
-        .withColumn("evidence", F.filter("statements", states)["input_pos"])
+        .withColumn("evidence", _stating_positions())
         .withColumn("first_chunk_id", F.get("statements", F.get("evidence", 0))["chunk_id"])
         .drop("statements")
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingscope.functions.columns import built_once
+from filingscope.functions.values import canonical_forms
 from filingscope.models.extractors import Extractor, pattern_values
 from filingscope.operators.retrieval import PAIR, context_of, top_hits
 from filingscope.settings import DEFAULT_TOP_K, check_top_k
@@ -16,15 +18,20 @@ def planned_calls(rankings: DataFrame, hits: Column) -> DataFrame:
 
 def make_calls(calls: DataFrame, extractor: Extractor) -> DataFrame:
     """Replaces each call's context by the model's raw ``body`` and ``error_code``."""
-    reply = extractor.reply(F.col("variable"), F.col("context"), F.col("pattern"))
-    return calls.withColumn("reply", reply).select("*", "reply.*").drop("reply", "context", "pattern")
+    return calls.withColumn("reply", extractor.reply()).select("*", "reply.*").drop("reply", "context", "pattern")
 
 
+@built_once
 def offline_values(top_k: Column | int = DEFAULT_TOP_K) -> Column:
     """What the pattern extractor finds in the best hits, without the detour through a JSON reply."""
     return pattern_values(context_of(top_hits(top_k)), F.col("pattern"))
 
 
+@built_once
+def offline_forms() -> Column:
+    return canonical_forms(offline_values())
+
+
 def widened_values(first_top_k: int = DEFAULT_TOP_K) -> Column:
     """``struct<tries, top_k, values>`` after doubling ``top_k`` until a value turns up or the pool is used up."""
 

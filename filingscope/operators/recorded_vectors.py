@@ -67,7 +67,7 @@ def with_recorded_rank(members: DataFrame, vectors: DataFrame, variables: Sequen
 
 def both_ranks(rankings: DataFrame, vectors: DataFrame, variables: Sequence[Variable]) -> DataFrame:
     """One row per pool member with its ``offline_rank`` and ``stored_rank``."""
-    members = hit_rows(rankings, F.col("ranked")).withColumnRenamed("rank", "offline_rank")
+    members = hit_rows(rankings, "ranked").withColumnRenamed("rank", "offline_rank")
     return with_recorded_rank(members, vectors, variables)
 
 

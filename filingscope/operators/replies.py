@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingscope.functions.columns import or_zero
 from filingscope.functions.replies import parse_reply
 from filingscope.operators.rows import last_per_key
 from filingscope.sources.schemas import CASE, RUN
@@ -23,7 +24,14 @@ def every_reply(replies: DataFrame, *keep: str) -> DataFrame:
     return with_parsed(replies.select("reply_id", *keep, "body", "error_code").distinct())
 
 
-def latest_replies(replies: DataFrame, keys: Sequence[str] = tuple(CASE), only: DataFrame | None = None) -> DataFrame:
+def latest_replies(
+    replies: DataFrame, keys: Sequence[str] = tuple(CASE), only: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The latest reply of each key, even a failed one, in all runs or ``only`` in some. No other reply is parsed."""
-    latest = last_per_key(replies.select(*CASE, "model", *REPLY_ORDER, "body", "error_code"), keys, *REPLY_ORDER)
+    needed = replies.select(*CASE, "model", *REPLY_ORDER, "body", "error_code", *keep)
+    latest = last_per_key(needed, keys, *REPLY_ORDER)
     return with_parsed(latest if only is None else latest.join(only, RUN))
+
+
+def tokens_used() -> Column:
+    return or_zero("prompt_tokens").cast("bigint") + or_zero("completion_tokens")

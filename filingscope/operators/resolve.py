@@ -10,8 +10,11 @@ from filingscope.functions.text import strip
 from filingscope.operators.rows import first_per_key
 from filingscope.operators.skew import HotKeys
 from filingscope.settings import DEFAULT_SPLITS
+from filingscope.sources.files import reads_less_than
 from filingscope.sources.schemas import RUN
 
+_FEW_IDS_BYTES = 1 << 20
+
 
 class RejectedRequestError(ValueError):
     """A strict run was given a request that cannot be scored."""
@@ -106,4 +109,5 @@ def filings_named_in(filings: DataFrame, rows: DataFrame) -> DataFrame:
 
     Pass stored rows: while their size is under the broadcast threshold, no filing text is shuffled.
     """
-    return filings.join(rows.select("filing_id").distinct(), "filing_id", "left_semi")
+    ids = rows.select("filing_id")
+    return filings.join(ids if reads_less_than(ids, _FEW_IDS_BYTES) else ids.distinct(), "filing_id", "left_semi")

@@ -1,24 +1,29 @@
-"""Finding the chunks of a filing that best answer a variable, inside the filing's own row."""
+"""Finding the chunks of a filing that best answer a variable, inside the filing's own row.
 
-from collections.abc import Sequence
-from itertools import zip_longest
+A *ranking* is a row for one filing and variable with the filing's ``chunks``, the variable's ``pattern``, the flags
+``in_scope`` and ``keyword_hit``, and ``ranked``: the ``input_pos, chunk_id, words, score`` of the candidate chunks (the
+*pool*), best first. Of equal scores the later chunk comes first.
+"""
 
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingscope.functions.columns import let, literal, or_zero, share
+from filingscope.functions.columns import built_once, let, literal, or_zero
+from filingscope.functions.matrices import grouped_like, to_matrix, to_vectors, unit_rows
 from filingscope.functions.prompts import CHUNK_SEPARATOR
-from filingscope.functions.vectors import cosine, dot, norm, rank_score
+from filingscope.functions.vectors import cosine, rank_score
 from filingscope.models.embedders import Embedder, HashingEmbedder, embed_in_calls
 from filingscope.models.extractors import usable_pattern
 from filingscope.operators.chunking import with_chunks, with_vectors
-from filingscope.operators.rows import for_each, unnest
+from filingscope.operators.rows import unnest
 from filingscope.settings import DEFAULT_QUERY, DEFAULT_TOP_K, Chunking, Variable, check_top_k
 
 PAIR = ["filing_id", "variable"]
 
-_SETTINGS = "variable string, sections array<string>, keywords array<string>, pattern string, query_vector array<float>"
-
 
 def with_variable_settings(rows: DataFrame, variables: Sequence[Variable]) -> DataFrame:
     """Adds ``known, query, sections, keywords`` for each row's ``variable``; unknown names get the defaults."""
@@ -35,87 +40,83 @@ def with_variable_settings(rows: DataFrame, variables: Sequence[Variable]) -> Da
     )
 
 
-def with_lowered(chunked: DataFrame) -> DataFrame:
-    """Adds ``lowered``, the chunks' lower-cased texts, once for all the keywords that will be looked up."""
-    return chunked.withColumn("lowered", F.transform("chunks", lambda chunk: F.lower(chunk["text"])))
-
-
 def embed_queries(variables: Sequence[Variable], embedder: Embedder = HashingEmbedder()) -> list[list[float]]:
     return embed_in_calls(embedder.open(), [variable.search_text for variable in variables]).tolist()
 
 
-def pair_with_variables(chunked: DataFrame, variables: Sequence[Variable], query_vectors: Sequence = ()) -> DataFrame:
-    """Each filing once per variable, with the variable's settings and, if they are given, its ``query_vector``."""
-    settings = [
-        {
-            "variable": variable.name,
-            "sections": variable.sections,
-            "keywords": variable.keywords,
-            "pattern": usable_pattern(chunked.sparkSession, variable.pattern),
-            "query_vector": vector,
-        }
-        for variable, vector in zip_longest(variables, query_vectors)
-    ]
-    return for_each(with_lowered(chunked), settings, _SETTINGS)
+@built_once
+def lowered_texts() -> Column:
+    """The lower-cased text of each of ``chunks``."""
+    return F.transform("chunks", lambda chunk: F.lower(chunk["text"])).alias("lowered")
+
+
+def _narrow(members: Column, test: Callable[[Column], Column]) -> Column:
+    def outcome(passed: Column) -> Column:
+        applied = F.size(passed) > 0
+        return F.struct(applied.alias("applied"), F.when(applied, passed).otherwise(members).alias("members"))
 
+    return let(F.filter(members, test), outcome)
 
-def with_pool(pairs: DataFrame) -> DataFrame:
-    """Adds ``pool``: ``struct<in_scope, keyword_hit, members>``, the positions of the chunks worth scoring.
 
-    The section scope and then the keywords narrow the filing's chunks. A step that would leave nothing is skipped,
-    and its flag is false. Keywords are taken as written, so one with a capital letter never hits.
+def _search(sections: Column, keywords: Column, score_of: Callable[[Column], Column], *labels: Column) -> Column:
+    """``struct<*labels, in_scope, keyword_hit, ranked>`` over the row's ``chunks`` and ``lowered``.
+
+    The section scope and then the keywords narrow the chunks. A step that would leave nothing is skipped, and its flag
+    is false. Keywords are taken as written, so one with a capital letter never hits.
     """
+    chunks, lowered = F.col("chunks"), F.col("lowered")
+
+    def hit(pos: Column) -> Column:
+        fields = pos.alias("input_pos"), chunks[pos]["chunk_id"].alias("chunk_id"), chunks[pos]["words"].alias("words")
+        return let(score_of(pos), lambda s: F.struct(rank_score(s).alias("order"), *fields, s.alias("score")))
 
-    def in_scope(pos: Column) -> Column:
-        return F.array_contains("sections", F.col("chunks")[pos]["section"])
+    def rank(scoped: Column, keyed: Column) -> Column:
+        flags = scoped["applied"].alias("in_scope"), keyed["applied"].alias("keyword_hit")
+        return F.struct(*labels, *flags, F.sort_array(F.transform(keyed["members"], hit), asc=False).alias("ranked"))
 
-    def has_keyword(pos: Column) -> Column:
-        return F.exists("keywords", lambda keyword: F.col("lowered")[pos].contains(keyword))
+    def by_keyword(scoped: Column) -> Column:
+        keyed = _narrow(scoped["members"], lambda pos: F.exists(keywords, lambda word: lowered[pos].contains(word)))
+        return let(keyed, lambda keyed: rank(scoped, keyed))
 
-    def narrow(members: Column, test) -> Column:
-        def outcome(passed: Column) -> Column:
-            applied = F.size(passed) > 0
-            return F.struct(applied.alias("applied"), F.when(applied, passed).otherwise(members).alias("members"))
+    everything = F.transform(chunks, lambda _, pos: pos)
+    return let(_narrow(everything, lambda pos: F.array_contains(sections, chunks[pos]["section"])), by_keyword)
 
-        return let(F.filter(members, test), outcome)
 
-    def pool(scoped: Column) -> Column:
-        return let(
-            narrow(scoped["members"], has_keyword),
-            lambda keyed: F.struct(
-                scoped["applied"].alias("in_scope"),
-                keyed["applied"].alias("keyword_hit"),
-                keyed["members"].alias("members"),
-            ),
-        )
+@built_once
+def _search_for_settings() -> Column:
+    def search(setting: Column, number: Column) -> Column:
+        labels = number.alias("query_pos"), setting["variable"].alias("variable"), setting["pattern"].alias("pattern")
+        return _search(setting["sections"], setting["keywords"], lambda pos: F.col("scores")[pos][number], *labels)
 
-    everything = F.transform("chunks", lambda _, pos: pos)
-    return pairs.withColumn("pool", let(narrow(everything, in_scope), pool))
+    return F.inline(F.transform("settings", search))
 
 
-def with_ranking(pools: DataFrame) -> DataFrame:
-    """Adds ``ranked``: the pool's ``input_pos, chunk_id, words, score``, best first; later chunks win ties."""
+def _scores(query_vectors: Sequence[Sequence[float]]) -> Column:
+    """For each of ``vectors`` its cosine to each query: one matrix product per batch, which SQL has no function for."""
+    if not query_vectors:
+        return F.lit(None).cast("array<array<double>>")
+    queries = unit_rows(np.array(query_vectors, np.float64))
 
-    def hit(pos: Column, query_norm: Column) -> Column:
-        vector, chunk = F.col("vectors")[pos], F.col("chunks")[pos]
-        return let(
-            share(dot(vector, "query_vector"), norm(vector) * query_norm),
-            lambda score: F.struct(
-                rank_score(score).alias("order"),
-                pos.alias("input_pos"),
-                chunk["chunk_id"].alias("chunk_id"),
-                chunk["words"].alias("words"),
-                score.alias("score"),
-            ),
-        )
+    def score(filings: pa.Array) -> pa.Array:
+        vectors = filings.flatten()
+        scores = unit_rows(to_matrix(vectors)) @ queries.T if len(vectors) else np.zeros((0, 0))
+        return grouped_like(filings, to_vectors(scores))
 
-    hits = let(norm("query_vector"), lambda query_norm: F.transform("pool.members", lambda pos: hit(pos, query_norm)))
-    return pools.withColumn("ranked", F.sort_array(hits, asc=False))
+    return F.arrow_udf(score, "array<array<double>>").asNondeterministic()("vectors")
 
 
-def rank_indexed(indexed: DataFrame, variables: Sequence[Variable], query_vectors: Sequence) -> DataFrame:
-    """One row per embedded filing and variable, with ``pool`` and ``ranked``."""
-    return with_ranking(with_pool(pair_with_variables(indexed, variables, query_vectors)))
+def rank_indexed(indexed: DataFrame, variables: Sequence[Variable], query_vectors: Sequence = ()) -> DataFrame:
+    """The ranking of each embedded filing and variable; ``query_pos`` is the variable's place in the list.
+
+    Without query vectors no ``vectors`` are needed either, and the pools come with null scores.
+    """
+    spark = indexed.sparkSession
+    settings = literal(
+        [{**vars(v), "variable": v.name, "pattern": usable_pattern(spark, v.pattern)} for v in variables],
+        "array<struct<variable string, sections array<string>, keywords array<string>, pattern string>>",
+    )
+    prepared = indexed.withColumns({"lowered": lowered_texts(), "scores": _scores(query_vectors), "settings": settings})
+    return prepared.select(*indexed.columns, _search_for_settings())
 
 
 def rank_filings(
@@ -130,6 +131,13 @@ def rank_filings(
     return rank_indexed(indexed, variables, embed_queries(variables, embedder))
 
 
+def ranked_by_own_query() -> Column:
+    """``ranked`` for a row that has ``chunks, lowered, vectors`` and its own ``sections, keywords, query_vector``."""
+    found = _search(F.col("sections"), F.col("keywords"), lambda pos: cosine(F.col("vectors")[pos], "query_vector"))
+    return found["ranked"]
+
+
+@built_once
 def top_hits(top_k: Column | int = DEFAULT_TOP_K) -> Column:
     """The first ``top_k`` of ``ranked``, or the whole pool if it is smaller."""
     return F.slice("ranked", 1, check_top_k(top_k) if isinstance(top_k, int) else top_k)
@@ -154,7 +162,7 @@ def diverse_hits(top_k: int = DEFAULT_TOP_K, relevance: float = 0.7) -> Column:
     return F.aggregate(top_hits(top_k), nothing, pick_next)
 
 
-def hit_rows(rankings: DataFrame, hits: Column, keep: Sequence[str | Column] = tuple(PAIR)) -> DataFrame:
+def hit_rows(rankings: DataFrame, hits: Column | str, keep: Sequence[str | Column] = tuple(PAIR)) -> DataFrame:
     """One row per hit: the ``keep`` columns, ``rank`` from 1, ``input_pos, chunk_id, words, score``."""
     rows = unnest(rankings, hits, keep, "hit")
     return rows.select("*", (F.col("pos") + 1).alias("rank"), "hit.*").drop("pos", "hit", "order")
@@ -163,4 +171,4 @@ def hit_rows(rankings: DataFrame, hits: Column, keep: Sequence[str | Column] = t
 def context_of(hits: Column) -> Column:
     """The hits' whole texts in rank order, as a model reads them; null without hits."""
     texts = F.transform(hits, lambda hit: F.col("chunks")[hit["input_pos"]]["text"])
-    return F.when(F.size(hits) > 0, F.array_join(texts, CHUNK_SEPARATOR))
+    return F.when(F.size(hits) > 0, F.concat_ws(CHUNK_SEPARATOR, texts))

@@ -9,8 +9,7 @@ from filingscope.functions.columns import share
 from filingscope.functions.values import canonical, canonical_forms, format_values, holds
 from filingscope.operators.replies import latest_replies
 from filingscope.operators.skew import HotKeys
-from filingscope.sources.files import save
-from filingscope.sources.schemas import CASE, RESULT_COLUMNS, RUN
+from filingscope.sources.schemas import CASE, RUN
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +58,8 @@ def accuracy_pct() -> Column:
     return F.bround(share(100 * F.col("matched"), "total"), 1).alias("accuracy_pct")
 
 
-def save_results(results: DataFrame, path: str) -> tuple[DataFrame, dict]:
-    """Store the results, and return them with their overall ``matched, total, accuracy_pct``."""
-    stored = save(results.select(*RESULT_COLUMNS), path)
-    summary = stored.agg(*tallies()).select("*", accuracy_pct()).first().asDict()
+def overall_accuracy(results: DataFrame) -> dict:
+    """``matched, total, accuracy_pct`` over all results."""
+    summary = results.agg(*tallies()).select("*", accuracy_pct()).first().asDict()
     log.info("%(matched)d of %(total)d labels matched (%(accuracy_pct).1f%%)", summary)
-    return stored, summary
+    return summary

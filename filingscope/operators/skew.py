@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from filingscope.functions.columns import literal
 from filingscope.sources.files import materialize, reads_less_than
 
-MIN_SLICE_ROWS = 200_000
+MIN_SLICE_ROWS = 20_000
 MAX_BUCKETS = 1 << 16
-_BYTES_PER_STORED_ROW = 8
+_BYTES_PER_STORED_ROW = 16
 
 
 class HotKeys:

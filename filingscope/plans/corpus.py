@@ -1,16 +1,16 @@
 """Jobs that profile the corpus. Each reads the text once and shuffles only counts, sketches or vectors."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import array_sum, or_zero
 from filingscope.functions.identifiers import filer_of
-from filingscope.functions.text import tokens
+from filingscope.functions.text import tokens, word_count
 from filingscope.functions.vectors import cosine
-from filingscope.operators.chunking import chunk_starts, embed_all, kept_sections, section_rows
+from filingscope.operators.chunking import chunk_count, embed_all, kept_sections, section_rows
 from filingscope.operators.rows import first_per_key, unnest
 from filingscope.plans.inputs import Inputs
-from filingscope.settings import DEFAULT_SPLITS, TARGET_SECTIONS, Chunking
+from filingscope.settings import DEFAULT_SPLITS, TARGET_SECTIONS
 
 QUANTILE_ACCURACY = 1000
 SKETCH_LOG_SIZE = 14
@@ -18,12 +18,8 @@ SKETCH_LOG_SIZE = 14
 
 def corpus_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filers and usable sections by year and split, and the filers that reading only the train split would miss."""
-    corpus, chunking = Inputs(spark, data_dir).corpus, Chunking()
-
-    def chunk_count(section: Column) -> Column:
-        return F.size(chunk_starts(F.size(section["words"]), chunking.size, chunking.overlap))
-
-    chunks = array_sum(F.transform("kept", chunk_count))
+    corpus = Inputs(spark, data_dir).corpus
+    chunks = array_sum(F.transform(F.transform("kept.text", word_count), lambda words: chunk_count(words)))
     filings = corpus.withColumn("kept", kept_sections(corpus)).select(
         "year", "split", filer_of("cik").alias("filer"), "kept.section", chunks.alias("chunks")
     )
@@ -59,8 +55,8 @@ def section_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "filer",
         "year",
         "kept.section",
-        F.transform("kept", lambda section: F.size(section["words"])).alias("words"),
-        embed_all(F.transform("kept", lambda section: F.array_join(section["words"], " "))).alias("vector"),
+        F.transform("kept.text", word_count).alias("words"),
+        embed_all("kept.text").alias("vector"),
     )
     first = first_per_key(embedded, ["filer", "year"], "filing_id")
     sections = unnest(first, F.arrays_zip("section", "words", "vector"), ["filer", "year"], "part")

@@ -25,7 +25,10 @@ def miss_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every label that the whole job misses, the first stage that lost it."""
     inputs = Inputs(spark, data_dir)
     stages = rank_filings(inputs.chosen_filings, inputs.variables).select(
-        *PAIR, "pool.members", top_hits()["input_pos"].alias("hits"), offline_values().alias("values")
+        *PAIR,
+        F.col("ranked.input_pos").alias("members"),
+        top_hits()["input_pos"].alias("hits"),
+        offline_values().alias("values"),
     )
     cases = inputs.per_run(stages).select(*CASE, "members", "hits", "values")
     results = score_labels(inputs.labels, inputs.resolved.select(*RUN, "filing_id"), cases)

@@ -1,12 +1,12 @@
 """Jobs that maintain the ticker directory."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.identifiers import padded_cik
 from filingscope.operators.components import connected_components
 from filingscope.operators.resolve import first_entries
-from filingscope.operators.rows import last_per_key
+from filingscope.operators.rows import first_per_key, last_per_key
 from filingscope.operators.skew import salted_join
 from filingscope.plans.inputs import Inputs
 from filingscope.sources.batches import UpsertTable
@@ -67,3 +67,33 @@ def filer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return salted_join(members.where(is_ticker), sizes, ["parent"]).select(
         F.substr("node", F.lit(2)).alias("ticker"), F.substr("parent", F.lit(2)).alias("group_cik"), "tickers", "ciks"
     )
+
+
+def ticker_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed ticker that each unknown one probably means, so that its requests can be sent again.
+
+    What was typed is compared, by its letters and digits alone, with the tickers and then with the company names.
+    ``alternatives`` counts the other tickers that fit as well.
+    """
+    inputs = Inputs(spark, data_dir)
+    entries = first_entries(inputs.directory)
+
+    def skeleton(name: str) -> Column:
+        return F.regexp_replace(F.upper(name), r"[^\p{L}\p{N}]", "")
+
+    readings = F.create_map(F.lit("ticker"), skeleton("ticker"), F.lit("title"), skeleton("title"))
+    meanings = (
+        entries.select("ticker", "entry_pos", F.explode(readings).alias("matched_on", "skeleton"))
+        .where(F.col("skeleton") != "")
+        .groupBy("skeleton", "matched_on")
+        .agg(F.min_by("ticker", "entry_pos").alias("suggestion"), (F.count("*") - 1).alias("alternatives"))
+    )
+    typed = inputs.requests.groupBy(F.upper("company").alias("ticker")).agg(
+        F.count_distinct("request_id").alias("requests")
+    )
+    return (
+        typed.join(entries, "ticker", "left_anti")
+        .withColumn("skeleton", skeleton("ticker"))
+        .join(first_per_key(meanings, ["skeleton"], "matched_on"), "skeleton")
+        .select(F.col("ticker").alias("company"), "requests", "suggestion", "matched_on", "alternatives")
+    )

@@ -65,8 +65,7 @@ def resume_stopped_run(
     inputs = Inputs(spark, data_dir)
     job = _job(inputs, out_dir)
     job.publish(inputs.requests.where(before("requested_at", cutoff)), inputs.labels, number=1)
-    chosen, _ = job.ingest(job.unpublished(inputs.requests))
-    job.extract(chosen)
+    job.extract(job.open_runs(inputs.requests))
     job.publish(inputs.requests, inputs.labels, number=3)
     scores = job.published().groupBy(*RUN).agg(*tallies(), F.min("batch").alias("finished_in"))
     return scores.select(*RUN, "total", "matched", "finished_in")
@@ -111,7 +110,10 @@ def model_call_budget(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     pairs = rank_filings(inputs.chosen_filings, inputs.variables).select(
-        *PAIR, F.size("chunks").alias("chunks"), "pool.members", array_sum(top_hits()["words"]).alias("context_words")
+        *PAIR,
+        F.size("chunks").alias("chunks"),
+        F.col("ranked.input_pos").alias("members"),
+        array_sum(top_hits()["words"]).alias("context_words"),
     )
     called, lean = F.col("chunks") > 0, (F.col("chunks") > 0) & F.isnotnull("labelled")
     needs = (

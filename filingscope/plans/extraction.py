@@ -11,7 +11,7 @@ from filingscope.models.hosted import hosted_models
 from filingscope.operators.chunking import with_chunks
 from filingscope.operators.extraction import planned_calls, widened_values
 from filingscope.operators.recorded_vectors import both_ranks, fused_hits
-from filingscope.operators.retrieval import PAIR, pair_with_variables, rank_filings, top_hits
+from filingscope.operators.retrieval import PAIR, rank_filings, rank_indexed, top_hits
 from filingscope.operators.rows import keep_if
 from filingscope.operators.skew import HotKeys, salted_join
 from filingscope.plans.inputs import Inputs
@@ -78,7 +78,7 @@ def extract_values_hosted(
     chosen = materialize(fused_hits(ranks, top_k).groupBy("filing_id").agg(picks.alias("picks")))
     chunked = with_chunks(filings.join(chosen, "filing_id", "left"), keep=["filing_id", "picks"])
     hits = F.filter(F.coalesce("picks", F.array()), lambda pick: pick["variable"] == F.col("variable"))
-    store.answer(planned_calls(pair_with_variables(chunked, inputs.variables), hits))
+    store.answer(planned_calls(rank_indexed(chunked, inputs.variables), hits))
     return _value_report(store.read(inputs.filings), F.lit(chat.name).alias("model"), "status", "error_code")
 
 

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import or_zero
-from filingscope.functions.values import canonical_forms, finite_numbers, names
-from filingscope.operators.extraction import offline_values
+from filingscope.functions.identifiers import filer_of
+from filingscope.functions.values import canonical, canonical_forms, finite_numbers, names
+from filingscope.operators.extraction import offline_forms, offline_values
 from filingscope.operators.replies import latest_replies
 from filingscope.operators.retrieval import PAIR, rank_filings
+from filingscope.operators.skew import salted_join
 from filingscope.plans.inputs import Inputs
 from filingscope.settings import NET_INCOME, REVENUE, SEGMENT
-from filingscope.sources.files import output_folder, report_folder, save
+from filingscope.sources.files import materialize, output_folder, report_folder, save
 from filingscope.sources.schemas import CASE, RUN
 
 
@@ -64,7 +66,7 @@ def prior_year_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     variables = [variable for variable in inputs.variables if variable.name in (REVENUE, NET_INCOME)]
     figures = rank_filings(inputs.chosen_filings, variables).select(
-        *PAIR, finite_numbers(canonical_forms(offline_values())).alias("now")
+        *PAIR, finite_numbers(offline_forms()).alias("now")
     )
     pairs = inputs.per_run(figures).withColumn("before", _year_before("now", "company", "variable"))
     counts = pairs.where(F.isnotnull("before")).select(
@@ -79,3 +81,26 @@ def prior_year_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("disjoint")
     )
     return counts.withColumn("verdict", verdict)
+
+
+def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracted values that a filer's later filings for a year hold but its first one does not.
+
+    The whole job reads only the first filing, so these are the restatements and additions that it would miss.
+    """
+    inputs, filed = Inputs(spark, data_dir), ["filer", "year"]
+    filings = inputs.filings.select("filing_id", filer_of("cik").alias("filer"), "year").dropna()
+    firsts = filings.groupBy(*filed).agg(F.min("filing_id").alias("first_id"), F.count("*").alias("filings"))
+    refiled = materialize(salted_join(filings, firsts.where(F.col("filings") > 1), filed))
+    rankings = rank_filings(inputs.corpus.drop("year").join(refiled, "filing_id"), inputs.variables, keep=refiled.columns)
+    return (
+        rankings.select(*refiled.columns, "variable", F.explode(offline_values()).alias("value"))
+        .groupBy(*filed, "variable", "first_id", canonical("value").alias("form"))
+        .agg(
+            F.min("value").alias("value"),
+            F.min("filing_id").alias("stated_in"),
+            F.count_distinct("filing_id").alias("filings"),
+        )
+        .where(F.isnotnull("form") & (F.col("stated_in") > F.col("first_id")))
+        .select(*filed, "variable", "value", F.col("first_id").alias("first_filing_id"), "stated_in", "filings")
+    )

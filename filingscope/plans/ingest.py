@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingscope.actions import side_by_side
 from filingscope.functions.columns import or_zero
 from filingscope.functions.identifiers import cache_key
 from filingscope.functions.text import shorten
@@ -42,9 +43,13 @@ def resolve_filings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     All candidates go to the filing cache, and runs with an unknown ticker or no filing are written to a report.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    FilingCache(spark, f"{folder}/filing_cache").add(inputs.resolved, inputs.filings)
-    save(unresolved_runs(inputs.matches), report_folder(folder, "unresolved"))
-    return inputs.resolved
+    resolved = inputs.resolved
+    side_by_side(
+        spark,
+        lambda: FilingCache(spark, f"{folder}/filing_cache").add(resolved, inputs.filings),
+        lambda: save(unresolved_runs(inputs.matches), report_folder(folder, "unresolved")),
+    )
+    return resolved
 
 
 def unresolved_requests(
@@ -79,9 +84,9 @@ def filing_cache_reuse(
     early_runs = requested_runs(inputs.requests.where(before("requested_at", cutoff)))
     cache.fill(early_runs, inputs.directory, inputs.filings.where(before("landed_at", cutoff)))
     cache.fill(runs, inputs.directory, inputs.filings)
-    cache.fill(runs, inputs.directory.where(F.lit(False)), inputs.filings)
-    served = F.col("batch").alias("cached_in"), "is_first", "filename", _section_chars()
-    return cache.serve(runs, "cache_key", "filing_id", *served).drop(*RUN)
+    served = cache.fill(runs, inputs.directory.where(F.lit(False)), inputs.filings)
+    columns = F.col("batch").alias("cached_in"), "is_first", "filename", _section_chars()
+    return cache.serve(served, "cache_key", "filing_id", *columns).drop(*RUN)
 
 
 def filing_preview(spark: SparkSession, data_dir: str, width: int = 80) -> DataFrame:

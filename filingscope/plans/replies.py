@@ -10,7 +10,7 @@ from filingscope.operators.chunking import kept_sections, with_chunks
 from filingscope.operators.evidence import meet_filings, with_evidence
 from filingscope.operators.replies import every_reply, latest_replies
 from filingscope.operators.resolve import filings_named_in
-from filingscope.operators.retrieval import with_lowered
+from filingscope.operators.retrieval import lowered_texts
 from filingscope.operators.rows import for_each, keep_if, unnest
 from filingscope.operators.skew import HotKeys
 from filingscope.plans.inputs import Inputs
@@ -138,8 +138,8 @@ def quote_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = every_reply(inputs.replies, *RUN).select("reply_id", *RUN, F.lower(clean_text("quote")).alias("quote"))
     quotes = HotKeys(inputs.replies, RUN).join(keep_if(quotes, F.col("quote") != ""), inputs.resolved)
     quotes = materialize(quotes.select("reply_id", "filing_id", "quote"))
-    chunked = with_lowered(with_chunks(filings_named_in(inputs.corpus, quotes)))
-    searchable = chunked.select("filing_id", F.arrays_zip("chunks.chunk_id", "lowered").alias("chunks"))
+    chunked = with_chunks(filings_named_in(inputs.corpus, quotes))
+    searchable = chunked.select("filing_id", F.arrays_zip("chunks.chunk_id", lowered_texts()).alias("chunks"))
     first = F.get("found", 0)
     return (
         meet_filings(quotes, searchable)

@@ -16,15 +16,14 @@ from filingscope.operators.retrieval import (
     PAIR,
     diverse_hits,
     hit_rows,
-    pair_with_variables,
+    lowered_texts,
     rank_filings,
+    rank_indexed,
+    ranked_by_own_query,
     top_hits,
-    with_lowered,
-    with_pool,
-    with_ranking,
     with_variable_settings,
 )
-from filingscope.operators.rows import settings_table, unnest
+from filingscope.operators.rows import settings_table
 from filingscope.operators.skew import salted_join
 from filingscope.plans.inputs import Inputs
 from filingscope.settings import DEEP_TOP_K, DEFAULT_TOP_K, TARGET_SECTIONS, Chunking, Variable, check_top_k
@@ -62,15 +61,14 @@ def retrieve_chunks(
 def scored_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate chunk of each filing and variable with its score, and whether scope and keywords applied."""
     inputs = Inputs(spark, data_dir)
-    flags = [*PAIR, "pool.in_scope", "pool.keyword_hit"]
-    members = hit_rows(rank_filings(inputs.corpus, inputs.variables), F.col("ranked"), flags)
+    members = hit_rows(rank_filings(inputs.corpus, inputs.variables), "ranked", [*PAIR, "in_scope", "keyword_hit"])
     return members.select(*PAIR, "chunk_id", "in_scope", "keyword_hit", "score")
 
 
 def retrieval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each retrieval's pool size, the fallbacks that it took and its three best scores."""
     inputs = Inputs(spark, data_dir)
-    in_scope, keyword_hit = F.col("pool.in_scope"), F.col("pool.keyword_hit")
+    in_scope, keyword_hit = F.col("in_scope"), F.col("keyword_hit")
     pool_kind = (
         F.when(F.size("chunks") == 0, "empty")
         .when(in_scope & keyword_hit, "scope_and_keyword")
@@ -99,12 +97,7 @@ def diverse_retrieval(
 def retrieve_with_stored_vectors(spark: SparkSession, data_dir: str, top_k: int = DEEP_TOP_K) -> DataFrame:
     """Each variable's best chunks by the hosted model's recorded vectors. Chunks without a sound one drop out."""
     inputs = Inputs(spark, data_dir)
-
-    def member(pos: Column) -> Column:
-        return F.struct(pos.alias("input_pos"), F.col("chunks")[pos]["chunk_id"].alias("chunk_id"))
-
-    pools = with_pool(pair_with_variables(with_chunks(inputs.corpus), inputs.variables))
-    members = unnest(pools, F.transform("pool.members", member), PAIR, "member").select(*PAIR, "member.*")
+    members = hit_rows(rank_indexed(with_chunks(inputs.corpus), inputs.variables), "ranked").drop("rank", "score")
     return (
         with_recorded_rank(members, inputs.vectors, inputs.variables)
         .withColumnsRenamed({"stored_rank": "rank", "stored_score": "score"})
@@ -134,7 +127,7 @@ def retrieve_for_questions(
     asked = with_variable_settings(asked, inputs.variables)
     asked = materialize(asked.withColumn("query_vector", embed_one("query", embedder)))
     indexed = with_vectors(with_chunks(filings_named_in(inputs.corpus, asked)), embedder)
-    rankings = with_ranking(with_pool(with_lowered(meet_filings(asked, indexed))))
+    rankings = meet_filings(asked, indexed.select("*", lowered_texts())).withColumn("ranked", ranked_by_own_query())
     reason = (
         F.when(F.isnull("variable"), "no_variable")
         .when(F.col("top_k") < 1, "bad_top_k")

@@ -5,12 +5,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingscope.actions import side_by_side
 from filingscope.functions.matrices import to_vectors
 from filingscope.functions.values import canonical, kind_of
 from filingscope.operators.replies import with_parsed
 from filingscope.operators.resolve import unlabelled_runs
 from filingscope.operators.rows import settings_table
-from filingscope.operators.scoring import accuracy_pct, save_results, score_latest_replies, tallies
+from filingscope.operators.scoring import accuracy_pct, overall_accuracy, score_latest_replies, tallies
 from filingscope.operators.skew import salted_join
 from filingscope.plans.inputs import DEFAULT_CUTOFF, Inputs, before
 from filingscope.sources.batches import GroupTable
@@ -26,10 +27,13 @@ def score_replies(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
     report = report_folder(folder, "runs")
-    results, summary = save_results(inputs.reply_scores, f"{report}/results")
-    write_results_csv(results, f"{folder}/results_csv")
-    save(unlabelled_runs(inputs.replies.select(*RUN).distinct(), inputs.labels), f"{report}/rejected")
-    write_json(spark, f"{report}/summary.json", summary)
+    results = save(inputs.reply_scores.select(*RESULT_COLUMNS), f"{report}/results")
+    side_by_side(
+        spark,
+        lambda: write_results_csv(results, f"{folder}/results_csv"),
+        lambda: save(unlabelled_runs(inputs.replies.select(*RUN).distinct(), inputs.labels), f"{report}/rejected"),
+        lambda: write_json(spark, f"{report}/summary.json", overall_accuracy(results)),
+    )
     return results
 
 

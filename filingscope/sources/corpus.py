@@ -2,14 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filingscope.functions.columns import literal
 from filingscope.settings import DEFAULT_SPLITS
 from filingscope.sources.files import glob
-from filingscope.sources.schemas import FILINGS
-
-_LONGEST_JVM_STRING = 2**31 - 1
+from filingscope.sources.schemas import FILINGS, TEXT_COLUMNS
+
+_JSON_OPTIONS = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
+_IDS_PER_FILE = 2**44
+
+
+def read_raw_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """Downloaded filings, one JSON object per line in ``<path>/<year>/<split>.jsonl``, ready to be landed.
+
+    Each gets a ``filing_id`` that rises with its place in its file, since a filer's first filing is the one processed.
+    """
+    fields = ["filename", "cik", *[column.replace("a", "A") for column in TEXT_COLUMNS]]
+    reader = spark.read.schema(", ".join(f"{field} string" for field in fields)).options(**_JSON_OPTIONS)
+    names = ["/".join(file.split("/")[-2:]) for file in glob(spark, f"{path}/*/*.jsonl")]
+    lines = reader.json(f"{path}/*/*.jsonl").select(
+        *[F.col(field).alias(field.lower()) for field in fields],
+        F.substring_index("_metadata.file_path", "/", -2).alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    # A block of a file has fewer lines than bytes, so its offset leaves room to number them.
+    place = F.col("block") + F.row_number().over(Window.partitionBy("file", "block").orderBy("line"))
+    return lines.withColumns(
+        {
+            "filing_id": F.array_position(literal(names, "array<string>"), F.col("file")) * _IDS_PER_FILE + place,
+            "year": F.substring_index("file", "/", 1).cast("int"),
+            "split": F.regexp_extract("file", r"/(.*)\.jsonl", 1),
+            "landed_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
+        }
+    ).drop("file", "block", "line")
 
 
 def land_corpus(filings: DataFrame, path: str, file_format: str = "json") -> None:
@@ -24,5 +52,5 @@ def read_corpus(
     spark = requests.sparkSession
     landed = [int(folder.rpartition("=")[2]) for folder in glob(spark, f"{path}/year=[-0-9]*")]
     years = [row.year for row in requests.select("year").where(F.col("year").isin(landed)).distinct().collect()]
-    reader = spark.read.schema(FILINGS).format(file_format).options(mode="FAILFAST", maxStringLen=_LONGEST_JVM_STRING)
+    reader = spark.read.schema(FILINGS).format(file_format).options(**_JSON_OPTIONS)
     return reader.load(path).where(F.col("year").isin(years) & F.col("split").isin(*splits))

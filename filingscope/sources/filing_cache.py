@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.identifiers import cache_key, unpadded_cik
-from filingscope.operators.resolve import eligible_filings, match_runs, resolved_runs, unresolved_runs
-from filingscope.operators.skew import salted_join
+from filingscope.operators.resolve import eligible_filings, match_runs
+from filingscope.operators.skew import HotKeys, salted_join
 from filingscope.settings import DEFAULT_SPLITS
 from filingscope.sources.batches import BatchTable
 from filingscope.sources.files import fill_cores, materialize
 from filingscope.sources.schemas import FILINGS, RUN
 
+# Filings are thousands of times larger than other rows, so a filer is crowded much sooner.
+FILINGS_PER_SLICE = 500
+
 
 class FilingCache:
     """Holds every candidate filing of a run with all its columns. A cached run is never looked up again."""
@@ -27,30 +30,36 @@ class FilingCache:
     def fill(
         self, runs: DataFrame, directory: DataFrame, filings: DataFrame, splits: Sequence[str] = DEFAULT_SPLITS
     ) -> DataFrame:
-        """Resolve and cache the runs that are not cached yet. Returns those without a filing, with the ``reason``."""
+        """Resolve and cache those of the distinct runs that are not cached yet.
+
+        Returns a stored table of all the runs with ``filing_id, candidates``, or the ``reason`` why they have none.
+        If all are cached, neither the directory nor the corpus is read.
+        """
+        hits = self.chosen(runs).select(*RUN, "filing_id", "candidates", F.lit(None).cast("string").alias("reason"))
         misses = self._uncached(runs)
         if self._table.last_batch() and misses.isEmpty():
-            return misses.withColumn("reason", F.lit(None).cast("string"))
-        matches = materialize(match_runs(misses, directory, filings, splits))
-        self.add(resolved_runs(matches), filings, splits)
-        return unresolved_runs(matches)
+            return materialize(hits)
+        matches = materialize(hits.unionByName(match_runs(misses, directory, filings, splits), allowMissingColumns=True))
+        new = matches.where(F.isnotnull("matched_form"))
+        if not (self._table.last_batch() and new.isEmpty()):
+            self._store(new, filings, splits)
+        return matches.select(*hits.columns)
 
     def add(self, resolved: DataFrame, filings: DataFrame, splits: Sequence[str] = DEFAULT_SPLITS) -> None:
-        """Cache the candidates of stored ``resolved_runs`` as one batch, leaving alone the runs already cached."""
+        """Cache the candidates of stored ``resolved_runs``, leaving alone the runs already cached."""
+        self._store(self._uncached(resolved), filings, splits)
+
+    def _store(self, resolved: DataFrame, filings: DataFrame, splits: Sequence[str]) -> None:
         filed_under = F.when(F.col("matched_form") == "padded", F.col("cik")).otherwise(unpadded_cik("cik"))
-        wanted = self._uncached(resolved).select(
-            *RUN, "candidates", filed_under.alias("filed_under"), F.col("filing_id").alias("first_id")
-        )
-        corpus = eligible_filings(fill_cores(filings, "filing_id"), splits)
-        self._table.write(
-            salted_join(corpus, wanted, ["filed_under", "year"]).withColumns(
-                {"cache_key": cache_key("company", "year"), "is_first": F.col("filing_id") == F.col("first_id")}
-            )
-        )
+        wanted = resolved.select(*RUN, "candidates", filed_under.alias("filed_under"), F.col("filing_id").alias("first"))
+        crowded = HotKeys(eligible_filings(filings, splits), ["filed_under", "year"], FILINGS_PER_SLICE)
+        candidates = crowded.join(eligible_filings(fill_cores(filings, "filing_id"), splits), wanted)
+        marks = {"cache_key": cache_key("company", "year"), "is_first": F.col("filing_id") == F.col("first")}
+        self._table.write(candidates.withColumns(marks))
 
     def serve(self, runs: DataFrame, *columns: str | Column) -> DataFrame:
-        """The given columns of all cached candidates of the runs. ``batch`` is the fill that stored them."""
-        return salted_join(self._table.read().select(*RUN, *columns), runs, RUN)
+        """The given columns of all cached candidates of the runs. ``batch`` counts the fills that stored something."""
+        return salted_join(self._table.read().select(*RUN, *columns), runs.select(*RUN), RUN)
 
     def chosen(self, runs: DataFrame) -> DataFrame:
         """The first cached filing of each of the runs."""

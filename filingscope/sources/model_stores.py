@@ -78,6 +78,9 @@ class ReplyStore:
         finished = self._answered().groupBy("filing_id").count().where(F.col("count") == len(self._recipes))
         return filings.join(finished, "filing_id", "left_anti")
 
+    def has_answered(self, filings: DataFrame) -> bool:
+        return self._table.last_batch() > 0 and self.still_open(filings).isEmpty()
+
     def answer(self, calls: DataFrame) -> None:
         """Make and store those ``planned_calls`` that have no stored answer."""
         recipe = literal(self._recipes, "map<string, string>")[F.col("variable")]

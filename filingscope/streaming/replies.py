@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from filingscope.functions.columns import or_zero
 from filingscope.functions.values import canonical, canonical_forms, holds
-from filingscope.operators.replies import REPLY_ORDER, latest_replies, with_parsed
+from filingscope.operators.replies import REPLY_ORDER, latest_replies, tokens_used, with_parsed
 from filingscope.operators.scoring import tallies
 from filingscope.operators.skew import HotKeys
 from filingscope.plans.inputs import Inputs
 from filingscope.sources.batches import UpsertTable
-from filingscope.sources.files import materialize, output_folder, report_folder
+from filingscope.sources.files import output_folder, report_folder
 from filingscope.sources.schemas import CASE
 from filingscope.streaming.replay import replay
 from filingscope.streaming.sinks import for_each_batch
@@ -67,10 +66,9 @@ class HealthBoard:
         self._table = UpsertTable(spark, f"{folder}/health", self._SCHEMA, ["model", "hour_start"])
 
     def writer(self, replies: DataFrame) -> DataStreamWriter:
-        tokens = or_zero("prompt_tokens").cast("bigint") + or_zero("completion_tokens")
         hours = (
             with_parsed(replies)
-            .select("reply_id", "model", "replied_at", "status", "latency_ms", tokens.alias("tokens"))
+            .select("reply_id", "model", "replied_at", "status", "latency_ms", tokens_used().alias("tokens"))
             .dropDuplicates(["reply_id"])
             .groupBy("model", F.window("replied_at", "1 hour"))
             .agg(

@@ -81,6 +81,23 @@ def assert_same_rows(got, wanted) -> None:
     assert len(got) == len(wanted)
 
 
+def live_vectors(data_dir: str) -> list[dict]:
+    """The newest vector of each filing and position, if it is sound."""
+    rows = sorted(read_table(data_dir, "chunk_vectors"), key=lambda row: row["vector_id"])
+    newest = {(row["filing_id"], row["input_pos"]): row for row in rows}
+    return [row for row in newest.values() if is_sound(row["embedding"])]
+
+
+def is_sound(vector: list | None) -> bool:
+    return len(vector or []) == 64 and all(x is not None and math.isfinite(x) for x in vector)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was executed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     earlier = {key: spark.conf.get(key, None) for key in settings}

@@ -148,11 +148,16 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
         case, request = _case(rng), requests[2] if reply_id % 3 == 0 else rng.choice(requests)
         replied_at = request[4] + timedelta(seconds=rng.choice((-1, 0, 0, 5, 599, 600, 601, 90_000)))
         usage = [rng.choice((None, 5, 2_000_000_000)) for _ in range(3)]
-        call = rng.choice(("big", "Small", "small")), _body(rng, case[2]), rng.choice((None,) * 15 + ("timeout",))
+        failed = replied_at.day == 1 or rng.random() < 0.05
+        call = rng.choice(("big", "Small", "small")), _body(rng, case[2]), "timeout" if failed else None
         replies.append((reply_id, rng.choice((request[0],) * 9 + (999,)), *case, *call, *usage, replied_at))
     labels = [(*_case(rng), rng.choice(SPELLINGS + FIGURES * 3 + SEGMENTS * 3)) for _ in range(500)]
     labels = [tuple(None if rng.random() < 0.02 else field for field in label) for label in labels]
     labels += [("hot", 2020, "Loud", "7"), ("MUTE", 2020, "Loud", "7"), *[("HOT", 2020, "Total Revenues", "350")] * 60]
+    for part, variable in enumerate(VARIABLES[:3]):
+        body = json.dumps({"values": SPELLINGS[part::3]})
+        replies.append((-1 - part, 999, "BARE", 2021, variable, "big", body, None, 1, 1, 1, datetime(2024, 3, 28)))
+        labels += [("BARE", 2021, variable, spelling) for spelling in SPELLINGS]
     slots = [(filing_ids[9], rng.randrange(90)) for _ in range(250)]
     slots += [(rng.choice((*filing_ids, 404)), rng.randrange(-1, 9)) for _ in range(500)]
     names = (*VARIABLES, "total revenues", "", "50%s {x}", None)

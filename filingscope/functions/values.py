@@ -15,10 +15,17 @@ _UNIT_TO_END = rf"(?iu)({'|'.join(UNIT_WORDS)})(?![\p{{L}}\p{{N}}_])[^\n]*+{WHIT
 _DIGITS = "[0-9]++(?:_[0-9]++)*+"
 # Stricter than a cast, which also reads "1d", "0x1p3" and "NaN".
 _NUMBER = rf"(?i)\A[+-]?(?:(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?|inf(?:inity)?)\z"
+_PLAIN_FIGURE = r"\A-?\$?[0-9][0-9,]*+(?:\.[0-9]++)?\z"
 
 
 def _bare(value: Column | str) -> Column:
-    return strip(F.regexp_replace(value, f"[,$]|{_UNIT_TO_END}", ""))
+    # Most values are plain figures, which have no unit to look for and nothing to strip.
+    plain = F.when(F.rlike(value, F.lit(_PLAIN_FIGURE)), without_money_marks(value))
+    return plain.otherwise(strip(F.regexp_replace(value, f"[,$]|{_UNIT_TO_END}", "")))
+
+
+def without_money_marks(text: Column | str) -> Column:
+    return F.replace(F.replace(text, F.lit(",")), F.lit("$"))
 
 
 def _parse_number(text: Column) -> Column:
@@ -39,13 +46,11 @@ def canonical(value: Column | str) -> Column:
     ``1200``. What is not a number then is compared as lower-case text.
     """
 
-    def form(bare: Column) -> Column:
-        return let(
-            _parse_number(bare),
-            lambda number: F.struct(number.alias("number"), F.when(number.isNull(), F.lower(bare)).alias("text")),
-        )
+    def form(bare: Column, number: Column) -> Column:
+        fields = F.struct(number.alias("number"), F.when(number.isNull(), F.lower(bare)).alias("text"))
+        return F.when(number.isNotNull() | ~F.lower(strip(value)).isin(*NULL_WORDS), fields)
 
-    return F.when(~F.lower(strip(value)).isin(*NULL_WORDS), let(_bare(value), form))
+    return let(_bare(value), lambda bare: let(_parse_number(bare), lambda number: form(bare, number)))
 
 
 def kind_of(form: Column) -> Column:

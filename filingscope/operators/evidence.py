@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import built_once
-from filingscope.functions.values import canonical, number_of
+from filingscope.functions.values import canonical, number_of, without_money_marks
 from filingscope.operators.chunking import with_chunks
 from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.skew import HotKeys
@@ -42,7 +42,7 @@ def _statements() -> Column:
             pos.alias("input_pos"),
             chunk["chunk_id"].alias("chunk_id"),
             stated_numbers(chunk["text"]).alias("numbers"),
-            F.replace(F.replace(F.lower(chunk["text"]), F.lit(",")), F.lit("$")).alias("text"),
+            without_money_marks(F.lower(chunk["text"])).alias("text"),
         )
 
     return F.transform("chunks", of_chunk).alias("statements")

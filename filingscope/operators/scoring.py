@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filingscope.functions.columns import share
 from filingscope.functions.values import canonical, canonical_forms, format_values, holds
 from filingscope.operators.replies import latest_replies
+from filingscope.operators.rows import keep_if
 from filingscope.operators.skew import HotKeys
 from filingscope.sources.schemas import CASE, RUN
 
@@ -44,8 +45,7 @@ def score_latest_replies(labels: DataFrame, replies: DataFrame, only: DataFrame
 
 def label_forms(labels: DataFrame) -> DataFrame:
     """The distinct canonical ``form`` of each case's labels, without blank ones."""
-    forms = labels.dropna().select(*CASE, F.explode(F.array_compact(F.array(canonical("value")))).alias("form"))
-    return forms.distinct()
+    return keep_if(labels.dropna().select(*CASE, canonical("value").alias("form")), F.isnotnull("form")).distinct()
 
 
 def tallies() -> list[Column]:

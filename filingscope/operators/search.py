@@ -6,7 +6,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import literal
@@ -24,7 +24,6 @@ TILE_ROWS = 16_384
 CALIBRATION_QUERIES = 256
 _QUERIES_PER_PRODUCT = 256
 
-_MEMBERS = "id bigint, scope int, owner bigint, vector array<double>, cell int"
 _PAIRS = "query_id bigint, id bigint, cell int, score double"
 _PAIRS_ARROW = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "cell": pa.int32(), "score": pa.float64()})
 
@@ -46,29 +45,45 @@ def shortlist(vectors: DataFrame, unit_queries: np.ndarray, k: int, within: str
                 rivals = scores[groups == group]
                 bar[groups == group] = np.sort(rivals, axis=0)[max(len(rivals) - k, 0)]
             rows, queries = np.nonzero(scores >= bar - margin)
-            yield batch.take(rows).append_column("query", pa.array(queries)).append_column(
-                "score", pa.array(scores[rows, queries])
-            )
+            columns = [*batch.take(rows).columns, queries, scores[rows, queries]]
+            yield pa.record_batch(columns, names=[*batch.column_names, "query", "score"])
 
     return vectors.mapInArrow(keep_best, f"{vectors.schema.toNullable().toDDL()}, query bigint, score double")
 
 
+def search_points(
+    rows: DataFrame, id_column: str, vector: str, scope: str | None = None, owner: str | None = None
+) -> DataFrame:
+    """Rows in the form that ``CellIndex`` takes. A query matches only its own ``scope``, never its own ``owner``."""
+    columns = {"id": F.col(id_column), "vector": F.col(vector), "scope": F.col(scope) if scope else F.lit(0)}
+    if owner:
+        columns["owner"] = F.xxhash64(owner)
+    return rows.select(*[column.alias(name) for name, column in columns.items()])
+
+
+def _without_spare_copies(points: DataFrame, depth: int) -> DataFrame:
+    """As many copies of each vector as a search can return. Copies score alike, so no query's scores change."""
+    digest = {"digest_a": F.xxhash64("scope", "vector"), "digest_b": F.hash("scope", "vector")}
+    copies = points.withColumns(digest)
+    if "owner" in points.columns:
+        # With no more than this from each owner, twice as many leave enough when one owner's are barred.
+        copies, depth = top_per_key(copies, [*digest, "owner"], depth, "id"), 2 * depth
+    return top_per_key(copies, list(digest), depth, "id").select(*points.columns)
+
+
 def _best_pairs(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` best members of its own scope and of another owner."""
     if not len(queries) or not len(members):
         return _PAIRS_ARROW.empty_table()
-    points, k = unit_rows(to_matrix(members["vector"])), min(k, len(members))
-    scopes, owners = members["scope"].to_numpy(), members["owner"].fill_null(0).to_numpy()
-    found = []
+    points, k, found = unit_rows(to_matrix(members["vector"])), min(k, len(members)), []
     for part in queries.combine_chunks().to_batches(_QUERIES_PER_PRODUCT):
-        scores = unit_rows(to_matrix(part["vector"])) @ points.T
-        other_scope = part["scope"].to_numpy()[:, None] != scopes
-        scores[other_scope | (part["owner"].fill_null(1).to_numpy()[:, None] == owners)] = -np.inf
-        rows, columns = np.repeat(np.arange(len(part)), k), np.argpartition(scores, -k, axis=1)[:, -k:].ravel()
-        allowed = np.isfinite(scores[rows, columns])
-        rows, columns = rows[allowed], columns[allowed]
-        pairs = [part["id"].take(rows), members["id"].take(columns), members["cell"].take(columns), scores[rows, columns]]
-        found.append(pa.table(pairs, schema=_PAIRS_ARROW))
+        allowed = part["scope"].to_numpy()[:, None] == members["scope"].to_numpy()
+        if "owner" in part.column_names:
+            allowed &= part["owner"].to_numpy()[:, None] != members["owner"].to_numpy()
+        scores = np.where(allowed, unit_rows(to_matrix(part["vector"])) @ points.T, -np.inf)
+        best = np.repeat(np.arange(len(part)), k), np.argpartition(scores, -k, axis=1)[:, -k:].ravel()
+        pairs = [part["id"].take(best[0]), members["id"].take(best[1]), members["cell"].take(best[1]), scores[best]]
+        found.append(pa.table(pairs, schema=_PAIRS_ARROW).filter(allowed[best]))
     return pa.concat_tables(found)
 
 
@@ -76,8 +91,10 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_key(pairs, ["query_id"], k, F.desc("score"), "id")
 
 
-def _cell_order(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argsort(-(vectors @ centres.T), axis=1).astype(np.int32)
+def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    closeness = vectors @ centres.T
+    cells = closeness.argmax(axis=1)[:, None] if count == 1 else np.argsort(-closeness, axis=1)[:, :count]
+    return cells.astype(np.int32)
 
 
 def _in_cells(points: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
@@ -86,50 +103,36 @@ def _in_cells(points: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
         return points.withColumn("cell", F.lit(0))
 
     def nearest(vectors: pa.Array) -> pa.Array:
-        return to_vectors(_cell_order(to_matrix(vectors), centres)[:, :count])
+        return to_vectors(_nearest_cells(to_matrix(vectors), centres, count))
 
     return points.withColumn("cell", F.explode_outer(F.arrow_udf(nearest, "array<int>")("vector")))
 
 
-def search_points(
-    rows: DataFrame, id_column: str, vector: str, scope: str | None = None, owner: str | None = None
-) -> DataFrame:
-    """Rows in the form that ``CellIndex`` takes. A query matches only its own ``scope``, and never its own ``owner``."""
-    return rows.select(
-        F.col(id_column).alias("id"),
-        (F.col(scope) if scope else F.lit(0)).alias("scope"),
-        (F.xxhash64(owner) if owner else F.lit(None).cast("bigint")).alias("owner"),
-        F.col(vector).cast("array<double>").alias("vector"),
-    )
-
-
 class CellIndex:
     """A stored inverted-file index (Jégou et al., 2011): a query is compared only with the vectors of nearby cells.
 
     How many cells to probe is not assumed but measured, by an exact search for a sample of the queries. A crowded cell
-    is cut into tiles on both sides, so no task holds much more than ``TILE_ROWS`` vectors or queries.
+    is cut into tiles on both sides, so no task holds much more than ``TILE_ROWS`` vectors or queries at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         about = read_json(spark, f"{path}/index.json")
         self.depth, self.size, self.centres = about["depth"], about["size"], np.array(about["centres"])
         self.cells = max(len(self.centres), 1)
-        self.members = spark.read.schema(_MEMBERS).parquet(f"{path}/members")
+        self.members = spark.read.schema(about["schema"]).parquet(f"{path}/members")
 
     @classmethod
     def build(cls, points: DataFrame, path: str, depth: int, seed: int = 0) -> "CellIndex":
         """Index ``search_points`` for searches of up to ``depth`` hits."""
-        # Copies of a vector score alike, so these copies give every query the same scores as all of them would, even
-        # when its own owner's are barred.
-        per_owner = top_per_key(points, ["scope", "vector", "owner"], depth, "id")
-        points = materialize(top_per_key(per_owner, ["scope", "vector"], 2 * depth, "id").drop("rank"))
+        points = materialize(_without_spare_copies(points, depth))
         size = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
         cells, centres = min(math.isqrt(size), size // MIN_CELL_ROWS, MAX_CELLS), np.zeros((0, 0))
         if cells > 1:
             sample = sample_rows(points, "id", SAMPLE_PER_CELL * cells, seed)
             centres = unit_rows(seed_centres(unit_rows(to_matrix(sample["vector"])), cells, seed))
-        save(_in_cells(points, centres, 1), f"{path}/members")
-        write_json(points.sparkSession, f"{path}/index.json", {"depth": depth, "size": size, "centres": centres.tolist()})
+        members = save(_in_cells(points, centres, 1), f"{path}/members")
+        about = {"depth": depth, "size": size, "schema": members.schema.toDDL(), "centres": centres.tolist()}
+        write_json(points.sparkSession, f"{path}/index.json", about)
         return cls(points.sparkSession, path)
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.96) -> DataFrame:
@@ -141,18 +144,21 @@ class CellIndex:
         if k > self.depth:
             raise ValueError(f"the index was built for at most {self.depth} hits per query")
         probes, settled = self.probes_for(queries, k, recall), []
+        shards, waiting = self._pieces(self.members, self.size), queries.count()
         while True:
-            hits = _ranked(self._pairs(queries, probes, k), k).select("query_id", "rank", "id", "score")
+            probing = _in_cells(queries, self.centres, probes)
+            hits = _ranked(self._tile_pairs(probing, self._pieces(probing, waiting), shards, k), k)
             if probes >= self.cells:
                 break
             hits = materialize(hits)
             full = hits.where(F.col("rank") == k).select("query_id")
             queries = queries.join(full.toDF("id"), "id", "left_anti")
-            if queries.isEmpty():
+            waiting = queries.count()
+            if not waiting:
                 break
             settled.append(hits.join(full, "query_id"))
-            probes = min(4 * probes, self.cells)
-        return reduce(DataFrame.unionByName, settled, hits)
+            probes = self.cells if waiting <= CALIBRATION_QUERIES else min(4 * probes, self.cells)
+        return reduce(DataFrame.unionByName, settled, hits).select("query_id", "rank", "id", "score")
 
     def probes_for(self, queries: DataFrame, k: int, recall: float) -> int:
         """The number of nearest cells that holds the share ``recall`` of the true hits of sampled queries."""
@@ -165,7 +171,7 @@ class CellIndex:
                 yield from _best_pairs(sample, pa.table(batch), k).to_batches()
 
         truth = _ranked(self.members.mapInArrow(exact, _PAIRS), k).collect()
-        turns = _cell_order(to_matrix(sample["vector"]), self.centres).argsort(axis=1)
+        turns = _nearest_cells(to_matrix(sample["vector"]), self.centres, self.cells).argsort(axis=1)
         turn_of = dict(zip(sample["id"].to_pylist(), turns))
         needed = [turn_of[hit.query_id][hit.cell] + 1 for hit in truth]
         return int(np.quantile(needed, recall, method="higher")) if needed else self.cells
@@ -178,18 +184,17 @@ class CellIndex:
                 pieces[cell] = math.ceil(rows / TILE_ROWS)
         return literal(pieces, "array<int>")[F.col("cell")]
 
-    def _pairs(self, queries: DataFrame, probes: int, k: int) -> DataFrame:
-        probing = _in_cells(queries, self.centres, probes)
-        shards, blocks = self._pieces(self.members, self.size), self._pieces(probing, queries.count())
-
-        def one_of(pieces: Column) -> Column:
-            return F.pmod(F.xxhash64("id"), pieces).cast("int")
+    def _tile_pairs(self, probing: DataFrame, blocks: Column, shards: Column, k: int) -> DataFrame:
+        """The best pairs of every tile: one block of a cell's queries against one shard of its members."""
+        tile = "scope", "cell", "shard", "block"
+        # Scoring outweighs the bytes shuffled, so the number of tasks is fixed rather than adapted to their size.
+        tasks = int(probing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-        def each_of(pieces: Column) -> Column:
-            return F.explode(F.sequence(F.lit(0), pieces - 1))
+        def tiled(points: DataFrame, own: str, own_pieces: Column, other: str, other_pieces: Column) -> GroupedData:
+            placed = points.withColumn(own, F.pmod(F.xxhash64("id"), own_pieces).cast("int"))
+            repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_pieces - 1)))
+            return repeated.repartition(tasks, *tile).groupBy(*tile)
 
-        # The scoring outweighs the bytes shuffled, so the partitions are not left to be merged by their size.
-        tile, tasks = ("scope", "cell", "shard", "block"), int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        left = probing.withColumn("block", one_of(blocks)).withColumn("shard", each_of(shards)).repartition(tasks, *tile)
-        right = self.members.withColumn("shard", one_of(shards)).withColumn("block", each_of(blocks)).repartition(tasks, *tile)
-        return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(lambda q, m: _best_pairs(q, m, k), _PAIRS)
+        queries = tiled(probing, "block", blocks, "shard", shards)
+        members = tiled(self.members, "shard", shards, "block", blocks)
+        return queries.cogroup(members).applyInArrow(lambda left, right: _best_pairs(left, right, k), _PAIRS)

@@ -22,8 +22,8 @@ def before(time_column: str, cutoff: str) -> Column:
     return F.col(time_column) < F.lit(cutoff).cast("timestamp_ntz")
 
 
-def _table(name: str) -> cached_property:
-    return cached_property(lambda self: self.read(name))
+def _table(name: str, spread_by: str | None = None) -> cached_property:
+    return cached_property(lambda self: fill_cores(self.read(name), spread_by) if spread_by else self.read(name))
 
 
 class Inputs:
@@ -38,15 +38,15 @@ class Inputs:
 
     filings = _table("filings")
     directory = _table("ticker_directory")
-    downloads = _table("directory_downloads")
+    downloads = _table("directory_downloads", spread_by="download_id")
     requests = _table("filing_requests")
     catalog = _table("variable_catalog")
     questions = _table("variable_questions")
     vectors = _table("chunk_vectors")
     replies = _table("model_replies")
     labels = _table("ground_truth")
-    uploads = _table("label_uploads")
-    documents = _table("documents")
+    uploads = _table("label_uploads", spread_by="upload_id")
+    documents = _table("documents", spread_by="doc_id")
 
     @cached_property
     def variables(self) -> list[Variable]:

@@ -28,7 +28,7 @@ from filingscope.operators.skew import salted_join
 from filingscope.plans.inputs import Inputs
 from filingscope.settings import DEEP_TOP_K, DEFAULT_TOP_K, TARGET_SECTIONS, Chunking, Variable, check_top_k
 from filingscope.sources.exports import save_with_quarantine
-from filingscope.sources.files import fill_cores, materialize, output_folder, report_folder
+from filingscope.sources.files import materialize, output_folder, report_folder
 
 
 def variable_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def document_retrieval(
     top_k: int = DEFAULT_TOP_K,
 ) -> DataFrame:
     """The best passages of each plain, unsectioned document for one query."""
-    documents = fill_cores(Inputs(spark, data_dir).documents, "doc_id")
+    documents = Inputs(spark, data_dir).documents
     search = Variable("search", query=query, keywords=tuple(keywords))
     rankings = rank_filings(documents, [search], Chunking(sections=("text",)), keep=["doc_id"])
     hits = hit_rows(rankings, top_hits(top_k), ["doc_id"])

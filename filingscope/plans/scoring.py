@@ -52,13 +52,16 @@ def rescore_runs(table: GroupTable, labels: DataFrame, replies: DataFrame, new_r
 def results_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """A lasting results table, first filled as of ``cutoff``, then rescored only where replies have come since."""
+    """A lasting results table, first filled as of ``cutoff``, then rescored only where replies have come since.
+
+    ``written_in`` is 1 for rows of the first fill and 2 for rescored ones.
+    """
     inputs = Inputs(spark, data_dir)
     table = GroupTable(spark, f"{output_folder(spark, out_dir)}/results", RESULTS, RUN)
     early = before("replied_at", cutoff)
     table.write(score_latest_replies(inputs.labels, inputs.replies.where(early)), batch=1)
     rescore_runs(table, inputs.labels, inputs.replies, inputs.replies.where(~early))
-    return table.read().withColumnRenamed("batch", "written_in")
+    return table.read().select(*RESULT_COLUMNS, F.least("batch", F.lit(2)).alias("written_in"))
 
 
 def normalize_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FILES_WORTH_MEASURING = 32
+_BYTES_WORTH_SPREADING = 1 << 17
 
 
 def _locate(spark: SparkSession, path: str):
@@ -122,7 +123,7 @@ def reads_less_than(rows: DataFrame, size: int) -> bool:
 def fill_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan that would leave cores idle. Tables of many files are returned as they are, unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores:
+    if len(scan.inputFiles()) >= cores or reads_less_than(scan, _BYTES_WORTH_SPREADING):
         return scan
     # A large file is split over all cores, but a split that holds no row group gets no rows.
     if scan.rdd.getNumPartitions() >= cores and scan.select(F.spark_partition_id()).distinct().count() >= cores:

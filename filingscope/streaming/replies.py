@@ -13,7 +13,7 @@ from filingscope.sources.batches import UpsertTable
 from filingscope.sources.files import output_folder, report_folder
 from filingscope.sources.schemas import CASE
 from filingscope.streaming.replay import replay
-from filingscope.streaming.sinks import for_each_batch
+from filingscope.streaming.sinks import for_each_batch, upsert_into
 
 
 class Scoreboard:
@@ -79,7 +79,7 @@ class HealthBoard:
                 F.max("latency_ms").alias("max_latency_ms"),
             )
         )
-        return for_each_batch(hours.withColumn("hour_start", F.col("window.start")), self.folder, self._table.write)
+        return upsert_into(hours.withColumn("hour_start", F.col("window.start")), self.folder, self._table)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch")

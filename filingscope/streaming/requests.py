@@ -7,10 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from filingscope.actions import side_by_side
 from filingscope.functions.values import format_values
 from filingscope.operators.extraction import offline_values
 from filingscope.operators.replies import with_parsed
-from filingscope.operators.resolve import eligible_filings, filings_named_in, match_runs, resolved_runs, with_ciks
+from filingscope.operators.resolve import (
+    eligible_filings,
+    filings_named_in,
+    match_runs,
+    resolved_runs,
+    unresolved_runs,
+    with_ciks,
+)
 from filingscope.operators.retrieval import PAIR, rank_filings
 from filingscope.operators.rows import first_per_key
 from filingscope.operators.skew import salted_join
@@ -20,25 +28,25 @@ from filingscope.sources.batches import BatchTable, UpsertTable
 from filingscope.sources.files import fill_cores, materialize, output_folder, report_folder
 from filingscope.sources.schemas import CASE, RUN
 from filingscope.streaming.replay import replay
-from filingscope.streaming.sinks import append_to, for_each_batch
+from filingscope.streaming.sinks import append_to, for_each_batch, upsert_into
 
 
 class RequestDesk:
     """Extracts each company and year on its first request, and from then on only counts the requests for it."""
 
+    _DEMAND = "company string, year int, requests bigint, first_requested_at timestamp_ntz"
+    _QUARANTINE = "company string, year int, reason string"
+    _EXTRACTIONS = "company string, year int, variable string, filing_id bigint, extracted_values string"
+
     def __init__(self, directory: DataFrame, filings: DataFrame, variables: Sequence[Variable], folder: str):
-        spark, run = filings.sparkSession, "company string, year int"
+        self.spark = filings.sparkSession
         self.directory = directory
         self.filings = filings
         self.variables = variables
         self.folder = folder
-        self._runs = UpsertTable(
-            spark,
-            f"{folder}/runs",
-            f"{run}, filing_id bigint, reason string, requests bigint, first_requested_at timestamp_ntz",
-            RUN,
-        )
-        self._extractions = BatchTable(spark, f"{folder}/extractions", f"{run}, variable string, extracted_values string")
+        self._demand = UpsertTable(self.spark, f"{folder}/demand", self._DEMAND, RUN)
+        self._quarantine = UpsertTable(self.spark, f"{folder}/quarantine", self._QUARANTINE, RUN)
+        self._extractions = BatchTable(self.spark, f"{folder}/extractions", self._EXTRACTIONS)
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
         demand = (
@@ -46,24 +54,30 @@ class RequestDesk:
             .groupBy(F.upper("company").alias("company"), "year")
             .agg(F.count("*").alias("requests"), F.min("requested_at").alias("first_requested_at"))
         )
-        return for_each_batch(demand, self.folder, self.serve)
-
-    def serve(self, demand: DataFrame, batch: int) -> None:
-        """Upsert the runs whose demand has changed, and extract those that have no extractions yet."""
-        self._runs.write(match_runs(demand, self.directory, self.filings), batch)
-        changed = resolved_runs(self._runs.history().where(F.col("batch") == batch)).select(*RUN, "filing_id")
-        new = materialize(changed.join(self._extractions.read(), RUN, "left_anti"))
-        rankings = rank_filings(filings_named_in(fill_cores(self.filings, "filing_id"), new), self.variables)
+        return upsert_into(demand, self.folder, self._demand, then=self._serve)
+
+    def _serve(self, batch: int) -> None:
+        asked = self._demand.history().where(F.col("batch") == batch).select(*RUN)
+        new = asked.join(self._extractions.read(), RUN, "left_anti")
+        matches = materialize(match_runs(new, self.directory, self.filings))
+        side_by_side(
+            self.spark,
+            lambda: self._extractions.write(self._extract(resolved_runs(matches)), batch),
+            lambda: self._quarantine.write(unresolved_runs(matches), batch),
+        )
+
+    def _extract(self, runs: DataFrame) -> DataFrame:
+        rankings = rank_filings(filings_named_in(fill_cores(self.filings, "filing_id"), runs), self.variables)
         values = rankings.select(*PAIR, format_values(offline_values()).alias("extracted_values"))
-        self._extractions.write(salted_join(new, values, ["filing_id"]), batch)
+        return salted_join(runs, values, ["filing_id"])
 
     def read(self) -> DataFrame:
-        served = self._extractions.read().join(self._runs.read(), RUN)
+        served = self._extractions.read().join(self._demand.read(), RUN)
         return served.select(*CASE, "filing_id", "extracted_values", "requests", "first_requested_at")
 
     def quarantined(self) -> DataFrame:
-        """The requested runs that could not be resolved, with the ``reason`` and their number of requests."""
-        return self._runs.read().where(F.isnotnull("reason")).select(*RUN, "reason", "requests", "first_requested_at")
+        """The requested runs that could not be resolved, with the ``reason``. A new request for one tries it again."""
+        return self._quarantine.read().join(self._extractions.read(), RUN, "left_anti").drop("batch")
 
 
 def stream_extract_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The two ways in which the streaming jobs write, both exactly once.
+"""The ways in which the streaming jobs write, all of them exactly once.
 
 Each streaming job returns its writer unstarted, so the caller chooses the trigger. No job sets a watermark, since a row
 counts however late it comes. State therefore only grows: on a cluster, use the RocksDB state store.
@@ -9,16 +9,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from filingscope.sources.batches import UpsertTable
+
+
+def _writer(stream: DataFrame, folder: str) -> DataStreamWriter:
+    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+
 
 def append_to(stream: DataFrame, folder: str, name: str) -> DataStreamWriter:
     """Append to the Parquet table ``<folder>/<name>``, whose log hides the files of an unfinished batch."""
-    return stream.writeStream.format("parquet").options(path=f"{folder}/{name}", checkpointLocation=f"{folder}/checkpoint")
+    return _writer(stream, folder).format("parquet").option("path", f"{folder}/{name}")
 
 
 def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Call ``handle(rows, batch)`` with batches numbered from 1. A batch cut short comes again under its number."""
+    return _writer(stream, folder).outputMode("update").foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
+
+
+def upsert_into(
+    aggregates: DataFrame, folder: str, table: UpsertTable, then: Callable[[int], None] | None = None
+) -> DataStreamWriter:
+    """Upsert each batch's changed aggregates into the table, and ``then`` act on that batch."""
 
-    def numbered(rows: DataFrame, batch_id: int) -> None:
-        handle(rows, batch_id + 1)
+    def handle(rows: DataFrame, batch: int) -> None:
+        if batch > table.last_batch():
+            table.write(rows, batch)
+        else:
+            # The table has this batch from before a stop, but the state is saved only if the rows are computed again.
+            rows.write.format("noop").mode("append").save()
+        if then:
+            then(batch)
 
-    return stream.writeStream.outputMode("update").foreachBatch(numbered).option("checkpointLocation", f"{folder}/checkpoint")
+    return for_each_batch(aggregates, folder, handle)

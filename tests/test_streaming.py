@@ -89,7 +89,7 @@ def test_the_desk_survives_a_stop_in_mid_batch_and_extracts_a_run_once(spark, tm
     later = desk(r"(Sales)")
     catch_up(later.writer(inbox.land(first, (3, "ACME", 2020, None, at(1)))))
     assert tuples(later.read()) == [("ACME", 2020, "v", 5, "7", 2, at(1))]
-    assert tuples(later.quarantined()) == [("NOPE", 2020, "unknown_ticker", 1, at(0))]
+    assert tuples(later.quarantined()) == [("NOPE", 2020, "unknown_ticker")]
 
 
 def test_replies_may_arrive_long_before_or_after_their_request(spark, tmp_path):

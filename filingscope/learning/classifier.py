@@ -64,6 +64,6 @@ def train(examples: DataFrame, label: str, path: str, penalty: float = 1e-3) ->
 
 
 def with_probability(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Adds the model's ``probability`` that the label is true. Stored models load by ``LogisticRegressionModel.load``."""
+    """Adds the ``probability`` that the label is true. Stored models load by ``LogisticRegressionModel.load``."""
     scored = model.transform(_hashed(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))

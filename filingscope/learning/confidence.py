@@ -22,7 +22,8 @@ def value_features(replies: DataFrame) -> DataFrame:
         return F.struct(value.alias("value"), canonical(value).alias("form"), quoted.alias("quoted"))
 
     keep = [*CASE, "model", F.size("values").alias("listed")]
-    mentions = unnest(every_reply(replies, *CASE, "model"), F.transform(F.array_distinct("values"), mention), keep, "one")
+    parsed = every_reply(replies, *CASE, "model")
+    mentions = unnest(parsed, F.transform(F.array_distinct("values"), mention), keep, "one")
     values = (
         mentions.where(F.isnotnull("one.form"))
         .groupBy(*CASE, "one.form")

@@ -1,5 +1,6 @@
 """An embedding model trained on the corpus itself, by latent semantic analysis (Deerwester et al., 1990)."""
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -8,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.matrices import unit_rows
-from filingscope.functions.text import tokens
-from filingscope.models.embedders import EmbedCall, count_tokens
+from filingscope.models.embedders import EmbedCall, count_tokens, embed_in_calls, encode_tokens
 from filingscope.operators.chunking import chunk_rows, with_chunks
 from filingscope.operators.moments import principal_axes, sum_over_batches
 from filingscope.plans.indexing import embed_corpus_and_queries
 from filingscope.plans.inputs import Inputs
-from filingscope.settings import fingerprint
+from filingscope.settings import TARGET_SECTIONS, fingerprint
 from filingscope.sources.files import output_folder, read_json, report_folder, write_json
 
 
-def _presence(texts: list[str], vocabulary: list[str]) -> np.ndarray:
+def _presence(vocabulary: list[str]) -> EmbedCall:
+    """A function that marks which words of the vocabulary each text holds."""
     slots = {word: slot for slot, word in enumerate(vocabulary)}
-    return (count_tokens(texts, lambda token: slots.get(token, -1), len(slots)) > 0).astype(np.float32)
+    return lambda texts: count_tokens(texts, lambda token: slots.get(token, -1), len(slots)) > 0
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,8 @@ class CorpusEmbedder:
         return f"corpus-{fingerprint(self)}"
 
     def open(self) -> EmbedCall:
-        word_vectors = np.array(self.word_vectors).reshape(-1, self.dimensions)
-        return lambda texts: unit_rows(_presence(texts, self.vocabulary) @ word_vectors)
+        present, word_vectors = _presence(self.vocabulary), np.array(self.word_vectors).reshape(-1, self.dimensions)
+        return lambda texts: unit_rows(present(texts) @ word_vectors)
 
     def save(self, spark: SparkSession, path: str) -> None:
         write_json(spark, path, asdict(self))
@@ -47,16 +48,27 @@ class CorpusEmbedder:
         return cls(**read_json(spark, path))
 
 
-def train_embedder(texts: DataFrame, dimensions: int = 64, max_words: int = 1024) -> CorpusEmbedder:
-    """Learn word vectors from every ``text`` in two passes: one counts the words, one counts which occur together."""
-    words = texts.select(F.explode(F.array_distinct(tokens("text"))).alias("word")).groupBy("word").count()
-    commonest = words.where(F.col("word") >= "a").orderBy(F.desc("count"), "word").take(max_words)
-    vocabulary = [row.word for row in commonest]
+def _commonest_words(filings: DataFrame, count: int) -> list[str]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for section in batch.columns:
+                words, _, occurrences = encode_tokens(section.drop_null().to_pylist())
+                yield pa.record_batch([pa.array(words, pa.string()), np.bincount(occurrences)], names=["word", "uses"])
+
+    words = filings.select(*TARGET_SECTIONS).mapInArrow(tally, "word string, uses bigint")
+    totals = words.where(F.col("word").rlike("^[a-z]")).groupBy("word").agg(F.sum("uses").alias("uses"))
+    return [row.word for row in totals.orderBy(F.desc("uses"), "word").take(count)]
+
+
+def train_embedder(filings: DataFrame, dimensions: int = 64, max_words: int = 1024) -> CorpusEmbedder:
+    """Learn word vectors from all text in two passes: one counts the words, one counts which share a chunk."""
+    vocabulary, texts = _commonest_words(filings, max_words), chunk_rows(with_chunks(filings), "text")
     if not vocabulary:
         return CorpusEmbedder([], [], dimensions)
 
     def together(batch: pa.RecordBatch) -> np.ndarray:
-        present = np.column_stack([np.ones(len(batch), np.float32), _presence(batch["text"].to_pylist(), vocabulary)])
+        words = embed_in_calls(_presence(vocabulary), batch["text"].to_pylist())
+        present = np.column_stack([np.ones(len(batch), np.float32), words])
         return present.T @ present
 
     counts = sum_over_batches(texts.select("text"), together, (len(vocabulary) + 1,) * 2)
@@ -72,6 +84,6 @@ def trained_embedder(
 ) -> DataFrame:
     """Train and store an embedder on the filings' own chunks, and embed all chunks and queries with it."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    embedder = train_embedder(chunk_rows(with_chunks(inputs.corpus), "text"), dimensions, max_words)
+    embedder = train_embedder(inputs.corpus, dimensions, max_words)
     embedder.save(spark, f"{report_folder(folder, 'embedder')}/model.json")
     return embed_corpus_and_queries(inputs, folder, embedder)

@@ -59,5 +59,6 @@ def learned_keywords(spark: SparkSession, data_dir: str, top_k: int = 10) -> Dat
     weight = F.col("positives") / F.col("all_positives") - F.col("negatives") / F.col("all_negatives")
     # The totals have one row per catalog variable, and the catalog's size is checked when it is loaded.
     weighted = counts.where(F.col("phrase") != _EVERY_CHUNK).join(F.broadcast(totals), "variable")
-    best = top_per_key(weighted.withColumn("weight", weight), ["variable"], top_k, rank_score("weight").desc(), "phrase")
+    order = rank_score("weight").desc(), "phrase"
+    best = top_per_key(weighted.withColumn("weight", weight), ["variable"], top_k, *order)
     return best.select("variable", "rank", "phrase", "positives", "negatives", "weight")

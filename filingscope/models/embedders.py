@@ -40,14 +40,20 @@ def embed_in_calls(call: EmbedCall, texts: list[str]) -> np.ndarray:
 _TOKEN_BYTES = bytes(byte if bytes([byte]).isalnum() else ord(" ") for byte in range(256))
 
 
+def encode_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tokens, and for each occurrence the number of its text and of its token. A token may be empty."""
+    spaced = [text.lower().encode("ascii", "replace").translate(_TOKEN_BYTES) for text in texts]
+    pieces = pc.ascii_split_whitespace(pa.array(spaced, pa.binary()).view(pa.string()))
+    encoded = pieces.values.dictionary_encode()
+    text_numbers = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(pieces.offsets.to_numpy()))
+    return encoded.dictionary.to_numpy(zero_copy_only=False), text_numbers, encoded.indices.to_numpy()
+
+
 def count_tokens(texts: list[str], slot_of: Callable[[str], int], slots: int) -> np.ndarray:
     """A matrix with a row per text that counts its tokens by ``slot_of(token)``; slot -1 is not counted."""
-    spaced = [text.lower().encode("ascii", "replace").translate(_TOKEN_BYTES) for text in texts]
-    pieces = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
-    # Each distinct token is looked up once, not once per occurrence.
-    encoded = pieces.flatten().dictionary_encode()
-    known = np.array([slot_of(token) + 1 if token else 0 for token in encoded.dictionary.to_pylist()], np.int64)
-    cells = pc.list_parent_indices(pieces).to_numpy() * (slots + 1) + known[encoded.indices.to_numpy()]
+    distinct, text_numbers, token_numbers = encode_tokens(texts)
+    columns = np.array([slot_of(token) + 1 if token else 0 for token in distinct], np.int32)
+    cells = text_numbers * (slots + 1) + columns.take(token_numbers)
     return np.bincount(cells, minlength=len(texts) * (slots + 1)).reshape(len(texts), slots + 1)[:, 1:]
 
 

@@ -66,7 +66,7 @@ def _pattern_reply() -> Column:
 
     def body(values: Column) -> Column:
         support = F.when(F.size(values) > 0, let(F.regexp_substr(context, pattern), lambda m: quote(values[0], m)))
-        return F.to_json(F.struct(F.col("variable").alias("variable"), values.alias("values"), support.alias("context")))
+        return F.to_json(F.struct("variable", values.alias("values"), support.alias("context")))
 
     answer = F.when(context.isNotNull(), let(pattern_values(context, pattern), body))
     return F.struct(answer.alias("body"), F.lit(None).cast("string").alias("error_code"))

@@ -31,7 +31,8 @@ def _sections(columns: tuple[str | None, ...], chunking: Chunking) -> Column:
     names = F.array(*map(F.lit, chunking.sections))
 
     def describe(text: Column, pos: Column) -> Column:
-        kept = F.length(text) >= chunking.min_chars
+        # A character has at most four bytes, so those of a long text need no counting.
+        kept = (F.octet_length(text) >= 4 * chunking.min_chars) | (F.length(text) >= chunking.min_chars)
         return F.struct(names[pos].alias("section"), pos.alias("section_pos"), text.alias("text"), kept.alias("kept"))
 
     return F.transform(F.transform(texts, lambda text: clean_text(text)), describe)

@@ -34,7 +34,10 @@ def sum_over_batches(
 
 def sample_rows(rows: DataFrame, id_column: str, size: int, seed: int = 0) -> pa.Table:
     """At most ``size`` rows, drawn by a hash of their id so that the draw does not depend on the partitioning."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), id_column)).limit(size).toArrow()
+    lot = F.xxhash64(F.lit(seed), id_column) / 2.0**64 + 0.5
+    # Without the filter, every task would send its own ``size`` best lots to the one task that applies the limit.
+    likely = rows.where(lot <= 2 * size / max(rows.count(), 1))
+    return likely.orderBy(lot).limit(size).toArrow()
 
 
 def principal_axes(scatter: np.ndarray, count: int) -> np.ndarray:

@@ -23,7 +23,8 @@ class RejectedRequestError(ValueError):
 def first_entries(directory: DataFrame) -> DataFrame:
     """``ticker, entry_pos, cik, title``: the first complete entry of each ticker, whatever its letter case."""
     complete = directory.dropna(subset=["ticker", "cik_str"])
-    entries = complete.select(F.upper("ticker").alias("ticker"), "entry_pos", padded_cik("cik_str").alias("cik"), "title")
+    ticker, cik = F.upper("ticker").alias("ticker"), padded_cik("cik_str").alias("cik")
+    entries = complete.select(ticker, "entry_pos", cik, "title")
     return first_per_key(entries, ["ticker"], "entry_pos")
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from filingscope.functions.columns import literal
 
 
-def unnest(rows: DataFrame, array: Column | str, keep: Sequence[str | Column], item: str, pos: str = "pos") -> DataFrame:
+def unnest(
+    rows: DataFrame, array: Column | str, keep: Sequence[str | Column], item: str, pos: str = "pos"
+) -> DataFrame:
     """One row per array element, with the ``keep`` columns, the element as ``item`` and its position as ``pos``."""
     # For a plain explode Spark infers an "is not empty" filter, and computes a derived array again to test it.
     return rows.select(*keep, F.posexplode_outer(array).alias(pos, item)).where(F.col(pos).isNotNull())

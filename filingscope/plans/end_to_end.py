@@ -30,14 +30,15 @@ def extract_and_score(
     overlap: int = 50,
     top_k: int = DEFAULT_TOP_K,
     labels_csv: str | None = None,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
     """Run the whole job with the offline models for every requested company and year; one row per label.
 
-    See ``ExtractionJob`` for what is stored. Labels come from the label table unless ``labels_csv`` names a file.
+    See ``ExtractionJob`` for what is stored. ``labels_csv`` and ``requests`` replace the tables of the data folder.
     """
     inputs = Inputs(spark, data_dir)
     job = _job(inputs, out_dir, chunking=Chunking(chunk_size, overlap), top_k=top_k)
-    return job.run(inputs.requests, labels_csv or inputs.labels).results
+    return job.run(inputs.requests if requests is None else requests, labels_csv or inputs.labels).results
 
 
 def extract_and_score_hosted(

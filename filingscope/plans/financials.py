@@ -92,7 +92,8 @@ def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     filings = inputs.filings.select("filing_id", filer_of("cik").alias("filer"), "year").dropna()
     firsts = filings.groupBy(*filed).agg(F.min("filing_id").alias("first_id"), F.count("*").alias("filings"))
     refiled = materialize(salted_join(filings, firsts.where(F.col("filings") > 1), filed))
-    rankings = rank_filings(inputs.corpus.drop("year").join(refiled, "filing_id"), inputs.variables, keep=refiled.columns)
+    texts = inputs.corpus.drop("year").join(refiled, "filing_id")
+    rankings = rank_filings(texts, inputs.variables, keep=refiled.columns)
     return (
         rankings.select(*refiled.columns, "variable", F.explode(offline_values()).alias("value"))
         .groupBy(*filed, "variable", "first_id", canonical("value").alias("form"))

@@ -12,7 +12,7 @@ from filingscope.operators.replies import every_reply, latest_replies
 from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import lowered_texts
 from filingscope.operators.rows import for_each, keep_if, unnest
-from filingscope.operators.skew import HotKeys
+from filingscope.operators.skew import HotKeys, salted_join
 from filingscope.plans.inputs import Inputs
 from filingscope.sources.exports import save_with_quarantine
 from filingscope.sources.files import materialize, output_folder, report_folder
@@ -140,15 +140,15 @@ def quote_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = materialize(quotes.select("reply_id", "filing_id", "quote"))
     chunked = with_chunks(filings_named_in(inputs.corpus, quotes))
     searchable = chunked.select("filing_id", F.arrays_zip("chunks.chunk_id", lowered_texts()).alias("chunks"))
+    # Reruns repeat their quotes, so each is searched for once.
+    searches = meet_filings(quotes.drop("reply_id").distinct(), searchable)
     first = F.get("found", 0)
-    return (
-        meet_filings(quotes, searchable)
-        .withColumn("found", F.filter("chunks", lambda chunk: chunk["lowered"].contains(F.col("quote"))))
-        .select(
-            "reply_id",
-            "filing_id",
-            F.size("found").alias("found_in"),
-            first["chunk_id"].alias("chunk_id"),
-            (F.position("quote", first["lowered"]) - 1).alias("char_offset"),
-        )
+    places = searches.withColumn("found", F.filter("chunks", lambda c: c["lowered"].contains(F.col("quote")))).select(
+        "filing_id",
+        "quote",
+        F.size("found").alias("found_in"),
+        first["chunk_id"].alias("chunk_id"),
+        (F.position("quote", first["lowered"]) - 1).alias("char_offset"),
     )
+    located = salted_join(quotes, places, ["filing_id", "quote"])
+    return located.select("reply_id", "filing_id", "found_in", "chunk_id", "char_offset")

@@ -2,7 +2,8 @@
 WITH lines AS (
     SELECT 'run' AS level, company || '_' || year AS group_name, count(*) FILTER (match) AS matched, count(*) AS total
     FROM score_replies GROUP BY ALL
-    UNION ALL SELECT 'variable', coalesce(variable, ''), count(*) FILTER (match), count(*) FROM score_replies GROUP BY ALL
+    UNION ALL SELECT 'variable', coalesce(variable, ''), count(*) FILTER (match), count(*)
+    FROM score_replies GROUP BY ALL
     UNION ALL SELECT 'year', year::VARCHAR, count(*) FILTER (match), count(*) FROM score_replies GROUP BY ALL
     UNION ALL SELECT 'all', 'all', count(*) FILTER (match), count(*) FROM score_replies
 )

@@ -1,7 +1,8 @@
 -- uses: filers, offline_extractions
 WITH stated AS (
     SELECT *, @canonical_form(answer) AS form
-    FROM (SELECT *, min(filing_id) OVER (PARTITION BY filer, year) AS first_filing_id FROM filers WHERE filer IS NOT NULL)
+    FROM (SELECT *, min(filing_id) OVER (PARTITION BY filer, year) AS first_filing_id
+        FROM filers WHERE filer IS NOT NULL)
     JOIN (SELECT filing_id, variable, unnest(answers) AS answer FROM offline_extractions) USING (filing_id)
 )
 SELECT filer, year, variable, min(answer) AS value, first_filing_id, min(filing_id) AS stated_in,

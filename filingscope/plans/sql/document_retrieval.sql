@@ -1,7 +1,8 @@
 WITH texts AS (
     SELECT doc_id, @cleaned(d.text) AS clean, string_split(clean, ' ') AS pieces FROM documents d
 ), starts AS (
-    SELECT *, unnest(range(0, if(len(pieces) > 500, len(pieces), 1), 450)) AS start FROM texts WHERE length(clean) >= 200
+    SELECT *, unnest(range(0, if(len(pieces) > 500, len(pieces), 1), 450)) AS start
+    FROM texts WHERE length(clean) >= 200
 ), chunks AS (
     SELECT doc_id, (start // 450)::INT AS chunk_pos, least(len(pieces) - start, 500)::INT AS words,
            array_to_string(pieces[start + 1:start + 500], ' ') AS text, 'thble thtion thing attion erble' AS query

@@ -1,7 +1,8 @@
 -- uses: resolve_filings, offline_extractions
 WITH lean AS (
     SELECT filing_id, count(DISTINCT input_pos) AS needed, count(DISTINCT variable) AS calls
-    FROM ranked_pools SEMI JOIN (FROM resolve_filings JOIN ground_truth USING (company, year)) USING (filing_id, variable)
+    FROM ranked_pools SEMI JOIN (FROM resolve_filings JOIN ground_truth USING (company, year))
+        USING (filing_id, variable)
     WHERE known GROUP BY ALL
 ), whole AS (
     SELECT filing_id, count(*) FILTER (hits > 0) AS chat_calls, sum(context_words)::BIGINT AS context_words,

@@ -11,9 +11,11 @@ WITH judged AS (
     FROM judged
 )
 SELECT * EXCLUDE (reply, answer),
-       CASE coalesce(json_type(answer), 'NULL') WHEN 'NULL' THEN [] WHEN 'ARRAY' THEN json_extract_string(answer, '$[*]')
+       CASE coalesce(json_type(answer), 'NULL') WHEN 'NULL' THEN []
+           WHEN 'ARRAY' THEN json_extract_string(answer, '$[*]')
             ELSE [json_extract_string(answer, '$')] END AS answers,
-       coalesce(array_to_string(list_transform(answers, lambda one: coalesce(one, 'None')), ', '), '') AS extracted_values,
+       coalesce(array_to_string(list_transform(answers, lambda one: coalesce(one, 'None')), ', '), '')
+           AS extracted_values,
        if(json_type(reply, '$.variable') = 'VARCHAR', reply ->> 'variable', NULL) AS echoed_variable,
        if(json_type(reply, '$.context') = 'VARCHAR', reply ->> 'context', NULL) AS quote
 FROM opened

@@ -2,7 +2,8 @@
 WITH per_case AS (
     SELECT model, variable, count(*) AS wanted, count(f.form) AS found,
            (SELECT count(*) FROM reply_forms e WHERE e.reply_id = l.reply_id) AS given
-    FROM latest_replies l JOIN label_forms USING (company, year, variable) LEFT JOIN reply_forms f USING (reply_id, form)
+    FROM latest_replies l JOIN label_forms USING (company, year, variable) LEFT JOIN reply_forms f
+        USING (reply_id, form)
     GROUP BY model, variable, l.reply_id
 )
 SELECT model, variable, count(*) AS cases, sum(wanted)::BIGINT AS labels, sum(given)::BIGINT AS extracted,

@@ -8,7 +8,8 @@ WITH matches AS (
     SELECT unnest(['both', 'sections_only', 'keywords_only', 'neither']) AS mode, variable, copies AS labels
     FROM variable_catalog LEFT JOIN resolved_labels USING (variable)
     UNION ALL BY NAME
-    SELECT mode, variable, copies AS matched, if(anyway, 0, copies) AS gained, if(anyway, -copies, 0) AS lost FROM matches
+    SELECT mode, variable, copies AS matched, if(anyway, 0, copies) AS gained, if(anyway, -copies, 0) AS lost
+    FROM matches
     UNION ALL BY NAME
     SELECT unnest(['both', 'sections_only', 'keywords_only', 'neither']) AS mode, variable, copies AS lost
     FROM matches m WHERE m.mode = 'both'

@@ -10,7 +10,8 @@ WITH units AS (
                * CASE WHEN unit IN ('billion', 'bn') THEN 1000 WHEN unit = 'thousand' THEN 0.001 ELSE 1 END AS amount
     FROM units WHERE isfinite(amount)
 )
-SELECT company, year, variable, ground_truth, if(match, 'false_match', 'false_miss') AS finding, l.amount AS label_amount
+SELECT company, year, variable, ground_truth, if(match, 'false_match', 'false_miss') AS finding,
+    l.amount AS label_amount
 FROM reply_results JOIN amounts l ON l.raw_value = ground_truth
 LEFT JOIN reply_values USING (reply_id) LEFT JOIN amounts v ON v.raw_value = answer
 GROUP BY company, year, variable, ground_truth, match, l.amount

@@ -39,7 +39,8 @@ class FilingCache:
         misses = self._uncached(runs)
         if self._table.last_batch() and misses.isEmpty():
             return materialize(hits)
-        matches = materialize(hits.unionByName(match_runs(misses, directory, filings, splits), allowMissingColumns=True))
+        looked_up = match_runs(misses, directory, filings, splits)
+        matches = materialize(hits.unionByName(looked_up, allowMissingColumns=True))
         new = matches.where(F.isnotnull("matched_form"))
         if not (self._table.last_batch() and new.isEmpty()):
             self._store(new, filings, splits)
@@ -51,7 +52,8 @@ class FilingCache:
 
     def _store(self, resolved: DataFrame, filings: DataFrame, splits: Sequence[str]) -> None:
         filed_under = F.when(F.col("matched_form") == "padded", F.col("cik")).otherwise(unpadded_cik("cik"))
-        wanted = resolved.select(*RUN, "candidates", filed_under.alias("filed_under"), F.col("filing_id").alias("first"))
+        first = F.col("filing_id").alias("first")
+        wanted = resolved.select(*RUN, "candidates", filed_under.alias("filed_under"), first)
         crowded = HotKeys(eligible_filings(filings, splits), ["filed_under", "year"], FILINGS_PER_SLICE)
         candidates = crowded.join(eligible_filings(fill_cores(filings, "filing_id"), splits), wanted)
         marks = {"cache_key": cache_key("company", "year"), "is_first": F.col("filing_id") == F.col("first")}

@@ -1,15 +1,30 @@
 """Backfilling a streaming job from stored tables."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from filingscope.actions import side_by_side
 from filingscope.sources.files import glob, make_folder, move, scratch_folder
 
 # The parts that land before each start of the job.
 DELIVERIES = ((0, 1), (2,))
+MAX_FILES_PER_BATCH = 1000
+
+# No job sets a watermark, since a row counts however late it comes. State only grows, so it belongs on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+_PARTS = sum(map(len, DELIVERIES))
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -17,24 +32,42 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A session for reading streams: a copy of the given one, which stays as it is, with ``STATE_SETTINGS``."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | STATE_SETTINGS).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def _stage(table: DataFrame) -> tuple[str, int]:
+    """Write the table in parts. Returns the folder, and the most files that a part has."""
+    spark, folder = table.sparkSession, scratch_folder(table.sparkSession)
+    part = F.pmod(F.xxhash64(table.columns[0]), F.lit(_PARTS))
+    table.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/staged")
+    make_folder(spark, f"{folder}/landed")
+    return folder, max(1, *(len(glob(spark, f"{folder}/staged/part={number}/*.parquet")) for number in range(_PARTS)))
+
+
 def replay(job: Callable[..., DataStreamWriter], *tables: DataFrame) -> None:
     """Feed whole tables to ``job(*streams)`` as files that land in parts, with a stop and a restart in between.
 
     Rows are dealt to the parts by a hash of the first column, so they arrive in no order of time.
     """
-    spark, parts = tables[0].sparkSession, sum(map(len, DELIVERIES))
-    folders = [scratch_folder(spark) for _ in tables]
-    streams = []
-    for table, folder in zip(tables, folders):
-        part = F.pmod(F.xxhash64(table.columns[0]), F.lit(parts))
-        table.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/staged")
-        make_folder(spark, f"{folder}/landed")
-        files = max(len(glob(spark, f"{folder}/staged/part={number}/*.parquet")) for number in range(parts))
-        reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files or 1)
-        streams.append(reader.parquet(f"{folder}/landed"))
+    staged = side_by_side(tables[0].sparkSession, *[partial(_stage, table) for table in tables])
+    spark = streaming_session(tables[0].sparkSession)
+    # Every state partition costs a commit per batch, which a backfill of few files should not pay hundreds of times.
+    useful = max(spark.sparkContext.defaultParallelism, sum(files for _, files in staged))
+    spark.conf.set(_PARTITIONS, min(useful, int(spark.conf.get(_PARTITIONS))))
+    streams = [
+        spark.readStream.schema(table.schema)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=min(files, MAX_FILES_PER_BATCH))
+        .parquet(f"{folder}/landed")
+        for table, (folder, files) in zip(tables, staged)
+    ]
     for delivery in DELIVERIES:
-        for folder in folders:
+        for folder, _ in staged:
             for number in delivery:
-                for staged in glob(spark, f"{folder}/staged/part={number}"):
-                    move(spark, staged, f"{folder}/landed/{number}")
+                for part in glob(spark, f"{folder}/staged/part={number}"):
+                    move(spark, part, f"{folder}/landed/{number}")
         catch_up(job(*streams))

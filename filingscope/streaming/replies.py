@@ -36,7 +36,8 @@ class Scoreboard:
     def update(self, replies: DataFrame, batch: int) -> None:
         reply = [*CASE, *REPLY_ORDER]
         latest = latest_replies(replies).select(*reply, canonical_forms("values").alias("forms"))
-        verdicts = self._crowded.join(self.labels, latest).select(*reply, holds("forms", canonical("value")).alias("match"))
+        match = holds("forms", canonical("value"))
+        verdicts = self._crowded.join(self.labels, latest).select(*reply, match.alias("match"))
         # The rows without a verdict count nothing, but give unlabelled cases their line on the board.
         lines = verdicts.unionByName(latest.select(*reply), allowMissingColumns=True)
         self._table.write(lines.groupBy(*reply).agg(*tallies()), batch)

@@ -103,14 +103,15 @@ class CompletionWatch:
         return F.floor(seconds / (60 * self.minutes))
 
     def writer(self, requests: DataFrame, replies: DataFrame) -> DataStreamWriter:
-        # A request's window touches two time slots. Joining on the slot too spreads the replies of a request that is
-        # retried without end, and each is compared with the request only if it is near in time.
-        slots = F.array(self._slot("requested_at"), self._slot("requested_at") + 1)
-        windows = requests.dropDuplicates(["request_id"]).select("request_id", "requested_at", F.explode(slots).alias("slot"))
+        # A request's window touches two time slots. Joining on the slot too, and on one reply per variable and
+        # instant, keeps every key's state small even for a request that is retried without end.
+        slots = F.explode(F.array(self._slot("requested_at"), self._slot("requested_at") + 1))
+        windows = requests.select("request_id", "requested_at").distinct().withColumn("slot", slots)
         answers = (
             with_parsed(replies.where(F.col("variable").isin(self.variables)))
             .where(F.col("status") == "ok")
             .select("request_id", "variable", "replied_at", self._slot("replied_at").alias("slot"))
+            .distinct()
         )
         deadline = F.col("requested_at") + timedelta(minutes=self.minutes)
         timely = answers.join(windows, ["request_id", "slot"]).where(

@@ -1,7 +1,6 @@
 """The ways in which the streaming jobs write, all of them exactly once.
 
-Each streaming job returns its writer unstarted, so the caller chooses the trigger. No job sets a watermark, since a row
-counts however late it comes. State therefore only grows: on a cluster, use the RocksDB state store.
+Each streaming job returns its writer unstarted, so the caller chooses the trigger.
 """
 
 from collections.abc import Callable

@@ -27,7 +27,8 @@ class FakeService:
 
     def connect(self):
         completions = SimpleNamespace(create=self._chat)
-        return SimpleNamespace(embeddings=SimpleNamespace(create=self._embed), chat=SimpleNamespace(completions=completions))
+        embeddings = SimpleNamespace(create=self._embed)
+        return SimpleNamespace(embeddings=embeddings, chat=SimpleNamespace(completions=completions))
 
     def calls(self, kind: str) -> list[dict]:
         return [json.loads(path.read_text()) for path in self.folder.glob(f"{kind}-*")]

@@ -27,7 +27,8 @@ _ARROW_TYPES = {
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows given as tuples, or as dicts whose missing columns are null."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:

@@ -16,7 +16,8 @@ SPELLINGS = (
     *SEGMENTS,
     *("1200", "$1,200 million", "1.2 billion", "1.2", "1_200", "1.2e3", "350 thousand", "(350)", "-350", "$(42) bn"),
     *("-0", "inf", "NaN", "5%", "1d", "42 millions", "42 million\nor so", "7.5 Million\r\n", f"{NBSP}350{WIDE_SPACE}"),
-    *("None", " null ", "", "$", "million", "RETAIL", "retail ", "Retial", f"R{EMOJI}tail", 'the "Retail", unit', "a\rb"),
+    *("None", " null ", "", "$", "million"),
+    *("RETAIL", "retail ", "Retial", f"R{EMOJI}tail", 'the "Retail", unit', "a\rb"),
 )
 VARIABLES = ("Total Revenues", "Net Income", "Business Segment", "Loud", "Nowhere", "Anything")
 TICKERS = ("HOT", "HOT-B", "BARE", "PART", "LONG", "ZERO", "MUTE", "TEST", "#TAG", "GONE")
@@ -43,7 +44,8 @@ def _section(rng: random.Random) -> str | None:
     length = rng.choice((60, 120, 500, 501, 900, 901, 950, 3400))
     while len(words) < length:
         figure, segment = rng.choice(FIGURES), rng.choice(SEGMENTS)
-        words += rng.choices("plant ships rose fell {0} 100%s Größe infinite cost (net) plan".split(), k=rng.randrange(200))
+        filler = "plant ships rose fell {0} 100%s Größe infinite cost (net) plan".split()
+        words += rng.choices(filler, k=rng.randrange(200))
         words += rng.choice(
             (
                 f"Total revenues were ${figure} million.",
@@ -124,12 +126,14 @@ def _download(rng: random.Random, number: int) -> str | None:
 
 
 def _upload(rng: random.Random) -> str | None:
-    lines = [",".join(map(str, _case(rng))) + "," + rng.choice(('"1,200"', '"a ""b"""', '""', "", " 7 ")) for _ in "abcd"]
+    values = ('"1,200"', '"a ""b"""', '""', "", " 7 ")
+    lines = [",".join(map(str, (*_case(rng), rng.choice(values)))) for _ in range(4)]
     lines += ["", " ", "HOT,2020,Loud,1,200", 'HOT,2020,Loud,"7', 'HOT,2020,Loud,7"', "HOT,20,Loud,7", '"",2020,Loud,7']
     lines += ['"NEW","2020","Loud",a\rb', lines[0]]
     header = rng.choice(("company,year,variable,value",) * 4 + (f"{BOM}company,year,variable,value", "Company,year"))
     ending = rng.choice(("\n", "\r\n"))
-    return rng.choices((ending.join([header, *rng.sample(lines, 9)]) + rng.choice(("", ending)), header, None), (8, 1, 1))[0]
+    whole = ending.join([header, *rng.sample(lines, 9)]) + rng.choice(("", ending))
+    return rng.choices((whole, header, None), (8, 1, 1))[0]
 
 
 def odd_tables(seed: int = 0) -> dict[str, list]:
@@ -142,7 +146,8 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
     for request_id in range(150):
         company, year, _ = _case(rng)
         company = rng.choice((company, company, company, company.lower(), f" {company}", None))
-        requests.append((request_id, company, rng.choice((year,) * 9 + (None,)), rng.choice((None, "20-F")), _time(rng)))
+        year = rng.choice((year,) * 9 + (None,))
+        requests.append((request_id, company, year, rng.choice((None, "20-F")), _time(rng)))
     replies = []
     for reply_id in range(600):
         case, request = _case(rng), requests[2] if reply_id % 3 == 0 else rng.choice(requests)

@@ -92,7 +92,8 @@ def test_a_bad_pattern_gives_no_values_and_fails_nothing(spark):
     patterns = {"sound": r"was (\d+)", "invalid": "was (", "groupless": r"was \d+", "absent": None}
     variables = [Variable(name, pattern=pattern) for name, pattern in patterns.items()]
     rankings = rank_filings(filings(spark, ["It was 7, was 5 and was 7 again. " * 9]), variables)
-    assert dict(rankings.select("variable", offline_values()).collect()) == dict.fromkeys(patterns, []) | {"sound": ["7", "5"]}
+    values = dict(rankings.select("variable", offline_values()).collect())
+    assert values == dict.fromkeys(patterns, []) | {"sound": ["7", "5"]}
 
 
 def test_widening_has_no_limit_but_the_pool(spark):

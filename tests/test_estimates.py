@@ -20,7 +20,9 @@ def varied_dir(tmp_path_factory) -> str:
     """Made-up reports and replies with far more distinct words and answers than a sketch holds."""
     texts = [" ".join(f"w{n * 500 + word}" for word in range(40 + n * n // 30)) for n in range(300)]
     filings = [{"filing_id": n, "year": 2020 + n % 2, "section_1": text} for n, text in enumerate(texts)]
-    answers = [["Stock", "stock ", f"often {n % 2}", f"some {n % 9}", *(f"a{n} b{m}" for m in range(30))] for n in range(2000)]
+    answers = [
+        ["Stock", "stock ", f"often {n % 2}", f"some {n % 9}", *(f"a{n} b{m}" for m in range(30))] for n in range(2000)
+    ]
     replies = [
         (n, n, f"C{n}", 2020, "v", "m", json.dumps({"values": values}), None, 1, 1, 1, datetime(2024, 3, 1))
         for n, values in enumerate(answers)

@@ -81,7 +81,8 @@ def test_prompts_take_their_parts_literally(spark):
 # Made-up model replies, with the values that each should give.
 SOUND_REPLIES = {
     '{"values": ["1,200", "7", "7", null]}': ["1,200", "7", "7", None],
-    '{"values": [2.50, 1E7, -0, 10000000.0, 123456789012345678901]}': "2.50 1E7 -0 10000000.0 123456789012345678901".split(),
+    '{"values": [2.50, 1E7, -0, 10000000.0]}': ["2.50", "1E7", "-0", "10000000.0"],
+    '{"values": [123456789012345678901]}': ["123456789012345678901"],
     '{"values": [true, [1.0, "é"], {"a" : {"b": null}}]}': ["true", '[1.0,"é"]', '{"a":{"b":null}}'],
     '{"values": "49,746"}': ["49,746"],
     '{"values": false}': ["false"],

@@ -43,21 +43,25 @@ def report(revenue: str) -> str:
 
 def hosted_job(spark, folder: Path, service: FakeService, variables=STANDARD_VARIABLES) -> ExtractionJob:
     directory = frame(spark, DIRECTORY, [(0, "42", "ACME"), (1, "42", "ACME-B")])
-    rows = [(1, "42", 2020, "train", report("1,200")), (2, "42", 2021, "train", report("1,300")), (3, "42", 2022, "train")]
+    texts = {2020: report("1,200"), 2021: report("1,300"), 2022: None}
+    rows = [(year, "42", year, "train", text) for year, text in texts.items()]
     filings = frame(spark, "filing_id bigint, cik string, year int, split string, section_7A string", rows)
-    models = {"embedder": HostedEmbedder(service.connect), "extractor": ChatExtractor(HostedChat(service.connect), "20-F")}
+    extractor = ChatExtractor(HostedChat(service.connect), "20-F")
+    models = {"embedder": HostedEmbedder(service.connect), "extractor": extractor}
     return ExtractionJob(directory, filings, str(folder), variables, **models)
 
 
 def test_a_run_reports_everything_and_a_rerun_pays_only_for_what_failed_or_is_new(spark, tmp_path):
-    asked = [("acme", 2020), ("ACME", 2020), ("acme-b", 2020), ("ACME", 2022), ("ACME", 1999), ("NOPE", 2020), (None, 1)]
+    asked = [("acme", 2020), ("ACME", 2020), ("acme-b", 2020)]
+    asked += [("ACME", 2022), ("ACME", 1999), ("NOPE", 2020), (None, 2020)]
     requests, labels = frame(spark, REQUESTS, asked), frame(spark, LABELS, LABEL_ROWS)
     flaky = FakeService(tmp_path / "flaky", refuses="Variable: Net Income", garbles="Variable: Business Segment")
     outcome = hosted_job(spark, tmp_path / "job", flaky).run(requests, labels)
 
     wanted = [(*label, "1,200", match) for label, match in zip(LABEL_ROWS, (True, False, True))]
     assert_same_rows(outcome.results, wanted)
-    assert {row.reason for row in outcome.rejected.collect()} == {"incomplete", "unknown_ticker", "no_filing", "no_labels"}
+    reasons = sorted(row.reason for row in outcome.rejected.collect())
+    assert reasons == ["incomplete", "no_filing", "no_labels", "unknown_ticker"]
     assert tuples(outcome.extractions.groupBy("status", "error_code").count()) == [
         ("failed", "ServiceError", 2),
         ("not_asked", None, 3),
@@ -81,8 +85,10 @@ def test_a_run_reports_everything_and_a_rerun_pays_only_for_what_failed_or_is_ne
 
 
 def test_a_restart_publishes_a_stopped_runs_work_without_any_call(spark, tmp_path):
-    first, everything = frame(spark, REQUESTS, [("acme", 2020)]), frame(spark, REQUESTS, [("ACME", 2020), ("ACME", 2021)])
-    labels, job = frame(spark, LABELS, LABEL_ROWS), hosted_job(spark, tmp_path / "job", FakeService(tmp_path / "before"))
+    first = frame(spark, REQUESTS, [("acme", 2020)])
+    everything = frame(spark, REQUESTS, [("ACME", 2020), ("ACME", 2021)])
+    labels = frame(spark, LABELS, LABEL_ROWS)
+    job = hosted_job(spark, tmp_path / "job", FakeService(tmp_path / "before"))
     job.publish(first, labels)
     job.extract(job.open_runs(everything))
     assert tuples(job.published().select("year", "batch")) == [(2020, 1)] * 2
@@ -90,7 +96,8 @@ def test_a_restart_publishes_a_stopped_runs_work_without_any_call(spark, tmp_pat
     after = FakeService(tmp_path / "after")
     restarted = hosted_job(spark, tmp_path / "job", after)
     restarted.publish(everything, labels)
-    assert tuples(restarted.published().select("year", "batch", "match")) == [(2020, 1, False), (2020, 1, True), (2021, 2, True)]
+    published = restarted.published().select("year", "batch", "match")
+    assert tuples(published) == [(2020, 1, False), (2020, 1, True), (2021, 2, True)]
     assert after.calls("*") == []
 
 
@@ -118,7 +125,8 @@ def test_embedding_calls_are_filled_across_filings_and_paired_by_position(spark,
 
 
 def test_a_failed_embedding_call_fails_the_job_and_stores_nothing(spark, tmp_path):
-    index = ChunkIndex(spark, f"{tmp_path}/index", embedder=HostedEmbedder(FakeService(tmp_path / "calls", "Plain").connect))
+    service = FakeService(tmp_path / "calls", refuses="Plain")
+    index = ChunkIndex(spark, f"{tmp_path}/index", embedder=HostedEmbedder(service.connect))
     with pytest.raises(Exception, match="ServiceError"):
         index.add(frame(spark, "filing_id bigint, section_1 string", [(1, report("1"))]))
     assert index.read().isEmpty()
@@ -198,7 +206,8 @@ def test_the_command_line_goes_from_downloads_to_the_results_csv(spark, tmp_path
     paths = {"directory": "tickers.json", "corpus": "corpus", "labels": "labels.csv", "out": "out"}
     main(["extract", "--company=acme", "--year=2020", *[f"--{name}={tmp_path}/{path}" for name, path in paths.items()]])
     assert "1 of 2 labels matched (50.0%)" in capsys.readouterr().out
-    records = [line for path in (tmp_path / "out/results_csv").glob("*.csv") for line in path.read_text().splitlines()[1:]]
+    files = (tmp_path / "out/results_csv").glob("*.csv")
+    records = [line for path in files for line in path.read_text().splitlines()[1:]]
     assert sorted(records) == [
         'ACME,2020,Total Revenues,"$1,200 million","1,200",True',
         'ACME,2020,Total Revenues,999,"1,200",False',

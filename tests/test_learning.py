@@ -43,7 +43,8 @@ def held_out_filings(data_dir: str):
 
 
 def check_reranker(spark, data_dir: str) -> list:
-    rows, pools = learned_reranker(spark, data_dir).collect(), set(columns(data_dir, "scored_pools", "filing_id variable chunk_id"))
+    rows = learned_reranker(spark, data_dir).collect()
+    pools = set(columns(data_dir, "scored_pools", "filing_id variable chunk_id"))
     judged = [(*row, row[0] % 4 == 0) for row in tuples(by_sql(data_dir, "judged_chunks")) if row[:3] in pools]
     assert_same_rows([row[:5] for row in rows], judged)
     assert all(0 <= row.probability <= 1 for row in rows)
@@ -98,10 +99,12 @@ def test_held_out_labels_do_not_move_the_confidence(spark, odd_dir, tmp_path):
 
 def check_extractor(spark, data_dir: str) -> tuple[list, set]:
     def numbers(name: str, wanted: str) -> set[tuple]:
-        found = {(*row[:-1], float(row[-1][1:])) for row in columns(data_dir, name, wanted) if (row[-1] or "t")[0] == "n"}
+        numeric = [row for row in columns(data_dir, name, wanted) if row[-1] and row[-1].startswith("n")]
+        found = {(*row[:-1], float(row[-1][1:])) for row in numeric}
         return {row for row in found if math.isfinite(row[-1])}
 
-    labels = {row for row in numbers("resolved_labels", "filing_id variable form") if row[1] in ("Total Revenues", "Net Income")}
+    labels = numbers("resolved_labels", "filing_id variable form")
+    labels = {label for label in labels if label[1] in ("Total Revenues", "Net Income")}
     rows, stated = learned_extractor(spark, data_dir).collect(), numbers("stating_chunks", "filing_id form")
     assert len({row[:3] for row in rows}) == len(rows) and {row[:2] for row in rows} <= {label[:2] for label in labels}
     for row in rows:
@@ -136,7 +139,8 @@ def test_the_trained_embedder_ranks_labelled_chunks_higher_than_hashing(spark, s
 
     def quality(embedder) -> float:
         vectors = {key: v / np.linalg.norm(v) for key, v in zip(texts, embedder.open()(list(texts.values())))}
-        return area_under_curve([vectors[row[0], row[2]] @ vectors[row[1]] for row in judged], [row[3] for row in judged])
+        scores = [vectors[filing_id, chunk_id] @ vectors[variable] for filing_id, variable, chunk_id, _ in judged]
+        return area_under_curve(scores, [relevant for *_, relevant in judged])
 
     assert quality(trained) > quality(HashingEmbedder()) + 0.1
 

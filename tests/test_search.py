@@ -102,7 +102,8 @@ def test_refined_queries_follow_their_own_hits(spark, request, tables):
         if is_sound(row["query_embedding"]) and any(row["query_embedding"]):
             query = first = unit(row["query_embedding"])
             for _ in range(4):
-                hits = sorted(((round(v @ unit(query), 9), number) for number, v in candidates.items()), reverse=True)[:15]
+                scores = [(round(vector @ unit(query), 9), number) for number, vector in candidates.items()]
+                hits = sorted(scores, reverse=True)[:15]
                 query = first + 0.75 * np.mean([candidates[number] for _, number in hits], axis=0)
             wanted += [(row["variable"], rank, hit[1], pytest.approx(hit[0])) for rank, hit in enumerate(hits, 1)]
     assert sorted(query_refinement(spark, data_dir).collect()) == sorted(wanted)
@@ -110,7 +111,8 @@ def test_refined_queries_follow_their_own_hits(spark, request, tables):
 
 def check_topics(spark, data_dir: str) -> float:
     """Returns the share of the spread that the topics leave unexplained."""
-    (ids, vectors), rows = live_matrix(data_dir), {row.vector_id: row for row in chunk_topics(spark, data_dir).collect()}
+    ids, vectors = live_matrix(data_dir)
+    rows = {row.vector_id: row for row in chunk_topics(spark, data_dir).collect()}
     assert sorted(rows) == sorted(ids)
     topics, distinct = np.array([rows[number].topic for number in ids]), len(np.unique(vectors, axis=0))
     assert set(topics) == set(range(min(16, distinct)))

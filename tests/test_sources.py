@@ -59,7 +59,8 @@ def test_the_cache_serves_hits_without_directory_or_corpus(spark, tmp_path):
     filings = frame(spark, FILINGS, [(*row, 2020, "train") for row in rows])
     cache, runs = FilingCache(spark, str(tmp_path)), frame(spark, "company string, year int", [("ABC", 2020)])
     assert tuples(cache.fill(runs, directory, filings)) == [("ABC", 2020, 2, 2, None)]
-    assert tuples(cache.fill(runs, failing(directory, "ticker"), failing(filings, "cik"))) == [("ABC", 2020, 2, 2, None)]
+    again = cache.fill(runs, failing(directory, "ticker"), failing(filings, "cik"))
+    assert tuples(again) == [("ABC", 2020, 2, 2, None)]
     served = cache.serve(runs, "cache_key", "filename", "is_first").drop("company", "year")
     assert tuples(served) == [("abc_2020", "first", True), ("abc_2020", "second", False)]
 
@@ -81,7 +82,8 @@ def test_merges_depend_neither_on_order_nor_on_repeats(spark, tmp_path, days):
     for day in days:
         stamp, entries = datetime(2024, 3, day), json.dumps({"0": {"cik_str": day, "ticker": "a"}})
         merge_downloads(directory, frame(spark, DOWNLOADS, [(-day, entries, stamp)]))
-        merge_label_lines(labels, check_uploads(frame(spark, UPLOADS, [(-day, HEADER + f"\nA,2020,v,{day}" * 2, stamp)])))
+        upload = frame(spark, UPLOADS, [(-day, HEADER + f"\nA,2020,v,{day}" * 2, stamp)])
+        merge_label_lines(labels, check_uploads(upload))
     assert tuples(directory.read().select("ticker", "cik")) == [("A", "0000000002")]
     assert tuples(labels.read().select("value")) == [("2",), ("2",), ("kept",)]
 
@@ -103,7 +105,8 @@ def test_bad_label_lines_keep_their_raw_text(spark):
 
 def test_label_files_keep_values_as_text(spark, tmp_path):
     path = tmp_path / "labels.csv"
-    path.write_text(f'{HEADER}\r\nA,2020,v,"1,200"\r\nA,2020,v,007\r\n\r\nA,2020,v,\r\nA,2020,v,"a ""b"""\r\n', "utf-8-sig")
+    lines = [HEADER, 'A,2020,v,"1,200"', "A,2020,v,007", "", "A,2020,v,", 'A,2020,v,"a ""b"""']
+    path.write_text("\r\n".join(lines), "utf-8-sig")
     assert [row.value for row in read_label_csv(spark, str(path)).collect()] == ["1,200", "007", None, 'a "b"']
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_label_csv(spark, f"{tmp_path}/missing.csv")
@@ -139,7 +142,8 @@ def test_only_the_requested_years_and_splits_are_opened(spark, tmp_path):
 def test_downloaded_filings_are_numbered_in_file_order(spark, tmp_path):
     for name in ("2019/train", "2020/test"):
         (tmp_path / name).parent.mkdir()
-        (tmp_path / f"{name}.jsonl").write_text("\n".join(json.dumps({"cik": n, "section_7A": name}) for n in range(300)))
+        lines = [json.dumps({"cik": number, "section_7A": name}) for number in range(300)]
+        (tmp_path / f"{name}.jsonl").write_text("\n".join(lines))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         rows = read_raw_corpus(spark, str(tmp_path)).orderBy("filing_id").collect()
     assert len({row.filing_id for row in rows}) == 600

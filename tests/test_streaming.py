@@ -48,7 +48,7 @@ def reply(reply_id: int, minutes: float, body: str | None = "{}", variable: str
 
 
 def filing(filing_id: int, cik: str = "42", minutes: float = 0) -> dict:
-    return {"filing_id": filing_id, "cik": cik, "year": 2020, "split": "train", "section_1": TEXT, "landed_at": at(minutes)}
+    return dict(filing_id=filing_id, cik=cik, year=2020, split="train", section_1=TEXT, landed_at=at(minutes))
 
 
 def test_filings_are_embedded_once_across_restarts(spark, tmp_path):
@@ -61,9 +61,11 @@ def test_filings_are_embedded_once_across_restarts(spark, tmp_path):
 
 
 def test_a_late_older_reply_does_not_replace_a_score(spark, tmp_path):
-    inbox, labels = Inbox(spark, tmp_path / "in", REPLIES), frame(spark, LABELS, [("ACME", 2020, "a", v) for v in "778"])
+    inbox = Inbox(spark, tmp_path / "in", REPLIES)
+    labels = frame(spark, LABELS, [("ACME", 2020, "a", value) for value in ("7", "7", "8")])
     board = Scoreboard(labels, f"{tmp_path}/out")
-    for arrival, wanted in ((reply(1, 9, '{"values": [7]}'), (1, 3, 2)), (reply(2, 8), (1, 3, 2)), (reply(3, 9), (3, 3, 0))):
+    first, late, tied = reply(1, 9, '{"values": [7]}'), reply(2, 8), reply(3, 9)
+    for arrival, wanted in ((first, (1, 3, 2)), (late, (1, 3, 2)), (tied, (3, 3, 0))):
         catch_up(board.writer(inbox.land(arrival)))
         assert tuples(board.read()) == [("ACME", 2020, "a", *wanted)]
 
@@ -79,7 +81,8 @@ def test_the_desk_survives_a_stop_in_mid_batch_and_extracts_a_run_once(spark, tm
     inbox, directory = Inbox(spark, tmp_path / "in", REQUESTS), frame(spark, DIRECTORY, [(0, "42", "ACME")])
 
     def desk(pattern: str) -> RequestDesk:
-        return RequestDesk(directory, frame(spark, FILINGS, [filing(5)]), [Variable("v", pattern=pattern)], f"{tmp_path}/out")
+        variables = [Variable("v", pattern=pattern)]
+        return RequestDesk(directory, frame(spark, FILINGS, [filing(5)]), variables, f"{tmp_path}/out")
 
     first = (1, "acme", 2020, None, at(5))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):

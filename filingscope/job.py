@@ -94,13 +94,14 @@ class ExtractionJob:
 
     def extract(self, chosen: DataFrame) -> DataFrame:
         """One row per chosen run and variable with its ``values``. A filing that runs share is processed once."""
-        if not self.replies.has_answered(chosen):
-            self.index.add(self.cache.chosen(first_per_key(chosen, ["filing_id"], *RUN)))
-            indexed = self.replies.still_open(filings_named_in(self.index.read(), chosen))
-            rankings = rank_indexed(indexed, self.variables, self.index.query_vectors(self.variables))
-            self.replies.answer(planned_calls(rankings, top_hits(self.top_k)))
+        self.index.add(self.cache.chosen(first_per_key(chosen, ["filing_id"], *RUN)))
+        self.replies.answer(filings_named_in(self.index.read(), chosen), self._calls)
         return salted_join(chosen, self.replies.read(chosen).drop("body"), ["filing_id"])
 
+    def _calls(self, indexed: DataFrame) -> DataFrame:
+        rankings = rank_indexed(indexed, self.variables, self.index.query_vectors(self.variables))
+        return planned_calls(rankings, top_hits(self.top_k))
+
     def run(self, requests: DataFrame, labels: DataFrame | str, strict: bool = False) -> Outcome:
         """Do the whole job and replace the results CSV. ``labels`` is a table or the path of a headed CSV file.
 

@@ -56,7 +56,7 @@ def train(examples: DataFrame, label: str, path: str, penalty: float = 1e-3) ->
         .sortWithinPartitions("features", "label")
     )
     regression = LogisticRegression(
-        featuresCol="hashed", weightCol="count", regParam=penalty, standardization=True, maxIter=20, tol=1e-4
+        featuresCol="hashed", weightCol="count", regParam=penalty, standardization=False, maxIter=20, tol=1e-4
     )
     model = regression.fit(_hashed(materialize(weighted)))
     model.save(path)

@@ -73,8 +73,9 @@ def train_embedder(filings: DataFrame, dimensions: int = 64, max_words: int = 10
 
     counts = sum_over_batches(texts.select("text"), together, (len(vocabulary) + 1,) * 2)
     total, with_word, with_both = counts[0, 0], counts[0, 1:], counts[1:, 1:]
-    rarity = np.log((1 + total) / with_word)
-    axes = principal_axes((with_both - np.outer(with_word, with_word) / total) * np.outer(rarity, rarity), dimensions)
+    rarity = np.log((2 + total) / (1 + with_word))
+    scatter = with_both - np.outer(with_word, with_word) / max(total, 1)
+    axes = principal_axes(scatter * np.outer(rarity, rarity), dimensions)
     word_vectors = np.pad(axes * rarity[:, None], [(0, 0), (0, dimensions - axes.shape[1])])
     return CorpusEmbedder(vocabulary, word_vectors.round(6).tolist(), dimensions)
 

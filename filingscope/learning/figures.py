@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +13,10 @@ from filingscope.operators.chunking import chunk_rows, with_chunks
 from filingscope.operators.evidence import NUMBER_START, labels_of_filings, word_number
 from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import PAIR
-from filingscope.operators.rows import keep_if, unnest
+from filingscope.operators.rows import for_each, keep_if, unnest
 from filingscope.plans.inputs import Inputs
 from filingscope.settings import NET_INCOME, REVENUE
-from filingscope.sources.files import materialize, output_folder, report_folder, write_json
+from filingscope.sources.files import materialize, output_folder, read_json, report_folder, write_json
 
 WORDS_BEFORE, WORDS_AFTER = 5, 1
 THRESHOLD_STEPS = 50
@@ -89,5 +90,14 @@ def learned_extractor(
         with_probability(examples, model).groupBy(*outcome).agg(F.max("probability").alias("probability"))
     )
     threshold = _best_threshold(amounts.where("not held_out"))
-    write_json(spark, f"{folder}/threshold.json", threshold)
+    write_json(spark, f"{folder}/extractor.json", {"variables": list(variables), "threshold": threshold})
     return amounts.where(F.col("probability") >= threshold).select(*outcome)
+
+
+def read_figures(filings: DataFrame, folder: str) -> DataFrame:
+    """``filing_id, variable, amount`` for any filings, by the model that ``learned_extractor`` stored in a folder."""
+    about = read_json(filings.sparkSession, f"{folder}/extractor.json")
+    variables = [{"variable": name} for name in about["variables"]]
+    mentions = for_each(figure_mentions(filings), variables, "variable string")
+    scored = with_probability(mentions.select("*", mention_features()), LogisticRegressionModel.load(f"{folder}/model"))
+    return keep_if(scored, F.col("probability") >= about["threshold"]).select(*PAIR, "amount").distinct()

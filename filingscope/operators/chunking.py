@@ -25,17 +25,24 @@ def _section_columns(filings: DataFrame, chunking: Chunking) -> tuple[str | None
     return tuple(columns.get(section.lower()) for section in chunking.sections)
 
 
+def _raw_texts(columns: tuple[str | None, ...]) -> Column:
+    return F.array(*[F.col(column) if column else F.lit("") for column in columns])
+
+
+def _is_long_enough(cleaned: Column, chunking: Chunking) -> Column:
+    # A character has at most four bytes, so those of a long text need no counting.
+    return (F.octet_length(cleaned) >= 4 * chunking.min_chars) | (F.length(cleaned) >= chunking.min_chars)
+
+
 @built_once
 def _sections(columns: tuple[str | None, ...], chunking: Chunking) -> Column:
-    texts = F.array(*[F.col(column) if column else F.lit("") for column in columns])
     names = F.array(*map(F.lit, chunking.sections))
 
     def describe(text: Column, pos: Column) -> Column:
-        # A character has at most four bytes, so those of a long text need no counting.
-        kept = (F.octet_length(text) >= 4 * chunking.min_chars) | (F.length(text) >= chunking.min_chars)
+        kept = _is_long_enough(text, chunking)
         return F.struct(names[pos].alias("section"), pos.alias("section_pos"), text.alias("text"), kept.alias("kept"))
 
-    return F.transform(F.transform(texts, lambda text: clean_text(text)), describe)
+    return F.transform(F.transform(_raw_texts(columns), clean_text), describe)
 
 
 def _kept(sections: Column) -> Column:
@@ -47,6 +54,12 @@ def kept_sections(filings: DataFrame, chunking: Chunking = Chunking()) -> Column
     return _kept(_sections(_section_columns(filings, chunking), chunking))
 
 
+def has_chunks(filings: DataFrame, chunking: Chunking = Chunking()) -> Column:
+    """Whether any section is long enough to use. The sections after the first such one are not cleaned."""
+    texts = _raw_texts(_section_columns(filings, chunking))
+    return F.exists(texts, lambda raw: let(clean_text(raw), lambda cleaned: _is_long_enough(cleaned, chunking)))
+
+
 def section_rows(filings: DataFrame, keep: Sequence[str], chunking: Chunking = Chunking()) -> DataFrame:
     """One row per section: the ``keep`` columns, ``section, section_pos``, cleaned ``text``, ``kept`` and ``words``."""
     parts = unnest(filings, _sections(_section_columns(filings, chunking), chunking), keep, "part")

@@ -1,4 +1,4 @@
-"""From a requested ticker and year to the one filing to process. No section text is read here."""
+"""From a requested ticker and year to the one filing to process."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,8 @@ from filingscope.settings import DEFAULT_SPLITS
 from filingscope.sources.files import reads_less_than
 from filingscope.sources.schemas import RUN
 
+MAX_LISTED_IDS = 1000
+_LISTED_IDS_BYTES = 1 << 14
 _FEW_IDS_BYTES = 1 << 20
 
 
@@ -105,10 +107,27 @@ def require_none_rejected(rejected: DataFrame) -> None:
         raise RejectedRequestError(f"cannot score {example.company} {example.year}: {example.reason}")
 
 
+def _listed_only(filings: DataFrame, rows: DataFrame) -> DataFrame | None:
+    """For a handful of ids, a filter by which the scan skips the row groups of all other filings."""
+    if reads_less_than(rows, _LISTED_IDS_BYTES):
+        ids = [row.filing_id for row in rows.select("filing_id").dropna().take(MAX_LISTED_IDS + 1)]
+        if len(ids) <= MAX_LISTED_IDS:
+            return filings.where(f"filing_id in ({', '.join(map(str, ids))})" if ids else "false")
+    return None
+
+
 def filings_named_in(filings: DataFrame, rows: DataFrame) -> DataFrame:
     """The filings whose id occurs in ``rows``, each once.
 
     Pass stored rows: while their size is under the broadcast threshold, no filing text is shuffled.
     """
-    ids = rows.select("filing_id")
+    ids, listed = rows.select("filing_id"), _listed_only(filings, rows)
+    if listed is not None:
+        return listed
     return filings.join(ids if reads_less_than(ids, _FEW_IDS_BYTES) else ids.distinct(), "filing_id", "left_semi")
+
+
+def join_filings(filings: DataFrame, rows: DataFrame) -> DataFrame:
+    """Like ``filings_named_in``, but with the columns of ``rows``, of which each filing has only one or a few."""
+    listed = _listed_only(filings, rows)
+    return (filings if listed is None else listed).join(rows, "filing_id")

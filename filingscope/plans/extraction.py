@@ -11,8 +11,8 @@ from filingscope.models.hosted import hosted_models
 from filingscope.operators.chunking import with_chunks
 from filingscope.operators.extraction import planned_calls, widened_values
 from filingscope.operators.recorded_vectors import both_ranks, fused_hits
-from filingscope.operators.retrieval import PAIR, rank_filings, rank_indexed, top_hits
-from filingscope.operators.rows import keep_if
+from filingscope.operators.retrieval import PAIR, rank_filings, top_hits
+from filingscope.operators.rows import for_each, keep_if
 from filingscope.operators.skew import HotKeys, salted_join
 from filingscope.plans.inputs import Inputs
 from filingscope.settings import DEFAULT_FILING_TYPE, DEFAULT_TOP_K, Chunking
@@ -57,10 +57,20 @@ def extract_values(
     """The distinct values of each variable in every filing, with a supporting quote. Raw replies are stored."""
     inputs, path = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/replies"
     store = ReplyStore(spark, path, inputs.variables, extractor, (Chunking(), HashingEmbedder().name, top_k))
-    store.answer(planned_calls(rank_filings(store.still_open(inputs.corpus), inputs.variables), top_hits(top_k)))
+    store.answer(inputs.corpus, lambda filings: planned_calls(rank_filings(filings, inputs.variables), top_hits(top_k)))
     return _value_report(store.read(inputs.filings))
 
 
+def _hybrid_calls(filings: DataFrame, inputs: Inputs, top_k: int) -> DataFrame:
+    """The calls for the best hybrid hits. The filings are chunked again, so that no text travels with the ranks."""
+    ranks = both_ranks(rank_filings(filings, inputs.variables), inputs.vectors, inputs.variables)
+    picks = F.sort_array(F.collect_list(F.struct("variable", "rank", "input_pos")))
+    picked = materialize(fused_hits(ranks, top_k).groupBy("filing_id").agg(picks.alias("picks")))
+    chunked = with_chunks(filings.join(picked, "filing_id", "left"), keep=["filing_id", "picks"])
+    pairs = for_each(chunked, [{"variable": name} for name in inputs.variable_names], "variable string, pattern string")
+    return planned_calls(pairs, F.filter(F.coalesce("picks", F.array()), lambda p: p["variable"] == F.col("variable")))
+
+
 def extract_values_hosted(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, top_k: int = DEFAULT_TOP_K
 ) -> DataFrame:
@@ -72,13 +82,7 @@ def extract_values_hosted(
     inputs, path = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/replies"
     _, chat = hosted_models(spark, inputs.variables)
     store = ReplyStore(spark, path, inputs.variables, ChatExtractor(chat), (Chunking(), "hybrid", top_k))
-    filings = store.still_open(inputs.corpus)
-    ranks = both_ranks(rank_filings(filings, inputs.variables), inputs.vectors, inputs.variables)
-    picks = F.sort_array(F.collect_list(F.struct("variable", "rank", "input_pos")))
-    chosen = materialize(fused_hits(ranks, top_k).groupBy("filing_id").agg(picks.alias("picks")))
-    chunked = with_chunks(filings.join(chosen, "filing_id", "left"), keep=["filing_id", "picks"])
-    hits = F.filter(F.coalesce("picks", F.array()), lambda pick: pick["variable"] == F.col("variable"))
-    store.answer(planned_calls(rank_indexed(chunked, inputs.variables), hits))
+    store.answer(inputs.corpus, lambda filings: _hybrid_calls(filings, inputs, top_k))
     return _value_report(store.read(inputs.filings), F.lit(chat.name).alias("model"), "status", "error_code")
 
 

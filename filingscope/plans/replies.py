@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filingscope.functions.columns import or_zero
 from filingscope.functions.text import clean_text
 from filingscope.functions.values import canonical, canonical_forms, format_values, names
-from filingscope.operators.chunking import kept_sections, with_chunks
+from filingscope.operators.chunking import has_chunks, with_chunks
 from filingscope.operators.evidence import meet_filings, with_evidence
 from filingscope.operators.replies import every_reply, latest_replies
 from filingscope.operators.resolve import filings_named_in
@@ -55,8 +55,7 @@ def latest_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest extraction of every resolved request and variable, and whether its call is still owed."""
     inputs = Inputs(spark, data_dir)
     attempts = inputs.replies.groupBy(*CASE).agg(F.count_distinct("reply_id").alias("attempts"))
-    has_chunks = F.size(kept_sections(inputs.filings)) > 0
-    runs = inputs.per_run(inputs.chosen_filings.select("filing_id", has_chunks.alias("has_chunks")))
+    runs = inputs.per_run(inputs.chosen_filings.select("filing_id", has_chunks(inputs.filings).alias("has_chunks")))
     cases = for_each(runs, [{"variable": name} for name in inputs.variable_names], "variable string")
     status = F.coalesce("status", F.lit("missing"))
     return cases.join(latest_replies(inputs.replies).join(attempts, CASE), CASE, "left").select(

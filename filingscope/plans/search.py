@@ -2,7 +2,8 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from numpy.typing import ArrayLike
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import literal
@@ -63,12 +64,23 @@ def query_refinement(
 
 
 def approx_question_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, top_k: int = DEEP_TOP_K
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    top_k: int = DEEP_TOP_K,
+    index_path: str | None = None,
 ) -> DataFrame:
-    """Each ad-hoc question's closest passages in the whole corpus, through a stored ``CellIndex``."""
-    inputs, path = Inputs(spark, data_dir), report_folder(output_folder(spark, out_dir), "passage_index")
-    passages = search_points(live_vectors(inputs.vectors), "vector_id", "embedding")
-    index = CellIndex.build(passages, path, check_top_k(top_k))
+    """Each ad-hoc question's closest passages in the whole corpus, through a ``CellIndex``.
+
+    The index is built and stored under ``passage_index``, unless ``index_path`` names one from an earlier run.
+    """
+    inputs = Inputs(spark, data_dir)
+    if index_path:
+        index = CellIndex(spark, index_path)
+    else:
+        passages = search_points(live_vectors(inputs.vectors), "vector_id", "embedding")
+        path = report_folder(output_folder(spark, out_dir), "passage_index")
+        index = CellIndex.build(passages, path, check_top_k(top_k))
     questions = inputs.questions.where(is_usable("query_embedding") & has_direction("query_embedding"))
     hits = index.search(search_points(questions, "question_id", "query_embedding"), top_k)
     return hits.toDF("question_id", "rank", "vector_id", "score")
@@ -117,7 +129,7 @@ def reduced_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return vectors.withColumn("reduced", projection("embedding", mean, basis)).select("vector_id", "reduced.*")
 
 
-def projection(vector: str, mean, basis):
+def projection(vector: str, mean: ArrayLike, basis: ArrayLike) -> Column:
     """``struct<coordinates, kept, lost>`` of a vector under a model stored by ``reduced_vectors``."""
     mean, basis = np.asarray(mean), np.asarray(basis)
 

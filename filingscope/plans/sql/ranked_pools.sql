@@ -12,6 +12,6 @@ WITH searches AS (
 ), keyed AS (
     SELECT * FROM scoped QUALIFY keyword_hit OR NOT bool_or(keyword_hit) OVER (PARTITION BY filing_id, variable)
 )
-SELECT *, row_number() OVER (PARTITION BY filing_id, variable ORDER BY round(score, 9) DESC, input_pos DESC)::INT AS ran
-    SELECT *, row_number() OVER (PARTITION BY filing_id, variable ORDER BY round(score, 9) DESC, input_pos DESC)::INT AS rank
+SELECT *,
+       row_number() OVER (PARTITION BY filing_id, variable ORDER BY round(score, 9) DESC, input_pos DESC)::INT AS rank
 FROM keyed

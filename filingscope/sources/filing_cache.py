@@ -6,16 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.identifiers import cache_key, unpadded_cik
-from filingscope.operators.resolve import eligible_filings, match_runs
-from filingscope.operators.skew import HotKeys, salted_join
+from filingscope.operators.resolve import eligible_filings, join_filings, match_runs
+from filingscope.operators.skew import salted_join
 from filingscope.settings import DEFAULT_SPLITS
 from filingscope.sources.batches import BatchTable
 from filingscope.sources.files import fill_cores, materialize
 from filingscope.sources.schemas import FILINGS, RUN
 
-# Filings are thousands of times larger than other rows, so a filer is crowded much sooner.
-FILINGS_PER_SLICE = 500
-
 
 class FilingCache:
     """Holds every candidate filing of a run with all its columns. A cached run is never looked up again."""
@@ -54,10 +51,16 @@ class FilingCache:
         filed_under = F.when(F.col("matched_form") == "padded", F.col("cik")).otherwise(unpadded_cik("cik"))
         first = F.col("filing_id").alias("first")
         wanted = resolved.select(*RUN, "candidates", filed_under.alias("filed_under"), first)
-        crowded = HotKeys(eligible_filings(filings, splits), ["filed_under", "year"], FILINGS_PER_SLICE)
-        candidates = crowded.join(eligible_filings(fill_cores(filings, "filing_id"), splits), wanted)
-        marks = {"cache_key": cache_key("company", "year"), "is_first": F.col("filing_id") == F.col("first")}
-        self._table.write(candidates.withColumns(marks))
+        # Candidates are found by their keys alone, so the text of a busy filer is spread by filing like any other.
+        keys = eligible_filings(filings, splits).select("filing_id", "filed_under", "year")
+        candidates = salted_join(keys, wanted, ["filed_under", "year"]).select(
+            "filing_id",
+            cache_key("company", "year").alias("cache_key"),
+            "company",
+            "candidates",
+            (F.col("filing_id") == F.col("first")).alias("is_first"),
+        )
+        self._table.write(join_filings(fill_cores(filings, "filing_id"), materialize(candidates)))
 
     def serve(self, runs: DataFrame, *columns: str | Column) -> DataFrame:
         """The given columns of all cached candidates of the runs. ``batch`` counts the fills that stored something."""

@@ -3,12 +3,12 @@
 A call is repeated only if its batch was never committed: when a task is retried or a write is stopped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingscope.functions.columns import literal
+from filingscope.functions.columns import literal, or_zero
 from filingscope.models.embedders import Embedder, HashingEmbedder
 from filingscope.models.extractors import Extractor
 from filingscope.operators.chunking import with_chunks, with_vectors
@@ -18,7 +18,7 @@ from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import embed_queries
 from filingscope.settings import Chunking, Variable, fingerprint
 from filingscope.sources.batches import BatchTable, UpsertTable
-from filingscope.sources.files import glob, read_json, write_json
+from filingscope.sources.files import glob, materialize, read_json, write_json
 from filingscope.sources.schemas import INDEXED_FILINGS
 
 
@@ -36,8 +36,12 @@ class ChunkIndex:
 
     def add(self, filings: DataFrame) -> None:
         """Chunk, embed and store those of the distinct filings that are not stored yet."""
-        new = filings.join(self._table.read(), "filing_id", "left_anti")
-        self._table.write(with_vectors(with_chunks(new, self.chunking), self.embedder))
+        if self._table.last_batch():
+            new = materialize(filings.select("filing_id").join(self._table.read(), "filing_id", "left_anti"))
+            if new.isEmpty():
+                return
+            filings = filings_named_in(filings, new)
+        self._table.write(with_vectors(with_chunks(filings, self.chunking), self.embedder))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch")
@@ -70,22 +74,26 @@ class ReplyStore:
     def _own(self, replies: DataFrame) -> DataFrame:
         return replies.where(F.col("recipe").isin(list(self._recipes.values())))
 
-    def _answered(self) -> DataFrame:
-        return self._own(self._table.history()).where(F.isnull("error_code")).select("filing_id", "recipe")
+    def _open(self, filings: DataFrame) -> DataFrame:
+        """The ids of the filings for which some variable has no answer, with the recipes that are ``done``."""
+        answered = self._own(self._table.history()).where(F.isnull("error_code"))
+        done = answered.groupBy("filing_id").agg(F.collect_set("recipe").alias("done"))
+        ids = filings.select("filing_id").join(done, "filing_id", "left")
+        return ids.where(or_zero(F.array_size("done")) < len(self._recipes))
 
-    def still_open(self, filings: DataFrame) -> DataFrame:
-        """The filings for which some variable has no stored answer."""
-        finished = self._answered().groupBy("filing_id").count().where(F.col("count") == len(self._recipes))
-        return filings.join(finished, "filing_id", "left_anti")
-
-    def has_answered(self, filings: DataFrame) -> bool:
-        return self._table.last_batch() > 0 and self.still_open(filings).isEmpty()
-
-    def answer(self, calls: DataFrame) -> None:
-        """Make and store those ``planned_calls`` that have no stored answer."""
+    def answer(self, filings: DataFrame, plan: Callable[[DataFrame], DataFrame]) -> None:
+        """Make and store the calls that the filings still lack. ``plan`` turns filings into ``planned_calls``."""
         recipe = literal(self._recipes, "map<string, string>")[F.col("variable")]
-        owed = calls.withColumn("recipe", recipe).join(self._answered(), ["filing_id", "recipe"], "left_anti")
-        self._table.write(make_calls(owed, self._extractor))
+        if self._table.last_batch():
+            still_open = materialize(self._open(filings))
+            if still_open.isEmpty():
+                return
+            done = still_open.select("filing_id", F.explode("done").alias("recipe"))
+            calls = plan(filings_named_in(filings, still_open)).withColumn("recipe", recipe)
+            calls = calls.join(done, ["filing_id", "recipe"], "left_anti")
+        else:
+            calls = plan(filings).withColumn("recipe", recipe)
+        self._table.write(make_calls(calls, self._extractor))
 
     def read(self, filings: DataFrame) -> DataFrame:
         """The stored replies for the given filing ids, with their ``status, values, echoed_variable, quote``."""

@@ -4,9 +4,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from filingscope.operators import evidence, skew
+from filingscope.operators import evidence, resolve, skew
 from filingscope.registry import all_jobs
-from filingscope.sources import filing_cache
 from filingscope.sql_definitions import has_definition
 from tests.helpers import AS_IF_LARGE, assert_same_rows, by_sql, session_settings
 
@@ -37,7 +36,7 @@ def on_odd(request, spark, odd_dir):
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, AS_IF_LARGE):
         patch.setattr(skew, "MIN_SLICE_ROWS", 1)
         patch.setattr(evidence, "SEARCHES_PER_SLICE", 1)
-        patch.setattr(filing_cache, "FILINGS_PER_SLICE", 1)
+        patch.setattr(resolve, "MAX_LISTED_IDS", 0)
         return run_selected(request, spark, odd_dir)
 
 

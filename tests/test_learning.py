@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from filingscope.learning.classifier import with_probability
 from filingscope.learning.confidence import learned_value_confidence, value_features
 from filingscope.learning.embedder import CorpusEmbedder, trained_embedder
-from filingscope.learning.figures import learned_extractor
+from filingscope.learning.figures import learned_extractor, read_figures
 from filingscope.learning.reranker import learned_reranker
 from filingscope.models.embedders import HashingEmbedder
 from filingscope.plans.inputs import Inputs
@@ -97,7 +97,7 @@ def test_held_out_labels_do_not_move_the_confidence(spark, odd_dir, tmp_path):
     assert_same_rows(after, before)
 
 
-def check_extractor(spark, data_dir: str) -> tuple[list, set]:
+def check_extractor(spark, data_dir: str, out_dir: str | None = None) -> tuple[list, set]:
     def numbers(name: str, wanted: str) -> set[tuple]:
         numeric = [row for row in columns(data_dir, name, wanted) if row[-1] and row[-1].startswith("n")]
         found = {(*row[:-1], float(row[-1][1:])) for row in numeric}
@@ -105,7 +105,7 @@ def check_extractor(spark, data_dir: str) -> tuple[list, set]:
 
     labels = numbers("resolved_labels", "filing_id variable form")
     labels = {label for label in labels if label[1] in ("Total Revenues", "Net Income")}
-    rows, stated = learned_extractor(spark, data_dir).collect(), numbers("stating_chunks", "filing_id form")
+    rows, stated = learned_extractor(spark, data_dir, out_dir).collect(), numbers("stating_chunks", "filing_id form")
     assert len({row[:3] for row in rows}) == len(rows) and {row[:2] for row in rows} <= {label[:2] for label in labels}
     for row in rows:
         assert (row.filing_id, row.amount) in stated
@@ -113,11 +113,14 @@ def check_extractor(spark, data_dir: str) -> tuple[list, set]:
     return rows, labels
 
 
-def test_the_extractor_reads_held_out_filings(spark, sample_dir):
-    rows, labels = check_extractor(spark, sample_dir)
+def test_the_extractor_reads_held_out_filings_and_its_stored_model_reads_unlabelled_ones(spark, sample_dir, tmp_path):
+    rows, labels = check_extractor(spark, sample_dir, str(tmp_path))
     verdicts = [row.correct for row in rows if row.held_out]
     assert np.mean(verdicts) >= 0.7
     assert sum(verdicts) >= 0.7 * sum(label[0] % 4 == 0 for label in labels)
+    figures = set(tuples(read_figures(Inputs(spark, sample_dir).corpus, str(next(tmp_path.glob("*/*"))))))
+    cases = {label[:2] for label in labels}
+    assert {row[:3] for row in rows} == {figure for figure in figures if figure[:2] in cases} < figures
 
 
 def test_held_out_labels_do_not_move_the_extractor(spark, odd_dir, tmp_path):

@@ -7,13 +7,10 @@ from filingscope.functions.columns import built_once
 from filingscope.functions.values import canonical, number_of, without_money_marks
 from filingscope.operators.chunking import with_chunks
 from filingscope.operators.resolve import filings_named_in
-from filingscope.operators.skew import HotKeys
+from filingscope.operators.skew import HotKeys, meet_filings
 from filingscope.sources.files import materialize
 from filingscope.sources.schemas import CASE, RUN
 
-# Every row that meets a filing searches its whole text, so a filing is crowded far sooner than in a plain lookup.
-SEARCHES_PER_SLICE = 1000
-
 # How a word must begin to have a chance of spelling a number.
 NUMBER_START = r"[-+.,$]*+(?:[0-9]|[iI][,$]*+[nN][,$]*+[fF])"
 
@@ -29,12 +26,6 @@ def stated_numbers(text: Column) -> Column:
     return F.array_compact(F.transform(F.array_distinct(words), word_number))
 
 
-def meet_filings(rows: DataFrame, filing_rows: DataFrame) -> DataFrame:
-    """Join stored ``rows`` to the one wide row of their ``filing_id``, sharing out the work on popular filings."""
-    # The hint keeps Spark from broadcasting text, whose size it underestimates from the compressed files.
-    return HotKeys(rows, ["filing_id"], SEARCHES_PER_SLICE).join(rows, filing_rows.hint("merge"))
-
-
 @built_once
 def _statements() -> Column:
     def of_chunk(chunk: Column, pos: Column) -> Column:

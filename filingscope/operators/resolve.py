@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filingscope.functions.identifiers import padded_cik, unpadded_cik
 from filingscope.functions.text import strip
 from filingscope.operators.rows import first_per_key
-from filingscope.operators.skew import HotKeys
+from filingscope.operators.skew import HotKeys, meet_filings
 from filingscope.settings import DEFAULT_SPLITS
 from filingscope.sources.files import reads_less_than
 from filingscope.sources.schemas import RUN
@@ -128,6 +128,6 @@ def filings_named_in(filings: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def join_filings(filings: DataFrame, rows: DataFrame) -> DataFrame:
-    """Like ``filings_named_in``, but with the columns of ``rows``, of which each filing has only one or a few."""
+    """Like ``filings_named_in``, but once for each of ``rows`` and with its columns."""
     listed = _listed_only(filings, rows)
-    return (filings if listed is None else listed).join(rows, "filing_id")
+    return meet_filings(rows, filings if listed is None else listed)

@@ -10,6 +10,8 @@ from filingscope.functions.columns import literal
 from filingscope.sources.files import materialize, reads_less_than
 
 MIN_SLICE_ROWS = 20_000
+# Searching or copying a filing's text costs far more than a lookup, so a filing is crowded sooner.
+MIN_TEXT_SLICE_ROWS = 4_000
 MAX_BUCKETS = 1 << 16
 _BYTES_PER_STORED_ROW = 16
 
@@ -35,6 +37,10 @@ class HotKeys:
         for bucket, count in census.items():
             self._slices[bucket] = math.ceil(count / slice_rows)
 
+    @property
+    def found(self) -> bool:
+        return max(self._slices) > 1
+
     def _bucket(self) -> Column:
         # Hashed as text, so that an int on one side and a bigint on the other fall into the same bucket.
         key = F.xxhash64(*[F.col(name).cast("string") for name in self.keys])
@@ -43,7 +49,7 @@ class HotKeys:
     def join(self, many: DataFrame, few: DataFrame, on: Sequence[str] | None = None, how: str = "inner") -> DataFrame:
         """An inner or left join of ``many``, which comes from the counted table, on the counted keys or more."""
         on = list(on or self.keys)
-        if max(self._slices) == 1:
+        if not self.found:
             return many.join(few, on, how)
         slices = literal(self._slices, "array<int>")[self._bucket()]
         # The partition number also separates identical rows, and unlike a random salt it is the same on a retry.
@@ -57,6 +63,13 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "
     return HotKeys(many, on).join(many, few, how=how)
 
 
+def meet_filings(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join stored ``rows`` to the large rows of their ``filing_id``, sharing out the work on popular filings."""
+    crowded = HotKeys(rows, ["filing_id"], MIN_TEXT_SLICE_ROWS)
+    # Broadcasting the rows would leave all the work on a popular filing to the task that holds it.
+    return crowded.join(rows, texts.hint("merge") if crowded.found else texts)
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
     """Adds ``previous``: ``value`` in the row before, among those of the same keys. ``order`` must have no ties.
 

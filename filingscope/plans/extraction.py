@@ -13,7 +13,7 @@ from filingscope.operators.extraction import planned_calls, widened_values
 from filingscope.operators.recorded_vectors import both_ranks, fused_hits
 from filingscope.operators.retrieval import PAIR, rank_filings, top_hits
 from filingscope.operators.rows import for_each, keep_if
-from filingscope.operators.skew import HotKeys, salted_join
+from filingscope.operators.skew import HotKeys, meet_filings
 from filingscope.plans.inputs import Inputs
 from filingscope.settings import DEFAULT_FILING_TYPE, DEFAULT_TOP_K, Chunking
 from filingscope.sources.files import materialize, output_folder
@@ -31,7 +31,7 @@ def render_prompts(
     asked = materialize(HotKeys(requests, RUN).join(requests.distinct(), inputs.resolved.select(*RUN, "filing_id")))
     calls = planned_calls(rank_filings(inputs.chosen_filings, inputs.variables), top_hits(top_k))
     system, user = prompt.messages(F.col("filing_type"), F.col("variable"), F.col("context"))
-    return salted_join(asked, keep_if(calls, F.col("hits") > 0), ["filing_id"]).select(
+    return meet_filings(asked, keep_if(calls, F.col("hits") > 0)).select(
         *RUN,
         "filing_type",
         "variable",

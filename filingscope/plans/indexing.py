@@ -11,7 +11,7 @@ from filingscope.operators.chunking import chunk_rows, section_rows, with_chunks
 from filingscope.operators.recorded_vectors import SLOT, current_vectors
 from filingscope.operators.resolve import filings_named_in, match_runs, requested_runs, resolved_runs
 from filingscope.operators.rows import settings_table
-from filingscope.operators.skew import salted_join
+from filingscope.operators.skew import meet_filings
 from filingscope.plans.inputs import DEFAULT_CUTOFF, Inputs, before
 from filingscope.settings import Chunking
 from filingscope.sources.batches import GroupTable
@@ -121,7 +121,7 @@ def load_run_index(index: GroupTable, runs: DataFrame, directory: DataFrame, fil
         .select(*RUN, "filing_id", F.when(F.isnull("indexed_id"), "inserted").otherwise("replaced").alias("action"))
     )
     embedded = with_vectors(with_chunks(filings_named_in(fill_cores(filings, "filing_id"), changed)))
-    index.write(salted_join(changed, embedded, ["filing_id"]))
+    index.write(meet_filings(changed, embedded))
 
 
 def chunk_index_merge(

@@ -9,7 +9,6 @@ from filingscope.functions.columns import literal, or_zero
 from filingscope.functions.vectors import format_counts
 from filingscope.models.embedders import Embedder, HashingEmbedder
 from filingscope.operators.chunking import embed_one, with_chunks, with_vectors
-from filingscope.operators.evidence import meet_filings
 from filingscope.operators.recorded_vectors import both_ranks, fused_hits, with_recorded_rank
 from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import (
@@ -24,7 +23,7 @@ from filingscope.operators.retrieval import (
     with_variable_settings,
 )
 from filingscope.operators.rows import settings_table
-from filingscope.operators.skew import salted_join
+from filingscope.operators.skew import meet_filings, salted_join
 from filingscope.plans.inputs import Inputs
 from filingscope.settings import DEEP_TOP_K, DEFAULT_TOP_K, TARGET_SECTIONS, Chunking, Variable, check_top_k
 from filingscope.sources.exports import save_with_quarantine

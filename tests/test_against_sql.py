@@ -4,7 +4,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from filingscope.operators import evidence, resolve, skew
+from filingscope.operators import resolve, skew
 from filingscope.registry import all_jobs
 from filingscope.sql_definitions import has_definition
 from tests.helpers import AS_IF_LARGE, assert_same_rows, by_sql, session_settings
@@ -35,7 +35,7 @@ def on_sample(request, spark, sample_dir):
 def on_odd(request, spark, odd_dir):
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, AS_IF_LARGE):
         patch.setattr(skew, "MIN_SLICE_ROWS", 1)
-        patch.setattr(evidence, "SEARCHES_PER_SLICE", 1)
+        patch.setattr(skew, "MIN_TEXT_SLICE_ROWS", 1)
         patch.setattr(resolve, "MAX_LISTED_IDS", 0)
         return run_selected(request, spark, odd_dir)
 

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -22,10 +23,14 @@ from filingscope.sources.files import report_folder, save
 from filingscope.sources.schemas import CASE, CATALOG
 
 ROWS_SHOWN = 50
+LOCAL_SETTINGS = {"spark.ui.enabled": False, "spark.driver.memory": "4g", "spark.sql.shuffle.partitions": 8}
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("filingscope").getOrCreate()
+    # Spark reads 4,096 rows at a time by default, which for full-length reports is over a gigabyte per task.
+    builder = SparkSession.builder.appName("filingscope").config("spark.sql.parquet.columnarReaderBatchSize", 128)
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    return SparkSession.getActiveSession() or builder.config(map={} if submitted else LOCAL_SETTINGS).getOrCreate()
 
 
 def _land(options: argparse.Namespace) -> None:

@@ -21,7 +21,6 @@ from filingscope.operators.resolve import (
     unresolved_runs,
 )
 from filingscope.operators.retrieval import rank_indexed, top_hits
-from filingscope.operators.rows import first_per_key
 from filingscope.operators.scoring import overall_accuracy, score_labels
 from filingscope.operators.skew import salted_join
 from filingscope.settings import DEFAULT_SPLITS, DEFAULT_TOP_K, STANDARD_VARIABLES, Chunking, Variable, check_top_k
@@ -94,7 +93,7 @@ class ExtractionJob:
 
     def extract(self, chosen: DataFrame) -> DataFrame:
         """One row per chosen run and variable with its ``values``. A filing that runs share is processed once."""
-        self.index.add(self.cache.chosen(first_per_key(chosen, ["filing_id"], *RUN)))
+        self.index.add(filings_named_in(self.cache.distinct_filings(), chosen))
         self.replies.answer(filings_named_in(self.index.read(), chosen), self._calls)
         return salted_join(chosen, self.replies.read(chosen).drop("body"), ["filing_id"])
 

@@ -58,9 +58,9 @@ def train(examples: DataFrame, label: str, path: str, penalty: float = 1e-3) ->
     regression = LogisticRegression(
         featuresCol="hashed", weightCol="count", regParam=penalty, standardization=False, maxIter=20, tol=1e-4
     )
-    model = regression.fit(_hashed(materialize(weighted)))
-    model.save(path)
-    return model
+    regression.fit(_hashed(materialize(weighted))).save(path)
+    # The fitted model drags its session into every task, which fails once the session has been used with observe().
+    return LogisticRegressionModel.load(path)
 
 
 def with_probability(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import let
-from filingscope.functions.text import tokens
 from filingscope.functions.vectors import rank_score
 from filingscope.operators.chunking import chunk_rows, with_chunks
 from filingscope.operators.evidence import relevant_chunks
-from filingscope.operators.rows import keep_if, top_per_key
+from filingscope.operators.rows import top_per_key, unnest
 from filingscope.plans.inputs import Inputs
 from filingscope.sources.files import materialize
 
@@ -16,10 +15,15 @@ _EVERY_CHUNK = ""
 
 
 def _phrases(text: str) -> Column:
-    def pairs(words: Column) -> Column:
-        return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    """The distinct pairs of neighbouring tokens without digits, and ``_EVERY_CHUNK``."""
 
-    return F.array_distinct(let(tokens(text), pairs))
+    def phrase(first: Column, second: Column) -> Column:
+        return F.when((first != "") & (second != ""), F.concat_ws(" ", first, second)).otherwise(_EVERY_CHUNK)
+
+    # A token with a digit comes out empty, so it still keeps its neighbours apart.
+    words = F.regexp_extract_all(F.lower(text), F.lit("([a-z]++)(?![0-9])|[a-z0-9]++"), 1)
+    pairs = let(words, lambda words: F.zip_with(words, F.slice(words, 2, F.size(words)), phrase))
+    return F.array_union(pairs, F.array(F.lit(_EVERY_CHUNK)))
 
 
 def learned_keywords(spark: SparkSession, data_dir: str, top_k: int = 10) -> DataFrame:
@@ -38,9 +42,8 @@ def learned_keywords(spark: SparkSession, data_dir: str, top_k: int = 10) -> Dat
     # A chunk's phrases are listed once and counted for all variables together, in columns. The empty phrase, which
     # every chunk gets, counts the examples themselves.
     verdicts = F.array(*[F.array_contains(F.col("relevant")[name], F.col("input_pos")) for name in names])
-    mentions = chunks.withColumn("verdicts", verdicts).select(
-        "verdicts", F.explode(F.array_append(_phrases("text"), _EVERY_CHUNK)).alias("phrase")
-    )
+    examples = chunks.select(verdicts.alias("verdicts"), _phrases("text").alias("phrases"))
+    mentions = unnest(examples, "phrases", ["verdicts"], "phrase")
 
     def tally(pos: int, name: str) -> Column:
         verdict = F.col("verdicts")[pos]
@@ -49,7 +52,8 @@ def learned_keywords(spark: SparkSession, data_dir: str, top_k: int = 10) -> Dat
     tallies = F.array(*[tally(pos, name) for pos, name in enumerate(names)])
     tallies = tallies.cast("array<struct<variable string, positives bigint, negatives bigint>>")
     counts = materialize(
-        keep_if(mentions.groupBy("phrase").agg(tallies.alias("tallies")), ~F.col("phrase").rlike("[0-9]"))
+        mentions.groupBy("phrase")
+        .agg(tallies.alias("tallies"))
         .select("phrase", F.inline_outer("tallies"))
         .where(F.col("positives") > 0)
     )

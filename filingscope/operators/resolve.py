@@ -10,12 +10,12 @@ from filingscope.functions.text import strip
 from filingscope.operators.rows import first_per_key
 from filingscope.operators.skew import HotKeys, meet_filings
 from filingscope.settings import DEFAULT_SPLITS
-from filingscope.sources.files import reads_less_than
+from filingscope.sources.files import materialize, reads_less_than
 from filingscope.sources.schemas import RUN
 
 MAX_LISTED_IDS = 1000
+FEW_IDS_BYTES = 1 << 23
 _LISTED_IDS_BYTES = 1 << 14
-_FEW_IDS_BYTES = 1 << 20
 
 
 class RejectedRequestError(ValueError):
@@ -119,12 +119,16 @@ def _listed_only(filings: DataFrame, rows: DataFrame) -> DataFrame | None:
 def filings_named_in(filings: DataFrame, rows: DataFrame) -> DataFrame:
     """The filings whose id occurs in ``rows``, each once.
 
-    Pass stored rows: while their size is under the broadcast threshold, no filing text is shuffled.
+    Pass stored rows. No text is shuffled while they are few enough to broadcast, nor when they name every filing.
     """
     ids, listed = rows.select("filing_id"), _listed_only(filings, rows)
     if listed is not None:
         return listed
-    return filings.join(ids if reads_less_than(ids, _FEW_IDS_BYTES) else ids.distinct(), "filing_id", "left_semi")
+    if not reads_less_than(ids, FEW_IDS_BYTES):
+        ids = materialize(ids.distinct())
+        if filings.select("filing_id").join(ids, "filing_id", "left_anti").isEmpty():
+            return filings
+    return filings.join(ids, "filing_id", "left_semi")
 
 
 def join_filings(filings: DataFrame, rows: DataFrame) -> DataFrame:

@@ -63,12 +63,12 @@ def resume_stopped_run(
     The first run gets the requests made before ``cutoff``. The restart finds the stopped run's vectors and replies
     stored, so it calls no model and only scores and publishes.
     """
-    inputs = Inputs(spark, data_dir)
-    job = _job(inputs, out_dir)
-    job.publish(inputs.requests.where(before("requested_at", cutoff)), inputs.labels, number=1)
-    job.extract(job.open_runs(inputs.requests))
-    job.publish(inputs.requests, inputs.labels, number=3)
-    scores = job.published().groupBy(*RUN).agg(*tallies(), F.min("batch").alias("finished_in"))
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    first, stopped, restarted = (_job(inputs, folder) for _ in range(3))
+    first.publish(inputs.requests.where(before("requested_at", cutoff)), inputs.labels, number=1)
+    stopped.extract(stopped.open_runs(inputs.requests))
+    restarted.publish(inputs.requests, inputs.labels, number=3)
+    scores = restarted.published().groupBy(*RUN).agg(*tallies(), F.min("batch").alias("finished_in"))
     return scores.select(*RUN, "total", "matched", "finished_in")
 
 

@@ -58,7 +58,7 @@ def extract_values(
     inputs, path = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/replies"
     store = ReplyStore(spark, path, inputs.variables, extractor, (Chunking(), HashingEmbedder().name, top_k))
     store.answer(inputs.corpus, lambda filings: planned_calls(rank_filings(filings, inputs.variables), top_hits(top_k)))
-    return _value_report(store.read(inputs.filings))
+    return _value_report(store.read())
 
 
 def _hybrid_calls(filings: DataFrame, inputs: Inputs, top_k: int) -> DataFrame:
@@ -83,7 +83,7 @@ def extract_values_hosted(
     _, chat = hosted_models(spark, inputs.variables)
     store = ReplyStore(spark, path, inputs.variables, ChatExtractor(chat), (Chunking(), "hybrid", top_k))
     store.answer(inputs.corpus, lambda filings: _hybrid_calls(filings, inputs, top_k))
-    return _value_report(store.read(inputs.filings), F.lit(chat.name).alias("model"), "status", "error_code")
+    return _value_report(store.read(), F.lit(chat.name).alias("model"), "status", "error_code")
 
 
 def widen_until_found(spark: SparkSession, data_dir: str, first_top_k: int = DEFAULT_TOP_K) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filingscope.functions.values import canonical, format_values
 from filingscope.operators.evidence import labels_of_filings, with_evidence
@@ -14,11 +15,12 @@ from filingscope.sources.batches import GroupTable
 from filingscope.sources.exports import save_with_quarantine
 from filingscope.sources.files import materialize, output_folder, report_folder
 from filingscope.sources.label_csv import check_uploads
-from filingscope.sources.schemas import CASE, LABELS
+from filingscope.sources.schemas import CASE, LABEL_LINES, LABELS
 
 
 def _load_uploads(uploads: DataFrame, folder: str) -> DataFrame:
-    return save_with_quarantine(check_uploads(uploads), F.col("status") == "ok", report_folder(folder, "label_lines"))
+    lines = check_uploads(uploads).to(StructType.fromDDL(LABEL_LINES))
+    return save_with_quarantine(lines, F.col("status") == "ok", report_folder(folder, "label_lines"))
 
 
 def label_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

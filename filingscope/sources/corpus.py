@@ -21,8 +21,11 @@ def read_raw_corpus(spark: SparkSession, path: str) -> DataFrame:
     """
     fields = ["filename", "cik", *[column.replace("a", "A") for column in TEXT_COLUMNS]]
     reader = spark.read.schema(", ".join(f"{field} string" for field in fields)).options(**_JSON_OPTIONS)
-    names = ["/".join(file.split("/")[-2:]) for file in glob(spark, f"{path}/*/*.jsonl")]
-    lines = reader.json(f"{path}/*/*.jsonl").select(
+    files = glob(spark, f"{path}/*/*.jsonl")
+    if not files:
+        raise FileNotFoundError(f"{path} holds no <year>/<split>.jsonl files")
+    names = ["/".join(file.split("/")[-2:]) for file in files]
+    lines = reader.json(files).select(
         *[F.col(field).alias(field.lower()) for field in fields],
         F.substring_index("_metadata.file_path", "/", -2).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -31,7 +31,7 @@ def _decode_bodies(bodies: pa.Array) -> pa.Array:
 def check_downloads(downloads: DataFrame) -> DataFrame:
     """One row per entry of each ``body`` in document order, or one for a bad body, with a ``reason`` if it is invalid.
 
-    The downloads' other columns are kept, and ``entry_pos, ticker, cik, title`` are added.
+    The downloads' other columns are kept, and ``entry_pos, ticker, cik, title`` and a bad ``raw`` body are added.
     """
     keep = [column for column in downloads.columns if column != "body"]
     decode = F.arrow_udf(_decode_bodies, f"array<struct<{ENTRY_SCHEMA}>>").asNondeterministic()
@@ -47,13 +47,14 @@ def check_downloads(downloads: DataFrame) -> DataFrame:
     cik = padded_cik("entry.cik_str")
     return (
         downloads.withColumn("entries", decode("body"))
-        .select(*keep, entries)
-        .select(*keep, "entry_pos", "entry.ticker", cik.alias("cik"), "entry.title", reason.alias("reason"))
+        .withColumn("raw", F.when(F.isnull("entries"), F.col("body")))
+        .select(*keep, "raw", entries)
+        .select(*keep, "entry_pos", "entry.ticker", cik.alias("cik"), "entry.title", reason.alias("reason"), "raw")
     )
 
 
 def valid_entries(checked: DataFrame) -> DataFrame:
-    return checked.where(F.isnull("reason")).drop("reason")
+    return checked.where(F.isnull("reason")).drop("reason", "raw")
 
 
 def read_directory_json(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FILES_WORTH_MEASURING = 32
 _BYTES_WORTH_SPREADING = 1 << 17
+_SMALLEST_SPLIT_BYTES = 1 << 22
 
 
 def _locate(spark: SparkSession, path: str):
@@ -125,7 +126,8 @@ def fill_cores(scan: DataFrame, key: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if len(scan.inputFiles()) >= cores or reads_less_than(scan, _BYTES_WORTH_SPREADING):
         return scan
-    # A large file is split over all cores, but a split that holds no row group gets no rows.
-    if scan.rdd.getNumPartitions() >= cores and scan.select(F.spark_partition_id()).distinct().count() >= cores:
+    # Spark splits a large file over all cores, but a split that holds no row group gets no rows.
+    is_large = not reads_less_than(scan, cores * _SMALLEST_SPLIT_BYTES)
+    if is_large and scan.select(F.spark_partition_id()).distinct().count() > 0.75 * cores:
         return scan
     return scan.repartition(cores, key)

@@ -18,7 +18,7 @@ class FilingCache:
     """Holds every candidate filing of a run with all its columns. A cached run is never looked up again."""
 
     def __init__(self, spark: SparkSession, path: str, filing_schema: str = FILINGS):
-        own_columns = "cache_key string, company string, candidates bigint, is_first boolean"
+        own_columns = "cache_key string, company string, candidates bigint, is_first boolean, is_owner boolean"
         self._table = BatchTable(spark, path, f"{own_columns}, {filing_schema}")
 
     def _uncached(self, runs: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ class FilingCache:
         Returns a stored table of all the runs with ``filing_id, candidates``, or the ``reason`` why they have none.
         If all are cached, neither the directory nor the corpus is read.
         """
-        hits = self.chosen(runs).select(*RUN, "filing_id", "candidates", F.lit(None).cast("string").alias("reason"))
+        hits = self._table.read().where("is_first").join(runs, RUN, "left_semi")
+        hits = hits.select(*RUN, "filing_id", "candidates", F.lit(None).cast("string").alias("reason"))
         misses = self._uncached(runs)
         if self._table.last_batch() and misses.isEmpty():
             return materialize(hits)
@@ -49,8 +50,13 @@ class FilingCache:
 
     def _store(self, resolved: DataFrame, filings: DataFrame, splits: Sequence[str]) -> None:
         filed_under = F.when(F.col("matched_form") == "padded", F.col("cik")).otherwise(unpadded_cik("cik"))
-        first = F.col("filing_id").alias("first")
-        wanted = resolved.select(*RUN, "candidates", filed_under.alias("filed_under"), first)
+        # Of the runs that share a filing one owns it, so that the distinct filings can be read by a filter.
+        owners = resolved.groupBy("filing_id").agg(F.min("company").alias("company"), F.lit(True).alias("owns"))
+        owners = owners.join(self.distinct_filings(), "filing_id", "left_anti")
+        wanted = resolved.join(owners, ["filing_id", "company"], "left").select(
+            *RUN, "candidates", "owns", filed_under.alias("filed_under"), F.col("filing_id").alias("first")
+        )
+        is_first = F.col("filing_id") == F.col("first")
         # Candidates are found by their keys alone, so the text of a busy filer is spread by filing like any other.
         keys = eligible_filings(filings, splits).select("filing_id", "filed_under", "year")
         candidates = salted_join(keys, wanted, ["filed_under", "year"]).select(
@@ -58,7 +64,8 @@ class FilingCache:
             cache_key("company", "year").alias("cache_key"),
             "company",
             "candidates",
-            (F.col("filing_id") == F.col("first")).alias("is_first"),
+            is_first.alias("is_first"),
+            (is_first & F.isnotnull("owns")).alias("is_owner"),
         )
         self._table.write(join_filings(fill_cores(filings, "filing_id"), materialize(candidates)))
 
@@ -66,6 +73,6 @@ class FilingCache:
         """The given columns of all cached candidates of the runs. ``batch`` counts the fills that stored something."""
         return salted_join(self._table.read().select(*RUN, *columns), runs.select(*RUN), RUN)
 
-    def chosen(self, runs: DataFrame) -> DataFrame:
-        """The first cached filing of each of the runs."""
-        return self._table.read().where("is_first").join(runs, RUN, "left_semi")
+    def distinct_filings(self) -> DataFrame:
+        """Each filing that is the first of some cached run, once."""
+        return self._table.read().where("is_owner")

@@ -95,8 +95,9 @@ class ReplyStore:
             calls = plan(filings).withColumn("recipe", recipe)
         self._table.write(make_calls(calls, self._extractor))
 
-    def read(self, filings: DataFrame) -> DataFrame:
-        """The stored replies for the given filing ids, with their ``status, values, echoed_variable, quote``."""
-        replies = filings_named_in(self._own(self._table.read()), filings).drop("recipe", "batch")
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The replies with their ``status, values, echoed_variable, quote``: all, or ``only`` those of some filings."""
+        replies = self._own(self._table.read()).drop("recipe", "batch")
+        replies = replies if only is None else filings_named_in(replies, only)
         status = F.when(F.col("hits") == 0, "not_asked").otherwise(F.col("status"))
         return with_parsed(replies).withColumn("status", status)

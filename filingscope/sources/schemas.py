@@ -44,6 +44,7 @@ INPUT_TABLES = {
 CHUNK = "chunk_id string, section string, section_pos int, chunk_pos int, text string, words int"
 CHUNKS = f"filing_id bigint, {CHUNK}"
 INDEXED_FILINGS = f"filing_id bigint, chunks array<struct<{CHUNK}>>, vectors array<array<float>>"
+LABEL_LINES = f"upload_id bigint, uploaded_at timestamp_ntz, line_no int, status string, {LABELS}, raw string"
 RESULTS = "company string, year int, variable string, ground_truth string, extracted_values string, match boolean"
 
 # A run is the work for one company and year; a case is one variable of a run.

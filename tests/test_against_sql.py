@@ -37,6 +37,7 @@ def on_odd(request, spark, odd_dir):
         patch.setattr(skew, "MIN_SLICE_ROWS", 1)
         patch.setattr(skew, "MIN_TEXT_SLICE_ROWS", 1)
         patch.setattr(resolve, "MAX_LISTED_IDS", 0)
+        patch.setattr(resolve, "FEW_IDS_BYTES", 0)
         return run_selected(request, spark, odd_dir)
 
 

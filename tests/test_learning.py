@@ -7,6 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from filingscope.learning.classifier import with_probability
 from filingscope.learning.confidence import learned_value_confidence, value_features
@@ -154,6 +156,17 @@ def test_the_embedder_trains_on_a_vocabulary_smaller_than_its_width(spark, odd_d
     assert np.isfinite([row.embedding for row in rows]).all() and len(rows[0].embedding) == 64
 
 
+def test_the_embedder_survives_words_that_no_chunk_holds(spark, tmp_path):
+    data_dir = write_tables(tmp_path, filings=[{"filing_id": 1, "section_1": "short", "section_7": "long " * 50}])
+    assert np.isfinite(trained_embedder(spark, data_dir).first().embedding).all()
+
+
+def test_training_works_in_a_session_that_has_observed_metrics(spark, odd_dir):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert learned_value_confidence(session, odd_dir).collect()
+
+
 @pytest.mark.parametrize("job", [learned_reranker, learned_value_confidence, learned_extractor, trained_embedder])
 def test_training_on_nothing_is_no_error(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == (6 if job is trained_embedder else 0)

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from filingscope.operators import components
+from filingscope.operators import components, resolve
 from filingscope.operators.components import connected_components
 from filingscope.operators.extraction import offline_values
 from filingscope.operators.resolve import filings_named_in, match_runs, requested_runs
@@ -14,6 +14,7 @@ from filingscope.operators.retrieval import rank_filings
 from filingscope.operators.skew import HotKeys, with_previous
 from filingscope.plans.inputs import Inputs
 from filingscope.registry import all_jobs
+from filingscope.sources.files import materialize
 from tests.helpers import AS_IF_LARGE, assert_same_rows, final_plan, frame, session_settings
 
 
@@ -69,6 +70,14 @@ def test_filings_go_from_raw_text_to_values_without_a_shuffle(spark, sample_dir)
     assert "ShuffleQueryStage" not in plan and "section_2" not in plan
 
 
+def test_a_few_named_filings_are_found_by_the_scan_and_all_of_them_by_no_join(spark, odd_dir, as_if_large, monkeypatch):
+    filings = Inputs(spark, odd_dir).filings
+    few = materialize(filings.select("filing_id").where("filing_id in (1, 2)"))
+    assert "PushedFilters: [In(filing_id" in final_plan(filings_named_in(filings, few))
+    monkeypatch.setattr(resolve, "FEW_IDS_BYTES", 0)
+    assert filings_named_in(filings, filings) is filings
+
+
 def test_resolving_reads_no_text_and_filters_in_the_scan(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
     plan = final_plan(match_runs(requested_runs(inputs.requests), inputs.directory, inputs.filings))

@@ -65,6 +65,14 @@ def test_the_cache_serves_hits_without_directory_or_corpus(spark, tmp_path):
     assert tuples(served) == [("abc_2020", "first", True), ("abc_2020", "second", False)]
 
 
+def test_a_filing_that_tickers_share_is_listed_once_whenever_they_were_cached(spark, tmp_path):
+    directory = frame(spark, DIRECTORY, [(pos, "42", ticker) for pos, ticker in enumerate("ABC")])
+    cache, filings = FilingCache(spark, str(tmp_path)), frame(spark, FILINGS, [(7, None, "42", 2020, "train")])
+    for tickers in ("BC", "A"):
+        cache.fill(frame(spark, "company string, year int", [(ticker, 2020) for ticker in tickers]), directory, filings)
+        assert tuples(cache.distinct_filings().select("filing_id")) == [(7,)]
+
+
 def test_directory_entries_keep_their_places_and_bad_ones_get_a_reason(spark):
     entry = '{"cik_str": 7, "ticker": "a", "ticker": "b"}'
     members = [entry, json.dumps(entry), '{"cik_str": -0, "ticker": "c"}', '{"cik_str": 1, "ticker": 5}', entry]
@@ -73,6 +81,7 @@ def test_directory_entries_keep_their_places_and_bad_ones_get_a_reason(spark):
     assert [row[:3] for row in checked if not row.reason] == [(0, "b", "0000000007"), (4, "b", "0000000007")]
     reasons = ["entry_not_an_object", "bad_cik", "bad_ticker", "not_one_json_object", "no_entries"]
     assert [row.reason for row in checked if row.reason] == reasons
+    assert [row.raw for row in checked if row.raw] == [body + "]"]
 
 
 @pytest.mark.parametrize("days", [(*order, order[0]) for order in permutations((1, 2))])

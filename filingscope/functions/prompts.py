@@ -16,7 +16,7 @@ class Prompt:
 
     system: str = (
         "You read passages of a company's <filing_type> report and list the values that are asked for. "
-        "Report only values that the passages state explicitly; never estimate or calculate one."
+        "Report only explicitly stated values; never estimate or calculate one."
     )
     user: str = (
         "Form: <filing_type>\n"

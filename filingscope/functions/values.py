@@ -63,6 +63,17 @@ def canonical_forms(values: Column | str) -> Column:
     return F.transform(values, canonical)
 
 
+@built_once
+def distinct_forms(values: Column | str) -> Column:
+    """The distinct canonical forms of the values, without null."""
+
+    def first_of_each(forms: Column) -> Column:
+        return F.filter(forms, lambda form, pos: ~form.eqNullSafe(F.get(forms, pos - 1)))
+
+    # array_distinct would compare every pair of structs. Nulls sort first, and so equal what comes before them.
+    return let(F.sort_array(canonical_forms(F.array_distinct(values))), first_of_each)
+
+
 def finite_numbers(forms: Column) -> Column:
     """The distinct finite numbers among canonical forms, in order."""
     return F.array_distinct(F.filter(forms["number"], is_finite))

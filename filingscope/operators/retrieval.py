@@ -12,14 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingscope.functions.columns import built_once, let, literal, or_zero
+from filingscope.functions.columns import built_once, let, literal, or_zero, share
 from filingscope.functions.matrices import grouped_like, to_matrix, to_vectors, unit_rows
 from filingscope.functions.prompts import CHUNK_SEPARATOR
-from filingscope.functions.vectors import cosine, rank_score
+from filingscope.functions.vectors import cosine, norm, rank_score
 from filingscope.models.embedders import Embedder, HashingEmbedder, embed_in_calls
 from filingscope.models.extractors import usable_pattern
 from filingscope.operators.chunking import with_chunks, with_vectors
 from filingscope.operators.rows import unnest
+from filingscope.operators.skew import meet_filings
 from filingscope.settings import DEFAULT_QUERY, DEFAULT_TOP_K, Chunking, Variable, check_top_k
 
 PAIR = ["filing_id", "variable"]
@@ -131,10 +132,23 @@ def rank_filings(
     return rank_indexed(indexed, variables, embed_queries(variables, embedder))
 
 
-def ranked_by_own_query() -> Column:
-    """``ranked`` for a row that has ``chunks, lowered, vectors`` and its own ``sections, keywords, query_vector``."""
-    found = _search(F.col("sections"), F.col("keywords"), lambda pos: cosine(F.col("vectors")[pos], "query_vector"))
-    return found["ranked"]
+def rank_for_own_queries(searches: DataFrame, indexed: DataFrame) -> DataFrame:
+    """Adds ``ranked`` to stored rows that each have their own ``filing_id, sections, keywords, query_vector``."""
+
+    def rank(terms: Column, query_norm: Column) -> Column:
+        def score(pos: Column) -> Column:
+            vector = F.col("vectors")[pos]
+            dot = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term["weight"] * vector[term["index"]])
+            return share(dot, F.col("norms")[pos] * query_norm)
+
+        return _search(F.col("sections"), F.col("keywords"), score)["ranked"]
+
+    # A short question has few elements that are not zero, and only those are multiplied.
+    elements = F.transform("query_vector", lambda x, i: F.struct(i.alias("index"), x.cast("double").alias("weight")))
+    terms = F.filter(elements, lambda term: term["weight"] != 0)
+    ranked = let(terms, lambda terms: let(norm("query_vector"), lambda query_norm: rank(terms, query_norm)))
+    prepared = indexed.select("*", lowered_texts(), F.transform("vectors", norm).alias("norms"))
+    return meet_filings(searches, prepared).select(*searches.columns, ranked.alias("ranked"))
 
 
 @built_once

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import share
-from filingscope.functions.values import canonical_forms, holds
+from filingscope.functions.values import distinct_forms, holds
 from filingscope.operators.replies import REPLY_ORDER, every_reply, latest_replies
 from filingscope.operators.scoring import label_forms
 from filingscope.operators.skew import HotKeys, with_previous
@@ -12,14 +12,10 @@ from filingscope.plans.inputs import Inputs
 from filingscope.sources.schemas import CASE
 
 
-def _with_distinct_forms(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("forms", F.array_distinct(F.array_compact(canonical_forms(F.array_distinct("values")))))
-
-
 def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the latest replies by model and variable, so that surplus values have a cost."""
     inputs = Inputs(spark, data_dir)
-    latest = _with_distinct_forms(latest_replies(inputs.replies)).select(*CASE, "model", "forms")
+    latest = latest_replies(inputs.replies).select(*CASE, "model", distinct_forms("values").alias("forms"))
     cases = (
         HotKeys(inputs.labels, CASE)
         .join(label_forms(inputs.labels), latest)
@@ -41,7 +37,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     Labels are first counted by their pattern of hits and misses, so models are paired per pattern, not per label.
     """
     inputs = Inputs(spark, data_dir)
-    latest = _with_distinct_forms(latest_replies(inputs.replies, [*CASE, "model"]))
+    latest = latest_replies(inputs.replies, [*CASE, "model"]).withColumn("forms", distinct_forms("values"))
     answers = latest.groupBy(*CASE).agg(F.collect_list(F.struct("model", "forms")).alias("answers"))
     verdicts = F.transform(
         "answers", lambda a: F.struct(a["model"].alias("model"), holds(a["forms"], F.col("form")).alias("match"))
@@ -67,7 +63,7 @@ def run_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     reply = [*CASE, *REPLY_ORDER, "model"]
     parsed = every_reply(inputs.replies, *CASE, "replied_at", "model")
-    mentions = parsed.select(*reply, F.explode_outer(canonical_forms(F.array_distinct("values"))).alias("form"))
+    mentions = parsed.select(*reply, F.explode_outer(distinct_forms("values")).alias("form"))
     labelled = label_forms(inputs.labels).withColumn("matched", F.col("form"))
     matched = (
         HotKeys(inputs.replies, CASE)

@@ -15,15 +15,14 @@ from filingscope.operators.retrieval import (
     PAIR,
     diverse_hits,
     hit_rows,
-    lowered_texts,
     rank_filings,
+    rank_for_own_queries,
     rank_indexed,
-    ranked_by_own_query,
     top_hits,
     with_variable_settings,
 )
 from filingscope.operators.rows import settings_table
-from filingscope.operators.skew import meet_filings, salted_join
+from filingscope.operators.skew import salted_join
 from filingscope.plans.inputs import Inputs
 from filingscope.settings import DEEP_TOP_K, DEFAULT_TOP_K, TARGET_SECTIONS, Chunking, Variable, check_top_k
 from filingscope.sources.exports import save_with_quarantine
@@ -126,7 +125,7 @@ def retrieve_for_questions(
     asked = with_variable_settings(asked, inputs.variables)
     asked = materialize(asked.withColumn("query_vector", embed_one("query", embedder)))
     indexed = with_vectors(with_chunks(filings_named_in(inputs.corpus, asked)), embedder)
-    rankings = meet_filings(asked, indexed.select("*", lowered_texts())).withColumn("ranked", ranked_by_own_query())
+    rankings = rank_for_own_queries(asked, indexed)
     reason = (
         F.when(F.isnull("variable"), "no_variable")
         .when(F.col("top_k") < 1, "bad_top_k")

@@ -9,35 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filingscope.actions import side_by_side
 from filingscope.sources.files import glob, make_folder, move, scratch_folder
+from filingscope.streaming.sinks import PARTITIONS_SETTING, start
 
 # The parts that land before each start of the job.
 DELIVERIES = ((0, 1), (2,))
 MAX_FILES_PER_BATCH = 1000
 
-# No job sets a watermark, since a row counts however late it comes. State only grows, so it belongs on disk.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-
 _PARTS = sum(map(len, DELIVERIES))
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> None:
     """Process whatever has landed since the last checkpoint, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def streaming_session(spark: SparkSession) -> SparkSession:
-    """A session for reading streams: a copy of the given one, which stays as it is, with ``STATE_SETTINGS``."""
-    session = spark.newSession()
-    for key, value in (spark.conf.getAll | STATE_SETTINGS).items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    return session
+    start(spark, writer.trigger(availableNow=True), partitions).awaitTermination()
 
 
 def _stage(table: DataFrame) -> tuple[str, int]:
@@ -54,11 +37,11 @@ def replay(job: Callable[..., DataStreamWriter], *tables: DataFrame) -> None:
 
     Rows are dealt to the parts by a hash of the first column, so they arrive in no order of time.
     """
-    staged = side_by_side(tables[0].sparkSession, *[partial(_stage, table) for table in tables])
-    spark = streaming_session(tables[0].sparkSession)
+    spark = tables[0].sparkSession
+    staged = side_by_side(spark, *[partial(_stage, table) for table in tables])
     # Every state partition costs a commit per batch, which a backfill of few files should not pay hundreds of times.
     useful = max(spark.sparkContext.defaultParallelism, sum(files for _, files in staged))
-    spark.conf.set(_PARTITIONS, min(useful, int(spark.conf.get(_PARTITIONS))))
+    partitions = min(useful, int(spark.conf.get(PARTITIONS_SETTING)))
     streams = [
         spark.readStream.schema(table.schema)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=min(files, MAX_FILES_PER_BATCH))
@@ -70,4 +53,4 @@ def replay(job: Callable[..., DataStreamWriter], *tables: DataFrame) -> None:
             for number in delivery:
                 for part in glob(spark, f"{folder}/staged/part={number}"):
                     move(spark, part, f"{folder}/landed/{number}")
-        catch_up(job(*streams))
+        catch_up(spark, job(*streams), partitions)

@@ -1,15 +1,49 @@
 """The ways in which the streaming jobs write, all of them exactly once.
 
-Each streaming job returns its writer unstarted, so the caller chooses the trigger.
+Each streaming job returns its writer unstarted, so the caller chooses the trigger and passes it to ``start``.
 """
 
 from collections.abc import Callable
+from threading import Lock
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from filingscope.sources.batches import UpsertTable
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# No job sets a watermark, since a row counts however late it comes. State only grows, so it belongs on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+_starting = Lock()
+
+
+def start(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> StreamingQuery:
+    """Start a query under ``STATE_SETTINGS``. It takes a copy of them, and the session is left as it was."""
+    settings = STATE_SETTINGS | ({PARTITIONS_SETTING: str(partitions)} if partitions else {})
+    with _starting:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            _apply(spark, settings)
+            return writer.start()
+        finally:
+            _apply(spark, earlier)
+
+
+def _apply(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
 
 def _writer(stream: DataFrame, folder: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")

@@ -16,6 +16,7 @@ from filingscope.streaming.filings import LiveChunkIndex
 from filingscope.streaming.replay import catch_up
 from filingscope.streaming.replies import HealthBoard, Scoreboard
 from filingscope.streaming.requests import CompletionWatch, RequestDesk, WaitingRoom
+from filingscope.streaming.sinks import start
 from tests.fakes import FakeService
 from tests.helpers import arrow_table, frame, session_settings, tuples
 
@@ -55,7 +56,7 @@ def test_filings_are_embedded_once_across_restarts(spark, tmp_path):
     inbox, service = Inbox(spark, tmp_path / "in", FILINGS), FakeService(tmp_path / "calls")
     for arrivals in ([filing(1)], [], [filing(2)]):
         index = LiveChunkIndex(spark, f"{tmp_path}/out", embedder=HostedEmbedder(service.connect))
-        catch_up(index.writer(inbox.land(*arrivals)))
+        catch_up(spark, index.writer(inbox.land(*arrivals)))
     assert tuples(index.read().select("filing_id", "vectors")) == [(1, [[60, 20]]), (2, [[60, 20]])]
     assert len(service.calls("embed")) == 2
 
@@ -66,17 +67,31 @@ def test_a_late_older_reply_does_not_replace_a_score(spark, tmp_path):
     board = Scoreboard(labels, f"{tmp_path}/out")
     first, late, tied = reply(1, 9, '{"values": [7]}'), reply(2, 8), reply(3, 9)
     for arrival, wanted in ((first, (1, 3, 2)), (late, (1, 3, 2)), (tied, (3, 3, 0))):
-        catch_up(board.writer(inbox.land(arrival)))
+        catch_up(spark, board.writer(inbox.land(arrival)))
         assert tuples(board.read()) == [("ACME", 2020, "a", *wanted)]
 
 
 def test_a_reply_counts_once_in_its_own_hour_however_late(spark, tmp_path):
     inbox, board = Inbox(spark, tmp_path / "in", REPLIES), HealthBoard(spark, f"{tmp_path}/out")
-    catch_up(board.writer(inbox.land(reply(1, 0), reply(2, 60 * 24 * 90, None))))
-    catch_up(board.writer(inbox.land(reply(1, 0), reply(3, 59.9, "{"))))
+    catch_up(spark, board.writer(inbox.land(reply(1, 0), reply(2, 60 * 24 * 90, None))))
+    catch_up(spark, board.writer(inbox.land(reply(1, 0), reply(3, 59.9, "{"))))
     assert tuples(board.read()) == [("m", at(0), 2, 0, 1, 20, 3), ("m", at(60 * 24 * 90), 1, 1, 0, 10, 2)]
 
 
+def test_a_live_query_keeps_its_state_on_disk_and_leaves_the_session_alone(spark, tmp_path):
+    inbox, board = Inbox(spark, tmp_path / "in", REPLIES), HealthBoard(spark, f"{tmp_path}/out")
+    settings = spark.conf.getAll
+    query = start(spark, board.writer(inbox.land(reply(1, 0))).trigger(processingTime="1 second"), partitions=1)
+    try:
+        assert spark.conf.getAll == settings
+        query.processAllAvailable()
+        for state in query.recentProgress[0].stateOperators:
+            assert state.numShufflePartitions == 1 and "rocksdbPutCount" in state.customMetrics
+        assert board.read().count() == 1
+    finally:
+        query.stop()
+
+
 def test_the_desk_survives_a_stop_in_mid_batch_and_extracts_a_run_once(spark, tmp_path, monkeypatch):
     inbox, directory = Inbox(spark, tmp_path / "in", REQUESTS), frame(spark, DIRECTORY, [(0, "42", "ACME")])
 
@@ -87,10 +102,10 @@ def test_the_desk_survives_a_stop_in_mid_batch_and_extracts_a_run_once(spark, tm
     first = (1, "acme", 2020, None, at(5))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
         patch.setattr("filingscope.streaming.requests.rank_filings", lambda *_: 1 / 0)
-        catch_up(desk("").writer(inbox.land(first, (2, "NOPE", 2020, None, at(0)))))
-    catch_up(desk(r"were (\d)").writer(inbox.stream))
+        catch_up(spark, desk("").writer(inbox.land(first, (2, "NOPE", 2020, None, at(0)))))
+    catch_up(spark, desk(r"were (\d)").writer(inbox.stream))
     later = desk(r"(Sales)")
-    catch_up(later.writer(inbox.land(first, (3, "ACME", 2020, None, at(1)))))
+    catch_up(spark, later.writer(inbox.land(first, (3, "ACME", 2020, None, at(1)))))
     assert tuples(later.read()) == [("ACME", 2020, "v", 5, "7", 2, at(1))]
     assert tuples(later.quarantined()) == [("NOPE", 2020, "unknown_ticker")]
 
@@ -98,11 +113,12 @@ def test_the_desk_survives_a_stop_in_mid_batch_and_extracts_a_run_once(spark, tm
 def test_replies_may_arrive_long_before_or_after_their_request(spark, tmp_path):
     requests, replies = Inbox(spark, tmp_path / "requests", REQUESTS), Inbox(spark, tmp_path / "replies", REPLIES)
     watch, request = CompletionWatch(spark, ["a", "b"], f"{tmp_path}/out"), (1, None, None, None, at(55))
-    catch_up(watch.writer(requests.land(), replies.land(reply(1, 55), reply(2, 65.01, variable="b"), reply(3, 99_999))))
+    replies.land(reply(1, 55), reply(2, 65.01, variable="b"), reply(3, 99_999))
+    catch_up(spark, watch.writer(requests.land(), replies.stream))
     assert tuples(watch.read()) == []
-    catch_up(watch.writer(requests.land(request), replies.stream))
+    catch_up(spark, watch.writer(requests.land(request), replies.stream))
     assert tuples(watch.read()) == [(1, 1, "partial", at(55))]
-    catch_up(watch.writer(requests.land(request), replies.land(reply(4, 65, variable="b"))))
+    catch_up(spark, watch.writer(requests.land(request), replies.land(reply(4, 65, variable="b"))))
     assert tuples(watch.read()) == [(1, 2, "complete", at(65))]
 
 
@@ -115,5 +131,5 @@ def test_a_request_waits_across_restarts_for_its_earliest_filing(spark, tmp_path
         (filing(9, " 42", 10), ("immediate", 9, at(10))),
     ):
         room = WaitingRoom(frame(spark, DIRECTORY, [(0, "42", "ACME")]), f"{tmp_path}/out")
-        catch_up(room.writer(requests.stream, filings.land(arrival)))
+        catch_up(spark, room.writer(requests.stream, filings.land(arrival)))
         assert tuples(room.read()) == [(1, *wanted)]

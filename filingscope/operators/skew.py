@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from filingscope.functions.columns import literal
 from filingscope.sources.files import materialize, reads_less_than
 
-MIN_SLICE_ROWS = 20_000
+# Fewer rows than this under one key are no burden for a task.
+CROWDED_ROWS = 20_000
 # Searching or copying a filing's text costs far more than a lookup, so a filing is crowded sooner.
-MIN_TEXT_SLICE_ROWS = 4_000
+CROWDED_FILING_ROWS = 4_000
 MAX_BUCKETS = 1 << 16
 _BYTES_PER_STORED_ROW = 16
+_SLICES_OF_LEAST_CROWD = 16
 
 
 class HotKeys:
@@ -25,17 +27,18 @@ class HotKeys:
     buckets the join is a plain one, and the census never changes a join's result.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], min_slice_rows: int | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], crowded_rows: int | None = None):
         self.keys = list(keys)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._slices = [1] * min(max(16 * partitions, 256), MAX_BUCKETS)
-        min_slice_rows = min_slice_rows or MIN_SLICE_ROWS
-        if reads_less_than(rows, min_slice_rows * _BYTES_PER_STORED_ROW):
+        crowded_rows = crowded_rows or CROWDED_ROWS
+        if reads_less_than(rows, crowded_rows * _BYTES_PER_STORED_ROW):
             return
         census = dict(rows.groupBy(self._bucket()).count().collect())
-        slice_rows = max(min_slice_rows, 4 * sum(census.values()) / len(self._slices))
+        fair_share = 4 * sum(census.values()) / len(self._slices)
         for bucket, count in census.items():
-            self._slices[bucket] = math.ceil(count / slice_rows)
+            if count > crowded_rows:
+                self._slices[bucket] = math.ceil(count / max(fair_share, crowded_rows / _SLICES_OF_LEAST_CROWD))
 
     @property
     def found(self) -> bool:
@@ -65,7 +68,7 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "
 
 def meet_filings(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Join stored ``rows`` to the large rows of their ``filing_id``, sharing out the work on popular filings."""
-    crowded = HotKeys(rows, ["filing_id"], MIN_TEXT_SLICE_ROWS)
+    crowded = HotKeys(rows, ["filing_id"], CROWDED_FILING_ROWS)
     # Broadcasting the rows would leave all the work on a popular filing to the task that holds it.
     return crowded.join(rows, texts.hint("merge") if crowded.found else texts)
 

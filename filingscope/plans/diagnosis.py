@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import is_finite, let, or_zero
-from filingscope.functions.values import amount_in_millions, canonical, canonical_forms, kind_of
+from filingscope.functions.values import amount_in_millions, canonical, canonical_forms, holds, kind_of
 from filingscope.operators.evidence import with_evidence
 from filingscope.operators.extraction import offline_values
 from filingscope.operators.recorded_vectors import both_ranks
+from filingscope.operators.replies import latest_replies
 from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import PAIR, rank_filings, top_hits
 from filingscope.operators.rows import keep_if
@@ -75,30 +76,36 @@ def retrieval_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _labels_with_answers(inputs: Inputs, *per_reply: Column) -> DataFrame:
+    """Each distinct label that has a reply, with its ``form``, ``match`` and the latest reply's ``values, forms``.
+
+    What depends only on the reply is computed before the join, once however many labels its case has.
+    """
+    labels = inputs.labels.dropna().distinct().withColumn("form", canonical("value"))
+    answers = latest_replies(inputs.replies).withColumn("forms", canonical_forms("values"))
+    return (
+        HotKeys(inputs.labels, CASE)
+        .join(labels.withColumnRenamed("value", "ground_truth"), answers.select(*CASE, "values", "forms", *per_reply))
+        .withColumn("match", holds("forms", F.col("form")))
+    )
+
+
 def near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracted value closest to each missed label, which reveals typos, rounding and naming differences."""
-    results = Inputs(spark, data_dir).reply_scores
-    misses = keep_if(results, ~F.col("match")).select(*_LABEL, "values").distinct()
-    label = F.col("label")
-
-    def candidate(form: Column, pos: Column) -> Column:
-        gap = F.when(is_finite(label["number"]) & is_finite(form["number"]), F.abs(label["number"] - form["number"]))
-        return let(
-            F.coalesce(gap, F.levenshtein(label["text"], form["text"])),
-            lambda distance: F.when(
-                distance.isNotNull(),
-                F.struct(F.round(distance, 6).alias("order"), pos.alias("pos"), distance.alias("distance")),
-            ),
-        )
+    number, text = F.col("form.number"), F.col("form.text")
+    gaps = F.transform("forms.number", lambda other: F.when(is_finite(other), F.abs(number - other)))
+    edits = F.transform("forms.text", lambda other: F.levenshtein(text, other).cast("double"))
 
-    nearest = F.array_min(F.transform(canonical_forms("values"), candidate))
-    compared = misses.withColumn("label", canonical("ground_truth")).withColumn("nearest", nearest)
-    return keep_if(compared, F.isnotnull("nearest")).select(
-        *_LABEL,
-        kind_of(label).alias("kind"),
-        F.get("values", F.col("nearest.pos")).alias("nearest_value"),
-        "nearest.distance",
-    )
+    def nearest(distances: Column, compared: Column) -> Column:
+        pos = F.array_position(compared, F.array_min(compared)).cast("int") - 1
+        return F.struct(F.get("values", pos).alias("nearest_value"), F.get(distances, pos).alias("distance"))
+
+    by_number = let(gaps, lambda gaps: nearest(gaps, F.transform(gaps, lambda gap: F.round(gap, 6))))
+    by_text = let(edits, lambda edits: nearest(edits, edits))
+    found = F.when(F.col("match"), None).when(is_finite(number), by_number).when(text.isNotNull(), by_text)
+    labels = _labels_with_answers(Inputs(spark, data_dir))
+    compared = labels.select(*_LABEL, kind_of(F.col("form")).alias("kind"), found.alias("nearest"))
+    return keep_if(compared, F.isnotnull("nearest.distance")).select(*_LABEL, "kind", "nearest.*")
 
 
 def unit_mismatch_audit(spark: SparkSession, data_dir: str, tolerance: float = 1e-9) -> DataFrame:
@@ -108,8 +115,10 @@ def unit_mismatch_audit(spark: SparkSession, data_dir: str, tolerance: float = 1
     def agrees(amount: Column) -> Column:
         return F.abs(amount - label) <= tolerance * F.greatest(F.abs(amount), F.abs(label))
 
-    results = Inputs(spark, data_dir).reply_scores.select(*_LABEL, "match", "values").distinct()
-    figures = keep_if(results.withColumn("label_amount", amount_in_millions("ground_truth")), label.isNotNull())
-    truly = F.coalesce(F.exists("values", lambda value: let(amount_in_millions(value), agrees)), F.lit(False))
+    amounts = F.array_compact(F.transform("values", amount_in_millions))
+    figures = _labels_with_answers(Inputs(spark, data_dir), amounts.alias("amounts")).select(
+        *_LABEL, "match", "amounts", amount_in_millions("ground_truth").alias("label_amount")
+    )
+    wrong = label.isNotNull() & (F.exists("amounts", agrees) != F.col("match"))
     finding = F.when(F.col("match"), "false_match").otherwise("false_miss")
-    return keep_if(figures, truly != F.col("match")).select(*_LABEL, finding.alias("finding"), label)
+    return keep_if(figures, wrong).select(*_LABEL, finding.alias("finding"), label)

@@ -34,8 +34,8 @@ def on_sample(request, spark, sample_dir):
 @pytest.fixture(scope="module")
 def on_odd(request, spark, odd_dir):
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, AS_IF_LARGE):
-        patch.setattr(skew, "MIN_SLICE_ROWS", 1)
-        patch.setattr(skew, "MIN_TEXT_SLICE_ROWS", 1)
+        patch.setattr(skew, "CROWDED_ROWS", 1)
+        patch.setattr(skew, "CROWDED_FILING_ROWS", 1)
         patch.setattr(resolve, "MAX_LISTED_IDS", 0)
         patch.setattr(resolve, "FEW_IDS_BYTES", 0)
         return run_selected(request, spark, odd_dir)

@@ -38,7 +38,7 @@ def test_a_hot_key_is_spread_over_tasks_and_joins_the_same(spark, as_if_large, h
         F.when(is_hot & F.lit(identical), 0).otherwise(F.col("id")).alias("payload"),
     )
     few = spark.range(500).select(F.col("id").cast("int").alias("key"), F.col("id").alias("looked_up"))
-    salted = HotKeys(many, ["key"], min_slice_rows=100).join(many, few, how="left")
+    salted = HotKeys(many, ["key"], crowded_rows=100).join(many, few, how="left")
     assert_same_rows(salted, many.join(few, "key", "left"))
     assert largest_share(salted) < 0.25 < 0.5 <= largest_share(many.join(few, "key", "left"))
 

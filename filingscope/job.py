@@ -24,13 +24,13 @@ from filingscope.operators.retrieval import rank_indexed, top_hits
 from filingscope.operators.scoring import overall_accuracy, score_labels
 from filingscope.operators.skew import salted_join
 from filingscope.settings import DEFAULT_SPLITS, DEFAULT_TOP_K, STANDARD_VARIABLES, Chunking, Variable, check_top_k
-from filingscope.sources.batches import BatchTable
 from filingscope.sources.exports import write_results_csv
 from filingscope.sources.files import materialize, report_folder, save, write_json
-from filingscope.sources.filing_cache import FilingCache
 from filingscope.sources.label_csv import read_label_csv
-from filingscope.sources.model_stores import ChunkIndex, ReplyStore
 from filingscope.sources.schemas import CASE, RESULT_COLUMNS, RESULTS, RUN
+from filingscope.stores.batches import BatchTable
+from filingscope.stores.filing_cache import FilingCache
+from filingscope.stores.model_output import ChunkIndex, ReplyStore
 
 log = logging.getLogger(__name__)
 

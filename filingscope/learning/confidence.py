@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.values import canonical, kind_of
+from filingscope.inputs import Inputs
 from filingscope.learning.classifier import also_by, feature, is_held_out, magnitude, tenths, train, with_probability
 from filingscope.operators.replies import every_reply
 from filingscope.operators.rows import unnest
 from filingscope.operators.scoring import label_forms
 from filingscope.operators.skew import HotKeys
-from filingscope.plans.inputs import Inputs
 from filingscope.sources.files import materialize, output_folder, report_folder
 from filingscope.sources.schemas import CASE
 

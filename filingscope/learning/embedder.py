@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.matrices import unit_rows
+from filingscope.inputs import Inputs
 from filingscope.models.embedders import EmbedCall, count_tokens, embed_in_calls, encode_tokens
 from filingscope.operators.chunking import chunk_rows, with_chunks
 from filingscope.operators.moments import principal_axes, sum_over_batches
 from filingscope.plans.indexing import embed_corpus_and_queries
-from filingscope.plans.inputs import Inputs
 from filingscope.settings import TARGET_SECTIONS, fingerprint
 from filingscope.sources.files import output_folder, read_json, report_folder, write_json
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from filingscope.functions.columns import is_finite
 from filingscope.functions.values import number_of
+from filingscope.inputs import Inputs
 from filingscope.learning.classifier import feature, is_held_out, train, with_probability
 from filingscope.operators.chunking import chunk_rows, with_chunks
 from filingscope.operators.evidence import NUMBER_START, labels_of_filings, word_number
 from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import PAIR
 from filingscope.operators.rows import for_each, keep_if, unnest
-from filingscope.plans.inputs import Inputs
 from filingscope.settings import NET_INCOME, REVENUE
 from filingscope.sources.files import materialize, output_folder, read_json, report_folder, write_json
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from filingscope.functions.columns import let
 from filingscope.functions.vectors import rank_score
+from filingscope.inputs import Inputs
 from filingscope.operators.chunking import chunk_rows, with_chunks
 from filingscope.operators.evidence import relevant_chunks
 from filingscope.operators.rows import top_per_key, unnest
-from filingscope.plans.inputs import Inputs
 from filingscope.sources.files import materialize
 
 _EVERY_CHUNK = ""

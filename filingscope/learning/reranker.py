@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingscope.inputs import Inputs
 from filingscope.learning.classifier import also_by, feature, is_held_out, magnitude, tenths, train, with_probability
 from filingscope.operators.evidence import relevant_chunks
 from filingscope.operators.recorded_vectors import with_recorded_rank
 from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import PAIR, hit_rows, rank_filings
-from filingscope.plans.inputs import Inputs
 from filingscope.settings import Variable
 from filingscope.sources.files import materialize, output_folder, report_folder
 

@@ -12,7 +12,7 @@ from filingscope.sources.files import materialize
 NODES_HELD_PER_TASK = 1_000_000
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replaces a task's edges by edges from each node to the least node that those edges connect it with."""
     parents: dict[str, str] = {}
 
@@ -38,9 +38,9 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
+def _collapsed(edges: DataFrame) -> DataFrame:
     # The edges are spread by both ends, so that a node with very many of them overloads no task.
-    return materialize(edges.select("node", "parent").distinct().mapInArrow(_contract, "node string, parent string"))
+    return materialize(edges.select("node", "parent").distinct().mapInArrow(_collapse, "node string, parent string"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -67,9 +67,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``node, parent`` between strings: each ``node`` with its component's least as ``parent``.
 
     The least node itself has no row. Large-star and small-star steps alternate (Kiveris et al., 2014), so even a long
-    chain takes few passes, and after each step every task also contracts the edges that it happens to hold.
+    chain takes few passes, and after each step every task also collapses the edges that it happens to hold.
     """
-    edges = _contracted(edges)
+    edges = _collapsed(edges)
     while not _are_stars(edges):
-        edges = _contracted(_small_star(_contracted(_large_star(edges))))
+        edges = _collapsed(_small_star(_collapsed(_large_star(edges))))
     return edges

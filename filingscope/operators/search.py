@@ -188,7 +188,7 @@ class CellIndex:
         """The best pairs of every tile: one block of a cell's queries against one shard of its members."""
         tile = "scope", "cell", "shard", "block"
         # Scoring outweighs the bytes shuffled, so the number of tasks is fixed rather than adapted to their size.
-        tasks = int(probing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(probing.sparkSession.sparkContext.defaultParallelism, len(self.members.inputFiles()))
 
         def tiled(points: DataFrame, own: str, own_pieces: Column, other: str, other_pieces: Column) -> GroupedData:
             placed = points.withColumn(own, F.pmod(F.xxhash64("id"), own_pieces).cast("int"))

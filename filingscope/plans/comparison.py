@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from filingscope.functions.columns import share
 from filingscope.functions.values import distinct_forms, holds
+from filingscope.inputs import Inputs
 from filingscope.operators.replies import REPLY_ORDER, every_reply, latest_replies
 from filingscope.operators.scoring import label_forms
 from filingscope.operators.skew import HotKeys, with_previous
-from filingscope.plans.inputs import Inputs
 from filingscope.sources.schemas import CASE
 
 

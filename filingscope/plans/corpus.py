@@ -7,9 +7,9 @@ from filingscope.functions.columns import array_sum, or_zero
 from filingscope.functions.identifiers import filer_of
 from filingscope.functions.text import tokens, word_count
 from filingscope.functions.vectors import cosine
+from filingscope.inputs import Inputs
 from filingscope.operators.chunking import chunk_count, embed_all, kept_sections, section_rows
 from filingscope.operators.rows import first_per_key, unnest
-from filingscope.plans.inputs import Inputs
 from filingscope.settings import DEFAULT_SPLITS, TARGET_SECTIONS
 
 QUANTILE_ACCURACY = 1000

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filingscope.functions.columns import is_finite, let, or_zero
 from filingscope.functions.values import amount_in_millions, canonical, canonical_forms, holds, kind_of
+from filingscope.inputs import Inputs
 from filingscope.operators.evidence import with_evidence
 from filingscope.operators.extraction import offline_values
 from filingscope.operators.recorded_vectors import both_ranks
@@ -14,7 +15,6 @@ from filingscope.operators.retrieval import PAIR, rank_filings, top_hits
 from filingscope.operators.rows import keep_if
 from filingscope.operators.scoring import score_labels
 from filingscope.operators.skew import HotKeys
-from filingscope.plans.inputs import Inputs
 from filingscope.settings import DEEP_TOP_K
 from filingscope.sources.files import materialize
 from filingscope.sources.schemas import CASE, RUN

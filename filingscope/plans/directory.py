@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.identifiers import padded_cik
+from filingscope.inputs import Inputs
 from filingscope.operators.components import connected_components
 from filingscope.operators.resolve import first_entries
 from filingscope.operators.rows import first_per_key, last_per_key
 from filingscope.operators.skew import salted_join
-from filingscope.plans.inputs import Inputs
-from filingscope.sources.batches import UpsertTable
 from filingscope.sources.directory_json import check_downloads, valid_entries
 from filingscope.sources.exports import save_with_quarantine
 from filingscope.sources.files import output_folder, report_folder
+from filingscope.stores.batches import UpsertTable
 
 _DOWNLOAD_ORDER = ("fetched_at", "download_id")
 

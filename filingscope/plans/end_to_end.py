@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import array_sum, or_zero
+from filingscope.inputs import DEFAULT_CUTOFF, Inputs, before
 from filingscope.job import ExtractionJob
 from filingscope.models.embedders import TEXTS_PER_CALL
 from filingscope.models.extractors import ChatExtractor
@@ -11,7 +12,6 @@ from filingscope.models.hosted import hosted_models
 from filingscope.operators.extraction import offline_values
 from filingscope.operators.retrieval import PAIR, rank_filings, top_hits
 from filingscope.operators.scoring import score_labels, tallies
-from filingscope.plans.inputs import DEFAULT_CUTOFF, Inputs, before
 from filingscope.settings import DEFAULT_FILING_TYPE, DEFAULT_TOP_K, Chunking
 from filingscope.sources.files import materialize, output_folder
 from filingscope.sources.schemas import CASE, RUN

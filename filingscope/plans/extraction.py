@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filingscope.functions.prompts import Prompt
 from filingscope.functions.values import format_values
+from filingscope.inputs import Inputs
 from filingscope.models.embedders import HashingEmbedder
 from filingscope.models.extractors import ChatExtractor, Extractor, PatternExtractor
 from filingscope.models.hosted import hosted_models
@@ -14,11 +15,10 @@ from filingscope.operators.recorded_vectors import both_ranks, fused_hits
 from filingscope.operators.retrieval import PAIR, rank_filings, top_hits
 from filingscope.operators.rows import for_each, keep_if
 from filingscope.operators.skew import HotKeys, meet_filings
-from filingscope.plans.inputs import Inputs
 from filingscope.settings import DEFAULT_FILING_TYPE, DEFAULT_TOP_K, Chunking
 from filingscope.sources.files import materialize, output_folder
-from filingscope.sources.model_stores import ReplyStore
 from filingscope.sources.schemas import RUN
+from filingscope.stores.model_output import ReplyStore
 
 
 def render_prompts(

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from filingscope.functions.columns import or_zero
 from filingscope.functions.identifiers import filer_of
 from filingscope.functions.values import canonical, canonical_forms, finite_numbers, names
+from filingscope.inputs import Inputs
 from filingscope.operators.extraction import offline_forms, offline_values
 from filingscope.operators.replies import latest_replies
 from filingscope.operators.retrieval import PAIR, rank_filings
 from filingscope.operators.skew import salted_join
-from filingscope.plans.inputs import Inputs
 from filingscope.settings import NET_INCOME, REVENUE, SEGMENT
 from filingscope.sources.files import materialize, output_folder, report_folder, save
 from filingscope.sources.schemas import CASE, RUN

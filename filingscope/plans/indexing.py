@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filingscope.functions.columns import array_sum, or_zero
 from filingscope.functions.vectors import format_counts, is_usable, norm
+from filingscope.inputs import DEFAULT_CUTOFF, Inputs, before
 from filingscope.models.embedders import Embedder, HashingEmbedder
 from filingscope.models.hosted import hosted_models
 from filingscope.operators.chunking import chunk_rows, section_rows, with_chunks, with_vectors
@@ -12,13 +13,12 @@ from filingscope.operators.recorded_vectors import SLOT, current_vectors
 from filingscope.operators.resolve import filings_named_in, match_runs, requested_runs, resolved_runs
 from filingscope.operators.rows import settings_table
 from filingscope.operators.skew import meet_filings
-from filingscope.plans.inputs import DEFAULT_CUTOFF, Inputs, before
 from filingscope.settings import Chunking
-from filingscope.sources.batches import GroupTable
 from filingscope.sources.exports import read_chunks, write_chunks
 from filingscope.sources.files import fill_cores, materialize, output_folder, report_folder, save
-from filingscope.sources.model_stores import ChunkIndex
 from filingscope.sources.schemas import INDEXED_FILINGS, RUN
+from filingscope.stores.batches import GroupTable
+from filingscope.stores.model_output import ChunkIndex
 
 
 def clean_sections(spark: SparkSession, data_dir: str) -> DataFrame:

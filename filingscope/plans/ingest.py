@@ -9,6 +9,7 @@ from filingscope.actions import side_by_side
 from filingscope.functions.columns import or_zero
 from filingscope.functions.identifiers import cache_key
 from filingscope.functions.text import shorten
+from filingscope.inputs import DEFAULT_CUTOFF, Inputs, before
 from filingscope.operators.resolve import (
     requested_runs,
     require_none_rejected,
@@ -17,12 +18,11 @@ from filingscope.operators.resolve import (
     with_ciks,
 )
 from filingscope.operators.skew import HotKeys
-from filingscope.plans.inputs import DEFAULT_CUTOFF, Inputs, before
 from filingscope.settings import DEFAULT_SPLITS, TARGET_SECTIONS
 from filingscope.sources.corpus import land_corpus, read_corpus
 from filingscope.sources.files import output_folder, report_folder, save
-from filingscope.sources.filing_cache import FilingCache
 from filingscope.sources.schemas import RUN, TEXT_COLUMNS
+from filingscope.stores.filing_cache import FilingCache
 
 
 def _section_chars() -> Column:

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filingscope.functions.values import canonical, format_values
+from filingscope.inputs import Inputs
 from filingscope.operators.evidence import labels_of_filings, with_evidence
 from filingscope.operators.replies import latest_replies
 from filingscope.operators.resolve import first_entries
 from filingscope.operators.rows import top_per_key
 from filingscope.operators.skew import HotKeys, salted_join
-from filingscope.plans.inputs import Inputs
-from filingscope.sources.batches import GroupTable
 from filingscope.sources.exports import save_with_quarantine
 from filingscope.sources.files import materialize, output_folder, report_folder
 from filingscope.sources.label_csv import check_uploads
 from filingscope.sources.schemas import CASE, LABEL_LINES, LABELS
+from filingscope.stores.batches import GroupTable
 
 
 def _load_uploads(uploads: DataFrame, folder: str) -> DataFrame:

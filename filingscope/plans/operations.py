@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import or_zero, share
+from filingscope.inputs import Inputs
 from filingscope.operators.replies import every_reply, latest_replies, tokens_used
-from filingscope.plans.inputs import Inputs
 
 
 def token_spend(spark: SparkSession, data_dir: str) -> DataFrame:

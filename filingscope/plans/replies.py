@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filingscope.functions.columns import or_zero
 from filingscope.functions.text import clean_text
 from filingscope.functions.values import canonical, canonical_forms, format_values, names
+from filingscope.inputs import Inputs
 from filingscope.operators.chunking import has_chunks, with_chunks
 from filingscope.operators.evidence import with_evidence
 from filingscope.operators.replies import every_reply, latest_replies
@@ -13,7 +14,6 @@ from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import lowered_texts
 from filingscope.operators.rows import for_each, keep_if, unnest
 from filingscope.operators.skew import HotKeys, meet_filings, salted_join
-from filingscope.plans.inputs import Inputs
 from filingscope.sources.exports import save_with_quarantine
 from filingscope.sources.files import materialize, output_folder, report_folder
 from filingscope.sources.schemas import CASE, RUN

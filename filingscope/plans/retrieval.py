@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filingscope.functions.columns import literal, or_zero
 from filingscope.functions.vectors import format_counts
+from filingscope.inputs import Inputs
 from filingscope.models.embedders import Embedder, HashingEmbedder
 from filingscope.operators.chunking import embed_one, with_chunks, with_vectors
 from filingscope.operators.recorded_vectors import both_ranks, fused_hits, with_recorded_rank
@@ -23,7 +24,6 @@ from filingscope.operators.retrieval import (
 )
 from filingscope.operators.rows import settings_table
 from filingscope.operators.skew import salted_join
-from filingscope.plans.inputs import Inputs
 from filingscope.settings import DEEP_TOP_K, DEFAULT_TOP_K, TARGET_SECTIONS, Chunking, Variable, check_top_k
 from filingscope.sources.exports import save_with_quarantine
 from filingscope.sources.files import materialize, output_folder, report_folder

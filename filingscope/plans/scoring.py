@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from filingscope.actions import side_by_side
 from filingscope.functions.matrices import to_vectors
 from filingscope.functions.values import canonical, kind_of
+from filingscope.inputs import DEFAULT_CUTOFF, Inputs, before
 from filingscope.operators.replies import with_parsed
 from filingscope.operators.resolve import unlabelled_runs
 from filingscope.operators.rows import settings_table
 from filingscope.operators.scoring import accuracy_pct, overall_accuracy, score_latest_replies, tallies
 from filingscope.operators.skew import salted_join
-from filingscope.plans.inputs import DEFAULT_CUTOFF, Inputs, before
-from filingscope.sources.batches import GroupTable
 from filingscope.sources.exports import read_csv_records, write_results_csv
 from filingscope.sources.files import fill_cores, materialize, output_folder, report_folder, save, write_json
 from filingscope.sources.schemas import CASE, RESULT_COLUMNS, RESULTS, RUN
+from filingscope.stores.batches import GroupTable
 
 
 def score_replies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

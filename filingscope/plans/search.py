@@ -10,13 +10,13 @@ from filingscope.functions.columns import literal
 from filingscope.functions.identifiers import filer_of
 from filingscope.functions.matrices import to_matrix, to_vectors, unit_rows
 from filingscope.functions.vectors import has_direction, is_usable, mean_vector, rank_score
+from filingscope.inputs import Inputs
 from filingscope.operators.clustering import cluster_of, k_means
 from filingscope.operators.moments import principal_axes, sum_over_batches
 from filingscope.operators.recorded_vectors import live_vectors, recorded_queries
 from filingscope.operators.rows import top_per_key
 from filingscope.operators.search import CellIndex, search_points, shortlist
 from filingscope.operators.skew import HotKeys
-from filingscope.plans.inputs import Inputs
 from filingscope.settings import DEEP_TOP_K, RECORDED_DIMENSIONS, check_top_k
 from filingscope.sources.files import materialize, output_folder, report_folder, write_json
 

@@ -1 +1 @@
-"""Readers, writers and the tables that last from one run to the next."""
+"""Schemas, readers and writers."""

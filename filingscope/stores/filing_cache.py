@@ -9,9 +9,9 @@ from filingscope.functions.identifiers import cache_key, unpadded_cik
 from filingscope.operators.resolve import eligible_filings, join_filings, match_runs
 from filingscope.operators.skew import salted_join
 from filingscope.settings import DEFAULT_SPLITS
-from filingscope.sources.batches import BatchTable
 from filingscope.sources.files import fill_cores, materialize
 from filingscope.sources.schemas import FILINGS, RUN
+from filingscope.stores.batches import BatchTable
 
 
 class FilingCache:

@@ -17,9 +17,9 @@ from filingscope.operators.replies import with_parsed
 from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import embed_queries
 from filingscope.settings import Chunking, Variable, fingerprint
-from filingscope.sources.batches import BatchTable, UpsertTable
 from filingscope.sources.files import glob, materialize, read_json, write_json
 from filingscope.sources.schemas import INDEXED_FILINGS
+from filingscope.stores.batches import BatchTable, UpsertTable
 
 
 class ChunkIndex:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filingscope.functions.vectors import format_counts
+from filingscope.inputs import Inputs
 from filingscope.models.embedders import Embedder, HashingEmbedder
 from filingscope.operators.chunking import chunk_rows, with_chunks, with_vectors
-from filingscope.plans.inputs import Inputs
 from filingscope.settings import TARGET_SECTIONS, Chunking
 from filingscope.sources.files import output_folder, report_folder
 from filingscope.sources.schemas import INDEXED_FILINGS

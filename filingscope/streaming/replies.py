@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filingscope.functions.values import canonical, canonical_forms, holds
+from filingscope.inputs import Inputs
 from filingscope.operators.replies import REPLY_ORDER, latest_replies, tokens_used, with_parsed
 from filingscope.operators.scoring import tallies
 from filingscope.operators.skew import HotKeys
-from filingscope.plans.inputs import Inputs
-from filingscope.sources.batches import UpsertTable
 from filingscope.sources.files import output_folder, report_folder
 from filingscope.sources.schemas import CASE
+from filingscope.stores.batches import UpsertTable
 from filingscope.streaming.replay import replay
 from filingscope.streaming.sinks import for_each_batch, upsert_into
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filingscope.actions import side_by_side
 from filingscope.functions.values import format_values
+from filingscope.inputs import Inputs
 from filingscope.operators.extraction import offline_values
 from filingscope.operators.replies import with_parsed
 from filingscope.operators.resolve import (
@@ -22,11 +23,10 @@ from filingscope.operators.resolve import (
 from filingscope.operators.retrieval import PAIR, rank_filings
 from filingscope.operators.rows import first_per_key
 from filingscope.operators.skew import salted_join
-from filingscope.plans.inputs import Inputs
 from filingscope.settings import Variable
-from filingscope.sources.batches import BatchTable, UpsertTable
 from filingscope.sources.files import fill_cores, materialize, output_folder, report_folder
 from filingscope.sources.schemas import CASE, RUN
+from filingscope.stores.batches import BatchTable, UpsertTable
 from filingscope.streaming.replay import replay
 from filingscope.streaming.sinks import append_to, for_each_batch, upsert_into
 

@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from filingscope.sources.batches import UpsertTable
+from filingscope.stores.batches import UpsertTable
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 

@@ -23,8 +23,8 @@ from filingscope.plans.indexing import embed_chunks_hosted
 from filingscope.plans.ingest import unresolved_requests
 from filingscope.registry import all_jobs
 from filingscope.settings import STANDARD_VARIABLES, Chunking, Variable
-from filingscope.sources.model_stores import ChunkIndex
 from filingscope.sources.schemas import DIRECTORY, LABELS, RUN
+from filingscope.stores.model_output import ChunkIndex
 from tests.fakes import FakeService, ServiceError
 from tests.helpers import assert_same_rows, by_sql, frame, tuples
 

@@ -10,13 +10,13 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from filingscope.inputs import Inputs
 from filingscope.learning.classifier import with_probability
 from filingscope.learning.confidence import learned_value_confidence, value_features
 from filingscope.learning.embedder import CorpusEmbedder, trained_embedder
 from filingscope.learning.figures import learned_extractor, read_figures
 from filingscope.learning.reranker import learned_reranker
 from filingscope.models.embedders import HashingEmbedder
-from filingscope.plans.inputs import Inputs
 from filingscope.sources.schemas import INPUT_TABLES
 from tests.helpers import assert_same_rows, by_sql, read_table, tuples, write_tables
 

@@ -6,13 +6,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from filingscope.inputs import Inputs
 from filingscope.operators import components, resolve
 from filingscope.operators.components import connected_components
 from filingscope.operators.extraction import offline_values
 from filingscope.operators.resolve import filings_named_in, match_runs, requested_runs
 from filingscope.operators.retrieval import rank_filings
 from filingscope.operators.skew import HotKeys, with_previous
-from filingscope.plans.inputs import Inputs
 from filingscope.registry import all_jobs
 from filingscope.sources.files import materialize
 from tests.helpers import AS_IF_LARGE, assert_same_rows, final_plan, frame, session_settings

@@ -12,15 +12,15 @@ from filingscope.plans.directory import current_directory, merge_downloads
 from filingscope.plans.indexing import chunk_filings, chunk_index_merge
 from filingscope.plans.labels import label_table, merge_label_lines
 from filingscope.plans.scoring import results_upsert
-from filingscope.sources import batches
-from filingscope.sources.batches import BatchTable, GroupTable, UpsertTable
 from filingscope.sources.corpus import land_corpus, read_corpus, read_raw_corpus
 from filingscope.sources.directory_json import check_downloads
 from filingscope.sources.exports import read_csv_records, write_results_csv
 from filingscope.sources.files import materialize, shared_folder
-from filingscope.sources.filing_cache import FilingCache
 from filingscope.sources.label_csv import HEADER, check_uploads, read_label_csv
 from filingscope.sources.schemas import DIRECTORY, DOWNLOADS, FILINGS, LABELS, RESULT_COLUMNS, RESULTS, UPLOADS
+from filingscope.stores import batches
+from filingscope.stores.batches import BatchTable, GroupTable, UpsertTable
+from filingscope.stores.filing_cache import FilingCache
 from tests.helpers import assert_same_rows, frame, session_settings, tuples
 
 PAIRS = "key string, value int"

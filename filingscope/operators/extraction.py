@@ -1,13 +1,17 @@
 """From ranked chunks to values."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import built_once
 from filingscope.functions.values import canonical_forms
 from filingscope.models.extractors import Extractor, pattern_values
+from filingscope.operators.replies import with_parsed
 from filingscope.operators.retrieval import PAIR, context_of, top_hits
 from filingscope.settings import DEFAULT_TOP_K, check_top_k
+from filingscope.sources.files import materialize
 
 
 def planned_calls(rankings: DataFrame, hits: Column) -> DataFrame:
@@ -44,3 +48,23 @@ def widened_values(first_top_k: int = DEFAULT_TOP_K) -> Column:
 
     enough_doublings = F.sequence(F.lit(0), F.log2(F.size("ranked") + 1).cast("int"))
     return F.aggregate(enough_doublings, attempt(F.lit(1), F.lit(check_top_k(first_top_k))), widen)
+
+
+def widen_with(extractor: Extractor, rankings: DataFrame, first_top_k: int = DEFAULT_TOP_K) -> DataFrame:
+    """``widened_values`` for any extractor, as ``filing_id, variable, reply, pool_size, last``.
+
+    A model cannot be called from inside an expression, so each attempt is a pass of its own. It is stored, which
+    keeps its calls from being repeated, and only the rows that need another attempt store their chunks.
+    """
+    top_k, settled = check_top_k(first_top_k), []
+    while not settled or not rankings.isEmpty():
+        calls = rankings.select(*PAIR, "pattern", "chunks", "ranked", context_of(top_hits(top_k)).alias("context"))
+        replies = with_parsed(calls.withColumn("reply", extractor.reply()).select("*", "reply.*"))
+        again = (F.size("values") == 0) & (F.size("ranked") > top_k)
+        last = F.struct(F.lit(len(settled) + 1).alias("tries"), F.lit(top_k).alias("top_k"), "values")
+        carried = F.when(again, F.struct("pattern", "chunks", "ranked"))
+        outcome = F.size("ranked").alias("pool_size"), last.alias("last"), carried.alias("carried")
+        attempt = materialize(replies.select(*PAIR, "reply", *outcome))
+        settled.append(attempt.where(F.isnull("carried")).drop("carried"))
+        rankings, top_k = attempt.where(F.isnotnull("carried")).select(*PAIR, "carried.*"), 2 * top_k
+    return reduce(DataFrame.unionByName, settled)

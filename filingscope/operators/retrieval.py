@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import built_once, let, literal, or_zero, share
@@ -106,14 +106,21 @@ def _scores(query_vectors: Sequence[Sequence[float]]) -> Column:
     return F.arrow_udf(score, "array<array<double>>").asNondeterministic()("vectors")
 
 
+def _setting(spark: SparkSession, variable: Variable) -> dict:
+    # A keyword that contains another hits nothing new, and each one costs a scan of the text.
+    words = dict.fromkeys(variable.keywords)
+    keywords = [word for word in words if not any(other != word and other in word for other in words)]
+    pattern = usable_pattern(spark, variable.pattern)
+    return {"variable": variable.name, "sections": variable.sections, "keywords": keywords, "pattern": pattern}
+
+
 def rank_indexed(indexed: DataFrame, variables: Sequence[Variable], query_vectors: Sequence = ()) -> DataFrame:
     """The ranking of each embedded filing and variable; ``query_pos`` is the variable's place in the list.
 
     Without query vectors no ``vectors`` are needed either, and the pools come with null scores.
     """
-    spark = indexed.sparkSession
     settings = literal(
-        [{**vars(v), "variable": v.name, "pattern": usable_pattern(spark, v.pattern)} for v in variables],
+        [_setting(indexed.sparkSession, variable) for variable in variables],
         "array<struct<variable string, sections array<string>, keywords array<string>, pattern string>>",
     )
     prepared = indexed.withColumns({"lowered": lowered_texts(), "scores": _scores(query_vectors), "settings": settings})

@@ -10,7 +10,7 @@ from filingscope.models.embedders import HashingEmbedder
 from filingscope.models.extractors import ChatExtractor, Extractor, PatternExtractor
 from filingscope.models.hosted import hosted_models
 from filingscope.operators.chunking import with_chunks
-from filingscope.operators.extraction import planned_calls, widened_values
+from filingscope.operators.extraction import planned_calls, widen_with, widened_values
 from filingscope.operators.recorded_vectors import both_ranks, fused_hits
 from filingscope.operators.retrieval import PAIR, rank_filings, top_hits
 from filingscope.operators.rows import for_each, keep_if
@@ -86,16 +86,25 @@ def extract_values_hosted(
     return _value_report(store.read(), F.lit(chat.name).alias("model"), "status", "error_code")
 
 
-def widen_until_found(spark: SparkSession, data_dir: str, first_top_k: int = DEFAULT_TOP_K) -> DataFrame:
-    """Retry each empty extraction with twice as many chunks, until a value turns up or the pool is used up."""
+def widen_until_found(
+    spark: SparkSession, data_dir: str, first_top_k: int = DEFAULT_TOP_K, extractor: Extractor | None = None
+) -> DataFrame:
+    """Retry each empty extraction with twice as many chunks, until a value turns up or the pool is used up.
+
+    Without an ``extractor`` the variables' patterns are used, and all attempts are made in a single pass.
+    """
     inputs = Inputs(spark, data_dir)
-    variables = [variable for variable in inputs.variables if variable.pattern is not None]
-    attempts = rank_filings(inputs.corpus, variables).withColumn("last", widened_values(first_top_k))
+    variables = [variable for variable in inputs.variables if extractor or variable.pattern is not None]
+    rankings = rank_filings(inputs.corpus, variables)
+    if extractor:
+        attempts = widen_with(extractor, rankings, first_top_k)
+    else:
+        attempts = rankings.withColumns({"pool_size": F.size("ranked"), "last": widened_values(first_top_k)})
     report = attempts.select(
         *PAIR,
         F.col("last.tries").alias("rounds"),
         "last.top_k",
-        F.least("last.top_k", F.size("ranked")).alias("chunks_read"),
+        F.least("last.top_k", "pool_size").alias("chunks_read"),
         format_values("last.values").alias("extracted_values"),
     )
     return keep_if(report, F.col("chunks_read") > 0)

@@ -70,10 +70,8 @@ class BatchTable:
         self._commit(self.read(), self.last_batch(), "snapshot")
 
 
-class _KeyedTable(BatchTable):
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
+class CompactingTable(BatchTable):
+    """For frequent small batches: compacts itself, so that a read never opens more than a few dozen folders."""
 
     def write(self, rows: DataFrame, batch: int | None = None) -> None:
         super().write(rows, batch)
@@ -81,14 +79,15 @@ class _KeyedTable(BatchTable):
             self.compact()
 
 
-class UpsertTable(_KeyedTable):
+class UpsertTable(CompactingTable):
     """One row per key: the greatest by the ``version`` columns, then the one written last.
 
     A batch must hold at most one row per key. With a version, a late but older row never replaces a newer one.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], version: Sequence[str] = ()):
-        super().__init__(spark, path, schema, keys)
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
         self.version = list(version)
 
     def read(self) -> DataFrame:
@@ -99,9 +98,13 @@ class UpsertTable(_KeyedTable):
         return last_per_key(rows, self.keys, *self.version, "batch").select(*self.schema.names)
 
 
-class GroupTable(_KeyedTable):
+class GroupTable(CompactingTable):
     """Many rows per key; a batch replaces all rows of each key that it names. Rows with a null key stay."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+
     def read(self) -> DataFrame:
         folders = self._folders()
         rows = self._scan(folders)

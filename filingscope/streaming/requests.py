@@ -26,7 +26,7 @@ from filingscope.operators.skew import salted_join
 from filingscope.settings import Variable
 from filingscope.sources.files import fill_cores, materialize, output_folder, report_folder
 from filingscope.sources.schemas import CASE, RUN
-from filingscope.stores.batches import BatchTable, UpsertTable
+from filingscope.stores.batches import CompactingTable, UpsertTable
 from filingscope.streaming.replay import replay
 from filingscope.streaming.sinks import append_to, for_each_batch, upsert_into
 
@@ -46,7 +46,7 @@ class RequestDesk:
         self.folder = folder
         self._demand = UpsertTable(self.spark, f"{folder}/demand", self._DEMAND, RUN)
         self._quarantine = UpsertTable(self.spark, f"{folder}/quarantine", self._QUARANTINE, RUN)
-        self._extractions = BatchTable(self.spark, f"{folder}/extractions", self._EXTRACTIONS)
+        self._extractions = CompactingTable(self.spark, f"{folder}/extractions", self._EXTRACTIONS)
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
         demand = (
@@ -160,8 +160,8 @@ class WaitingRoom:
         request, shelf = "request_id bigint, requested_at timestamp_ntz", "filed_under string, year int"
         self.directory = directory
         self.folder = folder
-        self._arrivals = BatchTable(spark, f"{folder}/arrivals", f"{shelf}, {request}, {filing}")
-        self._releases = BatchTable(spark, f"{folder}/releases", f"{request}, {filing}")
+        self._arrivals = CompactingTable(spark, f"{folder}/arrivals", f"{shelf}, {request}, {filing}")
+        self._releases = CompactingTable(spark, f"{folder}/releases", f"{request}, {filing}")
 
     def writer(self, requests: DataFrame, filings: DataFrame) -> DataStreamWriter:
         landings = eligible_filings(filings).select(*self._SHELF, *self._LANDING_ORDER).dropna()

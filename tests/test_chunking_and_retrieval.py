@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from filingscope.models.embedders import HashingEmbedder
+from filingscope.models.extractors import PatternExtractor
 from filingscope.operators.chunking import chunk_rows, with_chunks
 from filingscope.operators.extraction import offline_values, widened_values
 from filingscope.operators.retrieval import diverse_hits, rank_filings, rank_indexed, top_hits
-from filingscope.plans.extraction import extract_values, render_prompts
+from filingscope.plans.extraction import extract_values, render_prompts, widen_until_found
 from filingscope.settings import Chunking, Variable
 from filingscope.sources.schemas import INDEXED_FILINGS
 from tests.helpers import assert_same_rows, by_sql, frame
@@ -102,6 +103,11 @@ def test_widening_has_no_limit_but_the_pool(spark):
     assert [row[0] for row in rankings.select(widened_values()).collect()] == [(10, 1536, ["needle"]), (10, 1536, [])]
 
 
+def test_widening_pass_by_pass_gives_what_the_single_pass_gives(spark, odd_dir):
+    widened = widen_until_found(spark, odd_dir, extractor=PatternExtractor()).where("variable <> 'Anything'")
+    assert_same_rows(widened, by_sql(odd_dir, "widen_until_found"))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_extracted_values_come_with_a_quote_from_their_context(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from filingscope.inputs import Inputs
@@ -15,6 +16,7 @@ from filingscope.operators.retrieval import rank_filings
 from filingscope.operators.skew import HotKeys, with_previous
 from filingscope.registry import all_jobs
 from filingscope.sources.files import materialize
+from filingscope.stores.batches import BatchTable
 from tests.helpers import AS_IF_LARGE, assert_same_rows, final_plan, frame, session_settings
 
 
@@ -43,6 +45,20 @@ def test_a_hot_key_is_spread_over_tasks_and_joins_the_same(spark, as_if_large, h
     assert largest_share(salted) < 0.25 < 0.5 <= largest_share(many.join(few, "key", "left"))
 
 
+def test_tasks_that_die_midway_leave_a_salted_join_stored_exactly_once(spark, as_if_large, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    many = spark.range(4000, numPartitions=8).select(F.greatest(F.col("id") % 60, F.lit(20)).alias("key"), "id")
+    few = spark.range(60).toDF("key")
+    joined = HotKeys(many, ["key"], crowded_rows=100).join(many.mapInArrow(die_once, many.schema), few)
+    table = BatchTable(spark, str(tmp_path), "key bigint, id bigint")
+    table.write(joined.mapInArrow(die_once, joined.schema))
+    assert_same_rows(table.read().drop("batch"), many)
+
+
 def test_the_previous_row_is_handed_across_tasks(spark, as_if_large):
     rows = [("hot", n) for n in range(900)] + [(key, n) for key in ("cold", "mild") for n in range(3)]
     random.Random(0).shuffle(rows)

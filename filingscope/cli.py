@@ -24,13 +24,15 @@ from filingscope.sources.schemas import CASE, CATALOG
 
 ROWS_SHOWN = 50
 LOCAL_SETTINGS = {"spark.ui.enabled": False, "spark.driver.memory": "4g", "spark.sql.shuffle.partitions": 8}
+# Spark's batches of thousands of rows would hold gigabytes of full-length reports per task.
+BATCH_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": 128, "spark.sql.execution.arrow.maxRecordsPerBatch": 512}
 
 
 def _session() -> SparkSession:
-    # Spark reads 4,096 rows at a time by default, which for full-length reports is over a gigabyte per task.
-    builder = SparkSession.builder.appName("filingscope").config("spark.sql.parquet.columnarReaderBatchSize", 128)
     submitted = "PYSPARK_GATEWAY_PORT" in os.environ
-    return SparkSession.getActiveSession() or builder.config(map={} if submitted else LOCAL_SETTINGS).getOrCreate()
+    settings = BATCH_SETTINGS if submitted else BATCH_SETTINGS | LOCAL_SETTINGS
+    builder = SparkSession.builder.appName("filingscope").config(map=settings)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def _land(options: argparse.Namespace) -> None:

@@ -5,7 +5,7 @@ A *ranking* is a row for one filing and variable with the filing's ``chunks``, t
 *pool*), best first. Of equal scores the later chunk comes first.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from filingscope.functions.prompts import CHUNK_SEPARATOR
 from filingscope.functions.vectors import cosine, norm, rank_score
 from filingscope.models.embedders import Embedder, HashingEmbedder, embed_in_calls
 from filingscope.models.extractors import usable_pattern
-from filingscope.operators.chunking import with_chunks, with_vectors
+from filingscope.operators.chunking import embed_all, with_chunks
 from filingscope.operators.rows import unnest
 from filingscope.operators.skew import meet_filings
 from filingscope.settings import DEFAULT_QUERY, DEFAULT_TOP_K, Chunking, Variable, check_top_k
@@ -92,18 +92,19 @@ def _search_for_settings() -> Column:
     return F.inline(F.transform("settings", search))
 
 
-def _scores(query_vectors: Sequence[Sequence[float]]) -> Column:
-    """For each of ``vectors`` its cosine to each query: one matrix product per batch, which SQL has no function for."""
+def _scores(vectors: Column | str, query_vectors: Sequence[Sequence[float]]) -> Column:
+    """For each of the vectors its cosine to each query: one matrix product per batch, which SQL has no function for."""
     if not query_vectors:
         return F.lit(None).cast("array<array<double>>")
     queries = unit_rows(np.array(query_vectors, np.float64))
 
-    def score(filings: pa.Array) -> pa.Array:
-        vectors = filings.flatten()
-        scores = unit_rows(to_matrix(vectors)) @ queries.T if len(vectors) else np.zeros((0, 0))
-        return grouped_like(filings, to_vectors(scores))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for filings in batches:
+            chunks = filings.flatten()
+            scores = unit_rows(to_matrix(chunks)) @ queries.T if len(chunks) else np.zeros((0, 0))
+            yield grouped_like(filings, to_vectors(scores))
 
-    return F.arrow_udf(score, "array<array<double>>").asNondeterministic()("vectors")
+    return F.arrow_udf(score, "array<array<double>>").asNondeterministic()(vectors)
 
 
 def _setting(spark: SparkSession, variable: Variable) -> dict:
@@ -114,7 +115,9 @@ def _setting(spark: SparkSession, variable: Variable) -> dict:
     return {"variable": variable.name, "sections": variable.sections, "keywords": keywords, "pattern": pattern}
 
 
-def rank_indexed(indexed: DataFrame, variables: Sequence[Variable], query_vectors: Sequence = ()) -> DataFrame:
+def rank_indexed(
+    indexed: DataFrame, variables: Sequence[Variable], query_vectors: Sequence = (), vectors: Column | str = "vectors"
+) -> DataFrame:
     """The ranking of each embedded filing and variable; ``query_pos`` is the variable's place in the list.
 
     Without query vectors no ``vectors`` are needed either, and the pools come with null scores.
@@ -123,7 +126,8 @@ def rank_indexed(indexed: DataFrame, variables: Sequence[Variable], query_vector
         [_setting(indexed.sparkSession, variable) for variable in variables],
         "array<struct<variable string, sections array<string>, keywords array<string>, pattern string>>",
     )
-    prepared = indexed.withColumns({"lowered": lowered_texts(), "scores": _scores(query_vectors), "settings": settings})
+    scores = _scores(vectors, query_vectors)
+    prepared = indexed.withColumns({"lowered": lowered_texts(), "scores": scores, "settings": settings})
     return prepared.select(*indexed.columns, _search_for_settings())
 
 
@@ -134,9 +138,9 @@ def rank_filings(
     embedder: Embedder = HashingEmbedder(),
     keep: Sequence[str] = ("filing_id",),
 ) -> DataFrame:
-    """Chunk, embed and rank raw filings in a single pass."""
-    indexed = with_vectors(with_chunks(filings, chunking, keep), embedder)
-    return rank_indexed(indexed, variables, embed_queries(variables, embedder))
+    """Chunk, embed and rank raw filings in a single pass. Vectors are scored where they are made, and not kept."""
+    chunked = with_chunks(filings, chunking, keep)
+    return rank_indexed(chunked, variables, embed_queries(variables, embedder), embed_all("chunks.text", embedder))
 
 
 def rank_for_own_queries(searches: DataFrame, indexed: DataFrame) -> DataFrame:

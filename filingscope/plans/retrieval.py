@@ -15,6 +15,7 @@ from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import (
     PAIR,
     diverse_hits,
+    embed_queries,
     hit_rows,
     rank_filings,
     rank_for_own_queries,
@@ -88,7 +89,9 @@ def diverse_retrieval(
 ) -> DataFrame:
     """Chunks that are relevant but unlike each other, so that overlapping or copied text does not fill the prompt."""
     inputs = Inputs(spark, data_dir)
-    hits = hit_rows(rank_filings(inputs.corpus, inputs.variables), diverse_hits(top_k, relevance))
+    indexed = with_vectors(with_chunks(inputs.corpus))
+    rankings = rank_indexed(indexed, inputs.variables, embed_queries(inputs.variables))
+    hits = hit_rows(rankings, diverse_hits(top_k, relevance))
     return hits.select(*PAIR, "rank", "chunk_id", "score")
 
 

@@ -103,12 +103,12 @@ def test_resolving_reads_no_text_and_filters_in_the_scan(spark, sample_dir):
 @pytest.mark.parametrize(
     ("name", "cleanings", "python_steps"),
     [
-        ("retrieve_chunks", 1, 2),
-        ("retrieval_stats", 1, 2),
+        ("retrieve_chunks", 1, 1),
+        ("retrieval_stats", 1, 1),
         ("diverse_retrieval", 1, 2),
-        ("widen_until_found", 1, 2),
-        ("render_prompts", 1, 2),
-        ("hybrid_retrieval", 1, 3),
+        ("widen_until_found", 1, 1),
+        ("render_prompts", 1, 1),
+        ("hybrid_retrieval", 1, 2),
         ("keyword_coverage", 1, 0),
         ("corpus_coverage", 1, 0),
         ("section_drift", 1, 1),

@@ -151,11 +151,16 @@ class ExtractionJob:
         return materialize(chosen.join(self._published.read().where(F.isnull("match")), RUN, "left_anti"))
 
     def publish(self, requests: DataFrame, labels: DataFrame, number: int | None = None) -> None:
-        """Finish the requests that are still open and add their results to the published table, all or nothing."""
+        """Finish the requests that are still open and add their results to the published table, all or nothing.
+
+        A run with a failed call stays open, so the next ``publish`` makes that call again.
+        """
         chosen = self.open_runs(requests)
-        results = _score(labels, chosen, self.extract(chosen))
+        extractions = materialize(self.extract(chosen).select(*CASE, "values", "status"))
+        finished = chosen.join(extractions.where(F.col("status") == "failed"), RUN, "left_anti")
+        results = _score(labels, finished, extractions)
         # A row without a verdict records that a run is finished, in the same commit as its results.
-        self._published.write(results.unionByName(chosen.select(*RUN), allowMissingColumns=True), number)
+        self._published.write(results.unionByName(finished.select(*RUN), allowMissingColumns=True), number)
 
     def published(self) -> DataFrame:
         """All published results; ``batch`` is the number of the ``publish`` that wrote them."""

@@ -59,13 +59,14 @@ def pattern_values(context: Column, pattern: Column) -> Column:
 @built_once
 def _pattern_reply() -> Column:
     context, pattern = F.col("context"), F.col("pattern")
+    first_match = F.expr("regexp_extract(context, pattern, 0)")
 
     def quote(value: Column, match: Column) -> Column:
         fits = match.contains(value) & (F.length(match) <= F.length(value) + QUOTE_MARGIN)
         return F.when(fits, match).otherwise(value)
 
     def body(values: Column) -> Column:
-        support = F.when(F.size(values) > 0, let(F.regexp_substr(context, pattern), lambda m: quote(values[0], m)))
+        support = F.when(F.size(values) > 0, let(first_match, lambda match: quote(values[0], match)))
         return F.to_json(F.struct("variable", values.alias("values"), support.alias("context")))
 
     answer = F.when(context.isNotNull(), let(pattern_values(context, pattern), body))

@@ -101,6 +101,14 @@ def test_a_restart_publishes_a_stopped_runs_work_without_any_call(spark, tmp_pat
     assert after.calls("*") == []
 
 
+def test_a_run_with_a_failed_call_stays_open(spark, tmp_path):
+    requests = frame(spark, REQUESTS, [("ACME", 2020), ("ACME", 2021)])
+    job = hosted_job(spark, tmp_path / "job", FakeService(tmp_path / "calls", refuses=f"Passages:\n{report('1,300')}"))
+    job.publish(requests, frame(spark, LABELS, LABEL_ROWS))
+    assert tuples(job.published().select("year").distinct()) == [(2020,)]
+    assert tuples(job.open_runs(requests).select("year")) == [(2021,)]
+
+
 def test_bad_input_fails_before_any_call(spark, tmp_path, odd_dir):
     service, requests = FakeService(tmp_path / "calls"), frame(spark, REQUESTS, [("ACME", 2020), ("ACME", 2022)])
     job = hosted_job(spark, tmp_path / "job", service)

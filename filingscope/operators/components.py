@@ -1,10 +1,12 @@
 """Connected components of an edge list."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from filingscope.operators.skew import salted_join
 from filingscope.sources.files import materialize
@@ -12,11 +14,11 @@ from filingscope.sources.files import materialize
 NODES_HELD_PER_TASK = 1_000_000
 
 
-def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replaces a task's edges by edges from each node to the least node that those edges connect it with."""
-    parents: dict[str, str] = {}
+    parents = {}
 
-    def root(node: str) -> str:
+    def root(node):
         while node in parents:
             parents[node] = parents.get(parents[node], parents[node])
             node = parents[node]
@@ -24,9 +26,9 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def flush() -> pa.RecordBatch:
         nodes = list(parents)
-        columns = [pa.array(nodes, pa.string()), pa.array([root(node) for node in nodes], pa.string())]
+        columns = [nodes, [root(node) for node in nodes]]
         parents.clear()
-        return pa.record_batch(columns, names=["node", "parent"])
+        return pa.record_batch(columns, schema)
 
     for batch in batches:
         for ends in zip(batch["node"].to_pylist(), batch["parent"].to_pylist()):
@@ -40,7 +42,8 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _collapsed(edges: DataFrame) -> DataFrame:
     # The edges are spread by both ends, so that a node with very many of them overloads no task.
-    return materialize(edges.select("node", "parent").distinct().mapInArrow(_collapse, "node string, parent string"))
+    edges = edges.select("node", "parent").distinct()
+    return materialize(edges.mapInArrow(partial(_collapse, to_arrow_schema(edges.schema)), edges.schema))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges ``node, parent`` between strings: each ``node`` with its component's least as ``parent``.
+    """For undirected edges ``node, parent`` of one type: each ``node`` with its component's least as ``parent``.
 
     The least node itself has no row. Large-star and small-star steps alternate (Kiveris et al., 2014), so even a long
     chain takes few passes, and after each step every task also collapses the edges that it happens to hold.

@@ -4,6 +4,7 @@ import json
 import tempfile
 import time
 import uuid
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,13 +120,38 @@ def check_replaceable(spark: SparkSession, path: str, extension: str) -> None:
             raise FileExistsError(f"{path} holds {name}, which is not part of an earlier {extension} export")
 
 
+def _few_files(rows: DataFrame) -> list[tuple]:
+    """The file system and location of each file that the rows come from; nothing if they are many."""
+    paths = rows.inputFiles()
+    return [_locate(rows.sparkSession, unquote(path)) for path in paths] if len(paths) <= _FILES_WORTH_MEASURING else []
+
+
 def reads_less_than(rows: DataFrame, size: int) -> bool:
     """Whether the rows are known to come from files of under ``size`` bytes in all. Runs no job."""
-    paths = rows.inputFiles()
-    if not 0 < len(paths) <= _FILES_WORTH_MEASURING:
+    files = _few_files(rows)
+    return bool(files) and sum(system.getFileStatus(location).getLen() for system, location in files) < size
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows come from files that are under the session's threshold for broadcasts."""
+    return reads_less_than(rows, rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
+def reads_fewer_rows_than(rows: DataFrame, count: int) -> bool:
+    """Whether the rows are known to come from Parquet files whose footers list under ``count`` rows. Runs no job."""
+    spark, files = rows.sparkSession, _few_files(rows)
+    if not files or not all(location.getName().endswith(".parquet") for _, location in files):
         return False
-    located = (_locate(rows.sparkSession, unquote(path)) for path in paths)
-    return sum(system.getFileStatus(location).getLen() for system, location in located) < size
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    source = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    settings = spark._jsc.hadoopConfiguration()
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    for _, location in files:
+        with closing(reader.open(source.fromPath(location, settings), options)) as file:
+            count -= file.getRecordCount()
+        if count <= 0:
+            return False
+    return True
 
 
 def fill_cores(scan: DataFrame, key: str) -> DataFrame:

@@ -22,6 +22,7 @@ from filingscope.llm.signature_tree import SignatureTree
 from filingscope.llm.steps import join_numbering_copies, stored
 from filingscope.llm.text import digest_of
 from filingscope.operators.components import connected_components
+from filingscope.operators.sieve import sieved
 from filingscope.operators.skew import salted_join
 
 TILE_SHINGLES = 1 << 20
@@ -32,7 +33,8 @@ _KEYED = "doc_id bigint, digest binary, n_shingles bigint, bands array<struct<sp
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets_of(list(map(len, arrays))), np.concatenate([np.empty(0, np.int64), *arrays]))
+    values = np.concatenate([np.empty(0, np.int64), *arrays])
+    return pa.ListArray.from_arrays(offsets_of(list(map(len, arrays))), values)
 
 
 def _identity() -> Column:
@@ -109,8 +111,8 @@ class JaccardJoin:
 
         wanted = self._nodes.join(self._members, "node", "left_semi")
         wanted = stored(wanted.select("node", F.struct("doc_id", "digest").alias("identity")))
-        texts = self._texts.join(wanted, "identity").dropDuplicates(["identity"]).select("node", "text")
-        return stored(texts.mapInArrow(shingle, "node bigint, shingles binary"))
+        texts = sieved(self._texts, wanted, "identity").join(wanted, "identity").dropDuplicates(["identity"])
+        return stored(texts.select("node", "text").mapInArrow(shingle, "node bigint, shingles binary"))
 
     def _tiles(self, weight: Column) -> Column:
         return F.ceil(weight / self._tile_shingles)

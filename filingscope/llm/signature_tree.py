@@ -12,7 +12,7 @@ from fractions import Fraction
 import numpy as np
 
 FANOUT = 4
-_BITS_PER_TOKEN = 4
+_BITS_PER_TOKEN = 16
 _PAIRS_AT_ONCE = 8192
 _WORDS_AT_ONCE = 1 << 20
 
@@ -90,7 +90,9 @@ class SignatureTree:
             level = self._levels[depth]
             apart = ~self._are_one_class(depth, left, right)
             left, right = left[apart], right[apart]
-            alive = _reaches(level.most_overlap(left, right), level.least_size[left] + level.least_size[right], threshold)
+            self.compared_nodes += len(left)
+            least_sizes = level.least_size[left] + level.least_size[right]
+            alive = _reaches(level.most_overlap(left, right), least_sizes, threshold)
             if not depth:
                 yield from zip(left[alive].tolist(), right[alive].tolist())
                 continue

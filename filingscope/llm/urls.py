@@ -8,12 +8,12 @@ few labels is judged mostly by its relatives and one with many by its own record
 import string
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import or_zero
+from filingscope.llm.beta import beta_quantile
 from filingscope.llm.steps import stored
 from filingscope.llm.text import or_empty
 from filingscope.operators.skew import salted_join
@@ -147,12 +147,6 @@ class HostReputation:
         return rows.select("host", (F.col("alpha") + bad).alias("alpha"), (F.col("beta") + good).alias("beta"))
 
 
-def lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a beta variable exceeds with this confidence, taking its log-odds as normal."""
-    spread = NormalDist().inv_cdf(confidence) * F.sqrt(1 / alpha + 1 / beta)
-    return alpha / (alpha + beta * F.exp(spread))
-
-
 def judge_urls(
     pages: DataFrame,
     reputation: HostReputation,
@@ -172,7 +166,7 @@ def judge_urls(
     ratings = reputation.posteriors(stored(urls.select("host").distinct())).select(
         "host",
         (alpha / (alpha + beta)).alias("bad_share"),
-        lower_bound(alpha, beta, confidence).alias("bad_share_bound"),
+        beta_quantile(alpha, beta, 1 - confidence).alias("bad_share_bound"),
     )
     ruling = deciding_rule(F.col("host"), F.col("path"), rules)
     by_reputation = F.when(F.col("bad_share_bound") > max_bad_share, BLOCK).otherwise(ALLOW)

@@ -25,7 +25,7 @@ from filingscope.llm.batches import offsets_of, split_words, text_blocks
 from filingscope.llm.gram_counts import PARCELS, GramCounts
 from filingscope.llm.hash_arrays import MappedTable, hash_rows, narrowed, pack_shard
 from filingscope.llm.steps import shuffles_released
-from filingscope.sources.files import mounted_path, read_json, scratch_folder, write_json
+from filingscope.sources.files import glob, mounted_path, read_json, scratch_folder, write_json
 
 SHARD_TEXT_BYTES = 8 << 20
 UNIGRAM_PSEUDO_COUNT = 0.1
@@ -101,8 +101,7 @@ def _write(files: DataFrame, path: str) -> dict[int, dict[str, int]]:
     with shuffles_released(spark):
         as_lines = files.withColumn("content", F.col("content").cast("string"))
         as_lines.write.partitionBy("table", "shard").text(path, compression="none")
-    lines = spark.read.schema("value string, table string, shard int").text(path).where(F.col("table") == "census")
-    census = lines.select(F.from_json("value", _CENSUS).alias("census")).select("census.*")
+    census = spark.read.schema(_CENSUS).json(glob(spark, f"{path}/table=census/*"))
     sums = census.groupBy("length").agg(*[F.sum(name).alias(name) for name in census.columns[1:]])
     return {row.length: row.asDict() for row in sums.collect()}
 

@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import literal
-from filingscope.sources.files import materialize, reads_less_than
+from filingscope.sources.files import materialize, reads_fewer_rows_than
 
 # Fewer rows than this under one key are no burden for a task.
 CROWDED_ROWS = 20_000
 # Searching or copying a filing's text costs far more than a lookup, so a filing is crowded sooner.
-CROWDED_FILING_ROWS = 4_000
+CROWDED_FILING_ROWS = 2_000
 MAX_BUCKETS = 1 << 16
-_BYTES_PER_STORED_ROW = 16
 _SLICES_OF_LEAST_CROWD = 16
 
 
@@ -32,7 +31,7 @@ class HotKeys:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._slices = [1] * min(max(16 * partitions, 256), MAX_BUCKETS)
         crowded_rows = crowded_rows or CROWDED_ROWS
-        if reads_less_than(rows, crowded_rows * _BYTES_PER_STORED_ROW):
+        if reads_fewer_rows_than(rows, crowded_rows):
             return
         census = dict(rows.groupBy(self._bucket()).count().collect())
         fair_share = 4 * sum(census.values()) / len(self._slices)

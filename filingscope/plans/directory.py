@@ -11,7 +11,7 @@ from filingscope.operators.rows import first_per_key, last_per_key
 from filingscope.operators.skew import salted_join
 from filingscope.sources.directory_json import check_downloads, valid_entries
 from filingscope.sources.exports import save_with_quarantine
-from filingscope.sources.files import output_folder, report_folder
+from filingscope.sources.files import materialize, output_folder, report_folder
 from filingscope.stores.batches import UpsertTable
 
 _DOWNLOAD_ORDER = ("fetched_at", "download_id")
@@ -91,9 +91,7 @@ def ticker_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = inputs.requests.groupBy(F.upper("company").alias("ticker")).agg(
         F.count_distinct("request_id").alias("requests")
     )
-    return (
-        typed.join(entries, "ticker", "left_anti")
-        .withColumn("skeleton", skeleton("ticker"))
-        .join(first_per_key(meanings, ["skeleton"], "matched_on"), "skeleton")
-        .select(F.col("ticker").alias("company"), "requests", "suggestion", "matched_on", "alternatives")
+    unknown = materialize(typed.join(entries, "ticker", "left_anti").withColumn("skeleton", skeleton("ticker")))
+    return salted_join(unknown, first_per_key(meanings, ["skeleton"], "matched_on"), ["skeleton"]).select(
+        F.col("ticker").alias("company"), "requests", "suggestion", "matched_on", "alternatives"
     )

@@ -1,6 +1,8 @@
 """Jobs that account for what the hosted models cost and when they were down."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import or_zero, share
@@ -34,26 +36,43 @@ def token_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_outages(
-    spark: SparkSession, data_dir: str, gap_minutes: int = 30, min_failure_share: float = 0.5, min_failed: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    gap_minutes: int = 30,
+    recovery_calls: int = 10,
+    min_failure_share: float = 0.5,
+    min_failed: int = 5,
 ) -> DataFrame:
     """The stretches of time in which most of a model's calls failed, to tell an outage from scattered errors.
 
-    An outage strings together minutes with more than ``min_failure_share`` failures that lie at most ``gap_minutes``
-    apart. Calls are counted by the minute first, so a model's history is small however many calls it had.
+    A stretch runs from one minute with more than ``min_failure_share`` failures to another. It ends once
+    ``gap_minutes`` pass or ``recovery_calls`` succeed before the next such minute. All its calls are counted, and it is
+    an outage only if they too fail at that rate. Calls are counted by the minute first, so a model's history is small.
     """
     calls = Inputs(spark, data_dir).replies.select("reply_id", "model", "replied_at", "error_code").distinct()
     minutes = calls.groupBy("model", F.window("replied_at", "1 minute")["start"].alias("minute")).agg(
         F.count("*").alias("calls"), F.count("error_code").alias("failed")
     )
+    in_time = Window.partitionBy("model").orderBy("minute")
+    counts = {"failed": F.col("failed"), "sound": F.col("calls") - F.col("failed")}
+    totals = {f"{name}_after": F.sum(count).over(in_time) for name, count in counts.items()}
+    totals |= {f"{name}_before": F.sum(count).over(in_time) - count for name, count in counts.items()}
+    mostly_failed = F.col("failed") > min_failure_share * F.col("calls")
+    is_soon = F.col("minute") <= F.lag("minute").over(in_time) + timedelta(minutes=gap_minutes)
+    is_unrecovered = F.col("sound_before") - F.lag("sound_after").over(in_time) < recovery_calls
+    failed, sound = (F.max(f"{name}_after") - F.min(f"{name}_before") for name in counts)
     return (
-        minutes.where(F.col("failed") > min_failure_share * F.col("calls"))
-        .groupBy("model", F.session_window("minute", f"{gap_minutes} minutes"))
+        minutes.withColumns(totals)
+        .where(mostly_failed)
+        .withColumn("begins", F.when(is_soon & is_unrecovered, 0).otherwise(1))
+        .withColumn("stretch", F.sum("begins").over(in_time))
+        .groupBy("model", "stretch")
         .agg(
             F.min("minute").alias("first_minute"),
             F.max("minute").alias("last_minute"),
-            F.sum("calls").alias("calls"),
-            F.sum("failed").alias("failed"),
+            (failed + sound).alias("calls"),
+            failed.alias("failed"),
         )
-        .where(F.col("failed") >= min_failed)
-        .drop("session_window")
+        .where(mostly_failed & (F.col("failed") >= min_failed))
+        .drop("stretch")
     )

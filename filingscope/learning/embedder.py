@@ -1,90 +1,118 @@
-"""An embedding model trained on the corpus itself, by latent semantic analysis (Deerwester et al., 1990)."""
+"""An embedding model trained on the corpus itself, by latent semantic analysis (Deerwester et al., 1990).
 
+Every token is hashed into a fixed feature space. The leading axes of the chunks' feature matrix are found by subspace
+iteration (Halko et al., 2011), each step of which is one pass over all chunks.
+"""
+
+import hashlib
+import zlib
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filingscope.functions.matrices import unit_rows
 from filingscope.inputs import Inputs
-from filingscope.models.embedders import EmbedCall, count_tokens, embed_in_calls, encode_tokens
+from filingscope.models.embedders import EmbedCall, encode_tokens
 from filingscope.operators.chunking import chunk_rows, with_chunks
 from filingscope.operators.moments import principal_axes, sum_over_batches
 from filingscope.plans.indexing import embed_corpus_and_queries
-from filingscope.settings import TARGET_SECTIONS, fingerprint
-from filingscope.sources.files import output_folder, read_json, report_folder, write_json
+from filingscope.sources.files import materialize, output_folder, read_json, report_folder, write_json
+
+_GRID = (256, 256)
+FEATURES = _GRID[0] * _GRID[1]
+_SPARE_AXES = 16
+_PASSES = 3
+
+
+def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and a feature that one of its tokens falls on, text after text."""
+    tokens, text_numbers, token_numbers = encode_tokens(texts)
+    features = np.array([zlib.crc32(token.encode()) % FEATURES if token else -1 for token in tokens])[token_numbers]
+    pairs = np.sort((text_numbers.astype(np.int64) * FEATURES + features)[features >= 0])
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], FEATURES)
 
 
-def _presence(vocabulary: list[str]) -> EmbedCall:
-    """A function that marks which words of the vocabulary each text holds."""
-    slots = {word: slot for slot, word in enumerate(vocabulary)}
-    return lambda texts: count_tokens(texts, lambda token: slots.get(token, -1), len(slots)) > 0
+def _gather(targets: np.ndarray, sources: np.ndarray, matrix: np.ndarray, count: int) -> np.ndarray:
+    """The product of a sparse matrix of ones, given by the places of those, and a dense one."""
+    return np.stack([np.bincount(targets, column[sources], count) for column in np.asfortranarray(matrix).T], axis=1)
 
 
 @dataclass(frozen=True)
 class CorpusEmbedder:
-    """Embeds a text as the sum of its distinct words' vectors, at unit length. Usable wherever an embedder is."""
+    """Embeds a text as the sum of its features' vectors, at unit length. Usable wherever an embedder is."""
 
-    vocabulary: list[str]
-    word_vectors: list[list[float]]
-    dimensions: int
+    features: np.ndarray
+    vectors: np.ndarray
 
     @property
     def name(self) -> str:
-        return f"corpus-{fingerprint(self)}"
+        return f"corpus-{hashlib.sha256(self.features.tobytes() + self.vectors.tobytes()).hexdigest()[:16]}"
 
     def open(self) -> EmbedCall:
-        present, word_vectors = _presence(self.vocabulary), np.array(self.word_vectors).reshape(-1, self.dimensions)
-        return lambda texts: unit_rows(present(texts) @ word_vectors)
+        table = np.zeros((FEATURES, self.vectors.shape[1]), np.float32, order="F")
+        table[self.features] = self.vectors
+        return lambda texts: unit_rows(_gather(*_features(texts), table, len(texts)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        write_json(spark, path, asdict(self))
+        write_json(spark, path, {"features": self.features.tolist(), "axes": self.vectors.T.tolist()})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CorpusEmbedder":
-        return cls(**read_json(spark, path))
+        stored = read_json(spark, path)
+        return cls(np.array(stored["features"], np.int64), np.array(stored["axes"], np.float32).T)
+
+
+def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, features = _features(batch["text"].to_pylist())
+        bounds = np.searchsorted(texts, np.arange(len(batch) + 1))
+        yield pa.record_batch({"features": pa.ListArray.from_arrays(bounds, features.astype(np.int32))})
+
 
+def _times_cooccurrence(chunks: DataFrame, seen: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """The counts of chunks that hold each two ``seen`` features, times a matrix, without ever forming those counts."""
+    shared = chunks.sparkSession.sparkContext.broadcast(np.asfortranarray(matrix))
+    row_of = np.searchsorted(seen, np.arange(FEATURES))
 
-def _commonest_words(filings: DataFrame, count: int) -> list[str]:
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for section in batch.columns:
-                words, _, occurrences = encode_tokens(section.drop_null().to_pylist())
-                yield pa.record_batch([pa.array(words, pa.string()), np.bincount(occurrences)], names=["word", "uses"])
+    def product(batch: pa.RecordBatch) -> np.ndarray:
+        lists = batch["features"]
+        texts, rows = lists.value_parent_indices().to_numpy(), row_of[lists.flatten().to_numpy()]
+        return _gather(rows, texts, _gather(texts, rows, shared.value, len(batch)), len(shared.value))
 
-    words = filings.select(*TARGET_SECTIONS).mapInArrow(tally, "word string, uses bigint")
-    totals = words.where(F.col("word").rlike("^[a-z]")).groupBy("word").agg(F.sum("uses").alias("uses"))
-    return [row.word for row in totals.orderBy(F.desc("uses"), "word").take(count)]
+    return sum_over_batches(chunks, product, matrix.shape)
 
 
-def train_embedder(filings: DataFrame, dimensions: int = 64, max_words: int = 1024) -> CorpusEmbedder:
-    """Learn word vectors from all text in two passes: one counts the words, one counts which share a chunk."""
-    vocabulary, texts = _commonest_words(filings, max_words), chunk_rows(with_chunks(filings), "text")
-    if not vocabulary:
-        return CorpusEmbedder([], [], dimensions)
+def train_embedder(filings: DataFrame, dimensions: int = 64, seed: int = 0) -> CorpusEmbedder:
+    """Learn a vector for every feature that any chunk holds, weighted by the feature's rarity."""
+    texts = chunk_rows(with_chunks(filings), "text").select("text")
+    chunks = materialize(texts.mapInArrow(_list_features, "features array<int>"))
 
-    def together(batch: pa.RecordBatch) -> np.ndarray:
-        words = embed_in_calls(_presence(vocabulary), batch["text"].to_pylist())
-        present = np.column_stack([np.ones(len(batch), np.float32), words])
-        return present.T @ present
+    def tally(batch: pa.RecordBatch) -> np.ndarray:
+        return np.bincount(batch["features"].flatten().to_numpy(), minlength=FEATURES).reshape(_GRID)
 
-    counts = sum_over_batches(texts.select("text"), together, (len(vocabulary) + 1,) * 2)
-    total, with_word, with_both = counts[0, 0], counts[0, 1:], counts[1:, 1:]
-    rarity = np.log((2 + total) / (1 + with_word))
-    scatter = with_both - np.outer(with_word, with_word) / max(total, 1)
-    axes = principal_axes(scatter * np.outer(rarity, rarity), dimensions)
-    word_vectors = np.pad(axes * rarity[:, None], [(0, 0), (0, dimensions - axes.shape[1])])
-    return CorpusEmbedder(vocabulary, word_vectors.round(6).tolist(), dimensions)
+    total, holders = chunks.count(), sum_over_batches(chunks, tally, _GRID).ravel()
+    seen = np.flatnonzero(holders)
+    if not len(seen):
+        return CorpusEmbedder(seen, np.zeros((0, dimensions), np.float32))
+    holders = holders[seen, None]
+    rarity = np.log((2 + total) / (1 + holders))
+    image = np.random.default_rng(seed).normal(size=(len(seen), dimensions + _SPARE_AXES))
+    for _ in range(_PASSES):
+        basis = np.linalg.qr(image)[0]
+        weighted = rarity * basis
+        image = rarity * (_times_cooccurrence(chunks, seen, weighted) - holders @ (holders.T @ weighted) / total)
+    axes = basis @ principal_axes(basis.T @ image, dimensions)
+    return CorpusEmbedder(seen, np.pad(rarity * axes, [(0, 0), (0, dimensions - axes.shape[1])]).astype(np.float32))
 
 
 def trained_embedder(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, dimensions: int = 64, max_words: int = 1024
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dimensions: int = 64, seed: int = 0
 ) -> DataFrame:
     """Train and store an embedder on the filings' own chunks, and embed all chunks and queries with it."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    embedder = train_embedder(inputs.corpus, dimensions, max_words)
+    embedder = train_embedder(inputs.corpus, dimensions, seed)
     embedder.save(spark, f"{report_folder(folder, 'embedder')}/model.json")
     return embed_corpus_and_queries(inputs, folder, embedder)

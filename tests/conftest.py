@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -39,4 +41,4 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), variable_catalog=odd_tables()["variable_catalog"])
+    return write_tables(tmp_path_factory.mktemp("empty"))

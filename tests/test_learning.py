@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from filingscope.inputs import Inputs
 from filingscope.learning.classifier import with_probability
 from filingscope.learning.confidence import learned_value_confidence, value_features
-from filingscope.learning.embedder import CorpusEmbedder, trained_embedder
+from filingscope.learning.embedder import CorpusEmbedder, train_embedder, trained_embedder
 from filingscope.learning.figures import learned_extractor, read_figures
 from filingscope.learning.reranker import learned_reranker
 from filingscope.models.embedders import HashingEmbedder
 from filingscope.sources.schemas import INPUT_TABLES
-from tests.helpers import assert_same_rows, by_sql, read_table, tuples, write_tables
+from tests.helpers import assert_same_rows, by_sql, frame, read_table, tuples, write_tables
 
 
 def area_under_curve(scores, labels) -> float:
@@ -150,6 +150,14 @@ def test_the_trained_embedder_ranks_labelled_chunks_higher_than_hashing(spark, s
     assert quality(trained) > quality(HashingEmbedder()) + 0.1
 
 
+def test_even_the_rarest_word_and_a_number_move_a_vector(spark):
+    texts = [" ".join(f"w{(7 * n + k) % 1500}" for k in range(90)) for n in range(400)]
+    texts[0] += " rarity 1999"
+    embed = train_embedder(frame(spark, "filing_id bigint, section_1 string", enumerate(texts))).open()
+    plain, *others = embed(["w1 w2", "w1 w2 rarity", "w1 w2 1999"])
+    assert all(np.linalg.norm(other - plain) > 0.001 for other in others)
+
+
 def test_the_embedder_trains_on_a_vocabulary_smaller_than_its_width(spark, odd_dir):
     rows = trained_embedder(spark, odd_dir).collect()
     assert len(rows) == len(by_sql(odd_dir, "chunk_filings")) + 6
@@ -169,4 +177,4 @@ def test_training_works_in_a_session_that_has_observed_metrics(spark, odd_dir):
 
 @pytest.mark.parametrize("job", [learned_reranker, learned_value_confidence, learned_extractor, trained_embedder])
 def test_training_on_nothing_is_no_error(spark, empty_dir, job):
-    assert job(spark, empty_dir).count() == (6 if job is trained_embedder else 0)
+    assert job(spark, empty_dir).isEmpty()

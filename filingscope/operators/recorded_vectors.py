@@ -7,15 +7,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingscope.functions.columns import literal, or_zero
-from filingscope.functions.matrices import to_matrix, to_vectors, unit_rows
+from filingscope.functions.columns import let, literal, or_zero
+from filingscope.functions.matrices import to_vectors, unit_rows
 from filingscope.functions.vectors import is_usable, rank_score
 from filingscope.operators.retrieval import PAIR, hit_rows
-from filingscope.operators.rows import top_per_key
+from filingscope.operators.rows import last_per_key, top_per_key
 from filingscope.settings import RECORDED_DIMENSIONS, Variable, check_top_k
+from filingscope.sources.files import materialize
 
 SLOT = ["filing_id", "input_pos"]
 FUSION_OFFSET = 60
+_FUSED_DECIMALS = 12
+# A row holds under 2 GiB and a chunk begins at most every 900 bytes, so no chunk has a later position than this.
+_MOST_CHUNKS = 2_400_000
 
 
 def current_vectors(vectors: DataFrame) -> DataFrame:
@@ -40,31 +44,84 @@ def recorded_queries(variables: Sequence[Variable]) -> tuple[list[str], np.ndarr
 
 
 def cosines(vector: Column | str, unit_queries: np.ndarray) -> Column:
-    """The vector's cosine to each of a few queries, by one matrix product per batch."""
+    """The vector's cosine to each of a few queries, by one matrix product per batch; null for a null vector."""
 
     def score(vectors: pa.Array) -> pa.Array:
-        return to_vectors(unit_rows(to_matrix(vectors)) @ unit_queries.T)
+        present = vectors.is_valid().to_numpy(zero_copy_only=False)
+        matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(-1, unit_queries.shape[1])
+        return to_vectors(unit_rows(matrix) @ unit_queries.T).take(pa.array(np.cumsum(present) - 1, mask=~present))
 
     return F.arrow_udf(score, "array<double>").asNondeterministic()(vector)
 
 
+def live_scores(vectors: DataFrame, variables: Sequence[Variable]) -> DataFrame:
+    """``vector_id`` and the ``scores`` for the ``recorded_queries``, for each of the ``live_vectors``.
+
+    Every vector is scored where it is read, so only scores are shuffled.
+    """
+    scores = cosines(F.when(is_usable("embedding"), F.col("embedding")), recorded_queries(variables)[1])
+    newest = last_per_key(vectors.select(*SLOT, "vector_id", scores.alias("scores")), SLOT, "vector_id")
+    return newest.where(F.isnotnull("scores"))
+
+
+def _score_for_variable(scores: Column | str, variables: Sequence[Variable]) -> Column:
+    places = {name: place for place, name in enumerate(recorded_queries(variables)[0])}
+    return F.get(scores, literal(places, "map<string, int>")[F.col("variable")])
+
+
 def with_recorded_rank(members: DataFrame, vectors: DataFrame, variables: Sequence[Variable]) -> DataFrame:
     """Adds ``vector_id, stored_score, stored_rank`` to pool members; null where a vector is missing or broken.
 
-    Vectors are reduced to their scores before the join, and only positions that have a chunk reach the ranking.
+    Only positions that have a chunk reach the ranking.
     """
-    names, queries = recorded_queries(variables)
-    scores = live_vectors(vectors).select(*SLOT, "vector_id", cosines("embedding", queries).alias("scores"))
-    query_pos = literal({name: pos for pos, name in enumerate(names)}, "map<string, int>")[F.col("variable")]
     best_first = Window.partitionBy(*PAIR).orderBy(rank_score("stored_score").desc(), F.desc("input_pos"))
     return (
-        members.join(scores, SLOT, "left")
-        .withColumn("stored_score", F.get("scores", query_pos))
+        members.join(live_scores(vectors, variables), SLOT, "left")
+        .withColumn("stored_score", _score_for_variable("scores", variables))
         .drop("scores")
         .withColumn("stored_rank", F.when(F.isnotnull("stored_score"), F.row_number().over(best_first)))
     )
 
 
+def with_recorded_scores(filings: DataFrame, vectors: DataFrame, variables: Sequence[Variable]) -> DataFrame:
+    """Adds ``recorded``, a map from position to ``live_scores``, for jobs that need the ranked chunks' text."""
+    scores = live_scores(vectors.where(F.col("input_pos").between(0, _MOST_CHUNKS)), variables)
+    by_position = F.map_from_entries(F.collect_list(F.struct("input_pos", "scores"))).alias("recorded")
+    wanted = scores.join(filings.select("filing_id"), "filing_id", "left_semi")
+    return filings.join(materialize(wanted.groupBy("filing_id").agg(by_position)), "filing_id", "left")
+
+
+def _by_recorded_score(variables: Sequence[Variable]) -> Column:
+    """A ranking's pool in the order of its ``recorded`` scores, members without one last, with their former rank."""
+
+    def rescored(hit: Column, earlier: Column) -> Column:
+        def entry(score: Column) -> Column:
+            return hit.withField("order", rank_score(score)).withField("score", score).withField("former", earlier + 1)
+
+        return let(_score_for_variable(F.col("recorded")[hit["input_pos"]], variables), entry)
+
+    return F.sort_array(F.transform("ranked", rescored), asc=False)
+
+
+def recorded_hits(variables: Sequence[Variable], top_k: int) -> Column:
+    """The best members of a ranking's pool by their ``recorded`` scores."""
+    return F.filter(F.slice(_by_recorded_score(variables), 1, check_top_k(top_k)), lambda hit: hit["score"].isNotNull())
+
+
+def _fused(offline_rank: Column, stored_rank: Column) -> Column:
+    return 1 / (FUSION_OFFSET + offline_rank) + or_zero(1 / (FUSION_OFFSET + stored_rank))
+
+
+def hybrid_hits(variables: Sequence[Variable], top_k: int) -> Column:
+    """What ``fused_hits`` picks, inside the row of a ranking that has ``recorded`` scores."""
+
+    def fuse(hit: Column, earlier: Column) -> Column:
+        score = _fused(hit["former"], F.when(hit["score"].isNotNull(), earlier + 1))
+        return hit.withField("order", F.round(score, _FUSED_DECIMALS)).withField("score", score)
+
+    return F.slice(F.sort_array(F.transform(_by_recorded_score(variables), fuse), asc=False), 1, check_top_k(top_k))
+
+
 def both_ranks(rankings: DataFrame, vectors: DataFrame, variables: Sequence[Variable]) -> DataFrame:
     """One row per pool member with its ``offline_rank`` and ``stored_rank``."""
     members = hit_rows(rankings, "ranked").withColumnRenamed("rank", "offline_rank")
@@ -73,6 +130,6 @@ def both_ranks(rankings: DataFrame, vectors: DataFrame, variables: Sequence[Vari
 
 def fused_hits(ranks: DataFrame, top_k: int) -> DataFrame:
     """The best rows of ``both_ranks`` by reciprocal rank fusion (Cormack et al., 2009), with ``fused`` and ``rank``."""
-    fused = 1 / (FUSION_OFFSET + F.col("offline_rank")) + or_zero(1 / (FUSION_OFFSET + F.col("stored_rank")))
-    order = F.round("fused", 12).desc(), F.desc("input_pos")
+    fused = _fused(F.col("offline_rank"), F.col("stored_rank"))
+    order = F.round("fused", _FUSED_DECIMALS).desc(), F.desc("input_pos")
     return top_per_key(ranks.withColumn("fused", fused), PAIR, check_top_k(top_k), *order)

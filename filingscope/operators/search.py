@@ -1,200 +1,110 @@
-"""Nearest-neighbour search by cosine across the whole corpus: exact for a few queries, by cells for many."""
+"""Exact nearest-neighbour search by cosine: of a few queries in a whole table, and of many in the cells they name."""
 
-import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import literal
-from filingscope.functions.matrices import to_matrix, to_vectors, unit_rows
+from filingscope.functions.matrices import to_matrix, unit_rows
 from filingscope.functions.vectors import SCORE_DECIMALS
-from filingscope.operators.clustering import seed_centres
-from filingscope.operators.moments import sample_rows
 from filingscope.operators.rows import top_per_key
-from filingscope.sources.files import materialize, read_json, save, write_json
 
-MAX_CELLS = 2048
-MIN_CELL_ROWS = 128
-SAMPLE_PER_CELL = 24
 TILE_ROWS = 16_384
-CALIBRATION_QUERIES = 256
-_QUERIES_PER_PRODUCT = 256
+PAIRS = "query_id bigint, id bigint, cell bigint, score double"
+_PAIRS_ARROW = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "cell": pa.int64(), "score": pa.float64()})
+_QUERIES_AT_ONCE = 512
+_CENSUS_BUCKETS = 4096
 
-_PAIRS = "query_id bigint, id bigint, cell int, score double"
-_PAIRS_ARROW = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "cell": pa.int32(), "score": pa.float64()})
 
-
-def shortlist(vectors: DataFrame, unit_queries: np.ndarray, k: int, within: str | None = None) -> DataFrame:
+def shortlist(scored: DataFrame, k: int, within: str | None = None) -> DataFrame:
     """The rows that can be among a query's ``k`` best, overall or ``within`` a column, with ``query`` and ``score``.
 
-    Every ``embedding`` is scored against every query. A row is left out only when ``k`` rows of its own batch beat it
-    by more than rounding can undo, so ranking the shortlist gives the exact answer, ties included.
+    ``scores`` holds a row's score for every query. A row is left out only when ``k`` rows of its own batch beat it by
+    more than rounding can undo, so ranking the shortlist gives the exact answer, ties included.
     """
     margin = 2 * 10.0**-SCORE_DECIMALS
 
     def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = unit_rows(to_matrix(batch["embedding"])) @ unit_queries.T
+            scores, others = to_matrix(batch["scores"]), batch.drop_columns("scores")
             groups = batch[within].to_numpy() if within else np.zeros(len(batch))
             bar = np.empty_like(scores)
             for group in np.unique(groups):
                 rivals = scores[groups == group]
                 bar[groups == group] = np.sort(rivals, axis=0)[max(len(rivals) - k, 0)]
             rows, queries = np.nonzero(scores >= bar - margin)
-            columns = [*batch.take(rows).columns, queries, scores[rows, queries]]
-            yield pa.record_batch(columns, names=[*batch.column_names, "query", "score"])
-
-    return vectors.mapInArrow(keep_best, f"{vectors.schema.toNullable().toDDL()}, query bigint, score double")
+            columns = [*others.take(rows).columns, queries, scores[rows, queries]]
+            yield pa.record_batch(columns, names=[*others.column_names, "query", "score"])
 
+    others = scored.drop("scores").schema.toNullable().toDDL()
+    return scored.mapInArrow(keep_best, f"{others}, query bigint, score double")
 
-def search_points(
-    rows: DataFrame, id_column: str, vector: str, scope: str | None = None, owner: str | None = None
-) -> DataFrame:
-    """Rows in the form that ``CellIndex`` takes. A query matches only its own ``scope``, never its own ``owner``."""
-    columns = {"id": F.col(id_column), "vector": F.col(vector), "scope": F.col(scope) if scope else F.lit(0)}
-    if owner:
-        columns["owner"] = F.xxhash64(owner)
-    return rows.select(*[column.alias(name) for name, column in columns.items()])
 
+def _rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
-def _without_spare_copies(points: DataFrame, depth: int) -> DataFrame:
-    """As many copies of each vector as a search can return. Copies score alike, so no query's scores change."""
-    digest = {"digest_a": F.xxhash64("scope", "vector"), "digest_b": F.hash("scope", "vector")}
-    copies = points.withColumns(digest)
-    if "owner" in points.columns:
-        # With no more than this from each owner, twice as many leave enough when one owner's are barred.
-        copies, depth = top_per_key(copies, [*digest, "owner"], depth, "id"), 2 * depth
-    return top_per_key(copies, list(digest), depth, "id").select(*points.columns)
 
-
-def _best_pairs(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` best members of its own scope and of another owner."""
+def best_pairs(queries: pa.Table, members: pa.Table, k: int, cell: str = "cell") -> pa.Table:
+    """Each query's ``k`` best among the members that lie in its ``cells`` and do not have its ``owner``."""
+    found = [_PAIRS_ARROW.empty_table()]
     if not len(queries) or not len(members):
-        return _PAIRS_ARROW.empty_table()
-    points, k, found = unit_rows(to_matrix(members["vector"])), min(k, len(members)), []
-    for part in queries.combine_chunks().to_batches(_QUERIES_PER_PRODUCT):
-        allowed = part["scope"].to_numpy()[:, None] == members["scope"].to_numpy()
-        if "owner" in part.column_names:
-            allowed &= part["owner"].to_numpy()[:, None] != members["owner"].to_numpy()
-        scores = np.where(allowed, unit_rows(to_matrix(part["vector"])) @ points.T, -np.inf)
-        best = np.repeat(np.arange(len(part)), k), np.argpartition(scores, -k, axis=1)[:, -k:].ravel()
-        pairs = [part["id"].take(best[0]), members["id"].take(best[1]), members["cell"].take(best[1]), scores[best]]
-        found.append(pa.table(pairs, schema=_PAIRS_ARROW).filter(allowed[best]))
+        return found[0]
+    members, k = members.sort_by("id"), min(k, len(members))
+    points, owners = unit_rows(to_matrix(members["vector"])), members["owner"].fill_null(0).to_numpy()
+    in_cell = _rows_by_value(members[cell].to_numpy())
+    for part in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
+        vectors, barred = unit_rows(to_matrix(part["vector"])), part["owner"].fill_null(1).to_numpy()
+        best_scores, best_rows = np.full((len(part), k), -np.inf), np.zeros((len(part), k), np.int64)
+        askers = part["cells"].value_parent_indices().to_numpy()
+        for name, probes in _rows_by_value(part["cells"].flatten().to_numpy()).items():
+            if name in in_cell:
+                asking, rows = askers[probes], in_cell[name]
+                scores = np.where(barred[asking, None] != owners[rows], vectors[asking] @ points[rows].T, -np.inf)
+                rivals = np.hstack([best_rows[asking], np.broadcast_to(rows, scores.shape)])
+                scores = np.hstack([best_scores[asking], scores])
+                top = np.arange(len(asking))[:, None], np.argpartition(scores, -k, axis=1)[:, -k:]
+                best_scores[asking], best_rows[asking] = scores[top], rivals[top]
+        hit = np.nonzero(np.isfinite(best_scores))
+        columns = [part["id"].take(hit[0]), *members.select(["id", "cell"]).take(best_rows[hit]), best_scores[hit]]
+        found.append(pa.table(columns, schema=_PAIRS_ARROW))
     return pa.concat_tables(found)
 
 
-def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+def ranked_pairs(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_key(pairs, ["query_id"], k, F.desc("score"), "id")
 
 
-def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    closeness = vectors @ centres.T
-    cells = closeness.argmax(axis=1)[:, None] if count == 1 else np.argsort(-closeness, axis=1)[:, :count]
-    return cells.astype(np.int32)
-
+def _pieces(sides: list[DataFrame]) -> list[Column]:
+    """For each side, into how many pieces a row's block must be cut. The census has a fixed size."""
+    bucket = F.pmod(F.xxhash64("block"), F.lit(_CENSUS_BUCKETS)).cast("int")
+    first, second = (rows.select("block", F.lit(number).alias("side")) for number, rows in enumerate(sides))
+    crowded = first.union(second).groupBy("side", "block").count().where(F.col("count") > TILE_ROWS)
+    pieces = [[1] * _CENSUS_BUCKETS for _ in sides]
+    for side, number, rows in crowded.groupBy("side", bucket).max("count").collect():
+        pieces[side][number] = -(-rows // TILE_ROWS)
+    return [literal(counts, "array<int>")[bucket] for counts in pieces]
 
-def _in_cells(points: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Each row once for each of its ``count`` nearest cells."""
-    if len(centres) < 2:
-        return points.withColumn("cell", F.lit(0))
 
-    def nearest(vectors: pa.Array) -> pa.Array:
-        return to_vectors(_nearest_cells(to_matrix(vectors), centres, count))
+def search_cells(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The ranked ``best_pairs`` of two stored tables. A probe names the ``cells`` of one ``block`` for one query.
 
-    return points.withColumn("cell", F.explode_outer(F.arrow_udf(nearest, "array<int>")("vector")))
-
-
-class CellIndex:
-    """A stored inverted-file index (Jégou et al., 2011): a query is compared only with the vectors of nearby cells.
-
-    How many cells to probe is not assumed but measured, by an exact search for a sample of the queries. A crowded cell
-    is cut into tiles on both sides, so no task holds much more than ``TILE_ROWS`` vectors or queries at a time.
+    A query travels once per block, however many of its cells it names. A crowded block is cut into tiles on both
+    sides, so no task holds much more than ``TILE_ROWS`` members or queries at a time.
     """
-
-    def __init__(self, spark: SparkSession, path: str):
-        about = read_json(spark, f"{path}/index.json")
-        self.depth, self.size, self.centres = about["depth"], about["size"], np.array(about["centres"])
-        self.cells = max(len(self.centres), 1)
-        self.members = spark.read.schema(about["schema"]).parquet(f"{path}/members")
-
-    @classmethod
-    def build(cls, points: DataFrame, path: str, depth: int, seed: int = 0) -> "CellIndex":
-        """Index ``search_points`` for searches of up to ``depth`` hits."""
-        points = materialize(_without_spare_copies(points, depth))
-        size = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-        cells, centres = min(math.isqrt(size), size // MIN_CELL_ROWS, MAX_CELLS), np.zeros((0, 0))
-        if cells > 1:
-            sample = sample_rows(points, "id", SAMPLE_PER_CELL * cells, seed)
-            centres = unit_rows(seed_centres(unit_rows(to_matrix(sample["vector"])), cells, seed))
-        members = save(_in_cells(points, centres, 1), f"{path}/members")
-        about = {"depth": depth, "size": size, "schema": members.schema.toDDL(), "centres": centres.tolist()}
-        write_json(points.sparkSession, f"{path}/index.json", about)
-        return cls(points.sparkSession, path)
-
-    def search(self, queries: DataFrame, k: int, recall: float = 0.96) -> DataFrame:
-        """``query_id, rank, id, score``: ``k`` hits with their true cosine for each of stored ``search_points``.
-
-        About the share ``recall`` of the hits are among their query's true ``k`` best. Queries that come up short are
-        searched again in more cells, and at last in all, so they get fewer than ``k`` only if there are no more.
-        """
-        if k > self.depth:
-            raise ValueError(f"the index was built for at most {self.depth} hits per query")
-        probes, settled = self.probes_for(queries, k, recall), []
-        shards, waiting = self._pieces(self.members, self.size), queries.count()
-        while True:
-            probing = _in_cells(queries, self.centres, probes)
-            hits = _ranked(self._tile_pairs(probing, self._pieces(probing, waiting), shards, k), k)
-            if probes >= self.cells:
-                break
-            hits = materialize(hits)
-            full = hits.where(F.col("rank") == k).select("query_id")
-            queries = queries.join(full.toDF("id"), "id", "left_anti")
-            waiting = queries.count()
-            if not waiting:
-                break
-            settled.append(hits.join(full, "query_id"))
-            probes = self.cells if waiting <= CALIBRATION_QUERIES else min(4 * probes, self.cells)
-        return reduce(DataFrame.unionByName, settled, hits).select("query_id", "rank", "id", "score")
-
-    def probes_for(self, queries: DataFrame, k: int, recall: float) -> int:
-        """The number of nearest cells that holds the share ``recall`` of the true hits of sampled queries."""
-        sample = sample_rows(queries, "id", CALIBRATION_QUERIES, seed=1) if self.cells > 1 else []
-        if not len(sample):
-            return self.cells
-
-        def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _best_pairs(sample, pa.table(batch), k).to_batches()
-
-        truth = _ranked(self.members.mapInArrow(exact, _PAIRS), k).collect()
-        turns = _nearest_cells(to_matrix(sample["vector"]), self.centres, self.cells).argsort(axis=1)
-        turn_of = dict(zip(sample["id"].to_pylist(), turns))
-        needed = [turn_of[hit.query_id][hit.cell] + 1 for hit in truth]
-        return int(np.quantile(needed, recall, method="higher")) if needed else self.cells
-
-    def _pieces(self, in_cells: DataFrame, size: int) -> Column:
-        """Into how many pieces a row's cell must be cut, in a table with at most ``size`` rows per cell."""
-        pieces = [1] * self.cells
-        if size > TILE_ROWS:
-            for cell, rows in in_cells.groupBy("scope", "cell").count().groupBy("cell").max("count").collect():
-                pieces[cell] = math.ceil(rows / TILE_ROWS)
-        return literal(pieces, "array<int>")[F.col("cell")]
-
-    def _tile_pairs(self, probing: DataFrame, blocks: Column, shards: Column, k: int) -> DataFrame:
-        """The best pairs of every tile: one block of a cell's queries against one shard of its members."""
-        tile = "scope", "cell", "shard", "block"
-        # Scoring outweighs the bytes shuffled, so the number of tasks is fixed rather than adapted to their size.
-        tasks = max(probing.sparkSession.sparkContext.defaultParallelism, len(self.members.inputFiles()))
-
-        def tiled(points: DataFrame, own: str, own_pieces: Column, other: str, other_pieces: Column) -> GroupedData:
-            placed = points.withColumn(own, F.pmod(F.xxhash64("id"), own_pieces).cast("int"))
-            repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_pieces - 1)))
-            return repeated.repartition(tasks, *tile).groupBy(*tile)
-
-        queries = tiled(probing, "block", blocks, "shard", shards)
-        members = tiled(self.members, "shard", shards, "block", blocks)
-        return queries.cogroup(members).applyInArrow(lambda left, right: _best_pairs(left, right, k), _PAIRS)
+    tile, (batches, shards) = ("block", "batch", "shard"), _pieces([probes, members])
+    # Scoring outweighs the bytes shuffled, so the number of tasks is fixed rather than adapted to their size.
+    files = max(len(members.inputFiles()), len(probes.inputFiles()))
+    tasks = max(probes.sparkSession.sparkContext.defaultParallelism, files)
+
+    def tiled(rows: DataFrame, own: str, own_pieces: Column, other: str, other_pieces: Column) -> GroupedData:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), own_pieces).cast("int"))
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_pieces - 1)))
+        return repeated.repartition(tasks, *tile).groupBy(*tile)
+
+    both = tiled(probes, "batch", batches, "shard", shards).cogroup(tiled(members, "shard", shards, "batch", batches))
+    return ranked_pairs(both.applyInArrow(lambda left, right: best_pairs(left, right, k), PAIRS), k)

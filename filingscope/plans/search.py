@@ -11,11 +11,12 @@ from filingscope.functions.identifiers import filer_of
 from filingscope.functions.matrices import to_matrix, to_vectors, unit_rows
 from filingscope.functions.vectors import has_direction, is_usable, mean_vector, rank_score
 from filingscope.inputs import Inputs
+from filingscope.operators.cell_index import CellIndex, search_points
 from filingscope.operators.clustering import cluster_of, k_means
 from filingscope.operators.moments import principal_axes, sum_over_batches
-from filingscope.operators.recorded_vectors import live_vectors, recorded_queries
+from filingscope.operators.recorded_vectors import cosines, live_scores, live_vectors, recorded_queries
 from filingscope.operators.rows import top_per_key
-from filingscope.operators.search import CellIndex, search_points, shortlist
+from filingscope.operators.search import shortlist
 from filingscope.operators.skew import HotKeys
 from filingscope.settings import DEEP_TOP_K, RECORDED_DIMENSIONS, check_top_k
 from filingscope.sources.files import materialize, output_folder, report_folder, write_json
@@ -24,11 +25,11 @@ from filingscope.sources.files import materialize, output_folder, report_folder,
 def corpus_search(spark: SparkSession, data_dir: str, top_k: int = DEEP_TOP_K) -> DataFrame:
     """For each variable and year, the closest passages across all filings, exactly."""
     inputs = Inputs(spark, data_dir)
-    names, queries = recorded_queries(inputs.variables)
+    names, _ = recorded_queries(inputs.variables)
     years = inputs.filings.select("filing_id", "year")
-    dated = HotKeys(inputs.vectors, ["filing_id"]).join(live_vectors(inputs.vectors), years)
+    dated = HotKeys(inputs.vectors, ["filing_id"]).join(live_scores(inputs.vectors, inputs.variables), years)
     order = rank_score("score").desc(), F.desc("filing_id"), F.desc("input_pos")
-    hits = top_per_key(shortlist(dated, queries, check_top_k(top_k), within="year"), ["query", "year"], top_k, *order)
+    hits = top_per_key(shortlist(dated, check_top_k(top_k), within="year"), ["query", "year"], top_k, *order)
     variable = literal(names, "array<string>")[F.col("query")]
     return hits.select(variable.alias("variable"), "year", "rank", "filing_id", "input_pos", "score")
 
@@ -50,7 +51,7 @@ def query_refinement(
     candidates = _stored_live_vectors(inputs).where(has_direction("embedding"))
 
     def search(queries: np.ndarray) -> DataFrame:
-        best = shortlist(candidates, unit_rows(queries), check_top_k(top_k))
+        best = shortlist(candidates.withColumn("scores", cosines("embedding", unit_rows(queries))), check_top_k(top_k))
         return top_per_key(best, ["query"], top_k, rank_score("score").desc(), F.desc("vector_id"))
 
     refined = first.copy()
@@ -78,11 +79,10 @@ def approx_question_search(
     if index_path:
         index = CellIndex(spark, index_path)
     else:
-        passages = search_points(live_vectors(inputs.vectors), "vector_id", "embedding")
-        path = report_folder(output_folder(spark, out_dir), "passage_index")
-        index = CellIndex.build(passages, path, check_top_k(top_k))
+        passages = search_points(_stored_live_vectors(inputs), "vector_id", "embedding")
+        index = CellIndex.build(passages, report_folder(output_folder(spark, out_dir), "passage_index"))
     questions = inputs.questions.where(is_usable("query_embedding") & has_direction("query_embedding"))
-    hits = index.search(search_points(questions, "question_id", "query_embedding"), top_k)
+    hits = index.search(search_points(questions, "question_id", "query_embedding"), check_top_k(top_k))
     return hits.toDF("question_id", "rank", "vector_id", "score")
 
 
@@ -93,7 +93,7 @@ def approx_peer_filings(spark: SparkSession, data_dir: str, out_dir: str | None
     profiles = live_vectors(inputs.vectors).groupBy("filing_id").agg(mean_vector("embedding").alias("profile"))
     profiles = profiles.where(has_direction("profile")).join(filers, "filing_id")
     points = materialize(search_points(profiles, "filing_id", "profile", scope="year", owner="filer"))
-    hits = CellIndex.build(points, path, check_top_k(peers)).search(points, peers)
+    hits = CellIndex.build(points, path).search(points, check_top_k(peers))
     return hits.toDF("filing_id", "rank", "peer_id", "score")
 
 

@@ -6,8 +6,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from filingscope.operators import search
-from filingscope.operators.search import CellIndex, search_points
+from filingscope.operators import cell_index, search
+from filingscope.operators.cell_index import CellIndex, search_points
 from filingscope.plans.search import (
     approx_peer_filings,
     approx_question_search,
@@ -75,7 +75,8 @@ def test_peers_are_filings_of_the_same_year_and_another_filer(spark, request, ta
 
 
 def test_the_index_prunes_yet_survives_copies_a_dominant_owner_and_a_lonely_scope(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(search, "TILE_ROWS", 60)
+    monkeypatch.setattr(search, "TILE_ROWS", 100)
+    monkeypatch.setattr(cell_index, "MAX_BRANCHING", 16)
     random = np.random.default_rng(0)
     topics = random.normal(size=(12, 16))
     rows = [(n, 1, f"owner{n % 90}", topics[n % 12] + random.normal(size=16) / 4) for n in range(1200)]
@@ -85,13 +86,30 @@ def test_the_index_prunes_yet_survives_copies_a_dominant_owner_and_a_lonely_scop
     rows = [(*row[:3], row[3].astype(np.float32)) for row in rows]
     table = frame(spark, "id bigint, year int, filer string, v array<float>", rows)
     points = search_points(table, "id", "v", scope="year", owner="filer")
-    CellIndex.build(points, str(tmp_path), depth=5)
+    CellIndex.build(points, str(tmp_path))
     index, scores = CellIndex(spark, str(tmp_path)), unit([row[3] for row in rows]) @ unit([row[3] for row in rows]).T
     true_scores = {a[0]: {b[0]: scores[a[0], b[0]] for b in rows if a[1] == b[1] and a[2] != b[2]} for a in rows}
-    assert index.probes_for(points, 5, 0.96) <= index.cells / 2
+    assert index.beam_for(points, 5, 0.96) <= index.cells / 2
     assert recall_of(index.search(points, 5), true_scores, 5) >= 0.9
-    with pytest.raises(ValueError, match="at most 5"):
-        index.search(points, 6)
+    assert recall_of(index.search(points.where("id = 1230"), 400), {1230: true_scores[1230]}, 400) >= 0.9
+
+
+def test_peers_are_found_by_ever_fewer_comparisons_as_the_corpus_grows(spark, tmp_path):
+    random, per_query = np.random.default_rng(0), {}
+    for size in (1000, 16_000):
+        vectors = unit(random.normal(size=(size, 6)) @ random.normal(size=(6, 64))).astype(np.float32)
+        data_dir = write_tables(
+            tmp_path / str(size),
+            filings=[(n, None, str(n + 1), 2020, "train") for n in range(size)],
+            chunk_vectors=[(n, n, 0, vector) for n, vector in enumerate(vectors)],
+        )
+        peers = approx_peer_filings(spark, data_dir, data_dir).where("filing_id < 100")
+        true_scores = {n: {m: s for m, s in enumerate(unit(vectors) @ unit(vectors[n])) if m != n} for n in range(100)}
+        assert recall_of(peers, true_scores, 5) >= 0.88
+        index = CellIndex(spark, str(next(tmp_path.glob(f"{size}/profile_index/*"))))
+        queries = index.vectors.drop("block", "cell")
+        per_query[size] = index.comparisons(queries, index.beam_for(queries, 5, 0.94)) / size
+    assert per_query[1000] < 300 and per_query[16_000] < 3 * per_query[1000]
 
 
 @on_all_tables

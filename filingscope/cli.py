@@ -8,7 +8,6 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from filingscope.job import ExtractionJob
 from filingscope.models.extractors import ChatExtractor
@@ -17,10 +16,11 @@ from filingscope.operators.rows import settings_table
 from filingscope.registry import all_jobs
 from filingscope.settings import DEFAULT_FILING_TYPE, DEFAULT_SPLITS, DEFAULT_TOP_K, STANDARD_VARIABLES, Chunking
 from filingscope.sources.catalog import load_catalog
-from filingscope.sources.corpus import land_corpus, read_corpus, read_raw_corpus
+from filingscope.sources.corpus import land_downloads, read_corpus
 from filingscope.sources.directory_json import read_directory_json
 from filingscope.sources.files import report_folder, save
-from filingscope.sources.schemas import CASE, CATALOG
+from filingscope.sources.report import report_pages
+from filingscope.sources.schemas import CATALOG
 
 ROWS_SHOWN = 50
 LOCAL_SETTINGS = {"spark.ui.enabled": False, "spark.driver.memory": "4g", "spark.sql.shuffle.partitions": 8}
@@ -36,7 +36,8 @@ def _session() -> SparkSession:
 
 
 def _land(options: argparse.Namespace) -> None:
-    land_corpus(read_raw_corpus(_session(), options.downloads), options.corpus, "parquet")
+    landed = land_downloads(_session(), options.downloads, options.corpus)
+    print("Landed:", ", ".join(f"{year}/{split}" for year, split in landed) or "nothing new")
 
 
 def _extract(options: argparse.Namespace) -> None:
@@ -45,7 +46,7 @@ def _extract(options: argparse.Namespace) -> None:
     if options.catalog:
         variables = load_catalog(spark.read.json(options.catalog, CATALOG, multiLine=True, mode="FAILFAST"))
     if options.hosted:
-        embedder, chat = hosted_models(spark, variables)
+        embedder, chat = hosted_models(spark)
         settings |= {"embedder": embedder, "extractor": ChatExtractor(chat, options.filing_type)}
     runs = [{"company": company, "year": year} for company in options.company for year in options.year]
     requests = settings_table(spark, runs, "company string, year int")
@@ -53,11 +54,13 @@ def _extract(options: argparse.Namespace) -> None:
     filings = read_corpus(options.corpus, requests, options.splits, "parquet")
     job = ExtractionJob(directory, filings, options.out, variables, splits=options.splits, **settings)
     outcome = job.run(requests, options.labels, options.strict)
-    status = F.when(F.col("match"), "PASS").otherwise("FAIL").alias("status")
-    outcome.results.select(status, "*").drop("match").orderBy(*CASE, "ground_truth").show(ROWS_SHOWN, truncate=80)
-    if not outcome.rejected.isEmpty():
-        outcome.rejected.show(ROWS_SHOWN)
-    print("{matched} of {total} labels matched ({accuracy_pct}%).".format(**outcome.summary), "See", outcome.folder)
+    report = job.report(outcome)
+    for row in report_pages(outcome.results).toLocalIterator():
+        print(row.page, end="\n\n")
+    for row in outcome.rejected.toLocalIterator():
+        print(f"Not scored: {row.company} {row.year} ({row.reason})")
+    print("{matched} of {total} labels matched ({accuracy_pct}%).".format(**outcome.summary))
+    print("Models: {embedding_model}, {extraction_model}.".format(**outcome.summary), "See", report, outcome.folder)
 
 
 def _run_job(options: argparse.Namespace) -> None:
@@ -78,9 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("filingscope", description="Extract values from company filings and score them.")
     commands = parser.add_subparsers(required=True)
 
-    land = commands.add_parser("land", help="turn downloaded filings into the corpus that 'extract' reads")
+    land = commands.add_parser("land", help="add downloaded filings to the corpus that 'extract' reads")
     land.add_argument("downloads", help="folder of <year>/<split>.jsonl files")
-    land.add_argument("corpus", help="new folder for the corpus")
+    land.add_argument("corpus", help="folder of the corpus; years and splits that it holds are left as they are")
     land.set_defaults(command=_land)
 
     extract = commands.add_parser("extract", help="run the whole job for some companies and years")

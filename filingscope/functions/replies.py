@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from filingscope.functions.strict_json import Number, compact, decoder, storable, string_or_none
 from filingscope.functions.values import NULL_WORDS
 
-_PARSED = "status string, values array<string>, echoed_variable string, quote string"
+PARSED = "status string, values array<string>, echoed_variable string, quote string"
 _PARSED_ARROW = pa.struct(
     {"status": pa.string(), "values": pa.list_(pa.string()), "echoed_variable": pa.string(), "quote": pa.string()}
 )
@@ -52,5 +52,5 @@ def parse_reply(body: Column, error_code: Column) -> Column:
     A scalar counts as a list of one, and ``value`` stands in for a missing ``values`` unless it means "nothing".
     """
     # Marked non-deterministic so that the optimizer never copies the call into a filter and parses twice.
-    parse = F.arrow_udf(_parse_bodies, _PARSED).asNondeterministic()
+    parse = F.arrow_udf(_parse_bodies, PARSED).asNondeterministic()
     return parse(F.when(error_code.isNull(), body))

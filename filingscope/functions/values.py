@@ -104,3 +104,8 @@ def amount_in_millions(value: Column | str) -> Column:
     worth = F.create_map(*[F.lit(part) for unit in UNIT_WORDS.items() for part in unit])
     scale = F.coalesce(worth[F.lower(F.regexp_extract(value, _UNIT_TO_END, 1))], F.lit(1.0))
     return let(let(_bare(value), signed), lambda base: F.when(is_finite(base), base * scale))
+
+
+def agree(one: Column, other: Column, tolerance: float = 1e-9) -> Column:
+    """Whether two amounts are equal but for rounding."""
+    return F.abs(one - other) <= tolerance * F.greatest(F.abs(one), F.abs(other))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.operators.evidence import labels_of_filings
-from filingscope.operators.resolve import filings_named_in, match_runs, requested_runs, resolved_runs
+from filingscope.operators.resolve import in_years_of, match_runs, requested_runs, resolved_runs
 from filingscope.operators.scoring import score_latest_replies
+from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import salted_join
 from filingscope.settings import Variable
 from filingscope.sources.catalog import load_catalog
@@ -70,15 +71,20 @@ class Inputs:
     def resolved(self) -> DataFrame:
         return resolved_runs(self.matches)
 
-    @property
+    @cached_property
+    def requested_corpus(self) -> DataFrame:
+        """Like ``corpus``, but reading only the years and splits in which requests have found their filings."""
+        return fill_cores(in_years_of(self.filings, self.resolved), "filing_id")
+
+    @cached_property
     def chosen_filings(self) -> DataFrame:
         """Each filing that some request resolves to, once."""
-        return filings_named_in(self.corpus, self.resolved)
+        return named_in(self.requested_corpus, self.resolved)
 
     @cached_property
     def catalog_labels(self) -> DataFrame:
         """The distinct labels of catalog variables in resolved runs, with their ``filing_id``."""
-        return labels_of_filings(self.labels.where(F.col("variable").isin(self.variable_names)), self.resolved)
+        return labels_of_filings(salted_join(self.labels, self.catalog.select("variable"), ["variable"]), self.resolved)
 
     def per_run(self, per_filing: DataFrame) -> DataFrame:
         """Rows about chosen filings, repeated for every run that resolves to the filing."""

@@ -13,7 +13,7 @@ from filingscope.models.embedders import Embedder, HashingEmbedder
 from filingscope.models.extractors import Extractor, PatternExtractor
 from filingscope.operators.extraction import planned_calls
 from filingscope.operators.resolve import (
-    filings_named_in,
+    EDITION,
     requested_runs,
     require_none_rejected,
     resolved_runs,
@@ -27,10 +27,12 @@ from filingscope.settings import DEFAULT_SPLITS, DEFAULT_TOP_K, STANDARD_VARIABL
 from filingscope.sources.exports import write_results_csv
 from filingscope.sources.files import materialize, report_folder, save, write_json
 from filingscope.sources.label_csv import read_label_csv
+from filingscope.sources.report import write_report
 from filingscope.sources.schemas import CASE, RESULT_COLUMNS, RESULTS, RUN
 from filingscope.stores.batches import BatchTable
+from filingscope.stores.extractions import ExtractionTable
 from filingscope.stores.filing_cache import FilingCache
-from filingscope.stores.model_output import ChunkIndex, ReplyStore
+from filingscope.stores.model_output import SETTLED, ChunkIndex, ReplyStore
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +56,11 @@ class ExtractionJob:
 
         filing_cache/   the filings of every company and year resolved so far
         chunk_index/    their chunks and vectors
-        replies/        the extractor's raw replies
+        replies/        the extractor's replies, with the chunks that it was shown
         runs/<id>/      one run's extractions, results, rejected requests and summary.json
         results_csv/    the last run's results
+        report/         the last run's results as text, if ``report`` was called
+        extractions/    the values accumulated by ``revise``
         published/      results accumulated by ``publish``
     """
 
@@ -84,6 +88,8 @@ class ExtractionJob:
         self.index = ChunkIndex(self.spark, f"{folder}/chunk_index", chunking, embedder)
         retrieval = (chunking, embedder.name, top_k)
         self.replies = ReplyStore(self.spark, f"{folder}/replies", variables, extractor, retrieval)
+        self.extractions = ExtractionTable(self.spark, f"{folder}/extractions")
+        self.models = {"embedding_model": embedder.name, "extraction_model": extractor.model_name}
         self._published = BatchTable(self.spark, f"{folder}/published", RESULTS)
 
     def ingest(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -91,11 +97,17 @@ class ExtractionJob:
         matches = self.cache.fill(requested_runs(requests), self.directory, self.filings, self.splits)
         return resolved_runs(matches), unresolved_runs(matches)
 
-    def extract(self, chosen: DataFrame) -> DataFrame:
-        """One row per chosen run and variable with its ``values``. A filing that runs share is processed once."""
-        self.index.add(filings_named_in(self.cache.distinct_filings(), chosen))
-        self.replies.answer(filings_named_in(self.index.read(), chosen), self._calls)
-        return salted_join(chosen, self.replies.read(chosen).drop("body"), ["filing_id"])
+    def extract(self, chosen: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """One row per chosen run and variable with its ``values`` and the chunks ``shown`` to the model.
+
+        A filing that runs share is processed once. ``only`` limits the new calls to some ``filing_id, variable``.
+        """
+        replies = self.replies.answer(self.index.add(self.cache.filings_of(chosen)), self._calls, only)
+        return salted_join(chosen, replies.drop("filing_id", "body"), [EDITION])
+
+    def revise(self, extracted: DataFrame, revision: int | None = None) -> int:
+        """Merge the rows of ``extract`` into ``extractions``, under the given or the next number, and return that."""
+        return self.extractions.revise(extracted, [variable.name for variable in self.variables], revision)
 
     def _calls(self, indexed: DataFrame) -> DataFrame:
         rankings = rank_indexed(indexed, self.variables, self.index.query_vectors(self.variables))
@@ -120,29 +132,32 @@ class ExtractionJob:
             lambda: save(self.extract(chosen), f"{folder}/extractions"),
         )
         results = save(_score(labels, chosen, extractions), f"{folder}/results")
-        counts, accuracy, _ = side_by_side(
+        of_filings, of_replies, accuracy, _ = side_by_side(
             self.spark,
-            lambda: self._stage_counts(extractions),
+            lambda: self._filing_counts(chosen),
+            lambda: _reply_counts(extractions),
             lambda: overall_accuracy(results),
             lambda: write_results_csv(results, f"{self.folder}/results_csv"),
         )
-        summary = counts | accuracy
+        summary = self.models | of_filings | of_replies | accuracy
         write_json(self.spark, f"{folder}/summary.json", summary)
         log.info("finished %s: %s", folder, summary)
         return Outcome(results, extractions, rejected, summary, folder)
 
-    def _stage_counts(self, extractions: DataFrame) -> dict:
-        once_per_run = F.col("variable").isin([variable.name for variable in self.variables[:1]])
-        counts = extractions.agg(
-            F.count_if(once_per_run).alias("resolved"),
-            or_zero(F.sum(F.when(once_per_run, F.col("candidates")))).alias("filing_rows"),
-            or_zero(F.sum(F.when(once_per_run, F.col("chunks")))).alias("chunks"),
-            or_zero(F.sum("hits")).alias("hits"),
-            F.count_if(F.col("status").isin("failed", "unparsable")).alias("bad_replies"),
-            or_zero(F.sum(F.size("values"))).alias("extracted"),
+    def _filing_counts(self, chosen: DataFrame) -> dict:
+        sizes = self.index.read().select(EDITION, F.size("chunks.words").alias("chunks"))
+        counts = salted_join(chosen, sizes, [EDITION]).agg(
+            F.count("*").alias("resolved"),
+            or_zero(F.sum("candidates")).alias("filing_rows"),
+            or_zero(F.sum("chunks")).alias("chunks"),
         )
         return counts.first().asDict()
 
+    def report(self, outcome: Outcome) -> str:
+        """Replace the text report beside the results CSV by that of a run, and return its folder."""
+        write_report(outcome.results, f"{self.folder}/report")
+        return f"{self.folder}/report"
+
     def open_runs(self, requests: DataFrame) -> DataFrame:
         """Ingest the requests, and return the chosen runs that ``publish`` has not finished yet."""
         chosen, _ = self.ingest(requests)
@@ -153,11 +168,11 @@ class ExtractionJob:
     def publish(self, requests: DataFrame, labels: DataFrame, number: int | None = None) -> None:
         """Finish the requests that are still open and add their results to the published table, all or nothing.
 
-        A run with a failed call stays open, so the next ``publish`` makes that call again.
+        A run with a failed or unparsable reply stays open, so the next ``publish`` asks for that one again.
         """
         chosen = self.open_runs(requests)
         extractions = materialize(self.extract(chosen).select(*CASE, "values", "status"))
-        finished = chosen.join(extractions.where(F.col("status") == "failed"), RUN, "left_anti")
+        finished = chosen.join(extractions.where(~F.col("status").isin(*SETTLED)), RUN, "left_anti")
         results = _score(labels, finished, extractions)
         # A row without a verdict records that a run is finished, in the same commit as its results.
         self._published.write(results.unionByName(finished.select(*RUN), allowMissingColumns=True), number)
@@ -167,5 +182,14 @@ class ExtractionJob:
         return self._published.read().where(F.isnotnull("match"))
 
 
+def _reply_counts(extractions: DataFrame) -> dict:
+    counts = extractions.agg(
+        or_zero(F.sum("hits")).alias("hits"),
+        F.count_if(~F.col("status").isin(*SETTLED)).alias("bad_replies"),
+        or_zero(F.sum(F.size("values"))).alias("extracted"),
+    )
+    return counts.first().asDict()
+
+
 def _score(labels: DataFrame, chosen: DataFrame, extractions: DataFrame) -> DataFrame:
     return score_labels(labels, chosen.select(*RUN), extractions.select(*CASE, "values")).select(*RESULT_COLUMNS)

@@ -12,9 +12,9 @@ from filingscope.inputs import Inputs
 from filingscope.learning.classifier import feature, is_held_out, train, with_probability
 from filingscope.operators.chunking import chunk_rows, with_chunks
 from filingscope.operators.evidence import NUMBER_START, labels_of_filings, word_number
-from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import PAIR
 from filingscope.operators.rows import for_each, keep_if, unnest
+from filingscope.operators.sieve import named_in
 from filingscope.settings import NET_INCOME, REVENUE
 from filingscope.sources.files import materialize, output_folder, read_json, report_folder, write_json
 
@@ -79,7 +79,7 @@ def learned_extractor(
     figures = labels.select(*PAIR, number_of("value").alias("amount"), F.lit(True).alias("labelled"))
     figures = keep_if(figures, is_finite(F.col("amount"))).distinct()
     examples = materialize(
-        figure_mentions(filings_named_in(inputs.corpus, labels))
+        figure_mentions(named_in(inputs.requested_corpus, labels))
         .join(figures.select(*PAIR).distinct(), "filing_id")
         .join(figures, [*PAIR, "amount"], "left")
         .select(*PAIR, "amount", is_held_out("filing_id"), F.isnotnull("labelled").alias("correct"), "before", "onward")

@@ -8,7 +8,9 @@ from filingscope.functions.vectors import rank_score
 from filingscope.inputs import Inputs
 from filingscope.operators.chunking import chunk_rows, with_chunks
 from filingscope.operators.evidence import relevant_chunks
+from filingscope.operators.resolve import join_filings
 from filingscope.operators.rows import top_per_key, unnest
+from filingscope.operators.skew import salted_join
 from filingscope.sources.files import materialize
 
 _EVERY_CHUNK = ""
@@ -32,37 +34,31 @@ def learned_keywords(spark: SparkSession, data_dir: str, top_k: int = 10) -> Dat
     ``weight`` is the share of those chunks that hold the phrase minus the share of the filings' other chunks that do.
     """
     inputs = Inputs(spark, data_dir)
-    names = inputs.variable_names
     judged = materialize(
-        relevant_chunks(inputs.catalog_labels, inputs.corpus)
+        relevant_chunks(inputs.catalog_labels, inputs.requested_corpus)
         .groupBy("filing_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("variable", "relevant"))).alias("relevant"))
+        .agg(F.sort_array(F.collect_list(F.struct("variable", "relevant"))).alias("judged"))
     )
-    chunks = chunk_rows(with_chunks(inputs.corpus.join(judged, "filing_id"), keep=["filing_id", "relevant"]), "text")
-    # A chunk's phrases are listed once and counted for all variables together, in columns. The empty phrase, which
-    # every chunk gets, counts the examples themselves.
-    verdicts = F.array(*[F.array_contains(F.col("relevant")[name], F.col("input_pos")) for name in names])
-    examples = chunks.select(verdicts.alias("verdicts"), _phrases("text").alias("phrases"))
-    mentions = unnest(examples, "phrases", ["verdicts"], "phrase")
+    filings = join_filings(inputs.requested_corpus, judged)
+    chunks = chunk_rows(with_chunks(filings, keep=["filing_id", "judged"]), "text")
 
-    def tally(pos: int, name: str) -> Column:
-        verdict = F.col("verdicts")[pos]
-        return F.struct(F.lit(name), F.count_if(verdict), F.count_if(~verdict))
+    def verdict(case: Column) -> Column:
+        return case.withField("states", F.array_contains(case["relevant"], F.col("input_pos"))).dropFields("relevant")
 
-    tallies = F.array(*[tally(pos, name) for pos, name in enumerate(names)])
-    tallies = tallies.cast("array<struct<variable string, positives bigint, negatives bigint>>")
+    # The empty phrase, which every chunk gets, counts the examples themselves.
+    examples = chunks.select(F.transform("judged", verdict).alias("verdicts"), _phrases("text").alias("phrases"))
+    cases = unnest(examples, "verdicts", ["phrases"], "verdict").select("verdict.*", "phrases")
     counts = materialize(
-        mentions.groupBy("phrase")
-        .agg(tallies.alias("tallies"))
-        .select("phrase", F.inline_outer("tallies"))
+        unnest(cases, "phrases", ["variable", "states"], "phrase")
+        .groupBy("variable", "phrase")
+        .agg(F.count_if("states").alias("positives"), F.count_if(~F.col("states")).alias("negatives"))
         .where(F.col("positives") > 0)
     )
     totals = counts.where((F.col("phrase") == _EVERY_CHUNK) & (F.col("negatives") > 0)).select(
         "variable", F.col("positives").alias("all_positives"), F.col("negatives").alias("all_negatives")
     )
     weight = F.col("positives") / F.col("all_positives") - F.col("negatives") / F.col("all_negatives")
-    # The totals have one row per catalog variable, and the catalog's size is checked when it is loaded.
-    weighted = counts.where(F.col("phrase") != _EVERY_CHUNK).join(F.broadcast(totals), "variable")
+    weighted = salted_join(counts.where(F.col("phrase") != _EVERY_CHUNK), materialize(totals), ["variable"])
     order = rank_score("weight").desc(), "phrase"
     best = top_per_key(weighted.withColumn("weight", weight), ["variable"], top_k, *order)
     return best.select("variable", "rank", "phrase", "positives", "negatives", "weight")

@@ -9,8 +9,8 @@ from filingscope.inputs import Inputs
 from filingscope.learning.classifier import also_by, feature, is_held_out, magnitude, tenths, train, with_probability
 from filingscope.operators.evidence import relevant_chunks
 from filingscope.operators.recorded_vectors import with_recorded_rank
-from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import PAIR, hit_rows, rank_filings
+from filingscope.operators.sieve import named_in
 from filingscope.settings import Variable
 from filingscope.sources.files import materialize, output_folder, report_folder
 
@@ -46,8 +46,9 @@ def learned_reranker(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The model is stored, and a quarter of the filings is held out to measure it.
     """
     inputs = Inputs(spark, data_dir)
-    judged = relevant_chunks(inputs.catalog_labels, inputs.corpus)
-    candidates = pool_features(filings_named_in(inputs.corpus, inputs.catalog_labels), inputs.vectors, inputs.variables)
+    judged = relevant_chunks(inputs.catalog_labels, inputs.requested_corpus)
+    labelled = named_in(inputs.requested_corpus, inputs.catalog_labels)
+    candidates = pool_features(labelled, inputs.vectors, inputs.variables)
     relevant = F.array_contains("relevant", F.col("input_pos")).alias("relevant")
     examples = materialize(
         candidates.join(judged, PAIR).select(*PAIR, "chunk_id", relevant, is_held_out("filing_id"), "features")

@@ -16,7 +16,7 @@ EmbedCall = Callable[[list[str]], Sequence[Sequence[float]]]
 
 
 class Embedder(Protocol):
-    """A picklable description of an embedding model."""
+    """A picklable description of an embedding model. One that costs money should also have a ``pacing``."""
 
     name: str
     """Identifies the model; stored vectors are reused only under the same name."""

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from filingscope.functions.columns import built_once, let
 from filingscope.functions.prompts import Prompt
+from filingscope.functions.replies import PARSED, parse_reply
 from filingscope.functions.strict_json import string_or_none
-from filingscope.settings import DEFAULT_FILING_TYPE, fingerprint
+from filingscope.settings import DEFAULT_FILING_TYPE, Pacing, fingerprint
 
 QUOTE_MARGIN = 120
 
@@ -25,12 +26,18 @@ class Extractor(Protocol):
     name: str
     """Identifies the model and its prompt; stored replies are reused only under the same name."""
 
+    model_name: str
+    uses_pattern: bool
+
     def reply(self) -> Column:
         """``struct<body, error_code>`` for a row's ``variable, context, pattern``. A null context makes no call."""
 
+    def parse(self, body: Column, error_code: Column) -> Column:
+        """What ``parse_reply`` makes of one of this extractor's replies."""
+
 
 class ChatModel(Protocol):
-    """A picklable description of a chat model."""
+    """A picklable description of a chat model. One that costs money should also have a ``pacing``."""
 
     name: str
 
@@ -76,11 +83,22 @@ def _pattern_reply() -> Column:
 class PatternExtractor:
     """Reads values with each variable's regular expression, inside the JVM and at no cost per call."""
 
-    name = "patterns"
+    name = model_name = "patterns"
+    uses_pattern = True
 
     def reply(self) -> Column:
         return _pattern_reply()
 
+    def parse(self, body: Column, error_code: Column) -> Column:
+        """Its replies are well-formed, so Spark's own JSON reader will do."""
+
+        def fields(reply: Column) -> Column:
+            status = F.when(reply.isNull(), "failed").otherwise("ok")
+            return F.struct(status, F.coalesce(reply["values"], F.array()), reply["variable"], reply["context"])
+
+        decoded = F.from_json(body, "variable string, values array<string>, context string")
+        return let(decoded, fields).cast(f"struct<{PARSED}>")
+
 
 @dataclass(frozen=True)
 class ChatExtractor:
@@ -91,6 +109,17 @@ class ChatExtractor:
     prompt: Prompt = Prompt()
     calls_per_task: int = 4
 
+    uses_pattern = False
+    parse = staticmethod(parse_reply)
+
+    @property
+    def model_name(self) -> str:
+        return self.model.name
+
+    @property
+    def pacing(self) -> Pacing | None:
+        return getattr(self.model, "pacing", None)
+
     @property
     def name(self) -> str:
         return f"{self.model.name}-{fingerprint(self.filing_type, self.prompt)}"

@@ -5,25 +5,22 @@ credentials stay in the executors' environment and appear in no plan or table.
 """
 
 import importlib
-import logging
 import random
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from filingscope.models.dry_run import DryRunClient
 from filingscope.models.embedders import EmbedCall
 from filingscope.models.extractors import ChatCall
-from filingscope.settings import Variable
-
-log = logging.getLogger(__name__)
+from filingscope.settings import Pacing
 
 CLIENT_SETTING = "spark.filingscope.client"
 EMBEDDING_MODEL_SETTING = "spark.filingscope.embeddingModel"
 CHAT_MODEL_SETTING = "spark.filingscope.chatModel"
+MAX_TASKS_SETTING = "spark.filingscope.maxCallingTasks"
 
 # The hosted models asked for unless the session names others.
 DEFAULT_EMBEDDING_MODEL = "text-embedding-3-small"
@@ -61,6 +58,7 @@ class HostedEmbedder:
     connect: Callable[[], object]
     name: str = DEFAULT_EMBEDDING_MODEL
     retries: Retries = Retries()
+    pacing: Pacing = Pacing()
 
     def open(self) -> EmbedCall:
         create = partial(self.retries.run, self.connect().embeddings.create, model=self.name)
@@ -72,6 +70,7 @@ class HostedChat:
     connect: Callable[[], object]
     name: str = DEFAULT_CHAT_MODEL
     retries: Retries = Retries()
+    pacing: Pacing = Pacing()
 
     def open(self) -> ChatCall:
         options = {"model": self.name, "temperature": 0, "response_format": {"type": "json_object"}}
@@ -89,19 +88,18 @@ def _connect(factory: str):
     return getattr(importlib.import_module(module), name)()
 
 
-def hosted_models(spark: SparkSession, variables: Sequence[Variable]) -> tuple[HostedEmbedder, HostedChat]:
-    """The session's hosted models. ``spark.filingscope.client`` names the client's factory as ``module:callable``.
+class NoHostedModelError(RuntimeError):
+    """A job that needs a hosted model was given no client."""
+
 
-    Without that setting the run is a rehearsal: the same calls go to a ``DryRunClient``, under the model name
-    ``dry-run``, so nothing it stores is ever reused by a real run.
-    """
+def hosted_models(spark: SparkSession) -> tuple[HostedEmbedder, HostedChat]:
+    """The hosted models of the session, which must name its client's factory as ``module:callable``."""
     factory = spark.conf.get(CLIENT_SETTING, None)
     if not factory:
-        log.warning("%s is not set: this is a dry run and no hosted model is called", CLIENT_SETTING)
-        rehearse = partial(DryRunClient, {variable.name: variable.pattern for variable in variables})
-        return HostedEmbedder(rehearse, "dry-run"), HostedChat(rehearse, "dry-run")
+        raise NoHostedModelError(f"set {CLIENT_SETTING} to the factory of a client, written as module:callable")
     connect = partial(_connect, factory)
+    pacing = Pacing(max_tasks=int(spark.conf.get(MAX_TASKS_SETTING, str(Pacing.max_tasks))))
     return (
-        HostedEmbedder(connect, spark.conf.get(EMBEDDING_MODEL_SETTING, DEFAULT_EMBEDDING_MODEL)),
-        HostedChat(connect, spark.conf.get(CHAT_MODEL_SETTING, DEFAULT_CHAT_MODEL)),
+        HostedEmbedder(connect, spark.conf.get(EMBEDDING_MODEL_SETTING, DEFAULT_EMBEDDING_MODEL), pacing=pacing),
+        HostedChat(connect, spark.conf.get(CHAT_MODEL_SETTING, DEFAULT_CHAT_MODEL), pacing=pacing),
     )

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingscope.functions.columns import built_once, let
+from filingscope.functions.columns import array_sum, built_once, let
 from filingscope.functions.matrices import grouped_like, to_vectors
 from filingscope.functions.text import clean_text, word_count
 from filingscope.models.embedders import Embedder, HashingEmbedder, embed_in_calls
@@ -72,6 +72,26 @@ def chunk_count(words: Column, chunking: Chunking = Chunking()) -> Column:
     return F.when(words > chunking.size, F.ceil(words / step).cast("int")).otherwise(1)
 
 
+def chunk_totals(section_words: Column | str, chunking: Chunking = Chunking()) -> Column:
+    """``struct<chunks, words>`` that sections of so many words give, overlaps counted each time, without cutting."""
+    step = chunking.size - chunking.overlap
+
+    def lengths(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), (chunk_count(words, chunking) - 1) * step, F.lit(step))
+        return F.transform(starts, lambda start: F.least(words - start, F.lit(chunking.size)))
+
+    def totals(chunks: Column) -> Column:
+        return F.struct(F.size(chunks).cast("bigint").alias("chunks"), array_sum(chunks).alias("words"))
+
+    return let(F.flatten(F.transform(section_words, lengths)), totals)
+
+
+def section_sizes(filings: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """One row per filing with ``section_words``: the number of words in each of its ``kept_sections``."""
+    words = F.transform(kept_sections(filings, chunking)["text"], word_count)
+    return filings.select("filing_id", words.alias("section_words"))
+
+
 @built_once
 def chunk_array(sections: Column | str, chunking: Chunking = Chunking()) -> Column:
     """The chunks of ``kept_sections``, in chunk order."""

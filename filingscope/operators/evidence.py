@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filingscope.functions.columns import built_once
 from filingscope.functions.values import canonical, number_of, without_money_marks
 from filingscope.operators.chunking import with_chunks
-from filingscope.operators.resolve import filings_named_in
+from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import HotKeys, meet_filings
 from filingscope.sources.files import materialize
 from filingscope.sources.schemas import CASE, RUN
@@ -55,7 +55,7 @@ def with_evidence(values: DataFrame, filings: DataFrame, value: str = "value") -
     A number is stated by a whole word, so ``11,200`` does not state 1200. A text is stated as a substring, ignoring
     case, commas and dollar signs. ``values`` should be a stored table.
     """
-    searchable = with_chunks(filings_named_in(filings, values)).select("filing_id", _statements())
+    searchable = with_chunks(named_in(filings, values)).select("filing_id", _statements())
     return (
         meet_filings(values.withColumn("form", canonical(value)), searchable)
         .withColumn("evidence", _stating_positions())

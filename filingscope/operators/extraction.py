@@ -9,20 +9,54 @@ from filingscope.functions.columns import built_once
 from filingscope.functions.values import canonical_forms
 from filingscope.models.extractors import Extractor, pattern_values
 from filingscope.operators.replies import with_parsed
+from filingscope.operators.resolve import EDITION
 from filingscope.operators.retrieval import PAIR, context_of, top_hits
 from filingscope.settings import DEFAULT_TOP_K, check_top_k
 from filingscope.sources.files import materialize
 
+SHOWN = "array<struct<input_pos int, chunk_id string, score double, text_md5 string>>"
 
-def planned_calls(rankings: DataFrame, hits: Column) -> DataFrame:
-    """One row per filing and variable: ``pattern``, the numbers of ``chunks`` and ``hits``, and the ``context``."""
-    calls = rankings.withColumns({"context": context_of(hits), "hits": F.size(hits)})
-    return calls.select(*PAIR, "pattern", "context", "hits", F.size("chunks").alias("chunks"))
+
+@built_once
+def _shown() -> Column:
+    def record(hit: Column) -> Column:
+        digest = F.md5(F.col("chunks")[hit["input_pos"]]["text"])
+        return F.struct(hit["input_pos"], hit["chunk_id"], hit["score"], digest)
+
+    return F.transform("picked", record).cast(SHOWN).alias("shown")
 
 
-def make_calls(calls: DataFrame, extractor: Extractor) -> DataFrame:
-    """Replaces each call's context by the model's raw ``body`` and ``error_code``."""
-    return calls.withColumn("reply", extractor.reply()).select("*", "reply.*").drop("reply", "context", "pattern")
+def planned_calls(rankings: DataFrame, hits: Column) -> DataFrame:
+    """One row per filing and variable: ``pattern, pool_size``, the ``context``, and the ``hits`` that are ``shown``.
+
+    An ``edition`` or a count of ``unusable`` chunks is kept.
+    """
+    return rankings.withColumn("picked", hits).select(
+        *PAIR,
+        *[name for name in (EDITION, "unusable") if name in rankings.columns],
+        "pattern",
+        F.size("ranked").alias("pool_size"),
+        context_of(F.col("picked")).alias("context"),
+        F.size("picked").alias("hits"),
+        _shown(),
+    )
+
+
+def call_key(extractor: Extractor) -> Column:
+    """Equal for two planned calls only if the extractor is given the same in both."""
+    given = ["variable", "shown.text_md5"] + ["pattern"] * extractor.uses_pattern
+    return F.md5(F.to_json(F.struct(F.lit(extractor.name), *given)))
+
+
+def make_calls(calls: DataFrame, extractor: Extractor, known_body: Column | None = None) -> DataFrame:
+    """Replaces each call's context by the model's reply, raw and parsed. A call with a known body is not made."""
+    body = F.col("reply.body")
+    if known_body is not None:
+        calls = calls.withColumn("context", F.when(known_body.isNull(), F.col("context")))
+        body = F.coalesce(known_body, body)
+    replies = calls.withColumn("reply", extractor.reply()).select("*", body.alias("body"), "reply.error_code")
+    parsed = with_parsed(replies.drop("reply", "context", "pattern"), extractor.parse)
+    return parsed.withColumn("status", F.when(F.col("hits") == 0, "not_asked").otherwise(F.col("status")))
 
 
 @built_once
@@ -59,7 +93,7 @@ def widen_with(extractor: Extractor, rankings: DataFrame, first_top_k: int = DEF
     top_k, settled = check_top_k(first_top_k), []
     while not settled or not rankings.isEmpty():
         calls = rankings.select(*PAIR, "pattern", "chunks", "ranked", context_of(top_hits(top_k)).alias("context"))
-        replies = with_parsed(calls.withColumn("reply", extractor.reply()).select("*", "reply.*"))
+        replies = with_parsed(calls.withColumn("reply", extractor.reply()).select("*", "reply.*"), extractor.parse)
         again = (F.size("values") == 0) & (F.size("ranked") > top_k)
         last = F.struct(F.lit(len(settled) + 1).alias("tries"), F.lit(top_k).alias("top_k"), "values")
         carried = F.when(again, F.struct("pattern", "chunks", "ranked"))

@@ -1,6 +1,6 @@
 """Choosing and parsing logged chat replies."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from filingscope.sources.schemas import CASE, RUN
 REPLY_ORDER = ("replied_at", "reply_id")
 
 
-def with_parsed(replies: DataFrame) -> DataFrame:
+def with_parsed(replies: DataFrame, parse: Callable[[Column, Column], Column] = parse_reply) -> DataFrame:
     """Adds ``status, values, echoed_variable, quote`` to rows with ``body`` and ``error_code``."""
-    parsed = replies.withColumn("parsed", parse_reply(F.col("body"), F.col("error_code")))
+    parsed = replies.withColumn("parsed", parse(F.col("body"), F.col("error_code")))
     return parsed.select(*replies.columns, "parsed.*")
 
 

@@ -1,6 +1,7 @@
 """From a requested ticker and year to the one filing to process."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +9,14 @@ from pyspark.sql import functions as F
 from filingscope.functions.identifiers import padded_cik, unpadded_cik
 from filingscope.functions.text import strip
 from filingscope.operators.rows import first_per_key
+from filingscope.operators.sieve import narrowed_for_join
 from filingscope.operators.skew import HotKeys, meet_filings
 from filingscope.settings import DEFAULT_SPLITS
-from filingscope.sources.files import materialize, reads_less_than
+from filingscope.sources.files import materialize
 from filingscope.sources.schemas import RUN
 
-MAX_LISTED_IDS = 1000
-FEW_IDS_BYTES = 1 << 23
-_LISTED_IDS_BYTES = 1 << 14
+EDITION = "edition"
+_MAX_LISTED_YEARS = 1000
 
 
 class RejectedRequestError(ValueError):
@@ -47,44 +48,64 @@ def eligible_filings(filings: DataFrame, splits: Sequence[str] = DEFAULT_SPLITS)
     return filings.where(F.col("split").isin(*splits)).withColumn("filed_under", strip("cik"))
 
 
+@dataclass(frozen=True)
+class FilingLookup:
+    """All that resolving needs of the directory and the corpus: a row per ticker, and a row per filer and year."""
+
+    entries: DataFrame
+    paddings: DataFrame
+    crowded: HotKeys
+
+    @classmethod
+    def of(cls, directory: DataFrame, filings: DataFrame, splits: Sequence[str] = DEFAULT_SPLITS) -> "FilingLookup":
+        entries = first_entries(directory).select(
+            F.col("ticker").alias("company"), "cik", unpadded_cik("cik").alias("filer")
+        )
+        # A filer's row holds a summary for each padding under which it filed.
+        paddings = (
+            eligible_filings(filings, splits)
+            .dropna(subset=["cik"])
+            .groupBy("filed_under", "year")
+            .agg(F.struct(F.min("filing_id").alias("filing_id"), F.count("*").alias("candidates")).alias("summary"))
+            .groupBy(unpadded_cik("filed_under").alias("filer"), "year")
+            .agg(F.map_from_entries(F.collect_list(F.struct("filed_under", "summary"))).alias("paddings"))
+        )
+        return cls(entries, paddings, HotKeys(directory.select(unpadded_cik("cik_str").alias("filer")), ["filer"]))
+
+    def stored(self) -> "FilingLookup":
+        """The same lookup computed once, for use by many batches of requests."""
+        return replace(self, entries=materialize(self.entries), paddings=materialize(self.paddings))
+
+    def match(self, runs: DataFrame) -> DataFrame:
+        """Each run with ``cik, filing_id, candidates, matched_form``, or with the ``reason`` why it has no filing.
+
+        The candidates are the year's filings under the filer's ten-digit number or, only if there are none, under its
+        number without leading zeros. The one with the lowest id is chosen.
+        """
+        # Unknown tickers get keys that match nothing but differ, so they do not all meet in one task.
+        listed = runs.join(self.entries, "company", "left").withColumn(
+            "filer", F.coalesce("filer", F.concat("company", F.lit(" ")))
+        )
+        padded = F.col("paddings")[F.col("cik")]
+        found = F.coalesce(padded, F.col("paddings")[F.col("filer")])
+        return self.crowded.join(listed, self.paddings, ["filer", "year"], "left").select(
+            *runs.columns,
+            "cik",
+            found["filing_id"].alias("filing_id"),
+            found["candidates"].alias("candidates"),
+            F.when(padded.isNotNull(), "padded").when(found.isNotNull(), "unpadded").alias("matched_form"),
+            F.when(F.isnull("company") | F.isnull("year"), "incomplete")
+            .when(F.isnull("cik"), "unknown_ticker")
+            .when(found.isNull(), "no_filing")
+            .alias("reason"),
+        )
+
+
 def match_runs(
     runs: DataFrame, directory: DataFrame, filings: DataFrame, splits: Sequence[str] = DEFAULT_SPLITS
 ) -> DataFrame:
-    """Each run with ``cik, filing_id, candidates, matched_form``, or with the ``reason`` why it has no filing.
-
-    The candidates are the year's filings under the filer's ten-digit number or, only if there are none, under its
-    number without leading zeros. The one with the lowest id is chosen.
-    """
-    entries = first_entries(directory).select(
-        F.col("ticker").alias("company"), "cik", unpadded_cik("cik").alias("filer")
-    )
-    # One row per filer and year, holding a summary for each padding under which it filed.
-    paddings = (
-        eligible_filings(filings, splits)
-        .dropna(subset=["cik"])
-        .groupBy("filed_under", "year")
-        .agg(F.struct(F.min("filing_id").alias("filing_id"), F.count("*").alias("candidates")).alias("summary"))
-        .groupBy(unpadded_cik("filed_under").alias("filer"), "year")
-        .agg(F.map_from_entries(F.collect_list(F.struct("filed_under", "summary"))).alias("paddings"))
-    )
-    # Unknown tickers get keys that match nothing but differ, so they do not all meet in one task.
-    listed = runs.join(entries, "company", "left").withColumn(
-        "filer", F.coalesce("filer", F.concat("company", F.lit(" ")))
-    )
-    crowded = HotKeys(directory.select(unpadded_cik("cik_str").alias("filer")), ["filer"])
-    padded = F.col("paddings")[F.col("cik")]
-    found = F.coalesce(padded, F.col("paddings")[F.col("filer")])
-    return crowded.join(listed, paddings, ["filer", "year"], "left").select(
-        *runs.columns,
-        "cik",
-        found["filing_id"].alias("filing_id"),
-        found["candidates"].alias("candidates"),
-        F.when(padded.isNotNull(), "padded").when(found.isNotNull(), "unpadded").alias("matched_form"),
-        F.when(F.isnull("company") | F.isnull("year"), "incomplete")
-        .when(F.isnull("cik"), "unknown_ticker")
-        .when(found.isNull(), "no_filing")
-        .alias("reason"),
-    )
+    """``FilingLookup.match`` for a single batch of runs."""
+    return FilingLookup.of(directory, filings, splits).match(runs)
 
 
 def resolved_runs(matches: DataFrame) -> DataFrame:
@@ -107,31 +128,23 @@ def require_none_rejected(rejected: DataFrame) -> None:
         raise RejectedRequestError(f"cannot score {example.company} {example.year}: {example.reason}")
 
 
-def _listed_only(filings: DataFrame, rows: DataFrame) -> DataFrame | None:
-    """For a handful of ids, a filter by which the scan skips the row groups of all other filings."""
-    if reads_less_than(rows, _LISTED_IDS_BYTES):
-        ids = [row.filing_id for row in rows.select("filing_id").dropna().take(MAX_LISTED_IDS + 1)]
-        if len(ids) <= MAX_LISTED_IDS:
-            return filings.where(f"filing_id in ({', '.join(map(str, ids))})" if ids else "false")
-    return None
-
+def in_years_of(filings: DataFrame, runs: DataFrame, splits: Sequence[str] | None = DEFAULT_SPLITS) -> DataFrame:
+    """The filings of the stored runs' years, in the given splits or in all, by filters that reach the scan."""
+    years = [row.year for row in runs.select("year").dropna().distinct().orderBy("year").take(_MAX_LISTED_YEARS)]
+    wanted = F.col("year").isin(years)
+    if len(years) == _MAX_LISTED_YEARS:
+        wanted |= F.col("year") > years[-1]
+    return filings.where(wanted if splits is None else wanted & F.col("split").isin(*splits))
 
-def filings_named_in(filings: DataFrame, rows: DataFrame) -> DataFrame:
-    """The filings whose id occurs in ``rows``, each once.
 
-    Pass stored rows. No text is shuffled while they are few enough to broadcast, nor when they name every filing.
-    """
-    ids, listed = rows.select("filing_id"), _listed_only(filings, rows)
-    if listed is not None:
-        return listed
-    if not reads_less_than(ids, FEW_IDS_BYTES):
-        ids = materialize(ids.distinct())
-        if filings.select("filing_id").join(ids, "filing_id", "left_anti").isEmpty():
-            return filings
-    return filings.join(ids, "filing_id", "left_semi")
+def join_filings(filings: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each of stored ``rows`` with the columns of its filing. Filings that no row names stay out of any shuffle."""
+    return meet_filings(rows, narrowed_for_join(filings, rows))
 
 
-def join_filings(filings: DataFrame, rows: DataFrame) -> DataFrame:
-    """Like ``filings_named_in``, but once for each of ``rows`` and with its columns."""
-    listed = _listed_only(filings, rows)
-    return meet_filings(rows, filings if listed is None else listed)
+def with_edition(filings: DataFrame) -> DataFrame:
+    """Adds, if it is missing, ``edition``: a hash of the filing's id and sections, under which its work is stored."""
+    if EDITION in filings.columns:
+        return filings
+    sections = sorted(column for column in filings.columns if column.lower().startswith("section_"))
+    return filings.withColumn(EDITION, F.xxhash64("filing_id", *[F.coalesce(name, F.lit("")) for name in sections]))

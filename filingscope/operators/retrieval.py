@@ -6,6 +6,7 @@ A *ranking* is a row for one filing and variable with the filing's ``chunks``, t
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,27 +19,27 @@ from filingscope.functions.prompts import CHUNK_SEPARATOR
 from filingscope.functions.vectors import cosine, norm, rank_score
 from filingscope.models.embedders import Embedder, HashingEmbedder, embed_in_calls
 from filingscope.models.extractors import usable_pattern
-from filingscope.operators.chunking import embed_all, with_chunks
+from filingscope.operators.chunking import embed_all, with_chunks, with_vectors
 from filingscope.operators.rows import unnest
-from filingscope.operators.skew import meet_filings
+from filingscope.operators.skew import meet_filings, salted_join
 from filingscope.settings import DEFAULT_QUERY, DEFAULT_TOP_K, Chunking, Variable, check_top_k
+from filingscope.sources.files import materialize
 
 PAIR = ["filing_id", "variable"]
+VARIABLES_PER_PASS = 256
 
 
-def with_variable_settings(rows: DataFrame, variables: Sequence[Variable]) -> DataFrame:
+def with_variable_settings(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Adds ``known, query, sections, keywords`` for each row's ``variable``; unknown names get the defaults."""
-    catalog = {v.name: {"query": v.query, "sections": v.sections, "keywords": v.keywords} for v in variables}
-    entries = literal(catalog, "map<string, struct<query string, sections array<string>, keywords array<string>>>")
-    entry, nothing = entries[F.col("variable")], F.array().cast("array<string>")
-    return rows.withColumns(
-        {
-            "known": entry.isNotNull(),
-            "query": F.coalesce(entry["query"], F.format_string(DEFAULT_QUERY, "variable")),
-            "sections": F.coalesce(entry["sections"], nothing),
-            "keywords": F.coalesce(entry["keywords"], nothing),
-        }
-    )
+    entries = catalog.select("variable", F.struct("query", "sections", "keywords").alias("entry"))
+    entry, nothing = F.col("entry"), F.array().cast("array<string>")
+    settings = {
+        "known": entry.isNotNull(),
+        "query": F.coalesce(entry["query"], F.format_string(DEFAULT_QUERY, "variable")),
+        "sections": F.coalesce(F.array_compact(entry["sections"]), nothing),
+        "keywords": F.coalesce(F.array_compact(entry["keywords"]), nothing),
+    }
+    return salted_join(rows, entries, ["variable"], "left").withColumns(settings).drop("entry")
 
 
 def embed_queries(variables: Sequence[Variable], embedder: Embedder = HashingEmbedder()) -> list[list[float]]:
@@ -86,10 +87,10 @@ def _search(sections: Column, keywords: Column, score_of: Callable[[Column], Col
 @built_once
 def _search_for_settings() -> Column:
     def search(setting: Column, number: Column) -> Column:
-        labels = number.alias("query_pos"), setting["variable"].alias("variable"), setting["pattern"].alias("pattern")
+        labels = (setting[name].alias(name) for name in ("query_pos", "variable", "pattern"))
         return _search(setting["sections"], setting["keywords"], lambda pos: F.col("scores")[pos][number], *labels)
 
-    return F.inline(F.transform("settings", search))
+    return F.transform("settings", search)
 
 
 def _scores(vectors: Column | str, query_vectors: Sequence[Sequence[float]]) -> Column:
@@ -107,12 +108,13 @@ def _scores(vectors: Column | str, query_vectors: Sequence[Sequence[float]]) ->
     return F.arrow_udf(score, "array<array<double>>").asNondeterministic()(vectors)
 
 
-def _setting(spark: SparkSession, variable: Variable) -> dict:
+def _setting(spark: SparkSession, query_pos: int, variable: Variable) -> dict:
     # A keyword that contains another hits nothing new, and each one costs a scan of the text.
     words = dict.fromkeys(variable.keywords)
     keywords = [word for word in words if not any(other != word and other in word for other in words)]
     pattern = usable_pattern(spark, variable.pattern)
-    return {"variable": variable.name, "sections": variable.sections, "keywords": keywords, "pattern": pattern}
+    searched = {"sections": variable.sections, "keywords": keywords, "pattern": pattern}
+    return {"query_pos": query_pos, "variable": variable.name, **searched}
 
 
 def rank_indexed(
@@ -120,15 +122,22 @@ def rank_indexed(
 ) -> DataFrame:
     """The ranking of each embedded filing and variable; ``query_pos`` is the variable's place in the list.
 
-    Without query vectors no ``vectors`` are needed either, and the pools come with null scores.
+    Without query vectors no ``vectors`` are needed either, and the pools come with null scores. A long list of
+    variables takes several passes over the filings, so that no row grows with it.
     """
-    settings = literal(
-        [_setting(indexed.sparkSession, variable) for variable in variables],
-        "array<struct<variable string, sections array<string>, keywords array<string>, pattern string>>",
-    )
-    scores = _scores(vectors, query_vectors)
-    prepared = indexed.withColumns({"lowered": lowered_texts(), "scores": scores, "settings": settings})
-    return prepared.select(*indexed.columns, _search_for_settings())
+    settings = [_setting(indexed.sparkSession, *numbered) for numbered in enumerate(variables)]
+    fields = "query_pos int, variable string, sections array<string>, keywords array<string>, pattern string"
+
+    def one_pass(start: int) -> DataFrame:
+        block = slice(start, start + VARIABLES_PER_PASS)
+        prepared = {
+            "lowered": lowered_texts(),
+            "scores": _scores(vectors, query_vectors[block]),
+            "settings": literal(settings[block], f"array<struct<{fields}>>"),
+        }
+        return indexed.withColumns(prepared).select(*indexed.columns, F.inline(_search_for_settings()))
+
+    return reduce(DataFrame.union, map(one_pass, range(0, max(len(settings), 1), VARIABLES_PER_PASS)))
 
 
 def rank_filings(
@@ -138,9 +147,11 @@ def rank_filings(
     embedder: Embedder = HashingEmbedder(),
     keep: Sequence[str] = ("filing_id",),
 ) -> DataFrame:
-    """Chunk, embed and rank raw filings in a single pass. Vectors are scored where they are made, and not kept."""
-    chunked = with_chunks(filings, chunking, keep)
-    return rank_indexed(chunked, variables, embed_queries(variables, embedder), embed_all("chunks.text", embedder))
+    """Chunk, embed and rank raw filings. Vectors are scored where they are made, and kept only for several passes."""
+    chunked, queries = with_chunks(filings, chunking, keep), embed_queries(variables, embedder)
+    if len(variables) > VARIABLES_PER_PASS:
+        return rank_indexed(materialize(with_vectors(chunked, embedder)), variables, queries)
+    return rank_indexed(chunked, variables, queries, embed_all("chunks.text", embedder))
 
 
 def rank_for_own_queries(searches: DataFrame, indexed: DataFrame) -> DataFrame:

@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import is_finite, let, or_zero
-from filingscope.functions.values import amount_in_millions, canonical, canonical_forms, holds, kind_of
+from filingscope.functions.values import agree, amount_in_millions, canonical, canonical_forms, holds, kind_of
 from filingscope.inputs import Inputs
 from filingscope.operators.evidence import with_evidence
 from filingscope.operators.extraction import offline_values
 from filingscope.operators.recorded_vectors import both_ranks
 from filingscope.operators.replies import latest_replies
-from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import PAIR, rank_filings, top_hits
 from filingscope.operators.rows import keep_if
 from filingscope.operators.scoring import score_labels
+from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import HotKeys
 from filingscope.settings import DEEP_TOP_K
 from filingscope.sources.files import materialize
@@ -43,14 +43,14 @@ def miss_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~F.arrays_overlap("evidence", "hits"), "ranked_out")
         .otherwise("not_extracted")
     )
-    return with_evidence(misses, inputs.corpus, "ground_truth").select(*_LABEL, cause.alias("cause"))
+    return with_evidence(misses, inputs.requested_corpus, "ground_truth").select(*_LABEL, cause.alias("cause"))
 
 
 def retrieval_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How high each embedder ranks a chunk that states the labelled value: retrieval judged apart from extraction."""
     inputs, embedders = Inputs(spark, data_dir), ("offline", "stored")
     labels = inputs.catalog_labels
-    rankings = rank_filings(filings_named_in(inputs.corpus, labels), inputs.variables)
+    rankings = rank_filings(named_in(inputs.requested_corpus, labels), inputs.variables)
 
     def rank_by_position(embedder: str) -> Column:
         rank = F.col(f"{embedder}_rank")
@@ -62,7 +62,7 @@ def retrieval_recall(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(F.lit(embedder).alias("embedder"), best.alias("position"))
 
     tops = both_ranks(rankings, inputs.vectors, inputs.variables).groupBy(*PAIR).agg(*map(rank_by_position, embedders))
-    stated = keep_if(with_evidence(labels, inputs.corpus).select(*PAIR, "evidence"), F.size("evidence") > 0)
+    stated = keep_if(with_evidence(labels, inputs.requested_corpus).select(*PAIR, "evidence"), F.size("evidence") > 0)
     return (
         HotKeys(labels, PAIR)
         .join(stated, tops)
@@ -111,14 +111,10 @@ def near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_mismatch_audit(spark: SparkSession, data_dir: str, tolerance: float = 1e-9) -> DataFrame:
     """The scores that are wrong because units are cut rather than scaled, or bracketed losses are read as text."""
     label = F.col("label_amount")
-
-    def agrees(amount: Column) -> Column:
-        return F.abs(amount - label) <= tolerance * F.greatest(F.abs(amount), F.abs(label))
-
     amounts = F.array_compact(F.transform("values", amount_in_millions))
     figures = _labels_with_answers(Inputs(spark, data_dir), amounts.alias("amounts")).select(
         *_LABEL, "match", "amounts", amount_in_millions("ground_truth").alias("label_amount")
     )
-    wrong = label.isNotNull() & (F.exists("amounts", agrees) != F.col("match"))
+    wrong = label.isNotNull() & (F.exists("amounts", lambda amount: agree(amount, label, tolerance)) != F.col("match"))
     finding = F.when(F.col("match"), "false_match").otherwise("false_miss")
     return keep_if(figures, wrong).select(*_LABEL, finding.alias("finding"), label)

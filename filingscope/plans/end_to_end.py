@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from filingscope.functions.columns import array_sum, or_zero
 from filingscope.inputs import DEFAULT_CUTOFF, Inputs, before
 from filingscope.job import ExtractionJob
-from filingscope.models.embedders import TEXTS_PER_CALL
-from filingscope.models.extractors import ChatExtractor
+from filingscope.models.embedders import TEXTS_PER_CALL, Embedder
+from filingscope.models.extractors import ChatExtractor, ChatModel
 from filingscope.models.hosted import hosted_models
+from filingscope.operators.chunking import chunk_totals, section_sizes
 from filingscope.operators.extraction import offline_values
 from filingscope.operators.retrieval import PAIR, rank_filings, top_hits
 from filingscope.operators.scoring import score_labels, tallies
 from filingscope.settings import DEFAULT_FILING_TYPE, DEFAULT_TOP_K, Chunking
 from filingscope.sources.files import materialize, output_folder
+from filingscope.sources.report import read_report
 from filingscope.sources.schemas import CASE, RUN
 
 
@@ -45,14 +47,28 @@ def extract_and_score_hosted(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    chunk_size: int = 500,
+    overlap: int = 50,
     top_k: int = DEFAULT_TOP_K,
+    labels_csv: str | None = None,
     filing_type: str = DEFAULT_FILING_TYPE,
+    models: tuple[Embedder, ChatModel] | None = None,
 ) -> DataFrame:
-    """Run the whole job with the session's hosted embedding and chat models; one row per label."""
+    """Run the whole job with hosted embedding and chat models; one row per label.
+
+    The models are those given or else the session's. If there are none, the job fails before it writes anything.
+    """
+    (embedder, chat), inputs = models or hosted_models(spark), Inputs(spark, data_dir)
+    settings = {"chunking": Chunking(chunk_size, overlap), "top_k": top_k}
+    job = _job(inputs, out_dir, embedder=embedder, extractor=ChatExtractor(chat, filing_type), **settings)
+    return job.run(inputs.requests, labels_csv or inputs.labels).results
+
+
+def run_report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole job, write its complete text report beside the results CSV, and return the entries as written."""
     inputs = Inputs(spark, data_dir)
-    embedder, chat = hosted_models(spark, inputs.variables)
-    job = _job(inputs, out_dir, top_k=top_k, embedder=embedder, extractor=ChatExtractor(chat, filing_type))
-    return job.run(inputs.requests, inputs.labels).results
+    job = _job(inputs, out_dir)
+    return read_report(spark, job.report(job.run(inputs.requests, inputs.labels)))
 
 
 def resume_stopped_run(
@@ -72,28 +88,25 @@ def resume_stopped_run(
     return scores.select(*RUN, "total", "matched", "finished_in")
 
 
+def _sizes(filings: DataFrame) -> DataFrame:
+    """Each filing's number of ``sections`` and ``chunks``, which no variable affects."""
+    counts = F.size("section_words").alias("sections"), chunk_totals("section_words")["chunks"].alias("chunks")
+    return section_sizes(filings).select("filing_id", *counts)
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stage of the whole job produces for every resolved request, to see where a run comes up short."""
     inputs = Inputs(spark, data_dir)
-    per_variable = rank_filings(inputs.chosen_filings, inputs.variables).select(
-        *PAIR,
-        F.size(F.array_distinct("chunks.section")).alias("sections"),
-        F.size(top_hits()).alias("hits"),
-        offline_values().alias("values"),
-        F.size("chunks").alias("chunks"),
-    )
+    rankings = rank_filings(inputs.chosen_filings, inputs.variables)
+    per_variable = rankings.select(*PAIR, F.size(top_hits()).alias("hits"), offline_values().alias("values"))
     cases = materialize(inputs.per_run(per_variable))
-    produced = cases.groupBy(*RUN).agg(
-        F.max("sections").alias("sections"),
-        F.max("chunks").alias("chunks"),
-        F.sum("hits").alias("hits"),
-        F.sum(F.size("values")).alias("extracted"),
-    )
+    produced = cases.groupBy(*RUN).agg(F.sum("hits").alias("hits"), F.sum(F.size("values")).alias("extracted"))
     results = score_labels(inputs.labels, inputs.resolved.select(*RUN), cases.select(*CASE, "values"))
     scored = results.groupBy(*RUN).agg(*tallies()).withColumnRenamed("total", "labels")
     counts = "sections", "chunks", "hits", "extracted", "labels", "matched"
     return (
-        inputs.resolved.join(produced, RUN, "left")
+        inputs.per_run(_sizes(inputs.chosen_filings))
+        .join(produced, RUN, "left")
         .join(scored, RUN, "left")
         .select(*RUN, F.col("candidates").alias("filing_rows"), *[or_zero(c).cast("bigint").alias(c) for c in counts])
     )
@@ -102,32 +115,24 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_call_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid calls that each chosen filing needs, in a full run and in one limited to labelled variables."""
     inputs = Inputs(spark, data_dir)
-    labelled = (
-        inputs.labels.where(F.col("variable").isin(inputs.variable_names))
-        .select(*CASE)
-        .distinct()
-        .join(inputs.resolved, RUN)
-        .select(*PAIR, F.lit(True).alias("labelled"))
-        .distinct()
-    )
+    cases = inputs.labels.select(*CASE).distinct().join(inputs.resolved, RUN)
+    labelled = cases.select(*PAIR, F.lit(True).alias("labelled")).distinct()
     pairs = rank_filings(inputs.chosen_filings, inputs.variables).select(
-        *PAIR,
-        F.size("chunks").alias("chunks"),
-        F.col("ranked.input_pos").alias("members"),
-        array_sum(top_hits()["words"]).alias("context_words"),
+        *PAIR, F.col("ranked.input_pos").alias("members"), array_sum(top_hits()["words"]).alias("context_words")
     )
-    called, lean = F.col("chunks") > 0, (F.col("chunks") > 0) & F.isnotnull("labelled")
-    needs = (
+    called = F.size("members") > 0
+    lean = called & F.isnotnull("labelled")
+    calls = (
         pairs.join(labelled, PAIR, "left")
         .groupBy("filing_id")
         .agg(
-            F.max("chunks").cast("bigint").alias("chunks"),
             F.count_if(called).alias("chat_calls"),
             F.sum("context_words").alias("context_words"),
-            F.array_distinct(F.flatten(F.collect_list(F.when(lean, F.col("members"))))).alias("needed"),
+            F.size(F.array_distinct(F.flatten(F.collect_list(F.when(lean, F.col("members")))))).alias("needed"),
             F.count_if(lean).alias("lean_chat_calls"),
         )
     )
+    needs = _sizes(inputs.chosen_filings).join(calls, "filing_id", "left").fillna(0)
 
     def embedding_calls(chunks: Column, queries: str) -> Column:
         return F.ceil(chunks / TEXTS_PER_CALL) + F.col(queries)
@@ -138,7 +143,7 @@ def model_call_budget(spark: SparkSession, data_dir: str) -> DataFrame:
         embedding_calls(F.col("chunks"), "chat_calls").alias("embedding_calls"),
         "chat_calls",
         "context_words",
-        F.size("needed").cast("bigint").alias("needed_chunks"),
-        embedding_calls(F.size("needed"), "lean_chat_calls").alias("lean_embedding_calls"),
+        F.col("needed").cast("bigint").alias("needed_chunks"),
+        embedding_calls(F.col("needed"), "lean_chat_calls").alias("lean_embedding_calls"),
         "lean_chat_calls",
     )

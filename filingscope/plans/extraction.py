@@ -3,22 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingscope.functions.columns import or_zero
 from filingscope.functions.prompts import Prompt
 from filingscope.functions.values import format_values
 from filingscope.inputs import Inputs
-from filingscope.models.embedders import HashingEmbedder
-from filingscope.models.extractors import ChatExtractor, Extractor, PatternExtractor
+from filingscope.models.embedders import Embedder, HashingEmbedder
+from filingscope.models.extractors import ChatExtractor, ChatModel, Extractor, PatternExtractor
 from filingscope.models.hosted import hosted_models
 from filingscope.operators.chunking import with_chunks
+from filingscope.operators.evidence import with_evidence
 from filingscope.operators.extraction import planned_calls, widen_with, widened_values
-from filingscope.operators.recorded_vectors import both_ranks, fused_hits
-from filingscope.operators.retrieval import PAIR, rank_filings, top_hits
-from filingscope.operators.rows import for_each, keep_if
+from filingscope.operators.recorded_vectors import hybrid_hits, recorded_hits, with_recorded_scores
+from filingscope.operators.retrieval import PAIR, rank_filings, rank_indexed, top_hits
+from filingscope.operators.rows import keep_if, unnest
 from filingscope.operators.skew import HotKeys, meet_filings
 from filingscope.settings import DEFAULT_FILING_TYPE, DEFAULT_TOP_K, Chunking
-from filingscope.sources.files import materialize, output_folder
+from filingscope.sources.files import materialize, output_folder, report_folder, save
 from filingscope.sources.schemas import RUN
-from filingscope.stores.model_output import ReplyStore
+from filingscope.stores.model_output import FILING, ChunkIndex, ReplyStore
 
 
 def render_prompts(
@@ -47,6 +49,10 @@ def _value_report(replies: DataFrame, *extra: str | Column) -> DataFrame:
     return replies.select(*PAIR, *values, "quote", *extra)
 
 
+def _reply_store(inputs: Inputs, folder: str, extractor: Extractor, ranking: str, top_k: int) -> ReplyStore:
+    return ReplyStore(inputs.spark, f"{folder}/replies", inputs.variables, extractor, (Chunking(), ranking, top_k))
+
+
 def extract_values(
     spark: SparkSession,
     data_dir: str,
@@ -55,35 +61,82 @@ def extract_values(
     extractor: Extractor = PatternExtractor(),
 ) -> DataFrame:
     """The distinct values of each variable in every filing, with a supporting quote. Raw replies are stored."""
-    inputs, path = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/replies"
-    store = ReplyStore(spark, path, inputs.variables, extractor, (Chunking(), HashingEmbedder().name, top_k))
-    store.answer(inputs.corpus, lambda filings: planned_calls(rank_filings(filings, inputs.variables), top_hits(top_k)))
-    return _value_report(store.read())
+    inputs = Inputs(spark, data_dir)
 
+    def plan(filings: DataFrame) -> DataFrame:
+        return planned_calls(rank_filings(filings, inputs.variables, keep=FILING), top_hits(top_k))
 
-def _hybrid_calls(filings: DataFrame, inputs: Inputs, top_k: int) -> DataFrame:
-    """The calls for the best hybrid hits. The filings are chunked again, so that no text travels with the ranks."""
-    ranks = both_ranks(rank_filings(filings, inputs.variables), inputs.vectors, inputs.variables)
-    picks = F.sort_array(F.collect_list(F.struct("variable", "rank", "input_pos")))
-    picked = materialize(fused_hits(ranks, top_k).groupBy("filing_id").agg(picks.alias("picks")))
-    chunked = with_chunks(filings.join(picked, "filing_id", "left"), keep=["filing_id", "picks"])
-    pairs = for_each(chunked, [{"variable": name} for name in inputs.variable_names], "variable string, pattern string")
-    return planned_calls(pairs, F.filter(F.coalesce("picks", F.array()), lambda p: p["variable"] == F.col("variable")))
+    store = _reply_store(inputs, output_folder(spark, out_dir), extractor, HashingEmbedder().name, top_k)
+    return _value_report(store.answer(inputs.corpus, plan))
 
 
 def extract_values_hosted(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, top_k: int = DEFAULT_TOP_K
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    top_k: int = DEFAULT_TOP_K,
+    chat: ChatModel | None = None,
 ) -> DataFrame:
-    """Ask the session's hosted chat model once per filing and variable, and store its raw replies.
+    """Ask a hosted chat model, by default the session's, once per filing and variable, and store its raw replies.
 
     The context comes from the hybrid ranking, which uses the recorded vectors and so costs no embedding call. A failed
-    call empties only its own row, and a rerun on the same folder makes only the calls that failed.
+    call empties only its own row, and a rerun on the same folder asks only where the reply was useless.
     """
-    inputs, path = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/replies"
-    _, chat = hosted_models(spark, inputs.variables)
-    store = ReplyStore(spark, path, inputs.variables, ChatExtractor(chat), (Chunking(), "hybrid", top_k))
-    store.answer(inputs.corpus, lambda filings: _hybrid_calls(filings, inputs, top_k))
-    return _value_report(store.read(), F.lit(chat.name).alias("model"), "status", "error_code")
+    extractor, inputs = ChatExtractor(chat or hosted_models(spark)[1]), Inputs(spark, data_dir)
+
+    def plan(filings: DataFrame) -> DataFrame:
+        scored = with_recorded_scores(filings, inputs.vectors, inputs.variables)
+        rankings = rank_filings(scored, inputs.variables, keep=[*FILING, "recorded"])
+        return planned_calls(rankings, hybrid_hits(inputs.variables, top_k))
+
+    store = _reply_store(inputs, output_folder(spark, out_dir), extractor, "hybrid", top_k)
+    return _value_report(store.answer(inputs.corpus, plan), "model", "status", "error_code")
+
+
+def run_retrieval_trace(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    top_k: int = DEFAULT_TOP_K,
+    embedder: Embedder | None = None,
+    extractor: Extractor = PatternExtractor(),
+) -> DataFrame:
+    """An audit trail of extraction for all requests: each chunk shown to the model, and the values that it states.
+
+    Chunks are ranked by the recorded vectors, unless an ``embedder`` is given. A variable without hits has rank 0.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+
+    def by_recorded_vectors(filings: DataFrame) -> DataFrame:
+        scored = with_recorded_scores(filings, inputs.vectors, inputs.variables)
+        rankings = rank_indexed(with_chunks(scored, keep=[*FILING, "recorded"]), inputs.variables)
+        unusable = F.size(F.filter("ranked", lambda hit: F.col("recorded")[hit["input_pos"]].isNull()))
+        return planned_calls(rankings.withColumn("unusable", unusable), recorded_hits(inputs.variables, top_k))
+
+    def by_embedder(filings: DataFrame) -> DataFrame:
+        index = ChunkIndex(spark, f"{folder}/chunk_index", embedder=embedder)
+        rankings = rank_indexed(index.add(filings), inputs.variables, index.query_vectors(inputs.variables))
+        return planned_calls(rankings, top_hits(top_k))
+
+    store = _reply_store(inputs, folder, extractor, embedder.name if embedder else "recorded", top_k)
+    replies = store.answer(inputs.chosen_filings, by_embedder if embedder else by_recorded_vectors)
+    values = materialize(unnest(replies, "values", PAIR, "value"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "value", "evidence"))).alias("located")
+    located = with_evidence(values, inputs.requested_corpus).groupBy(*PAIR).agg(in_order)
+    stated = F.filter("located", lambda value: F.array_contains(value["evidence"], F.col("hit.input_pos")))["value"]
+    hits = replies.join(located, PAIR, "left").select("*", F.posexplode_outer("shown").alias("earlier", "hit"))
+    trace = hits.select(
+        "variable",
+        or_zero(F.col("earlier") + 1).alias("rank"),
+        "filing_id",
+        "pool_size",
+        or_zero("unusable").alias("unusable"),
+        "hit.chunk_id",
+        "hit.score",
+        "hit.text_md5",
+        format_values(stated).alias("stated_values"),
+    )
+    return save(inputs.per_run(trace).select(*RUN, *trace.columns), report_folder(folder, "retrieval_trace"))
 
 
 def widen_until_found(

@@ -5,16 +5,25 @@ from pyspark.sql import functions as F
 
 from filingscope.functions.columns import or_zero
 from filingscope.functions.identifiers import filer_of
-from filingscope.functions.values import canonical, canonical_forms, finite_numbers, names
+from filingscope.functions.patterns import capturing_rest
+from filingscope.functions.values import agree, amount_in_millions, canonical, canonical_forms, finite_numbers, names
 from filingscope.inputs import Inputs
+from filingscope.models.extractors import usable_pattern
+from filingscope.operators.chunking import kept_sections
 from filingscope.operators.extraction import offline_forms, offline_values
 from filingscope.operators.replies import latest_replies
+from filingscope.operators.resolve import in_years_of
 from filingscope.operators.retrieval import PAIR, rank_filings
+from filingscope.operators.rows import for_each, keep_if, unnest
+from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import salted_join
 from filingscope.settings import NET_INCOME, REVENUE, SEGMENT
-from filingscope.sources.files import materialize, output_folder, report_folder, save
+from filingscope.sources.catalog import load_catalog
+from filingscope.sources.files import fill_cores, materialize, output_folder, report_folder, save
 from filingscope.sources.schemas import CASE, RUN
 
+_FISCAL_YEAR = "(?i)fiscal ([0-9]{4})(?![0-9])"
+
 
 def _year_before(value: str, *keys: str) -> Column:
     """The value of exactly the year before, in a table with one row per key and year."""
@@ -84,24 +93,69 @@ def prior_year_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extracted values that a filer's later filings for a year hold but its first one does not.
+    """The extracted values that a filer's other filings for a requested year hold, but the chosen one does not.
 
-    The whole job reads only the first filing, so these are the restatements and additions that it would miss.
+    The whole job reads only the filing that a request resolves to, so these are the restatements and additions that it
+    misses. The other filings may be of any split and under any spelling of the filer's number.
     """
     inputs, filed = Inputs(spark, data_dir), ["filer", "year"]
-    filings = inputs.filings.select("filing_id", filer_of("cik").alias("filer"), "year").dropna()
-    firsts = filings.groupBy(*filed).agg(F.min("filing_id").alias("first_id"), F.count("*").alias("filings"))
-    refiled = materialize(salted_join(filings, firsts.where(F.col("filings") > 1), filed))
-    texts = inputs.corpus.drop("year").join(refiled, "filing_id")
-    rankings = rank_filings(texts, inputs.variables, keep=refiled.columns)
+    chosen = inputs.resolved.select(filer_of("cik").alias("filer"), "year", F.col("filing_id").alias("chosen_id"))
+    filings = in_years_of(inputs.filings, inputs.resolved, splits=None)
+    related = salted_join(filings.select("filing_id", filer_of("cik").alias("filer"), "year"), chosen.distinct(), filed)
+    is_chosen = F.col("filing_id") == F.col("chosen_id")
+    compared = related.where(~is_chosen).withColumn("filing_id", F.explode(F.array("filing_id", "chosen_id")))
+    compared = materialize(compared.distinct())
+    rankings = rank_filings(named_in(fill_cores(filings, "filing_id"), compared), inputs.variables)
     return (
-        rankings.select(*refiled.columns, "variable", F.explode(offline_values()).alias("value"))
-        .groupBy(*filed, "variable", "first_id", canonical("value").alias("form"))
+        unnest(rankings, offline_values(), PAIR, "value")
+        .join(compared, "filing_id")
+        .groupBy(*filed, "variable", "chosen_id", canonical("value").alias("form"))
         .agg(
             F.min("value").alias("value"),
             F.min("filing_id").alias("stated_in"),
             F.count_distinct("filing_id").alias("filings"),
+            F.bool_or(is_chosen).alias("is_read"),
+        )
+        .where(F.isnotnull("form") & ~F.col("is_read"))
+        .select(*filed, "variable", "value", F.col("chosen_id").alias("first_filing_id"), "stated_in", "filings")
+    )
+
+
+def restated_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's revenue and net income by fiscal year, as first and as last reported, and whether that changed.
+
+    A figure belongs to the fiscal year that its sentence names. Of a report's figures for one year the first counts.
+    """
+    inputs, figure = Inputs(spark, data_dir), ["variable", "fiscal_year"]
+    patterns = [
+        {"variable": variable.name, "pattern": capturing_rest(pattern)}
+        for variable in load_catalog(inputs.catalog.where(F.col("variable").isin(REVENUE, NET_INCOME)))
+        if (pattern := usable_pattern(spark, variable.pattern))
+    ]
+    sentences = F.flatten(F.transform(kept_sections(inputs.filings)["text"], lambda text: F.split(text, r"\. ")))
+    dated = F.filter(sentences, lambda sentence: sentence.rlike(_FISCAL_YEAR))
+    rows = unnest(inputs.chosen_filings, dated, ["filing_id"], "sentence")
+    amounts = F.array_compact(F.transform(F.regexp_extract_all("sentence", "pattern", 1), amount_in_millions))
+    mentions = for_each(rows, patterns, "variable string, pattern string").select(
+        *PAIR,
+        "pos",
+        F.regexp_extract("sentence", _FISCAL_YEAR, 1).cast("int").alias("fiscal_year"),
+        F.get(amounts, 0).alias("amount"),
+    )
+    first_amount = F.min_by("amount", "pos").alias("amount")
+    stated = keep_if(mentions, F.isnotnull("amount")).groupBy("filing_id", *figure).agg(first_amount)
+    # A company has one report a year, so a figure's history is short.
+    history = F.sort_array(F.collect_list(F.struct("year", "amount"))).alias("history")
+    ends = {"first": F.element_at("history", 1), "last": F.element_at("history", -1)}
+    return (
+        inputs.per_run(stated)
+        .groupBy("company", *figure)
+        .agg(history)
+        .select(
+            "company",
+            *figure,
+            F.size("history").cast("bigint").alias("reports"),
+            *[report[field].alias(f"{end}_{field}") for end, report in ends.items() for field in ("year", "amount")],
+            F.exists("history", lambda report: ~agree(report["amount"], ends["first"]["amount"])).alias("restated"),
         )
-        .where(F.isnotnull("form") & (F.col("stated_in") > F.col("first_id")))
-        .select(*filed, "variable", "value", F.col("first_id").alias("first_filing_id"), "stated_in", "filings")
     )

@@ -10,8 +10,9 @@ from filingscope.models.embedders import Embedder, HashingEmbedder
 from filingscope.models.hosted import hosted_models
 from filingscope.operators.chunking import chunk_rows, section_rows, with_chunks, with_vectors
 from filingscope.operators.recorded_vectors import SLOT, current_vectors
-from filingscope.operators.resolve import filings_named_in, match_runs, requested_runs, resolved_runs
+from filingscope.operators.resolve import match_runs, requested_runs, resolved_runs
 from filingscope.operators.rows import settings_table
+from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import meet_filings
 from filingscope.settings import Chunking
 from filingscope.sources.exports import read_chunks, write_chunks
@@ -41,17 +42,16 @@ def chunk_filings(
     return read_chunks(spark, path)
 
 
-def _index_corpus(inputs: Inputs, out_dir: str | None, embedder: Embedder) -> ChunkIndex:
-    index = ChunkIndex(inputs.spark, f"{output_folder(inputs.spark, out_dir)}/chunk_index", embedder=embedder)
-    index.add(inputs.corpus)
-    return index
+def _chunk_index(spark: SparkSession, out_dir: str | None, embedder: Embedder) -> ChunkIndex:
+    return ChunkIndex(spark, f"{output_folder(spark, out_dir)}/chunk_index", embedder=embedder)
 
 
 def embed_chunks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, embedder: Embedder = HashingEmbedder()
 ) -> DataFrame:
     """Embed every chunk into the stored index, and show each vector as the offline embedder's token counts."""
-    return chunk_rows(_index_corpus(Inputs(spark, data_dir), out_dir, embedder).read(), "chunk_id").select(
+    indexed = _chunk_index(spark, out_dir, embedder).add(Inputs(spark, data_dir).corpus)
+    return chunk_rows(indexed, "chunk_id").select(
         "filing_id",
         "chunk_id",
         array_sum(F.col("vector").cast("array<int>")).cast("int").alias("tokens"),
@@ -62,12 +62,12 @@ def embed_chunks(
 
 def embed_corpus_and_queries(inputs: Inputs, out_dir: str | None, embedder: Embedder) -> DataFrame:
     """One row with the stored ``embedding`` of each chunk and of each variable's query."""
-    index = _index_corpus(inputs, out_dir, embedder)
+    index = _chunk_index(inputs.spark, out_dir, embedder)
     vectors = index.query_vectors(inputs.variables)
     entries = [{"variable": name, "vector": vector} for name, vector in zip(inputs.variable_names, vectors)]
     queries = settings_table(inputs.spark, entries, "variable string, vector array<float>")
     return (
-        chunk_rows(index.read(), "chunk_id")
+        chunk_rows(index.add(inputs.corpus), "chunk_id")
         .unionByName(queries, allowMissingColumns=True)
         .select(
             F.when(F.isnull("variable"), "chunk").otherwise("query").alias("kind"),
@@ -80,11 +80,11 @@ def embed_corpus_and_queries(inputs: Inputs, out_dir: str | None, embedder: Embe
     )
 
 
-def embed_chunks_hosted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Embed all chunks and queries with the session's hosted model. A rerun on the same folder repeats no call."""
-    inputs = Inputs(spark, data_dir)
-    embedder, _ = hosted_models(spark, inputs.variables)
-    return embed_corpus_and_queries(inputs, out_dir, embedder)
+def embed_chunks_hosted(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, embedder: Embedder | None = None
+) -> DataFrame:
+    """Embed all chunks and queries with a hosted model, by default the session's. A rerun repeats no stored call."""
+    return embed_corpus_and_queries(Inputs(spark, data_dir), out_dir, embedder or hosted_models(spark)[0])
 
 
 def attach_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,7 +120,7 @@ def load_run_index(index: GroupTable, runs: DataFrame, directory: DataFrame, fil
         .where(~F.col("filing_id").eqNullSafe(F.col("indexed_id")))
         .select(*RUN, "filing_id", F.when(F.isnull("indexed_id"), "inserted").otherwise("replaced").alias("action"))
     )
-    embedded = with_vectors(with_chunks(filings_named_in(fill_cores(filings, "filing_id"), changed)))
+    embedded = with_vectors(with_chunks(named_in(fill_cores(filings, "filing_id"), changed)))
     index.write(meet_filings(changed, embedded))
 
 

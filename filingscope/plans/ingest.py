@@ -11,12 +11,14 @@ from filingscope.functions.identifiers import cache_key
 from filingscope.functions.text import shorten
 from filingscope.inputs import DEFAULT_CUTOFF, Inputs, before
 from filingscope.operators.resolve import (
+    in_years_of,
     requested_runs,
     require_none_rejected,
     unlabelled_runs,
     unresolved_runs,
     with_ciks,
 )
+from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import HotKeys
 from filingscope.settings import DEFAULT_SPLITS, TARGET_SECTIONS
 from filingscope.sources.corpus import land_corpus, read_corpus
@@ -93,7 +95,8 @@ def filing_preview(spark: SparkSession, data_dir: str, width: int = 80) -> DataF
     """Each request's chosen filing with its sections cut to display width, for a quick look at what was ingested."""
     inputs = Inputs(spark, data_dir)
     columns = [section.lower() for section in TARGET_SECTIONS]
-    cells = inputs.filings.select("filing_id", *[shorten(column, width).alias(column) for column in columns])
+    chosen = named_in(in_years_of(inputs.filings, inputs.resolved), inputs.resolved)
+    cells = chosen.select("filing_id", *[shorten(column, width).alias(column) for column in columns])
     return inputs.per_run(cells).select(*RUN, "filing_id", *columns)
 
 

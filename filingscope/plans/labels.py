@@ -64,12 +64,14 @@ def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.isnull("company") | F.isnull("year") | F.isnull("variable"), "incomplete")
         .when(F.col("company") != F.upper("company"), "company_case")
         .when(F.isnull("cik"), "unknown_ticker")
-        .when(~F.col("variable").isin(inputs.variable_names), "unknown_variable")
+        .when(F.isnull("in_catalog"), "unknown_variable")
         .when(F.isnull("form"), "blank_value")
         .when(F.isnotnull("equal"), "repeated")
     )
+    compared = crowded.join(crowded.join(labels, equal, [*CASE, "form"], "left"), listed, how="left")
     return (
-        crowded.join(crowded.join(labels, equal, [*CASE, "form"], "left"), listed, how="left")
+        HotKeys(labels, ["variable"])
+        .join(compared, inputs.catalog.select("variable", F.lit(True).alias("in_catalog")), how="left")
         .select(*CASE, "value", "copies", problem.alias("problem"))
         .dropna(subset=["problem"])
     )
@@ -78,7 +80,7 @@ def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each labelled value stands in its filing: a check on the labels, and relevance judgments for retrieval."""
     inputs = Inputs(spark, data_dir)
-    return with_evidence(labels_of_filings(inputs.labels, inputs.resolved), inputs.corpus).select(
+    return with_evidence(labels_of_filings(inputs.labels, inputs.resolved), inputs.requested_corpus).select(
         *CASE, "value", "filing_id", F.size("evidence").alias("evidence_chunks"), "first_chunk_id"
     )
 

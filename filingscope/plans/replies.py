@@ -10,9 +10,9 @@ from filingscope.inputs import Inputs
 from filingscope.operators.chunking import has_chunks, with_chunks
 from filingscope.operators.evidence import with_evidence
 from filingscope.operators.replies import every_reply, latest_replies
-from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import lowered_texts
 from filingscope.operators.rows import for_each, keep_if, unnest
+from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import HotKeys, meet_filings, salted_join
 from filingscope.sources.exports import save_with_quarantine
 from filingscope.sources.files import materialize, output_folder, report_folder
@@ -51,9 +51,8 @@ def extraction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest extraction of every resolved request and variable, and whether its call is still owed."""
-    inputs = Inputs(spark, data_dir)
+def latest_of_every_case(inputs: Inputs) -> DataFrame:
+    """``attempts, reply_id, status, values, retry`` for every resolved request and variable."""
     attempts = inputs.replies.groupBy(*CASE).agg(F.count_distinct("reply_id").alias("attempts"))
     runs = inputs.per_run(inputs.chosen_filings.select("filing_id", has_chunks(inputs.filings).alias("has_chunks")))
     cases = for_each(runs, [{"variable": name} for name in inputs.variable_names], "variable string")
@@ -63,11 +62,17 @@ def latest_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
         or_zero("attempts").alias("attempts"),
         "reply_id",
         status.alias("status"),
-        format_values("values").alias("extracted_values"),
+        "values",
         ((status != "ok") & F.col("has_chunks")).alias("retry"),
     )
 
 
+def latest_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest extraction of every resolved request and variable, and whether its call is still owed."""
+    latest = latest_of_every_case(Inputs(spark, data_dir))
+    return latest.withColumn("values", format_values("values")).withColumnRenamed("values", "extracted_values")
+
+
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct values of each latest reply in order of first mention, since models repeat themselves."""
     mentions = unnest(latest_replies(Inputs(spark, data_dir).replies), "values", CASE, "value").dropna(subset=["value"])
@@ -126,7 +131,7 @@ def value_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
     stated = F.filter(F.array_distinct("values"), lambda value: canonical(value).isNotNull())
     values = latest_replies(inputs.replies, only=inputs.resolved.select(*RUN, "filing_id"))
     values = materialize(values.select(*CASE, "filing_id", F.explode(stated).alias("value")))
-    return with_evidence(values, inputs.corpus).select(
+    return with_evidence(values, inputs.requested_corpus).select(
         *CASE, "value", "filing_id", F.isnotnull("first_chunk_id").alias("grounded"), "first_chunk_id"
     )
 
@@ -137,7 +142,7 @@ def quote_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = every_reply(inputs.replies, *RUN).select("reply_id", *RUN, F.lower(clean_text("quote")).alias("quote"))
     quotes = HotKeys(inputs.replies, RUN).join(keep_if(quotes, F.col("quote") != ""), inputs.resolved)
     quotes = materialize(quotes.select("reply_id", "filing_id", "quote"))
-    chunked = with_chunks(filings_named_in(inputs.corpus, quotes))
+    chunked = with_chunks(named_in(inputs.requested_corpus, quotes))
     searchable = chunked.select("filing_id", F.arrays_zip("chunks.chunk_id", lowered_texts()).alias("chunks"))
     # Reruns repeat their quotes, so each is searched for once.
     searches = meet_filings(quotes.drop("reply_id").distinct(), searchable)

@@ -11,7 +11,6 @@ from filingscope.inputs import Inputs
 from filingscope.models.embedders import Embedder, HashingEmbedder
 from filingscope.operators.chunking import embed_one, with_chunks, with_vectors
 from filingscope.operators.recorded_vectors import both_ranks, fused_hits, with_recorded_rank
-from filingscope.operators.resolve import filings_named_in
 from filingscope.operators.retrieval import (
     PAIR,
     diverse_hits,
@@ -24,6 +23,7 @@ from filingscope.operators.retrieval import (
     with_variable_settings,
 )
 from filingscope.operators.rows import settings_table
+from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import salted_join
 from filingscope.settings import DEEP_TOP_K, DEFAULT_TOP_K, TARGET_SECTIONS, Chunking, Variable, check_top_k
 from filingscope.sources.exports import save_with_quarantine
@@ -37,7 +37,7 @@ def variable_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.catalog.select("variable"), allowMissingColumns=True
     )
     names = mentions.dropna(subset=["variable"]).groupBy("variable").agg(F.count("question_id").alias("questions"))
-    return with_variable_settings(names, inputs.variables).select(
+    return with_variable_settings(names, inputs.catalog).select(
         "variable",
         "known",
         "query",
@@ -125,9 +125,9 @@ def retrieve_for_questions(
     inputs = Inputs(spark, data_dir)
     questions = inputs.questions.select("question_id", *PAIR, F.coalesce("top_k", F.lit(DEFAULT_TOP_K)).alias("top_k"))
     asked = questions.dropna().where(F.col("top_k") >= 1).groupBy(*PAIR).agg(F.max("top_k").alias("depth"))
-    asked = with_variable_settings(asked, inputs.variables)
+    asked = with_variable_settings(asked, inputs.catalog)
     asked = materialize(asked.withColumn("query_vector", embed_one("query", embedder)))
-    indexed = with_vectors(with_chunks(filings_named_in(inputs.corpus, asked)), embedder)
+    indexed = with_vectors(with_chunks(named_in(inputs.corpus, asked)), embedder)
     rankings = rank_for_own_queries(asked, indexed)
     reason = (
         F.when(F.isnull("variable"), "no_variable")

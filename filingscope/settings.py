@@ -1,6 +1,7 @@
 """What to extract and how to cut the text: the settings shared by all jobs."""
 
 import hashlib
+import math
 from dataclasses import dataclass
 
 # Business overview, management's discussion, market risk and financial statements, in chunk order.
@@ -27,6 +28,21 @@ class Chunking:
             raise ValueError(f"need 0 <= overlap < size, got overlap {self.overlap} and size {self.size}")
 
 
+@dataclass(frozen=True)
+class Pacing:
+    """How a paid model is used: from ``max_tasks`` tasks at a time, with its output committed in parts.
+
+    A failure then costs only the part at hand: about ``filings_per_commit`` filings, or one in ``max_commits``.
+    """
+
+    max_tasks: int = 16
+    filings_per_commit: int = 500
+    max_commits: int = 64
+
+    def commits(self, filings: int) -> int:
+        return max(1, min(self.max_commits, math.ceil(filings / self.filings_per_commit)))
+
+
 @dataclass(frozen=True)
 class Variable:
     """A value to extract: where to look for it, and the pattern by which the offline extractor reads it."""

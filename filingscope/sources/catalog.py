@@ -1,4 +1,4 @@
-"""The variable catalog: configuration that is read once and travels with the plan."""
+"""The variable catalog: a table for the jobs that look variables up, and settings for those that search by all."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,21 +6,23 @@ from pyspark.sql import functions as F
 from filingscope.functions.vectors import is_usable
 from filingscope.settings import Variable
 
-MAX_VARIABLES = 1000
+VARIABLES_PER_READ = 1000
 
 
 def load_catalog(catalog: DataFrame) -> list[Variable]:
-    """The catalog's variables by name. Null list elements and unusable query vectors are left out."""
-    rows = catalog.select(
+    """All variables by name, read a page at a time. Null list elements and unusable query vectors are left out."""
+    entries = catalog.select(
         "variable",
         "query",
         "pattern",
         F.array_compact("sections").alias("sections"),
         F.array_compact("keywords").alias("keywords"),
         F.when(is_usable("query_embedding"), F.col("query_embedding")).alias("vector"),
-    ).take(MAX_VARIABLES + 1)
-    if len(rows) > MAX_VARIABLES:
-        raise ValueError(f"a run takes at most {MAX_VARIABLES} variables; run a larger catalog in parts")
+    )
+    rows = page = entries.orderBy("variable").take(VARIABLES_PER_READ)
+    while len(page) == VARIABLES_PER_READ:
+        page = entries.where(F.col("variable") > page[-1].variable).orderBy("variable").take(VARIABLES_PER_READ)
+        rows = rows + page
     return [
         Variable(
             name=row.variable,
@@ -30,5 +32,5 @@ def load_catalog(catalog: DataFrame) -> list[Variable]:
             pattern=row.pattern,
             recorded_vector=tuple(row.vector) if row.vector else None,
         )
-        for row in sorted(rows, key=lambda row: row.variable)
+        for row in rows
     ]

@@ -1,51 +1,106 @@
 """The corpus as files in folders by year and split, of which a run opens only those it needs."""
 
+import logging
+import zlib
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filingscope.functions.columns import literal
+from filingscope.operators.rows import settings_table
 from filingscope.settings import DEFAULT_SPLITS
-from filingscope.sources.files import glob
+from filingscope.sources.files import glob, make_folder, materialize
 from filingscope.sources.schemas import FILINGS, TEXT_COLUMNS
 
+log = logging.getLogger(__name__)
+
+Shelf = tuple[int, str]
+
 _JSON_OPTIONS = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
-_IDS_PER_FILE = 2**44
+_USUAL_SPLITS = ("train", "validation", "test")
+_YEAR_CODES, _SPLIT_CODES, _PLACES = 1 << 16, 1 << 11, 1 << 36
+
+
+def _first_id(year: int, split: str) -> int:
+    """Where the ids of a year and split begin. It depends on nothing else, so a later landing moves no id."""
+    other_code = len(_USUAL_SPLITS) + zlib.crc32(split.encode()) % (_SPLIT_CODES - len(_USUAL_SPLITS))
+    code = _USUAL_SPLITS.index(split) if split in _USUAL_SPLITS else other_code
+    return (year % _YEAR_CODES * _SPLIT_CODES + code) * _PLACES
+
+
+def place_of(filing_id: Column | str) -> Column:
+    """A landed filing's position, from 0, among the downloads of its year and split."""
+    return F.pmod(filing_id, F.lit(_PLACES))
+
 
+def _shelf(year: str, split: str) -> Shelf:
+    return int(year.removeprefix("year=")), unquote(split.removeprefix("split="))
 
-def read_raw_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Downloaded filings, one JSON object per line in ``<path>/<year>/<split>.jsonl``, ready to be landed.
 
-    Each gets a ``filing_id`` that rises with its place in its file, since a filer's first filing is the one processed.
+def _downloaded_files(spark: SparkSession, path: str) -> dict[str, Shelf]:
+    """The year and split of each ``<year>/<split>.jsonl`` and ``<year>/<split>/*.json*``, by its path in the folder."""
+    if not glob(spark, path):
+        raise FileNotFoundError(f"there is no folder {path}")
+    single = [file.split("/")[-2:] for file in glob(spark, f"{path}/*/*.jsonl")]
+    parted = [file.split("/")[-3:] for file in glob(spark, f"{path}/*/*/[^._]*.json*")]
+    return {"/".join(names): _shelf(names[0], names[1].removesuffix(".jsonl")) for names in single + parted}
+
+
+def read_raw_corpus(spark: SparkSession, path: str, files: dict[str, Shelf] | None = None) -> DataFrame:
+    """Downloaded filings, one JSON object per line, ready to be landed. A split's files count in name order.
+
+    Each gets a ``filing_id`` made of its year, its split and its place there, since the first filing is the one used.
     """
+    files = _downloaded_files(spark, path) if files is None else files
     fields = ["filename", "cik", *[column.replace("a", "A") for column in TEXT_COLUMNS]]
     reader = spark.read.schema(", ".join(f"{field} string" for field in fields)).options(**_JSON_OPTIONS)
-    files = glob(spark, f"{path}/*/*.jsonl")
-    if not files:
-        raise FileNotFoundError(f"{path} holds no <year>/<split>.jsonl files")
-    names = ["/".join(file.split("/")[-2:]) for file in files]
-    lines = reader.json(files).select(
-        *[F.col(field).alias(field.lower()) for field in fields],
-        F.substring_index("_metadata.file_path", "/", -2).alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
+    lines = materialize(
+        reader.json([f"{path}/{name}" for name in files]).select(
+            *[F.col(field).alias(field.lower()) for field in fields],
+            F.col("_metadata.file_path").alias("address"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+        )
+    )
+    entries = [dict(file=name, year=shelf[0], split=shelf[1], base=_first_id(*shelf)) for name, shelf in files.items()]
+    shelves = settings_table(spark, entries, "file string, year int, split string, base bigint")
+    full_name = F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B")))
+    earlier = F.sum("lines").over(Window.partitionBy("base").orderBy("file", "block")) - F.col("lines")
+    blocks = (
+        lines.groupBy("address", "block")
+        .agg(F.count("*").alias("lines"), F.min("line").alias("first_line"))
+        .withColumn("file", F.explode(F.array(*[F.substring_index(full_name, "/", -depth) for depth in (2, 3)])))
+        .join(shelves, "file")
+        .select("address", "block", "year", "split", (F.col("base") + earlier - F.col("first_line")).alias("shift"))
+    )
+    return lines.join(materialize(blocks), ["address", "block"]).select(
+        (F.col("line") + F.col("shift")).alias("filing_id"),
+        *map(str.lower, fields),
+        "year",
+        "split",
+        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("landed_at"),
     )
-    # A block of a file has fewer lines than bytes, so its offset leaves room to number them.
-    place = F.col("block") + F.row_number().over(Window.partitionBy("file", "block").orderBy("line"))
-    return lines.withColumns(
-        {
-            "filing_id": F.array_position(literal(names, "array<string>"), F.col("file")) * _IDS_PER_FILE + place,
-            "year": F.substring_index("file", "/", 1).cast("int"),
-            "split": F.regexp_extract("file", r"/(.*)\.jsonl", 1),
-            "landed_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
-        }
-    ).drop("file", "block", "line")
 
 
 def land_corpus(filings: DataFrame, path: str, file_format: str = "json") -> None:
     # Rebalancing gives few files per folder, yet splits a large year over many tasks.
-    filings.hint("rebalance", "year", "split").write.partitionBy("year", "split").format(file_format).save(path)
+    balanced = filings.hint("rebalance", "year", "split")
+    balanced.write.partitionBy("year", "split").format(file_format).mode("append").save(path)
+
+
+def land_downloads(spark: SparkSession, downloads: str, path: str) -> list[Shelf]:
+    """Add to a Parquet corpus the downloaded years and splits that it lacks, and return those. Landed ones stay."""
+    files = _downloaded_files(spark, downloads)
+    landed = {_shelf(*folder.split("/")[-2:]) for folder in glob(spark, f"{path}/year=*/split=*")}
+    shelves = landed | set(files.values())
+    if len({_first_id(*shelf) for shelf in shelves}) < len(shelves):
+        raise ValueError("two splits would get the same filing ids; rename the new one")
+    make_folder(spark, path)
+    if new := {name: shelf for name, shelf in files.items() if shelf not in landed}:
+        land_corpus(read_raw_corpus(spark, downloads, new), path, "parquet")
+    log.info("landed %d years and splits; %d were there before", len(shelves - landed), len(landed))
+    return sorted(shelves - landed)
 
 
 def read_corpus(

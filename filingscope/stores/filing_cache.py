@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.identifiers import cache_key, unpadded_cik
-from filingscope.operators.resolve import eligible_filings, join_filings, match_runs
+from filingscope.operators.resolve import (
+    EDITION,
+    eligible_filings,
+    in_years_of,
+    join_filings,
+    match_runs,
+    resolved_runs,
+    unresolved_runs,
+    with_edition,
+)
+from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import salted_join
 from filingscope.settings import DEFAULT_SPLITS
 from filingscope.sources.files import fill_cores, materialize
@@ -19,42 +29,44 @@ class FilingCache:
 
     def __init__(self, spark: SparkSession, path: str, filing_schema: str = FILINGS):
         own_columns = "cache_key string, company string, candidates bigint, is_first boolean, is_owner boolean"
-        self._table = BatchTable(spark, path, f"{own_columns}, {filing_schema}")
+        self._table = BatchTable(spark, path, f"{own_columns}, {EDITION} bigint, {filing_schema}")
 
     def _uncached(self, runs: DataFrame) -> DataFrame:
         return runs.join(self._table.read().where("is_first"), RUN, "left_anti")
 
+    def _hits(self, runs: DataFrame) -> DataFrame:
+        firsts = self._table.read().where("is_first").select(*RUN, "filing_id", EDITION, "candidates")
+        return firsts.join(runs, RUN, "left_semi")
+
     def fill(
         self, runs: DataFrame, directory: DataFrame, filings: DataFrame, splits: Sequence[str] = DEFAULT_SPLITS
     ) -> DataFrame:
         """Resolve and cache those of the distinct runs that are not cached yet.
 
-        Returns a stored table of all the runs with ``filing_id, candidates``, or the ``reason`` why they have none.
-        If all are cached, neither the directory nor the corpus is read.
+        Returns a stored table of all the runs with ``filing_id, edition, candidates``, or the ``reason`` why they have
+        none. If all are cached, neither the directory nor the corpus is read.
         """
-        hits = self._table.read().where("is_first").join(runs, RUN, "left_semi")
-        hits = hits.select(*RUN, "filing_id", "candidates", F.lit(None).cast("string").alias("reason"))
-        misses = self._uncached(runs)
+        misses, reason = self._uncached(runs), F.lit(None).cast("string")
         if self._table.last_batch() and misses.isEmpty():
-            return materialize(hits)
-        looked_up = match_runs(misses, directory, filings, splits)
-        matches = materialize(hits.unionByName(looked_up, allowMissingColumns=True))
-        new = matches.where(F.isnotnull("matched_form"))
-        if not (self._table.last_batch() and new.isEmpty()):
-            self._store(new, filings, splits)
-        return matches.select(*hits.columns)
+            return materialize(self._hits(runs).withColumn("reason", reason))
+        matches = materialize(match_runs(misses, directory, filings, splits))
+        if not (self._table.last_batch() and resolved_runs(matches).isEmpty()):
+            self._store(resolved_runs(matches), filings, splits)
+        return materialize(self._hits(runs).unionByName(unresolved_runs(matches), allowMissingColumns=True))
 
     def add(self, resolved: DataFrame, filings: DataFrame, splits: Sequence[str] = DEFAULT_SPLITS) -> None:
         """Cache the candidates of stored ``resolved_runs``, leaving alone the runs already cached."""
         self._store(self._uncached(resolved), filings, splits)
 
     def _store(self, resolved: DataFrame, filings: DataFrame, splits: Sequence[str]) -> None:
+        filings = in_years_of(filings, resolved, splits)
         filed_under = F.when(F.col("matched_form") == "padded", F.col("cik")).otherwise(unpadded_cik("cik"))
         # Of the runs that share a filing one owns it, so that the distinct filings can be read by a filter.
         owners = resolved.groupBy("filing_id").agg(F.min("company").alias("company"), F.lit(True).alias("owns"))
-        owners = owners.join(self.distinct_filings(), "filing_id", "left_anti")
+        owned = self.distinct_filings().groupBy("filing_id").agg(F.collect_list(EDITION).alias("owned"))
+        owners = owners.join(owned, "filing_id", "left")
         wanted = resolved.join(owners, ["filing_id", "company"], "left").select(
-            *RUN, "candidates", "owns", filed_under.alias("filed_under"), F.col("filing_id").alias("first")
+            *RUN, "candidates", "owns", "owned", filed_under.alias("filed_under"), F.col("filing_id").alias("first")
         )
         is_first = F.col("filing_id") == F.col("first")
         # Candidates are found by their keys alone, so the text of a busy filer is spread by filing like any other.
@@ -65,14 +77,20 @@ class FilingCache:
             "company",
             "candidates",
             is_first.alias("is_first"),
-            (is_first & F.isnotnull("owns")).alias("is_owner"),
+            F.when(is_first & F.isnotnull("owns"), F.coalesce("owned", F.array())).alias("owned"),
         )
-        self._table.write(join_filings(fill_cores(filings, "filing_id"), materialize(candidates)))
+        texts = with_edition(join_filings(fill_cores(filings, "filing_id"), materialize(candidates)))
+        is_owner = F.coalesce(~F.array_contains("owned", F.col(EDITION)), F.lit(False))
+        self._table.write(texts.withColumn("is_owner", is_owner))
 
     def serve(self, runs: DataFrame, *columns: str | Column) -> DataFrame:
         """The given columns of all cached candidates of the runs. ``batch`` counts the fills that stored something."""
         return salted_join(self._table.read().select(*RUN, *columns), runs.select(*RUN), RUN)
 
     def distinct_filings(self) -> DataFrame:
-        """Each filing that is the first of some cached run, once."""
+        """Each edition that is the first filing of some cached run, once."""
         return self._table.read().where("is_owner")
+
+    def filings_of(self, chosen: DataFrame) -> DataFrame:
+        """The distinct filings of runs that ``fill`` has resolved."""
+        return named_in(self.distinct_filings(), chosen, EDITION)

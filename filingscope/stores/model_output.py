@@ -1,6 +1,7 @@
 """Where the output of model calls is kept, so that no run pays for the same call twice.
 
-A call is repeated only if its batch was never committed: when a task is retried or a write is stopped.
+Work is stored under the filing's ``edition``, a hash of its id and text, so it never serves another text that comes
+to bear the same id. A call is repeated only if its part of the work was never committed, or if its reply was useless.
 """
 
 from collections.abc import Callable, Sequence
@@ -8,22 +9,42 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingscope.functions.columns import literal, or_zero
+from filingscope.functions.columns import literal
+from filingscope.functions.replies import PARSED
 from filingscope.models.embedders import Embedder, HashingEmbedder
 from filingscope.models.extractors import Extractor
 from filingscope.operators.chunking import with_chunks, with_vectors
-from filingscope.operators.extraction import make_calls
-from filingscope.operators.replies import with_parsed
-from filingscope.operators.resolve import filings_named_in
-from filingscope.operators.retrieval import embed_queries
+from filingscope.operators.extraction import SHOWN, call_key, make_calls
+from filingscope.operators.resolve import EDITION, with_edition
+from filingscope.operators.retrieval import PAIR, embed_queries
+from filingscope.operators.rows import for_each
+from filingscope.operators.sieve import named_in
 from filingscope.settings import Chunking, Variable, fingerprint
-from filingscope.sources.files import glob, materialize, read_json, write_json
+from filingscope.sources.files import glob, materialize, read_json, save, scratch_folder, write_json
 from filingscope.sources.schemas import INDEXED_FILINGS
 from filingscope.stores.batches import BatchTable, UpsertTable
 
+FILING = ["filing_id", EDITION]
+SETTLED = ("ok", "not_asked")
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _call_and_commit(table: BatchTable, model: Embedder | Extractor, filings: DataFrame, work: DataFrame, call: Step):
+    """Store ``call(work)``: at once for a free model, in parts by a hash of the filing for a paced one."""
+    pacing = getattr(model, "pacing", None)
+    if pacing is None:
+        table.write(call(work))
+        return
+    parts = pacing.commits(filings.count())
+    parted = work.withColumn("part", F.pmod(F.xxhash64("filing_id"), F.lit(parts)))
+    staged = save(parted, f"{scratch_folder(table.spark)}/work", "part")
+    for part in range(parts):
+        table.write(call(staged.where(F.col("part") == part).coalesce(pacing.max_tasks)))
+
 
 class ChunkIndex:
-    """The chunks and vectors of filings, one row per filing, kept apart for each chunking and embedder."""
+    """The chunks and vectors of filings, one row per edition, kept apart for each chunking and embedder."""
 
     def __init__(
         self, spark: SparkSession, path: str, chunking: Chunking = Chunking(), embedder: Embedder = HashingEmbedder()
@@ -32,16 +53,23 @@ class ChunkIndex:
         self.chunking = chunking
         self.embedder = embedder
         self._folder = f"{path}/{fingerprint(chunking, embedder.name)}"
-        self._table = BatchTable(spark, f"{self._folder}/filings", INDEXED_FILINGS)
-
-    def add(self, filings: DataFrame) -> None:
-        """Chunk, embed and store those of the distinct filings that are not stored yet."""
-        if self._table.last_batch():
-            new = materialize(filings.select("filing_id").join(self._table.read(), "filing_id", "left_anti"))
-            if new.isEmpty():
-                return
-            filings = filings_named_in(filings, new)
-        self._table.write(with_vectors(with_chunks(filings, self.chunking), self.embedder))
+        self._table = BatchTable(spark, f"{self._folder}/editions", f"{INDEXED_FILINGS}, {EDITION} bigint")
+
+    def _embed(self, filings: DataFrame) -> None:
+        chunked = with_chunks(filings, self.chunking, FILING)
+        _call_and_commit(self._table, self.embedder, filings, chunked, lambda rows: with_vectors(rows, self.embedder))
+
+    def add(self, filings: DataFrame) -> DataFrame:
+        """Chunk, embed and store those of the distinct filings that are not stored yet. Returns the rows of all."""
+        filings = with_edition(filings)
+        if not self._table.last_batch():
+            self._embed(filings)
+            return self.read()
+        editions = materialize(filings.select(EDITION))
+        new = materialize(editions.join(self._table.read(), EDITION, "left_anti"))
+        if not new.isEmpty():
+            self._embed(named_in(filings, new, EDITION))
+        return named_in(self.read(), editions, EDITION)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch")
@@ -55,49 +83,61 @@ class ChunkIndex:
 
 
 class ReplyStore:
-    """An extractor's raw replies, one per filing and variable.
+    """An extractor's replies, raw and parsed, each with the model's name and the chunks that it was shown.
 
     A reply is stored under its ``recipe``: a fingerprint of the variable, the extractor and ``retrieval``, which
-    stands for whatever else shaped the context. Editing one variable thus repeats only that variable's calls.
-    Failed calls are kept for inspection and are made again by the next run.
+    stands for whatever else shaped the context. Under a new recipe the context is retrieved again, and the model is
+    asked only if the ``call`` differs from every one it has answered. Failed and unparsable replies are kept for
+    inspection, and stay owed.
     """
 
-    _SCHEMA = "filing_id bigint, recipe string, variable string, chunks int, hits int, body string, error_code string"
+    _SCHEMA = (
+        f"filing_id bigint, {EDITION} bigint, recipe string, variable string, call string, model string, "
+        f"pool_size int, unusable int, hits int, shown {SHOWN}, body string, error_code string, {PARSED}"
+    )
 
     def __init__(
         self, spark: SparkSession, path: str, variables: Sequence[Variable], extractor: Extractor, retrieval: tuple
     ):
         self._extractor = extractor
         self._recipes = {variable.name: fingerprint(variable, extractor.name, retrieval) for variable in variables}
-        self._table = UpsertTable(spark, path, self._SCHEMA, ["filing_id", "recipe"])
-
-    def _own(self, replies: DataFrame) -> DataFrame:
-        return replies.where(F.col("recipe").isin(list(self._recipes.values())))
-
-    def _open(self, filings: DataFrame) -> DataFrame:
-        """The ids of the filings for which some variable has no answer, with the recipes that are ``done``."""
-        answered = self._own(self._table.history()).where(F.isnull("error_code"))
-        done = answered.groupBy("filing_id").agg(F.collect_set("recipe").alias("done"))
-        ids = filings.select("filing_id").join(done, "filing_id", "left")
-        return ids.where(or_zero(F.array_size("done")) < len(self._recipes))
-
-    def answer(self, filings: DataFrame, plan: Callable[[DataFrame], DataFrame]) -> None:
-        """Make and store the calls that the filings still lack. ``plan`` turns filings into ``planned_calls``."""
-        recipe = literal(self._recipes, "map<string, string>")[F.col("variable")]
-        if self._table.last_batch():
-            still_open = materialize(self._open(filings))
-            if still_open.isEmpty():
-                return
-            done = still_open.select("filing_id", F.explode("done").alias("recipe"))
-            calls = plan(filings_named_in(filings, still_open)).withColumn("recipe", recipe)
-            calls = calls.join(done, ["filing_id", "recipe"], "left_anti")
-        else:
-            calls = plan(filings).withColumn("recipe", recipe)
-        self._table.write(make_calls(calls, self._extractor))
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The replies with their ``status, values, echoed_variable, quote``: all, or ``only`` those of some filings."""
-        replies = self._own(self._table.read()).drop("recipe", "batch")
-        replies = replies if only is None else filings_named_in(replies, only)
-        status = F.when(F.col("hits") == 0, "not_asked").otherwise(F.col("status"))
-        return with_parsed(replies).withColumn("status", status)
+        self._table = UpsertTable(spark, path, self._SCHEMA, [EDITION, "recipe"])
+
+    def _owed(self, filings: DataFrame, only: DataFrame | None) -> DataFrame:
+        """The editions and variables without a settled reply, with the sound ``earlier`` ones under other recipes."""
+        recipes = [{"variable": variable, "recipe": recipe} for variable, recipe in self._recipes.items()]
+        wanted = for_each(filings, recipes, "variable string, recipe string")
+        wanted = wanted if only is None else wanted.join(only, PAIR, "left_semi")
+        settled, case = self._table.history().where(F.col("status").isin(*SETTLED)), [EDITION, "variable"]
+        earlier = settled.groupBy(*case).agg(F.collect_set(F.struct("call", "body")).alias("earlier"))
+        return wanted.join(settled, [EDITION, "recipe"], "left_anti").select(*case).join(earlier, case, "left")
+
+    def _ask(self, calls: DataFrame) -> DataFrame:
+        labels = {
+            "recipe": literal(self._recipes, "map<string, string>")[F.col("variable")],
+            "call": call_key(self._extractor),
+            "model": F.lit(self._extractor.model_name),
+        }
+        known = F.get(F.filter("earlier", lambda reply: reply["call"] == F.col("call")), 0)["body"]
+        return make_calls(calls.withColumns(labels), self._extractor, known if "earlier" in calls.columns else None)
+
+    def answer(self, filings: DataFrame, plan: Step, only: DataFrame | None = None) -> DataFrame:
+        """Make and store the calls that the filings still lack, or ``only`` those of some ``filing_id, variable``.
+
+        ``plan`` turns filings into ``planned_calls`` that keep their edition. Returns all replies about the filings.
+        """
+        filings = with_edition(filings)
+        if not self._table.last_batch() and only is None:
+            _call_and_commit(self._table, self._extractor, filings, plan(filings), self._ask)
+            return self.read()
+        editions = materialize(filings.select(*FILING))
+        owed = materialize(self._owed(editions, only))
+        if not owed.isEmpty():
+            still_open = named_in(filings, owed, EDITION)
+            calls = plan(still_open).join(owed, [EDITION, "variable"])
+            _call_and_commit(self._table, self._extractor, still_open, calls, self._ask)
+        return named_in(self.read(), editions, EDITION)
+
+    def read(self) -> DataFrame:
+        """The latest reply under each current recipe. The ``status`` is ``not_asked`` where there was no context."""
+        return self._table.read().where(F.col("recipe").isin(list(self._recipes.values()))).drop("recipe", "batch")

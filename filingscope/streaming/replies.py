@@ -12,6 +12,7 @@ from filingscope.operators.skew import HotKeys
 from filingscope.sources.files import output_folder, report_folder
 from filingscope.sources.schemas import CASE
 from filingscope.stores.batches import UpsertTable
+from filingscope.streaming.redelivery import without_redeliveries
 from filingscope.streaming.replay import replay
 from filingscope.streaming.sinks import for_each_batch, upsert_into
 
@@ -67,10 +68,9 @@ class HealthBoard:
         self._table = UpsertTable(spark, f"{folder}/health", self._SCHEMA, ["model", "hour_start"])
 
     def writer(self, replies: DataFrame) -> DataStreamWriter:
+        facts = "reply_id", "model", "replied_at", "status", "latency_ms", tokens_used().alias("tokens")
         hours = (
-            with_parsed(replies)
-            .select("reply_id", "model", "replied_at", "status", "latency_ms", tokens_used().alias("tokens"))
-            .dropDuplicates(["reply_id"])
+            without_redeliveries(with_parsed(replies).select(*facts), ["reply_id"])
             .groupBy("model", F.window("replied_at", "1 hour"))
             .agg(
                 F.count("*").alias("replies"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +14,22 @@ from filingscope.inputs import Inputs
 from filingscope.operators.extraction import offline_values
 from filingscope.operators.replies import with_parsed
 from filingscope.operators.resolve import (
+    FilingLookup,
     eligible_filings,
-    filings_named_in,
-    match_runs,
+    in_years_of,
     resolved_runs,
     unresolved_runs,
     with_ciks,
 )
 from filingscope.operators.retrieval import PAIR, rank_filings
 from filingscope.operators.rows import first_per_key
+from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import salted_join
 from filingscope.settings import Variable
 from filingscope.sources.files import fill_cores, materialize, output_folder, report_folder
 from filingscope.sources.schemas import CASE, RUN
 from filingscope.stores.batches import CompactingTable, UpsertTable
+from filingscope.streaming.redelivery import without_redeliveries
 from filingscope.streaming.replay import replay
 from filingscope.streaming.sinks import append_to, for_each_batch, upsert_into
 
@@ -50,16 +53,20 @@ class RequestDesk:
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
         demand = (
-            requests.dropDuplicates(["request_id"])
+            without_redeliveries(requests.select("request_id", *RUN, "requested_at"), ["request_id"])
             .groupBy(F.upper("company").alias("company"), "year")
             .agg(F.count("*").alias("requests"), F.min("requested_at").alias("first_requested_at"))
         )
         return upsert_into(demand, self.folder, self._demand, then=self._serve)
 
+    @cached_property
+    def _lookup(self) -> FilingLookup:
+        return FilingLookup.of(self.directory, self.filings).stored()
+
     def _serve(self, batch: int) -> None:
         asked = self._demand.history().where(F.col("batch") == batch).select(*RUN)
         new = asked.join(self._extractions.read(), RUN, "left_anti")
-        matches = materialize(match_runs(new, self.directory, self.filings))
+        matches = materialize(self._lookup.match(new))
         side_by_side(
             self.spark,
             lambda: self._extractions.write(self._extract(resolved_runs(matches)), batch),
@@ -67,7 +74,8 @@ class RequestDesk:
         )
 
     def _extract(self, runs: DataFrame) -> DataFrame:
-        rankings = rank_filings(filings_named_in(fill_cores(self.filings, "filing_id"), runs), self.variables)
+        filings = named_in(fill_cores(in_years_of(self.filings, runs), "filing_id"), runs)
+        rankings = rank_filings(filings, self.variables)
         values = rankings.select(*PAIR, format_values(offline_values()).alias("extracted_values"))
         return salted_join(runs, values, ["filing_id"])
 
@@ -106,12 +114,11 @@ class CompletionWatch:
         # A request's window touches two time slots. Joining on the slot too, and on one reply per variable and
         # instant, keeps every key's state small even for a request that is retried without end.
         slots = F.explode(F.array(self._slot("requested_at"), self._slot("requested_at") + 1))
-        windows = requests.select("request_id", "requested_at").distinct().withColumn("slot", slots)
-        answers = (
+        windows = without_redeliveries(requests.select("request_id", "requested_at")).withColumn("slot", slots)
+        answers = without_redeliveries(
             with_parsed(replies.where(F.col("variable").isin(self.variables)))
             .where(F.col("status") == "ok")
             .select("request_id", "variable", "replied_at", self._slot("replied_at").alias("slot"))
-            .distinct()
         )
         deadline = F.col("requested_at") + timedelta(minutes=self.minutes)
         timely = answers.join(windows, ["request_id", "slot"]).where(
@@ -157,7 +164,7 @@ class WaitingRoom:
 
     def __init__(self, directory: DataFrame, folder: str):
         spark, filing = directory.sparkSession, "filing_id bigint, landed_at timestamp_ntz"
-        request, shelf = "request_id bigint, requested_at timestamp_ntz", "filed_under string, year int"
+        request, shelf = "request_id bigint, requested_at timestamp_ntz", "shelf bigint, filed_under string, year int"
         self.directory = directory
         self.folder = folder
         self._arrivals = CompactingTable(spark, f"{folder}/arrivals", f"{shelf}, {request}, {filing}")
@@ -168,15 +175,22 @@ class WaitingRoom:
         arrivals = requests.select("request_id", "requested_at", *RUN).unionByName(landings, allowMissingColumns=True)
         return for_each_batch(arrivals, self.folder, self.admit)
 
+    def touched_by(self, batch: int) -> DataFrame:
+        """The logged requests and filings of only those filer numbers and years that occur in a batch."""
+        log = self._arrivals.read()
+        shelves = materialize(log.where(F.col("batch") == batch).select("shelf").distinct())
+        return materialize(named_in(log, shelves, "shelf"))
+
     def admit(self, arrivals: DataFrame, batch: int) -> None:
         """Log a batch's requests and filings, and release the requests that have a filing now, or an earlier one."""
         is_request = F.isnotnull("request_id")
         requests = with_ciks(arrivals.where(is_request), self.directory).dropna(subset=["cik", "year"])
         requests = requests.withColumn("filed_under", F.explode(F.array_distinct(F.array("cik", "cik_unpadded"))))
         landings = first_per_key(arrivals.where(~is_request), self._SHELF, *self._LANDING_ORDER)
-        self._arrivals.write(landings.unionByName(requests, allowMissingColumns=True), batch)
+        logged = landings.unionByName(requests, allowMissingColumns=True).withColumn("shelf", F.xxhash64(*self._SHELF))
+        self._arrivals.write(logged.sortWithinPartitions("shelf"), batch)
 
-        log = self._arrivals.read()
+        log = self.touched_by(batch)
         landed = log.where(~is_request).select(*self._SHELF, *self._LANDING_ORDER, F.col("batch").alias("landed_in"))
         held = log.where(is_request).drop(*self._LANDING_ORDER)
         served = salted_join(held, first_per_key(landed, self._SHELF, *self._LANDING_ORDER), self._SHELF)
@@ -184,7 +198,7 @@ class WaitingRoom:
 
     def read(self) -> DataFrame:
         """Each request with its ``state``, and the filing and time of its release."""
-        held = self._arrivals.read().where(F.isnotnull("request_id")).drop(*self._SHELF)
+        held = self._arrivals.read().where(F.isnotnull("request_id")).drop("shelf", *self._SHELF)
         requests = first_per_key(
             held.unionByName(self._releases.read()), ["request_id"], F.isnull("filing_id"), *self._LANDING_ORDER
         )

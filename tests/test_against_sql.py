@@ -4,7 +4,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from filingscope.operators import resolve, skew
+from filingscope.operators import sieve, skew
 from filingscope.registry import all_jobs
 from filingscope.sql_definitions import has_definition
 from tests.helpers import AS_IF_LARGE, assert_same_rows, by_sql, session_settings
@@ -36,8 +36,8 @@ def on_odd(request, spark, odd_dir):
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, AS_IF_LARGE):
         patch.setattr(skew, "CROWDED_ROWS", 1)
         patch.setattr(skew, "CROWDED_FILING_ROWS", 1)
-        patch.setattr(resolve, "MAX_LISTED_IDS", 0)
-        patch.setattr(resolve, "FEW_IDS_BYTES", 0)
+        patch.setattr(sieve, "MAX_LISTED_KEYS", 0)
+        patch.setattr(sieve, "BITMAP_WORDS", 1)
         return run_selected(request, spark, odd_dir)
 
 

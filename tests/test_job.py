@@ -13,7 +13,14 @@ from filingscope.cli import main
 from filingscope.job import ExtractionJob
 from filingscope.models.embedders import embed_in_calls
 from filingscope.models.extractors import ChatExtractor
-from filingscope.models.hosted import CLIENT_SETTING, HostedChat, HostedEmbedder, Retries, hosted_models
+from filingscope.models.hosted import (
+    CLIENT_SETTING,
+    HostedChat,
+    HostedEmbedder,
+    NoHostedModelError,
+    Retries,
+    hosted_models,
+)
 from filingscope.operators.chunking import chunk_rows
 from filingscope.operators.resolve import RejectedRequestError
 from filingscope.operators.scoring import overall_accuracy, score_labels
@@ -21,12 +28,13 @@ from filingscope.plans.end_to_end import extract_and_score_hosted
 from filingscope.plans.extraction import extract_values_hosted
 from filingscope.plans.indexing import embed_chunks_hosted
 from filingscope.plans.ingest import unresolved_requests
+from filingscope.plans.upkeep import finish_owed_calls
 from filingscope.registry import all_jobs
-from filingscope.settings import STANDARD_VARIABLES, Chunking, Variable
+from filingscope.settings import STANDARD_VARIABLES, Chunking, Pacing, Variable
 from filingscope.sources.schemas import DIRECTORY, LABELS, RUN
 from filingscope.stores.model_output import ChunkIndex
 from tests.fakes import FakeService, ServiceError
-from tests.helpers import assert_same_rows, by_sql, frame, tuples
+from tests.helpers import assert_same_rows, frame, tuples
 
 REQUESTS = "company string, year int"
 LABEL_ROWS = [
@@ -70,7 +78,10 @@ def test_a_run_reports_everything_and_a_rerun_pays_only_for_what_failed_or_is_ne
     ]
     counts = {"resolved": 3, "filing_rows": 3, "chunks": 2, "hits": 6, "bad_replies": 4, "extracted": 2}
     summary = json.loads(Path(outcome.folder, "summary.json").read_text())
-    assert summary == outcome.summary == counts | {"matched": 2, "total": 3, "accuracy_pct": 66.7}
+    models = {"embedding_model": "text-embedding-3-small", "extraction_model": "gpt-4o-mini"}
+    traced = outcome.extractions.where("status = 'ok'").first()
+    assert (traced.model, traced.pool_size, traced.shown[0].chunk_id) == ("gpt-4o-mini", 1, "section_7A_0")
+    assert summary == outcome.summary == models | counts | {"matched": 2, "total": 3, "accuracy_pct": 66.7}
     assert len(flaky.calls("chat")) == 3
     for call in flaky.calls("chat"):
         assert (call["temperature"], call["response_format"]) == (0, {"type": "json_object"})
@@ -80,7 +91,7 @@ def test_a_run_reports_everything_and_a_rerun_pays_only_for_what_failed_or_is_ne
     rerun = hosted_job(spark, tmp_path / "job", healthy, [*STANDARD_VARIABLES, Variable("Debt")]).run(requests, labels)
     assert_same_rows(rerun.results, wanted)
     asked_again = sorted(call["messages"][1]["content"].splitlines()[1] for call in healthy.calls("chat"))
-    assert asked_again == ["Variable: Debt", "Variable: Net Income"]
+    assert asked_again == ["Variable: Business Segment", "Variable: Debt", "Variable: Net Income"]
     assert not any("Plain words" in text for call in healthy.calls("embed") for text in call["input"])
 
 
@@ -163,22 +174,44 @@ def test_only_passing_errors_are_retried(error, calls):
 
 def test_the_session_names_the_client(tmp_path, monkeypatch):
     monkeypatch.setitem(sys.modules, "some_sdk", SimpleNamespace(Client=FakeService(tmp_path).connect))
-    embedder, chat = hosted_models(SimpleNamespace(conf={CLIENT_SETTING: "some_sdk:Client"}), [])
+    embedder, chat = hosted_models(SimpleNamespace(conf={CLIENT_SETTING: "some_sdk:Client"}))
     assert embedder.open()(["a 12"]) == [[2, 2]]
     assert chat.open()("system", "$5") == '{"values": ["5"]}'
-    assert [model.name for model in hosted_models(SimpleNamespace(conf={}), [])] == ["dry-run"] * 2
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
-def test_dry_runs_give_the_offline_results(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(extract_and_score_hosted(spark, data_dir), by_sql(data_dir, "extract_and_score"))
-    embedded = embed_chunks_hosted(spark, data_dir)
-    chunks = embedded.where("kind = 'chunk'").select("filing_id", "chunk_id", "embedding")
-    assert_same_rows(chunks, by_sql(data_dir, "embedded_chunks").select(["filing_id", "chunk_id", "vector"]))
-    assert embedded.where("kind = 'query'").count() == 6
-    values = extract_values_hosted(spark, data_dir).select("filing_id", "variable", "extracted_values", "status")
-    assert_same_rows(values, by_sql(data_dir, "hybrid_extractions"))
+@pytest.mark.parametrize(
+    "job", [extract_and_score_hosted, embed_chunks_hosted, extract_values_hosted, finish_owed_calls]
+)
+def test_without_a_client_a_hosted_job_fails_before_it_writes(spark, odd_dir, tmp_path, job):
+    with pytest.raises(NoHostedModelError, match=CLIENT_SETTING):
+        job(spark, odd_dir, str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
+def test_a_failure_midway_keeps_the_parts_that_were_committed(spark, tmp_path):
+    filings = frame(spark, "filing_id bigint, section_1 string", [(n, report(f"{n}!")) for n in range(12)])
+    last_part = [row.filing_id for row in filings.where("pmod(xxhash64(filing_id), 3) = 2").collect()]
+
+    def index(service: FakeService) -> ChunkIndex:
+        embedder = HostedEmbedder(service.connect, pacing=Pacing(max_tasks=1, filings_per_commit=4))
+        return ChunkIndex(spark, f"{tmp_path}/index", embedder=embedder)
+
+    with pytest.raises(Exception, match="ServiceError"):
+        index(FakeService(tmp_path / "failing", refuses=f"${last_part[0]}!")).add(filings)
+    healthy = FakeService(tmp_path / "healthy")
+    assert index(healthy).add(filings).count() == 12
+    sent_again = [text for call in healthy.calls("embed") for text in call["input"]]
+    assert sorted(sent_again) == sorted(report(f"{n}!") for n in last_part) and len(last_part) < 12
+
+
+def test_stored_work_never_serves_another_text_under_the_same_id(spark, tmp_path):
+    directory = frame(spark, DIRECTORY, [(0, "1", "AAA"), (1, "2", "BBB")])
+    schema = "filing_id bigint, cik string, year int, split string, section_7 string"
+    for cik, asked, wanted in (("1", ["AAA"], ["111"]), ("2", ["AAA", "BBB"], ["111", "222"])):
+        job = ExtractionJob(directory, frame(spark, schema, [(7, cik, 2020, "train", report(cik * 3))]), str(tmp_path))
+        chosen, _ = job.ingest(frame(spark, REQUESTS, [(company, 2020) for company in asked]))
+        revenues = job.extract(chosen).where("variable = 'Total Revenues'").selectExpr("company", "values[0]")
+        assert tuples(revenues) == list(zip(asked, wanted))
 
 
 def test_a_recorded_extraction_scores_fourteen_of_fifteen(spark):
@@ -203,23 +236,33 @@ def test_a_recorded_extraction_scores_fourteen_of_fifteen(spark):
     assert results.where("not match").first().ground_truth == "46,506"
 
 
-def test_the_command_line_goes_from_downloads_to_the_results_csv(spark, tmp_path, capsys):
-    (tmp_path / "downloads/2020").mkdir(parents=True)
-    lines = [json.dumps({"cik": "42", "section_8": report(revenue)}) for revenue in ("1,200", "999")]
-    (tmp_path / "downloads/2020/train.jsonl").write_text("\n".join(lines))
-    (tmp_path / "tickers.json").write_text(json.dumps({"0": {"cik_str": 42, "ticker": "ACME"}}))
+def test_the_command_line_goes_from_downloads_to_results_and_takes_a_year_that_lands_later(spark, tmp_path, capsys):
+    tickers = {"0": {"cik_str": 42, "ticker": "ACME"}, "1": {"cik_str": 7, "ticker": "B"}}
+    (tmp_path / "tickers.json").write_text(json.dumps(tickers))
     with open(tmp_path / "labels.csv", "w", newline="") as file:
-        csv.writer(file).writerows([("company", "year", "variable", "value"), *LABEL_ROWS])
-    main(["land", f"{tmp_path}/downloads", f"{tmp_path}/corpus"])
+        more = [("B", 2019, "Total Revenues", str(value)) for value in range(940, 1000)]
+        csv.writer(file).writerows([("company", "year", "variable", "value"), *LABEL_ROWS, *more])
     paths = {"directory": "tickers.json", "corpus": "corpus", "labels": "labels.csv", "out": "out"}
-    main(["extract", "--company=acme", "--year=2020", *[f"--{name}={tmp_path}/{path}" for name, path in paths.items()]])
-    assert "1 of 2 labels matched (50.0%)" in capsys.readouterr().out
-    files = (tmp_path / "out/results_csv").glob("*.csv")
-    records = [line for path in files for line in path.read_text().splitlines()[1:]]
-    assert sorted(records) == [
+
+    def land_and_extract(company: str, cik: str, year: int, *revenues: str) -> list[str]:
+        (tmp_path / f"downloads/{year}").mkdir(parents=True)
+        lines = [json.dumps({"cik": cik, "section_8": report(revenue)}) for revenue in revenues]
+        (tmp_path / f"downloads/{year}/train.jsonl").write_text("\n".join(lines))
+        main(["land", f"{tmp_path}/downloads", f"{tmp_path}/corpus"])
+        options = [f"--{name}={tmp_path}/{path}" for name, path in paths.items()]
+        main(["extract", f"--company={company}", f"--year={year}", *options])
+        files = (tmp_path / "out/results_csv").glob("*.csv")
+        return sorted(line for path in files for line in path.read_text().splitlines()[1:])
+
+    assert land_and_extract("acme", "42", 2020, "1,200", "999") == [
         'ACME,2020,Total Revenues,"$1,200 million","1,200",True',
         'ACME,2020,Total Revenues,999,"1,200",False',
     ]
+    assert "1 of 2 labels matched (50.0%)" in capsys.readouterr().out
+    assert land_and_extract("b", "7", 2019, "999")[-1] == "B,2019,Total Revenues,999,999,True"
+    printed = capsys.readouterr().out
+    assert "Landed: 2019/train\n" in printed and (printed.count("[PASS]"), printed.count("[FAIL]")) == (1, 59)
+    assert spark.read.parquet(f"{tmp_path}/corpus").count() == 3
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):

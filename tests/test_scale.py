@@ -8,16 +8,18 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from filingscope.inputs import Inputs
-from filingscope.operators import components, resolve
+from filingscope.models.extractors import PatternExtractor
+from filingscope.operators import components
 from filingscope.operators.components import connected_components
-from filingscope.operators.extraction import offline_values
-from filingscope.operators.resolve import filings_named_in, match_runs, requested_runs
+from filingscope.operators.extraction import make_calls, offline_values
+from filingscope.operators.resolve import match_runs, requested_runs
 from filingscope.operators.retrieval import rank_filings
+from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import HotKeys, with_previous
 from filingscope.registry import all_jobs
 from filingscope.sources.files import materialize
 from filingscope.stores.batches import BatchTable
-from tests.helpers import AS_IF_LARGE, assert_same_rows, final_plan, frame, session_settings
+from tests.helpers import AS_IF_LARGE, assert_same_rows, final_plan, frame, session_settings, write_tables
 
 
 @pytest.fixture
@@ -81,17 +83,48 @@ def test_a_long_chain_and_a_large_star_take_few_passes(spark, as_if_large, monke
 
 def test_filings_go_from_raw_text_to_values_without_a_shuffle(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
-    rankings = rank_filings(filings_named_in(inputs.filings, inputs.resolved), inputs.variables)
+    rankings = rank_filings(named_in(inputs.filings, inputs.resolved), inputs.variables)
     plan = final_plan(rankings.select(offline_values().alias("values")))
     assert "ShuffleQueryStage" not in plan and "section_2" not in plan
 
 
-def test_a_few_named_filings_are_found_by_the_scan_and_all_of_them_by_no_join(spark, odd_dir, as_if_large, monkeypatch):
+def test_a_few_named_filings_are_found_by_the_scan(spark, odd_dir, as_if_large):
     filings = Inputs(spark, odd_dir).filings
     few = materialize(filings.select("filing_id").where("filing_id in (1, 2)"))
-    assert "PushedFilters: [In(filing_id" in final_plan(filings_named_in(filings, few))
-    monkeypatch.setattr(resolve, "FEW_IDS_BYTES", 0)
-    assert filings_named_in(filings, filings) is filings
+    assert "PushedFilters: [In(filing_id" in final_plan(named_in(filings, few))
+
+
+def test_many_requested_filings_are_read_by_year_and_split_and_not_shuffled(spark, as_if_large, tmp_path):
+    places = [(2019, "train"), (2020, "train"), (2020, "test")]
+    data_dir = write_tables(
+        tmp_path,
+        filings=[(3 * n + at, None, str(n), *place, "text") for n in range(1500) for at, place in enumerate(places)],
+        ticker_directory=[(n, str(n), f"T{n}") for n in range(1500)],
+        filing_requests=[(n, f"T{n}", 2020) for n in range(1200)],
+    )
+    chosen = Inputs(spark, data_dir).chosen_filings.select("filing_id", "section_1")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(chosen).splitlines()
+    scan = next(number for number, line in enumerate(plan) if "FileScan" in line and "section_1" in line)
+    assert "EqualTo(year,2020)" in plan[scan] and "EqualTo(split,train)" in plan[scan]
+    assert not any("Exchange" in line for line in plan[:scan])
+    assert_same_rows(chosen, [(3 * n + 1, "text") for n in range(1200)])
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark):
+    assert HotKeys(materialize(spark.range(200_000, numPartitions=1).select(F.lit(7).alias("key"))), ["key"]).found
+
+
+def test_vectors_are_scored_before_any_shuffle(spark, odd_dir, as_if_large):
+    plan = final_plan(all_jobs()["corpus_search"](spark, odd_dir))
+    assert "embedding" not in plan[: plan.index("ArrowEvalPython")]
+
+
+def test_the_pattern_extractors_replies_are_read_without_python(spark):
+    calls = frame(spark, "variable string, context string, pattern string, hits int", [("v", "was 7.", r"was (\d)", 1)])
+    replies = make_calls(materialize(calls), PatternExtractor())
+    assert "Python" not in final_plan(replies)
+    assert replies.select("status", "values", "echoed_variable", "quote").collect() == [("ok", ["7"], "v", "was 7")]
 
 
 def test_resolving_reads_no_text_and_filters_in_the_scan(spark, sample_dir):

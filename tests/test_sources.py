@@ -12,7 +12,8 @@ from filingscope.plans.directory import current_directory, merge_downloads
 from filingscope.plans.indexing import chunk_filings, chunk_index_merge
 from filingscope.plans.labels import label_table, merge_label_lines
 from filingscope.plans.scoring import results_upsert
-from filingscope.sources.corpus import land_corpus, read_corpus, read_raw_corpus
+from filingscope.sources import report
+from filingscope.sources.corpus import land_corpus, place_of, read_corpus, read_raw_corpus
 from filingscope.sources.directory_json import check_downloads
 from filingscope.sources.exports import read_csv_records, write_results_csv
 from filingscope.sources.files import materialize, shared_folder
@@ -58,9 +59,9 @@ def test_the_cache_serves_hits_without_directory_or_corpus(spark, tmp_path):
     rows = [(1, "bare", " 42 "), (3, "second", "0000000042"), (2, "first", "0000000042"), (0, "partly", "00042")]
     filings = frame(spark, FILINGS, [(*row, 2020, "train") for row in rows])
     cache, runs = FilingCache(spark, str(tmp_path)), frame(spark, "company string, year int", [("ABC", 2020)])
-    assert tuples(cache.fill(runs, directory, filings)) == [("ABC", 2020, 2, 2, None)]
+    assert tuples(cache.fill(runs, directory, filings).drop("edition")) == [("ABC", 2020, 2, 2, None)]
     again = cache.fill(runs, failing(directory, "ticker"), failing(filings, "cik"))
-    assert tuples(again) == [("ABC", 2020, 2, 2, None)]
+    assert tuples(again.drop("edition")) == [("ABC", 2020, 2, 2, None)]
     served = cache.serve(runs, "cache_key", "filename", "is_first").drop("company", "year")
     assert tuples(served) == [("abc_2020", "first", True), ("abc_2020", "second", False)]
 
@@ -159,6 +160,29 @@ def test_downloaded_filings_are_numbered_in_file_order(spark, tmp_path):
     assert [int(row.cik) for row in rows] == list(range(300)) * 2
     assert all(row.section_7a == f"{row.year}/{row.split}" for row in rows)
 
+    (tmp_path / "2018/odd + split").mkdir(parents=True)
+    for part in (1, 0):
+        (tmp_path / f"2018/odd + split/part-{part}.json").write_text(f'{{"cik": {part}}}\n\n{{"cik": 9}}')
+    grown = read_raw_corpus(spark, str(tmp_path))
+    assert_same_rows(grown.where("year > 2018").select("filing_id", "cik"), [(row.filing_id, row.cik) for row in rows])
+    added = grown.where("year = 2018 and split = 'odd + split'").select(place_of("filing_id"), "cik")
+    assert tuples(added) == list(enumerate("0919"))
+
+
+def test_the_report_holds_every_label_uncut_also_when_a_block_takes_several_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(report, "ENTRIES_PER_PAGE", 25)
+    odd_name, folder = 'B "\n\n', tmp_path / "report"
+    rows = [("A", 2020, "v", "x" * 200, "1, 2", number < 45) for number in range(60)]
+    report.write_report(frame(spark, RESULTS, [("OLD", 1, "", "", "", False)]), str(folder))
+    report.write_report(frame(spark, RESULTS, [*rows, (odd_name, -1, None, "a\r\nb\x85", "", False)]), str(folder))
+    body = f"] v\n    Ground Truth     : {'x' * 200}\n    Extracted Values : 1, 2"
+    entries = [f"[PASS{body}"] * 45 + [f"[FAIL{body}"] * 15 + ["Overall accuracy: 45/60 (75.0%)"]
+    odd = ["[FAIL] \n    Ground Truth     : a  b\x85\n    Extracted Values : ", "Overall accuracy: 0/1 (0.0%)"]
+    wanted = [("A", 2020, entry) for entry in entries] + [(odd_name, -1, entry) for entry in odd]
+    assert_same_rows(report.read_report(spark, str(folder)), wanted)
+    text = "".join(path.read_text() for path in sorted(folder.glob("*.txt")))
+    assert text.startswith('== "A" 2020 ==\n[') and text.rindex(body) < text.index(entries[-1]) < text.index(odd[0])
+
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())

@@ -122,6 +122,15 @@ def test_replies_may_arrive_long_before_or_after_their_request(spark, tmp_path):
     assert tuples(watch.read()) == [(1, 2, "complete", at(65))]
 
 
+def test_a_small_batch_revisits_only_its_own_filers(spark, tmp_path):
+    requests, filings = Inbox(spark, tmp_path / "requests", REQUESTS), Inbox(spark, tmp_path / "filings", FILINGS)
+    room = WaitingRoom(frame(spark, DIRECTORY, [(n, str(n), f"T{n}") for n in range(200)]), f"{tmp_path}/out")
+    catch_up(spark, room.writer(requests.land(*[(n, f"T{n}", 2020, None, at(0)) for n in range(200)]), filings.land()))
+    catch_up(spark, room.writer(requests.stream, filings.land(filing(7))))
+    assert tuples(room.touched_by(2).select("request_id", "filing_id")) == [(None, 7), (42, None)]
+    assert tuples(room.read().where("state <> 'waiting'")) == [(42, "immediate", 7, at(0))]
+
+
 def test_a_request_waits_across_restarts_for_its_earliest_filing(spark, tmp_path):
     requests, filings = Inbox(spark, tmp_path / "requests", REQUESTS), Inbox(spark, tmp_path / "filings", FILINGS)
     requests.land((1, "acme", 2020, None, at(10)))

@@ -28,7 +28,7 @@ def rolling_hashes(tokens: Column, gram: int) -> Column:
         return _rotate(value, 1).bitwiseXOR(change)
 
     def extend(hashes: Column, change: Column) -> Column:
-        return F.concat(hashes, F.array(roll(F.element_at(hashes, -1), change)))
+        return F.array_append(hashes, roll(F.element_at(hashes, -1), change))
 
     def stretch(changes: Column, start: Column) -> Column:
         first = F.aggregate(F.slice(tokens, start + 1, gram), F.lit(0).cast("bigint"), roll)
@@ -42,15 +42,21 @@ def rolling_hashes(tokens: Column, gram: int) -> Column:
 
 
 def window_minima(hashes: Column, window: int) -> Column:
-    """``hash, position`` of each window's rightmost minimum, once each. Fewer hashes than that are one window."""
+    """``hash, position`` of each window's rightmost minimum, once each. Fewer hashes than that are one window.
 
-    def rightmost_minimum(start: Column) -> Column:
-        backwards = F.reverse(F.slice(hashes, start + 1, window))
-        return let(backwards, lambda seen: start + F.size(seen) - F.array_position(seen, F.array_min(seen)).cast("int"))
+    The winner of a window is that of its two halves' winners, so the windows are doubled until they are wide enough.
+    """
+
+    def winner(left: Column, right: Column) -> Column:
+        return F.when(hashes[right] <= hashes[left], right).otherwise(left)
+
+    def widen(winners: Column, step: Column) -> Column:
+        kept = F.greatest(F.size(winners) - step, F.lit(1))
+        return F.zip_with(F.slice(winners, 1, kept), F.slice(winners, -kept, kept), winner)
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - window, F.lit(0)))
-    positions = F.array_distinct(F.transform(starts, rightmost_minimum))
-    return F.transform(positions, lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")))
+    steps = [min(1 << done, window - (1 << done)) for done in range((window - 1).bit_length())]
+    winners = F.aggregate(F.lit(steps).cast("array<int>"), F.transform(hashes, lambda _, at: at), widen)
+    return F.transform(F.array_distinct(winners), lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")))
 
 
 @dataclass(frozen=True)

@@ -56,7 +56,7 @@ class Template:
         return F.regexp_replace(text, f"(?s){re.escape(self.escape)}(.)", "$1")
 
     def render(self, turns: Column) -> Column:
-        """A struct of the ``formatted`` text and its ``loss_spans``: ``start`` from 0 and ``length``, in UTF-8 bytes."""
+        """The ``formatted`` text and its ``loss_spans``: ``start`` from 0 and ``length``, in UTF-8 bytes."""
 
         def write(turn: Column) -> Column:
             head = F.concat(F.lit(self.turn_start), self.escaped(turn["role"]), F.lit(self.text_start))

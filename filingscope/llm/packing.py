@@ -6,6 +6,7 @@ residual norm it leaves smallest.
 """
 
 import math
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from filingscope.llm.batches import text_blocks
 from filingscope.llm.text import or_empty
-from filingscope.llm.tokenizing import TOKEN_TYPE, TextEncoder
+from filingscope.llm.tokenizing import BLOCK_BYTES, TOKEN_TYPE, TextEncoder
 
 _PLACED_PIECES = pa.schema(
     {
@@ -32,11 +33,10 @@ _PLACED_PIECES = pa.schema(
         "offset": pa.int64(),
     }
 )
-TASK_BYTES = 32 << 20
+TASK_BYTES = 64 << 20
 # A pool ends with at most one sequence that more pieces would have filled, so larger pools gain next to nothing.
-_POOL_PIECES = 20_000
-_POOL_TOKENS = 16_000_000
-_BLOCK_BYTES = 1 << 18
+_POOL_PIECES = 16_000
+_POOL_TOKENS = 8_000_000
 _ROW_BYTES = 64
 _PIECES_PER_BATCH = 1024
 _SEQUENCE_BITS_PER_TASK = 36
@@ -86,13 +86,18 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 
 
 def _cut(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, longest: int) -> Iterator[_Piece]:
-    width, end = TOKEN_TYPE.itemsize, np.array(end_id, TOKEN_TYPE).tobytes()
-    for block in text_blocks(batches, _BLOCK_BYTES):
-        for doc_id, encoded in zip(block["doc_id"].to_pylist(), encoder.encode(block["text"].to_pylist())):
-            ids = encoded + end
-            for piece, start in enumerate(range(0, len(ids) // width, longest)):
-                part = ids[start * width : (start + longest) * width]
-                yield _Piece(doc_id, piece, start, len(part) // width, part)
+    doc_ids, end = deque(), np.array([end_id], TOKEN_TYPE)
+
+    def texts() -> Iterator[pa.Array]:
+        for block in text_blocks(batches, BLOCK_BYTES):
+            doc_ids.extend(block["doc_id"].to_pylist())
+            yield block["text"]
+
+    for encoded in encoder.encode(texts()):
+        doc_id, ids = doc_ids.popleft(), np.concatenate([encoded, end], dtype=TOKEN_TYPE)
+        for piece, start in enumerate(range(0, len(ids), longest)):
+            part = ids[start : start + longest]
+            yield _Piece(doc_id, piece, start, len(part), part.tobytes())
 
 
 def _take_pool(pieces: Iterator[_Piece]) -> list[_Piece]:
@@ -133,8 +138,8 @@ def pack_documents(
     The texts are dealt by hash into tasks of about ``task_bytes``, so each task sees the corpus's mix of lengths in a
     fixed order, and a rerun or a retried task packs alike. Token ids are never shuffled.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty().cast("binary").alias("text"))
-    total_bytes = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 1
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_empty()).alias("text"))
+    total_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

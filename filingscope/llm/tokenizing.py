@@ -1,17 +1,22 @@
 """Turning texts into token ids inside tasks."""
 
 import os
-from collections.abc import Sequence
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from filingscope.llm.batches import offsets_of
 
 TOKEN_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 600_000
+BLOCK_BYTES = 1 << 20
+_BLOCKS_PER_VOCABULARY = 96
+_WORDS_PER_CALL = 64
+_PLAIN_WORD = r"\A(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<punctuation>[!#$%&)*,.:;?]*)\z"
 
 
 def read_tokenizer(file_name: str, folder: str | None = None) -> str:
@@ -20,7 +25,7 @@ def read_tokenizer(file_name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes UTF-8 texts, whole and without added special tokens, as the bytes of their ids in ``TOKEN_TYPE``."""
+    """Encodes texts whole, without adding special tokens."""
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -29,25 +34,55 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        joined = np.fromiter(chain.from_iterable(ids), TOKEN_TYPE).tobytes()
-        bounds = (offsets_of(list(map(len, ids))) * TOKEN_TYPE.itemsize).tolist()
-        return [joined[start:end] for start, end in zip(bounds, bounds[1:])]
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def encode(self, blocks: Iterable[pa.Array]) -> Iterator[np.ndarray]:
+        """The ids of each text of each block."""
+        for text in chain.from_iterable(blocks):
+            yield np.array(self._ids(text.as_py()), TOKEN_TYPE)
 
 
 class WordEncoder(TextEncoder):
-    """Gives the same ids several times faster by remembering words. Only for tokenizers that drop white space."""
+    """Gives the same ids many times faster by encoding each distinct word once.
+
+    Only for tokenizers that lower-case, drop white space, split letters from punctuation and mark the ends of words.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        new_words = list(set(chain.from_iterable(split)).difference(self._known))
-        self._known.update(zip(new_words, super().encode(new_words)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not mark or self._ids(" Ébène?!\tAb\n") != [*self._ids("ébène"), *self._ids("?!"), *self._ids("ab")]:
+            raise ValueError("this tokenizer cannot be applied word by word")
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(mark)]] = True
+
+    def _encode_letters(self, runs: pa.Array) -> pa.ListArray:
+        """Runs of letters, some perhaps empty. Many share a call, since the marks show where each one ends."""
+        some = (runs.slice(start, _WORDS_PER_CALL) for start in range(0, len(runs), _WORDS_PER_CALL))
+        ids = np.concatenate([np.array(self._ids(" ".join(part.to_numpy(False))), TOKEN_TYPE) for part in some])
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return pa.ListArray.from_arrays(ends[offsets_of(pc.binary_length(runs).to_numpy() > 0)], ids)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Takes a plain word as its letters and then its punctuation. Any other word is all rest."""
+        parts = pc.extract_regex(words, _PLAIN_WORD)
+        letters = pc.utf8_lower(pc.struct_field(parts, "letters").fill_null("")).dictionary_encode()
+        rests = pc.coalesce(pc.struct_field(parts, "punctuation"), words).dictionary_encode()
+        of_letters = self._encode_letters(letters.dictionary)
+        of_rests = pa.array(map(self._ids, rests.dictionary.to_pylist()), of_letters.type)
+        alternating = np.column_stack([letters.indices, rests.indices.to_numpy() + len(of_letters)]).ravel()
+        both = pa.concat_arrays([of_letters, of_rests]).take(alternating)
+        return pa.ListArray.from_arrays(both.offsets.to_numpy()[::2], both.values)
+
+    def encode(self, blocks: Iterable[pa.Array]) -> Iterator[np.ndarray]:
+        split = map(pc.ascii_split_whitespace, blocks)
+        coded = ((words.offsets.to_numpy(), words.flatten().dictionary_encode()) for words in split)
+        while span := list(islice(coded, _BLOCKS_PER_VOCABULARY)):
+            vocabulary = pa.chunked_array([words.dictionary for _, words in span]).dictionary_encode()
+            ids_of_word = self._encode_words(vocabulary.chunk(0).dictionary)
+            for (first_words, words), places in zip(span, vocabulary.chunks, strict=True):
+                per_word = ids_of_word.take(places.indices).take(words.indices)
+                yield from np.split(per_word.values.to_numpy(), per_word.offsets.to_numpy()[first_words[1:-1]])
+            span.clear()

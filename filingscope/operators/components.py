@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from filingscope.operators.skew import salted_join
 from filingscope.sources.files import materialize
 
+EDGES_PER_TASK = 250_000
 NODES_HELD_PER_TASK = 1_000_000
 
 
@@ -40,9 +41,9 @@ def _collapse(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[
     yield flush()
 
 
-def _collapsed(edges: DataFrame) -> DataFrame:
+def _collapsed(edges: DataFrame, tasks: int) -> DataFrame:
     # The edges are spread by both ends, so that a node with very many of them overloads no task.
-    edges = edges.select("node", "parent").distinct()
+    edges = edges.select("node", "parent").distinct().coalesce(tasks)
     return materialize(edges.mapInArrow(partial(_collapse, to_arrow_schema(edges.schema)), edges.schema))
 
 
@@ -67,12 +68,14 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges ``node, parent`` of one type: each ``node`` with its component's least as ``parent``.
+    """For stored undirected edges ``node, parent``: each ``node`` with its component's least as ``parent``.
 
     The least node itself has no row. Large-star and small-star steps alternate (Kiveris et al., 2014), so even a long
-    chain takes few passes, and after each step every task also collapses the edges that it happens to hold.
+    chain takes few passes, and after each step every task also collapses the edges that it happens to hold. The more
+    it holds, the more that achieves, so there are no more tasks than the edges need.
     """
-    edges = _collapsed(edges)
+    tasks = edges.count() // EDGES_PER_TASK + 1
+    edges = _collapsed(edges, tasks)
     while not _are_stars(edges):
-        edges = _collapsed(_small_star(_collapsed(_large_star(edges))))
+        edges = _collapsed(_small_star(_collapsed(_large_star(edges), tasks)), tasks)
     return edges

@@ -57,9 +57,8 @@ def filer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = inputs.directory.select("ticker", padded_cik("cik_str").alias("cik")).dropna()
     links = listed.union(valid_entries(check_downloads(inputs.downloads.select("body"))).select("ticker", "cik"))
     # The tags keep a ticker apart from a number spelled alike, and make a number the least node of every group.
-    members = connected_components(
-        links.select(F.concat(F.lit("t"), F.upper("ticker")).alias("node"), F.concat(F.lit("c"), "cik").alias("parent"))
-    )
+    ends = F.concat(F.lit("t"), F.upper("ticker")).alias("node"), F.concat(F.lit("c"), "cik").alias("parent")
+    members = connected_components(materialize(links.select(*ends)))
     is_ticker = F.col("node").startswith("t")
     sizes = members.groupBy("parent").agg(
         F.count_if(is_ticker).alias("tickers"), (F.count_if(~is_ticker) + 1).alias("ciks")

@@ -72,6 +72,7 @@ def test_the_previous_row_is_handed_across_tasks(spark, as_if_large):
 def test_a_long_chain_and_a_large_star_take_few_passes(spark, as_if_large, monkeypatch):
     passes, large_star = [], components._large_star
     monkeypatch.setattr(components, "_large_star", lambda edges: passes.append(1) or large_star(edges))
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 100)
     chain = random.Random(0).sample([f"a{n:04d}" for n in range(2000)], 2000)
     spokes = [f"b{n:04d}" for n in range(1000)]
     edges = [*zip(chain, chain[1:]), *[("hub", spoke) for spoke in spokes]]

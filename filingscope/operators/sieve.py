@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingscope.sources.files import fits_broadcast, materialize, reads_less_than
+from filingscope.sources.files import fits_broadcast, materialize, reads_fewer_rows_than
 
 MAX_LISTED_KEYS = 1000
 BITMAP_WORDS = 1 << 20
-_LISTED_KEYS_BYTES = 1 << 14
 
 
 def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -24,7 +23,7 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def _listed(wanted: DataFrame, key: str) -> Column | None:
     """For a handful of keys, a filter by which a scan skips the row groups of all others."""
-    if reads_less_than(wanted, _LISTED_KEYS_BYTES):
+    if reads_fewer_rows_than(wanted, MAX_LISTED_KEYS + 1):
         keys = [row[0] for row in wanted.select(key).dropna().take(MAX_LISTED_KEYS + 1)]
         if len(keys) <= MAX_LISTED_KEYS:
             return F.expr(f"{key} in ({', '.join(map(str, keys))})" if keys else "false")

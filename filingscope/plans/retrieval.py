@@ -64,7 +64,7 @@ def scored_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select(*PAIR, "chunk_id", "in_scope", "keyword_hit", "score")
 
 
-def retrieval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrieval_stats(spark: SparkSession, data_dir: str, embedder: Embedder = HashingEmbedder()) -> DataFrame:
     """Each retrieval's pool size, the fallbacks that it took and its three best scores."""
     inputs = Inputs(spark, data_dir)
     in_scope, keyword_hit = F.col("in_scope"), F.col("keyword_hit")
@@ -75,7 +75,7 @@ def retrieval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(keyword_hit, "keyword_only")
         .otherwise("all_chunks")
     )
-    return rank_filings(inputs.corpus, inputs.variables).select(
+    return rank_filings(inputs.corpus, inputs.variables, embedder=embedder).select(
         *PAIR,
         F.size("chunks").alias("chunks"),
         F.size("ranked").alias("pool_size"),

@@ -72,7 +72,7 @@ def _filings(rng: random.Random) -> list[dict]:
         sections = {name: _section(rng) for name in ("section_1", "section_2", "section_7", "section_7a", "section_8")}
         if position % 7 == 0:
             sections["section_8"] = sections["section_7"]
-        if position % 6 == 3 and sections["section_8"]:
+        if len(sections["section_8"] or "") > 3000 and position % 7:
             sections["section_8"] += f". Total revenues were ${FIGURES[position % 5]} bn in FISCAL{NBSP}2018."
         rows.append(
             {

@@ -39,18 +39,20 @@ class GramCounts:
     def parcels(self, shard_bits: int) -> pa.RecordBatch:
         """One row of ``PARCELS`` for each shard that any of the n-grams belongs to."""
         shards = shard_of(hash_rows(self.words), shard_bits)
-        by_word = np.argsort(self.words[0].astype(np.uint64))
+        # Rows without a count of their own resemble each other, and compress better side by side.
+        by_word = np.argsort(self.words[0] | (self.counts[0] == 0).astype(np.uint64) << np.uint64(63))
         order = by_word[np.argsort(shards[by_word], kind="stable")]
         starts = run_starts(shards[order])
         columns = [column[order] for column in self.words + self.counts]
         parcels = [_pack([one[start:end] for one in columns]) for start, end in zip(starts, [*starts[1:], len(order)])]
-        return pa.record_batch({"shard": shards[order[starts]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
+        numbers = shards[order[starts]].astype(np.int32)
+        return pa.record_batch({"shard": numbers, "parcel": pa.array(parcels, pa.binary())})
 
 
 def _pack(columns: list[np.ndarray]) -> bytes:
-    """Stores the ascending first column as differences, and compresses each byte plane of each column on its own."""
+    """Stores the sorted first column as differences, and compresses each byte plane of each column on its own."""
     differences = np.diff(columns[0], prepend=columns[0].dtype.type(0))
-    columns = [narrowed(column) for column in (differences, *columns[1:])]
+    columns = [differences, *map(narrowed, columns[1:])]
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(column.nbytes for column in columns))
     parts = [bytes([len(columns), *(column.itemsize for column in columns)])]
     for column in columns:
@@ -64,4 +66,4 @@ def _unpack(parcel: bytes) -> list[np.ndarray]:
     planes = np.frombuffer(zstandard.decompress(body), np.uint8).reshape(sum(widths), -1)
     grouped = np.split(planes, np.cumsum(list(widths))[:-1])
     columns = [np.ascontiguousarray(group.T).view(f"u{len(group)}").ravel() for group in grouped]
-    return [narrowed(np.cumsum(columns[0], dtype=np.uint64)), *columns[1:]]
+    return [np.cumsum(columns[0], dtype=columns[0].dtype), *columns[1:]]

@@ -12,6 +12,8 @@ import pyarrow as pa
 
 from filingscope.llm.batches import run_starts, scramble
 
+_INTERPOLATIONS = 3
+
 
 def narrowed(numbers: np.ndarray) -> np.ndarray:
     """The same whole numbers in the smallest unsigned type that holds them."""
@@ -58,14 +60,31 @@ class _Shard:
             row = pa.ipc.open_stream(source).read_next_batch()
         self.heads, self.tails, self.codes, *self.counts = (column.values.to_numpy() for column in row.columns)
 
+    def _gaps(self, at: np.ndarray, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+        """1, 0 or -1 for a key that lies after, at or before the entry."""
+        by_head = np.sign(heads - self.heads[at])
+        tied = np.flatnonzero(by_head == 0)
+        by_head[tied] = np.sign(tails[tied] - self.tails[at[tied]])
+        return by_head
+
     def find(self, hashes: np.ndarray, shard_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes the shard holds, and the codes of those."""
-        heads, tails = _stored_parts(hashes, shard_bits, self.tails.dtype)
-        last = len(self.heads) - 1
-        at = np.minimum(np.searchsorted(self.heads, heads), last)
-        while (behind := (self.heads[at] == heads) & (self.tails[at] < tails) & (at < last)).any():
-            at += behind
-        found = np.flatnonzero((self.heads[at] == heads) & (self.tails[at] == tails))
+        """Which of the hashes the shard holds, and the codes of those.
+
+        Hashes are spread evenly, so interpolation lands within a few entries and touches less memory than bisection.
+        """
+        heads, tails = (part.astype(np.int64) for part in _stored_parts(hashes, shard_bits, self.tails.dtype))
+        size = len(self.heads)
+        at = heads * size >> 32
+        for _ in range(_INTERPOLATIONS):
+            at = np.clip(at + ((heads - self.heads[at]) * size + (1 << 31) >> 32), 0, size - 1)
+        steps = self._gaps(at, heads, tails)
+        walking = np.flatnonzero(steps)
+        while len(walking):
+            ahead = at[walking] + steps[walking]
+            at[walking] = np.clip(ahead, 0, size - 1)
+            earlier, steps[walking] = steps[walking], self._gaps(at[walking], heads[walking], tails[walking])
+            walking = walking[(steps[walking] == earlier) & (at[walking] == ahead)]
+        found = np.flatnonzero(steps == 0)
         return found, self.codes[at[found]].astype(np.intp)
 
 
@@ -81,17 +100,15 @@ class MappedTable:
             self._shards[number] = next(map(_Shard, (self._folder / f"shard={number}").glob("part-*")), None)
         return self._shards[number]
 
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
+    def lookup(self, hashes: np.ndarray) -> list[np.ndarray]:
         """The counts of each hash, column by column; zeros where the table lacks it."""
-        counts = np.zeros((self._columns, len(hashes)), np.uint64)
-        order = np.argsort(hashes)
-        ascending = hashes[order]
-        numbers = shard_of(ascending, self._shard_bits)
+        distinct, places = np.unique(hashes, return_inverse=True)
+        counts = np.zeros((self._columns, len(distinct)), np.uint64)
+        numbers = shard_of(distinct, self._shard_bits)
         starts = run_starts(numbers)
-        for start, end in zip(starts, [*starts[1:], len(hashes)]):
+        for start, end in zip(starts, [*starts[1:], len(distinct)]):
             if shard := self._shard(int(numbers[start])):
-                found, codes = shard.find(ascending[start:end], self._shard_bits)
-                places = order[start + found]
-                for column, distinct in zip(counts, shard.counts):
-                    column[places] = distinct[codes]
-        return counts
+                found, codes = shard.find(distinct[start:end], self._shard_bits)
+                for column, coded in zip(counts[:, start:end], shard.counts):
+                    column[found] = coded[codes]
+        return [narrowed(column)[places] for column in counts]

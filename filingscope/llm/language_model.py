@@ -27,10 +27,9 @@ from filingscope.llm.hash_arrays import MappedTable, hash_rows, narrowed, pack_s
 from filingscope.llm.steps import shuffles_released
 from filingscope.sources.files import glob, mounted_path, read_json, scratch_folder, write_json
 
-SHARD_TEXT_BYTES = 8 << 20
+SHARD_TEXT_BYTES = 16 << 20
 UNIGRAM_PSEUDO_COUNT = 0.1
-_COUNTED_BLOCK_BYTES = 6 << 20
-_SCORED_BLOCK_BYTES = 3 << 20
+_BLOCK_BYTES = 8 << 20
 # No word holds white space, so none has the hash that stands for the end of a text.
 _END_HASH = np.uint64(xxhash.xxh3_64_intdigest(b" "))
 # An unknown word has id 0.
@@ -75,7 +74,7 @@ class _Tokens:
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: MappedTable, order: int) -> "_Tokens":
         words = split_words(texts)
-        counts, word_ids = map(narrowed, vocabulary.lookup(hash_rows([np.append(words.hashes, _END_HASH)])))
+        counts, word_ids = vocabulary.lookup(hash_rows([np.append(words.hashes, _END_HASH)]))
         codes = np.insert(words.codes, np.cumsum(words.per_text), len(words.hashes))
         places = np.arange(len(codes)) + np.repeat(np.arange(1, len(texts) + 1) * (order - 1), words.per_text + 1)
         ids = np.full(places[-1] + 1, _START_ID, word_ids.dtype)
@@ -110,7 +109,7 @@ def _count_words(texts: DataFrame, shard_bits: int) -> DataFrame:
     """The files of the vocabulary, which gives each word its count and an id. Frequent words get small ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _COUNTED_BLOCK_BYTES):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             words = split_words(block["text"])
             counts = np.append(np.bincount(words.codes, minlength=len(words.hashes)), len(block))
             yield GramCounts([np.append(words.hashes, _END_HASH)], [narrowed(counts)]).parcels(shard_bits)
@@ -156,7 +155,7 @@ def _count_grams(texts: DataFrame, words: _Folder, order: int, shard_bits: int)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = words.table("words", shard_bits, 2)
-        for block in text_blocks(batches, _COUNTED_BLOCK_BYTES):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             tokens = _Tokens.of(block["text"], vocabulary, order)
             grams = [column[tokens.places] for column in tokens.grams(order)]
             yield GramCounts(grams, [np.ones(len(tokens.places), np.uint8)]).summed().parcels(shard_bits)
@@ -239,7 +238,7 @@ class LanguageModel:
             mass = counts - discounts[np.minimum(counts, 3)] + freed * probabilities
             np.divide(mass, total, out=probabilities, where=total > 0)
             if length < self.order:
-                total, *followers = (narrowed(column[tokens.places - 1]) for column in found[1:])
+                total, *followers = (column[tokens.places - 1] for column in found[1:])
         return probabilities
 
     def _score(self, words: _Folder, grams: _Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,7 +246,7 @@ class LanguageModel:
         widths = [_LOWER_COLUMNS] * (self.order - 1) + [1]
         tables = [grams.table(f"grams{length}", self.shard_bits, width) for length, width in enumerate(widths, start=1)]
         smoothed_total = self.tokens + UNIGRAM_PSEUDO_COUNT * (self.vocabulary_size + 1)
-        for block in text_blocks(batches, _SCORED_BLOCK_BYTES):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             tokens = _Tokens.of(block["text"], vocabulary, self.order)
             per_token = {
                 "n_known": (tokens.counts > 0).astype(np.int64),

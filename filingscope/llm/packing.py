@@ -33,7 +33,7 @@ _PLACED_PIECES = pa.schema(
         "offset": pa.int64(),
     }
 )
-TASK_BYTES = 64 << 20
+TASK_BYTES = 40 << 20
 # A pool ends with at most one sequence that more pieces would have filled, so larger pools gain next to nothing.
 _POOL_PIECES = 16_000
 _POOL_TOKENS = 8_000_000

@@ -14,7 +14,7 @@ from filingscope.llm.batches import offsets_of
 
 TOKEN_TYPE = np.dtype("<u4")
 BLOCK_BYTES = 1 << 20
-_BLOCKS_PER_VOCABULARY = 96
+_BLOCKS_PER_VOCABULARY = 56
 _WORDS_PER_CALL = 64
 _PLAIN_WORD = r"\A(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<punctuation>[!#$%&)*,.:;?]*)\z"
 
@@ -76,13 +76,20 @@ class WordEncoder(TextEncoder):
         both = pa.concat_arrays([of_letters, of_rests]).take(alternating)
         return pa.ListArray.from_arrays(both.offsets.to_numpy()[::2], both.values)
 
+    def _encode_span(self, span: list[tuple[np.ndarray, pa.DictionaryArray]]) -> Iterator[np.ndarray]:
+        """For blocks given as their texts' first words and their coded words, which share one vocabulary."""
+        vocabulary = pa.chunked_array([words.dictionary for _, words in span]).dictionary_encode()
+        ids_of_word = self._encode_words(vocabulary.chunk(0).dictionary)
+        pa.default_memory_pool().release_unused()
+        for (first_words, words), places in zip(span, vocabulary.chunks, strict=True):
+            per_word = ids_of_word.take(places.indices).take(words.indices)
+            yield from np.split(per_word.values.to_numpy(), per_word.offsets.to_numpy()[first_words[1:-1]])
+
     def encode(self, blocks: Iterable[pa.Array]) -> Iterator[np.ndarray]:
         split = map(pc.ascii_split_whitespace, blocks)
         coded = ((words.offsets.to_numpy(), words.flatten().dictionary_encode()) for words in split)
         while span := list(islice(coded, _BLOCKS_PER_VOCABULARY)):
-            vocabulary = pa.chunked_array([words.dictionary for _, words in span]).dictionary_encode()
-            ids_of_word = self._encode_words(vocabulary.chunk(0).dictionary)
-            for (first_words, words), places in zip(span, vocabulary.chunks, strict=True):
-                per_word = ids_of_word.take(places.indices).take(words.indices)
-                yield from np.split(per_word.values.to_numpy(), per_word.offsets.to_numpy()[first_words[1:-1]])
+            yield from self._encode_span(span)
             span.clear()
+            # A worker outlives its task, and would otherwise sit on this memory while it is idle.
+            pa.default_memory_pool().release_unused()

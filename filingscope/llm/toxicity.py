@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from filingscope.llm.batches import offsets_of, run_starts, text_blocks
 from filingscope.llm.steps import stored
 from filingscope.llm.text import or_empty
+from filingscope.sources.files import read_json, write_json
 
 SUBWORD_LENGTHS = range(3, 7)
 BUCKET_BITS = 22
@@ -132,6 +133,14 @@ class ToxicityModel:
     weights: np.ndarray
     bias: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_json(spark, path, {name: values.tolist() for name, values in vars(self).items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        buckets, embeddings, weights, bias = map(np.array, read_json(spark, path).values())
+        return cls(buckets.astype(np.int64), embeddings.reshape(-1, len(weights)), weights, bias)
+
     def probabilities(self, bags: Bags) -> np.ndarray:
         # Both steps are linear, so the softmax layer can be applied before the average, on far fewer numbers.
         return _softmax(bags.average(self.embeddings @ self.weights) + self.bias)
@@ -249,7 +258,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Adds, or replaces, the column ``toxicity``. Each row is scored alone, by its text, and nothing is shuffled."""
+    """Adds, or replaces, the column ``toxicity``. Each row is scored alone, by its text, and nothing is shuffled.
+
+    Equal texts and repeated rows therefore score alike, other columns pass through, and an empty table gives an empty
+    one. A text of any length is scored whole; a null one counts as empty.
+    """
     return docs.withColumn("toxicity", model.score(docs.sparkSession))
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from filingscope.llm import toxicity
 from filingscope.llm.queries import toxicity_scores
-from filingscope.llm.toxicity import Subwords, Training, drop_toxic, score_toxicity, train_toxicity
+from filingscope.llm.toxicity import Subwords, ToxicityModel, Training, drop_toxic, score_toxicity, train_toxicity
 from tests.helpers import assert_same_rows, frame, read_table
 from tests.llm.corpora import documents, odd_documents, prose, with_clashes, write_corpus
 
@@ -68,6 +68,12 @@ def test_embeddings_and_softmax_are_both_trained(model):
     assert np.abs(model.embeddings).max() > 0 and not np.allclose(model.weights, start)
 
 
+def test_a_stored_model_scores_the_same(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model.json")
+    loaded = ToxicityModel.load(spark, f"{tmp_path}/model.json")
+    assert scores(spark, loaded, [insulting(1), "kind"]) == scores(spark, model, [insulting(1), "kind"])
+
+
 def test_odd_rows_are_scored_and_pass_the_filter_unchanged(spark, model):
     docs = with_clashes(documents(spark, odd_documents()))
     scored = score_toxicity(docs, model).collect()

@@ -14,12 +14,14 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Writes made inside give up their shuffle files when they end, and not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        # It may have been on only for another thread's write, and that thread then switches it off.
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def stored(rows: DataFrame) -> DataFrame:

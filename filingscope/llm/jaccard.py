@@ -28,6 +28,7 @@ from filingscope.operators.skew import salted_join
 TILE_SHINGLES = 1 << 20
 # A small set counts as this many shingles, which bounds the number of sets in a tile.
 _LEAST_WEIGHT = 256
+_SMALL_TILE_NODES = 128
 _BLOCK_BYTES = 1 << 20
 _KEYED = "doc_id bigint, digest binary, n_shingles bigint, bands array<struct<spare int, keys array<bigint>>>"
 
@@ -136,10 +137,12 @@ class JaccardJoin:
     def _between_tiles(self, members: DataFrame) -> DataFrame:
         """Meetings of all two tiles of a block, except those that both hold nothing but its heaviest class."""
         classes = members.groupBy("block", "class").agg(F.sum("weight").alias("weight"))
+        # The heaviest class is cut as finely as it can be without copying the rest more than itself.
+        rest, small = F.sum("weight") - F.max("weight"), F.lit(_SMALL_TILE_NODES * _LEAST_WEIGHT)
         layouts = classes.groupBy("block").agg(
             F.max_by("class", F.struct("weight", "class")).alias("heaviest"),
-            self._tiles(F.max("weight")).alias("pure"),
-            self._tiles(F.sum("weight") - F.max("weight")).alias("mixed"),
+            F.greatest(self._tiles(F.max("weight")), F.ceil(F.max("weight") / F.greatest(rest, small))).alias("pure"),
+            self._tiles(rest).alias("mixed"),
         )
         pure, mixed, is_pure = F.col("pure"), F.col("mixed"), F.col("class") == F.col("heaviest")
         tile = F.when(is_pure, mixed + F.pmod(F.xxhash64("node"), pure)).otherwise(F.pmod(F.xxhash64("node"), mixed))
@@ -149,12 +152,18 @@ class JaccardJoin:
         return placed.withColumn("partner", F.explode(partners)).select(meeting.alias("meeting"), "node", "class")
 
     def _links(self, spanning: bool) -> DataFrame:
-        """All links between nodes, or with ``spanning`` only enough of them to connect the same nodes."""
-        sizes = self._members.groupBy("block").agg(self._tiles(F.sum("weight")).alias("tiles"))
+        """All links between nodes, or with ``spanning`` only enough of them to connect the same nodes.
+
+        A block too large for one small tile is first tiled twice, at random. That connects a crowd of near copies at
+        a cost in proportion to its size, and leaves only the rest of the block to be compared across tiles.
+        """
+        needed = F.greatest(self._tiles(F.sum("weight")), F.ceil(F.count("*") / _SMALL_TILE_NODES))
+        sizes, tiles = stored(self._members.groupBy("block").agg(needed.alias("tiles"))), F.col("tiles")
         members = stored(salted_join(self._members, sizes, ["block"])).withColumn("class", F.col("node"))
-        own_tile = F.array("block", F.pmod(F.xxhash64("node"), F.col("tiles")))
-        links = self._search(members.withColumn("meeting", own_tile), spanning)
-        split = members.where(F.col("tiles") > 1)
+        tilings = members.withColumn("tiling", F.explode(F.sequence(F.lit(0), (tiles > 1).cast("int"))))
+        own_tile = F.array("block", "tiling", F.pmod(F.xxhash64("block", "tiling", "node"), tiles))
+        links = self._search(tilings.withColumn("meeting", own_tile), spanning)
+        split = members.where(tiles > 1)
         if split.isEmpty():
             return links
         if spanning:

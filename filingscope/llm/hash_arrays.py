@@ -1,7 +1,7 @@
 """Tables from 64-bit hashes to rows of counts, stored as sorted arrays that workers memory-map.
 
-A table is cut into ``2 ** shard_bits`` files by the hashes' leading bits, which the files then need not hold. Few rows
-of counts are distinct, so each entry holds only a short code for its row.
+A table is cut into ``2 ** shard_bits`` files by the hashes' leading bits, which the files then need not hold. Most
+entries have one of a few rows of counts, and hold only a byte that names it. The rare others are listed by place.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ import pyarrow as pa
 from filingscope.llm.batches import run_starts, scramble
 
 _INTERPOLATIONS = 3
+_RARE = 255
 
 
 def narrowed(numbers: np.ndarray) -> np.ndarray:
@@ -37,15 +38,24 @@ def _stored_parts(hashes: np.ndarray, shard_bits: int, tail_type: np.dtype) -> t
     return (rest >> np.uint64(32)).astype(np.uint32), (rest >> np.uint64(32 - 8 * tail_type.itemsize)).astype(tail_type)
 
 
+def _encode_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each entry's code, the places of the entries coded as rare, and the entries whose rows must be stored."""
+    ordered = np.sort(rows)
+    starts = run_starts(ordered)
+    common = np.sort(ordered[starts[np.argsort(-np.diff(starts, append=len(rows)))[:_RARE]]])
+    codes = np.minimum(np.searchsorted(common, rows), len(common) - 1).astype(np.uint8)
+    rare = np.flatnonzero(common[codes] != rows)
+    codes[rare] = _RARE
+    examples = np.zeros(_RARE + 1, np.int64)
+    examples[codes] = np.arange(len(rows))
+    return codes, rare, np.concatenate([examples[:_RARE], rare])
+
+
 def pack_shard(hashes: np.ndarray, counts: Sequence[np.ndarray], shard_bits: int, tail_type: type) -> bytes:
     """The file for one shard's ascending hashes and their columns of counts: an Arrow stream of one row of lists."""
     heads, tails = _stored_parts(hashes, shard_bits, np.dtype(tail_type))
-    row_hashes = hash_rows(counts)
-    distinct = np.sort(row_hashes)
-    codes = np.searchsorted(distinct[run_starts(distinct)], row_hashes)
-    examples = np.empty(codes.max() + 1, np.int64)
-    examples[codes] = np.arange(len(codes))
-    arrays = {"heads": heads, "tails": tails, "codes": narrowed(codes)}
+    codes, rare, examples = _encode_rows(hash_rows(counts))
+    arrays = {"heads": heads, "tails": tails, "codes": codes, "rare": narrowed(rare)}
     arrays |= {f"count_{number}": narrowed(column[examples]) for number, column in enumerate(counts)}
     row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(one)], one) for name, one in arrays.items()})
     sink = pa.BufferOutputStream()
@@ -58,7 +68,7 @@ class _Shard:
     def __init__(self, path: Path):
         with pa.memory_map(str(path)) as source:
             row = pa.ipc.open_stream(source).read_next_batch()
-        self.heads, self.tails, self.codes, *self.counts = (column.values.to_numpy() for column in row.columns)
+        self.heads, self.tails, self.codes, self.rare, *self.counts = (one.values.to_numpy() for one in row.columns)
 
     def _gaps(self, at: np.ndarray, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
         """1, 0 or -1 for a key that lies after, at or before the entry."""
@@ -68,7 +78,7 @@ class _Shard:
         return by_head
 
     def find(self, hashes: np.ndarray, shard_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes the shard holds, and the codes of those.
+        """Which of the hashes the shard holds, and the numbers of their stored rows.
 
         Hashes are spread evenly, so interpolation lands within a few entries and touches less memory than bisection.
         """
@@ -85,7 +95,10 @@ class _Shard:
             earlier, steps[walking] = steps[walking], self._gaps(at[walking], heads[walking], tails[walking])
             walking = walking[(steps[walking] == earlier) & (at[walking] == ahead)]
         found = np.flatnonzero(steps == 0)
-        return found, self.codes[at[found]].astype(np.intp)
+        rows = self.codes[at[found]].astype(np.intp)
+        listed = np.flatnonzero(rows == _RARE)
+        rows[listed] += np.searchsorted(self.rare, at[found[listed]].astype(self.rare.dtype))
+        return found, rows
 
 
 class MappedTable:
@@ -108,7 +121,7 @@ class MappedTable:
         starts = run_starts(numbers)
         for start, end in zip(starts, [*starts[1:], len(distinct)]):
             if shard := self._shard(int(numbers[start])):
-                found, codes = shard.find(distinct[start:end], self._shard_bits)
-                for column, coded in zip(counts[:, start:end], shard.counts):
-                    column[found] = coded[codes]
+                found, rows = shard.find(distinct[start:end], self._shard_bits)
+                for column, stored in zip(counts[:, start:end], shard.counts):
+                    column[found] = stored[rows]
         return [narrowed(column)[places] for column in counts]

@@ -105,6 +105,15 @@ def test_a_mapped_table_tells_apart_hashes_with_equal_leading_bits(tmp_path):
     assert MappedTable(tmp_path, 0, 1).lookup(asked)[0].tolist() == [2**50, 0, 0, 7, 0, 8, 7, 0]
 
 
+def test_a_mapped_table_returns_common_and_rare_rows(tmp_path):
+    rng = np.random.default_rng(0)
+    hashes, counts = np.sort(rng.integers(0, 2**64, 90_000, np.uint64)), rng.zipf(1.5, (2, 90_000)).astype(np.uint64)
+    (tmp_path / "shard=0").mkdir()
+    (tmp_path / "shard=0/part-0").write_bytes(pack_shard(hashes[::2], counts[:, ::2], 0, np.uint8))
+    counts[:, 1::2] = 0
+    assert np.array_equal(MappedTable(tmp_path, 0, 2).lookup(hashes), counts)
+
+
 def test_the_report_learns_from_nine_tenths_and_beats_the_baseline_on_the_rest(spark, sample_dir):
     docs = [(doc["doc_id"], doc["text"]) for doc in read_table(sample_dir, "documents")]
     held_out = {doc_id for doc_id, _ in docs if zlib.crc32(str(doc_id).encode()) % 10 == 0}

@@ -30,6 +30,7 @@ from filingscope.sources.files import glob, mounted_path, read_json, scratch_fol
 SHARD_TEXT_BYTES = 16 << 20
 UNIGRAM_PSEUDO_COUNT = 0.1
 _BLOCK_BYTES = 8 << 20
+_SCORED_BLOCK_BYTES = 5 << 20
 # No word holds white space, so none has the hash that stands for the end of a text.
 _END_HASH = np.uint64(xxhash.xxh3_64_intdigest(b" "))
 # An unknown word has id 0.
@@ -124,15 +125,13 @@ def _count_words(texts: DataFrame, shard_bits: int) -> DataFrame:
     return texts.mapInArrow(count, PARCELS).groupBy("shard").applyInArrow(store, _FILES)
 
 
-def _one_shorter(grams: GramCounts) -> GramCounts:
-    """What distinct n-grams tell the next lower order: one more predecessor of the tail, one follower of the head."""
-    seen = np.flatnonzero(grams.counts[0])
+def _one_shorter(grams: GramCounts) -> Iterator[GramCounts]:
+    """What distinct n-grams tell the next lower order: a predecessor for each tail, then a follower for each head."""
+    seen = grams.counts[0] > 0
     words, counts = [column[seen] for column in grams.words], grams.counts[0][seen]
-    nothing = np.zeros(len(seen), np.uint8)
-    of_tail = [nothing + 1] + [nothing] * (_LOWER_COLUMNS - 1)
-    of_head = [nothing, counts, counts == 1, counts == 2, counts > 2]
-    shorter = [np.concatenate(pair) for pair in zip(words[1:], words[:-1])]
-    return GramCounts(shorter, [np.concatenate(pair) for pair in zip(of_tail, of_head)]).summed()
+    nothing = np.zeros(len(counts), np.uint8)
+    yield GramCounts(words[1:], [nothing + 1] + [nothing] * (_LOWER_COLUMNS - 1)).summed()
+    yield GramCounts(words[:-1], [nothing, counts, counts == 1, counts == 2, counts > 2]).summed()
 
 
 def _reduce_order(dealt: DataFrame, length: int, shard_bits: int) -> tuple[DataFrame, DataFrame]:
@@ -144,7 +143,8 @@ def _reduce_order(dealt: DataFrame, length: int, shard_bits: int) -> tuple[DataF
         return _files(f"grams{length}", parcels["shard"][0].as_py(), length, grams.counts[0], content)
 
     def hand_down(parcels: pa.Table) -> pa.Table:
-        return pa.table(_one_shorter(GramCounts.from_parcels(parcels["parcel"], length)).parcels(shard_bits))
+        shorter = _one_shorter(GramCounts.from_parcels(parcels["parcel"], length))
+        return pa.Table.from_batches([grams.parcels(shard_bits) for grams in shorter])
 
     shards = dealt.groupBy("shard")
     return shards.applyInArrow(store, _FILES), shards.applyInArrow(hand_down, PARCELS)
@@ -246,7 +246,7 @@ class LanguageModel:
         widths = [_LOWER_COLUMNS] * (self.order - 1) + [1]
         tables = [grams.table(f"grams{length}", self.shard_bits, width) for length, width in enumerate(widths, start=1)]
         smoothed_total = self.tokens + UNIGRAM_PSEUDO_COUNT * (self.vocabulary_size + 1)
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        for block in text_blocks(batches, _SCORED_BLOCK_BYTES):
             tokens = _Tokens.of(block["text"], vocabulary, self.order)
             per_token = {
                 "n_known": (tokens.counts > 0).astype(np.int64),

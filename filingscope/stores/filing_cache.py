@@ -34,9 +34,8 @@ class FilingCache:
     def _uncached(self, runs: DataFrame) -> DataFrame:
         return runs.join(self._table.read().where("is_first"), RUN, "left_anti")
 
-    def _hits(self, runs: DataFrame) -> DataFrame:
-        firsts = self._table.read().where("is_first").select(*RUN, "filing_id", EDITION, "candidates")
-        return firsts.join(runs, RUN, "left_semi")
+    def _cached_runs(self) -> DataFrame:
+        return self._table.read().where("is_first").select(*RUN, "filing_id", EDITION, "candidates")
 
     def fill(
         self, runs: DataFrame, directory: DataFrame, filings: DataFrame, splits: Sequence[str] = DEFAULT_SPLITS
@@ -46,13 +45,15 @@ class FilingCache:
         Returns a stored table of all the runs with ``filing_id, edition, candidates``, or the ``reason`` why they have
         none. If all are cached, neither the directory nor the corpus is read.
         """
-        misses, reason = self._uncached(runs), F.lit(None).cast("string")
-        if self._table.last_batch() and misses.isEmpty():
-            return materialize(self._hits(runs).withColumn("reason", reason))
+        misses, was_empty = self._uncached(runs), not self._table.last_batch()
+        if not was_empty and misses.isEmpty():
+            hits = self._cached_runs().join(runs, RUN, "left_semi")
+            return materialize(hits.withColumn("reason", F.lit(None).cast("string")))
         matches = materialize(match_runs(misses, directory, filings, splits))
-        if not (self._table.last_batch() and resolved_runs(matches).isEmpty()):
+        if was_empty or not resolved_runs(matches).isEmpty():
             self._store(resolved_runs(matches), filings, splits)
-        return materialize(self._hits(runs).unionByName(unresolved_runs(matches), allowMissingColumns=True))
+        hits = self._cached_runs() if was_empty else self._cached_runs().join(runs, RUN, "left_semi")
+        return materialize(hits.unionByName(unresolved_runs(matches), allowMissingColumns=True))
 
     def add(self, resolved: DataFrame, filings: DataFrame, splits: Sequence[str] = DEFAULT_SPLITS) -> None:
         """Cache the candidates of stored ``resolved_runs``, leaving alone the runs already cached."""

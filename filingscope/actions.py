@@ -2,13 +2,17 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:
-    """The results of the actions, so that small reports do not keep the cluster waiting. Any failure is raised."""
+    """The results of the actions, so that small reports do not keep the cluster waiting. Any failure is raised.
+
+    The actions run in the caller's scratch scope.
+    """
     with ThreadPoolExecutor(len(actions)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -25,7 +25,7 @@ from filingscope.operators.scoring import overall_accuracy, score_labels
 from filingscope.operators.skew import salted_join
 from filingscope.settings import DEFAULT_SPLITS, DEFAULT_TOP_K, STANDARD_VARIABLES, Chunking, Variable, check_top_k
 from filingscope.sources.exports import write_results_csv
-from filingscope.sources.files import materialize, report_folder, save, write_json
+from filingscope.sources.files import materialize, report_folder, save, scratch_scope, write_json
 from filingscope.sources.label_csv import read_label_csv
 from filingscope.sources.report import write_report
 from filingscope.sources.schemas import CASE, RESULT_COLUMNS, RESULTS, RUN
@@ -117,10 +117,13 @@ class ExtractionJob:
         """Do the whole job and replace the results CSV. ``labels`` is a table or the path of a headed CSV file.
 
         Requests without a known ticker, a filing or labels are reported and stop nothing, unless ``strict`` is set:
-        then they raise ``RejectedRequestError`` before any model is called.
+        then they raise ``RejectedRequestError`` before any model is called. No intermediate table outlasts the run.
         """
-        if isinstance(labels, str):
-            labels = read_label_csv(self.spark, labels)
+        with scratch_scope(self.spark):
+            labels = read_label_csv(self.spark, labels) if isinstance(labels, str) else labels
+            return self._run(requests, labels, strict)
+
+    def _run(self, requests: DataFrame, labels: DataFrame, strict: bool) -> Outcome:
         folder = report_folder(self.folder, "runs")
         chosen, unresolved = self.ingest(requests)
         rejections = unresolved.unionByName(unlabelled_runs(chosen, labels))
@@ -170,12 +173,13 @@ class ExtractionJob:
 
         A run with a failed or unparsable reply stays open, so the next ``publish`` asks for that one again.
         """
-        chosen = self.open_runs(requests)
-        extractions = materialize(self.extract(chosen).select(*CASE, "values", "status"))
-        finished = chosen.join(extractions.where(~F.col("status").isin(*SETTLED)), RUN, "left_anti")
-        results = _score(labels, finished, extractions)
-        # A row without a verdict records that a run is finished, in the same commit as its results.
-        self._published.write(results.unionByName(finished.select(*RUN), allowMissingColumns=True), number)
+        with scratch_scope(self.spark):
+            chosen = self.open_runs(requests)
+            extractions = materialize(self.extract(chosen).select(*CASE, "values", "status"))
+            finished = chosen.join(extractions.where(~F.col("status").isin(*SETTLED)), RUN, "left_anti")
+            results = _score(labels, finished, extractions)
+            # A row without a verdict records that a run is finished, in the same commit as its results.
+            self._published.write(results.unionByName(finished.select(*RUN), allowMissingColumns=True), number)
 
     def published(self) -> DataFrame:
         """All published results; ``batch`` is the number of the ``publish`` that wrote them."""

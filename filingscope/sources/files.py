@@ -4,7 +4,9 @@ import json
 import tempfile
 import time
 import uuid
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import Context, ContextVar, copy_context
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ _FILES_WORTH_MEASURING = 32
 _BYTES_WORTH_SPREADING = 1 << 17
 _SMALLEST_SPLIT_BYTES = 1 << 22
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders of the innermost scope")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -88,14 +92,42 @@ def report_folder(folder: str, name: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder inside the shared one, removed when the application ends."""
+    """A new folder inside the shared one, removed when its ``scratch_scope`` ends, or else the application."""
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _made_in_scope.get([]).append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable]:
+    """Removes, when it ends or fails, the scratch folders that were made inside it. Other threads' folders stay.
+
+    Yields ``outside``: what ``outside(function, *arguments)`` makes belongs to the enclosing scope. So a step can hand
+    on its result and free all that led to it::
+
+        with scratch_scope(spark) as outside:
+            return outside(materialize, many_steps(rows))
+    """
+    made, enclosing = [], copy_context()
+    token = _made_in_scope.set(made)
+    try:
+        yield enclosing.run
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            system, location = _locate(spark, path)
+            if system.delete(location, True):
+                system.cancelDeleteOnExit(location)
+
+
+def outside_all_scopes(function: Callable, *arguments):
+    """Call a function whose scratch folders must last as long as the application, whichever step first needs them."""
+    return Context().run(function, *arguments)
+
+
 def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     rows.write.partitionBy(list(partition_by)).parquet(path)
@@ -103,7 +135,7 @@ def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a table that outlives any executor.
+    """Compute the rows once, into a scratch table that outlives any executor.
 
     Spark then also knows their true size, and broadcasts them to a join only if that is under its threshold.
     """

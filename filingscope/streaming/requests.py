@@ -26,7 +26,7 @@ from filingscope.operators.rows import first_per_key
 from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import salted_join
 from filingscope.settings import Variable
-from filingscope.sources.files import fill_cores, materialize, output_folder, report_folder
+from filingscope.sources.files import fill_cores, materialize, output_folder, outside_all_scopes, report_folder
 from filingscope.sources.schemas import CASE, RUN
 from filingscope.stores.batches import CompactingTable, UpsertTable
 from filingscope.streaming.redelivery import without_redeliveries
@@ -61,7 +61,7 @@ class RequestDesk:
 
     @cached_property
     def _lookup(self) -> FilingLookup:
-        return FilingLookup.of(self.directory, self.filings).stored()
+        return outside_all_scopes(FilingLookup.of(self.directory, self.filings).stored)
 
     def _serve(self, batch: int) -> None:
         asked = self._demand.history().where(F.col("batch") == batch).select(*RUN)

@@ -9,6 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from filingscope.sources.files import scratch_scope
 from filingscope.stores.batches import UpsertTable
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -55,8 +56,16 @@ def append_to(stream: DataFrame, folder: str, name: str) -> DataStreamWriter:
 
 
 def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Call ``handle(rows, batch)`` with batches numbered from 1. A batch cut short comes again under its number."""
-    return _writer(stream, folder).outputMode("update").foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
+    """Call ``handle(rows, batch)`` with batches numbered from 1. A batch cut short comes again under its number.
+
+    The intermediate tables of a batch are removed when it ends.
+    """
+
+    def handle_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(rows, batch_id + 1)
+
+    return _writer(stream, folder).outputMode("update").foreachBatch(handle_and_tidy)
 
 
 def upsert_into(

@@ -42,9 +42,12 @@ class BatchTable:
             return self.spark.range(0).where(F.lit(False)).to(self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
     def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
         folder = f"{self.path}/{batch:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.to(self.schema).write.parquet(folder)
+        self._save(rows.to(self.schema), folder)
         write_json(self.spark, f"{folder}/{_MARKER}", {"batch": batch})
 
     def last_batch(self) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.llm.mixing import MixPlan, SourceMixer
+from filingscope.llm.negatives import mine_hard_negatives
 from filingscope.llm.packing import Capacity, pack_documents
 from filingscope.llm.tables import read_table
 from filingscope.llm.tokenizing import WordEncoder, read_tokenizer
@@ -27,6 +28,7 @@ MAX_PASSES = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
 SEQUENCE = Capacity(tokens=2048)
+ONE_ANCHOR_IN = 50
 
 
 def _in_fold(folds: int, fold: int) -> Column:
@@ -55,3 +57,8 @@ def mix_plan(mixer: SourceMixer) -> MixPlan:
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return pack_documents(docs, read_tokenizer(TOKENIZER_FILE, tokenizer_dir), END_ID, SEQUENCE, WordEncoder)
+
+
+def training_triples(vectors: DataFrame) -> DataFrame:
+    """The anchors are the rows whose id is a multiple of ``ONE_ANCHOR_IN``. Each is compared with all rows."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % ONE_ANCHOR_IN == 0)

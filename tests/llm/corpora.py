@@ -17,8 +17,9 @@ from tests.helpers import arrow_table, frame
 
 DOCUMENTS = SCHEMAS["documents"]
 # Names that the operators use for their own columns.
-CLASHING = """alpha before class copies copy count digest drawn_for fingerprint group host identity key length lot node
-offset path pattern piece quality row shard size slot toxic toxicity verdict weight""".split()
+CLASHING = """address alpha bands before bits class copies copy count digest drawn_for fingerprint first group head host id
+identity is_anchor key length lot n node offset path pattern payload piece planes prefix quality root row run shard
+shelf size slot toxic toxicity vector verdict weight word""".split()
 
 _SYLLABLES = "ba ce di fo gu ha ke li mo nu pa re si to vu wé".split()
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -78,7 +79,8 @@ def write_corpus(folder: Path, **tables: list) -> str:
 
 def by_sql(data_dir: str, name: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        for table in SCHEMAS:
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(definition_of(name)).to_arrow_table()
 
 

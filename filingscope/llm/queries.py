@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.llm import recipe
+from filingscope.llm.archive import ContentArchive
 from filingscope.llm.jaccard import JaccardJoin
 from filingscope.llm.language_model import LanguageModel
 from filingscope.llm.mixing import SourceMixer
@@ -15,6 +16,8 @@ from filingscope.llm.tables import read_table, spread_documents
 from filingscope.llm.text import or_empty
 from filingscope.llm.toxicity import score_toxicity
 from filingscope.llm.urls import HostReputation, judge_urls
+from filingscope.llm.warc import describe_records, read_warc, write_warc
+from filingscope.sources.files import scratch_folder
 
 _MARKUP = r"(?is)<(script|style)\b.*?(</\1>|\z)|<!--.*?(-->|\z)|<[^<>]*>"
 
@@ -99,3 +102,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing at least 90% of their three-word shingles."""
     return JaccardJoin(read_table(spark, data_dir, "documents"), Similarity(words=3, least=0.9)).components()
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each page's record as read back from WARC files, which are rebuilt from a content-addressed archive of the pages.
+
+    Give a new folder as ``out_dir`` to keep the ``archive`` and the ``warc`` files.
+    """
+    folder = out_dir or scratch_folder(spark)
+    archive = ContentArchive(spark, f"{folder}/archive")
+    archive.add_pages(read_table(spark, data_dir, "pages"))
+    write_warc(archive.records(), f"{folder}/warc")
+    return describe_records(read_warc(spark, f"{folder}/warc")).select(
+        F.col("row_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

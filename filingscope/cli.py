@@ -16,11 +16,11 @@ from filingscope.operators.rows import settings_table
 from filingscope.registry import all_jobs
 from filingscope.settings import DEFAULT_FILING_TYPE, DEFAULT_SPLITS, DEFAULT_TOP_K, STANDARD_VARIABLES, Chunking
 from filingscope.sources.catalog import load_catalog
-from filingscope.sources.corpus import land_downloads, read_corpus
 from filingscope.sources.directory_json import read_directory_json
 from filingscope.sources.files import report_folder, save
 from filingscope.sources.report import report_pages
 from filingscope.sources.schemas import CATALOG
+from filingscope.stores.landed_corpus import LandedCorpus
 
 ROWS_SHOWN = 50
 LOCAL_SETTINGS = {"spark.ui.enabled": False, "spark.driver.memory": "4g", "spark.sql.shuffle.partitions": 8}
@@ -36,8 +36,11 @@ def _session() -> SparkSession:
 
 
 def _land(options: argparse.Namespace) -> None:
-    landed = land_downloads(_session(), options.downloads, options.corpus)
-    print("Landed:", ", ".join(f"{year}/{split}" for year, split in landed) or "nothing new")
+    landing = LandedCorpus(_session(), options.corpus).land(options.downloads)
+    print("Landed:", ", ".join(f"{year}/{split}" for year, split in landing.shelves) or "nothing new")
+    print(f"Files: {landing.files}. Filings: {landing.filings}. Bad lines set aside: {landing.bad_lines}.")
+    if landing.changed_files:
+        print(f"Files that changed after they landed, and were not read again: {landing.changed_files}.")
 
 
 def _extract(options: argparse.Namespace) -> None:
@@ -51,7 +54,7 @@ def _extract(options: argparse.Namespace) -> None:
     runs = [{"company": company, "year": year} for company in options.company for year in options.year]
     requests = settings_table(spark, runs, "company string, year int")
     directory = read_directory_json(spark, options.directory)
-    filings = read_corpus(options.corpus, requests, options.splits, "parquet")
+    filings = LandedCorpus(spark, options.corpus).requested(requests, options.splits)
     job = ExtractionJob(directory, filings, options.out, variables, splits=options.splits, **settings)
     outcome = job.run(requests, options.labels, options.strict)
     report = job.report(outcome)
@@ -82,8 +85,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     land = commands.add_parser("land", help="add downloaded filings to the corpus that 'extract' reads")
-    land.add_argument("downloads", help="folder of <year>/<split>.jsonl files")
-    land.add_argument("corpus", help="folder of the corpus; years and splits that it holds are left as they are")
+    land.add_argument("downloads", help="folder of <year>/<split>.jsonl or <year>/<split>/*.jsonl files")
+    land.add_argument("corpus", help="folder of the corpus; files that have landed there are not read again")
     land.set_defaults(command=_land)
 
     extract = commands.add_parser("extract", help="run the whole job for some companies and years")

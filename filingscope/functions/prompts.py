@@ -38,3 +38,10 @@ class Prompt:
             return F.concat(*[slots[piece] if piece in slots else F.lit(piece) for piece in pieces])
 
         return fill(self.system), fill(self.user)
+
+    def variable_and_context(self, user_message: str) -> tuple[str, str]:
+        """What was filled into a user message whose template names each slot at most once."""
+        groups = {"<filing_type>": ".*?", "<variable>": "(?P<variable>.*)", "<context>": "(?P<context>.*)"}
+        pieces = re.split(f"({'|'.join(groups)})", self.user)
+        filled = re.fullmatch("".join(groups.get(piece) or re.escape(piece) for piece in pieces), user_message, re.DOTALL)
+        return filled["variable"], filled["context"]

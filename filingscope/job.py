@@ -20,7 +20,7 @@ from filingscope.operators.resolve import (
     unlabelled_runs,
     unresolved_runs,
 )
-from filingscope.operators.retrieval import rank_indexed, top_hits
+from filingscope.operators.retrieval import top_hits
 from filingscope.operators.scoring import overall_accuracy, score_labels
 from filingscope.operators.skew import salted_join
 from filingscope.settings import DEFAULT_SPLITS, DEFAULT_TOP_K, STANDARD_VARIABLES, Chunking, Variable, check_top_k
@@ -32,7 +32,7 @@ from filingscope.sources.schemas import CASE, RESULT_COLUMNS, RESULTS, RUN
 from filingscope.stores.batches import BatchTable
 from filingscope.stores.extractions import ExtractionTable
 from filingscope.stores.filing_cache import FilingCache
-from filingscope.stores.model_output import SETTLED, ChunkIndex, ReplyStore
+from filingscope.stores.model_output import SETTLED, ReplyStore, retrieval_index
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ class ExtractionJob:
     run does only the missing work::
 
         filing_cache/   the filings of every company and year resolved so far
-        chunk_index/    their chunks and vectors
+        chunk_index/    their chunks and vectors; a paid embedder gets only the chunks of some pool, each text once
         replies/        the extractor's replies, with the chunks that it was shown
         runs/<id>/      one run's extractions, results, rejected requests and summary.json
         results_csv/    the last run's results
@@ -85,7 +85,7 @@ class ExtractionJob:
         self.top_k = check_top_k(top_k)
         self.splits = splits
         self.cache = FilingCache(self.spark, f"{folder}/filing_cache", filings.schema.toNullable().toDDL())
-        self.index = ChunkIndex(self.spark, f"{folder}/chunk_index", chunking, embedder)
+        self.index = retrieval_index(self.spark, f"{folder}/chunk_index", chunking, embedder)
         retrieval = (chunking, embedder.name, top_k)
         self.replies = ReplyStore(self.spark, f"{folder}/replies", variables, extractor, retrieval)
         self.extractions = ExtractionTable(self.spark, f"{folder}/extractions")
@@ -110,8 +110,7 @@ class ExtractionJob:
         return self.extractions.revise(extracted, [variable.name for variable in self.variables], revision)
 
     def _calls(self, indexed: DataFrame) -> DataFrame:
-        rankings = rank_indexed(indexed, self.variables, self.index.query_vectors(self.variables))
-        return planned_calls(rankings, top_hits(self.top_k))
+        return planned_calls(self.index.rank(indexed, self.variables), top_hits(self.top_k))
 
     def run(self, requests: DataFrame, labels: DataFrame | str, strict: bool = False) -> Outcome:
         """Do the whole job and replace the results CSV. ``labels`` is a table or the path of a headed CSV file.

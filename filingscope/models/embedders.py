@@ -16,7 +16,10 @@ EmbedCall = Callable[[list[str]], Sequence[Sequence[float]]]
 
 
 class Embedder(Protocol):
-    """A picklable description of an embedding model. One that costs money should also have a ``pacing``."""
+    """A picklable description of an embedding model. One that costs money should also have a ``pacing``.
+
+    Unless it says that it is ``free``, jobs that store vectors send it each distinct text once.
+    """
 
     name: str
     """Identifies the model; stored vectors are reused only under the same name."""
@@ -63,6 +66,8 @@ class HashingEmbedder:
 
     dimensions: int = 64
 
+    free = True
+
     @property
     def name(self) -> str:
         return f"hashing-{self.dimensions}"

@@ -84,7 +84,7 @@ class PatternExtractor:
     """Reads values with each variable's regular expression, inside the JVM and at no cost per call."""
 
     name = model_name = "patterns"
-    uses_pattern = True
+    uses_pattern = free = True
 
     def reply(self) -> Column:
         return _pattern_reply()

@@ -5,8 +5,6 @@ credentials stay in the executors' environment and appear in no plan or table.
 """
 
 import importlib
-import random
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -15,12 +13,14 @@ from pyspark.sql import SparkSession
 
 from filingscope.models.embedders import EmbedCall
 from filingscope.models.extractors import ChatCall
+from filingscope.models.pacing import PacedModel, Retries
 from filingscope.settings import Pacing
 
 CLIENT_SETTING = "spark.filingscope.client"
 EMBEDDING_MODEL_SETTING = "spark.filingscope.embeddingModel"
 CHAT_MODEL_SETTING = "spark.filingscope.chatModel"
 MAX_TASKS_SETTING = "spark.filingscope.maxCallingTasks"
+RATE_SETTING = "spark.filingscope.callsPerSecond"
 
 # The hosted models asked for unless the session names others.
 DEFAULT_EMBEDDING_MODEL = "text-embedding-3-small"
@@ -28,53 +28,27 @@ DEFAULT_CHAT_MODEL = "gpt-4o-mini"
 
 
 @dataclass(frozen=True)
-class Retries:
-    """Repeats a call that failed for a passing reason, after a random and growing pause."""
-
-    attempts: int = 4
-    first_pause_seconds: float = 1.0
-
-    def run(self, call: Callable, **arguments):
-        for attempt in range(self.attempts - 1):
-            try:
-                return call(**arguments)
-            except Exception as error:
-                if not _is_passing(error):
-                    raise
-                time.sleep(self.first_pause_seconds * 2**attempt * random.uniform(0.5, 1.5))
-        return call(**arguments)
-
-
-def _is_passing(error: Exception) -> bool:
-    status = getattr(error, "status_code", None)
-    if isinstance(status, int):
-        return status in (408, 429) or status >= 500
-    # Client libraries define their own classes for network trouble.
-    return any(word in kind.__name__ for kind in type(error).__mro__ for word in ("Connection", "Timeout"))
-
-
-@dataclass(frozen=True)
-class HostedEmbedder:
+class HostedEmbedder(PacedModel):
     connect: Callable[[], object]
     name: str = DEFAULT_EMBEDDING_MODEL
     retries: Retries = Retries()
     pacing: Pacing = Pacing()
 
-    def open(self) -> EmbedCall:
-        create = partial(self.retries.run, self.connect().embeddings.create, model=self.name)
+    def open_unpaced(self) -> EmbedCall:
+        create = partial(self.connect().embeddings.create, model=self.name)
         return lambda texts: [answer.embedding for answer in create(input=texts).data]
 
 
 @dataclass(frozen=True)
-class HostedChat:
+class HostedChat(PacedModel):
     connect: Callable[[], object]
     name: str = DEFAULT_CHAT_MODEL
     retries: Retries = Retries()
     pacing: Pacing = Pacing()
 
-    def open(self) -> ChatCall:
+    def open_unpaced(self) -> ChatCall:
         options = {"model": self.name, "temperature": 0, "response_format": {"type": "json_object"}}
-        create = partial(self.retries.run, self.connect().chat.completions.create, **options)
+        create = partial(self.connect().chat.completions.create, **options)
 
         def ask(system: str, user: str) -> str:
             turns = [{"role": role, "content": text} for role, text in (("system", system), ("user", user))]
@@ -98,7 +72,8 @@ def hosted_models(spark: SparkSession) -> tuple[HostedEmbedder, HostedChat]:
     if not factory:
         raise NoHostedModelError(f"set {CLIENT_SETTING} to the factory of a client, written as module:callable")
     connect = partial(_connect, factory)
-    pacing = Pacing(max_tasks=int(spark.conf.get(MAX_TASKS_SETTING, str(Pacing.max_tasks))))
+    max_tasks, rate = spark.conf.get(MAX_TASKS_SETTING, str(Pacing.max_tasks)), spark.conf.get(RATE_SETTING, None)
+    pacing = Pacing(int(max_tasks), calls_per_second=float(rate) if rate else None)
     return (
         HostedEmbedder(connect, spark.conf.get(EMBEDDING_MODEL_SETTING, DEFAULT_EMBEDDING_MODEL), pacing=pacing),
         HostedChat(connect, spark.conf.get(CHAT_MODEL_SETTING, DEFAULT_CHAT_MODEL), pacing=pacing),

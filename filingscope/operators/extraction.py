@@ -26,13 +26,14 @@ def _shown() -> Column:
     return F.transform("picked", record).cast(SHOWN).alias("shown")
 
 
-def planned_calls(rankings: DataFrame, hits: Column) -> DataFrame:
+def planned_calls(rankings: DataFrame, hits: Column, *keep: str) -> DataFrame:
     """One row per filing and variable: ``pattern, pool_size``, the ``context``, and the ``hits`` that are ``shown``.
 
-    An ``edition`` or a count of ``unusable`` chunks is kept.
+    An ``edition``, a count of ``unusable`` chunks and the columns named to ``keep`` are kept.
     """
     return rankings.withColumn("picked", hits).select(
         *PAIR,
+        *keep,
         *[name for name in (EDITION, "unusable") if name in rankings.columns],
         "pattern",
         F.size("ranked").alias("pool_size"),

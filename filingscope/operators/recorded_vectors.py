@@ -36,6 +36,13 @@ def live_vectors(vectors: DataFrame) -> DataFrame:
     return current_vectors(vectors).where(is_usable("embedding")).drop("versions")
 
 
+def vector_digests(vectors: DataFrame) -> DataFrame:
+    """For each filing a ``digest`` that changes when its ``live_vectors`` do, and only then. No vector is shuffled."""
+    hashed = F.when(is_usable("embedding"), F.xxhash64("input_pos", "embedding"))
+    current = vectors.groupBy(*SLOT).agg(F.max_by(hashed, "vector_id").alias("hash"))
+    return current.groupBy("filing_id").agg(F.bit_xor("hash").alias("digest"))
+
+
 def recorded_queries(variables: Sequence[Variable]) -> tuple[list[str], np.ndarray]:
     """The names of the variables that have a recorded query vector, and those vectors at unit length."""
     recorded = [variable for variable in variables if variable.recorded_vector]

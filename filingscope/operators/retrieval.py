@@ -60,13 +60,43 @@ def _narrow(members: Column, test: Callable[[Column], Column]) -> Column:
     return let(F.filter(members, test), outcome)
 
 
-def _search(sections: Column, keywords: Column, score_of: Callable[[Column], Column], *labels: Column) -> Column:
-    """``struct<*labels, in_scope, keyword_hit, ranked>`` over the row's ``chunks`` and ``lowered``.
+def _pool(sections: Column, keywords: Column, lowered: Column, then: Callable[[Column, Column], Column]) -> Column:
+    """``then(scoped, keyed)``: what the section scope, and after it the keywords, leave of the row's ``chunks``.
 
-    The section scope and then the keywords narrow the chunks. A step that would leave nothing is skipped, and its flag
-    is false. Keywords are taken as written, so one with a capital letter never hits.
+    Each has its ``members`` and whether it was ``applied``: a step that would leave nothing is skipped. Keywords are
+    taken as written, so one with a capital letter never hits.
     """
-    chunks, lowered = F.col("chunks"), F.col("lowered")
+    chunks = F.col("chunks")
+
+    def by_keyword(scoped: Column) -> Column:
+        keyed = _narrow(scoped["members"], lambda pos: F.exists(keywords, lambda word: lowered[pos].contains(word)))
+        return let(keyed, lambda keyed: then(scoped, keyed))
+
+    everything = F.transform(chunks, lambda _, pos: pos)
+    return let(_narrow(everything, lambda pos: F.array_contains(sections, chunks[pos]["section"])), by_keyword)
+
+
+def _members(sections: Column, keywords: Column, lowered: Column) -> Column:
+    return _pool(sections, keywords, lowered, lambda _, keyed: keyed["members"])
+
+
+def pooled_positions(variables: Sequence[Variable]) -> Column:
+    """The positions of those of a row's ``chunks`` that are in some variable's pool. No other needs a vector."""
+    distinct = dict.fromkeys((tuple(variable.sections), tuple(variable.keywords)) for variable in variables)
+    scopes = literal(list(distinct), "array<array<array<string>>>")
+
+    def union_of_pools(lowered: Column) -> Column:
+        def add(positions: Column, scope: Column) -> Column:
+            return F.array_union(positions, _members(scope[0], scope[1], lowered))
+
+        return F.aggregate(scopes, F.array().cast("array<int>"), add)
+
+    return let(lowered_texts(), union_of_pools)
+
+
+def _search(sections: Column, keywords: Column, score_of: Callable[[Column], Column], *labels: Column) -> Column:
+    """``struct<*labels, in_scope, keyword_hit, ranked>`` over the row's ``chunks`` and ``lowered``."""
+    chunks = F.col("chunks")
 
     def hit(pos: Column) -> Column:
         fields = pos.alias("input_pos"), chunks[pos]["chunk_id"].alias("chunk_id"), chunks[pos]["words"].alias("words")
@@ -76,12 +106,7 @@ def _search(sections: Column, keywords: Column, score_of: Callable[[Column], Col
         flags = scoped["applied"].alias("in_scope"), keyed["applied"].alias("keyword_hit")
         return F.struct(*labels, *flags, F.sort_array(F.transform(keyed["members"], hit), asc=False).alias("ranked"))
 
-    def by_keyword(scoped: Column) -> Column:
-        keyed = _narrow(scoped["members"], lambda pos: F.exists(keywords, lambda word: lowered[pos].contains(word)))
-        return let(keyed, lambda keyed: rank(scoped, keyed))
-
-    everything = F.transform(chunks, lambda _, pos: pos)
-    return let(_narrow(everything, lambda pos: F.array_contains(sections, chunks[pos]["section"])), by_keyword)
+    return _pool(sections, keywords, F.col("lowered"), rank)
 
 
 @built_once
@@ -117,14 +142,7 @@ def _setting(spark: SparkSession, query_pos: int, variable: Variable) -> dict:
     return {"query_pos": query_pos, "variable": variable.name, **searched}
 
 
-def rank_indexed(
-    indexed: DataFrame, variables: Sequence[Variable], query_vectors: Sequence = (), vectors: Column | str = "vectors"
-) -> DataFrame:
-    """The ranking of each embedded filing and variable; ``query_pos`` is the variable's place in the list.
-
-    Without query vectors no ``vectors`` are needed either, and the pools come with null scores. A long list of
-    variables takes several passes over the filings, so that no row grows with it.
-    """
+def _rank(indexed: DataFrame, variables: Sequence[Variable], scores_for: Callable[[slice], Column]) -> DataFrame:
     settings = [_setting(indexed.sparkSession, *numbered) for numbered in enumerate(variables)]
     fields = "query_pos int, variable string, sections array<string>, keywords array<string>, pattern string"
 
@@ -132,7 +150,7 @@ def rank_indexed(
         block = slice(start, start + VARIABLES_PER_PASS)
         prepared = {
             "lowered": lowered_texts(),
-            "scores": _scores(vectors, query_vectors[block]),
+            "scores": scores_for(block),
             "settings": literal(settings[block], f"array<struct<{fields}>>"),
         }
         return indexed.withColumns(prepared).select(*indexed.columns, F.inline(_search_for_settings()))
@@ -140,6 +158,26 @@ def rank_indexed(
     return reduce(DataFrame.union, map(one_pass, range(0, max(len(settings), 1), VARIABLES_PER_PASS)))
 
 
+def rank_indexed(
+    indexed: DataFrame, variables: Sequence[Variable], query_vectors: Sequence = (), vectors: Column | str = "vectors"
+) -> DataFrame:
+    """The ranking of each embedded filing and variable; ``query_pos`` is the variable's place in the list.
+
+    Without query vectors no ``vectors`` are needed either, and the pools come with null scores. A long list of
+    variables takes several passes over the filings, so that no row grows with it.
+    """
+    return _rank(indexed, variables, lambda block: _scores(vectors, query_vectors[block]))
+
+
+def rank_scored(scored: DataFrame, variables: Sequence[Variable], scores: str) -> DataFrame:
+    """``rank_indexed`` for filings that already hold, for each pooled chunk, its ``scores`` for all the variables."""
+
+    def scores_for(block: slice) -> Column:
+        return F.transform(scores, lambda own: F.slice(own, block.start + 1, block.stop - block.start))
+
+    return _rank(scored, variables, scores_for)
+
+
 def rank_filings(
     filings: DataFrame,
     variables: Sequence[Variable],
@@ -154,8 +192,27 @@ def rank_filings(
     return rank_indexed(chunked, variables, queries, embed_all("chunks.text", embedder))
 
 
-def rank_for_own_queries(searches: DataFrame, indexed: DataFrame) -> DataFrame:
-    """Adds ``ranked`` to stored rows that each have their own ``filing_id, sections, keywords, query_vector``."""
+def with_own_pools(searches: DataFrame, chunked: DataFrame) -> DataFrame:
+    """Adds ``pool``, its members' positions, to stored rows that have their own ``filing_id, sections, keywords``."""
+    pool = _members(F.col("sections"), F.col("keywords"), F.col("lowered"))
+    return meet_filings(searches, chunked.select("*", lowered_texts())).select(*searches.columns, pool.alias("pool"))
+
+
+def rejection_reason(pool_size: Column) -> Column:
+    """Why a question with ``variable`` and ``top_k`` cannot be answered; null if it can. No filing means no size."""
+    return (
+        F.when(F.isnull("variable"), "no_variable")
+        .when(F.col("top_k") < 1, "bad_top_k")
+        .when(pool_size.isNull(), "unknown_filing")
+        .when(pool_size == 0, "no_chunks")
+    )
+
+
+def rank_for_own_queries(searches: DataFrame, indexed: DataFrame, *keep: str) -> DataFrame:
+    """Adds ``ranked`` to stored rows that each have their own ``filing_id, sections, keywords, query_vector``.
+
+    ``keep`` names columns of the filing to add as well.
+    """
 
     def rank(terms: Column, query_norm: Column) -> Column:
         def score(pos: Column) -> Column:
@@ -170,7 +227,7 @@ def rank_for_own_queries(searches: DataFrame, indexed: DataFrame) -> DataFrame:
     terms = F.filter(elements, lambda term: term["weight"] != 0)
     ranked = let(terms, lambda terms: let(norm("query_vector"), lambda query_norm: rank(terms, query_norm)))
     prepared = indexed.select("*", lowered_texts(), F.transform("vectors", norm).alias("norms"))
-    return meet_filings(searches, prepared).select(*searches.columns, ranked.alias("ranked"))
+    return meet_filings(searches, prepared).select(*searches.columns, *keep, ranked.alias("ranked"))
 
 
 @built_once

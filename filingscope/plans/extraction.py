@@ -13,14 +13,14 @@ from filingscope.models.hosted import hosted_models
 from filingscope.operators.chunking import with_chunks
 from filingscope.operators.evidence import with_evidence
 from filingscope.operators.extraction import planned_calls, widen_with, widened_values
-from filingscope.operators.recorded_vectors import hybrid_hits, recorded_hits, with_recorded_scores
+from filingscope.operators.recorded_vectors import hybrid_hits, recorded_hits, vector_digests, with_recorded_scores
 from filingscope.operators.retrieval import PAIR, rank_filings, rank_indexed, top_hits
 from filingscope.operators.rows import keep_if, unnest
 from filingscope.operators.skew import HotKeys, meet_filings
 from filingscope.settings import DEFAULT_FILING_TYPE, DEFAULT_TOP_K, Chunking
 from filingscope.sources.files import materialize, output_folder, report_folder, save
 from filingscope.sources.schemas import RUN
-from filingscope.stores.model_output import FILING, ChunkIndex, ReplyStore
+from filingscope.stores.model_output import FILING, ReplyStore, retrieval_index
 
 
 def render_prompts(
@@ -80,7 +80,8 @@ def extract_values_hosted(
     """Ask a hosted chat model, by default the session's, once per filing and variable, and store its raw replies.
 
     The context comes from the hybrid ranking, which uses the recorded vectors and so costs no embedding call. A failed
-    call empties only its own row, and a rerun on the same folder asks only where the reply was useless.
+    call empties only its own row. A rerun on the same folder asks only where the reply was useless, or where vectors
+    that have landed since give another context.
     """
     extractor, inputs = ChatExtractor(chat or hosted_models(spark)[1]), Inputs(spark, data_dir)
 
@@ -90,7 +91,8 @@ def extract_values_hosted(
         return planned_calls(rankings, hybrid_hits(inputs.variables, top_k))
 
     store = _reply_store(inputs, output_folder(spark, out_dir), extractor, "hybrid", top_k)
-    return _value_report(store.answer(inputs.corpus, plan), "model", "status", "error_code")
+    replies = store.answer(inputs.corpus, plan, digests=vector_digests(inputs.vectors))
+    return _value_report(replies, "model", "status", "error_code")
 
 
 def run_retrieval_trace(
@@ -104,6 +106,7 @@ def run_retrieval_trace(
     """An audit trail of extraction for all requests: each chunk shown to the model, and the values that it states.
 
     Chunks are ranked by the recorded vectors, unless an ``embedder`` is given. A variable without hits has rank 0.
+    A rerun on the same folder ranks again the filings whose vectors have changed, and asks only about new contexts.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
 
@@ -114,12 +117,14 @@ def run_retrieval_trace(
         return planned_calls(rankings.withColumn("unusable", unusable), recorded_hits(inputs.variables, top_k))
 
     def by_embedder(filings: DataFrame) -> DataFrame:
-        index = ChunkIndex(spark, f"{folder}/chunk_index", embedder=embedder)
-        rankings = rank_indexed(index.add(filings), inputs.variables, index.query_vectors(inputs.variables))
-        return planned_calls(rankings, top_hits(top_k))
+        index = retrieval_index(spark, f"{folder}/chunk_index", Chunking(), embedder)
+        return planned_calls(index.rank(index.add(filings), inputs.variables), top_hits(top_k))
 
     store = _reply_store(inputs, folder, extractor, embedder.name if embedder else "recorded", top_k)
-    replies = store.answer(inputs.chosen_filings, by_embedder if embedder else by_recorded_vectors)
+    if embedder:
+        replies = store.answer(inputs.chosen_filings, by_embedder)
+    else:
+        replies = store.answer(inputs.chosen_filings, by_recorded_vectors, digests=vector_digests(inputs.vectors))
     values = materialize(unnest(replies, "values", PAIR, "value"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", "value", "evidence"))).alias("located")
     located = with_evidence(values, inputs.requested_corpus).groupBy(*PAIR).agg(in_order)

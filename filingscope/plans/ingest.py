@@ -25,6 +25,7 @@ from filingscope.sources.corpus import land_corpus, read_corpus
 from filingscope.sources.files import output_folder, report_folder, save
 from filingscope.sources.schemas import RUN, TEXT_COLUMNS
 from filingscope.stores.filing_cache import FilingCache
+from filingscope.stores.landed_corpus import LandedCorpus
 
 
 def _section_chars() -> Column:
@@ -117,3 +118,9 @@ def corpus_year_scan(
         _section_chars(),
         F.md5("section_7").alias("section_7_md5"),
     )
+
+
+def landed_filings(corpus: LandedCorpus) -> DataFrame:
+    """Each filing of a landed corpus under the deliverer's id and its own, to check the deliveries against."""
+    corpus_id = F.col("filing_id").alias("corpus_id")
+    return corpus.read().select("source_id", corpus_id, "year", "split", "cik", _section_chars(), "landed_in")

@@ -9,6 +9,7 @@ from filingscope.functions.columns import literal, or_zero
 from filingscope.functions.vectors import format_counts
 from filingscope.inputs import Inputs
 from filingscope.models.embedders import Embedder, HashingEmbedder
+from filingscope.models.pacing import is_free
 from filingscope.operators.chunking import embed_one, with_chunks, with_vectors
 from filingscope.operators.recorded_vectors import both_ranks, fused_hits, with_recorded_rank
 from filingscope.operators.retrieval import (
@@ -19,6 +20,7 @@ from filingscope.operators.retrieval import (
     rank_filings,
     rank_for_own_queries,
     rank_indexed,
+    rejection_reason,
     top_hits,
     with_variable_settings,
 )
@@ -28,6 +30,7 @@ from filingscope.operators.skew import salted_join
 from filingscope.settings import DEEP_TOP_K, DEFAULT_TOP_K, TARGET_SECTIONS, Chunking, Variable, check_top_k
 from filingscope.sources.exports import save_with_quarantine
 from filingscope.sources.files import materialize, output_folder, report_folder
+from filingscope.stores.caches import VectorCache
 
 
 def variable_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +51,25 @@ def variable_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _rankings(inputs: Inputs, embedder: Embedder, out_dir: str | None) -> DataFrame:
+    if is_free(embedder):
+        return rank_filings(inputs.corpus, inputs.variables, embedder=embedder)
+    cache = VectorCache(inputs.spark, f"{output_folder(inputs.spark, out_dir)}/chunk_index", embedder)
+    return cache.rank(materialize(with_chunks(inputs.corpus)), inputs.variables)
+
+
 def retrieve_chunks(
-    spark: SparkSession, data_dir: str, top_k: int = DEFAULT_TOP_K, embedder: Embedder = HashingEmbedder()
+    spark: SparkSession,
+    data_dir: str,
+    top_k: int = DEFAULT_TOP_K,
+    embedder: Embedder = HashingEmbedder(),
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Each variable's best chunks in every filing, by section scope, keywords and cosine similarity."""
-    inputs = Inputs(spark, data_dir)
-    rankings = rank_filings(inputs.corpus, inputs.variables, embedder=embedder)
+    """Each variable's best chunks in every filing, by section scope, keywords and cosine similarity.
+
+    An embedder that is not free gets only the chunks of some pool, and their vectors are kept under ``out_dir``.
+    """
+    rankings = _rankings(Inputs(spark, data_dir), embedder, out_dir)
     return hit_rows(rankings, top_hits(top_k)).select(*PAIR, "rank", "chunk_id", "score")
 
 
@@ -64,9 +80,10 @@ def scored_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select(*PAIR, "chunk_id", "in_scope", "keyword_hit", "score")
 
 
-def retrieval_stats(spark: SparkSession, data_dir: str, embedder: Embedder = HashingEmbedder()) -> DataFrame:
+def retrieval_stats(
+    spark: SparkSession, data_dir: str, embedder: Embedder = HashingEmbedder(), out_dir: str | None = None
+) -> DataFrame:
     """Each retrieval's pool size, the fallbacks that it took and its three best scores."""
-    inputs = Inputs(spark, data_dir)
     in_scope, keyword_hit = F.col("in_scope"), F.col("keyword_hit")
     pool_kind = (
         F.when(F.size("chunks") == 0, "empty")
@@ -75,7 +92,7 @@ def retrieval_stats(spark: SparkSession, data_dir: str, embedder: Embedder = Has
         .when(keyword_hit, "keyword_only")
         .otherwise("all_chunks")
     )
-    return rank_filings(inputs.corpus, inputs.variables, embedder=embedder).select(
+    return _rankings(Inputs(spark, data_dir), embedder, out_dir).select(
         *PAIR,
         F.size("chunks").alias("chunks"),
         F.size("ranked").alias("pool_size"),
@@ -129,15 +146,9 @@ def retrieve_for_questions(
     asked = materialize(asked.withColumn("query_vector", embed_one("query", embedder)))
     indexed = with_vectors(with_chunks(named_in(inputs.corpus, asked)), embedder)
     rankings = rank_for_own_queries(asked, indexed)
-    reason = (
-        F.when(F.isnull("variable"), "no_variable")
-        .when(F.col("top_k") < 1, "bad_top_k")
-        .when(F.isnull("ranked"), "unknown_filing")
-        .when(F.size("ranked") == 0, "no_chunks")
-    )
     answers = (
         salted_join(questions, rankings.select(*PAIR, top_hits(F.col("depth")).alias("ranked")), PAIR, "left")
-        .withColumn("reason", reason)
+        .withColumn("reason", rejection_reason(F.array_size("ranked")))
         .withColumn("ranked", F.when(F.isnull("reason"), top_hits(F.col("top_k"))))
     )
     answers = save_with_quarantine(answers, F.isnull("reason"), report_folder(output_folder(spark, out_dir), "answers"))

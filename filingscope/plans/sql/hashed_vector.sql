@@ -1,5 +1,2 @@
 -- The offline embedder's token counts.
-list_transform(
-    [list_transform(regexp_extract_all(lower(<1>), '[a-z0-9]+'), lambda token: ('0x' || md5(token)[1:2])::INT % 64)],
-    lambda buckets: list_transform(range(64), lambda slot: len(list_filter(buckets, lambda hit: hit = slot))::INT)
-)[1]
+@hashed_counts(<1>, 64)

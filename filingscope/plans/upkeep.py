@@ -1,29 +1,37 @@
 """Jobs that bring the stored work of earlier runs up to date, paying only for the model calls that this needs."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingscope.cached_extraction import CachedExtraction
 from filingscope.functions.columns import or_zero
 from filingscope.functions.values import canonical, canonical_forms, format_values, holds
 from filingscope.inputs import Inputs
 from filingscope.job import ExtractionJob
-from filingscope.models.embedders import Embedder
-from filingscope.models.extractors import ChatExtractor, Extractor
+from filingscope.models.embedders import Embedder, HashingEmbedder
+from filingscope.models.extractors import ChatExtractor, Extractor, PatternExtractor
 from filingscope.models.hosted import hosted_models
-from filingscope.operators.resolve import EDITION
+from filingscope.operators.resolve import EDITION, with_edition
 from filingscope.operators.retrieval import PAIR
+from filingscope.operators.rows import for_each
 from filingscope.operators.scoring import overall_accuracy, score_labels, tallies
+from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import salted_join
 from filingscope.plans.replies import latest_of_every_case
-from filingscope.settings import DEFAULT_TOP_K, Chunking, Variable
-from filingscope.sources.corpus import land_downloads, place_of, read_corpus
+from filingscope.settings import DEFAULT_SPLITS, DEFAULT_TOP_K, Chunking, Variable
+from filingscope.sources.corpus import place_of
 from filingscope.sources.exports import write_results_csv
-from filingscope.sources.files import materialize, output_folder, report_folder, save, write_json
+from filingscope.sources.files import materialize, output_folder, report_folder, save, scratch_scope, write_json
 from filingscope.sources.label_csv import read_label_csv
 from filingscope.sources.schemas import CASE, RESULT_COLUMNS, RUN
-from filingscope.stores.model_output import SETTLED
+from filingscope.stores.extractions import CurrentExtractions
+from filingscope.stores.landed_corpus import LandedCorpus
+from filingscope.stores.model_output import FILING, SETTLED
+
+log = logging.getLogger(__name__)
 
 
 def finish_owed_calls(
@@ -81,16 +89,24 @@ def catalog_change_backfill(
     out_dir: str | None = None,
     revision: int | None = None,
     variables: Sequence[Variable] | None = None,
+    chunk_size: int = 500,
+    overlap: int = 50,
+    top_k: int = DEFAULT_TOP_K,
+    embedder: Embedder = HashingEmbedder(),
+    extractor: Extractor = PatternExtractor(),
 ) -> DataFrame:
     """Bring the stored extractions of all requested filings in line with the catalog, and tell what that changed.
 
-    No filing is embedded again, and the model is asked only where its input differs. ``revision`` numbers the change
+    No text is embedded again, and the model is asked only where its input differs. ``revision`` numbers the change
     and defaults to the next; repeating the last one changes nothing and gives its report again.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    job = ExtractionJob(inputs.directory, inputs.filings, folder, inputs.variables if variables is None else variables)
-    chosen, _ = job.ingest(inputs.requests)
-    return job.extractions.effects_of(job.revise(job.extract(chosen), revision)).select(
+    variables = inputs.variables if variables is None else variables
+    settings = {"chunking": Chunking(chunk_size, overlap), "top_k": top_k, "embedder": embedder, "extractor": extractor}
+    job = ExtractionJob(inputs.directory, inputs.filings, folder, variables, **settings)
+    with scratch_scope(spark):
+        revision = job.revise(job.extract(job.ingest(inputs.requests)[0]), revision)
+    return job.extractions.effects_of(revision).select(
         *PAIR,
         "action",
         F.when(F.col("action") != "added", format_values("replaced")).alias("previous_values"),
@@ -98,17 +114,68 @@ def catalog_change_backfill(
     )
 
 
-def land_and_extract(inputs: Inputs, downloads: str, folder: str, revision: int | None = None) -> DataFrame:
+def rerun_changed_setup(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    chunk_size: int = 500,
+    overlap: int = 50,
+    top_k: int = DEFAULT_TOP_K,
+    embedder: Embedder = HashingEmbedder(),
+    extractor: Extractor = PatternExtractor(),
+    filings: DataFrame | None = None,
+    variables: Sequence[Variable] | None = None,
+) -> DataFrame:
+    """Make the stored extractions equal a fresh run's, whatever has changed in corpus, catalog, settings or models.
+
+    Rows whose filing text and setup are as before are not looked at again, and those of filings or variables that are
+    no longer wanted are dropped. For the rest, a model gets only inputs that it has never had in this folder. Returns
+    the current rows with the number of this ``run``, the run that each reply was ``asked_in``, and the ``new_texts``
+    sent to the embedder. ``filings`` and ``variables`` replace the tables of the data folder.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    if filings is not None:
+        inputs.filings = filings
+    variables = inputs.variables if variables is None else variables
+    extraction = CachedExtraction(spark, folder, embedder, extractor, Chunking(chunk_size, overlap), top_k)
+    current = CurrentExtractions(spark, f"{folder}/current_extractions")
+    run, recipes = current.next_run(), [{"variable": one.name, "recipe": extraction.recipe(one)} for one in variables]
+    # The queries go first, so that a model that cannot be reached fails the run before the corpus is read.
+    extraction.vectors.query_vectors(variables)
+    with scratch_scope(spark):
+        editions = with_edition(inputs.chosen_filings).select(*FILING)
+        outdated = current.outdated(for_each(editions, recipes, "variable string, recipe string"))
+        to_redo = outdated.where(F.isnotnull("recipe"))
+        names = {row.variable for row in to_redo.select("variable").distinct().collect()}
+        affected = [variable for variable in variables if variable.name in names]
+        replies = extraction.extract(named_in(inputs.requested_corpus, to_redo), affected, run) if affected else None
+        current.replace(outdated, replies, run)
+    summary = {"run": run} | extraction.spent()
+    write_json(spark, f"{report_folder(folder, 'runs')}/summary.json", summary)
+    log.info("brought %s up to date: %s", folder, summary)
+    return current.read().select(
+        F.lit(run).alias("run"),
+        *PAIR,
+        format_values("values").alias("extracted_values"),
+        "asked_in",
+        F.lit(summary["texts_sent"]).cast("bigint").alias("new_texts"),
+    )
+
+
+def land_and_extract(inputs: Inputs, downloads: str, folder: str, revision: int | None = None, **settings) -> DataFrame:
     """Add new downloads to ``<folder>/corpus`` and run the whole job on it, reusing all that earlier runs stored.
 
     Returns each resolved request's stored extractions and their matches, with the revision that extracted them.
-    Requests for a year that has not landed are reported, and are tried again by the next run.
+    Requests for a year that has not landed are reported, and are tried again by the next run. The ``settings`` are
+    those of ``ExtractionJob``, such as its models.
     """
-    land_downloads(inputs.spark, downloads, f"{folder}/corpus")
-    corpus = read_corpus(f"{folder}/corpus", inputs.requests, file_format="parquet")
-    job = ExtractionJob(inputs.directory, corpus, folder, inputs.variables)
+    corpus = LandedCorpus(inputs.spark, f"{folder}/corpus")
+    corpus.land(downloads)
+    filings = corpus.requested(inputs.requests, settings.get("splits", DEFAULT_SPLITS))
+    job = ExtractionJob(inputs.directory, filings, folder, inputs.variables, **settings)
     outcome = job.run(inputs.requests, inputs.labels)
-    job.revise(outcome.extractions, revision)
+    with scratch_scope(inputs.spark):
+        job.revise(outcome.extractions, revision)
     stored = salted_join(outcome.extractions.select(*CASE, EDITION), job.extractions.read(), [EDITION, "variable"])
     return stored.join(outcome.results.groupBy(*CASE).agg(*tallies()), CASE, "left").select(
         *CASE,

@@ -32,12 +32,19 @@ class Chunking:
 class Pacing:
     """How a paid model is used: from ``max_tasks`` tasks at a time, with its output committed in parts.
 
-    A failure then costs only the part at hand: about ``filings_per_commit`` filings, or one in ``max_commits``.
+    A failure then costs only the part at hand: about ``filings_per_commit`` filings, or one in ``max_commits``. All
+    tasks together begin at most ``calls_per_second`` calls, and after a lull up to ``burst`` more.
     """
 
     max_tasks: int = 16
     filings_per_commit: int = 500
     max_commits: int = 64
+    calls_per_second: float | None = None
+    burst: int = 0
+
+    def __post_init__(self):
+        if self.max_tasks < 1 or self.burst < 0 or not (self.calls_per_second is None or self.calls_per_second > 0):
+            raise ValueError("a paced model needs a task, a rate above zero and a burst that is not negative")
 
     def commits(self, filings: int) -> int:
         return max(1, min(self.max_commits, math.ceil(filings / self.filings_per_commit)))

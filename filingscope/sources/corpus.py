@@ -1,25 +1,34 @@
 """The corpus as files in folders by year and split, of which a run opens only those it needs."""
 
-import logging
+import re
 import zlib
 from collections.abc import Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filingscope.operators.rows import settings_table
 from filingscope.settings import DEFAULT_SPLITS
-from filingscope.sources.files import glob, make_folder, materialize
+from filingscope.sources.files import file_sizes, glob, materialize
 from filingscope.sources.schemas import FILINGS, TEXT_COLUMNS
 
-log = logging.getLogger(__name__)
-
-Shelf = tuple[int, str]
+# The fields of a delivered line. The deliverer's own number for a filing, if any, is only carried along.
+RAW_FILING = (
+    "source_id bigint, filename string, cik string, "
+    + "".join(f"{column.replace('a', 'A')} string, " for column in TEXT_COLUMNS)
+    + "landed_at timestamp_ntz"
+)
 
 _JSON_OPTIONS = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
+_LINE_OPTIONS = _JSON_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "fault", "allowSingleQuotes": False}
+_DELIVERED = pa.schema(
+    {"file": pa.string(), "bytes": pa.int64(), "year": pa.int32(), "split": pa.string(), "first_id": pa.int64()}
+)
 _USUAL_SPLITS = ("train", "validation", "test")
 _YEAR_CODES, _SPLIT_CODES, _PLACES = 1 << 16, 1 << 11, 1 << 36
+# How Spark names the folder of an empty value.
+_EMPTY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _first_id(year: int, split: str) -> int:
@@ -30,56 +39,73 @@ def _first_id(year: int, split: str) -> int:
 
 
 def place_of(filing_id: Column | str) -> Column:
-    """A landed filing's position, from 0, among the downloads of its year and split."""
+    """A landed filing's position, from 0, among the delivered lines of its year and split."""
     return F.pmod(filing_id, F.lit(_PLACES))
 
 
-def _shelf(year: str, split: str) -> Shelf:
-    return int(year.removeprefix("year=")), unquote(split.removeprefix("split="))
-
+def delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``<year>/<split>.jsonl`` and ``<year>/<split>/*.json*`` of a folder that is not empty, without opening it.
 
-def _downloaded_files(spark: SparkSession, path: str) -> dict[str, Shelf]:
-    """The year and split of each ``<year>/<split>.jsonl`` and ``<year>/<split>/*.json*``, by its path in the folder."""
+    Gives the ``file``'s path in the folder, its ``bytes, year, split``, and the ``first_id`` of that year and split.
+    """
     if not glob(spark, path):
         raise FileNotFoundError(f"there is no folder {path}")
-    single = [file.split("/")[-2:] for file in glob(spark, f"{path}/*/*.jsonl")]
-    parted = [file.split("/")[-3:] for file in glob(spark, f"{path}/*/*/[^._]*.json*")]
-    return {"/".join(names): _shelf(names[0], names[1].removesuffix(".jsonl")) for names in single + parted}
+    files = []
+    for depth, pattern in ((2, "*/[^._]*.jsonl"), (3, "*/*/[^._]*.json*")):
+        for address, size in file_sizes(spark, f"{path}/{pattern}").items():
+            names = address.split("/")[-depth:]
+            year = int(names[0].removeprefix("year="))
+            split = unquote(names[1].removesuffix(".jsonl").removeprefix("split=")).replace(_EMPTY_FOLDER, "")
+            files.append(dict(zip(_DELIVERED.names, ("/".join(names), size, year, split, _first_id(year, split)))))
+    return spark.createDataFrame(pa.Table.from_pylist(files, _DELIVERED)).where(F.col("bytes") > 0)
+
+
+def _parsed_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Where each line that is not blank lies, with its ``filing``, or with its ``raw`` text if it is not one."""
+    lines = spark.read.text([re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]).where(r"value rlike '\\S'")
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("address"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        "value",
+    )
+    # Spark's reader ignores what follows a line's first value. It reaches this last field only if nothing does.
+    wrapped = F.concat(F.lit('{"filing":'), "value", F.lit(',"whole":true}'))
+    parsed = F.from_json(wrapped, f"filing struct<{RAW_FILING}>, whole boolean, fault string", _LINE_OPTIONS)
+    is_sound = F.col("whole") & F.isnull("fault") & F.isnotnull("filing") & F.is_valid_utf8("value")
+    outcome = {"filing": F.when(is_sound, F.col("filing")), "raw": F.when(is_sound, None).otherwise(F.col("value"))}
+    return placed.select("*", F.inline_outer(F.array(parsed))).withColumns(outcome).drop("value", "whole", "fault")
 
 
-def read_raw_corpus(spark: SparkSession, path: str, files: dict[str, Shelf] | None = None) -> DataFrame:
-    """Downloaded filings, one JSON object per line, ready to be landed. A split's files count in name order.
+def read_deliveries(path: str, files: DataFrame) -> DataFrame:
+    """One row per line of stored ``delivered_files`` that is not blank, with its ``file``, ``line``, year and split.
 
-    Each gets a ``filing_id`` made of its year, its split and its place there, since the first filing is the one used.
+    A line that is one JSON object of the declared types has the filing's columns; any other has its ``raw`` text. Each
+    line takes the next ``filing_id`` from ``first_id`` on, the files of a year and split counting in name order, since
+    the first filing is the one used. A large file is parsed by many tasks, and only their line counts are gathered.
     """
-    files = _downloaded_files(spark, path) if files is None else files
-    fields = ["filename", "cik", *[column.replace("a", "A") for column in TEXT_COLUMNS]]
-    reader = spark.read.schema(", ".join(f"{field} string" for field in fields)).options(**_JSON_OPTIONS)
-    lines = materialize(
-        reader.json([f"{path}/{name}" for name in files]).select(
-            *[F.col(field).alias(field.lower()) for field in fields],
-            F.col("_metadata.file_path").alias("address"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-        )
-    )
-    entries = [dict(file=name, year=shelf[0], split=shelf[1], base=_first_id(*shelf)) for name, shelf in files.items()]
-    shelves = settings_table(spark, entries, "file string, year int, split string, base bigint")
+    lines = materialize(_parsed_lines(files.sparkSession, [f"{path}/{row.file}" for row in files.collect()]))
     full_name = F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B")))
-    earlier = F.sum("lines").over(Window.partitionBy("base").orderBy("file", "block")) - F.col("lines")
+
+    def shift(*scope: str) -> Column:
+        earlier = F.sum("lines").over(Window.partitionBy(*scope).orderBy("file", "block")) - F.col("lines")
+        return earlier - F.col("first_serial")
+
     blocks = (
         lines.groupBy("address", "block")
-        .agg(F.count("*").alias("lines"), F.min("line").alias("first_line"))
+        .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
         .withColumn("file", F.explode(F.array(*[F.substring_index(full_name, "/", -depth) for depth in (2, 3)])))
-        .join(shelves, "file")
-        .select("address", "block", "year", "split", (F.col("base") + earlier - F.col("first_line")).alias("shift"))
+        .join(files, "file")
+        .withColumns({"to_id": F.col("first_id") + shift("first_id"), "to_line": 1 + shift("first_id", "file")})
     )
     return lines.join(materialize(blocks), ["address", "block"]).select(
-        (F.col("line") + F.col("shift")).alias("filing_id"),
-        *map(str.lower, fields),
+        (F.col("serial") + F.col("to_id")).alias("filing_id"),
+        *[F.col("filing")[name].alias(name.lower()) for name in lines.schema["filing"].dataType.names],
         "year",
         "split",
-        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("landed_at"),
+        "file",
+        (F.col("serial") + F.col("to_line")).alias("line"),
+        "raw",
     )
 
 
@@ -89,20 +115,6 @@ def land_corpus(filings: DataFrame, path: str, file_format: str = "json") -> Non
     balanced.write.partitionBy("year", "split").format(file_format).mode("append").save(path)
 
 
-def land_downloads(spark: SparkSession, downloads: str, path: str) -> list[Shelf]:
-    """Add to a Parquet corpus the downloaded years and splits that it lacks, and return those. Landed ones stay."""
-    files = _downloaded_files(spark, downloads)
-    landed = {_shelf(*folder.split("/")[-2:]) for folder in glob(spark, f"{path}/year=*/split=*")}
-    shelves = landed | set(files.values())
-    if len({_first_id(*shelf) for shelf in shelves}) < len(shelves):
-        raise ValueError("two splits would get the same filing ids; rename the new one")
-    make_folder(spark, path)
-    if new := {name: shelf for name, shelf in files.items() if shelf not in landed}:
-        land_corpus(read_raw_corpus(spark, downloads, new), path, "parquet")
-    log.info("landed %d years and splits; %d were there before", len(shelves - landed), len(landed))
-    return sorted(shelves - landed)
-
-
 def read_corpus(
     path: str, requests: DataFrame, splits: Sequence[str] = DEFAULT_SPLITS, file_format: str = "json"
 ) -> DataFrame:

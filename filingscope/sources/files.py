@@ -30,6 +30,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    system, location = _locate(spark, pattern)
+    return {status.getPath().toString(): status.getLen() for status in system.globStatus(location) or []}
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The path as the operating system knows it, or None if it lies in a store that only Spark can read."""
     system, location = _locate(spark, path)

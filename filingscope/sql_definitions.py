@@ -14,22 +14,25 @@ def has_definition(name: str) -> bool:
     return name in _FILES
 
 
+def _expanded(text: str) -> str:
+    return re.sub(r"@(\w+)\(([^()]*)\)", lambda call: f"({_text(call[1], call[2])})", text)
+
+
 def _text(name: str, arguments: str = "") -> str:
     text = _FILES[name].read_text(encoding="utf-8")
-    text = re.sub(r"<(\d)>", lambda slot: arguments.split(",")[int(slot[1]) - 1], text)
-    return re.sub(r"@(\w+)\(([^()]*)\)", lambda call: f"({_text(call[1], call[2])})", text)
+    return _expanded(re.sub(r"<(\d)>", lambda slot: arguments.split(",")[int(slot[1]) - 1], text))
 
 
-def _gather(name: str, texts: dict[str, str]) -> dict[str, str]:
-    if name not in texts:
-        text = _text(name)
-        for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", text, re.MULTILINE))):
-            _gather(used, texts)
-        texts[name] = text
+def _gather(name: str, text: str, texts: dict[str, str]) -> dict[str, str]:
+    for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", text, re.MULTILINE))):
+        if used not in texts:
+            _gather(used, _text(used), texts)
+    texts[name] = text
     return texts
 
 
-def definition_of(name: str) -> str:
-    """One self-contained statement that computes the named result."""
-    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in _gather(name, {}).items())
+def definition_of(name: str, text: str | None = None) -> str:
+    """One self-contained statement that computes the named result, from its file or from a ``text`` like one."""
+    texts = _gather(name, _text(name) if text is None else _expanded(text), {})
+    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{select})" for table, select in texts.items())
     return f"WITH {tables}\nSELECT * FROM {name}"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.operators.resolve import EDITION
+from filingscope.operators.retrieval import PAIR
 from filingscope.sources.files import materialize
 from filingscope.stores.batches import UpsertTable
 from filingscope.stores.model_output import SETTLED
@@ -52,3 +53,36 @@ class ExtractionTable:
                 "replaced": F.when(is_older, F.col("values")).otherwise(F.col("replaced")),
             }
         )
+
+
+class CurrentExtractions:
+    """Exactly the extractions that the last run wanted, each with the ``edition`` and ``recipe`` that it came from.
+
+    A run writes only the rows that it adds, replaces or drops, and all of them in one commit.
+    """
+
+    _SCHEMA = (
+        f"filing_id bigint, variable string, {EDITION} bigint, recipe string, call string, asked_in int, "
+        "status string, values array<string>, quote string"
+    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = UpsertTable(spark, path, self._SCHEMA, PAIR)
+
+    def next_run(self) -> int:
+        return self._table.last_batch() + 1
+
+    def outdated(self, wanted: DataFrame) -> DataFrame:
+        """The wanted ``filing_id, variable, edition, recipe`` that have no settled row, and the unwanted stored rows.
+
+        The latter come without a recipe.
+        """
+        origin = F.struct(EDITION, "recipe")
+        held = self.read().select(*PAIR, F.when(F.col("status").isin(*SETTLED), origin).alias("held"))
+        return materialize(wanted.join(held, PAIR, "full").where(~origin.eqNullSafe(F.col("held"))).drop("held"))
+
+    def replace(self, outdated: DataFrame, replies: DataFrame | None, run: int) -> None:
+        self._table.write(outdated if replies is None else outdated.join(replies, PAIR, "left"), run)
+
+    def read(self) -> DataFrame:
+        return self._table.read().where(F.isnotnull("recipe")).drop("batch")

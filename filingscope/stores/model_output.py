@@ -4,7 +4,7 @@ Work is stored under the filing's ``edition``, a hash of its id and text, so it
 to bear the same id. A call is repeated only if its part of the work was never committed, or if its reply was useless.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,38 +13,28 @@ from filingscope.functions.columns import literal
 from filingscope.functions.replies import PARSED
 from filingscope.models.embedders import Embedder, HashingEmbedder
 from filingscope.models.extractors import Extractor
+from filingscope.models.pacing import is_free
 from filingscope.operators.chunking import with_chunks, with_vectors
 from filingscope.operators.extraction import SHOWN, call_key, make_calls
 from filingscope.operators.resolve import EDITION, with_edition
-from filingscope.operators.retrieval import PAIR, embed_queries
+from filingscope.operators.retrieval import PAIR, embed_queries, rank_indexed
 from filingscope.operators.rows import for_each
 from filingscope.operators.sieve import named_in
 from filingscope.settings import Chunking, Variable, fingerprint
-from filingscope.sources.files import glob, materialize, read_json, save, scratch_folder, write_json
+from filingscope.sources.files import materialize, scratch_scope
 from filingscope.sources.schemas import INDEXED_FILINGS
 from filingscope.stores.batches import BatchTable, UpsertTable
+from filingscope.stores.caches import Step, VectorCache, call_and_commit
 
 FILING = ["filing_id", EDITION]
 SETTLED = ("ok", "not_asked")
 
-Step = Callable[[DataFrame], DataFrame]
-
-
-def _call_and_commit(table: BatchTable, model: Embedder | Extractor, filings: DataFrame, work: DataFrame, call: Step):
-    """Store ``call(work)``: at once for a free model, in parts by a hash of the filing for a paced one."""
-    pacing = getattr(model, "pacing", None)
-    if pacing is None:
-        table.write(call(work))
-        return
-    parts = pacing.commits(filings.count())
-    parted = work.withColumn("part", F.pmod(F.xxhash64("filing_id"), F.lit(parts)))
-    staged = save(parted, f"{scratch_folder(table.spark)}/work", "part")
-    for part in range(parts):
-        table.write(call(staged.where(F.col("part") == part).coalesce(pacing.max_tasks)))
-
 
 class ChunkIndex:
-    """The chunks and vectors of filings, one row per edition, kept apart for each chunking and embedder."""
+    """The chunks and vectors of filings, one row per edition, kept apart for each chunking and embedder.
+
+    An embedder that is not free is called through a ``VectorCache``, which all chunkings share.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, chunking: Chunking = Chunking(), embedder: Embedder = HashingEmbedder()
@@ -52,12 +42,20 @@ class ChunkIndex:
         self.spark = spark
         self.chunking = chunking
         self.embedder = embedder
-        self._folder = f"{path}/{fingerprint(chunking, embedder.name)}"
-        self._table = BatchTable(spark, f"{self._folder}/editions", f"{INDEXED_FILINGS}, {EDITION} bigint")
+        self.cache = VectorCache(spark, path, embedder)
+        self._table = BatchTable(spark, f"{path}/{self._recipe()}/editions", f"{INDEXED_FILINGS}, {EDITION} bigint")
+
+    def _recipe(self) -> str:
+        return fingerprint(self.chunking, self.embedder.name)
+
+    def _completed(self, chunked: DataFrame) -> DataFrame:
+        if is_free(self.embedder):
+            return with_vectors(chunked, self.embedder)
+        return self.cache.with_vectors(materialize(chunked))
 
     def _embed(self, filings: DataFrame) -> None:
-        chunked = with_chunks(filings, self.chunking, FILING)
-        _call_and_commit(self._table, self.embedder, filings, chunked, lambda rows: with_vectors(rows, self.embedder))
+        with scratch_scope(self.spark):
+            self._table.write(self._completed(with_chunks(filings, self.chunking, FILING)))
 
     def add(self, filings: DataFrame) -> DataFrame:
         """Chunk, embed and store those of the distinct filings that are not stored yet. Returns the rows of all."""
@@ -75,24 +73,45 @@ class ChunkIndex:
         return self._table.read().drop("batch")
 
     def query_vectors(self, variables: Sequence[Variable]) -> list[list[float]]:
-        """Each variable's query vector, from the store if this list of queries was ever embedded."""
-        path = f"{self._folder}/queries/{fingerprint(*[variable.search_text for variable in variables])}.json"
-        if not glob(self.spark, path):
-            write_json(self.spark, path, embed_queries(variables, self.embedder))
-        return read_json(self.spark, path)
+        if is_free(self.embedder):
+            return embed_queries(variables, self.embedder)
+        return self.cache.query_vectors(variables)
+
+    def rank(self, indexed: DataFrame, variables: Sequence[Variable]) -> DataFrame:
+        """The rankings of some of this index's rows."""
+        return rank_indexed(indexed, variables, self.query_vectors(variables))
+
+
+class PoolIndex(ChunkIndex):
+    """Stores chunks without vectors. A chunk is embedded when it first enters a pool, which most never do."""
+
+    def _recipe(self) -> str:
+        return fingerprint(self.chunking)
+
+    def _completed(self, chunked: DataFrame) -> DataFrame:
+        return chunked
+
+    def rank(self, indexed: DataFrame, variables: Sequence[Variable]) -> DataFrame:
+        return self.cache.rank(indexed, variables)
+
+
+def retrieval_index(spark: SparkSession, path: str, chunking: Chunking, embedder: Embedder) -> ChunkIndex:
+    """The index by which this embedder retrieves at the least cost. Both kinds give the same hits."""
+    return (ChunkIndex if is_free(embedder) else PoolIndex)(spark, path, chunking, embedder)
 
 
 class ReplyStore:
     """An extractor's replies, raw and parsed, each with the model's name and the chunks that it was shown.
 
     A reply is stored under its ``recipe``: a fingerprint of the variable, the extractor and ``retrieval``, which
-    stands for whatever else shaped the context. Under a new recipe the context is retrieved again, and the model is
-    asked only if the ``call`` differs from every one it has answered. Failed and unparsable replies are kept for
-    inspection, and stay owed.
+    stands for the settings that shaped the context. It is also stored under its filing's ``state``: the edition, with
+    a digest of any other data that the context depends on. Under a new recipe or state the context is retrieved again,
+    and the model is asked only if the ``call`` differs from every one it has answered. Failed and unparsable replies
+    are kept for inspection, and stay owed.
     """
 
     _SCHEMA = (
-        f"filing_id bigint, {EDITION} bigint, recipe string, variable string, call string, model string, "
+        f"filing_id bigint, {EDITION} bigint, state bigint, recipe string, variable string, call string, model string, "
         f"pool_size int, unusable int, hits int, shown {SHOWN}, body string, error_code string, {PARSED}"
     )
 
@@ -101,7 +120,7 @@ class ReplyStore:
     ):
         self._extractor = extractor
         self._recipes = {variable.name: fingerprint(variable, extractor.name, retrieval) for variable in variables}
-        self._table = UpsertTable(spark, path, self._SCHEMA, [EDITION, "recipe"])
+        self._table = UpsertTable(spark, path, self._SCHEMA, ["state", "recipe"])
 
     def _owed(self, filings: DataFrame, only: DataFrame | None) -> DataFrame:
         """The editions and variables without a settled reply, with the sound ``earlier`` ones under other recipes."""
@@ -110,7 +129,7 @@ class ReplyStore:
         wanted = wanted if only is None else wanted.join(only, PAIR, "left_semi")
         settled, case = self._table.history().where(F.col("status").isin(*SETTLED)), [EDITION, "variable"]
         earlier = settled.groupBy(*case).agg(F.collect_set(F.struct("call", "body")).alias("earlier"))
-        return wanted.join(settled, [EDITION, "recipe"], "left_anti").select(*case).join(earlier, case, "left")
+        return wanted.join(settled, ["state", "recipe"], "left_anti").select(*case, "state").join(earlier, case, "left")
 
     def _ask(self, calls: DataFrame) -> DataFrame:
         labels = {
@@ -121,23 +140,33 @@ class ReplyStore:
         known = F.get(F.filter("earlier", lambda reply: reply["call"] == F.col("call")), 0)["body"]
         return make_calls(calls.withColumns(labels), self._extractor, known if "earlier" in calls.columns else None)
 
-    def answer(self, filings: DataFrame, plan: Step, only: DataFrame | None = None) -> DataFrame:
+    def answer(
+        self, filings: DataFrame, plan: Step, only: DataFrame | None = None, digests: DataFrame | None = None
+    ) -> DataFrame:
         """Make and store the calls that the filings still lack, or ``only`` those of some ``filing_id, variable``.
 
-        ``plan`` turns filings into ``planned_calls`` that keep their edition. Returns all replies about the filings.
+        ``plan`` turns filings into ``planned_calls`` that keep their edition. If it reads other data about them,
+        ``digests`` must give a ``digest`` of that by ``filing_id``. Returns the replies for the filings as they are now.
         """
         filings = with_edition(filings)
-        if not self._table.last_batch() and only is None:
-            _call_and_commit(self._table, self._extractor, filings, plan(filings), self._ask)
-            return self.read()
-        editions = materialize(filings.select(*FILING))
-        owed = materialize(self._owed(editions, only))
-        if not owed.isEmpty():
-            still_open = named_in(filings, owed, EDITION)
-            calls = plan(still_open).join(owed, [EDITION, "variable"])
-            _call_and_commit(self._table, self._extractor, still_open, calls, self._ask)
-        return named_in(self.read(), editions, EDITION)
+        if not self._table.last_batch() and only is None and digests is None:
+            calls = plan(filings).withColumn("state", F.col(EDITION))
+            call_and_commit(self._table, self._extractor, filings, calls, self._ask)
+            return self.read().drop("state")
+        if digests is None:
+            states = filings.select(*FILING, F.col(EDITION).alias("state"))
+        else:
+            digested = filings.select(*FILING).join(digests, "filing_id", "left")
+            states = digested.select(*FILING, F.xxhash64(EDITION, "digest").alias("state"))
+        states = materialize(states)
+        with scratch_scope(self._table.spark):
+            owed = materialize(self._owed(states, only))
+            if not owed.isEmpty():
+                still_open = named_in(filings, owed, EDITION)
+                calls = plan(still_open).join(owed, [EDITION, "variable"])
+                call_and_commit(self._table, self._extractor, still_open, calls, self._ask)
+        return named_in(self.read(), states, "state").drop("state")
 
     def read(self) -> DataFrame:
-        """The latest reply under each current recipe. The ``status`` is ``not_asked`` where there was no context."""
+        """The latest reply under each state and current recipe. Its ``status`` is ``not_asked`` without a context."""
         return self._table.read().where(F.col("recipe").isin(list(self._recipes.values()))).drop("recipe", "batch")

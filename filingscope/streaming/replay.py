@@ -1,14 +1,14 @@
 """Backfilling a streaming job from stored tables."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filingscope.actions import side_by_side
-from filingscope.sources.files import glob, make_folder, move, scratch_folder
+from filingscope.sources.files import glob, make_folder, move, scratch_folder, scratch_scope
 from filingscope.streaming.sinks import PARTITIONS_SETTING, start
 
 # The parts that land before each start of the job.
@@ -23,34 +23,67 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, partitions: int | No
     start(spark, writer.trigger(availableNow=True), partitions).awaitTermination()
 
 
-def _stage(table: DataFrame) -> tuple[str, int]:
+def _stage(table: DataFrame, part: Column) -> tuple[str, int]:
     """Write the table in parts. Returns the folder, and the most files that a part has."""
     spark, folder = table.sparkSession, scratch_folder(table.sparkSession)
-    part = F.pmod(F.xxhash64(table.columns[0]), F.lit(_PARTS))
     table.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/staged")
     make_folder(spark, f"{folder}/landed")
     return folder, max(1, *(len(glob(spark, f"{folder}/staged/part={number}/*.parquet")) for number in range(_PARTS)))
 
 
+def _stream_of(table: DataFrame, folder: str, files: int) -> DataFrame:
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": min(files, MAX_FILES_PER_BATCH)}
+    return table.sparkSession.readStream.schema(table.schema).options(**options).parquet(f"{folder}/landed")
+
+
+def _land(spark: SparkSession, staged: list[tuple[str, int]], *numbers: int) -> None:
+    for folder, _ in staged:
+        for number in numbers:
+            for part in glob(spark, f"{folder}/staged/part={number}"):
+                move(spark, part, f"{folder}/landed/{number}")
+
+
 def replay(job: Callable[..., DataStreamWriter], *tables: DataFrame) -> None:
     """Feed whole tables to ``job(*streams)`` as files that land in parts, with a stop and a restart in between.
 
     Rows are dealt to the parts by a hash of the first column, so they arrive in no order of time.
     """
     spark = tables[0].sparkSession
-    staged = side_by_side(spark, *[partial(_stage, table) for table in tables])
-    # Every state partition costs a commit per batch, which a backfill of few files should not pay hundreds of times.
-    useful = max(spark.sparkContext.defaultParallelism, sum(files for _, files in staged))
-    partitions = min(useful, int(spark.conf.get(PARTITIONS_SETTING)))
-    streams = [
-        spark.readStream.schema(table.schema)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=min(files, MAX_FILES_PER_BATCH))
-        .parquet(f"{folder}/landed")
-        for table, (folder, files) in zip(tables, staged)
-    ]
-    for delivery in DELIVERIES:
-        for folder, _ in staged:
-            for number in delivery:
-                for part in glob(spark, f"{folder}/staged/part={number}"):
-                    move(spark, part, f"{folder}/landed/{number}")
-        catch_up(spark, job(*streams), partitions)
+    with scratch_scope(spark):
+        stagings = [partial(_stage, table, F.pmod(F.xxhash64(table.columns[0]), F.lit(_PARTS))) for table in tables]
+        staged = side_by_side(spark, *stagings)
+        # Every state partition costs a commit per batch, which a backfill of few files should not pay so often.
+        useful = max(spark.sparkContext.defaultParallelism, sum(files for _, files in staged))
+        partitions = min(useful, int(spark.conf.get(PARTITIONS_SETTING)))
+        streams = [_stream_of(table, *place) for table, place in zip(tables, staged)]
+        for delivery in DELIVERIES:
+            _land(spark, staged, *delivery)
+            catch_up(spark, job(*streams), partitions)
+
+
+def _seconds(time_column: str) -> Column:
+    return (F.col(time_column) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint").alias("seconds")
+
+
+def replay_in_time(job: Callable[..., DataStreamWriter], **by_time_column: DataFrame) -> None:
+    """Like ``replay``, but the tables advance together, one span of time after the other, while the job is running."""
+    spark = next(iter(by_time_column.values())).sparkSession
+    times = reduce(DataFrame.union, (table.select(_seconds(name)) for name, table in by_time_column.items()))
+    cuts = times.approxQuantile("seconds", [number / _PARTS for number in range(1, _PARTS)], 0.01)
+
+    def span(time_column: str) -> Column:
+        return sum((F.when(_seconds(time_column) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+
+    with scratch_scope(spark):
+        staged = side_by_side(spark, *[partial(_stage, table, span(name)) for name, table in by_time_column.items()])
+        streams = [_stream_of(table, *place) for table, place in zip(by_time_column.values(), staged)]
+        for first, *later in DELIVERIES:
+            _land(spark, staged, first)
+            query = start(spark, job(*streams).trigger(processingTime="500 milliseconds"))
+            try:
+                query.processAllAvailable()
+                for number in later:
+                    _land(spark, staged, number)
+                    query.processAllAvailable()
+            finally:
+                query.stop()

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filingscope.actions import side_by_side
+from filingscope.cached_extraction import CachedExtraction
 from filingscope.functions.values import format_values
 from filingscope.inputs import Inputs
-from filingscope.operators.extraction import offline_values
+from filingscope.models.embedders import Embedder, HashingEmbedder
+from filingscope.models.extractors import Extractor, PatternExtractor
+from filingscope.models.pacing import is_free
+from filingscope.operators.extraction import make_calls, planned_calls
 from filingscope.operators.replies import with_parsed
 from filingscope.operators.resolve import (
     FilingLookup,
@@ -21,11 +25,11 @@ from filingscope.operators.resolve import (
     unresolved_runs,
     with_ciks,
 )
-from filingscope.operators.retrieval import PAIR, rank_filings
+from filingscope.operators.retrieval import PAIR, rank_filings, top_hits
 from filingscope.operators.rows import first_per_key
 from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import salted_join
-from filingscope.settings import Variable
+from filingscope.settings import DEFAULT_TOP_K, Chunking, Variable
 from filingscope.sources.files import fill_cores, materialize, output_folder, outside_all_scopes, report_folder
 from filingscope.sources.schemas import CASE, RUN
 from filingscope.stores.batches import CompactingTable, UpsertTable
@@ -35,18 +39,35 @@ from filingscope.streaming.sinks import append_to, for_each_batch, upsert_into
 
 
 class RequestDesk:
-    """Extracts each company and year on its first request, and from then on only counts the requests for it."""
+    """Extracts each company and year on its first request, and from then on only counts the requests for it.
+
+    Models that are not free are called through a ``CachedExtraction``. A failed call leaves its values empty.
+    """
 
     _DEMAND = "company string, year int, requests bigint, first_requested_at timestamp_ntz"
     _QUARANTINE = "company string, year int, reason string"
     _EXTRACTIONS = "company string, year int, variable string, filing_id bigint, extracted_values string"
 
-    def __init__(self, directory: DataFrame, filings: DataFrame, variables: Sequence[Variable], folder: str):
+    def __init__(
+        self,
+        directory: DataFrame,
+        filings: DataFrame,
+        variables: Sequence[Variable],
+        folder: str,
+        *,
+        chunking: Chunking = Chunking(),
+        top_k: int = DEFAULT_TOP_K,
+        embedder: Embedder = HashingEmbedder(),
+        extractor: Extractor = PatternExtractor(),
+    ):
         self.spark = filings.sparkSession
         self.directory = directory
         self.filings = filings
         self.variables = variables
         self.folder = folder
+        self.embedder = embedder
+        self.extractor = extractor
+        self._cached = CachedExtraction(self.spark, folder, embedder, extractor, chunking, top_k)
         self._demand = UpsertTable(self.spark, f"{folder}/demand", self._DEMAND, RUN)
         self._quarantine = UpsertTable(self.spark, f"{folder}/quarantine", self._QUARANTINE, RUN)
         self._extractions = CompactingTable(self.spark, f"{folder}/extractions", self._EXTRACTIONS)
@@ -75,8 +96,12 @@ class RequestDesk:
 
     def _extract(self, runs: DataFrame) -> DataFrame:
         filings = named_in(fill_cores(in_years_of(self.filings, runs), "filing_id"), runs)
-        rankings = rank_filings(filings, self.variables)
-        values = rankings.select(*PAIR, format_values(offline_values()).alias("extracted_values"))
+        if is_free(self.embedder) and is_free(self.extractor):
+            rankings = rank_filings(filings, self.variables, self._cached.chunking, self.embedder)
+            replies = make_calls(planned_calls(rankings, top_hits(self._cached.top_k)), self.extractor)
+        else:
+            replies = self._cached.extract(filings, self.variables)
+        values = replies.select(*PAIR, format_values("values").alias("extracted_values"))
         return salted_join(runs, values, ["filing_id"])
 
     def read(self) -> DataFrame:
@@ -88,10 +113,10 @@ class RequestDesk:
         return self._quarantine.read().join(self._extractions.read(), RUN, "left_anti").drop("batch")
 
 
-def stream_extract_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """What a ``RequestDesk`` has extracted after all requests have streamed through it."""
+def stream_extract_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings) -> DataFrame:
+    """What a ``RequestDesk`` with the given settings has extracted after all requests have streamed through it."""
     inputs, folder = Inputs(spark, data_dir), report_folder(output_folder(spark, out_dir), "request_desk")
-    desk = RequestDesk(inputs.directory, inputs.filings, inputs.variables, folder)
+    desk = RequestDesk(inputs.directory, inputs.filings, inputs.variables, folder, **settings)
     replay(desk.writer, inputs.requests)
     return desk.read()
 

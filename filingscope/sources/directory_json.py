@@ -1,11 +1,14 @@
 """Ticker directories as they are published: one JSON object whose values are the entries."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingscope.functions.columns import or_zero
 from filingscope.functions.identifiers import padded_cik
 from filingscope.functions.strict_json import decoder, storable, string_or_none
+from filingscope.sources.files import materialize, scratch_scope
+from filingscope.sources.pieces import join_pieces, read_pieces, with_earlier
 
 ENTRY_SCHEMA = "is_object boolean, cik_str string, ticker string, title string"
 _ENTRY_ARROW = pa.struct({"is_object": pa.bool_(), "cik_str": pa.string(), "ticker": pa.string(), "title": pa.string()})
@@ -57,8 +60,36 @@ def valid_entries(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnull("reason")).drop("reason", "raw")
 
 
+def _members(spark: SparkSession, path: str) -> DataFrame:
+    """Each member of a file's JSON object as an object of its own, with whether it ``opens`` or ``closes`` the whole.
+
+    The file is cut at every comma. Those outside strings and nested values separate the members.
+    """
+
+    def count(text: Column, pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern))
+
+    unescaped = F.regexp_replace("text", r"(?s)\\.", "")
+    pieces = with_earlier(read_pieces(spark, path, ","), "quotes", F.sum, count(unescaped, '"'))
+    in_string = or_zero("quotes") % 2 == 1
+    structure = F.regexp_replace(F.concat_ws("", F.when(in_string, '"'), unescaped), '"[^"]*+"?', "")
+    deepening, depth = count(structure, r"[{\[]") - count(structure, r"[}\]]"), or_zero("depth")
+    edges = F.bool_or(depth == 0).alias("opens"), F.bool_or(depth + deepening == 0).alias("closes")
+    members = join_pieces(with_earlier(pieces, "depth", F.sum, deepening), ~in_string & (depth <= 1), ",", *edges)
+    body = F.concat_ws("", F.when(~F.col("opens"), "{"), "text", F.when(~F.col("closes"), "}"))
+    return members.select("position", "opens", "closes", body.alias("body"))
+
+
 def read_directory_json(spark: SparkSession, path: str) -> DataFrame:
-    """The valid entries of one directory file, as a ticker directory table."""
-    body = spark.read.text(path, wholetext=True).select(F.col("value").alias("body"))
-    entries = valid_entries(check_downloads(body))
-    return entries.select(F.col("entry_pos").cast("bigint"), F.col("cik").alias("cik_str"), "ticker", "title")
+    """The valid entries of one directory file, as a ticker directory table. No task holds more than a block of it.
+
+    A file that is not one whole JSON object is an error.
+    """
+    with scratch_scope(spark) as outside:
+        checked = outside(materialize, check_downloads(_members(spark, path)).drop("entry_pos"))
+    opens, closes, reason = F.col("opens"), F.col("closes"), F.col("reason")
+    is_broken = (reason == "not_one_json_object") | ((reason == "no_entries") & ~(opens & closes))
+    if tuple(checked.agg(F.count_if(opens), F.count_if(closes), F.count_if(is_broken)).first()) != (1, 1, 0):
+        raise ValueError(f"{path} does not hold one whole JSON object")
+    entries = valid_entries(checked)
+    return entries.select(F.col("position").alias("entry_pos"), F.col("cik").alias("cik_str"), "ticker", "title")

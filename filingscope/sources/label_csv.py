@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingscope.functions.columns import or_zero
+from filingscope.operators.rows import first_per_key
+from filingscope.sources.files import materialize, scratch_scope
+from filingscope.sources.pieces import PLACE, join_pieces, read_pieces, with_earlier
 from filingscope.sources.schemas import LABELS
 
 HEADER = "company,year,variable,value"
@@ -10,13 +14,38 @@ HEADER = "company,year,variable,value"
 _FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 _FOUR_FIELDS = rf"\A{_FIELD},{_FIELD},{_FIELD},{_FIELD}\z"
 _HEADER_LINE = rf"\A\x{{FEFF}}?{HEADER}(?:\r?\n|\z)"
+# A quote opens a field only as its first character.
+_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+
+def _csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files as pieces. A line break inside quotes ends none.
+
+    A line either keeps the state of being inside quotes, or flips it, or ends in the same state however it began. So
+    the state before a line follows from the last line of that third kind and the flips since.
+    """
+    lines = read_pieces(spark, path, "\n")
+    opens, stays_open = F.col("text").rlike(_ENDS_IN_QUOTES), F.concat(F.lit('"'), "text").rlike(_ENDS_IN_QUOTES)
+    if lines.where(opens).isEmpty():
+        return lines
+    lines, flips = with_earlier(lines, "flips", F.sum, (opens & ~stays_open).cast("int")), or_zero("flips")
+    settles = F.when(opens == stays_open, F.struct(*PLACE, (flips + opens.cast("int")).alias("parity")))
+    return join_pieces(with_earlier(lines, "settled", F.max, settles), (flips + or_zero("settled.parity")) % 2 == 0, "\n")
 
 
 def read_label_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Labels from trusted files, values kept as text. A missing file, wrong header or malformed line is an error."""
-    return spark.read.csv(
-        path, schema=LABELS, header=True, enforceSchema=False, escape='"', multiLine=True, mode="FAILFAST"
-    )
+    """Labels from trusted files, values kept as text. A missing file, wrong header or malformed line is an error.
+
+    Lines end with LF or CRLF. A large file is read by many tasks, also if its values hold quoted line breaks.
+    """
+    with scratch_scope(spark) as outside:
+        records = _csv_records(spark, path).withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+        records = records.where(F.trim("text") != "")
+        headers = materialize(first_per_key(records, ["file"], *PLACE))
+        if wrong := headers.where(F.lower(F.replace("text", F.lit('"'))) != HEADER).select("file").first():
+            raise ValueError(f"{wrong.file} does not begin with the header {HEADER}")
+        label = F.from_csv("text", LABELS, {"escape": '"', "mode": "FAILFAST"}).alias("label")
+        return outside(materialize, records.join(headers, "serial", "left_anti").select(label).select("label.*"))
 
 
 def _field(position: int) -> Column:

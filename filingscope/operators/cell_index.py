@@ -20,13 +20,14 @@ from filingscope.operators.moments import sample_rows, sum_over_batches
 from filingscope.operators.rows import top_per_key
 from filingscope.operators.search import PAIRS, best_pairs, ranked_pairs, search_cells
 from filingscope.operators.skew import salted_join
-from filingscope.sources.files import materialize, read_json, save, write_json
+from filingscope.sources.files import glob, materialize, read_json, report_folder, save, write_json
 
 CELL_ROWS = 16
 MAX_BRANCHING = 256
 SAMPLE_PER_CHILD = 32
 CALIBRATION_QUERIES = 256
 CALIBRATION_HITS = 32
+DEFAULT_RECALL = 0.94
 
 
 def search_points(
@@ -88,7 +89,7 @@ class CellIndex:
 
     def __init__(self, spark: SparkSession, path: str):
         about = read_json(spark, f"{path}/index.json")
-        self.cells = about["cells"]
+        self.spark, self.path, self.cells = spark, path, about["cells"]
         self.levels = [spark.read.parquet(f"{path}/level-{level}") for level in range(about["levels"])]
         self.vectors, self.ids = spark.read.parquet(f"{path}/vectors"), spark.read.parquet(f"{path}/ids")
 
@@ -132,6 +133,17 @@ class CellIndex:
             cells = [passed[cell].cell for cell in cells]
         return int(np.quantile(needed, recall, method="higher"))
 
+    def calibrate(self, queries: DataFrame, k: int, recall: float = DEFAULT_RECALL) -> int:
+        """Store ``beam_for`` these queries with the index. Later searches use it, and make no exact search."""
+        beam = self.beam_for(queries, k, recall)
+        if not queries.isEmpty():
+            write_json(self.spark, f"{report_folder(self.path, f'beams/{k}-{recall}')}.json", beam)
+        return beam
+
+    def _stored_beam(self, k: int, recall: float) -> int | None:
+        calibrations = glob(self.spark, f"{self.path}/beams/{k}-{recall}/*.json")
+        return read_json(self.spark, calibrations[-1]) if calibrations else None
+
     def _descend(self, queries: DataFrame, beam: int) -> list[DataFrame]:
         """The queries' probes of each level of centres, and last those of the vectors."""
         probes = [_at_root(queries)]
@@ -157,13 +169,14 @@ class CellIndex:
         allowed = found.join(barred, "query_id").where(F.isnull("barred") | ~F.col("owner").eqNullSafe(F.col("barred")))
         return ranked_pairs(allowed, k).select("query_id", "rank", "id", "score")
 
-    def search(self, queries: DataFrame, k: int, recall: float = 0.94) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, recall: float = DEFAULT_RECALL) -> DataFrame:
         """``query_id, rank, id, score``: ``k`` hits with their true cosine for each of stored ``search_points``.
 
         About the share ``recall`` of the hits are among their query's true ``k`` best. Queries that come up short are
-        searched again with a wider beam, so they get fewer than ``k`` only if there are no more.
+        searched again with a wider beam, so they get fewer than ``k`` only if there are no more. Only the first
+        search for a ``k`` and ``recall`` has to ``calibrate``; call that again if the kind of queries changes.
         """
-        beam, settled = self.beam_for(queries, k, recall), []
+        beam, settled = self._stored_beam(k, recall) or self.calibrate(queries, k, recall), []
         while True:
             hits = self._with_copies(search_cells(self._descend(queries, beam)[-1], self.vectors, k), queries, k)
             if beam >= self.cells:

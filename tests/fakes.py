@@ -3,6 +3,7 @@
 import json
 import re
 import sys
+import time
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,9 +14,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class ServiceError(Exception):
-    def __init__(self, status_code: int):
+    def __init__(self, status_code: int, headers: dict | None = None):
         super().__init__(status_code)
-        self.status_code = status_code
+        self.status_code, self.response = status_code, SimpleNamespace(headers=headers)
 
 
 class FakeService:
@@ -33,6 +34,9 @@ class FakeService:
     def calls(self, kind: str) -> list[dict]:
         return [json.loads(path.read_text()) for path in self.folder.glob(f"{kind}-*")]
 
+    def texts_sent(self) -> list[str]:
+        return sorted(text for call in self.calls("embed") for text in call["input"])
+
     def _note(self, kind: str, arguments: dict, text: str) -> None:
         (self.folder / f"{kind}-{uuid.uuid4()}").write_text(json.dumps(arguments))
         if self.refuses and self.refuses in text:
@@ -49,3 +53,31 @@ class FakeService:
         body = json.dumps({"values": re.findall(r"\$([0-9,]+)", prompt)})
         content = body[:-1] if self.garbles and self.garbles in prompt else body
         return SimpleNamespace(choices=[SimpleNamespace(message=SimpleNamespace(content=content))])
+
+
+class MeteredService(FakeService):
+    """Also notes when each call arrives, and turns away every fourth call of a client with a wait that it names."""
+
+    WAIT_SECONDS = 0.2
+    _arrived = 0
+
+    def arrivals(self) -> list[float]:
+        return sorted(self.calls("arrival"))
+
+    def _note(self, kind: str, arguments: dict, text: str) -> None:
+        super()._note("arrival", time.time(), "")
+        self._arrived += 1
+        if self._arrived % 4 == 0:
+            raise ServiceError(429, {"Retry-After": str(self.WAIT_SECONDS)})
+        super()._note(kind, arguments, text)
+
+
+class NotedEmbedder:
+    """Any embedder as one that is not free, with its calls noted like those of a ``FakeService``."""
+
+    def __init__(self, embedder, folder: Path):
+        self.name, self._embedder, self.service = embedder.name, embedder, FakeService(folder)
+
+    def open(self):
+        embed, note = self._embedder.open(), self.service.connect().embeddings.create
+        return lambda texts: note(input=texts) and embed(texts)

@@ -45,6 +45,7 @@ def _land(options: argparse.Namespace) -> None:
 
 def _extract(options: argparse.Namespace) -> None:
     settings = {"chunking": Chunking(options.chunk_size, options.overlap), "top_k": options.top_k}
+    settings |= {"splits": options.splits, "buckets": options.buckets}
     spark, variables = _session(), STANDARD_VARIABLES
     if options.catalog:
         variables = load_catalog(spark.read.json(options.catalog, CATALOG, multiLine=True, mode="FAILFAST"))
@@ -55,7 +56,7 @@ def _extract(options: argparse.Namespace) -> None:
     requests = settings_table(spark, runs, "company string, year int")
     directory = read_directory_json(spark, options.directory)
     filings = LandedCorpus(spark, options.corpus).requested(requests, options.splits)
-    job = ExtractionJob(directory, filings, options.out, variables, splits=options.splits, **settings)
+    job = ExtractionJob(directory, filings, options.out, variables, **settings)
     outcome = job.run(requests, options.labels, options.strict)
     report = job.report(outcome)
     for row in report_pages(outcome.results).toLocalIterator():
@@ -101,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--chunk-size", type=int, default=Chunking.size)
     extract.add_argument("--overlap", type=int, default=Chunking.overlap)
     extract.add_argument("--top-k", type=int, default=DEFAULT_TOP_K)
+    extract.add_argument("--buckets", type=int, help="lay out a new cache and index in so many buckets by filing")
     extract.add_argument("--hosted", action="store_true", help=f"call the models behind {CLIENT_SETTING}")
     extract.add_argument("--filing-type", default=DEFAULT_FILING_TYPE, help="the form's name in the prompts")
     extract.add_argument("--strict", action="store_true", help="fail if any request cannot be scored")

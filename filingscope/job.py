@@ -62,6 +62,9 @@ class ExtractionJob:
         report/         the last run's results as text, if ``report`` was called
         extractions/    the values accumulated by ``revise``
         published/      results accumulated by ``publish``
+
+    With ``buckets``, a new cache and index are bucketed by ``filing_id``. Text is then shuffled as it enters the cache,
+    and later joins go to where it lies, however large their other side. Aim at a few hundred MB of text per bucket.
     """
 
     def __init__(
@@ -76,6 +79,7 @@ class ExtractionJob:
         splits: Sequence[str] = DEFAULT_SPLITS,
         embedder: Embedder = HashingEmbedder(),
         extractor: Extractor = PatternExtractor(),
+        buckets: int | None = None,
     ):
         self.spark = filings.sparkSession
         self.directory = directory
@@ -84,8 +88,8 @@ class ExtractionJob:
         self.variables = list(variables)
         self.top_k = check_top_k(top_k)
         self.splits = splits
-        self.cache = FilingCache(self.spark, f"{folder}/filing_cache", filings.schema.toNullable().toDDL())
-        self.index = retrieval_index(self.spark, f"{folder}/chunk_index", chunking, embedder)
+        self.cache = FilingCache(self.spark, f"{folder}/filing_cache", filings.schema.toNullable().toDDL(), buckets)
+        self.index = retrieval_index(self.spark, f"{folder}/chunk_index", chunking, embedder, buckets)
         retrieval = (chunking, embedder.name, top_k)
         self.replies = ReplyStore(self.spark, f"{folder}/replies", variables, extractor, retrieval)
         self.extractions = ExtractionTable(self.spark, f"{folder}/extractions")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filingscope.functions.identifiers import padded_cik, unpadded_cik
 from filingscope.functions.text import strip
 from filingscope.operators.rows import first_per_key
-from filingscope.operators.sieve import narrowed_for_join
+from filingscope.operators.sieve import named_in, narrowed_for_join
 from filingscope.operators.skew import HotKeys, meet_filings
 from filingscope.settings import DEFAULT_SPLITS
 from filingscope.sources.files import materialize
@@ -148,3 +148,8 @@ def with_edition(filings: DataFrame) -> DataFrame:
         return filings
     sections = sorted(column for column in filings.columns if column.lower().startswith("section_"))
     return filings.withColumn(EDITION, F.xxhash64("filing_id", *[F.coalesce(name, F.lit("")) for name in sections]))
+
+
+def editions_in(filings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The filings whose edition a stored table names. Filings in buckets by id are not shuffled for this."""
+    return named_in(filings, wanted, EDITION, laid_out_by="filing_id")

@@ -21,6 +21,11 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
 
 
+def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``sieved``, unless the rows are so few that moving all of them costs less than building the bitmap."""
+    return rows if fits_broadcast(rows) else sieved(rows, wanted, key)
+
+
 def _listed(wanted: DataFrame, key: str) -> Column | None:
     """For a handful of keys, a filter by which a scan skips the row groups of all others."""
     if reads_fewer_rows_than(wanted, MAX_LISTED_KEYS + 1):
@@ -37,16 +42,21 @@ def narrowed_for_join(rows: DataFrame, wanted: DataFrame, key: str = "filing_id"
     return rows if fits_broadcast(wanted) else sieved(rows, wanted, key)
 
 
-def named_in(rows: DataFrame, wanted: DataFrame, key: str = "filing_id") -> DataFrame:
+def named_in(rows: DataFrame, wanted: DataFrame, key: str = "filing_id", laid_out_by: str | None = None) -> DataFrame:
     """Exactly the rows whose bigint key occurs in the stored table ``wanted``, each once.
 
-    Where the wanted keys are too many to broadcast, only the far fewer strays of the sieve are joined, if any.
+    Where the wanted keys are too many to broadcast, only the far fewer strays of the sieve are joined, if any. That join
+    is on the column that the rows are ``laid_out_by``, if one is named, so that bucketed rows stay where they are.
     """
     if (listed := _listed(wanted, key)) is not None:
         return rows.where(listed)
     keys = wanted.select(key)
     if fits_broadcast(keys):
         return rows.join(keys, key, "left_semi")
-    strays = materialize(sieved(rows.select(key), keys, key).distinct().join(keys.distinct(), key, "left_anti"))
+    names = F.col(laid_out_by or key).alias("_place"), F.col(key).alias("_stray")
+    candidates = sieved(rows, keys, key).select(*names).distinct()
+    strays = materialize(candidates.join(keys.distinct().toDF("_stray"), "_stray", "left_anti"))
     passed = sieved(rows.dropna(subset=[key]), keys, key)
-    return passed if strays.isEmpty() else passed.join(strays, key, "left_anti")
+    # As an equality, the second test would become part of the join's key.
+    is_stray = (F.col(laid_out_by or key) == F.col("_place")) & F.col(key).between(F.col("_stray"), F.col("_stray"))
+    return passed if strays.isEmpty() else passed.join(strays, is_stray, "left_anti")

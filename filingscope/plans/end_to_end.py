@@ -33,13 +33,14 @@ def extract_and_score(
     top_k: int = DEFAULT_TOP_K,
     labels_csv: str | None = None,
     requests: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Run the whole job with the offline models for every requested company and year; one row per label.
 
     See ``ExtractionJob`` for what is stored. ``labels_csv`` and ``requests`` replace the tables of the data folder.
     """
     inputs = Inputs(spark, data_dir)
-    job = _job(inputs, out_dir, chunking=Chunking(chunk_size, overlap), top_k=top_k)
+    job = _job(inputs, out_dir, chunking=Chunking(chunk_size, overlap), top_k=top_k, buckets=buckets)
     return job.run(inputs.requests if requests is None else requests, labels_csv or inputs.labels).results
 
 
@@ -53,13 +54,14 @@ def extract_and_score_hosted(
     labels_csv: str | None = None,
     filing_type: str = DEFAULT_FILING_TYPE,
     models: tuple[Embedder, ChatModel] | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Run the whole job with hosted embedding and chat models; one row per label.
 
     The models are those given or else the session's. If there are none, the job fails before it writes anything.
     """
     (embedder, chat), inputs = models or hosted_models(spark), Inputs(spark, data_dir)
-    settings = {"chunking": Chunking(chunk_size, overlap), "top_k": top_k}
+    settings = {"chunking": Chunking(chunk_size, overlap), "top_k": top_k, "buckets": buckets}
     job = _job(inputs, out_dir, embedder=embedder, extractor=ChatExtractor(chat, filing_type), **settings)
     return job.run(inputs.requests, labels_csv or inputs.labels).results
 

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from filingscope.sources.files import glob, read_json, write_json
 from filingscope.stores.batches import BatchTable
 
+_LAYOUT = "buckets.json"
+
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
-    """Spark knows buckets only of tables in its catalog. These entries are external, so dropping one keeps its files."""
+    """Spark knows buckets only of tables in its catalog. The entry is external, so dropping it keeps the files."""
     name = f"buckets_{uuid.uuid4().hex}"
     try:
         yield name
@@ -25,26 +27,36 @@ class BucketedTable(BatchTable):
     """A ``BatchTable`` in Spark's bucketed layout. A join on ``key`` alone shuffles only its other side.
 
     The first write fixes the number of ``buckets``, by default as the session's number of shuffle partitions. It is
-    also the number of tasks of such a join, so choose it for the size that the table will reach.
+    also the number of tasks of such a join, so choose it for the size that the table will reach. Rows that come
+    ``arranged``, from a table with the same buckets, are written without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int | None = None, **options):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        buckets: int | None = None,
+        arranged: bool = False,
+        **options,
+    ):
         super().__init__(spark, path, schema)
         self.key = key
         self._first_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._options = options
+        self._arranged, self._options = arranged, options
 
     @cached_property
     def buckets(self) -> int:
-        layout = f"{self.path}/buckets.json"
+        layout = f"{self.path}/{_LAYOUT}"
         if not glob(self.spark, layout):
             write_json(self.spark, layout, self._first_buckets)
         return read_json(self.spark, layout)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.repartition(self.buckets, self.key).write.bucketBy(self.buckets, self.key)
+        rows = rows if self._arranged else rows.repartition(self.buckets, self.key)
         with _passing_name(rows.sparkSession) as name:
-            writer.saveAsTable(name, "parquet", path=folder, **self._options)
+            rows.write.bucketBy(self.buckets, self.key).saveAsTable(name, "parquet", path=folder, **self._options)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -57,3 +69,11 @@ class BucketedTable(BatchTable):
                 f"CLUSTERED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
             )
             return self.spark.table(name).select("*")
+
+
+def filing_table(spark: SparkSession, path: str, schema: str, buckets: int | None, arranged: bool = False) -> BatchTable:
+    """A table of filings, in ``buckets`` by ``filing_id`` if any are given. One that exists keeps its layout."""
+    plain = BatchTable(spark, path, schema)
+    if glob(spark, f"{path}/{_LAYOUT}") or (buckets and not plain.last_batch()):
+        return BucketedTable(spark, path, schema, "filing_id", buckets, arranged)
+    return plain

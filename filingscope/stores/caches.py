@@ -17,10 +17,9 @@ from filingscope.models.pacing import calling_tasks, pacing_of
 from filingscope.operators.chunking import embed_one
 from filingscope.operators.extraction import call_key, make_calls
 from filingscope.operators.recorded_vectors import cosines
-from filingscope.operators.resolve import EDITION
 from filingscope.operators.retrieval import PAIR, pooled_positions, rank_indexed, rank_scored
 from filingscope.operators.rows import first_per_key, last_per_key, unnest
-from filingscope.operators.sieve import sieved
+from filingscope.operators.sieve import thinned
 from filingscope.operators.skew import salted_join
 from filingscope.settings import Variable, fingerprint
 from filingscope.sources.files import materialize, save, scratch_folder, scratch_scope
@@ -67,13 +66,9 @@ class _Cache:
         key = self._key
         with scratch_scope(self.spark):
             if self._table.last_batch():
-                new = materialize(inputs.select(key).distinct().join(sieved(held, inputs, key), key, "left_anti"))
-                if new.isEmpty():
-                    return
-                distinct = first_per_key(sieved(inputs, new, key), [key], "filing_id").join(new, key, "left_semi")
-            else:
-                distinct = first_per_key(inputs, [key], "filing_id")
-            work = materialize(distinct)
+                held = thinned(held.select(key), inputs, key)
+                inputs = thinned(inputs, inputs.select(key).distinct().join(held, key, "left_anti"), key)
+            work = materialize(first_per_key(inputs, [key], "filing_id").join(held, key, "left_anti"))
             if rows := work.count():
                 call_and_commit(self._table, self._model, work.select("filing_id").distinct(), work, call, per_call)
                 self.bought += rows
@@ -119,27 +114,27 @@ class VectorCache(_Cache):
             return self._labelled(rows.withColumn("vector", embed_one("text", self._model)))
 
         self._buy(texts.select("filing_id", TEXT_HASH, "text"), self.read(), embed, TEXTS_PER_CALL)
-        vectors = sieved(self.read(), texts, TEXT_HASH).select(TEXT_HASH, derive("vector").alias("vector"))
+        vectors = thinned(self.read(), texts, TEXT_HASH).select(TEXT_HASH, derive("vector").alias("vector"))
         return salted_join(texts.drop("text"), vectors, [TEXT_HASH])
 
     def with_vectors(
         self, chunked: DataFrame, positions: Column | None = None, derive: Callable[[str], Column] = F.col
     ) -> DataFrame:
-        """Adds ``vectors`` to stored filings: for all ``chunks``, or for those at ``positions`` and else null."""
-        filing, chunks = EDITION if EDITION in chunked.columns else "filing_id", F.col("chunks")
+        """Adds ``vectors`` to stored filings: for all ``chunks``, or else null but for the texts at ``positions``."""
+        chunks = F.col("chunks")
 
-        def member(pos: Column) -> Column:
-            text = chunks[pos]["text"]
-            return F.struct(pos.alias("input_pos"), F.md5(text).alias(TEXT_HASH), text.alias("text"))
+        def hashed(text: Column) -> Column:
+            return F.struct(F.md5(text).alias(TEXT_HASH), text.alias("text"))
 
-        positions = F.transform(chunks, lambda _, pos: pos) if positions is None else positions
-        members = unnest(chunked, F.transform(positions, member), ["filing_id", F.col(filing).alias("owner")], "member")
+        texts = chunks["text"] if positions is None else F.transform(positions, lambda pos: chunks[pos]["text"])
+        members = unnest(chunked, F.transform(texts, hashed), ["filing_id"], "member").select("filing_id", "member.*")
         with scratch_scope(self.spark) as outside:
-            embedded = self.with_vector(materialize(members.select("filing_id", "owner", "member.*")), derive)
-            by_position = F.map_from_entries(F.collect_list(F.struct("input_pos", "vector"))).alias("by_position")
-            found = outside(materialize, embedded.groupBy(F.col("owner").alias(filing)).agg(by_position))
-        vectors = F.transform(chunks, lambda _, pos: F.col("by_position")[pos])
-        return chunked.join(found, filing, "left").withColumn("vectors", vectors).drop("by_position")
+            embedded = self.with_vector(materialize(members), derive).repartition("filing_id")
+            by_hash = F.map_from_entries(F.collect_list(F.struct(TEXT_HASH, "vector"))).alias("by_hash")
+            found = embedded.dropDuplicates(["filing_id", TEXT_HASH]).groupBy("filing_id").agg(by_hash)
+            found = outside(materialize, found)
+        vectors = F.transform(chunks, lambda chunk: F.col("by_hash")[F.md5(chunk["text"])])
+        return chunked.join(found, "filing_id", "left").withColumn("vectors", vectors).drop("by_hash")
 
     def rank(self, chunked: DataFrame, variables: Sequence[Variable]) -> DataFrame:
         """The rankings of stored, chunked filings. The pools are chosen first, and no other chunk is embedded."""
@@ -168,6 +163,6 @@ class ReplyCache(_Cache):
         needed = calls.where(F.col("hits") > 0).select("call", *PAIR, "pattern", "context", "hits")
         sound = self.read().where(F.col("status") == "ok")
         self._buy(needed, sound, lambda rows: make_calls(rows, self._model).withColumns(labels))
-        latest = last_per_key(sieved(self.read(), calls, "call"), ["call"], "batch").drop("batch")
+        latest = last_per_key(thinned(self.read(), calls, "call"), ["call"], "batch").drop("batch")
         replies = salted_join(calls.drop("context", "pattern"), latest, ["call"], "left")
         return replies.fillna({"status": "not_asked"}).withColumn("values", F.coalesce("values", F.array()))

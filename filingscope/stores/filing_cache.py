@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filingscope.functions.identifiers import cache_key, unpadded_cik
 from filingscope.operators.resolve import (
     EDITION,
+    editions_in,
     eligible_filings,
     in_years_of,
     join_filings,
@@ -16,20 +17,19 @@ from filingscope.operators.resolve import (
     unresolved_runs,
     with_edition,
 )
-from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import salted_join
 from filingscope.settings import DEFAULT_SPLITS
 from filingscope.sources.files import fill_cores, materialize
 from filingscope.sources.schemas import FILINGS, RUN
-from filingscope.stores.batches import BatchTable
+from filingscope.stores.buckets import filing_table
 
 
 class FilingCache:
     """Holds every candidate filing of a run with all its columns. A cached run is never looked up again."""
 
-    def __init__(self, spark: SparkSession, path: str, filing_schema: str = FILINGS):
+    def __init__(self, spark: SparkSession, path: str, filing_schema: str = FILINGS, buckets: int | None = None):
         own_columns = "cache_key string, company string, candidates bigint, is_first boolean, is_owner boolean"
-        self._table = BatchTable(spark, path, f"{own_columns}, {EDITION} bigint, {filing_schema}")
+        self._table = filing_table(spark, path, f"{own_columns}, {EDITION} bigint, {filing_schema}", buckets)
 
     def _uncached(self, runs: DataFrame) -> DataFrame:
         return runs.join(self._table.read().where("is_first"), RUN, "left_anti")
@@ -94,4 +94,4 @@ class FilingCache:
 
     def filings_of(self, chosen: DataFrame) -> DataFrame:
         """The distinct filings of runs that ``fill`` has resolved."""
-        return named_in(self.distinct_filings(), chosen, EDITION)
+        return editions_in(self.distinct_filings(), chosen)

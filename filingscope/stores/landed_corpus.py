@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ class Landing:
     """What one landing added. ``changed_files`` counts the files that have another size now than when they landed."""
 
     number: int
-    shelves: list[tuple[int, str]]
+    shelves: list[tuple[int, str]] = field(repr=False)
     files: int
     filings: int
     bad_lines: int

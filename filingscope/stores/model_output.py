@@ -16,14 +16,15 @@ from filingscope.models.extractors import Extractor
 from filingscope.models.pacing import is_free
 from filingscope.operators.chunking import with_chunks, with_vectors
 from filingscope.operators.extraction import SHOWN, call_key, make_calls
-from filingscope.operators.resolve import EDITION, with_edition
+from filingscope.operators.resolve import EDITION, editions_in, with_edition
 from filingscope.operators.retrieval import PAIR, embed_queries, rank_indexed
 from filingscope.operators.rows import for_each
 from filingscope.operators.sieve import named_in
 from filingscope.settings import Chunking, Variable, fingerprint
 from filingscope.sources.files import materialize, scratch_scope
 from filingscope.sources.schemas import INDEXED_FILINGS
-from filingscope.stores.batches import BatchTable, UpsertTable
+from filingscope.stores.batches import UpsertTable
+from filingscope.stores.buckets import filing_table
 from filingscope.stores.caches import Step, VectorCache, call_and_commit
 
 FILING = ["filing_id", EDITION]
@@ -33,17 +34,24 @@ SETTLED = ("ok", "not_asked")
 class ChunkIndex:
     """The chunks and vectors of filings, one row per edition, kept apart for each chunking and embedder.
 
-    An embedder that is not free is called through a ``VectorCache``, which all chunkings share.
+    An embedder that is not free is called through a ``VectorCache``, which all chunkings share. Give ``buckets`` if
+    the filings come from a cache with so many: the index then keeps that layout.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, chunking: Chunking = Chunking(), embedder: Embedder = HashingEmbedder()
+        self,
+        spark: SparkSession,
+        path: str,
+        chunking: Chunking = Chunking(),
+        embedder: Embedder = HashingEmbedder(),
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.chunking = chunking
         self.embedder = embedder
         self.cache = VectorCache(spark, path, embedder)
-        self._table = BatchTable(spark, f"{path}/{self._recipe()}/editions", f"{INDEXED_FILINGS}, {EDITION} bigint")
+        schema = f"{INDEXED_FILINGS}, {EDITION} bigint"
+        self._table = filing_table(spark, f"{path}/{self._recipe()}/editions", schema, buckets, arranged=True)
 
     def _recipe(self) -> str:
         return fingerprint(self.chunking, self.embedder.name)
@@ -66,8 +74,8 @@ class ChunkIndex:
         editions = materialize(filings.select(EDITION))
         new = materialize(editions.join(self._table.read(), EDITION, "left_anti"))
         if not new.isEmpty():
-            self._embed(named_in(filings, new, EDITION))
-        return named_in(self.read(), editions, EDITION)
+            self._embed(editions_in(filings, new))
+        return editions_in(self.read(), editions)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch")
@@ -95,9 +103,11 @@ class PoolIndex(ChunkIndex):
         return self.cache.rank(indexed, variables)
 
 
-def retrieval_index(spark: SparkSession, path: str, chunking: Chunking, embedder: Embedder) -> ChunkIndex:
+def retrieval_index(
+    spark: SparkSession, path: str, chunking: Chunking, embedder: Embedder, buckets: int | None = None
+) -> ChunkIndex:
     """The index by which this embedder retrieves at the least cost. Both kinds give the same hits."""
-    return (ChunkIndex if is_free(embedder) else PoolIndex)(spark, path, chunking, embedder)
+    return (ChunkIndex if is_free(embedder) else PoolIndex)(spark, path, chunking, embedder, buckets)
 
 
 class ReplyStore:
@@ -140,6 +150,23 @@ class ReplyStore:
         known = F.get(F.filter("earlier", lambda reply: reply["call"] == F.col("call")), 0)["body"]
         return make_calls(calls.withColumns(labels), self._extractor, known if "earlier" in calls.columns else None)
 
+    def _ask_all(self, filings: DataFrame, plan: Step) -> None:
+        calls = plan(filings).withColumn("state", F.col(EDITION))
+        call_and_commit(self._table, self._extractor, filings, calls, self._ask)
+
+    def _ask_owed(self, filings: DataFrame, plan: Step, owed: DataFrame) -> None:
+        untouched = F.isnull("earlier") & (F.col("state") == F.col(EDITION))
+        calls, new_calls, editions = owed.agg(F.count("*"), F.count_if(untouched), F.count_distinct(EDITION)).first()
+        if not calls:
+            return
+        still_open = editions_in(filings, owed)
+        # New filings owe every call and have nothing to reuse, so their contexts need not be shuffled to a join.
+        if new_calls == editions * len(self._recipes):
+            self._ask_all(still_open, plan)
+        else:
+            planned = plan(still_open).join(owed, [EDITION, "variable"])
+            call_and_commit(self._table, self._extractor, still_open, planned, self._ask)
+
     def answer(
         self, filings: DataFrame, plan: Step, only: DataFrame | None = None, digests: DataFrame | None = None
     ) -> DataFrame:
@@ -150,8 +177,7 @@ class ReplyStore:
         """
         filings = with_edition(filings)
         if not self._table.last_batch() and only is None and digests is None:
-            calls = plan(filings).withColumn("state", F.col(EDITION))
-            call_and_commit(self._table, self._extractor, filings, calls, self._ask)
+            self._ask_all(filings, plan)
             return self.read().drop("state")
         if digests is None:
             states = filings.select(*FILING, F.col(EDITION).alias("state"))
@@ -160,11 +186,7 @@ class ReplyStore:
             states = digested.select(*FILING, F.xxhash64(EDITION, "digest").alias("state"))
         states = materialize(states)
         with scratch_scope(self._table.spark):
-            owed = materialize(self._owed(states, only))
-            if not owed.isEmpty():
-                still_open = named_in(filings, owed, EDITION)
-                calls = plan(still_open).join(owed, [EDITION, "variable"])
-                call_and_commit(self._table, self._extractor, still_open, calls, self._ask)
+            self._ask_owed(filings, plan, materialize(self._owed(states, only)))
         return named_in(self.read(), states, "state").drop("state")
 
     def read(self) -> DataFrame:

@@ -15,7 +15,7 @@ from filingscope.models.extractors import Extractor, PatternExtractor
 from filingscope.operators.resolve import eligible_filings, match_runs, requested_runs, resolved_runs, with_ciks
 from filingscope.operators.retrieval import PAIR
 from filingscope.operators.scoring import score_labels, tallies
-from filingscope.operators.sieve import named_in, sieved
+from filingscope.operators.sieve import named_in, sieved, thinned
 from filingscope.operators.skew import salted_join
 from filingscope.settings import DEFAULT_SPLITS, DEFAULT_TOP_K, Chunking, Variable
 from filingscope.sources.files import materialize, output_folder, report_folder
@@ -77,11 +77,11 @@ class LiveResults:
         asked = asked.select(*RUN, _shelf(F.coalesce("cik_unpadded", "company")))
         affected = sieved(self._runs.history(), arrived.where(is_filing), "shelf").select(*asked.columns)
         runs = materialize(asked.union(affected).distinct())
-        return materialize(match_runs(runs, self.directory, sieved(log.where(is_filing), runs, "shelf"), self.splits))
+        return materialize(match_runs(runs, self.directory, thinned(log.where(is_filing), runs, "shelf"), self.splits))
 
     def _unserved(self, resolved: DataFrame) -> DataFrame:
         """The runs whose stored rows are missing, come from another filing, or hold a useless reply."""
-        stored = sieved(self._results.history(), resolved, "shelf")
+        stored = thinned(self._results.history(), resolved, "shelf")
         latest = F.max(F.struct("batch", (~F.col("status").isin(*SETTLED)).alias("owed"), "filing_id")).alias("latest")
         served = stored.groupBy(*RUN).agg(latest).where(~F.col("latest.owed")).select(*RUN, "latest.filing_id")
         return materialize(resolved.join(served, [*RUN, "filing_id"], "left_anti").select(*RUN, "shelf", "filing_id"))

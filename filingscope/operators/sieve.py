@@ -9,16 +9,16 @@ MAX_LISTED_KEYS = 1000
 BITMAP_WORDS = 1 << 20
 
 
-def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def sieved(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """The rows whose key occurs in ``wanted``, and a few others. The key must have one type in both tables.
 
     The wanted keys are hashed into a bitmap of at most ``BITMAP_WORDS`` words, which is what gets broadcast. Of the
-    other rows, one in 67 passes for each million wanted keys.
+    other rows, one in 67 passes for each million wanted keys. ``left_anti`` gives exactly the rows that do not pass.
     """
     word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(key).bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
 
 
 def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -17,7 +17,18 @@ _FILES_WORTH_MEASURING = 32
 _BYTES_WORTH_SPREADING = 1 << 17
 _SMALLEST_SPLIT_BYTES = 1 << 22
 
-_made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders of the innermost scope")
+
+class _Scopes:
+    """Knows the folders ``made`` in the innermost scratch scope. Code that travels to a task takes none of it along."""
+
+    def __init__(self):
+        self.made: ContextVar[list[str]] = ContextVar("made")
+
+    def __reduce__(self):
+        return _Scopes, ()
+
+
+_scopes = _Scopes()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -102,7 +113,7 @@ def scratch_folder(spark: SparkSession) -> str:
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    _made_in_scope.get([]).append(path)
+    _scopes.made.get([]).append(path)
     return path
 
 
@@ -117,11 +128,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable]:
             return outside(materialize, many_steps(rows))
     """
     made, enclosing = [], copy_context()
-    token = _made_in_scope.set(made)
+    token = _scopes.made.set(made)
     try:
         yield enclosing.run
     finally:
-        _made_in_scope.reset(token)
+        _scopes.made.reset(token)
         for path in made:
             system, location = _locate(spark, path)
             if system.delete(location, True):

@@ -4,47 +4,50 @@ The embeddings and the softmax are trained together. A word is known only by its
 no labelled text holds still shares most of its vectors with the word that it distorts.
 """
 
+import math
 import unicodedata
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingscope.functions.matrices import to_vectors
 from filingscope.llm.batches import offsets_of, run_starts, text_blocks
 from filingscope.llm.steps import stored
-from filingscope.llm.text import or_empty
-from filingscope.sources.files import read_json, write_json
+from filingscope.llm.text import digest_of, or_empty
+from filingscope.sources.files import read_json, scratch_scope, write_json
 
 SUBWORD_LENGTHS = range(3, 7)
 BUCKET_BITS = 22
 _BOUNDARY = ord(" ")
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _BLOCK_BYTES = 1 << 17
-# Shorter bags are filled up with zero vectors, so that one ambiguous n-gram cannot condemn a text of a few words.
-_SMALLEST_BAG = 1000
-_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.95
+# An embedding's step is in proportion to its length plus this, which lets it leave zero.
+_SEED_LENGTH = 0.01
+_LARGEST_GROWTH = 0.7
+# A misspelling keeps only part of a word's n-grams, so training fades each text by a random factor, down to this.
+_FAINTEST = 0.5
+_WEIGHTS_RATE, _BIAS_RATE = 0.01, 0.7
 
 
 @dataclass(frozen=True)
 class Training:
     """The bounds of the labelled sample, and the settings of the optimizer.
 
-    The sample holds at most ``max_examples_per_class`` texts of each class. Of their n-grams, the ``max_subwords``
-    that best tell toxic texts get an embedding; all others share the zero vector. The examples reach the optimizer as
-    sparse counts, in a seeded order, until they hold ``max_counts`` of them.
+    Of each class the sample holds whole texts in a seeded order: at most ``max_examples_per_class``, with at most
+    ``max_characters_per_class`` in all. Every n-gram of these texts has an embedding, and all are trained.
     """
 
-    max_examples_per_class: int = 15_000
-    max_subwords: int = 50_000
-    max_counts: int = 2_000_000
-    min_evidence: float = 10.0
-    min_lift: float = 4.0
-    dimensions: int = 16
-    steps: int = 300
-    learning_rate: float = 1.0
+    max_examples_per_class: int = 4000
+    max_characters_per_class: int = 4_000_000
+    dimensions: int = 8
+    batch_texts: int = 16
+    min_epochs: int = 3
+    min_steps: int = 300
+    learning_rate: float = 8.0
     seed: int = 0
 
 
@@ -80,168 +83,178 @@ class Subwords:
 
 @dataclass(frozen=True)
 class Bags:
-    """Texts as a sparse matrix: entry ``i`` says which ``share`` of text ``text[i]`` has embedding ``row[i]``."""
+    """A few texts as a sparse matrix of embedding ``rows``. Row ``i`` has ``holders[i]`` consecutive entries.
 
-    texts: int
+    An entry gives the ``share`` that the row has in the n-grams of one ``text``. ``sizes`` counts each text's n-grams.
+    """
+
+    sizes: np.ndarray
+    rows: np.ndarray
+    holders: np.ndarray
     text: np.ndarray
-    row: np.ndarray
     share: np.ndarray
 
+    @classmethod
+    def of(cls, subwords: Subwords, texts: pa.Array) -> "Bags":
+        """The bags of the texts, with the n-grams' buckets for rows."""
+        buckets, sizes = subwords.of(texts)
+        pairs = np.sort(buckets.astype(np.int64) << 16 | np.repeat(np.arange(len(texts)), sizes))
+        entries = run_starts(pairs)
+        bucket, text = (pairs[entries] >> 16).astype(np.int32), pairs[entries].astype(np.uint16)
+        firsts, share = run_starts(bucket), np.diff(entries, append=len(pairs)) / sizes[text]
+        holders = np.diff(firsts, append=len(bucket)).astype(np.uint16)
+        return cls(sizes, bucket[firsts], holders, text, share.astype(np.float32))
+
     def average(self, vectors: np.ndarray) -> np.ndarray:
         """The mean, in each text, of one vector per row."""
-        return np.stack([np.bincount(self.text, self.share * one[self.row], self.texts) for one in vectors.T], axis=1)
-
-    def spread(self, vectors: np.ndarray, rows: int) -> np.ndarray:
-        """The transpose of ``average``, which carries a gradient from the texts back to the rows."""
-        return np.stack([np.bincount(self.row, self.share * one[self.text], rows) for one in vectors.T], axis=1)
-
+        weighted = np.repeat(vectors.T, self.holders, axis=1) * self.share
+        return np.stack([np.bincount(self.text, column, len(self.sizes)) for column in weighted], axis=1)
 
-class Vocabulary:
-    """Makes bags of the n-grams that have an embedding."""
+    def per_row(self, entries: np.ndarray) -> np.ndarray:
+        """The sums of the entries' values by row."""
+        return np.add.reduceat(entries, offsets_of(self.holders)[:-1])
 
-    def __init__(self, buckets: np.ndarray):
-        self._subwords = Subwords()
-        self._has_row = np.zeros(1 << BUCKET_BITS, bool)
-        self._has_row[buckets] = True
-        self._buckets = buckets
 
-    def bags(self, texts: pa.Array) -> Bags:
-        buckets, sizes = self._subwords.of(texts)
-        hits = np.flatnonzero(self._has_row[buckets])
-        text, bucket, count = _count_pairs(np.searchsorted(np.cumsum(sizes), hits, "right"), buckets[hits])
-        share = count / np.maximum(sizes, _SMALLEST_BAG)[text]
-        return Bags(len(texts), text, np.searchsorted(self._buckets, bucket), share)
-
-
-def _count_pairs(texts: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    pairs = np.sort(texts << BUCKET_BITS | buckets)
-    starts = run_starts(pairs)
-    return pairs[starts] >> BUCKET_BITS, pairs[starts] & (1 << BUCKET_BITS) - 1, np.diff(starts, append=len(pairs))
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
+def _toxic_share(margin: np.ndarray) -> np.ndarray:
+    """The softmax of two logits, from how far the second lies above the first."""
+    return np.exp(-np.logaddexp(0, -margin))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``embeddings[i]`` belongs to the n-grams of bucket ``buckets[i]``; the two classes are clean and toxic."""
+    """``embeddings[i]`` belongs to the n-grams of bucket ``buckets[i]``; the two classes are clean and toxic.
+
+    The buckets that no labelled text has used still hold their initial zeros, and are not stored.
+    """
 
     buckets: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        write_json(spark, path, {name: values.tolist() for name, values in vars(self).items()})
+    def save(self, spark: SparkSession, folder: str) -> None:
+        table = pa.table({"bucket": self.buckets, "embedding": to_vectors(self.embeddings)})
+        spark.createDataFrame(table).write.parquet(f"{folder}/embeddings")
+        write_json(spark, f"{folder}/softmax.json", [self.weights.tolist(), self.bias.tolist()])
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
-        buckets, embeddings, weights, bias = map(np.array, read_json(spark, path).values())
-        return cls(buckets.astype(np.int64), embeddings.reshape(-1, len(weights)), weights, bias)
-
-    def probabilities(self, bags: Bags) -> np.ndarray:
-        # Both steps are linear, so the softmax layer can be applied before the average, on far fewer numbers.
-        return _softmax(bags.average(self.embeddings @ self.weights) + self.bias)
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        weights, bias = (np.array(values, np.float32) for values in read_json(spark, f"{folder}/softmax.json"))
+        table = spark.read.parquet(f"{folder}/embeddings").toArrow().sort_by("bucket")
+        embeddings = table["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, len(weights))
+        return cls(table["bucket"].to_numpy(), embeddings, weights, bias)
+
+    def gradients(self, bags: Bags, labels: np.ndarray, importance: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The gradient of the weighted cross-entropy in the bags' embeddings, in the weights and in the bias."""
+        embeddings, sign = self.embeddings.take(bags.rows, axis=0), np.array([-1, 1], np.int8)
+        margins = (bags.average(embeddings @ self.weights) + self.bias) @ sign
+        errors = (importance * (_toxic_share(margins) - labels)).astype(embeddings.dtype)
+        per_row = bags.per_row(bags.share * errors[bags.text])
+        return np.outer(per_row, self.weights @ sign), np.outer(per_row @ embeddings, sign), errors.sum() * sign
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic. A null, empty or wordless text gets that of the bias alone."""
-        shared = spark.sparkContext.broadcast(vars(self))
+        # Both steps are linear, so the softmax layer can be applied before the average, which leaves one number per
+        # bucket to broadcast.
+        shared = spark.sparkContext.broadcast((self.buckets, np.diff(self.embeddings @ self.weights).ravel()))
+        bias = float(self.bias[1] - self.bias[0])
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = ToxicityModel(**shared.value)
-            vocabulary = Vocabulary(model.buckets)
+            subwords, margins = Subwords(), np.zeros(1 << BUCKET_BITS, np.float32)
+            margins.put(*shared.value)
             for block in text_blocks((pa.record_batch({"text": texts}) for texts in batches), _BLOCK_BYTES):
-                yield pa.array(model.probabilities(vocabulary.bags(block["text"]))[:, 1])
+                buckets, sizes = subwords.of(block["text"])
+                means, worded = np.zeros(len(sizes)), np.flatnonzero(sizes)
+                sums = np.add.reduceat(margins.take(buckets), offsets_of(sizes)[worded], dtype=np.float64)
+                means[worded] = sums / sizes[worded]
+                yield pa.array(_toxic_share(means + bias))
 
         return toxicity(F.make_valid_utf8(text))
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """Distinct texts with ``toxic`` and a seeded ``lot``. The labels are sampled first, so the corpus stays put."""
-
-    def first_of_each_class(rows: DataFrame, key: str) -> DataFrame:
-        ordered = rows.orderBy(F.xxhash64(F.lit(training.seed), key), key)
-        clean, toxic = (ordered.where(F.col("toxic") == one).limit(training.max_examples_per_class) for one in (0, 1))
-        return stored(clean.union(toxic))
-
+def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.Array, np.ndarray]:
+    """Distinct texts and their labels, in a seeded order. The labels are sampled first, so the corpus stays put."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-    chosen = first_of_each_class(usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
-    texts = docs.select("doc_id", F.make_valid_utf8(or_empty()).alias("text")).join(F.broadcast(chosen), "doc_id")
-    one_per_id = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    distinct = one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return stored(distinct.withColumn("lot", F.xxhash64(F.lit(training.seed), "text")))
-
-
-def _count_texts_per_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    subwords, counts = Subwords(), np.zeros((2, 1 << BUCKET_BITS), np.int32)
-    for block in text_blocks(batches, _BLOCK_BYTES):
-        buckets, sizes = subwords.of(block["text"])
-        text, bucket, _ = _count_pairs(np.repeat(np.arange(len(block)), sizes), buckets)
-        np.add.at(counts.ravel(), block["toxic"].to_numpy()[text] << BUCKET_BITS | bucket, np.int32(1))
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
-
-
-def _telling_buckets(sample: DataFrame, training: Training) -> np.ndarray:
-    """The buckets that occur in far more toxic texts than chance explains, by a likelihood-ratio test.
-
-    Toxic words are a small part of a toxic text. Were every n-gram free to move, the mean would be fitted to the rest.
+    lot = F.xxhash64(F.lit(training.seed), "doc_id").alias("lot")
+    ordered = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).select("*", lot).orderBy("lot")
+    clean, toxic = (ordered.where(F.col("toxic") == one).limit(training.max_examples_per_class) for one in (0, 1))
+    chosen = F.broadcast(stored(clean.union(toxic)))
+    texts = docs.select("doc_id", F.make_valid_utf8(or_empty()).alias("text")).join(chosen, "doc_id")
+    texts = stored(texts.groupBy("lot", "toxic").agg(F.max("text").alias("text")))
+
+    index = sorted(texts.select("lot", F.hex(digest_of()), F.length("text"), "toxic").collect())
+    toxic_texts = {digest for _, digest, _, label in index if label}
+    room, label_of, seen = [training.max_characters_per_class] * 2, {}, set()
+    for lot, digest, characters, _ in index:
+        label = int(digest in toxic_texts)
+        if digest not in seen and characters <= room[label]:
+            seen.add(digest)
+            room[label], label_of[lot] = room[label] - characters, label
+    taken = texts.where(f"lot in ({', '.join(map(str, label_of)) or 'null'})").toArrow().sort_by("lot")
+    taken = taken.take(np.random.default_rng(training.seed).permutation(len(taken)))
+    return taken["text"].combine_chunks(), np.array([label_of[lot] for lot in taken["lot"].to_pylist()], np.int64)
+
+
+def _minibatches(texts: pa.Array, size: int) -> tuple[np.ndarray, list[Bags]]:
+    """The buckets that the texts use, and bags whose rows are places among those."""
+    subwords, is_used = Subwords(), np.zeros(1 << BUCKET_BITS, bool)
+    batches = [Bags.of(subwords, texts[start : start + size]) for start in range(0, len(texts), size)]
+    for bags in batches:
+        is_used[bags.rows] = True
+    row_of = np.cumsum(is_used, dtype=np.int32) - 1
+    return np.flatnonzero(is_used).astype(np.int32), [replace(bags, rows=row_of[bags.rows]) for bags in batches]
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+
+
+def _importance(bags: Bags) -> np.ndarray:
+    """The weight of each text in the loss. Unweighted, the large shares of the shortest texts would drown the rest."""
+    return np.sqrt(bags.sizes + 1, dtype=np.float32)
+
+
+def _gradients_by_chance(batches: Sequence[Bags], rows: int, toxic_rate: float) -> np.ndarray:
+    """How large each embedding's gradient over the whole sample would be if its n-grams said nothing of the labels."""
+    squares = np.zeros(rows, np.float32)
+    for bags in batches:
+        squares[bags.rows] += bags.per_row(np.square(bags.share * _importance(bags)[bags.text]))
+    return np.sqrt(squares * toxic_rate * (1 - toxic_rate))
+
+
+def _optimize(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityModel:
+    """Lowers the cross-entropy in all embeddings, the weights and the bias at once, by minibatches.
+
+    Toxic words are a small part of a toxic text, and plain gradient steps would fit its label to the rest. So an
+    embedding's gradient is measured against what chance would give it, and its step is in proportion to its length, as
+    in the exponentiated gradient method (Kivinen and Warmuth, 1997). N-grams that keep telling the same then outgrow
+    all others. The weights and the bias take AdaGrad steps.
     """
-    sizes = {0: 0, 1: 0} | dict(sample.groupBy("toxic").count().collect())
-    base_rate = (sizes[1] + 1) / (sizes[0] + sizes[1] + 2)
-    counted = sample.mapInArrow(_count_texts_per_bucket, "bucket bigint, clean int, toxic int")
-    counts = counted.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    clean, toxic = F.col("clean"), F.col("toxic")
-
-    def surprise(observed: Column, rate: float) -> Column:
-        return F.when(observed > 0, 2 * observed * F.log(observed / (rate * (clean + toxic)))).otherwise(0)
-
-    evidence = surprise(toxic, base_rate) + surprise(clean, 1 - base_rate)
-    is_lifted = toxic / base_rate >= training.min_lift * clean / (1 - base_rate)
-    best = counts.where(is_lifted & (evidence >= training.min_evidence)).orderBy(evidence.desc(), "bucket")
-    return np.sort(best.limit(training.max_subwords).toArrow()["bucket"].to_numpy())
-
-
-def _collect_bags(sample: DataFrame, buckets: np.ndarray, training: Training) -> tuple[Bags, np.ndarray]:
-    """The bags and labels of the sample's first examples, as many as ``max_counts`` allows."""
-
-    def bag_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(buckets)
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            bags = vocabulary.bags(block["text"])
-            bounds = np.searchsorted(bags.text, np.arange(len(block) + 1))
-            rows, shares = (pa.ListArray.from_arrays(bounds, values) for values in (bags.row, bags.share))
-            yield pa.record_batch({"lot": block["lot"], "toxic": block["toxic"], "rows": rows, "shares": shares})
-
-    bagged = stored(sample.mapInArrow(bag_texts, "lot bigint, toxic int, rows array<bigint>, shares array<double>"))
-    lots = bagged.select("lot", F.size("rows").alias("counts")).toArrow().sort_by("lot")
-    beyond = lots["lot"].to_numpy()[np.cumsum(lots["counts"].to_numpy()) > training.max_counts]
-    table = (bagged.where(F.col("lot") < int(beyond[0])) if len(beyond) else bagged).toArrow().sort_by("lot")
-    rows, shares = table["rows"].combine_chunks(), table["shares"].combine_chunks()
-    entries = (values.to_numpy() for values in (rows.value_parent_indices(), rows.flatten(), shares.flatten()))
-    return Bags(len(table), *entries), table["toxic"].to_numpy()
-
-
-def _optimize(bags: Bags, labels: np.ndarray, buckets: np.ndarray, training: Training) -> ToxicityModel:
-    """Minimizes the cross-entropy in the embeddings, the weights and the bias at once, by Adam on whole batches."""
-    weights = np.random.default_rng(training.seed).normal(size=(training.dimensions, 2))
-    prior = np.log(np.bincount(labels, minlength=2) + 1.0)
-    model = ToxicityModel(buckets, np.zeros((len(buckets), training.dimensions)), weights, prior)
-    parameters = (model.embeddings, model.weights, model.bias)
-    means, squares = [np.zeros_like(one) for one in parameters], np.zeros(len(parameters))
-    for step in range(1, training.steps + 1):
-        rate = training.learning_rate * (1 - (step - 1) / training.steps)
-        errors = (model.probabilities(bags) - np.eye(2)[labels]) / max(len(labels), 1)
-        per_row = bags.spread(errors, len(buckets))
-        for at, gradient in enumerate((per_row @ model.weights.T, model.embeddings.T @ per_row, errors.sum(axis=0))):
-            # One step size serves a whole matrix. With one per entry, rare n-grams would move as fast as telling ones.
-            means[at] += (1 - _MEAN_DECAY) * (gradient - means[at])
-            squares[at] += (1 - _SQUARE_DECAY) * (np.square(gradient).max(initial=0) - squares[at])
-            size = np.sqrt(squares[at] / (1 - _SQUARE_DECAY**step)) + 1e-12
-            parameters[at][...] -= rate * means[at] / (1 - _MEAN_DECAY**step) / size
+    rng, size = np.random.default_rng(training.seed), training.batch_texts
+    buckets, batches = _minibatches(texts, size)
+    direction, classes = rng.normal(size=training.dimensions), np.bincount(labels, minlength=2) + 0.001
+    weights = np.outer(direction / np.linalg.norm(direction), [-0.5, 0.5]).astype(np.float32)
+    embeddings = np.zeros((len(buckets), training.dimensions), np.float32)
+    model = ToxicityModel(buckets, embeddings, weights, np.log(classes).astype(np.float32))
+    if classes.min() < 1:
+        return model
+
+    epochs = max(training.min_epochs, math.ceil(training.min_steps / len(batches)))
+    rates = training.learning_rate / epochs / _gradients_by_chance(batches, len(buckets), float(labels.mean()))
+    squares = [1e-12, 1e-12]
+    for number in np.concatenate([rng.permutation(len(batches)) for _ in range(epochs)]):
+        bags = batches[number]
+        fading = rng.uniform(_FAINTEST, 1, len(bags.sizes)).astype(np.float32)
+        faded = replace(bags, share=bags.share * fading[bags.text])
+        of_rows, *of_softmax = model.gradients(faded, labels[number * size :][:size], _importance(bags))
+        rate = rates[bags.rows]
+        rate /= np.maximum(1, rate * _lengths(of_rows) / _LARGEST_GROWTH)
+        own = embeddings.take(bags.rows, axis=0)
+        embeddings[bags.rows] = own - (rate * (_lengths(own) + _SEED_LENGTH))[:, None] * of_rows
+        for at, (values, step) in enumerate(((model.weights, _WEIGHTS_RATE), (model.bias, _BIAS_RATE))):
+            squares[at] += float(np.square(of_softmax[at]).sum())
+            values -= step * of_softmax[at] / math.sqrt(squares[at])
     return model
 
 
@@ -250,11 +263,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
     Labels other than 0 and 1, or without an id, are ignored. An id or a text that is labelled both ways counts as
     toxic, equal texts count once, and of several texts under one id the greatest is used. Without any label every
-    text scores 0.5.
+    text scores 0.5, and with only one class every text is taken for that.
     """
-    sample = _labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("int")), training)
-    buckets = _telling_buckets(sample, training)
-    return _optimize(*_collect_bags(sample, buckets, training), buckets, training)
+    with scratch_scope(docs.sparkSession):
+        sample = _labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("int")), training)
+    return _optimize(*sample, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -267,5 +280,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows, unchanged, that score under the threshold."""
+    """The rows, unchanged, whose whole text scores under the threshold; one that ties with it goes.
+
+    A null or empty text scores by the bias alone, so it stays unless most labelled texts were toxic. Repeated rows
+    stay or go together, other columns pass through, and an empty table gives an empty one.
+    """
     return docs.where(model.score(docs.sparkSession) < threshold)

@@ -3,6 +3,7 @@
 import random
 import re
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from filingscope.llm import toxicity
 from filingscope.llm.queries import toxicity_scores
-from filingscope.llm.toxicity import Subwords, ToxicityModel, Training, drop_toxic, score_toxicity, train_toxicity
+from filingscope.llm.toxicity import Bags, Subwords, ToxicityModel, Training, drop_toxic, score_toxicity, train_toxicity
 from tests.helpers import assert_same_rows, frame, read_table
 from tests.llm.corpora import documents, odd_documents, prose, with_clashes, write_corpus
 
@@ -63,14 +64,49 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert clean < 0.3 < 0.7 < toxic
 
 
-def test_embeddings_and_softmax_are_both_trained(model):
-    start = np.random.default_rng(0).normal(size=model.weights.shape)
-    assert np.abs(model.embeddings).max() > 0 and not np.allclose(model.weights, start)
+def test_every_gram_of_the_sample_has_a_trained_embedding_and_the_softmax_is_trained_too(model):
+    buckets, _ = Subwords().of(pa.array([text for _, text in TRAINING_TEXTS]))
+    assert model.buckets.tolist() == sorted(set(buckets)) and np.abs(model.embeddings).max(axis=1).min() > 0
+    untrained = toxicity._optimize(pa.array([], pa.string()), np.zeros(0, int), Training())
+    assert not np.allclose(model.weights, untrained.weights, atol=1e-3)
+
+
+def by_hand(model: ToxicityModel, grams: list[int]) -> np.ndarray:
+    vectors = dict(zip(model.buckets.tolist(), model.embeddings.astype(float)))
+    mean = sum((vectors.get(gram, 0) for gram in grams), np.zeros(len(model.weights))) / max(len(grams), 1)
+    powers = np.exp(mean @ model.weights + model.bias)
+    return powers / powers.sum()
+
+
+def test_the_score_is_the_softmax_of_the_true_mean_at_every_length(spark, model):
+    texts, subwords = ["", "a", "you blockhead", "you blockhead " * 900, insulting(1), prose(2, 3000)], Subwords()
+    wanted = [by_hand(model, subwords.of(pa.array([text]))[0].tolist())[1] for text in texts]
+    assert scores(spark, model, texts) == pytest.approx(wanted, rel=1e-4)
+    assert wanted[2] == pytest.approx(wanted[3]) and wanted[2] > 0.7
+
+
+def test_the_gradient_equals_finite_differences():
+    rng, subwords, texts = np.random.default_rng(0), Subwords(), ["ab abc", "", "abc cd cd", "x"]
+    labels, importance = np.array([1, 0, 0, 1]), np.array([1, 2, 0.5, 3])
+    bags = Bags.of(subwords, pa.array(texts))
+    model = ToxicityModel(bags.rows, rng.normal(size=(len(bags.rows), 3)), rng.normal(size=(3, 2)), rng.normal(size=2))
+    grams = [subwords.of(pa.array([text]))[0].tolist() for text in texts]
+
+    def loss() -> float:
+        return -importance @ [np.log(by_hand(model, own)[label]) for own, label in zip(grams, labels)]
+
+    gradients = model.gradients(replace(bags, rows=np.arange(len(bags.rows))), labels, importance)
+    for values, gradient in zip((model.embeddings, model.weights, model.bias), gradients):
+        for place in np.ndindex(values.shape):
+            before = loss()
+            values[place] += 1e-6
+            assert (loss() - before) / 1e-6 == pytest.approx(gradient[place], abs=1e-4)
+            values[place] -= 1e-6
 
 
 def test_a_stored_model_scores_the_same(spark, model, tmp_path):
-    model.save(spark, f"{tmp_path}/model.json")
-    loaded = ToxicityModel.load(spark, f"{tmp_path}/model.json")
+    model.save(spark, f"{tmp_path}/model")
+    loaded = ToxicityModel.load(spark, f"{tmp_path}/model")
     assert scores(spark, loaded, [insulting(1), "kind"]) == scores(spark, model, [insulting(1), "kind"])
 
 
@@ -92,12 +128,14 @@ def test_without_both_classes_every_text_gets_the_prior(spark, labels, wanted):
 
 def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
     samples = []
-    monkeypatch.setattr(toxicity, "_optimize", lambda bags, labels, *_: samples.append((bags, labels)))
+    monkeypatch.setattr(toxicity, "_optimize", lambda texts, labels, _: samples.append((texts.to_pylist(), labels)))
     docs, labels = documents(spark, TRAINING_TEXTS), frame(spark, LABELS, TRAINING_LABELS)
     train_toxicity(docs, labels, Training(max_examples_per_class=40))
-    train_toxicity(docs, labels, Training(max_counts=500, max_subwords=30))
+    train_toxicity(docs, labels, Training(max_characters_per_class=9000))
     assert np.bincount(samples[0][1]).tolist() == [40, 40]
-    assert 400 < len(samples[1][0].row) <= 500 and samples[1][0].row.max() < 30
+    texts, classes = samples[1]
+    assert all(8000 < characters <= 9000 for characters in np.bincount(classes, list(map(len, texts))))
+    assert set(texts) <= {text for _, text in TRAINING_TEXTS}
 
 
 def test_held_out_labels_move_no_score(spark, tmp_path_factory):

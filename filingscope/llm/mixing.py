@@ -6,8 +6,8 @@ Only the patterns' totals leave the cluster; the documents are then drawn in a s
 """
 
 import math
-from collections import Counter, defaultdict, deque
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -38,44 +38,66 @@ def capped_targets(weights: Mapping[Source, float], caps: Mapping[Source, float]
 
 
 class _Network:
-    """The residual network between patterns and the sources that they may serve."""
-
-    def __init__(self, quotas: Mapping[Source, int]):
-        self.unmet = dict(quotas)
-        self.served: dict[Source, Counter] = defaultdict(Counter)
-
-    def _path(self, start: Pattern) -> list[tuple[Pattern, Source]]:
-        """The arcs to raise, from a source with unmet quota back to ``start``; empty if none can be reached."""
-        reached_by: dict[Source, Pattern] = {}
-        relieved_at: dict[Pattern, Source] = {start: None}
-        waiting = deque([start])
-        while waiting:
-            pattern = waiting.popleft()
-            for source in (source for source in pattern if source not in reached_by):
-                reached_by[source] = pattern
-                if self.unmet[source]:
-                    path = [(pattern, source)]
-                    while path[-1][0] != start:
-                        earlier = relieved_at[path[-1][0]]
-                        path.append((reached_by[earlier], earlier))
-                    return path
-                others = [other for other in +self.served[source] if other not in relieved_at]
-                relieved_at.update(dict.fromkeys(others, source))
-                waiting.extend(others)
-        return []
-
-    def push(self, start: Pattern, tokens: int) -> None:
-        """Routes as many of the tokens as it can, moving other patterns to their other sources to make room."""
-        while tokens and (raised := self._path(start)):
-            lowered = [(pattern, source) for (pattern, _), (_, source) in zip(raised, raised[1:])]
-            end = raised[0][1]
-            amount = min(tokens, self.unmet[end], *(self.served[source][pattern] for pattern, source in lowered))
-            for pattern, source in raised:
-                self.served[source][pattern] += amount
-            for pattern, source in lowered:
-                self.served[source][pattern] -= amount
-            self.unmet[end] -= amount
-            tokens -= amount
+    """The residual network between patterns, which are known by number, and the sources that they may serve.
+
+    A pattern can send tokens to any of its sources. A source can hand tokens back to a pattern that it has ``served``.
+    """
+
+    def __init__(self, patterns: Sequence[Pattern], quotas: Mapping[Source, int]):
+        self._unmet = {source: quota for source, quota in quotas.items() if quota}
+        self.served: list[dict[Source, int]] = [{} for _ in patterns]
+        self._members: dict[Source, list[int]] = defaultdict(list)
+        for number, pattern in enumerate(patterns):
+            for source in pattern:
+                self._members[source].append(number)
+
+    def _shortest_ways(self) -> dict:
+        """For each node that can still reach unmet quota, the next nodes on its shortest paths there."""
+        onward, layer = {}, {source: [] for source in self._unmet}
+        while layer:
+            onward |= layer
+            frontier, layer = layer, defaultdict(list)
+            for node in frontier:
+                for earlier in self.served[node] if isinstance(node, int) else self._members[node]:
+                    if earlier not in onward:
+                        layer[earlier].append(node)
+        return onward
+
+    def _augment(self, path: list, tokens: int) -> int:
+        """Sends what a path of patterns and sources can carry, and returns the tokens left."""
+        handed_back = list(zip(path[1::2], path[2::2]))
+        amount = min(tokens, self._unmet[path[-1]], *(self.served[pattern][source] for source, pattern in handed_back))
+        for pattern, source in zip(path[::2], path[1::2]):
+            self.served[pattern][source] = self.served[pattern].get(source, 0) + amount
+        for amounts, source in [(self._unmet, path[-1]), *((self.served[back], source) for source, back in handed_back)]:
+            amounts[source] -= amount
+            if not amounts[source]:
+                del amounts[source]
+        return tokens - amount
+
+    def _send(self, start: int, tokens: int, onward: dict) -> int:
+        """Sends tokens along ``onward``, and returns those left. An arc that is full or leads nowhere is struck off."""
+        path = [start]
+        while tokens and path:
+            node, ways = path[-1], onward[path[-1]]
+            if node in self._unmet:
+                tokens, path = self._augment(path, tokens), [start]
+            elif not ways:
+                path.pop()
+                if path:
+                    onward[path[-1]].pop()
+            elif isinstance(ways[-1], int) and node not in self.served[ways[-1]]:
+                ways.pop()
+            else:
+                path.append(ways[-1])
+        return tokens
+
+    def fill(self, offers: dict[int, int]) -> None:
+        """Routes as many of the patterns' offered tokens as can be, by blocking flows (Dinitz, 1970)."""
+        while offers and self._unmet:
+            onward = self._shortest_ways()
+            left = ((start, self._send(start, tokens, onward)) for start, tokens in offers.items() if start in onward)
+            offers = {start: tokens for start, tokens in left if tokens}
 
 
 def route_tokens(
@@ -84,13 +106,12 @@ def route_tokens(
     """The tokens that each pattern gives each source in a cheapest flow among those that meet the most quota.
 
     The convex cost of repetition is cut into arcs of an eighth of a pass, each dearer than the last. No other arc
-    costs anything, so filling these in order along augmenting paths is the method of successive shortest paths.
+    costs anything, so filling these in order, each cost by a maximum flow, is the method of successive shortest paths.
     """
-    network = _Network(quotas)
-    for step in range(max_passes * _COST_STEPS_PER_PASS):
-        for pattern, tokens in supplies.items():
-            network.push(pattern, tokens * (step + 1) // _COST_STEPS_PER_PASS - tokens * step // _COST_STEPS_PER_PASS)
-    return {pattern: {source: network.served[source][pattern] for source in pattern} for pattern in supplies}
+    network, steps = _Network(list(supplies), quotas), _COST_STEPS_PER_PASS
+    for step in range(max_passes * steps):
+        network.fill(dict(enumerate(size * (step + 1) // steps - size * step // steps for size in supplies.values())))
+    return {pattern: dict.fromkeys(pattern, 0) | served for pattern, served in zip(supplies, network.served)}
 
 
 @dataclass(frozen=True)
@@ -111,8 +132,11 @@ class SourceMixer:
 
     ``sources`` is an array of a document's sources, by default its ``source`` alone. Null is a source like any other,
     but a document with a null or empty array is never drawn. Neither is one whose ``size``, by default its number of
-    words, is null or 0. Repeated rows and rows without an id are documents of their own, and an empty table gives an
-    empty mix. A corpus of more than ``max_patterns`` patterns is refused, since the flow is solved in one place.
+    words, is null or 0. A text of any length is taken whole or not at all. Repeated rows and rows without an id are
+    documents of their own; those that tie in the draw stand side by side in it. An empty table gives an empty mix.
+
+    The flow is solved in one place, in time and memory about in proportion to the patterns' total length. A corpus of
+    more than ``max_patterns`` patterns is refused.
     """
 
     def __init__(

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from itertools import product
 
@@ -6,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from filingscope.llm import mixing
 from filingscope.llm.mixing import SourceMixer, capped_targets, route_tokens
 from filingscope.llm.queries import source_mix
 from tests.helpers import AS_IF_LARGE, assert_same_rows, session_settings
@@ -40,6 +42,29 @@ def test_the_flow_meets_the_most_quota_at_the_least_cost(sizes, wanted):
     assert min(flows) >= 0 and outcome(flows) == min(outcome(a + b + c) for a, b, c in product(*splits))
 
 
+def test_thousands_of_overlapping_patterns_take_few_searches_of_the_network(monkeypatch):
+    rng, sources, searches, search = random.Random(0), "abcdefghijklmnopqrst", [], mixing._Network._shortest_ways
+    monkeypatch.setattr(mixing._Network, "_shortest_ways", lambda network: searches.append(1) or search(network))
+    supplies = {tuple(sorted(rng.sample(sources, rng.randint(1, 8)))): rng.randrange(8, 8000, 8) for _ in range(8000)}
+    quotas = {source: sum(supplies.values()) * weight // 210 for weight, source in enumerate(sources, 1)}
+    routes = route_tokens(supplies, quotas, max_passes=2)
+    assert sum(map(Counter, routes.values()), Counter()) == quotas and len(searches) < 60
+    assert all(7 * supplies[pattern] <= 8 * sum(route.values()) <= 8 * supplies[pattern] for pattern, route in routes.items())
+
+
+def test_the_draw_takes_documents_in_seeded_order_pass_after_pass(spark):
+    docs = documents(spark, [(n, prose(n, n % 17), None, "ab"[n % 2]) for n in range(200)])
+    mixer = SourceMixer(docs)
+    plan, wanted = mixer.plan({"a": 3, "b": 1}), Counter()
+    lot = F.xxhash64(F.lit(5), F.struct("doc_id", F.xxhash64("text"), F.array("source")))
+    used, lined_up = Counter(), docs.orderBy(lot).collect()
+    for row in lined_up * 2:
+        size = len(words(row.text))
+        wanted[row.doc_id] += size > 0 and used[row.source] + size / 2 < round(plan.targets[row.source])
+        used[row.source] += size
+    assert {row.doc_id: len(row.drawn_for) for row in mixer.draw(plan, seed=5).collect()} == dict(wanted)
+
+
 def test_shared_documents_go_where_they_save_the_most_repeats(spark):
     rows = [(n, prose(n, 10), None, "web" if n < 600 else "web news" if n < 900 else "news") for n in range(1000)]
     mixer = SourceMixer(documents(spark, [*rows, (1000, "no source")]), sources=F.split("source", " "))

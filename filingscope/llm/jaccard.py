@@ -1,8 +1,9 @@
 """An exact Jaccard self-join on word shingles, by signature trees.
 
-Equal texts are first reduced to one *node*. Pigeonhole keys then gather the nodes into overlapping *blocks*, such that
-every similar pair meets in one. Blocks are cut into *tiles* of bounded size, and a signature tree finds and verifies
-the links: first within each tile, and then between those tiles of a block that are not already one class.
+Equal texts are first reduced to one *node*. Pigeonhole keys then route the nodes into overlapping *blocks*, such that
+every similar pair meets in one. Blocks are cut into *tiles* of bounded size. A task builds one signature tree over the
+sets of as many tiles as that size allows, and the tree finds and verifies the links: first for each tile, and then for
+each two tiles of a block that are not already one class.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from filingscope.functions.columns import or_zero
 from filingscope.llm.batches import offsets_of, text_blocks
 from filingscope.llm.shingles import Similarity
 from filingscope.llm.signature_tree import SignatureTree
-from filingscope.llm.steps import join_numbering_copies, stored
+from filingscope.llm.steps import stored
 from filingscope.llm.text import digest_of
 from filingscope.operators.components import connected_components
 from filingscope.operators.sieve import sieved
@@ -38,6 +39,22 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(list(map(len, arrays))), values)
 
 
+def _treefuls(batches: Iterator[pa.RecordBatch], most_weight: int) -> Iterator[dict[int, tuple[int, np.ndarray]]]:
+    """The class and set of each node of consecutive whole meetings, until they weigh enough for one tree."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    nodes, weight = {}, 0
+    for _, met in groupby(rows, itemgetter(0)):
+        for _, node, known_class, shingles in met:
+            if node not in nodes:
+                nodes[node] = known_class, np.frombuffer(shingles, np.uint64)
+                weight += max(len(nodes[node][1]), _LEAST_WEIGHT)
+        if weight >= most_weight:
+            yield nodes
+            nodes, weight = {}, 0
+    if nodes:
+        yield nodes
+
+
 def _identity() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), digest_of().alias("digest"))
 
@@ -88,7 +105,7 @@ class JaccardJoin:
         keys = bands.select("node", "band", "keyed.spare", F.explode("keyed.keys").alias("key"))
         shared = stored(keys.groupBy("key").count().where(F.col("count") > 1))
         commonness = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("count"), "key"))
-        ranked = salted_join(keys, shared, ["key"]).withColumn("commonness", commonness)
+        ranked = salted_join(stored(sieved(keys, shared, "key")), shared, ["key"]).withColumn("commonness", commonness)
         return stored(ranked.where(F.col("commonness") > F.col("spare")).select("node", "key"))
 
     @cached_property
@@ -119,15 +136,14 @@ class JaccardJoin:
         return F.ceil(weight / self._tile_shingles)
 
     def _search(self, meetings: DataFrame, spanning: bool) -> DataFrame:
-        """The links ``node, parent`` that one signature tree per ``meeting`` finds among its ``node, class`` rows."""
-        threshold = self._similarity.threshold
+        """The links ``node, parent`` among the ``node, class`` rows of each ``meeting``, and any that a tree adds."""
+        threshold, most_weight = self._similarity.threshold, self._tile_shingles
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-            for _, met in groupby(rows, itemgetter(0)):
-                _, nodes, classes, sets = zip(*met)
-                tree = SignatureTree([np.frombuffer(shingles, np.uint64) for shingles in sets], np.array(classes))
-                pairs = np.array(nodes)[np.fromiter(tree.links(threshold, spanning), (np.int64, 2))]
+            for nodes in _treefuls(batches, most_weight):
+                classes, sets = zip(*nodes.values())
+                links = SignatureTree(sets, np.array(classes)).links(threshold, spanning)
+                pairs = np.array(list(nodes))[np.fromiter(links, (np.int64, 2))]
                 if len(pairs):
                     yield pa.record_batch({"node": pairs.max(axis=1), "parent": pairs.min(axis=1)})
 
@@ -190,11 +206,16 @@ class JaccardJoin:
         return rows.select("identity.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
     def without_duplicates(self) -> DataFrame:
-        """Of each component one row, unchanged: that with the least id."""
-        rows = self._per_document(self._links(spanning=True), self._nodes)
-        firsts = stored(rows.where(F.col("first") == F.col("identity")).select("identity", "n_shingles").distinct())
-        numbered = join_numbering_copies(self._docs, _identity(), firsts)
-        return numbered.where((F.col("copy") == 0) | (F.col("n_shingles") == 0)).select("row.*")
+        """Of each component one row, unchanged: that with the least id. Rows that surely stay are not shuffled."""
+        rows = self._per_document(self._links(spanning=True), self._nodes).where(F.col("n_shingles") > 0)
+        leads = F.bool_or(F.col("first") == F.col("identity")).alias("leads")
+        verdicts = rows.groupBy("identity").agg(leads, F.count("*").alias("rows"))
+        losing = stored(verdicts.where(~F.col("leads") | (F.col("rows") > 1)))
+        packed = self._docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
+        copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+        judged = sieved(packed, losing, "identity").join(losing, "identity", "left").withColumn("copy", copy)
+        kept = judged.where(F.isnull("leads") | (F.col("leads") & (F.col("copy") == 1)))
+        return sieved(packed, losing, "identity", "left_anti").select("row.*").union(kept.select("row.*"))
 
     @cached_property
     def _all_links(self) -> DataFrame:

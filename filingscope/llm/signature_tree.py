@@ -13,6 +13,8 @@ import numpy as np
 
 FANOUT = 4
 _BITS_PER_TOKEN = 16
+# Bitmaps are sized for a node of so many average sets, so that such nodes can still be told apart.
+_SETS_PER_BITMAP = 8
 _PAIRS_AT_ONCE = 8192
 _WORDS_AT_ONCE = 1 << 20
 
@@ -57,22 +59,23 @@ class SignatureTree:
         # A token that only one set holds adds to no overlap and needs no bit. The commonest get bits of their own.
         is_shared = holders[kinds] > 1
         owners, kinds = np.repeat(np.arange(len(sets)), sizes)[is_shared], kinds[is_shared]
-        words = min(np.count_nonzero(holders > 1), _BITS_PER_TOKEN * sizes.max()) // 64 + 1
+        words = min(np.count_nonzero(holders > 1), int(_BITS_PER_TOKEN * _SETS_PER_BITMAP * sizes.mean())) // 64 + 1
         bits = (np.argsort(np.argsort(-holders)) % (64 * words))[kinds]
         bitmaps = np.zeros((len(sets), words), np.uint64)
         np.bitwise_or.at(bitmaps.ravel(), owners * words + bits // 64, np.uint64(1) << (bits % 64).astype(np.uint64))
         hidden = np.bincount(owners, minlength=len(sets)) - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
 
-        # Sets of one class, and then those with the same least shared token, become neighbours, so nodes stay tight.
+        # Neighbours have one class, or else a like size and the same least shared token, so that nodes stay tight.
         _, classes, class_sizes = np.unique(classes, return_inverse=True, return_counts=True)
         least_shared = np.full(len(sets), len(holders))
         np.minimum.at(least_shared, owners, kinds)
-        self._order = np.lexsort((sizes, least_shared, np.where(class_sizes[classes] > 1, classes, -1)))
+        size_band = (2 * np.log2(sizes)).astype(int)
+        self._order = np.lexsort((sizes, least_shared, size_band, np.where(class_sizes[classes] > 1, classes, -1)))
         self._sets, self._classes = sets, classes[self._order]
         self._levels = [_Level(*(values[self._order] for values in (bitmaps, sizes, sizes, hidden)))]
         while len(self._levels[-1].bitmaps) > 1:
             self._levels.append(self._levels[-1].parents())
-        self.compared_nodes = 0
+        self.compared_nodes = self.pruned_above_leaves = 0
 
     def _are_one_class(self, depth: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         starts = np.arange(0, len(self._classes), FANOUT**depth)
@@ -96,6 +99,7 @@ class SignatureTree:
             if not depth:
                 yield from zip(left[alive].tolist(), right[alive].tolist())
                 continue
+            self.pruned_above_leaves += np.count_nonzero(~alive)
             left = (left[alive, None] * FANOUT + left_child).ravel()
             right = (right[alive, None] * FANOUT + right_child).ravel()
             exists = (left <= right) & (right < len(self._levels[depth - 1].bitmaps))

@@ -3,11 +3,12 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from filingscope.llm import signature_tree
+from filingscope.llm import jaccard, signature_tree
 from filingscope.llm.batches import scramble
 from filingscope.llm.jaccard import JaccardJoin
 from filingscope.llm.queries import similar_documents
@@ -78,6 +79,14 @@ def test_the_tree_prunes_both_unrelated_and_already_connected_nodes(group_size):
     tree = SignatureTree(as_hashes(sets), np.arange(2000))
     assert len(list(tree.links(Fraction(9, 10), spanning=True))) == 2000 - 2000 // group_size
     assert tree.compared_nodes < 0.1 * 2000**2 / 2
+    assert group_size == 2000 or tree.pruned_above_leaves > 1000
+
+
+def test_a_task_joins_its_small_meetings_into_trees_of_bounded_weight():
+    meetings, nodes = zip(*[(meeting, node) for meeting in range(300) for node in (meeting, meeting + 1)])
+    rows = {"meeting": meetings, "node": nodes, "class": nodes, "shingles": [bytes(8 * 1000)] * len(nodes)}
+    trees = list(jaccard._treefuls(pa.table(rows).to_batches(7), most_weight=101_000))
+    assert [list(tree) for tree in trees] == [list(range(start, start + 101)) for start in (0, 100, 200)]
 
 
 @pytest.mark.parametrize(("similarity", "tile"), [(Similarity(3, 0.9), 3000), (Similarity(), 1500)])

@@ -6,11 +6,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from filingscope.llm.batches import run_starts
 from filingscope.llm.hash_arrays import hash_rows, narrowed, shard_of
 
 PARCELS = "shard int, parcel binary"
+FAN_OUT_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -36,9 +39,12 @@ class GramCounts:
         totals = [narrowed(np.add.reduceat(column[order], starts, dtype=np.uint64)) for column in self.counts]
         return GramCounts([column[firsts] for column in self.words], totals)
 
-    def parcels(self, shard_bits: int) -> pa.RecordBatch:
-        """One row of ``PARCELS`` for each shard that any of the n-grams belongs to."""
-        shards = shard_of(hash_rows(self.words), shard_bits)
+    def parcels(self, shard_bits: int, common_bits: int = 0) -> pa.RecordBatch:
+        """Rows of ``PARCELS`` that take the n-grams one step towards their shards, which ``by_shard`` completes.
+
+        Their hashes agree in the leading ``common_bits``, and are told apart by at most ``FAN_OUT_BITS`` more.
+        """
+        shards = shard_of(hash_rows(self.words), min(shard_bits, common_bits + FAN_OUT_BITS))
         by_word = np.argsort(self.words[0].astype(np.uint64))
         order = by_word[np.argsort(shards[by_word], kind="stable")]
         starts = run_starts(shards[order])
@@ -48,6 +54,23 @@ class GramCounts:
         return pa.record_batch({"shard": numbers, "parcel": pa.array(parcels, pa.binary())})
 
 
+def _dealt_on(parcels: DataFrame, length: int, shard_bits: int, bits: int) -> DataFrame:
+    """Parcels of ``bits`` leading bits, merged in lots of about a shard's worth and dealt one step further."""
+
+    def deal(lot: pa.Table) -> pa.Table:
+        return pa.table(GramCounts.from_parcels(lot["parcel"], length).parcels(shard_bits, bits))
+
+    lots = parcels.withColumn("lot", F.pmod(F.xxhash64("parcel", F.spark_partition_id()), F.lit(1 << shard_bits - bits)))
+    return lots.groupBy("shard", "lot").applyInArrow(deal, PARCELS)
+
+
+def by_shard(parcels: DataFrame, length: int, shard_bits: int) -> GroupedData:
+    """The parcels of n-grams of this length by shard. Many shards take further steps, so parcels never get tiny."""
+    for bits in range(FAN_OUT_BITS, shard_bits, FAN_OUT_BITS):
+        parcels = _dealt_on(parcels, length, shard_bits, bits)
+    return parcels.groupBy("shard")
+
+
 def _pack(columns: list[np.ndarray]) -> bytes:
     """Stores the sorted first column as differences, and compresses each byte plane of each column on its own."""
     differences = np.diff(columns[0], prepend=columns[0].dtype.type(0))

@@ -12,6 +12,7 @@ import pyarrow as pa
 
 from filingscope.llm.batches import run_starts, scramble
 
+MAX_KEPT_MAPS = 1024
 _INTERPOLATIONS = 3
 _RARE = 255
 
@@ -102,16 +103,22 @@ class _Shard:
 
 
 class MappedTable:
-    """The table in ``folder/shard=<n>/part-*``. A shard is mapped when first needed; one without a file is empty."""
+    """The table in ``folder/shard=<n>/part-*``. A shard is mapped when first needed; one without a file is empty.
+
+    A process may hold only so many memory maps, so beyond ``MAX_KEPT_MAPS`` a shard is mapped for one lookup at a time.
+    """
 
     def __init__(self, folder: Path, shard_bits: int, columns: int):
         self._folder, self._shard_bits, self._columns = folder, shard_bits, columns
         self._shards: dict[int, _Shard | None] = {}
 
     def _shard(self, number: int) -> _Shard | None:
-        if number not in self._shards:
-            self._shards[number] = next(map(_Shard, (self._folder / f"shard={number}").glob("part-*")), None)
-        return self._shards[number]
+        if number in self._shards:
+            return self._shards[number]
+        shard = next(map(_Shard, (self._folder / f"shard={number}").glob("part-*")), None)
+        if len(self._shards) < MAX_KEPT_MAPS:
+            self._shards[number] = shard
+        return shard
 
     def lookup(self, hashes: np.ndarray) -> list[np.ndarray]:
         """The counts of each hash, column by column; zeros where the table lacks it."""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.llm.batches import offsets_of, split_words, text_blocks
-from filingscope.llm.gram_counts import PARCELS, GramCounts
+from filingscope.llm.gram_counts import PARCELS, GramCounts, by_shard
 from filingscope.llm.hash_arrays import MappedTable, hash_rows, narrowed, pack_shard
 from filingscope.llm.steps import shuffles_released
 from filingscope.sources.files import glob, mounted_path, read_json, scratch_folder, write_json
@@ -122,7 +122,7 @@ def _count_words(texts: DataFrame, shard_bits: int) -> DataFrame:
         content = pack_shard(hash_rows(words.words), [words.counts[0], ids], shard_bits, np.uint32)
         return _files("words", shard, 1, words.counts[0], content)
 
-    return texts.mapInArrow(count, PARCELS).groupBy("shard").applyInArrow(store, _FILES)
+    return by_shard(texts.mapInArrow(count, PARCELS), 1, shard_bits).applyInArrow(store, _FILES)
 
 
 def _one_shorter(grams: GramCounts) -> Iterator[GramCounts]:
@@ -146,7 +146,7 @@ def _reduce_order(dealt: DataFrame, length: int, shard_bits: int) -> tuple[DataF
         shorter = _one_shorter(GramCounts.from_parcels(parcels["parcel"], length))
         return pa.Table.from_batches([grams.parcels(shard_bits) for grams in shorter])
 
-    shards = dealt.groupBy("shard")
+    shards = by_shard(dealt, length, shard_bits)
     return shards.applyInArrow(store, _FILES), shards.applyInArrow(hand_down, PARCELS)
 
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from filingscope.llm import language_model
+from filingscope.llm import gram_counts, hash_arrays, language_model
 from filingscope.llm.gram_counts import GramCounts
 from filingscope.llm.hash_arrays import MappedTable, pack_shard
 from filingscope.llm.language_model import LanguageModel, estimate_discounts
@@ -73,6 +73,32 @@ def test_scores_equal_the_textbook_on_odd_rows_over_many_shards(spark, order):
         assert sum(textbook.probability((*context, word)) for word in [*textbook.words, "?"]) == pytest.approx(1)
 
 
+def test_counts_that_reach_their_shards_in_several_steps_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(gram_counts, "FAN_OUT_BITS", 1)
+    texts = zipf_texts(0, 300)
+    docs = documents(spark, list(enumerate(texts))).repartition(3)
+    model, textbook = LanguageModel.train(docs, order=2, shard_text_bytes=5000), Textbook(texts, 2)
+    assert model.shard_bits == 3
+    assert_same_rows(model.score(docs).drop("perplexity"), [(n, *textbook.scores(text)) for n, text in enumerate(texts)])
+
+
+def test_with_the_shards_of_a_terabyte_parcels_and_memory_maps_stay_few(tmp_path, monkeypatch):
+    shard_bits = round(math.log2(2**40 / language_model.SHARD_TEXT_BYTES))
+    grams = GramCounts([np.arange(200_000, dtype=np.uint64)], [np.ones(200_000, np.uint8)])
+    first = grams.parcels(shard_bits)
+    second = GramCounts.from_parcels(first["parcel"][:1], 1).parcels(shard_bits, gram_counts.FAN_OUT_BITS)
+    assert shard_bits == 16 and len(first) == 256 and 200 < len(second) and max(second["shard"].to_pylist()) < 256
+
+    monkeypatch.setattr(hash_arrays, "MAX_KEPT_MAPS", 10)
+    hashes = np.arange(100, dtype=np.uint64) << np.uint64(64 - shard_bits)
+    for number in range(100):
+        (tmp_path / f"shard={number}").mkdir()
+        content = pack_shard(hashes[number : number + 1], [np.array([number], np.uint64)], shard_bits, np.uint8)
+        (tmp_path / f"shard={number}/part-0").write_bytes(content)
+    table = MappedTable(tmp_path, shard_bits, 1)
+    assert table.lookup(hashes)[0].tolist() == list(range(100)) and len(table._shards) == 10
+
+
 def test_a_stored_model_is_loaded_and_fetched_where_its_folder_is_not_mounted(spark, tmp_path, monkeypatch):
     docs = documents(spark, [(1, "the cat sat on the mat"), (2, "mat the on sat cat the")])
     folder = f"{tmp_path}/my model"

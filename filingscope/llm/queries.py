@@ -17,6 +17,7 @@ from filingscope.llm.text import or_empty
 from filingscope.llm.toxicity import score_toxicity
 from filingscope.llm.urls import HostReputation, judge_urls
 from filingscope.llm.warc import describe_records, read_warc, write_warc
+from filingscope.operators.skew import HotKeys
 from filingscope.sources.files import scratch_folder
 
 _MARKUP = r"(?is)<(script|style)\b.*?(</\1>|\z)|<!--.*?(-->|\z)|<[^<>]*>"
@@ -35,12 +36,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed. Reputation counts a page as bad if its visible text fails a quality rule."""
-    pages = read_table(spark, data_dir, "pages")
+def page_reputation(spark: SparkSession, data_dir: str) -> HostReputation:
+    """The hosts' reputation, where a page counts as bad if its visible text fails a quality rule."""
     faults = compile_rules(F.regexp_replace("html", _MARKUP, "\n"))["failed"]
-    outcomes = pages.select("url", F.when(F.col("html").isNotNull(), F.size(faults) > 0).alias("bad"))
-    return judge_urls(pages, HostReputation.fit(outcomes), recipe.URL_RULES)
+    bad = F.when(F.col("html").isNotNull(), F.size(faults) > 0).alias("bad")
+    return HostReputation.fit(read_table(spark, data_dir, "pages").select("url", bad))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, reputation: HostReputation | None = None) -> DataFrame:
+    """Whether each page's URL is allowed. Given a stored ``reputation``, this reads no page's content."""
+    reputation = reputation or page_reputation(spark, data_dir)
+    return judge_urls(read_table(spark, data_dir, "pages"), reputation, recipe.URL_RULES)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +81,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside the size and the target of the document's source."""
-    mixer = SourceMixer(read_table(spark, data_dir, "documents"))
+    docs, pattern = read_table(spark, data_dir, "documents"), F.array("source").alias("pattern")
+    mixer = SourceMixer(docs)
     plan = recipe.mix_plan(mixer)
-    figures = [(source, size, plan.targets[source]) for source, size in mixer.source_sizes.items()]
-    sources = stored(spark.createDataFrame(figures, "name string, source_size bigint, target double"))
-    drawn = mixer.draw(plan).join(sources, F.col("source").eqNullSafe(F.col("name")))
+    figures = [([source], size, plan.targets[source]) for source, size in mixer.source_sizes.items()]
+    sources = stored(spark.createDataFrame(figures, "pattern array<string>, source_size bigint, target double"))
+    uses = mixer.draw(plan).select("doc_id", "size", "drawn_for", pattern)
+    drawn = HotKeys(docs.select(pattern), ["pattern"]).join(uses, sources)
     return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("drawn_for")).alias("taken"))
 
 

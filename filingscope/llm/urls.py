@@ -6,23 +6,22 @@ few labels is judged mostly by its relatives and one with many by its own record
 """
 
 import string
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingscope.functions.columns import or_zero
+from filingscope.functions.columns import literal, or_zero
 from filingscope.llm.beta import beta_quantile
 from filingscope.llm.steps import stored
 from filingscope.llm.text import or_empty
 from filingscope.operators.skew import salted_join
+from filingscope.sources.files import read_json, write_json
 
 ALLOW, BLOCK = "allow", "block"
-# Common public suffixes of two labels. Any other host has its last label as its suffix.
-TWO_LABEL_SUFFIXES = frozenset(
-    "ac.jp ac.uk co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn com.mx com.tr gov.uk org.uk".split()
-)
+# The labels under which many countries register domains, as in com.sg or gov.au.
+_COUNTRY_REGISTRIES = "ac co com edu go gob gouv gov govt mil ne net or org sch".split()
 _LEVELS = ("suffix", "domain", "site")
 # A prior's strength is the number of labelled pages that it weighs as much as.
 _WEAKEST_PRIOR, _UNMEASURED_PRIOR, _STRONGEST_PRIOR = 1.0, 10.0, 1000.0
@@ -64,16 +63,51 @@ def deciding_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return F.coalesce(*choices, F.lit(None)).cast("struct<rule string, verdict string>")
 
 
-def _with_lineage(hosts: DataFrame, two_label_suffixes: Collection[str]) -> DataFrame:
+@dataclass(frozen=True)
+class Suffixes:
+    """Public suffixes, by ``rules`` of any depth in the syntax of the Public Suffix List: ``a.b``, ``*.b``, ``!c.a.b``.
+
+    An exception wins, and otherwise the longest rule that fits. If none does, the suffix is the last label, or the last
+    two where they are a usual registry label and a country code.
+    """
+
+    rules: tuple[str, ...] = ()
+
+    @classmethod
+    def parse(cls, text: str) -> "Suffixes":
+        lines = (line.split() for line in text.lower().splitlines())
+        return cls(tuple(words[0] for words in lines if words and not words[0].startswith("//")))
+
+    def _depth_of(self, site: Column, marker: str) -> Column:
+        """The labels of the longest ending that is listed behind the marker, or null."""
+        endings = [rule.removeprefix(marker) for rule in self.rules if rule.startswith(marker)]
+        depths = sorted({ending.count(".") + 1 for ending in endings}, reverse=True)
+
+        def fits(depth: int) -> Column:
+            listed = literal([ending for ending in endings if ending.count(".") + 1 == depth], "array<string>")
+            return F.array_contains(listed, F.substring_index(site, ".", -depth))
+
+        return F.coalesce(*[F.when(fits(depth), depth) for depth in depths], F.lit(None).cast("int"))
+
+    def labels_of(self, site: Column) -> Column:
+        """How many labels the suffix of a host has."""
+        usual = F.when(site.rlike(rf"(^|\.)({'|'.join(_COUNTRY_REGISTRIES)})\.[a-z]{{2}}\z"), 2).otherwise(1)
+        longest = F.greatest(self._depth_of(site, ""), self._depth_of(site, "*.") + 1)
+        return F.coalesce(self._depth_of(site, "!") - 1, longest, usual)
+
+
+def with_lineage(hosts: DataFrame, suffixes: Suffixes = Suffixes()) -> DataFrame:
     """Adds ``site`` (the host without user, port and final dot), its registered ``domain`` and its ``suffix``."""
     site = F.col("site")
-    is_address = site.rlike(r"^(\d+(\.\d+){3}|\[.*\])$")
-    last = {labels: F.substring_index(site, ".", -labels) for labels in (1, 2, 3)}
-    has_long_suffix = last[2].isin(sorted(two_label_suffixes))
+    is_address, labels = site.rlike(r"^(\d+(\.\d+){3}|\[.*\])$"), suffixes.labels_of(site)
+
+    def last(count: Column) -> Column:
+        return F.call_function("substring_index", site, F.lit("."), -count)
+
     return hosts.withColumn("site", F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")).withColumns(
         {
-            "domain": F.when(is_address, site).when(has_long_suffix, last[3]).otherwise(last[2]),
-            "suffix": F.when(is_address, "").when(has_long_suffix, last[2]).otherwise(last[1]),
+            "domain": F.when(is_address, site).otherwise(last(labels + 1)),
+            "suffix": F.when(is_address, "").otherwise(last(labels)),
         }
     )
 
@@ -110,20 +144,32 @@ class HostReputation:
     strengths: dict[str, float]
     pages: int
     bad: int
-    two_label_suffixes: Collection[str]
+    suffixes: Suffixes
 
     @classmethod
-    def fit(cls, outcomes: DataFrame, two_label_suffixes: Collection[str] = TWO_LABEL_SUFFIXES) -> "HostReputation":
+    def fit(cls, outcomes: DataFrame, suffixes: Suffixes = Suffixes()) -> "HostReputation":
         """Learns from all rows of ``url`` and boolean ``bad``, except those without an outcome or a host."""
         counted = outcomes.groupBy(host_of("url").alias("host")).agg(
             F.count("bad").alias("pages"), F.count_if("bad").alias("bad")
         )
         hosts = counted.where((F.col("host") != "") & (F.col("pages") > 0))
-        sites = stored(_tally(_with_lineage(hosts, two_label_suffixes), _LEVELS))
+        return cls._of_sites(stored(_tally(with_lineage(hosts, suffixes), _LEVELS)), suffixes)
+
+    @classmethod
+    def _of_sites(cls, sites: DataFrame, suffixes: Suffixes) -> "HostReputation":
         tallies = {level: _tally(sites, _LEVELS[: depth + 1]) for depth, level in enumerate(_LEVELS)}
         strengths = {level: prior_strength(tallies[level], _LEVELS[:depth]) for depth, level in enumerate(_LEVELS)}
         overall = _tally(sites, []).first()
-        return cls(tallies, strengths, overall.pages or 0, overall.bad or 0, two_label_suffixes)
+        return cls(tallies, strengths, overall.pages or 0, overall.bad or 0, suffixes)
+
+    def save(self, folder: str) -> None:
+        self.tallies["site"].write.parquet(f"{folder}/sites")
+        write_json(self.tallies["site"].sparkSession, f"{folder}/suffixes.json", self.suffixes.rules)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "HostReputation":
+        suffixes = Suffixes(tuple(read_json(spark, f"{folder}/suffixes.json")))
+        return cls._of_sites(spark.read.parquet(f"{folder}/sites"), suffixes)
 
     def posteriors(self, hosts: DataFrame) -> DataFrame:
         """For distinct rows of ``host``, seen before or not: ``alpha`` and ``beta`` of its share of bad pages.
@@ -131,7 +177,7 @@ class HostReputation:
         The belief starts uniform and walks down the levels. At each it first takes in the pages of the relatives that
         branch off there, so that no page counts twice, and is then widened by how much siblings differ.
         """
-        rows = _with_lineage(hosts.select("host"), self.two_label_suffixes)
+        rows = with_lineage(hosts.select("host"), self.suffixes)
         for level in _LEVELS:
             tally = self.tallies[level].select(level, F.struct("pages", "bad").alias(f"of_{level}"))
             rows = stored(salted_join(rows, tally, [level], "left"))
@@ -158,8 +204,9 @@ def judge_urls(
 
     A fitting rule decides. Otherwise a page is blocked if its host's share of bad pages exceeds ``max_bad_share`` with
     the given confidence. A null or malformed URL has an empty host and path, and is judged like a host of which
-    nothing is known. Repeated rows and null ids are judged like any other, other columns are ignored, and an empty
-    table gives an empty one. Each host is rated once, and crowded hosts, domains and suffixes are salted in the joins.
+    nothing is known. A URL of any length is read whole. Repeated rows and null ids are judged like any other, other
+    columns are ignored, and an empty table gives an empty one. Each host is rated once, and crowded hosts, domains and
+    suffixes are salted in the joins.
     """
     urls = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     alpha, beta = F.col("alpha"), F.col("beta")

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from filingscope.llm.beta import beta_quantile
-from filingscope.llm.queries import url_verdicts
+from filingscope.llm.queries import page_reputation, url_verdicts
 from filingscope.llm.recipe import URL_RULES
-from filingscope.llm.urls import ALLOW, BLOCK, HostReputation, UrlRule, judge_urls
+from filingscope.llm.urls import ALLOW, BLOCK, HostReputation, Suffixes, UrlRule, judge_urls, with_lineage
 from filingscope.operators import skew
 from tests.helpers import AS_IF_LARGE, assert_same_rows, final_plan, frame, session_settings
 from tests.llm.corpora import assert_built_in, prose, with_clashes, write_corpus
@@ -51,6 +51,54 @@ def test_a_block_wins_a_tie_and_no_pages_give_no_rows(spark, ignorant):
         UrlRule("deny", "a.org")
 
 
+def test_suffix_rules_of_any_depth_with_wildcards_and_exceptions(spark):
+    suffixes = Suffixes.parse("// made up\n\njp\n*.town.jp\n!city.town.jp  remark\npvt.k12.xx.us\nio\n")
+    wanted = [
+        ("www.bank.com.sg", "bank.com.sg", "com.sg"),
+        ("a.b.example.org", "example.org", "org"),
+        ("x.co.io", "co.io", "io"),
+        ("a.b.c.town.jp", "b.c.town.jp", "c.town.jp"),
+        ("www.city.town.jp", "city.town.jp", "town.jp"),
+        ("a.school.pvt.k12.xx.us", "school.pvt.k12.xx.us", "pvt.k12.xx.us"),
+        ("192.0.2.1", "192.0.2.1", ""),
+    ]
+    assert_same_rows(with_lineage(frame(spark, "host string", wanted), suffixes).drop("site"), wanted)
+
+
+def test_the_posterior_equals_the_three_levels_worked_out_host_by_host(spark):
+    rng = np.random.default_rng(0)
+    hosts = [f"h{h}.d{d}.{suffix}" for suffix in ("org", "net", "dev") for d in range(4) for h in range(3)]
+    rates = {host: rng.beta(1 + 4 * host.count("d1") + 3 * host.count("net"), 5) for host in hosts}
+    labelled = [(host, bool(rng.random() < rates[host])) for host in hosts[1:] for _ in range(rng.integers(1, 30))]
+
+    def line(host: str) -> list[str]:
+        return ["", *(".".join(host.split(".")[-labels:]) for labels in (1, 2, 3))]
+
+    def under(name: str, depth: int) -> np.ndarray:
+        return np.array([bad for host, bad in labelled if line(host)[depth] == name], float)
+
+    def strength(depth: int) -> float:
+        groups = {tuple(line(host)[depth - 1 : depth + 1]) for host, _ in labelled}
+        pairs = [(under(parent, depth - 1), under(own, depth)) for parent, own in groups]
+        freedom = len(groups) - len({parent for parent, _ in groups})
+        between = sum(len(own) * (own.mean() - family.mean()) ** 2 for family, own in pairs) / freedom
+        within = sum(len(own) * own.var() for _, own in pairs) / (len(labelled) - len(groups))
+        usual_size = sum(len(own) * (1 - len(own) / len(family)) for family, own in pairs) / freedom
+        return float(np.clip(usual_size * within / (between - within), 1, 1000)) if between > within else 1000
+
+    def posterior(host: str) -> tuple:
+        counts = [np.array([(own := under(*at[::-1])).sum(), len(own) - own.sum()]) for at in enumerate(line(host))]
+        belief = np.ones(2)
+        for depth in (1, 2, 3):
+            belief += counts[depth - 1] - counts[depth]
+            belief *= strengths[depth] / (belief.sum() + strengths[depth] + 1)
+        return host, *(belief + counts[3]).tolist()
+
+    strengths, asked = {depth: strength(depth) for depth in (1, 2, 3)}, [*hosts, "h0.new.org", "h0.d0.unseen"]
+    reputation = HostReputation.fit(frame(spark, OUTCOMES, [(f"http://{host}", bad) for host, bad in labelled]))
+    assert_same_rows(reputation.posteriors(frame(spark, "host string", zip(asked))), map(posterior, asked))
+
+
 def test_hosts_borrow_from_their_relatives_until_they_have_a_record(spark, monkeypatch):
     rows = outcomes("big.hub.org", 30, 900) + outcomes("rogue.hub.org", 200, 10) + outcomes("unlucky.hub.org", 1, 0)
     for number in range(12):
@@ -97,7 +145,9 @@ def test_the_bound_is_the_beta_quantile_for_faint_and_for_overwhelming_evidence(
 def test_the_report_blocks_a_host_of_junk_pages_without_python(spark, tmp_path):
     pages = [(n, f"http://s{n % 9}.org/", f"<script>a<b</script><p>{prose(n, 80)}</p>") for n in range(90)]
     pages += [(n, "http://junk.org/", "<p>buy $$$ now</p>") for n in range(90, 110)] + [(110, None, None)]
-    verdicts = url_verdicts(spark, write_corpus(tmp_path, pages=pages))
+    page_reputation(spark, write_corpus(tmp_path, pages=pages)).save(f"{tmp_path}/reputation")
+    only_urls = write_corpus(tmp_path, pages=[page[:2] for page in pages])
+    verdicts = url_verdicts(spark, only_urls, HostReputation.load(spark, f"{tmp_path}/reputation"))
     assert_built_in(final_plan(verdicts))
     wanted = [(n, BLOCK if 90 <= n < 110 else ALLOW) for n in range(111)]
     assert_same_rows(verdicts.select("page_id", "verdict"), wanted)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filingscope.functions.columns import let, or_zero
 from filingscope.llm.chat_layouts import STANDARD_LAYOUTS, Layout, canonical_chat
+from filingscope.llm.text import or_empty
 
 
 def _running_sums(numbers: Column) -> Column:
@@ -95,6 +96,23 @@ class Template:
         return let(formatted.cast("binary"), lambda data: F.transform(loss_spans, lambda span: cut(data, span)))
 
 
+def gather_turns(rows: DataFrame) -> DataFrame:
+    """``conv_id, turns`` from rows of ``conv_id, turn, role, text``. A chat is one training text, so it is one row.
+
+    Every row is a turn, also a repeated one. Rows without a turn number come last, ties go by role and text, and a null
+    role or text is empty. Other columns are ignored, and an empty table gives an empty one.
+    """
+    turn = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
+    placed = F.struct(F.isnull("turn"), F.col("turn").alias("number"), turn.alias("turn"))
+    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(placed))["turn"].alias("turns"))
+
+
+def as_messages(turns: Column | str = "turns") -> Column:
+    """Turns as a JSON record in the commonest layout, ready for ``format_chats``."""
+    messages = F.transform(turns, lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("content")))
+    return F.to_json(F.struct(messages.alias("messages")))
+
+
 def format_chats(
     records: DataFrame, template: Template = Template(), layouts: Sequence[Layout] = STANDARD_LAYOUTS
 ) -> DataFrame:
@@ -113,3 +131,20 @@ def format_chats(
 
     others = records.drop("schema_fingerprint", "layout", "turns", "formatted", "loss_spans")
     return others.select("*", F.inline(F.array(let(canonical_chat("record", layouts), finish))))
+
+
+def read_back(chats: DataFrame, template: Template = Template()) -> DataFrame:
+    """Counts and digests of each formatted chat's turns and of its text under the loss mask, as its output gives them."""
+    formatted = F.col("formatted")
+    trained = F.array_join(template.texts_under_loss(formatted, F.col("loss_spans")), "").alias("trained")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return chats.select("conv_id", template.parse(formatted).alias("turns"), trained, "layout", formatted).select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+        "layout",
+        formatted,
+    )

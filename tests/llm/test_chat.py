@@ -2,14 +2,16 @@
 
 import json
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from filingscope.llm.chat import Template, format_chats
+from filingscope.llm.chat import Template, as_messages, format_chats, gather_turns, read_back
 from filingscope.llm.chat_layouts import STANDARD_LAYOUTS, FieldTurn, Layout, ListTurns, fingerprint_of
+from filingscope.llm.tables import SCHEMAS
 from filingscope.sources.files import materialize
-from tests.helpers import final_plan, frame
+from tests.helpers import assert_same_rows, final_plan, frame
 from tests.llm.corpora import assert_built_in, with_clashes
 
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
@@ -96,3 +98,18 @@ def test_formatting_is_built_in_parses_once_and_shuffles_nothing(spark):
     plan = final_plan(format_chats(materialize(records(spark, [messages(EXCHANGE)]))))
     assert_built_in(plan)
     assert "Exchange" not in plan and plan.count("parseJson") == 1
+
+
+def test_a_table_of_turns_is_read_back_whole_also_when_one_chat_holds_most_of_them(spark):
+    long_chat = [(("user", "assistant")[number % 2], f"turn {number} <|end|> é") for number in range(5000)]
+    rows = [(1, number, *turn) for number, turn in enumerate(long_chat)][::-1]
+    rows += [(2, None, None, None), (2, 7, "user", "b"), *[(2, 7, "assistant", "a")] * 2, (None, 0, "user", "")]
+    chats = {1: long_chat, 2: [("assistant", "a")] * 2 + [("user", "b"), ("", "")], None: [("user", "")]}
+    wanted = []
+    for conv_id, turns in chats.items():
+        spelled = "".join(f"{role}\n{text}\n" for role, text in turns).encode()
+        trained = "".join(text for role, text in turns if role == "assistant")
+        wanted.append((conv_id, len(turns), sha256(spelled).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()))
+    gathered = gather_turns(with_clashes(frame(spark, SCHEMAS["conversations"], rows)))
+    report = read_back(format_chats(gathered.withColumn("record", as_messages())))
+    assert_same_rows([row[:5] for row in report.collect()], wanted)

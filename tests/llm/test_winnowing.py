@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from filingscope.llm.neighbours import in_blocks, likeness_report, with_next_document
 from filingscope.llm.tables import read_table
 from filingscope.llm.winnowing import (
     Winnowing,
@@ -12,8 +13,8 @@ from filingscope.llm.winnowing import (
     shared_positions,
     window_minima,
 )
-from tests.helpers import final_plan, frame
-from tests.llm.corpora import assert_built_in, documents, odd_documents, prose, with_clashes, words
+from tests.helpers import assert_same_rows, final_plan, frame
+from tests.llm.corpora import assert_built_in, documents, edited, odd_documents, prose, with_clashes, words
 
 
 def applied(spark, expression, arrays: list[list[int]]) -> list:
@@ -81,3 +82,38 @@ def test_fingerprinting_is_built_in_and_shuffles_nothing(spark, sample_dir):
     plan = final_plan(fingerprint_documents(read_table(spark, sample_dir, "documents")).select(F.size("fingerprint")))
     assert_built_in(plan)
     assert "Exchange" not in plan
+
+
+def test_likeness_to_an_edit_and_to_the_next_document_equals_a_plain_winnowing(spark, monkeypatch):
+    monkeypatch.setattr("filingscope.llm.neighbours.BLOCK_ROWS", 4)
+    rows = odd_documents() + [(number**9, edited(prose(0, 200), number, 9)) for number in range(20, 40)]
+    spellings = frame(spark, "word string", zip({word for row in rows for word in words(row[1])} | {"more"}))
+    token = dict(spellings.select("word", F.xxhash64(F.lower("word"))).collect())
+
+    def kept(text: str) -> set[int]:
+        tokens, hashes = [token[word] for word in words(text)], []
+        for start in range(max(len(tokens) - 4, bool(tokens))):
+            value = 0
+            for one in tokens[start : start + 5]:
+                value = ((value << 1 | value >> 63) ^ one) % 2**64
+            hashes.append(value - (value >> 63 << 64))
+        return {min(hashes[start : start + 8]) for start in range(max(len(hashes) - 7, bool(hashes)))}
+
+    def likeness(one: set, other: set) -> float:
+        return len(one & other) / len(one | other) if one | other else 1.0
+
+    ordered = sorted(((row[0], row[1] or "") for row in rows), key=lambda row: (row[0] is None, row[0] or 0, row[1]))
+    wanted = [
+        (doc_id, len(text), likeness(kept(text), kept(f"{text} more more")), likeness(kept(text), kept(following)))
+        for (doc_id, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1])
+    ]
+    paired = with_next_document(with_clashes(documents(spark, rows)))
+    report = likeness_report(paired.withColumn("edited", F.concat("text", F.lit(" more more"))))
+    assert_same_rows(report.select("doc_id", "n_chars", "near_edited", "near_next"), wanted)
+    assert with_next_document(documents(spark, [])).isEmpty()
+
+
+def test_hashed_ids_need_as_few_guests_as_dense_ones(spark):
+    for doc_id in (F.col("id"), F.xxhash64("id")):
+        docs = spark.range(3000).select(doc_id.alias("doc_id"), F.lit("text").alias("text"))
+        assert in_blocks(docs).where("guest").count() == 12

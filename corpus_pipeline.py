@@ -14,31 +14,52 @@ from filingscope.llm.shingles import Similarity
 from filingscope.llm.steps import stored
 from filingscope.llm.tables import spread_documents
 from filingscope.llm.toxicity import drop_toxic
+from filingscope.sources.files import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that fail a quality rule, among them those with a null or empty text."""
+    """Drops the documents that fail a quality rule, among them those with a null or empty text.
+
+    A text of any length is judged whole and alone, so repeated rows stay or go together, and no rows give no rows.
+    Prose in a language whose stop words the rules do not list is dropped too.
+    """
     return keep_good_quality(docs)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the toxic documents. The classifier learns from the corpus's labels, whichever documents are left here."""
+    """Drops the toxic documents. The classifier learns from the corpus's labels, whichever documents are left here.
+
+    A text of any length is scored whole and alone, so repeated rows stay or go together, and no rows give no rows. A
+    null or empty text stays unless most labelled texts are toxic.
+    """
     return drop_toxic(docs, recipe.toxicity_model(spark, sf_dir), recipe.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps, of each group of copies and near copies, one row with the least id. Wordless texts are in no group."""
+    """Keeps, of each group of copies and near copies, one row with the least id; a null id counts last.
+
+    Texts of any length are compared whole. Null, empty and wordless texts are in no group and all stay, even as
+    repeated rows. No rows give no rows.
+    """
     return JaccardJoin(docs, Similarity(words=5, least=0.8)).without_duplicates()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: never, once or twice. A null source is a source of its own."""
+    """Each document as often as the mix takes it: never, once or twice. A null source is a source of its own.
+
+    A text of any length is taken whole, and a null, empty or wordless one never. Repeated rows are drawn one by one.
+    No rows give no rows.
+    """
     mixer = SourceMixer(docs)
     return mixer.mix(recipe.mix_plan(mixer))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its place. A document that is taken twice is packed twice."""
+    """One row per piece, with its token ids and its place. A row that is repeated is packed each time.
+
+    A text longer than a sequence gives several pieces, and a null or empty one a piece of only the end token. No rows
+    give no rows.
+    """
     return recipe.packed_pieces(docs)
 
 
@@ -51,9 +72,17 @@ STAGES = [
 ]
 
 
+def _through(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    if not stages:
+        return spread_documents(spark, sf_dir)
+    *earlier, (_, stage) = stages
+    with scratch_scope(spark) as outside:
+        return outside(stored, stage(spark, _through(spark, sf_dir, earlier), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to ``documents``. Each stage's result is written as Parquet, and read back by the next."""
-    docs = spread_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Applies all stages to ``documents``. Each stage's result is written as Parquet, and read back by the next.
+
+    Once a result is written, the stage's input and intermediate tables are removed.
+    """
+    return _through(spark, sf_dir, STAGES)

@@ -1,11 +1,12 @@
 """The pipeline on a corpus that is made up for the tests, insults and junk included."""
 
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from filingscope.llm.tables import read_table
-from filingscope.sources.files import materialize
-from tests.llm.corpora import edited, odd_documents, prose, with_clashes, write_corpus
+from filingscope.sources.files import materialize, shared_folder
+from tests.llm.corpora import documents, edited, odd_documents, prose, with_clashes, words, write_corpus
 
 
 def test_each_stage_takes_out_what_it_should_and_hands_on_the_same_columns(spark, tmp_path):
@@ -30,5 +31,23 @@ def test_each_stage_takes_out_what_it_should_and_hands_on_the_same_columns(spark
     assert ids["packing"] == ids["source_mixing"]
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_the_later_stages_take_odd_rows_that_no_earlier_one_has_removed(spark, tmp_path):
+    labelled = [(n, prose(n, 150) + " you blockhead" * (n % 5 == 0)) for n in range(100, 300)]
+    data_dir = write_corpus(tmp_path, documents=labelled, labels=[(n, 1, int(n % 5 == 0)) for n, _ in labelled])
+    rows = odd_documents()
+    docs = materialize(with_clashes(documents(spark, rows)))
+    left = {name: stage(spark, docs, data_dir).collect() for name, stage in corpus_pipeline.STAGES[1:]}
+    pieces = left.pop("packing")
+    given, kept = Counter(rows), {name: Counter(row[:5] for row in own) for name, own in left.items()}
+
+    assert kept["toxicity"] == given
+    assert sorted(row[0] for row in (given - kept["near_duplicates"]).elements()) == [2, 10, 2**63 - 1, 2**63 - 1]
+    assert kept["source_mixing"] and all(words(row[1]) and n <= 2 * given[row] for row, n in kept["source_mixing"].items())
+    assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row[0] for row in rows)
+    assert [row.length for row in pieces if row.doc_id in (-3, -2, -1)] == [1] * 3
+
+
+def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, tmp_path):
+    before = set(Path(shared_folder(spark)).glob("scratch-*"))
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
+    assert len(set(Path(shared_folder(spark)).glob("scratch-*")) - before) == 1

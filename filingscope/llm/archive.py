@@ -116,7 +116,7 @@ class ContentArchive:
         self.heads.write(heads)
 
     def add_records(self, records: DataFrame) -> None:
-        """Archive the rows of ``read_warc`` as they are. A null payload is empty, and a row without a head is skipped."""
+        """Archive the rows of ``read_warc`` as they are. A null payload is empty; a null head is no record."""
         payload = F.coalesce("payload", F.lit(b""))
         records = records.where(F.isnotnull("head"))
         with scratch_scope(self.spark):

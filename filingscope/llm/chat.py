@@ -134,7 +134,7 @@ def format_chats(
 
 
 def read_back(chats: DataFrame, template: Template = Template()) -> DataFrame:
-    """Counts and digests of each formatted chat's turns and of its text under the loss mask, as its output gives them."""
+    """Counts and digests of each chat's turns and of its text under the loss mask, read from the formatted text."""
     formatted = F.col("formatted")
     trained = F.array_join(template.texts_under_loss(formatted, F.col("loss_spans")), "").alias("trained")
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))

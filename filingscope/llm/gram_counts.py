@@ -60,8 +60,8 @@ def _dealt_on(parcels: DataFrame, length: int, shard_bits: int, bits: int) -> Da
     def deal(lot: pa.Table) -> pa.Table:
         return pa.table(GramCounts.from_parcels(lot["parcel"], length).parcels(shard_bits, bits))
 
-    lots = parcels.withColumn("lot", F.pmod(F.xxhash64("parcel", F.spark_partition_id()), F.lit(1 << shard_bits - bits)))
-    return lots.groupBy("shard", "lot").applyInArrow(deal, PARCELS)
+    lot = F.pmod(F.xxhash64("parcel", F.spark_partition_id()), F.lit(1 << shard_bits - bits))
+    return parcels.withColumn("lot", lot).groupBy("shard", "lot").applyInArrow(deal, PARCELS)
 
 
 def by_shard(parcels: DataFrame, length: int, shard_bits: int) -> GroupedData:

@@ -37,6 +37,12 @@ def capped_targets(weights: Mapping[Source, float], caps: Mapping[Source, float]
     return targets
 
 
+def _lower(tokens: dict[Source, int], source: Source, amount: int) -> None:
+    tokens[source] -= amount
+    if not tokens[source]:
+        del tokens[source]
+
+
 class _Network:
     """The residual network between patterns, which are known by number, and the sources that they may serve.
 
@@ -69,10 +75,9 @@ class _Network:
         amount = min(tokens, self._unmet[path[-1]], *(self.served[pattern][source] for source, pattern in handed_back))
         for pattern, source in zip(path[::2], path[1::2]):
             self.served[pattern][source] = self.served[pattern].get(source, 0) + amount
-        for amounts, source in [(self._unmet, path[-1]), *((self.served[back], source) for source, back in handed_back)]:
-            amounts[source] -= amount
-            if not amounts[source]:
-                del amounts[source]
+        for source, pattern in handed_back:
+            _lower(self.served[pattern], source, amount)
+        _lower(self._unmet, path[-1], amount)
         return tokens - amount
 
     def _send(self, start: int, tokens: int, onward: dict) -> int:

@@ -121,7 +121,8 @@ def judge_quality(
 
     Every row is judged alone and on its whole text, so repeated rows get equal verdicts and other columns, null or
     not, pass through. A null text counts as empty. A ratio with nothing below the line is 0, and a value that equals
-    a bound passes. An empty table gives an empty one.
+    a bound passes. An empty table gives an empty one. The standard rules reject prose that lacks the ``stop_words``, so
+    give those of every language that is to be kept.
     """
     return docs.withColumn("quality", compile_rules("text", rules, stop_words))
 

@@ -17,8 +17,8 @@ from tests.helpers import arrow_table, frame
 
 DOCUMENTS = SCHEMAS["documents"]
 # Names that the operators use for their own columns.
-CLASHING = """address alpha bands before bits class copies copy count digest drawn_for fingerprint first group head host id
-identity is_anchor key length lot n node offset path pattern payload piece planes prefix quality root row run shard
+CLASHING = """address alpha bands before bits class copies copy count digest drawn_for fingerprint first group head host
+id identity is_anchor key length lot n node offset path pattern payload piece planes prefix quality root row run shard
 shelf size slot toxic toxicity vector verdict weight word""".split()
 
 _SYLLABLES = "ba ce di fo gu ha ke li mo nu pa re si to vu wé".split()

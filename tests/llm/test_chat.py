@@ -109,7 +109,8 @@ def test_a_table_of_turns_is_read_back_whole_also_when_one_chat_holds_most_of_th
     for conv_id, turns in chats.items():
         spelled = "".join(f"{role}\n{text}\n" for role, text in turns).encode()
         trained = "".join(text for role, text in turns if role == "assistant")
-        wanted.append((conv_id, len(turns), sha256(spelled).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()))
+        of_turns, of_loss = (sha256(data).hexdigest() for data in (spelled, trained.encode()))
+        wanted.append((conv_id, len(turns), of_turns, len(trained), of_loss))
     gathered = gather_turns(with_clashes(frame(spark, SCHEMAS["conversations"], rows)))
     report = read_back(format_chats(gathered.withColumn("record", as_messages())))
     assert_same_rows([row[:5] for row in report.collect()], wanted)

@@ -79,7 +79,8 @@ def test_counts_that_reach_their_shards_in_several_steps_give_the_same_scores(sp
     docs = documents(spark, list(enumerate(texts))).repartition(3)
     model, textbook = LanguageModel.train(docs, order=2, shard_text_bytes=5000), Textbook(texts, 2)
     assert model.shard_bits == 3
-    assert_same_rows(model.score(docs).drop("perplexity"), [(n, *textbook.scores(text)) for n, text in enumerate(texts)])
+    wanted = [(number, *textbook.scores(text)) for number, text in enumerate(texts)]
+    assert_same_rows(model.score(docs).drop("perplexity"), wanted)
 
 
 def test_with_the_shards_of_a_terabyte_parcels_and_memory_maps_stay_few(tmp_path, monkeypatch):

@@ -49,7 +49,7 @@ def test_thousands_of_overlapping_patterns_take_few_searches_of_the_network(monk
     quotas = {source: sum(supplies.values()) * weight // 210 for weight, source in enumerate(sources, 1)}
     routes = route_tokens(supplies, quotas, max_passes=2)
     assert sum(map(Counter, routes.values()), Counter()) == quotas and len(searches) < 60
-    assert all(7 * supplies[pattern] <= 8 * sum(route.values()) <= 8 * supplies[pattern] for pattern, route in routes.items())
+    assert all(7 / 8 <= sum(route.values()) / supplies[pattern] <= 1 for pattern, route in routes.items())
 
 
 def test_the_draw_takes_documents_in_seeded_order_pass_after_pass(spark):

@@ -48,7 +48,7 @@ def test_lookups_add_up_to_the_inner_product(largest, dimensions):
 
 def test_a_table_holds_the_sum_of_every_subset_of_its_eight_dimensions():
     anchor = np.arange(-5, 11)
-    wanted = [[sum(anchor[8 * group + bit] for bit in range(8) if n >> bit & 1) for n in range(256)] for group in (0, 1)]
+    wanted = [[sum(anchor[first + bit] for bit in range(8) if n >> bit & 1) for n in range(256)] for first in (0, 8)]
     assert SubsetSums(anchor[None]).tables[:, :, 0].tolist() == wanted
     assert bits_needed(np.array([[0], [-1], [1], [-128], [127], [128]])).tolist() == [1, 1, 2, 8, 8, 9]
 

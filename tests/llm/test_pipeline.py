@@ -42,7 +42,8 @@ def test_the_later_stages_take_odd_rows_that_no_earlier_one_has_removed(spark, t
 
     assert kept["toxicity"] == given
     assert sorted(row[0] for row in (given - kept["near_duplicates"]).elements()) == [2, 10, 2**63 - 1, 2**63 - 1]
-    assert kept["source_mixing"] and all(words(row[1]) and n <= 2 * given[row] for row, n in kept["source_mixing"].items())
+    assert kept["source_mixing"]
+    assert all(words(row[1]) and n <= 2 * given[row] for row, n in kept["source_mixing"].items())
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row[0] for row in rows)
     assert [row.length for row in pieces if row.doc_id in (-3, -2, -1)] == [1] * 3
 

@@ -43,5 +43,6 @@ class Prompt:
         """What was filled into a user message whose template names each slot at most once."""
         groups = {"<filing_type>": ".*?", "<variable>": "(?P<variable>.*)", "<context>": "(?P<context>.*)"}
         pieces = re.split(f"({'|'.join(groups)})", self.user)
-        filled = re.fullmatch("".join(groups.get(piece) or re.escape(piece) for piece in pieces), user_message, re.DOTALL)
+        pattern = "".join(groups.get(piece) or re.escape(piece) for piece in pieces)
+        filled = re.fullmatch(pattern, user_message, re.DOTALL)
         return filled["variable"], filled["context"]

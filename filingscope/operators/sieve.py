@@ -45,8 +45,8 @@ def narrowed_for_join(rows: DataFrame, wanted: DataFrame, key: str = "filing_id"
 def named_in(rows: DataFrame, wanted: DataFrame, key: str = "filing_id", laid_out_by: str | None = None) -> DataFrame:
     """Exactly the rows whose bigint key occurs in the stored table ``wanted``, each once.
 
-    Where the wanted keys are too many to broadcast, only the far fewer strays of the sieve are joined, if any. That join
-    is on the column that the rows are ``laid_out_by``, if one is named, so that bucketed rows stay where they are.
+    Where the wanted keys are too many to broadcast, only the far fewer strays of the sieve are joined, if any. That
+    join is on the column that the rows are ``laid_out_by``, if one is named, so that bucketed rows stay where they are.
     """
     if (listed := _listed(wanted, key)) is not None:
         return rows.where(listed)

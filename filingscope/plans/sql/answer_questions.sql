@@ -7,7 +7,8 @@ WITH contexts AS (
     SELECT question_id, chunk_ids, min(question_id) OVER (PARTITION BY variable, context) AS paid_by,
            list_filter(
                regexp_split_to_array(context, '\n|\. '),
-               lambda piece: regexp_extract(lower(variable), '[a-z0-9]+') IN regexp_extract_all(lower(piece), '[a-z0-9]+')
+               lambda piece:
+                   regexp_extract(lower(variable), '[a-z0-9]+') IN regexp_extract_all(lower(piece), '[a-z0-9]+')
            ) AS pieces
     FROM contexts
 ), figures AS (

@@ -15,7 +15,8 @@ WITH cut AS (
     SELECT filing_id, variable, section_pos, start, text, @cosine(vector, query_vector) AS score,
            2 * list_contains(sections, section)::INT
                + (len(list_filter(keywords, lambda keyword: contains(lowered, keyword))) > 0)::INT AS tier
-    FROM (SELECT *, unnest((SELECT list(variable) FROM searches)) AS variable FROM embedded) JOIN searches USING (variable)
+    FROM (SELECT *, unnest((SELECT list(variable) FROM searches)) AS variable FROM embedded)
+    JOIN searches USING (variable)
 )
 SELECT filing_id, variable, text,
        row_number() OVER (search ORDER BY tier DESC, round(score, 9) DESC, section_pos DESC, start DESC) AS rank

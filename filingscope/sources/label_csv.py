@@ -30,7 +30,8 @@ def _csv_records(spark: SparkSession, path: str) -> DataFrame:
         return lines
     lines, flips = with_earlier(lines, "flips", F.sum, (opens & ~stays_open).cast("int")), or_zero("flips")
     settles = F.when(opens == stays_open, F.struct(*PLACE, (flips + opens.cast("int")).alias("parity")))
-    return join_pieces(with_earlier(lines, "settled", F.max, settles), (flips + or_zero("settled.parity")) % 2 == 0, "\n")
+    outside_quotes = (flips + or_zero("settled.parity")) % 2 == 0
+    return join_pieces(with_earlier(lines, "settled", F.max, settles), outside_quotes, "\n")
 
 
 def read_label_csv(spark: SparkSession, path: str) -> DataFrame:

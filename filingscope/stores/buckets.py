@@ -71,7 +71,9 @@ class BucketedTable(BatchTable):
             return self.spark.table(name).select("*")
 
 
-def filing_table(spark: SparkSession, path: str, schema: str, buckets: int | None, arranged: bool = False) -> BatchTable:
+def filing_table(
+    spark: SparkSession, path: str, schema: str, buckets: int | None, arranged: bool = False
+) -> BatchTable:
     """A table of filings, in ``buckets`` by ``filing_id`` if any are given. One that exists keeps its layout."""
     plain = BatchTable(spark, path, schema)
     if glob(spark, f"{path}/{_LAYOUT}") or (buckets and not plain.last_batch()):

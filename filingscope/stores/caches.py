@@ -1,4 +1,4 @@
-"""Model output stored under a hash of the model's input, so that equal inputs are paid for once, wherever they occur."""
+"""Model output stored under a hash of its input, so that equal inputs are paid for once, wherever they occur."""
 
 import hashlib
 import math

@@ -173,7 +173,7 @@ class ReplyStore:
         """Make and store the calls that the filings still lack, or ``only`` those of some ``filing_id, variable``.
 
         ``plan`` turns filings into ``planned_calls`` that keep their edition. If it reads other data about them,
-        ``digests`` must give a ``digest`` of that by ``filing_id``. Returns the replies for the filings as they are now.
+        ``digests`` must give a ``digest`` of that by ``filing_id``. Returns the replies that hold now.
         """
         filings = with_edition(filings)
         if not self._table.last_batch() and only is None and digests is None:

@@ -47,12 +47,16 @@ def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def by_statement(data_dir: str, statement: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
+        return connection.sql(statement).to_arrow_table()
+
+
 def by_sql(data_dir: str, name: str) -> pa.Table:
     """The result of one of the library's SQL definitions."""
-    with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return connection.sql(definition_of(name)).to_arrow_table()
+    return by_statement(data_dir, definition_of(name))
 
 
 def tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:

@@ -16,7 +16,8 @@ from tests.test_worked_examples import filing, passage
 
 def exchanged_columns(node) -> str:
     children = [node.children().apply(number) for number in range(node.children().size())]
-    return (node.output().toString() if "Exchange" in node.nodeName() else "") + "".join(map(exchanged_columns, children))
+    own = node.output().toString() if "Exchange" in node.nodeName() else ""
+    return own + "".join(map(exchanged_columns, children))
 
 
 def test_a_table_keeps_the_layout_that_it_was_made_with(spark, tmp_path):
@@ -35,7 +36,8 @@ def test_no_filing_crosses_an_exchange_once_it_is_cached(spark, tmp_path, monkey
     directory = frame(spark, DIRECTORY, [(number, str(number), f"T{number}") for number in range(90)])
     filings = frame(spark, FILINGS, [filing(n, str(n), section_7=passage(90, f"${n}")) for n in range(90)])
     embedder = NotedEmbedder(HashingEmbedder(), tmp_path / "calls") if paid else HashingEmbedder()
-    job = ExtractionJob(directory, filings, str(tmp_path), [Variable("v", pattern=r"(\d+)")], embedder=embedder, buckets=2)
+    variables = [Variable("v", pattern=r"(\d+)")]
+    job = ExtractionJob(directory, filings, str(tmp_path), variables, embedder=embedder, buckets=2)
     chosen, _ = job.ingest(frame(spark, "company string, year int", [(f"T{number}", 2020) for number in range(90)]))
     job.extract(chosen.where("filing_id < 30"))
 

@@ -99,7 +99,8 @@ def test_the_filing_of_a_late_file_resolves_and_only_it_is_extracted(spark, tmp_
     inputs, wanted = Inputs(spark, write_tables(tmp_path / "data", **tables)), []
     for number, company in enumerate("AB", 1):
         service, figure = FakeService(tmp_path / company), str(11 * number)
-        downloads = deliver(tmp_path, f"2020/train/{number}.jsonl", {"cik": number, "section_7": passage(90, f"${figure}")})
-        rows = land_and_extract(inputs, downloads, f"{tmp_path}/work", extractor=ChatExtractor(HostedChat(service.connect)))
+        report = {"cik": number, "section_7": passage(90, f"${figure}")}
+        downloads, chat = deliver(tmp_path, f"2020/train/{number}.jsonl", report), HostedChat(service.connect)
+        rows = land_and_extract(inputs, downloads, f"{tmp_path}/work", extractor=ChatExtractor(chat))
         wanted.append((company, 2020, "v", number - 1, figure, number - 1, number))
         assert tuples(rows.drop("corpus_id")) == wanted and len(service.calls("chat")) == 1

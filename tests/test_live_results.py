@@ -62,15 +62,16 @@ def test_scratch_folders_do_not_grow_over_a_hundred_batches(spark, shared, tmp_p
 
 
 def test_two_tables_are_replayed_together_in_order_of_time(spark, shared, tmp_path):
-    even, odd = (frame(spark, f"{name} timestamp_ntz", [(at(n),) for n in range(k, 30, 2)]) for k, name in enumerate("ab"))
+    times = [(at(minute),) for minute in range(30)]
+    even, odd = frame(spark, "a timestamp_ntz", times[::2]), frame(spark, "b timestamp_ntz", times[1::2])
     batches = []
 
     def job(one, other):
         return for_each_batch(one.union(other), str(tmp_path), lambda rows, _: batches.append(tuples(rows)))
 
     replay_in_time(job, a=even, b=odd)
-    assert len(batches) >= 3 and sorted(sum(batches, [])) == [(at(n),) for n in range(30)]
-    assert batches[0] == [(at(n),) for n in range(10)] and batches[-1] == [(at(n),) for n in range(20, 30)]
+    assert len(batches) >= 3 and sorted(sum(batches, [])) == times
+    assert (batches[0], batches[-1]) == (times[:10], times[20:])
 
 
 def test_a_request_waits_is_served_and_is_served_again_by_a_better_filing(spark, shared, tmp_path, monkeypatch):
@@ -88,7 +89,7 @@ def test_a_request_waits_is_served_and_is_served_again_by_a_better_filing(spark,
 
     asked = [("acme", 2020), ("ACME", 2020), ("SLOW", 2020), ("NOPE", 2020), (None, 2020), ("ACME", None)]
     requests.land(*[(number, *run) for number, run in enumerate(asked)])
-    live, service = serve("early", filing(1, "9", section_7=passage(90)), filing(2, split="test", section_7=passage(90)))
+    live, service = serve("early", filing(1, "9", section_7=first_text), filing(2, split="test", section_7=first_text))
     assert tuples(live.waiting()) == [("ACME", 2020), ("SLOW", 2020)] and service.calls("*") == []
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
@@ -112,7 +113,8 @@ def test_the_request_desk_takes_the_callers_models_and_settings(spark, shared, t
     service, inbox = FakeService(tmp_path / "calls"), Inbox(spark, tmp_path / "in", REQUESTS)
     filings = frame(spark, FILINGS, [filing(section_7=f"{passage(70, '$1')} {passage(70, '$22222')}")])
     settings = hosted(service) | {"chunking": Chunking(70, 0), "top_k": 1}
-    desk = RequestDesk(frame(spark, DIRECTORY, [(0, "42", "A")]), filings, [Variable("v")], f"{tmp_path}/out", **settings)
+    directory = frame(spark, DIRECTORY, [(0, "42", "A")])
+    desk = RequestDesk(directory, filings, [Variable("v")], f"{tmp_path}/out", **settings)
     catch_up(spark, desk.writer(inbox.land((1, "a", 2020, None, at(0)))))
     assert tuples(desk.read()) == [("A", 2020, "v", 1, "1", 1, at(0))]
     assert len(service.texts_sent()) == 3 and len(service.calls("chat")) == 1

@@ -60,7 +60,7 @@ def test_waits_are_read_in_every_form_that_services_name_them():
     own = RuntimeError()
     own.retry_after = 3
     headers = [{"Retry-After": "2"}, {"retry-after-ms": "250", "retry-after": "1"}, {"Retry-After": "soon"}, None]
-    assert [named_wait(error) for error in [own, *(ServiceError(429, one) for one in headers)]] == [3, 2, 0.25, None, None]
+    assert named_wait(own) == 3 and [named_wait(ServiceError(429, one)) for one in headers] == [2, 0.25, None, None]
     assert 58 < named_wait(ServiceError(503, {"Retry-After": formatdate(time.time() + 60, usegmt=True)})) <= 60
 
 

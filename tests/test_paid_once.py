@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from filingscope.models.embedders import TEXTS_PER_CALL, HashingEmbedder
 from filingscope.models.extractors import ChatExtractor
 from filingscope.models.hosted import HostedChat, HostedEmbedder
-from filingscope.models.pacing import Retries
+from filingscope.models.pacing import Retries, paced
 from filingscope.plans.extraction import extract_values_hosted, run_retrieval_trace
 from filingscope.plans.questions import answer_questions
 from filingscope.plans.retrieval import retrieve_chunks
@@ -35,19 +35,23 @@ def test_one_new_variable_sends_one_text(spark, tmp_path):
 
     catalog = [Variable(f"v{number}") for number in range(250)]
     assert embed("first", catalog)[0] == [50, 100, 100]
-    assert embed("second", [Variable("new"), Variable("same", "What is the v7?"), *catalog]) == ([1], ["What is the new?"])
+    longer = [Variable("new"), Variable("same", "What is the v7?"), *catalog]
+    assert embed("second", longer) == ([1], ["What is the new?"])
 
 
 def test_only_pool_members_are_embedded_each_text_once_and_the_hits_stay_the_same(spark, tmp_path):
     tables = odd_tables()
-    data_dir = write_tables(tmp_path / "data", filings=tables["filings"], variable_catalog=tables["variable_catalog"][:2])
+    scoped = tables["variable_catalog"][:2]
+    data_dir = write_tables(tmp_path / "data", filings=tables["filings"], variable_catalog=scoped)
     embedder = NotedEmbedder(HashingEmbedder(), tmp_path / "calls")
     with session_settings(spark, AS_IF_LARGE):
-        assert_same_rows(retrieve_chunks(spark, data_dir, embedder=embedder), by_sql(data_dir, "retrieve_chunks"))
+        hits = retrieve_chunks(spark, data_dir, embedder=paced(embedder))
+        assert_same_rows(hits, by_sql(data_dir, "retrieve_chunks"))
     pooled, every = (by_sql(data_dir, name)["text"].to_pylist() for name in ("ranked_pools", "chunk_filings"))
     assert embedder.service.texts_sent() == sorted({*pooled, "total revenues", "net income"})
     assert len(set(pooled)) < len(every) / 2
-    assert len(embedder.service.calls("embed")) == 1 + math.ceil(len(set(pooled)) / TEXTS_PER_CALL)
+    sizes = [len(call["input"]) for call in embedder.service.calls("embed")]
+    assert max(sizes) == TEXTS_PER_CALL and len(sizes) == 1 + math.ceil(len(set(pooled)) / TEXTS_PER_CALL)
 
 
 def test_a_changed_setup_pays_only_for_what_it_makes_new(spark, tmp_path):
@@ -58,8 +62,9 @@ def test_a_changed_setup_pays_only_for_what_it_makes_new(spark, tmp_path):
     }
 
     def rerun(name: str, filings: list, variables: list, chat: str = "small", **faults) -> tuple[list, list, int]:
-        service, data_dir = FakeService(tmp_path / name, **faults), write_tables(tmp_path / name, **asked, filings=filings)
-        models = {"embedder": HostedEmbedder(service.connect), "extractor": ChatExtractor(HostedChat(service.connect, chat))}
+        service = FakeService(tmp_path / name, **faults)
+        data_dir, model = write_tables(tmp_path / name, **asked, filings=filings), HostedChat(service.connect, chat)
+        models = {"embedder": HostedEmbedder(service.connect), "extractor": ChatExtractor(model)}
         rows = tuples(rerun_changed_setup(spark, data_dir, f"{tmp_path}/work", variables=variables, **models))
         assert {row[-1] for row in rows} == {len(service.texts_sent())}
         return [row[:-1] for row in rows], service.texts_sent(), len(service.calls("chat"))
@@ -91,10 +96,8 @@ def axis(x: float, y: float) -> list[float]:
 @pytest.fixture
 def before_and_after_new_vectors(tmp_path) -> list[str]:
     """Sales may read either chunk, Debt only the first. The second chunk's vector lands late, and fits better."""
-    tables = ASKED | {
-        "filings": [filing(section_1=DEBT, section_7=SALES)],
-        "variable_catalog": [("Sales", "sales", *[None] * 3, axis(1, 0)), ("Debt", "", ["section_1"], None, None, axis(0, 1))],
-    }
+    catalog = [("Sales", "sales", None, None, None, axis(1, 0)), ("Debt", "", ["section_1"], None, None, axis(0, 1))]
+    tables = ASKED | {"filings": [filing(section_1=DEBT, section_7=SALES)], "variable_catalog": catalog}
     vectors = [(1, 1, 0, axis(3, 4)), (2, 1, 1, axis(1, 0))]
     return [write_tables(tmp_path / f"data{count}", **tables, chunk_vectors=vectors[:count]) for count in (1, 2)]
 
@@ -102,14 +105,17 @@ def before_and_after_new_vectors(tmp_path) -> list[str]:
 def test_a_trace_follows_new_vectors_and_asks_only_about_new_contexts(spark, tmp_path, before_and_after_new_vectors):
     def trace(name: str, data_dir: str) -> tuple[list, int]:
         service = FakeService(tmp_path / name)
-        rows = run_retrieval_trace(spark, data_dir, f"{tmp_path}/work", extractor=ChatExtractor(HostedChat(service.connect)))
+        extractor = ChatExtractor(HostedChat(service.connect))
+        rows = run_retrieval_trace(spark, data_dir, f"{tmp_path}/work", extractor=extractor)
         return tuples(rows.drop("company", "year", "filing_id", "text_md5")), len(service.calls("chat"))
 
     before, after = before_and_after_new_vectors
     debt = ("Debt", 1, 1, 0, "section_1_0", 0.8, "77")
     early = [debt, ("Sales", 1, 2, 1, "section_1_0", 0.6, "77")]
     late = [debt, ("Sales", 1, 2, 0, "section_7_0", 1.0, "5"), ("Sales", 2, 2, 0, "section_1_0", 0.6, "77")]
-    assert [trace("first", before), trace("second", after), trace("third", before)] == [(early, 2), (late, 1), (early, 0)]
+    assert trace("first", before) == (early, 2)
+    assert trace("second", after) == (late, 1)
+    assert trace("third", before) == (early, 0)
 
 
 def test_hosted_values_follow_new_vectors_too(spark, tmp_path, before_and_after_new_vectors):

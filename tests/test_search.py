@@ -57,6 +57,18 @@ def test_questions_find_most_of_their_true_neighbours(spark, request, tables):
     assert recall_of(approx_question_search(spark, data_dir), true_scores, 15) >= 0.9
 
 
+def test_a_new_question_on_a_stored_index_makes_no_exact_search(spark, tmp_path, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(300, 64)).tolist()
+    questions = [(number, None, None, None, vector) for number, vector in enumerate(vectors)]
+    passages = [(number, number, 0, vector) for number, vector in enumerate(vectors)]
+    data_dir = write_tables(tmp_path / "first", chunk_vectors=passages, variable_questions=questions[:40])
+    approx_question_search(spark, data_dir, str(tmp_path))
+    monkeypatch.delattr(CellIndex, "beam_for")
+    later, (index,) = write_tables(tmp_path / "later", variable_questions=questions[-1:]), tmp_path.glob("*_index/*")
+    hits = approx_question_search(spark, later, index_path=str(index)).orderBy("rank").collect()
+    assert len(hits) == 15 and hits[0].vector_id == 299
+
+
 @on_all_tables
 def test_peers_are_filings_of_the_same_year_and_another_filer(spark, request, tables):
     data_dir, vectors = request.getfixturevalue(tables), defaultdict(list)

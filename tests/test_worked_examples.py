@@ -6,8 +6,6 @@ from datetime import datetime, timedelta
 import pytest
 
 from filingscope.functions.patterns import capturing_rest
-from filingscope.inputs import Inputs
-from filingscope.job import ExtractionJob
 from filingscope.models.extractors import ChatExtractor
 from filingscope.models.hosted import HostedChat, HostedEmbedder
 from filingscope.registry import all_jobs
@@ -209,24 +207,19 @@ def test_only_owed_calls_are_made_until_their_replies_are_sound(spark, tmp_path)
 
 def test_a_catalog_edit_pays_only_for_calls_whose_input_changed(spark, tmp_path):
     report = filing(section_1=passage(90, "debt of $1"), section_7=passage(90, "sales were $2"))
-    inputs = Inputs(spark, write_tables(tmp_path, **ASKED, filings=[report]))
+    data_dir = write_tables(tmp_path, **ASKED, filings=[report])
 
     def revise(name: str, *variables: Variable) -> tuple[list, FakeService]:
         service = FakeService(tmp_path / name)
         models = {"embedder": HostedEmbedder(service.connect), "extractor": ChatExtractor(HostedChat(service.connect))}
-        job = ExtractionJob(inputs.directory, inputs.filings, f"{tmp_path}/work", variables, **models)
-        effects = job.extractions.effects_of(job.revise(job.extract(job.ingest(inputs.requests)[0])))
-        return tuples(effects.select("variable", "action", "replaced", "values")), service
+        effects = JOBS["catalog_change_backfill"](spark, data_dir, f"{tmp_path}/work", variables=variables, **models)
+        return tuples(effects.drop("filing_id")), service
 
     revise("before", Variable("Gone"), Variable("Narrowed"), Variable("Reworded", keywords=("sales",)))
     edited = Variable("Narrowed", keywords=("debt",)), Variable("Reworded", keywords=("were",))
     effects, service = revise("after", Variable("New", sections=("section_1",)), *edited)
-    assert effects == [
-        ("Narrowed", "redone", ["2", "1"], ["1"]),
-        ("New", "added", None, ["1"]),
-        ("Reworded", "kept", ["2"], ["2"]),
-    ]
-    assert len(service.calls("chat")) == 2 and "plain" not in json.dumps(service.calls("embed"))
+    assert effects == [("Narrowed", "redone", "2, 1", "1"), ("New", "added", None, "1"), ("Reworded", "kept", "2", "2")]
+    assert len(service.calls("chat")) == 2 and service.texts_sent() == ["What is the New?"]
 
 
 def test_what_jobs_set_aside_can_be_read_back(spark, tmp_path):

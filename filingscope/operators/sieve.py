@@ -7,6 +7,8 @@ from filingscope.sources.files import fits_broadcast, materialize, reads_fewer_r
 
 MAX_LISTED_KEYS = 1000
 BITMAP_WORDS = 1 << 20
+# A broadcast row costs several times a word, so each holds a line of them.
+_LINE_BITS = 4
 
 
 def sieved(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
@@ -17,8 +19,12 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi")
     """
     word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(key).bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
+    line, place = F.shiftright(word, _LINE_BITS), word.bitwiseAND((1 << _LINE_BITS) - 1).cast("int")
+    words = ", ".join(f"bit_or(if(_place = {number}, _bit, 0))" for number in range(1 << _LINE_BITS))
+    marks = wanted.select(line.alias("_line"), place.alias("_place"), bit.alias("_bit"))
+    bitmap = marks.groupBy("_line").agg(F.expr(f"array({words})").alias("_words"))
+    is_marked = (line == F.col("_line")) & (bit.bitwiseAND(F.col("_words")[place]) != 0)
+    return rows.join(F.broadcast(bitmap), is_marked, how)
 
 
 def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

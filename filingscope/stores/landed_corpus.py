@@ -108,7 +108,7 @@ class LandedCorpus:
     def _scan(self, schema: str, folders: list[str], **options) -> DataFrame:
         if not folders:
             return settings_table(self.spark, [], schema)
-        columns = [field.split()[0] for field in schema.split(",")]
+        columns = [column.split()[0] for column in schema.split(",")]
         return self.spark.read.schema(schema).options(**options).parquet(*folders).select(*columns)
 
     def _filings_of(self, files: DataFrame) -> DataFrame:

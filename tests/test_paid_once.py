@@ -148,7 +148,7 @@ def test_questions_are_answered_within_the_rate_and_only_a_refused_call_is_lost(
     arrivals = np.array(service.arrivals())
     assert len(service.calls("chat")) == 31 and len(arrivals) > 31 + len(service.calls("embed"))
     # A busy machine may deliver a call late, which brings it closer to the ones after it.
-    assert (arrivals[rate:] - arrivals[:-rate]).min() > 0.75
+    assert 0.75 < (arrivals[rate:] - arrivals[:-rate]).min() < 2.5
 
     stored = spark.read.parquet(str(next(tmp_path.glob("work/answers/*/questions"))))
     reasons = stored.where("verdict = 'quarantined'").select("question_id", "reason")

@@ -9,10 +9,10 @@ from filingscope.models.embedders import Embedder
 from filingscope.models.extractors import Extractor
 from filingscope.operators.chunking import with_chunks
 from filingscope.operators.extraction import planned_calls
-from filingscope.operators.retrieval import rank_for_own_queries, top_hits
+from filingscope.operators.retrieval import top_hits
 from filingscope.settings import DEFAULT_TOP_K, Chunking, Variable, check_top_k, fingerprint
 from filingscope.sources.files import materialize
-from filingscope.stores.caches import TEXT_HASH, ReplyCache, VectorCache
+from filingscope.stores.caches import ReplyCache, VectorCache
 
 
 class CachedExtraction:
@@ -53,11 +53,6 @@ class CachedExtraction:
 
     def answer(self, searches: DataFrame, chunked: DataFrame) -> DataFrame:
         """The reply for each of stored rows of ``with_own_pools`` that also say to what ``depth`` they read."""
-        hashed = searches.drop("pool").withColumns({TEXT_HASH: F.md5("query"), "text": F.col("query")})
-        embedded = self.vectors.with_vector(hashed).withColumnRenamed("vector", "query_vector")
-        members = searches.select("filing_id", F.explode("pool").alias("input_pos"))
-        pooled = chunked.join(members.groupBy("filing_id").agg(F.collect_set("input_pos").alias("pooled")), "filing_id")
-        indexed = self.vectors.with_vectors(pooled, F.col("pooled"))
-        rankings = rank_for_own_queries(materialize(embedded), indexed, "chunks")
+        rankings = self.vectors.rank_searches(searches, chunked, "chunks")
         without_pattern = rankings.withColumn("pattern", F.lit(None).cast("string"))
         return self.replies.answer(planned_calls(without_pattern, top_hits(F.col("depth")), "depth"))

@@ -1,5 +1,6 @@
 """From ranked chunks to values."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,14 @@ from filingscope.models.extractors import Extractor, pattern_values
 from filingscope.operators.replies import with_parsed
 from filingscope.operators.resolve import EDITION
 from filingscope.operators.retrieval import PAIR, context_of, top_hits
+from filingscope.operators.sieve import named_in
 from filingscope.settings import DEFAULT_TOP_K, check_top_k
-from filingscope.sources.files import materialize
+from filingscope.sources.files import materialize, scratch_scope
 
 SHOWN = "array<struct<input_pos int, chunk_id string, score double, text_md5 string>>"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @built_once
 def _shown() -> Column:
@@ -85,21 +89,21 @@ def widened_values(first_top_k: int = DEFAULT_TOP_K) -> Column:
     return F.aggregate(enough_doublings, attempt(F.lit(1), F.lit(check_top_k(first_top_k))), widen)
 
 
-def widen_with(extractor: Extractor, rankings: DataFrame, first_top_k: int = DEFAULT_TOP_K) -> DataFrame:
-    """``widened_values`` for any extractor, as ``filing_id, variable, reply, pool_size, last``.
+def widen_with(rank: Step, answer: Step, filings: DataFrame, first_top_k: int = DEFAULT_TOP_K) -> DataFrame:
+    """``widened_values`` for any extractor, as ``filing_id, variable, pool_size, last``.
 
-    A model cannot be called from inside an expression, so each attempt is a pass of its own. It is stored, which
-    keeps its calls from being repeated, and only the rows that need another attempt store their chunks.
+    A model cannot be called from inside an expression, so each attempt is a pass of its own: ``rank`` takes the
+    filings that are still open, and ``answer`` their ``planned_calls``. A failed or unparsable reply counts as empty.
     """
-    top_k, settled = check_top_k(first_top_k), []
-    while not settled or not rankings.isEmpty():
-        calls = rankings.select(*PAIR, "pattern", "chunks", "ranked", context_of(top_hits(top_k)).alias("context"))
-        replies = with_parsed(calls.withColumn("reply", extractor.reply()).select("*", "reply.*"), extractor.parse)
-        again = (F.size("values") == 0) & (F.size("ranked") > top_k)
-        last = F.struct(F.lit(len(settled) + 1).alias("tries"), F.lit(top_k).alias("top_k"), "values")
-        carried = F.when(again, F.struct("pattern", "chunks", "ranked"))
-        outcome = F.size("ranked").alias("pool_size"), last.alias("last"), carried.alias("carried")
-        attempt = materialize(replies.select(*PAIR, "reply", *outcome))
-        settled.append(attempt.where(F.isnull("carried")).drop("carried"))
-        rankings, top_k = attempt.where(F.isnotnull("carried")).select(*PAIR, "carried.*"), 2 * top_k
+    top_k, settled, unsettled = check_top_k(first_top_k), [], None
+    while unsettled is None or not unsettled.isEmpty():
+        calls = planned_calls(rank(filings if unsettled is None else named_in(filings, unsettled)), top_hits(top_k))
+        if unsettled is not None:
+            calls = calls.join(unsettled, PAIR, "left_semi")
+        last = F.struct(F.lit(len(settled) + 1).alias("tries"), F.lit(top_k).alias("top_k"), "values").alias("last")
+        with scratch_scope(filings.sparkSession) as outside:
+            attempt = outside(materialize, answer(calls).select(*PAIR, "pool_size", last))
+        again = (F.size("last.values") == 0) & (F.col("pool_size") > top_k)
+        settled.append(attempt.where(~again))
+        unsettled, top_k = materialize(attempt.where(again).select(*PAIR)), 2 * top_k
     return reduce(DataFrame.unionByName, settled)

@@ -1,5 +1,7 @@
 """Jobs that turn retrieved chunks into prompts and values."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,21 +19,29 @@ from filingscope.operators.recorded_vectors import hybrid_hits, recorded_hits, v
 from filingscope.operators.retrieval import PAIR, rank_filings, rank_indexed, top_hits
 from filingscope.operators.rows import keep_if, unnest
 from filingscope.operators.skew import HotKeys, meet_filings
+from filingscope.retriever import Retriever
 from filingscope.settings import DEFAULT_FILING_TYPE, DEFAULT_TOP_K, Chunking
 from filingscope.sources.files import materialize, output_folder, report_folder, save
 from filingscope.sources.schemas import RUN
+from filingscope.stores.caches import ReplyCache
 from filingscope.stores.model_output import FILING, ReplyStore, retrieval_index
 
 
 def render_prompts(
-    spark: SparkSession, data_dir: str, top_k: int = DEFAULT_TOP_K, prompt: Prompt = Prompt()
+    spark: SparkSession,
+    data_dir: str,
+    top_k: int = DEFAULT_TOP_K,
+    prompt: Prompt = Prompt(),
+    embedder: Embedder = HashingEmbedder(),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The context and messages of every chat call that the requests need, to inspect them or send them as a batch."""
     inputs = Inputs(spark, data_dir)
     filing_type = F.coalesce("filing_type", F.lit(DEFAULT_FILING_TYPE))
     requests = inputs.requests.select(F.upper("company").alias("company"), "year", filing_type.alias("filing_type"))
     asked = materialize(HotKeys(requests, RUN).join(requests.distinct(), inputs.resolved.select(*RUN, "filing_id")))
-    calls = planned_calls(rank_filings(inputs.chosen_filings, inputs.variables), top_hits(top_k))
+    rankings = Retriever(spark, embedder, out_dir).rank(inputs.chosen_filings, inputs.variables)
+    calls = planned_calls(rankings, top_hits(top_k))
     system, user = prompt.messages(F.col("filing_type"), F.col("variable"), F.col("context"))
     return meet_filings(asked, keep_if(calls, F.col("hits") > 0)).select(
         *RUN,
@@ -59,14 +69,16 @@ def extract_values(
     out_dir: str | None = None,
     top_k: int = DEFAULT_TOP_K,
     extractor: Extractor = PatternExtractor(),
+    embedder: Embedder = HashingEmbedder(),
 ) -> DataFrame:
     """The distinct values of each variable in every filing, with a supporting quote. Raw replies are stored."""
-    inputs = Inputs(spark, data_dir)
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    retriever = Retriever(spark, embedder, folder)
 
     def plan(filings: DataFrame) -> DataFrame:
-        return planned_calls(rank_filings(filings, inputs.variables, keep=FILING), top_hits(top_k))
+        return planned_calls(retriever.rank(filings, inputs.variables, keep=FILING), top_hits(top_k))
 
-    store = _reply_store(inputs, output_folder(spark, out_dir), extractor, HashingEmbedder().name, top_k)
+    store = _reply_store(inputs, folder, extractor, embedder.name, top_k)
     return _value_report(store.answer(inputs.corpus, plan))
 
 
@@ -145,19 +157,26 @@ def run_retrieval_trace(
 
 
 def widen_until_found(
-    spark: SparkSession, data_dir: str, first_top_k: int = DEFAULT_TOP_K, extractor: Extractor | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first_top_k: int = DEFAULT_TOP_K,
+    extractor: Extractor | None = None,
+    embedder: Embedder = HashingEmbedder(),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Retry each empty extraction with twice as many chunks, until a value turns up or the pool is used up.
 
-    Without an ``extractor`` the variables' patterns are used, and all attempts are made in a single pass.
+    Without an ``extractor`` the variables' patterns are used, and all attempts are made in a single pass. An extractor
+    is held to its rate, and its replies are kept under ``out_dir``, so a rerun asks again only for the useless ones.
     """
     inputs = Inputs(spark, data_dir)
     variables = [variable for variable in inputs.variables if extractor or variable.pattern is not None]
-    rankings = rank_filings(inputs.corpus, variables)
+    rank = partial(Retriever(spark, embedder, out_dir).rank, variables=variables)
     if extractor:
-        attempts = widen_with(extractor, rankings, first_top_k)
+        replies = ReplyCache(spark, f"{output_folder(spark, out_dir)}/reply_cache", extractor)
+        attempts = widen_with(rank, replies.answer, inputs.corpus, first_top_k)
     else:
-        attempts = rankings.withColumns({"pool_size": F.size("ranked"), "last": widened_values(first_top_k)})
+        attempts = rank(inputs.corpus).withColumns({"pool_size": F.size("ranked"), "last": widened_values(first_top_k)})
     report = attempts.select(
         *PAIR,
         F.col("last.tries").alias("rounds"),

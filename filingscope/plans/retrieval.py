@@ -9,28 +9,24 @@ from filingscope.functions.columns import literal, or_zero
 from filingscope.functions.vectors import format_counts
 from filingscope.inputs import Inputs
 from filingscope.models.embedders import Embedder, HashingEmbedder
-from filingscope.models.pacing import is_free
-from filingscope.operators.chunking import embed_one, with_chunks, with_vectors
+from filingscope.operators.chunking import embed_one, with_chunks
 from filingscope.operators.recorded_vectors import both_ranks, fused_hits, with_recorded_rank
 from filingscope.operators.retrieval import (
     PAIR,
     diverse_hits,
-    embed_queries,
     hit_rows,
     rank_filings,
-    rank_for_own_queries,
     rank_indexed,
     rejection_reason,
     top_hits,
     with_variable_settings,
 )
 from filingscope.operators.rows import settings_table
-from filingscope.operators.sieve import named_in
 from filingscope.operators.skew import salted_join
+from filingscope.retriever import Retriever
 from filingscope.settings import DEEP_TOP_K, DEFAULT_TOP_K, TARGET_SECTIONS, Chunking, Variable, check_top_k
 from filingscope.sources.exports import save_with_quarantine
-from filingscope.sources.files import materialize, output_folder, report_folder
-from filingscope.stores.caches import VectorCache
+from filingscope.sources.files import output_folder, report_folder
 
 
 def variable_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +48,7 @@ def variable_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rankings(inputs: Inputs, embedder: Embedder, out_dir: str | None) -> DataFrame:
-    if is_free(embedder):
-        return rank_filings(inputs.corpus, inputs.variables, embedder=embedder)
-    cache = VectorCache(inputs.spark, f"{output_folder(inputs.spark, out_dir)}/chunk_index", embedder)
-    return cache.rank(materialize(with_chunks(inputs.corpus)), inputs.variables)
+    return Retriever(inputs.spark, embedder, out_dir).rank(inputs.corpus, inputs.variables)
 
 
 def retrieve_chunks(
@@ -73,10 +66,12 @@ def retrieve_chunks(
     return hit_rows(rankings, top_hits(top_k)).select(*PAIR, "rank", "chunk_id", "score")
 
 
-def scored_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_pools(
+    spark: SparkSession, data_dir: str, embedder: Embedder = HashingEmbedder(), out_dir: str | None = None
+) -> DataFrame:
     """Every candidate chunk of each filing and variable with its score, and whether scope and keywords applied."""
-    inputs = Inputs(spark, data_dir)
-    members = hit_rows(rank_filings(inputs.corpus, inputs.variables), "ranked", [*PAIR, "in_scope", "keyword_hit"])
+    rankings = _rankings(Inputs(spark, data_dir), embedder, out_dir)
+    members = hit_rows(rankings, "ranked", [*PAIR, "in_scope", "keyword_hit"])
     return members.select(*PAIR, "chunk_id", "in_scope", "keyword_hit", "score")
 
 
@@ -102,12 +97,16 @@ def retrieval_stats(
 
 
 def diverse_retrieval(
-    spark: SparkSession, data_dir: str, top_k: int = DEFAULT_TOP_K, relevance: float = 0.7
+    spark: SparkSession,
+    data_dir: str,
+    top_k: int = DEFAULT_TOP_K,
+    relevance: float = 0.7,
+    embedder: Embedder = HashingEmbedder(),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Chunks that are relevant but unlike each other, so that overlapping or copied text does not fill the prompt."""
     inputs = Inputs(spark, data_dir)
-    indexed = with_vectors(with_chunks(inputs.corpus))
-    rankings = rank_indexed(indexed, inputs.variables, embed_queries(inputs.variables))
+    rankings = Retriever(spark, embedder, out_dir).rank_with_vectors(inputs.corpus, inputs.variables)
     hits = hit_rows(rankings, diverse_hits(top_k, relevance))
     return hits.select(*PAIR, "rank", "chunk_id", "score")
 
@@ -137,21 +136,19 @@ def retrieve_for_questions(
     """The best chunks for many ad-hoc questions, each with its own filing, variable and number of chunks.
 
     A filing is embedded once, and ranked once per variable, however many questions name it. Questions that cannot be
-    answered are quarantined with the reason.
+    answered are quarantined with the reason. An embedder that is not free gets only the queries and pools of the rest.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
     questions = inputs.questions.select("question_id", *PAIR, F.coalesce("top_k", F.lit(DEFAULT_TOP_K)).alias("top_k"))
     asked = questions.dropna().where(F.col("top_k") >= 1).groupBy(*PAIR).agg(F.max("top_k").alias("depth"))
     asked = with_variable_settings(asked, inputs.catalog)
-    asked = materialize(asked.withColumn("query_vector", embed_one("query", embedder)))
-    indexed = with_vectors(with_chunks(named_in(inputs.corpus, asked)), embedder)
-    rankings = rank_for_own_queries(asked, indexed)
+    rankings = Retriever(spark, embedder, folder).rank_searches(asked, inputs.corpus)
     answers = (
         salted_join(questions, rankings.select(*PAIR, top_hits(F.col("depth")).alias("ranked")), PAIR, "left")
         .withColumn("reason", rejection_reason(F.array_size("ranked")))
         .withColumn("ranked", F.when(F.isnull("reason"), top_hits(F.col("top_k"))))
     )
-    answers = save_with_quarantine(answers, F.isnull("reason"), report_folder(output_folder(spark, out_dir), "answers"))
+    answers = save_with_quarantine(answers, F.isnull("reason"), report_folder(folder, "answers"))
     return hit_rows(answers, F.col("ranked"), ["question_id"]).select("question_id", "rank", "chunk_id", "score")
 
 
@@ -161,12 +158,14 @@ def document_retrieval(
     query: str = "thble thtion thing attion erble",
     keywords: Sequence[str] = ("thble", "thtion"),
     top_k: int = DEFAULT_TOP_K,
+    embedder: Embedder = HashingEmbedder(),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The best passages of each plain, unsectioned document for one query."""
-    documents = Inputs(spark, data_dir).documents
+    documents = Inputs(spark, data_dir).documents.withColumnRenamed("doc_id", "filing_id")
     search = Variable("search", query=query, keywords=tuple(keywords))
-    rankings = rank_filings(documents, [search], Chunking(sections=("text",)), keep=["doc_id"])
-    hits = hit_rows(rankings, top_hits(top_k), ["doc_id"])
+    rankings = Retriever(spark, embedder, out_dir).rank(documents, [search], Chunking(sections=("text",)))
+    hits = hit_rows(rankings, top_hits(top_k), [F.col("filing_id").alias("doc_id")])
     return hits.select("doc_id", "rank", F.col("input_pos").alias("chunk_pos"), "words", "score")
 
 

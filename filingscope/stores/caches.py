@@ -15,9 +15,9 @@ from filingscope.models.embedders import TEXTS_PER_CALL, Embedder, embed_in_call
 from filingscope.models.extractors import Extractor
 from filingscope.models.pacing import calling_tasks, pacing_of
 from filingscope.operators.chunking import embed_one
-from filingscope.operators.extraction import call_key, make_calls
+from filingscope.operators.extraction import Step, call_key, make_calls
 from filingscope.operators.recorded_vectors import cosines
-from filingscope.operators.retrieval import PAIR, pooled_positions, rank_indexed, rank_scored
+from filingscope.operators.retrieval import PAIR, pooled_positions, rank_for_own_queries, rank_indexed, rank_scored
 from filingscope.operators.rows import first_per_key, last_per_key, unnest
 from filingscope.operators.sieve import thinned
 from filingscope.operators.skew import salted_join
@@ -28,8 +28,6 @@ from filingscope.stores.batches import BatchTable
 TEXT_HASH = "text_md5"
 _CALLS_WORTH_A_TASK = 10
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def call_and_commit(
     table: BatchTable, model: Embedder | Extractor, filings: DataFrame, work: DataFrame, call: Step, per_call: int = 1
@@ -144,6 +142,28 @@ class VectorCache(_Cache):
         scored = self.with_vectors(chunked, pooled_positions(variables), lambda vector: cosines(vector, queries))
         return rank_scored(scored, variables, "vectors").drop("vectors")
 
+    def rank_with_vectors(self, chunked: DataFrame, variables: Sequence[Variable]) -> DataFrame:
+        """``rank``, with the pool members' ``vectors`` brought to their filings. Those of other chunks are null."""
+        if not variables:
+            return rank_indexed(chunked.withColumn("vectors", F.lit(None).cast("array<array<float>>")), variables)
+        queries = unit_rows(np.array(self.query_vectors(variables), np.float64))
+
+        def with_cosines(vector: str) -> Column:
+            return F.struct(F.col(vector).alias("vector"), cosines(vector, queries).alias("cosines"))
+
+        both = self.with_vectors(chunked, pooled_positions(variables), with_cosines)
+        scored = both.withColumn("cosines", F.col("vectors.cosines")).withColumn("vectors", F.col("vectors.vector"))
+        return rank_scored(scored, variables, "cosines").drop("cosines")
+
+    def rank_searches(self, searches: DataFrame, chunked: DataFrame, *keep: str) -> DataFrame:
+        """``rank_for_own_queries`` for stored rows of ``with_own_pools``. Only their queries and pools are embedded."""
+        hashed = searches.drop("pool").withColumns({TEXT_HASH: F.md5("query"), "text": F.col("query")})
+        embedded = self.with_vector(hashed).withColumnRenamed("vector", "query_vector")
+        members = searches.select("filing_id", F.explode("pool").alias("input_pos"))
+        pooled = chunked.join(members.groupBy("filing_id").agg(F.collect_set("input_pos").alias("pooled")), "filing_id")
+        indexed = self.with_vectors(pooled, F.col("pooled"))
+        return rank_for_own_queries(materialize(embedded), indexed, *keep)
+
 
 class ReplyCache(_Cache):
     """Every reply, raw and parsed, under its ``call_key``, with the ``model``'s name and the run it was ``asked_in``.

@@ -15,7 +15,7 @@ from filingscope.models.embedders import Embedder, HashingEmbedder
 from filingscope.models.extractors import Extractor
 from filingscope.models.pacing import is_free
 from filingscope.operators.chunking import with_chunks, with_vectors
-from filingscope.operators.extraction import SHOWN, call_key, make_calls
+from filingscope.operators.extraction import SHOWN, Step, call_key, make_calls
 from filingscope.operators.resolve import EDITION, editions_in, with_edition
 from filingscope.operators.retrieval import PAIR, embed_queries, rank_indexed
 from filingscope.operators.rows import for_each
@@ -25,7 +25,7 @@ from filingscope.sources.files import materialize, scratch_scope
 from filingscope.sources.schemas import INDEXED_FILINGS
 from filingscope.stores.batches import UpsertTable
 from filingscope.stores.buckets import filing_table
-from filingscope.stores.caches import Step, VectorCache, call_and_commit
+from filingscope.stores.caches import VectorCache, call_and_commit
 
 FILING = ["filing_id", EDITION]
 SETTLED = ("ok", "not_asked")
@@ -110,6 +110,15 @@ def retrieval_index(
     return (ChunkIndex if is_free(embedder) else PoolIndex)(spark, path, chunking, embedder, buckets)
 
 
+def _owed_calls(planned: DataFrame, owed: DataFrame) -> DataFrame:
+    """The planned calls that are owed, with their ``state`` and ``earlier`` replies. Bucketed contexts do not move."""
+    case, owed_case = F.struct(EDITION, "variable"), F.col("_case")
+    debts = owed.select(F.col("filing_id").alias("_filing"), case.alias("_case"), "state", "earlier")
+    # As an equality, the second test would become part of the join's key.
+    is_owed = (F.col("filing_id") == F.col("_filing")) & case.between(owed_case, owed_case)
+    return planned.join(debts, is_owed).drop("_filing", "_case")
+
+
 class ReplyStore:
     """An extractor's replies, raw and parsed, each with the model's name and the chunks that it was shown.
 
@@ -139,7 +148,8 @@ class ReplyStore:
         wanted = wanted if only is None else wanted.join(only, PAIR, "left_semi")
         settled, case = self._table.history().where(F.col("status").isin(*SETTLED)), [EDITION, "variable"]
         earlier = settled.groupBy(*case).agg(F.collect_set(F.struct("call", "body")).alias("earlier"))
-        return wanted.join(settled, ["state", "recipe"], "left_anti").select(*case, "state").join(earlier, case, "left")
+        unsettled = wanted.join(settled, ["state", "recipe"], "left_anti")
+        return unsettled.select("filing_id", *case, "state").join(earlier, case, "left")
 
     def _ask(self, calls: DataFrame) -> DataFrame:
         labels = {
@@ -156,15 +166,20 @@ class ReplyStore:
 
     def _ask_owed(self, filings: DataFrame, plan: Step, owed: DataFrame) -> None:
         untouched = F.isnull("earlier") & (F.col("state") == F.col(EDITION))
-        calls, new_calls, editions = owed.agg(F.count("*"), F.count_if(untouched), F.count_distinct(EDITION)).first()
-        if not calls:
+        counts = F.count_if(untouched), F.count_distinct(EDITION), F.collect_set("variable")
+        new_calls, editions, variables = owed.agg(*counts).first()
+        if not variables:
             return
+
+        def plan_owed(still_open: DataFrame) -> DataFrame:
+            return plan(still_open).where(F.col("variable").isin(variables))
+
         still_open = editions_in(filings, owed)
-        # New filings owe every call and have nothing to reuse, so their contexts need not be shuffled to a join.
-        if new_calls == editions * len(self._recipes):
-            self._ask_all(still_open, plan)
+        # New filings or variables owe all these calls and have nothing to reuse, so their contexts need no join.
+        if new_calls == editions * len(variables):
+            self._ask_all(still_open, plan_owed)
         else:
-            planned = plan(still_open).join(owed, [EDITION, "variable"])
+            planned = _owed_calls(plan_owed(still_open), owed)
             call_and_commit(self._table, self._extractor, still_open, planned, self._ask)
 
     def answer(

@@ -53,4 +53,15 @@ def test_no_filing_crosses_an_exchange_once_it_is_cached(spark, tmp_path, monkey
         values = job.extract(chosen.where("filing_id < 60")).select("filing_id", "values")
     assert tuples(values) == [(number, [str(number)]) for number in range(60)]
     assert len(exchanged) == 2 and all("_stray" in columns for columns in exchanged)
+
+    # A variable is added, and then retuned. Spark forgets the buckets behind a free embedder's scoring in Python, so
+    # only with a paid one do the contexts of a retuned variable stay where they are.
+    edits = [(r"\$(\d)", 0), (r"(\d)\b", -1)][: 1 + paid]
+    for pattern, digit in edits:
+        edited = [*variables, Variable("w", pattern=pattern)]
+        job = ExtractionJob(directory, filings, str(tmp_path), edited, embedder=embedder, buckets=2)
+        with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+            values = job.extract(chosen.where("filing_id < 60")).where("variable = 'w'").select("filing_id", "values")
+        assert tuples(values) == [(number, [str(number)[digit]]) for number in range(60)]
+    assert len(exchanged) == 2 + len(edits)
     assert not any(text in columns for columns in exchanged for text in ("section_", "chunks", "context"))

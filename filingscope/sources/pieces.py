@@ -16,10 +16,10 @@ from filingscope.sources.files import materialize
 PLACE = ["block", "serial"]
 
 
-def read_pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
+def read_pieces(spark: SparkSession, path: str, separator: str, **options) -> DataFrame:
     """The stored ``text`` between the separators of each ``file``, which ``block`` and a unique ``serial`` order."""
     return materialize(
-        spark.read.text(path, lineSep=separator).select(
+        spark.read.text(path, lineSep=separator, **options).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),

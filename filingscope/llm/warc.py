@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from filingscope.functions.columns import let
 from filingscope.operators.skew import salted_join
-from filingscope.sources.files import glob, materialize, move
+from filingscope.sources.files import glob, materialize, move, scratch_scope
+from filingscope.sources.pieces import PLACE, read_pieces, with_earlier
 
 BLANK_LINE = b"\r\n\r\n"
 ROW_FIELD = "Source-Row-ID"
@@ -25,6 +26,8 @@ ROW_FIELD = "Source-Row-ID"
 _RECORDS = "file string, offset bigint, head binary, payload binary"
 _RECORDS_ARROW = pa.schema({"file": pa.string(), "offset": pa.int64(), "head": pa.binary(), "payload": pa.binary()})
 _SEAM = BLANK_LINE + b"WARC/"
+# This part of a seam cannot overlap itself, so tasks agree on where it lies, wherever in a file they start.
+_CUT = "\nWARC/"
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]+)[ \t]*\r\n", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\r\ncontent-type:[ \t]*application/http\b", re.IGNORECASE)
 _MEMBER_BYTES = (1 << 24) - 1
@@ -76,12 +79,12 @@ def write_warc(records: DataFrame, path: str, level: int = 4) -> None:
         move(records.sparkSession, file, f"{file.removesuffix('.txt')}.warc.gz")
 
 
-def split_records(pieces: Iterable[bytes]) -> Iterator[tuple[int, bytes, bytes]]:
+def split_records(pieces: Iterable[bytes], offset: int = 0) -> Iterator[tuple[int, bytes, bytes]]:
     """The offset, head and payload of each record in a stream of bytes, cut anywhere. Holds one record at a time.
 
     Only ``Content-Length`` says where a record ends, so a payload may itself look like an archive.
     """
-    unread, offset = bytearray(), 0
+    unread = bytearray()
     for piece in pieces:
         unread += piece
         while (blank := unread.find(BLANK_LINE)) >= 0:
@@ -105,12 +108,13 @@ def split_records(pieces: Iterable[bytes]) -> Iterator[tuple[int, bytes, bytes]]
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"]))
+    """The records in rows of ``file, start, piece``. Neighbours with one ``start`` have a seam between them."""
+    rows = (row for one in batches for row in zip(one["file"].to_pylist(), one["start"].to_pylist(), one["piece"]))
     parsed, size = [], 0
-    for file, own_rows in groupby(rows, itemgetter(0)):
-        pieces = (_SEAM * bool(number) + piece.as_py() for number, (_, piece) in enumerate(own_rows))
+    for (file, start), own_rows in groupby(rows, itemgetter(0, 1)):
+        pieces = (_SEAM * bool(number) + piece.as_py() for number, (*_, piece) in enumerate(own_rows))
         try:
-            for offset, head, payload in split_records(pieces):
+            for offset, head, payload in split_records(pieces, start):
                 parsed.append((file, offset, head, payload))
                 if (size := size + len(head) + len(payload)) >= _BATCH_BYTES:
                     yield pa.record_batch(list(zip(*parsed)), _RECORDS_ARROW)
@@ -121,19 +125,67 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*parsed)), _RECORDS_ARROW)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``file, offset, head, payload`` for each record in the ``.warc.gz`` and ``.warc`` files under a path.
+def _true_claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the pieces that ``reach`` past their end, in file order, those that lie in no earlier record's payload."""
+    current, covered = None, 0
+    for batch in batches:
+        is_record = []
+        for file, start, reach in zip(*(batch[name].to_pylist() for name in ("file", "start", "reach"))):
+            is_record.append(file != current or start >= covered)
+            if is_record[-1]:
+                current, covered = file, reach
+        yield batch.filter(pa.array(is_record, pa.bool_()))
+
 
-    A compressed file of any size streams through its task. Spark would cut an uncompressed one in mid-record, so that
-    is read whole, and must fit a task's memory. Offsets count uncompressed bytes. A damaged file raises an error.
+def _record_starts(pieces: DataFrame) -> DataFrame:
+    """For the ``serial`` of each piece between cuts, the ``start`` of the record that it is a part of.
+
+    Nearly every piece is a whole record. One whose header claims more bytes than it has takes in the pieces that
+    follow, unless it is itself a part of a payload. Only the places of these rare claims are settled in sequence.
     """
+    text, mark = F.col("text"), len(_CUT) - 1
+    header = F.substring_index(text, BLANK_LINE.decode(), 1)
+    claimed = header_field("Content-Length", "text").try_cast("int").cast("bigint")
+    overrun = F.octet_length(header) + 2 * len(BLANK_LINE) + claimed - F.octet_length(text) - 1
+    sizes = pieces.select("file", *PLACE, F.octet_length(text).alias("size"), overrun.alias("overrun"))
+    placed = with_earlier(sizes, "before", F.sum, F.col("size") + len(_CUT)).fillna(0, ["before"])
+    placed = placed.withColumn("start", F.greatest(F.col("before") - mark, F.lit(0)))
+    reach = (F.col("before") + F.col("size") + 1 + F.col("overrun")).alias("reach")
+    claims = placed.where(F.col("overrun") > 0).select("file", "serial", "start", reach)
+    claims = claims.repartition("file").sortWithinPartitions("file", "start").mapInArrow(_true_claims, claims.schema)
+    marked = materialize(placed.join(claims.select("serial", "reach"), "serial", "left"))
+    covered = with_earlier(marked, "claim", F.max, F.struct("reach", "start"))
+    start = F.when(F.col("claim.reach") > F.col("start"), F.col("claim.start")).otherwise(F.col("start"))
+    return covered.select("serial", start.alias("start"))
+
+
+def _whole_records(pieces: DataFrame) -> DataFrame:
+    """``file, start, piece`` with the bytes of one record each, from the pieces of uncompressed files."""
+    parts = F.sort_array(F.collect_list(F.struct(*PLACE, "text")))["text"]
+    located = pieces.join(_record_starts(pieces), "serial")
+    records, text = located.groupBy("file", "start").agg(F.array_join(parts, _CUT).alias("text")), F.col("text")
+    # A cut took the last byte of one record, and the first bytes of the next.
+    opening, closing = F.when(F.col("start") > 0, _CUT[1:]), F.when(text.endswith("\r"), _CUT[0])
+    return records.select("file", "start", F.concat_ws("", opening, text, closing).cast("binary").alias("piece"))
 
-    def pieces(suffix: str, **options) -> DataFrame:
-        lines = spark.read.text(path, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True, **options)
-        return lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece"))
 
-    compressed, plain = pieces(".warc.gz", lineSep=_SEAM.decode()), pieces(".warc", wholetext=True)
-    return compressed.union(plain).mapInArrow(_parse_files, _RECORDS)
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """``file, offset, head, payload`` for each record in the ``.warc.gz`` and ``.warc`` files under a path.
+
+    A compressed file of any size streams through its task. An uncompressed one is shared among many tasks, which hold
+    one record at a time; its last line feed may be missing. Offsets count uncompressed bytes. An empty file has no
+    records, and a damaged one raises an error.
+    """
+    compressed, plain = ({"pathGlobFilter": name, "recursiveFileLookup": True} for name in ("*.warc.gz", "*.warc"))
+    pieces = spark.read.text(path, lineSep=_SEAM.decode(), **compressed).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.lit(0).cast("bigint").alias("start"),
+        F.col("value").cast("binary").alias("piece"),
+    )
+    if spark.read.text(path, **plain).inputFiles():
+        with scratch_scope(spark) as outside:
+            pieces = pieces.union(outside(materialize, _whole_records(read_pieces(spark, path, _CUT, **plain))))
+    return pieces.mapInArrow(_parse_files, _RECORDS)
 
 
 def describe_records(records: DataFrame) -> DataFrame:

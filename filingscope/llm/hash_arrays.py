@@ -65,12 +65,18 @@ def pack_shard(hashes: np.ndarray, counts: Sequence[np.ndarray], shard_bits: int
     return sink.getvalue().to_pybytes()
 
 
-class _Shard:
-    def __init__(self, path: Path):
-        with pa.memory_map(str(path)) as source:
-            row = pa.ipc.open_stream(source).read_next_batch()
+class Shard:
+    """The arrays of one file, as views of its bytes."""
+
+    def __init__(self, source: pa.NativeFile | pa.Buffer):
+        row = pa.ipc.open_stream(source).read_next_batch()
         self.heads, self.tails, self.codes, self.rare, *self.counts = (one.values.to_numpy() for one in row.columns)
 
+    @classmethod
+    def mapped(cls, path: Path) -> "Shard":
+        with pa.memory_map(str(path)) as source:
+            return cls(source)
+
     def _gaps(self, at: np.ndarray, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
         """1, 0 or -1 for a key that lies after, at or before the entry."""
         by_head = np.sign(heads - self.heads[at])
@@ -110,12 +116,12 @@ class MappedTable:
 
     def __init__(self, folder: Path, shard_bits: int, columns: int):
         self._folder, self._shard_bits, self._columns = folder, shard_bits, columns
-        self._shards: dict[int, _Shard | None] = {}
+        self._shards: dict[int, Shard | None] = {}
 
-    def _shard(self, number: int) -> _Shard | None:
+    def _shard(self, number: int) -> Shard | None:
         if number in self._shards:
             return self._shards[number]
-        shard = next(map(_Shard, (self._folder / f"shard={number}").glob("part-*")), None)
+        shard = next(map(Shard.mapped, (self._folder / f"shard={number}").glob("part-*")), None)
         if len(self._shards) < MAX_KEPT_MAPS:
             self._shards[number] = shard
         return shard

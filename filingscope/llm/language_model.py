@@ -3,7 +3,8 @@
 Spark counts every n-gram of the training text; none is pruned. Tasks sum their own counts and deal them to shards by
 the hash of the whole n-gram, so a frequent word or context crowds no shard. Each order's shards then hand the next
 lower order its continuation counts and the statistics of its contexts. The shards are stored as sorted hash arrays,
-which scoring tasks memory-map, so scoring shuffles nothing and the model never has to fit in a heap.
+which scoring tasks memory-map, so scoring shuffles nothing and the model never has to fit in a heap. A model too large
+for one machine stays where it is, and the lookups are sent to its shards.
 """
 
 import json
@@ -21,13 +22,16 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingscope.llm.batches import offsets_of, split_words, text_blocks
+from filingscope.llm.batches import Words, offsets_of, split_words, text_blocks
 from filingscope.llm.gram_counts import PARCELS, GramCounts, by_shard
 from filingscope.llm.hash_arrays import MappedTable, hash_rows, narrowed, pack_shard
-from filingscope.llm.steps import shuffles_released
+from filingscope.llm.routed_lookups import REQUESTS, FetchedTable, fetch, requests_for
+from filingscope.llm.steps import shuffles_released, stored
 from filingscope.sources.files import glob, mounted_path, read_json, scratch_folder, write_json
 
 SHARD_TEXT_BYTES = 16 << 20
+# The shards of 64 GB of training text, which take about as much disk.
+MAX_MAPPED_SHARDS = 4096
 UNIGRAM_PSEUDO_COUNT = 0.1
 _BLOCK_BYTES = 8 << 20
 _SCORED_BLOCK_BYTES = 5 << 20
@@ -43,6 +47,8 @@ _FILES = "table string, shard int, content binary"
 _CENSUS = "length int, total bigint, kinds bigint, n1 bigint, n2 bigint, n3 bigint, n4 bigint"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_log10 double, log10_probability double"
 
+Table = MappedTable | FetchedTable
+
 
 @dataclass(frozen=True)
 class _Folder:
@@ -63,6 +69,15 @@ class _Folder:
         return MappedTable(root / f"table={name}", shard_bits, columns)
 
 
+def _word_keys(words: Words) -> np.ndarray:
+    """The vocabulary's keys of the distinct words, and then that of the end mark."""
+    return hash_rows([np.append(words.hashes, _END_HASH)])
+
+
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
+
+
 @dataclass(frozen=True)
 class _Tokens:
     """Texts as one array of ids, each text behind ``order - 1`` start marks. ``places`` are those of true tokens."""
@@ -73,9 +88,9 @@ class _Tokens:
     per_text: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, vocabulary: MappedTable, order: int) -> "_Tokens":
+    def of(cls, texts: pa.Array, vocabulary: Table, order: int) -> "_Tokens":
         words = split_words(texts)
-        counts, word_ids = vocabulary.lookup(hash_rows([np.append(words.hashes, _END_HASH)]))
+        counts, word_ids = vocabulary.lookup(_word_keys(words))
         codes = np.insert(words.codes, np.cumsum(words.per_text), len(words.hashes))
         places = np.arange(len(codes)) + np.repeat(np.arange(1, len(texts) + 1) * (order - 1), words.per_text + 1)
         ids = np.full(places[-1] + 1, _START_ID, word_ids.dtype)
@@ -205,8 +220,7 @@ class LanguageModel:
         folder = folder or scratch_folder(spark)
         # Spark fetches a remote folder under its bare name, which must therefore differ between models.
         words_path, grams_path = (f"{folder}/{kind}-{uuid.uuid4().hex}" for kind in ("words", "grams"))
-        text_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
-        shard_bits = max(0, math.ceil(math.log2(text_bytes / shard_text_bytes)))
+        shard_bits = max(0, math.ceil(math.log2(_text_bytes(texts) / shard_text_bytes)))
 
         nothing = dict.fromkeys(("total", "kinds", "n1", "n2", "n3", "n4"), 0)
         words = _write(_count_words(texts, shard_bits), words_path).get(1, nothing)
@@ -227,7 +241,7 @@ class LanguageModel:
     def order(self) -> int:
         return len(self.discounts)
 
-    def _probabilities(self, tokens: _Tokens, tables: list[MappedTable]) -> np.ndarray:
+    def _probabilities(self, tokens: _Tokens, tables: list[Table]) -> np.ndarray:
         """Starts from the uniform distribution, and blends in each order whose context was seen."""
         probabilities = np.full(len(tokens.places), 1 / (self.vocabulary_size + 1))
         total, *followers = self.empty_context
@@ -241,30 +255,70 @@ class LanguageModel:
                 total, *followers = (column[tokens.places - 1] for column in found[1:])
         return probabilities
 
-    def _score(self, words: _Folder, grams: _Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = words.table("words", self.shard_bits, 2)
+    @property
+    def _widths(self) -> dict[str, int]:
+        """The name and number of columns of each order's table, from unigrams up."""
         widths = [_LOWER_COLUMNS] * (self.order - 1) + [1]
-        tables = [grams.table(f"grams{length}", self.shard_bits, width) for length, width in enumerate(widths, start=1)]
+        return {f"grams{length}": width for length, width in enumerate(widths, start=1)}
+
+    def _score_block(self, block: pa.RecordBatch, vocabulary: Table, tables: list[Table]) -> pa.RecordBatch:
+        tokens = _Tokens.of(block["text"], vocabulary, self.order)
         smoothed_total = self.tokens + UNIGRAM_PSEUDO_COUNT * (self.vocabulary_size + 1)
-        for block in text_blocks(batches, _SCORED_BLOCK_BYTES):
-            tokens = _Tokens.of(block["text"], vocabulary, self.order)
-            per_token = {
-                "n_known": (tokens.counts > 0).astype(np.int64),
-                "unigram_log10": np.log10((tokens.counts + UNIGRAM_PSEUDO_COUNT) / smoothed_total),
-                "log10_probability": np.log10(self._probabilities(tokens, tables)),
-            }
-            starts = offsets_of(tokens.per_text)[:-1]
-            sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
-            yield pa.record_batch({"doc_id": block["doc_id"], "n_tokens": tokens.per_text, **sums})
-
-    def score(self, docs: DataFrame) -> DataFrame:
+        per_token = {
+            "n_known": (tokens.counts > 0).astype(np.int64),
+            "unigram_log10": np.log10((tokens.counts + UNIGRAM_PSEUDO_COUNT) / smoothed_total),
+            "log10_probability": np.log10(self._probabilities(tokens, tables)),
+        }
+        starts = offsets_of(tokens.per_text)[:-1]
+        sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
+        return pa.record_batch({"doc_id": block["doc_id"], "n_tokens": tokens.per_text, **sums})
+
+    def _score_mapped(self, texts: DataFrame) -> DataFrame:
+        """Every task maps the model, and no row moves."""
+        words, grams = (_Folder.shared(texts.sparkSession, path) for path in (self.words_path, self.grams_path))
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary = words.table("words", self.shard_bits, 2)
+            tables = [grams.table(name, self.shard_bits, width) for name, width in self._widths.items()]
+            for block in text_blocks(batches, _SCORED_BLOCK_BYTES):
+                yield self._score_block(block, vocabulary, tables)
+
+        return texts.mapInArrow(score, _SCORES)
+
+    def _score_routed(self, texts: DataFrame) -> DataFrame:
+        """Blocks of texts fetch the ids of their words, then the counts of their n-grams. A task reads one shard."""
+        blocks = math.ceil(_text_bytes(texts) / _SCORED_BLOCK_BYTES)
+        fetch_from = partial(fetch, shard_bits=self.shard_bits, lots=math.ceil(blocks / 2**self.shard_bits))
+        number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).cast("int")
+        by_block = stored(texts.withColumn("block", number)).groupBy("block")
+
+        def ask_for_words(key: tuple, block: pa.Table) -> pa.Table:
+            words = split_words(block["text"].combine_chunks())
+            return requests_for(key[0].as_py(), {"words": _word_keys(words)}, self.shard_bits)
+
+        def ask_for_grams(key: tuple, block: pa.Table, entries: pa.Table) -> pa.Table:
+            tokens = _Tokens.of(block["text"].combine_chunks(), FetchedTable(entries, "words", 2), self.order)
+            hashes = {name: hash_rows(tokens.grams(length)) for length, name in enumerate(self._widths, start=1)}
+            return requests_for(key[0].as_py(), hashes, self.shard_bits)
+
+        def score(block: pa.Table, entries: pa.Table) -> pa.Table:
+            tables = [FetchedTable(entries, name, width) for name, width in self._widths.items()]
+            (whole,) = block.combine_chunks().to_batches()
+            return pa.table(self._score_block(whole, FetchedTable(entries, "words", 2), tables))
+
+        words = stored(fetch_from(by_block.applyInArrow(ask_for_words, REQUESTS), self.words_path))
+        asked = by_block.cogroup(words.groupBy("block")).applyInArrow(ask_for_grams, REQUESTS)
+        grams = stored(fetch_from(asked, self.grams_path))
+        return by_block.cogroup(words.union(grams).groupBy("block")).applyInArrow(score, _SCORES)
+
+    def score(self, docs: DataFrame, max_mapped_shards: int = MAX_MAPPED_SHARDS) -> DataFrame:
         """``doc_id, n_tokens, n_known, unigram_log10, log10_probability, perplexity`` for the whole text of every row.
 
         ``unigram_log10`` is the score of an additively smoothed unigram model, for comparison. A null or empty text
         is scored by its end mark. Repeated rows and null ids are scored like any other, other columns are ignored,
-        and an empty table gives an empty one.
+        and an empty table gives an empty one. A model of more than ``max_mapped_shards`` is not brought to every
+        machine: the lookups are shuffled to it, which gives the same scores.
         """
-        folders = (_Folder.shared(docs.sparkSession, path) for path in (self.words_path, self.grams_path))
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-        scores = texts.mapInArrow(partial(self._score, *folders), _SCORES)
+        scores = self._score_mapped(texts) if 2**self.shard_bits <= max_mapped_shards else self._score_routed(texts)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("log10_probability") / F.col("n_tokens")))

@@ -110,6 +110,24 @@ def test_a_stored_model_is_loaded_and_fetched_where_its_folder_is_not_mounted(sp
     assert LanguageModel.load(spark, folder).score(docs).collect() == [fluent, scrambled]
 
 
+@pytest.mark.parametrize(("order", "shard_text_bytes"), [(1, 10**9), (3, 50_000)])
+def test_lookups_sent_to_the_shards_give_the_textbook_scores(spark, tmp_path, monkeypatch, order, shard_text_bytes):
+    training = odd_documents() + list(enumerate(zipf_texts(0, 300)))
+    rows = training + list(enumerate(zipf_texts(1, 50))) + [(2, "never seen before")] * 200
+    model = LanguageModel.train(documents(spark, training), order, f"{tmp_path}/my model", shard_text_bytes)
+    monkeypatch.setattr(language_model, "_SCORED_BLOCK_BYTES", 20_000)
+    monkeypatch.delattr(language_model, "_Folder")
+    scores = model.score(with_clashes(documents(spark, rows)), max_mapped_shards=0)
+    textbook = Textbook([row[1] for row in training], order)
+    assert_same_rows(scores.drop("perplexity"), [(row[0], *textbook.scores(row[1])) for row in rows])
+
+
+def test_lookups_can_be_sent_to_a_model_of_nothing(spark):
+    model = LanguageModel.train(documents(spark, []))
+    assert model.score(documents(spark, [(1, "a b")]), max_mapped_shards=0).collect() == [(1, 3, 0, 0.0, 0.0, 1.0)]
+    assert model.score(documents(spark, []), max_mapped_shards=0).isEmpty()
+
+
 def test_a_model_of_nothing_scores_everything_as_certain(spark):
     model = LanguageModel.train(documents(spark, []))
     assert model.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0, 1.0)]

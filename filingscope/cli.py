@@ -41,6 +41,8 @@ def _land(options: argparse.Namespace) -> None:
     print(f"Files: {landing.files}. Filings: {landing.filings}. Bad lines set aside: {landing.bad_lines}.")
     if landing.changed_files:
         print(f"Files that changed after they landed, and were not read again: {landing.changed_files}.")
+    if landing.passed_over:
+        print(f"Files passed over as unfinished, misplaced or compressed twins: {landing.passed_over}.")
 
 
 def _extract(options: argparse.Namespace) -> None:

@@ -29,6 +29,12 @@ _USUAL_SPLITS = ("train", "validation", "test")
 _YEAR_CODES, _SPLIT_CODES, _PLACES = 1 << 16, 1 << 11, 1 << 36
 # How Spark names the folder of an empty value.
 _EMPTY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The endings by which Spark knows a compressed file.
+_COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)$"
+_DELIVERY = re.compile(
+    r"(?:year=)?(?P<year>-?[0-9]{1,10})/(?![._])(?:split=)?(?P<split>[^/]+?)(?:/[^/]+)?"
+    rf"\.json(?:l|lines)?(?:{_COMPRESSED})?"
+)
 
 
 def _first_id(year: int, split: str) -> int:
@@ -43,20 +49,30 @@ def place_of(filing_id: Column | str) -> Column:
     return F.pmod(filing_id, F.lit(_PLACES))
 
 
+def uncompressed_name(file: Column | str) -> Column:
+    """The name by which a delivery is known, so that compressing a file does not make it a new one."""
+    return F.regexp_replace(file, _COMPRESSED, "")
+
+
 def delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``<year>/<split>.jsonl`` and ``<year>/<split>/*.json*`` of a folder that is not empty, without opening it.
+    """Each ``<year>/<split>.jsonl*`` and ``<year>/<split>/*.json*`` of a folder that is not empty, without opening it.
 
     Gives the ``file``'s path in the folder, its ``bytes, year, split``, and the ``first_id`` of that year and split.
+    The last three are null for a file that is no delivery: one outside a year's folder or inside a hidden one, one
+    still in transfer under an ending such as ``.part``, and the compressed twin of another.
     """
     if not glob(spark, path):
         raise FileNotFoundError(f"there is no folder {path}")
-    files = []
-    for depth, pattern in ((2, "*/[^._]*.jsonl"), (3, "*/*/[^._]*.json*")):
-        for address, size in file_sizes(spark, f"{path}/{pattern}").items():
-            names = address.split("/")[-depth:]
-            year = int(names[0].removeprefix("year="))
-            split = unquote(names[1].removesuffix(".jsonl").removeprefix("split=")).replace(_EMPTY_FOLDER, "")
-            files.append(dict(zip(_DELIVERED.names, ("/".join(names), size, year, split, _first_id(year, split)))))
+    files, names = [], set()
+    for depth, pattern in ((2, "*/[^._]*.jsonl*"), (3, "*/*/[^._]*.json*")):
+        for address, size in sorted(file_sizes(spark, f"{path}/{pattern}").items()):
+            file = "/".join(address.split("/")[-depth:])
+            files.append({"file": file, "bytes": size})
+            name, parts = re.sub(_COMPRESSED, "", file), _DELIVERY.fullmatch(file)
+            if parts and size and name not in names:
+                year, split = int(parts["year"]), unquote(parts["split"]).replace(_EMPTY_FOLDER, "")
+                files[-1] |= {"year": year, "split": split, "first_id": _first_id(year, split)}
+                names.add(name)
     return spark.createDataFrame(pa.Table.from_pylist(files, _DELIVERED)).where(F.col("bytes") > 0)
 
 

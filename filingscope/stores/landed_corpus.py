@@ -12,7 +12,7 @@ from filingscope.actions import side_by_side
 from filingscope.functions.columns import or_zero
 from filingscope.operators.rows import settings_table
 from filingscope.settings import DEFAULT_SPLITS
-from filingscope.sources.corpus import delivered_files, read_deliveries
+from filingscope.sources.corpus import delivered_files, read_deliveries, uncompressed_name
 from filingscope.sources.files import glob, materialize, scratch_scope
 from filingscope.sources.schemas import FILINGS
 from filingscope.stores.batches import CompactingTable
@@ -24,7 +24,11 @@ _SHELF = ["year", "split"]
 
 @dataclass(frozen=True)
 class Landing:
-    """What one landing added. ``changed_files`` counts the files that have another size now than when they landed."""
+    """What one landing added, and what it left alone.
+
+    ``changed_files`` have another size now than when they landed. ``passed_over`` counts the JSON files that are no
+    deliveries, such as those still in transfer.
+    """
 
     number: int
     shelves: list[tuple[int, str]] = field(repr=False)
@@ -32,6 +36,7 @@ class Landing:
     filings: int
     bad_lines: int
     changed_files: int
+    passed_over: int = 0
 
 
 class LandedCorpus:
@@ -82,27 +87,31 @@ class LandedCorpus:
         """Add the files of a folder that have not landed yet, as the landing of the given or the next number.
 
         No other file is opened. One that has changed since it landed is only counted and logged, so deliver its new
-        lines as a new file. Without new files nothing is written.
+        lines as a new file. One that was compressed or unpacked is not new. Without new files nothing is written.
         """
         if glob(self.spark, f"{self.path}/year=*"):
             raise ValueError(f"{self.path} holds filings without a manifest; land into a new folder")
         last = self._manifest.last_batch()
         number = number or last + 1
         with scratch_scope(self.spark):
-            landed = self.manifest().select("file", F.col("bytes").alias("landed_bytes"))
-            offered = materialize(delivered_files(self.spark, downloads).join(landed, "file", "left"))
-            is_new, has_changed = F.isnull("landed_bytes"), F.col("bytes") != F.col("landed_bytes")
-            new, changed = offered.agg(F.count_if(is_new), F.count_if(has_changed)).first()
+            name = uncompressed_name("file").alias("name")
+            landed = self.manifest().select(name, F.struct("file", "bytes").alias("landed"))
+            found = materialize(delivered_files(self.spark, downloads).select("*", name).join(landed, "name", "left"))
+            is_delivery, is_new = F.isnotnull("year"), F.isnull("landed")
+            has_changed = (F.col("file") == F.col("landed.file")) & (F.col("bytes") != F.col("landed.bytes"))
+            counts = map(F.count_if, (is_delivery & is_new, has_changed, ~is_delivery))
+            new, changed, passed_over = found.agg(*counts).first()
             if new:
                 if number <= last:
                     raise ValueError(f"landing {number} is already taken by other files")
-                self._refuse_shared_ids(offered)
-                self._store(downloads, offered.where(is_new), number)
+                files = found.where(is_delivery & is_new).drop("name", "landed")
+                self._refuse_shared_ids(files)
+                self._store(downloads, files, number)
         added = self.manifest().where(F.col("landed_in") > last).groupBy(*_SHELF)
         per_shelf = sorted(added.agg(F.count("*"), F.sum("filings"), F.sum("bad_lines")).collect()) if new else []
         totals = (sum(row[column] for row in per_shelf) for column in (2, 3, 4))
-        landing = Landing(number, [tuple(row[:2]) for row in per_shelf], *totals, changed)
-        log.log(logging.WARNING if changed or landing.bad_lines else logging.INFO, "%s", landing)
+        landing = Landing(number, [tuple(row[:2]) for row in per_shelf], *totals, changed, passed_over)
+        log.log(logging.WARNING if changed or passed_over or landing.bad_lines else logging.INFO, "%s", landing)
         return landing
 
     def _scan(self, schema: str, folders: list[str], **options) -> DataFrame:

@@ -1,5 +1,6 @@
 """Landing delivered files. The filings are made up for the tests, and some lines are corrupted on purpose."""
 
+import gzip
 import json
 from datetime import datetime
 from pathlib import Path
@@ -80,6 +81,26 @@ def test_a_late_file_lands_once_even_after_a_stop_and_bad_lines_are_set_aside(tm
     assert corpus.land(downloads).files == 0 and stored_files(corpus) == files
 
 
+def test_a_file_lands_once_whether_it_is_seen_in_transfer_or_compressed_later(tmp_path, corpus):
+    def compress(name: str) -> Path:
+        plain = tmp_path / "in" / name
+        Path(f"{plain}.gz").write_bytes(gzip.compress(plain.read_bytes()))
+        return plain
+
+    strays = ["2020/train/b.jsonl.part", "2020/test.jsonl._COPYING_", "2020/_temporary/c.json", "notes/train.jsonl"]
+    for name in ("2019/train.jsonl", "2020/train/a.jsonl", *strays):
+        downloads = deliver(tmp_path, name, {"cik": name})
+    compress("2019/train.jsonl").unlink()
+    plain_twin = compress("2020/train/a.jsonl")
+    assert corpus.land(downloads) == Landing(1, [(2019, "train"), (2020, "train")], 2, 2, 0, 0, passed_over=5)
+
+    plain_twin.unlink()
+    Path(downloads, strays[0]).rename(f"{downloads}/2020/train/b.jsonl")
+    assert corpus.land(downloads) == Landing(2, [(2020, "train")], 1, 1, 0, 0, passed_over=3)
+    landed = [("2019/train.jsonl", 0, 1), ("2020/train/a.jsonl", 0, 1), (strays[0], 1, 2)]
+    assert tuples(corpus.read().select("cik", place_of("filing_id"), "landed_in")) == landed
+
+
 def test_nothing_is_landed_into_a_corpus_without_a_manifest_or_from_a_missing_folder(tmp_path, corpus):
     assert corpus.read().isEmpty() and corpus.quarantined().isEmpty()
     with pytest.raises(FileNotFoundError):

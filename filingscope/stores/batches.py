@@ -6,6 +6,7 @@ whatever the table's size; a stopped write shows nothing; and nothing is rewritt
 
 import uuid
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from filingscope.operators.rows import last_per_key
 from filingscope.operators.skew import salted_join
-from filingscope.sources.files import glob, write_json
+from filingscope.sources.files import file_sizes, glob, write_json
 
 _MARKER = "_COMMITTED"
 COMPACT_AFTER_BATCHES = 64
+BYTES_WORTH_A_FOLDER = 4 << 20
 
 
 def _folder_name(folder: str) -> str:
@@ -82,6 +84,22 @@ class CompactingTable(BatchTable):
             self.compact()
 
 
+class LogTable(BatchTable):
+    """For batches of any size: compacts itself only once it has more folders than its bytes are worth.
+
+    The folders that a read opens thus follow the table's size and not its age, and compaction costs at most
+    ``BYTES_WORTH_A_FOLDER`` per batch. A table of large batches is never rewritten.
+    """
+
+    def write(self, rows: DataFrame, batch: int | None = None) -> None:
+        super().write(rows, batch)
+        folders = self._folders()
+        budget = (len(folders) - COMPACT_AFTER_BATCHES) * BYTES_WORTH_A_FOLDER
+        sizes = (sum(file_sizes(self.spark, f"{folder}/*.parquet").values()) for folder in folders)
+        if all(total < budget for total in accumulate(sizes, initial=0)):
+            self.compact()
+
+
 class UpsertTable(CompactingTable):
     """One row per key: the greatest by the ``version`` columns, then the one written last.
 

@@ -23,7 +23,7 @@ from filingscope.operators.sieve import thinned
 from filingscope.operators.skew import salted_join
 from filingscope.settings import Variable, fingerprint
 from filingscope.sources.files import materialize, save, scratch_folder, scratch_scope
-from filingscope.stores.batches import BatchTable
+from filingscope.stores.batches import BatchTable, LogTable
 
 TEXT_HASH = "text_md5"
 _CALLS_WORTH_A_TASK = 10
@@ -81,7 +81,7 @@ class VectorCache(_Cache):
     _SCHEMA = f"{TEXT_HASH} string, model string, vector array<float>, text string"
 
     def __init__(self, spark: SparkSession, path: str, embedder: Embedder):
-        table = BatchTable(spark, f"{path}/vectors-{fingerprint(embedder.name)}", self._SCHEMA)
+        table = LogTable(spark, f"{path}/vectors-{fingerprint(embedder.name)}", self._SCHEMA)
         super().__init__(table, TEXT_HASH, embedder)
         self._queries: dict[str, list[float]] = {}
 
@@ -174,7 +174,7 @@ class ReplyCache(_Cache):
     _SCHEMA = f"call string, model string, asked_in int, body string, error_code string, {PARSED}"
 
     def __init__(self, spark: SparkSession, path: str, extractor: Extractor):
-        super().__init__(BatchTable(spark, path, self._SCHEMA), "call", extractor)
+        super().__init__(LogTable(spark, path, self._SCHEMA), "call", extractor)
 
     def answer(self, calls: DataFrame, run: int | None = None) -> DataFrame:
         """Each of the ``planned_calls`` with its reply in place of its context; ``not_asked`` if it has no hits."""

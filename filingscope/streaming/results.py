@@ -1,6 +1,7 @@
 """The whole job as a live service."""
 
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,15 @@ from filingscope.functions.values import format_values
 from filingscope.inputs import Inputs
 from filingscope.models.embedders import Embedder, HashingEmbedder
 from filingscope.models.extractors import Extractor, PatternExtractor
-from filingscope.operators.resolve import eligible_filings, match_runs, requested_runs, resolved_runs, with_ciks
+from filingscope.operators.resolve import eligible_filings, match_runs, requested_runs, with_ciks
 from filingscope.operators.retrieval import PAIR
 from filingscope.operators.scoring import score_labels, tallies
 from filingscope.operators.sieve import named_in, sieved, thinned
 from filingscope.operators.skew import salted_join
 from filingscope.settings import DEFAULT_SPLITS, DEFAULT_TOP_K, Chunking, Variable
-from filingscope.sources.files import materialize, output_folder, report_folder
+from filingscope.sources.files import materialize, output_folder, report_folder, scratch_scope
 from filingscope.sources.schemas import CASE, FILINGS, RUN
-from filingscope.stores.batches import BatchTable, GroupTable, UpsertTable
+from filingscope.stores.batches import GroupTable, LogTable, UpsertTable
 from filingscope.stores.model_output import SETTLED
 from filingscope.streaming.replay import replay_in_time
 from filingscope.streaming.sinks import for_each_batch
@@ -39,12 +40,15 @@ class LiveResults:
     A request waits until a filing for it has landed, and is served again when a later arrival is the better choice.
     A batch revisits only the filers and years that occur in it, and models see only filings that a request has chosen.
     A failed or unparsable reply empties its own row, and is asked for again when its run is next revisited. All state
-    is in tables that take each batch once, so a batch that is cut short can simply run again.
+    is in tables, and each batch is logged once, so a batch that is cut short can simply run again.
+
+    ``retry_owed`` and ``refresh`` do the work that no arrival sets off. They take turns with this object's batches, so
+    they may be called while its stream runs.
     """
 
     _RUNS = "company string, year int, shelf bigint, filing_id bigint, reason string"
     _RESULTS = (
-        "company string, year int, shelf bigint, variable string, filing_id bigint, status string, "
+        "company string, year int, variable string, filing_id bigint, status string, "
         "extracted_values string, total bigint, matched bigint"
     )
 
@@ -57,12 +61,13 @@ class LiveResults:
         folder: str,
         splits: Sequence[str] = DEFAULT_SPLITS,
     ):
-        spark = directory.sparkSession
+        self.spark = spark = directory.sparkSession
         self.directory, self.labels, self.variables = directory, labels, list(variables)
         self.extraction, self.folder, self.splits = extraction, folder, splits
-        self._arrivals = BatchTable(spark, f"{folder}/arrivals", f"shelf bigint, company string, {FILINGS}")
+        self._arrivals = LogTable(spark, f"{folder}/arrivals", f"shelf bigint, company string, {FILINGS}")
         self._runs = UpsertTable(spark, f"{folder}/runs", self._RUNS, RUN)
         self._results = GroupTable(spark, f"{folder}/results", self._RESULTS, RUN)
+        self._writing = Lock()
 
     def writer(self, requests: DataFrame, filings: DataFrame) -> DataStreamWriter:
         candidates = eligible_filings(filings, self.splits).dropna(subset=["filing_id", "cik"])
@@ -70,43 +75,81 @@ class LiveResults:
         return for_each_batch(shelved.unionByName(requests.select(*RUN), True), self.folder, self.serve)
 
     def _revisited(self, batch: int) -> DataFrame:
-        """The batch's own runs and the earlier ones on the shelves of its filings, each with the filing to use now."""
-        log, is_filing = self._arrivals.read(), F.isnotnull("filing_id")
-        arrived = log.where(F.col("batch") == batch)
-        asked = with_ciks(requested_runs(arrived.where(~is_filing)), self.directory)
-        asked = asked.select(*RUN, _shelf(F.coalesce("cik_unpadded", "company")))
-        affected = sieved(self._runs.history(), arrived.where(is_filing), "shelf").select(*asked.columns)
-        runs = materialize(asked.union(affected).distinct())
-        return materialize(match_runs(runs, self.directory, thinned(log.where(is_filing), runs, "shelf"), self.splits))
-
-    def _unserved(self, resolved: DataFrame) -> DataFrame:
-        """The runs whose stored rows are missing, come from another filing, or hold a useless reply."""
-        stored = thinned(self._results.history(), resolved, "shelf")
+        """The batch's own runs and the earlier ones on the shelves of its filings."""
+        arrived, is_filing = self._arrivals.read().where(F.col("batch") == batch), F.isnotnull("filing_id")
+        affected = sieved(self._runs.history(), arrived.where(is_filing), "shelf")
+        return requested_runs(arrived.where(~is_filing)).union(affected.select(*RUN))
+
+    def _matched(self, runs: DataFrame) -> DataFrame:
+        """Each distinct run with its shelf by the present directory, and with the filing to use now."""
+        listed = with_ciks(runs.select(*RUN), self.directory)
+        shelved = materialize(listed.select(*RUN, _shelf(F.coalesce("cik_unpadded", "company"))))
+        filings = thinned(self._arrivals.read().where(F.isnotnull("filing_id")), shelved, "shelf")
+        return materialize(match_runs(shelved, self.directory, filings, self.splits))
+
+    def _outdated(self, matches: DataFrame) -> DataFrame:
+        """The runs whose stored rows are missing, come from a filing no longer chosen, or hold a useless reply."""
+        stored = thinned(self._results.history(), matches, "company")
         latest = F.max(F.struct("batch", (~F.col("status").isin(*SETTLED)).alias("owed"), "filing_id")).alias("latest")
-        served = stored.groupBy(*RUN).agg(latest).where(~F.col("latest.owed")).select(*RUN, "latest.filing_id")
-        return materialize(resolved.join(served, [*RUN, "filing_id"], "left_anti").select(*RUN, "shelf", "filing_id"))
+        compared = matches.join(stored.groupBy(*RUN).agg(latest), RUN, "left")
+        is_outdated = F.col("latest.owed") | ~F.col("latest.filing_id").eqNullSafe(F.col("filing_id"))
+        return materialize(compared.where(is_outdated).select(*RUN, "filing_id"))
 
-    def _scores(self, runs: DataFrame, batch: int) -> DataFrame:
+    def _scores(self, runs: DataFrame) -> DataFrame:
+        """The rows of stored runs. One without a filing gets a row without a variable, which withdraws earlier ones."""
         filings = named_in(self._arrivals.read(), runs).dropDuplicates(["filing_id"])
-        replies = self.extraction.extract(filings, self.variables, batch).select(*PAIR, "status", "values")
-        cases = materialize(salted_join(runs, replies, ["filing_id"]))
+        replies = self.extraction.extract(filings, self.variables, self._arrivals.last_batch())
+        cases = materialize(salted_join(runs, replies.select(*PAIR, "status", "values"), ["filing_id"], "left"))
         verdicts = score_labels(self.labels, runs.select(*RUN), cases.select(*CASE, "values"))
         scores = cases.join(verdicts.groupBy(*CASE).agg(*tallies()), CASE, "left").fillna(0, ["total", "matched"])
-        return scores.withColumn("extracted_values", format_values("values"))
+        return scores.withColumn("extracted_values", format_values("values")).select(*_SCORES, "status")
+
+    def _revisit(self, runs: DataFrame) -> None:
+        matches = self._matched(runs)
+        outdated = self._outdated(matches)
+        if not outdated.isEmpty():
+            self._results.write(self._scores(outdated))
+        self._runs.write(matches)
 
     def serve(self, arrivals: DataFrame, batch: int) -> None:
         """Log a batch's requests and filings, and replace the rows of each run whose chosen filing is new."""
-        self._arrivals.write(arrivals, batch)
-        matches = self._revisited(batch)
-        if batch > self._results.last_batch():
-            unserved = self._unserved(resolved_runs(matches))
-            if not unserved.isEmpty():
-                self._results.write(self._scores(unserved, batch), batch)
-        self._runs.write(matches, batch)
+        with self._writing:
+            self._arrivals.write(arrivals, batch)
+            self._revisit(self._revisited(batch))
+
+    def retry_owed(self) -> int:
+        """Ask again for every failed or unparsable reply, as after an outage. Returns how many cases are still owed."""
+        with self._writing, scratch_scope(self.spark):
+            owed = materialize(self.owed())
+            if owed.isEmpty():
+                return 0
+            self._revisit(owed)
+            return self.owed().count()
+
+    def refresh(self) -> int:
+        """Make all results what a new service would give for the same arrivals. Returns how many runs changed.
+
+        Call it after starting on an earlier folder with another directory, labels, catalog, chunking, top k or model.
+        Every chosen filing is ranked again, but models get only inputs that are new, and only changed runs are written.
+        Filings outside the earlier ``splits`` were never logged, so they have to be delivered again.
+        """
+        with self._writing, scratch_scope(self.spark):
+            matches = self._matched(self._runs.history()).select(*RUN, "shelf", "filing_id", "reason")
+            fresh = materialize(self._scores(matches.select(*RUN, "filing_id")))
+            sightings = fresh.dropna(subset=["variable"]).union(self.read()).groupBy(*fresh.columns).count()
+            changed = materialize(sightings.where(F.col("count") == 1).select(*RUN).distinct())
+            if count := changed.count():
+                self._results.write(fresh.join(changed, RUN))
+            self._runs.write(matches.subtract(self._runs.read().select(*matches.columns)))
+            return count
 
     def read(self) -> DataFrame:
         """Each served case's values, its numbers of labels in ``total`` and ``matched``, and its reply's ``status``."""
-        return self._results.read().select(*_SCORES, "status")
+        return self._results.read().dropna(subset=["variable"]).select(*_SCORES, "status")
+
+    def owed(self) -> DataFrame:
+        """The served cases whose reply failed or could not be parsed, with that ``status``."""
+        return self.read().where(~F.col("status").isin(*SETTLED)).select(*CASE, "status")
 
     def waiting(self) -> DataFrame:
         """The requested companies and years for which no filing has landed yet."""

@@ -11,7 +11,8 @@ from filingscope.models.hosted import HostedChat, HostedEmbedder
 from filingscope.settings import Chunking, Variable
 from filingscope.sources.files import materialize, outside_all_scopes, scratch_folder, scratch_scope
 from filingscope.sources.schemas import DIRECTORY, FILINGS, LABELS, REQUESTS
-from filingscope.stores.batches import GroupTable
+from filingscope.stores import batches
+from filingscope.stores.batches import GroupTable, LogTable
 from filingscope.streaming.replay import catch_up, replay_in_time
 from filingscope.streaming.requests import RequestDesk
 from filingscope.streaming.results import LiveResults
@@ -64,14 +65,14 @@ def test_scratch_folders_do_not_grow_over_a_hundred_batches(spark, shared, tmp_p
 def test_two_tables_are_replayed_together_in_order_of_time(spark, shared, tmp_path):
     times = [(at(minute),) for minute in range(30)]
     even, odd = frame(spark, "a timestamp_ntz", times[::2]), frame(spark, "b timestamp_ntz", times[1::2])
-    batches = []
+    seen = []
 
     def job(one, other):
-        return for_each_batch(one.union(other), str(tmp_path), lambda rows, _: batches.append(tuples(rows)))
+        return for_each_batch(one.union(other), str(tmp_path), lambda rows, _: seen.append(tuples(rows)))
 
     replay_in_time(job, a=even, b=odd)
-    assert len(batches) >= 3 and sorted(sum(batches, [])) == times
-    assert (batches[0], batches[-1]) == (times[:10], times[20:])
+    assert len(seen) >= 3 and sorted(sum(seen, [])) == times
+    assert (seen[0], seen[-1]) == (times[:10], times[20:])
 
 
 def test_a_request_waits_is_served_and_is_served_again_by_a_better_filing(spark, shared, tmp_path, monkeypatch):
@@ -109,6 +110,55 @@ def test_a_request_waits_is_served_and_is_served_again_by_a_better_filing(spark,
     assert tuples(live.quarantined()) == quarantined and not any(shared.iterdir())
 
 
+def test_owed_replies_and_a_changed_setup_are_caught_up_without_arrivals(spark, shared, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER_BATCHES", 2)
+    requests, filings = Inbox(spark, tmp_path / "requests", REQUESTS), Inbox(spark, tmp_path / "filings", FILINGS)
+    texts = {number: passage(90, f"sales were ${number}") for number in range(1, 7)}
+
+    def start_with(name: str, filers: dict, labels: list, variables: list, **faults) -> tuple[LiveResults, FakeService]:
+        service = FakeService(tmp_path / name, **faults)
+        directory = frame(spark, DIRECTORY, [(filer, str(filer), ticker) for ticker, filer in filers.items()])
+        extraction = CachedExtraction(spark, f"{tmp_path}/out", **hosted(service))
+        catalog = list(map(Variable, variables))
+        return LiveResults(directory, frame(spark, LABELS, labels), catalog, extraction, f"{tmp_path}/out"), service
+
+    tickers = ["SAME", "MOVED", "GONE", "LISTED"]
+    earlier = dict(zip(tickers, (1, 2, 3)))
+    live, _ = start_with("outage", earlier, [], ["v"], garbles="$2")
+    requests.land(*[(number, ticker, 2020) for number, ticker in enumerate(tickers)])
+    filings.land(*[filing(10 * filer, str(filer), section_7=texts[filer]) for filer in range(1, 6)])
+    catch_up(spark, live.writer(requests.stream, filings.stream))
+    assert tuples(live.owed()) == [("MOVED", 2020, "v", "unparsable")]
+    live, service = start_with("mended", earlier, [], ["v"])
+    assert live.retry_owed() == live.retry_owed() == 0 and len(service.calls("*")) == 1
+
+    later, labels = {"SAME": 1, "MOVED": 4, "LISTED": 5}, [("LISTED", 2020, "v", "5")]
+    live, service = start_with("relisted", later, labels, ["v"])
+    assert live.refresh() == 3 and service.texts_sent() == [texts[4], texts[5]] and len(service.calls("chat")) == 2
+    served = [("LISTED", "v", 50, "5", 1, 1), ("MOVED", "v", 40, "4", 0, 0), ("SAME", "v", 10, "1", 0, 0)]
+    assert tuples(live.read().drop("year", "status")) == served
+    assert tuples(live.quarantined()) == [("GONE", 2020, "unknown_ticker")]
+
+    live, service = start_with("renamed", later, [("SAME", 2020, "w", "9")], ["w"])
+    assert live.refresh() == 3 and service.texts_sent() == ["What is the w?"]
+    # Better filings arrive both for the filer that a ticker has left and for its present one.
+    filings.land(filing(1, "2", section_7=texts[2]), filing(2, "4", section_7=texts[6]))
+    catch_up(spark, live.writer(requests.stream, filings.stream))
+    served = [("LISTED", "w", 50, "5", 0, 0), ("MOVED", "w", 2, "6", 0, 0), ("SAME", "w", 10, "1", 1, 0)]
+    assert tuples(live.read().drop("year", "status")) == served and not any(shared.iterdir())
+
+
+@pytest.mark.parametrize(("rows", "open_folders"), [(1, 3), (5000, 9)])
+def test_a_log_gathers_its_small_batches_and_leaves_large_ones_alone(spark, tmp_path, monkeypatch, rows, open_folders):
+    monkeypatch.setattr(batches, "COMPACT_AFTER_BATCHES", 3)
+    monkeypatch.setattr(batches, "BYTES_WORTH_A_FOLDER", 10_000)
+    log = LogTable(spark, str(tmp_path), "id bigint")
+    for batch in (*range(1, 10), 4):
+        log.write(spark.range(rows, numPartitions=1), batch)
+    assert tuples(log.read().groupBy("batch").count()) == [(batch, rows) for batch in range(1, 10)]
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == open_folders
+
+
 def test_the_request_desk_takes_the_callers_models_and_settings(spark, shared, tmp_path):
     service, inbox = FakeService(tmp_path / "calls"), Inbox(spark, tmp_path / "in", REQUESTS)
     filings = frame(spark, FILINGS, [filing(section_7=f"{passage(70, '$1')} {passage(70, '$22222')}")])

@@ -18,6 +18,8 @@ from filingscope.stores.buckets import BucketedTable
 # Names the kind of revisit whose payload equals an earlier one's, as WARC 1.1 spells it.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_PLACE = ["file", "offset", "head"]
+
 
 class DigestCollisionError(ValueError):
     """Two different payloads have one address, so storing either would lose the other."""
@@ -86,6 +88,18 @@ def _refuse_collisions(identified: DataFrame) -> None:
         raise DigestCollisionError(f"different payloads have the address {clash.address.hex()}")
 
 
+def _is_sound() -> Column:
+    return address_of("payload").eqNullSafe(F.col("address"))
+
+
+def _distinct_payloads(rows: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """``address, payload`` once for each payload that is not empty, or only for the stored addresses ``wanted``."""
+    offered = rows.where(F.length("payload") > 0).select(address_of("payload").alias("address"), "payload")
+    if wanted is None:
+        return offered.dropDuplicates(["address"])
+    return sieved(offered, wanted, "address").dropDuplicates(["address"]).join(wanted, "address", "left_semi")
+
+
 class ContentArchive:
     """Two lasting tables under ``path``: the ``heads`` of all records, and ``payloads`` by their SHA-256 ``address``.
 
@@ -103,26 +117,32 @@ class ContentArchive:
         self.payloads = BucketedTable(spark, f"{path}/payloads", payloads, "address", buckets, compression="zstd")
 
     def _store(self, heads: DataFrame, payloads: DataFrame) -> None:
-        offered = payloads.where(F.length("payload") > 0).select(address_of("payload").alias("address"), "payload")
         if self.heads.last_batch():
             _refuse_collisions(sieved(self.heads.read(), heads, "address").unionByName(heads, allowMissingColumns=True))
+        new = None
         if self.payloads.last_batch():
             new = stored(heads.select("address").distinct().join(self.payloads.read(), "address", "left_anti"))
-            distinct = sieved(offered, new, "address").dropDuplicates(["address"]).join(new, "address", "left_semi")
-        else:
-            distinct = offered.dropDuplicates(["address"])
         with shuffles_released(self.spark):
-            self.payloads.write(distinct)
+            self.payloads.write(_distinct_payloads(payloads, new))
         self.heads.write(heads)
 
-    def add_records(self, records: DataFrame) -> None:
-        """Archive the rows of ``read_warc`` as they are. A null payload is empty; a null head is no record."""
-        payload = F.coalesce("payload", F.lit(b""))
+    def add_records(self, records: DataFrame) -> int:
+        """Archive the rows of ``read_warc`` as they are, and return how many were new.
+
+        A record that is already held from the same file and offset is skipped, so a growing folder can be added again
+        and again. A null payload is empty; a null head is no record.
+        """
+        payload, identity = F.coalesce("payload", F.lit(b"")), [*_PLACE, "address"]
         records = records.where(F.isnotnull("head"))
         with scratch_scope(self.spark):
-            heads = stored(records.select("file", "offset", "head", *_identifiers(payload)))
-            _refuse_collisions(heads)
-            self._store(heads, records)
+            heads = stored(records.select(*_PLACE, *_identifiers(payload)))
+            if self.heads.last_batch():
+                held = sieved(self.heads.read(), heads, "file").select(*identity)
+                heads = stored(heads.join(held, identity, "left_anti"))
+            if added := heads.count():
+                _refuse_collisions(heads)
+                self._store(heads, records)
+            return added
 
     def add_pages(self, pages: DataFrame, captured_at: datetime | None = None, min_revisit_bytes: int = 0) -> None:
         """Archive one record for each row of ``page_id, url, html``, whose payload is the whole HTML in UTF-8.
@@ -146,10 +166,30 @@ class ContentArchive:
         if wanted is not None:
             heads = stored(heads.where(wanted))
             payloads = sieved(payloads, heads, "address")
-        is_sound = address_of("payload") == F.col("address")
-        payloads = payloads.select("address", F.when(is_sound, F.col("payload")).alias("payload"))
+        payloads = payloads.where(_is_sound()).select("address", "payload")
         lost = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.lower(F.hex("address"))))
-        place, is_empty = ["file", "offset", "head"], F.col("size") == 0
-        joined = salted_join(heads.where(~is_empty).select(*place, "address"), payloads, ["address"], "left")
-        rebuilt = joined.select(*place, F.coalesce("payload", lost).alias("payload"))
-        return rebuilt.union(heads.where(is_empty).select(*place, F.lit(b"")))
+        is_empty = F.col("size") == 0
+        joined = salted_join(heads.where(~is_empty).select(*_PLACE, "address"), payloads, ["address"], "left")
+        rebuilt = joined.select(*_PLACE, F.coalesce("payload", lost).alias("payload"))
+        return rebuilt.union(heads.where(is_empty).select(*_PLACE, F.lit(b"")))
+
+    def audit(self) -> DataFrame:
+        """``file, offset, head, address, fault`` of each record whose payload is ``missing`` or ``damaged``.
+
+        Every stored payload is hashed once, where it lies. An empty result means that all records can be rebuilt.
+        """
+        verdicts = self.payloads.read().groupBy("address").agg(F.bool_or(_is_sound()).alias("sound"))
+        heads = self.heads.read().where(F.col("size") > 0).select(*_PLACE, "address")
+        fault = F.when(F.isnull("sound"), "missing").when(~F.col("sound"), "damaged").alias("fault")
+        judged = salted_join(heads, verdicts, ["address"], "left").select(*heads.columns, fault)
+        return judged.where(F.isnotnull("fault"))
+
+    def repair(self, copies: DataFrame) -> None:
+        """Restore the payloads that ``audit`` finds at fault from any rows with a ``payload``, such as a later crawl's.
+
+        The address alone proves a copy right. Other payloads are ignored, and no record is added.
+        """
+        with scratch_scope(self.spark):
+            lost = stored(self.audit().select("address").distinct())
+            if not lost.isEmpty():
+                self.payloads.write(_distinct_payloads(copies, lost))

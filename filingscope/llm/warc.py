@@ -8,7 +8,8 @@ import gzip
 import re
 import string
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from functools import partial
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -28,9 +29,11 @@ _RECORDS_ARROW = pa.schema({"file": pa.string(), "offset": pa.int64(), "head": p
 _SEAM = BLANK_LINE + b"WARC/"
 # This part of a seam cannot overlap itself, so tasks agree on where it lies, wherever in a file they start.
 _CUT = "\nWARC/"
+_VERSION_LINE = re.compile(rb"WARC/[0-9]\.[0-9]+\r\n")
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]+)[ \t]*\r\n", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\r\ncontent-type:[ \t]*application/http\b", re.IGNORECASE)
 _MEMBER_BYTES = (1 << 24) - 1
+_LARGEST_ROW_BYTES = (1 << 31) - 1
 _BATCH_BYTES = 1 << 22
 # The digits of conv() in base 32, and those of RFC 4648.
 _CONV_DIGITS, _BASE32_DIGITS = string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567"
@@ -79,44 +82,69 @@ def write_warc(records: DataFrame, path: str, level: int = 4) -> None:
         move(records.sparkSession, file, f"{file.removesuffix('.txt')}.warc.gz")
 
 
-def split_records(pieces: Iterable[bytes], offset: int = 0) -> Iterator[tuple[int, bytes, bytes]]:
-    """The offset, head and payload of each record in a stream of bytes, cut anywhere. Holds one record at a time.
-
-    Only ``Content-Length`` says where a record ends, so a payload may itself look like an archive.
-    """
-    unread = bytearray()
-    for piece in pieces:
-        unread += piece
-        while (blank := unread.find(BLANK_LINE)) >= 0:
-            block = blank + len(BLANK_LINE)
-            length = _LENGTH.search(unread, 0, block)
-            if not (unread.startswith(b"WARC/") and length):
-                raise ValueError(f"no WARC header at byte {offset}")
-            end = block + int(length[1])
-            if len(unread) < end + len(BLANK_LINE):
-                break
+def _payload_bounds(unread: bytearray, offset: int, more_follows: bool) -> tuple[int, int] | None:
+    """Where the payload of the record in front begins and ends, or None until enough bytes are there to tell."""
+    if (blank := unread.find(BLANK_LINE)) >= 0:
+        block = blank + len(BLANK_LINE)
+        length = _LENGTH.search(unread, 0, block)
+        if not (unread.startswith(b"WARC/") and length):
+            raise ValueError(f"no WARC header at byte {offset}")
+        end = block + int(length[1])
+        if end > _LARGEST_ROW_BYTES:
+            raise ValueError(f"the record at byte {offset} claims more bytes than a row can hold")
+        if len(unread) >= end + len(BLANK_LINE):
             if not unread.startswith(BLANK_LINE, end):
                 raise ValueError(f"the record at byte {offset} does not end where its length says")
             if _HOLDS_HTTP.search(unread, 0, block):
                 blank = unread.find(BLANK_LINE, block, end)
                 block = end if blank < 0 else blank + len(BLANK_LINE)
-            yield offset, bytes(unread[:block]), bytes(unread[block:end])
-            del unread[: end + len(BLANK_LINE)]
-            offset += end + len(BLANK_LINE)
-    if unread:
-        raise ValueError(f"the record at byte {offset} is cut off")
+            return block, end
+    if more_follows:
+        return None
+    raise ValueError(f"the record at byte {offset} is cut off")
+
 
+def split_records(
+    pieces: Iterable[bytes], offset: int = 0, salvage: bool = False
+) -> Iterator[tuple[int, bytes | None, bytes]]:
+    """The offset, head and payload of each record in a stream of bytes, cut anywhere. Holds what one record claims.
 
-def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Only ``Content-Length`` says where a record ends, so a payload may itself look like an archive. Damage raises an
+    error. With ``salvage``, the bytes from there to the next version line are given as a payload without a head.
+    """
+    unread = bytearray()
+    for piece in chain(pieces, [None]):
+        more_follows = piece is not None
+        unread += piece or b""
+        while unread:
+            try:
+                if not (bounds := _payload_bounds(unread, offset, more_follows)):
+                    break
+                start, end = bounds
+                head, size = bytes(unread[:start]), end + len(BLANK_LINE)
+            except ValueError:
+                if not salvage:
+                    raise
+                resumption = _VERSION_LINE.search(unread, 1)
+                if more_follows and not resumption:
+                    break
+                head, start = None, 0
+                end = size = resumption.start() if resumption else len(unread)
+            yield offset, head, bytes(unread[start:end])
+            del unread[:size]
+            offset += size
+
+
+def _parse_files(salvage: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The records in rows of ``file, start, piece``. Neighbours with one ``start`` have a seam between them."""
     rows = (row for one in batches for row in zip(one["file"].to_pylist(), one["start"].to_pylist(), one["piece"]))
     parsed, size = [], 0
     for (file, start), own_rows in groupby(rows, itemgetter(0, 1)):
         pieces = (_SEAM * bool(number) + piece.as_py() for number, (*_, piece) in enumerate(own_rows))
         try:
-            for offset, head, payload in split_records(pieces, start):
+            for offset, head, payload in split_records(pieces, start, salvage):
                 parsed.append((file, offset, head, payload))
-                if (size := size + len(head) + len(payload)) >= _BATCH_BYTES:
+                if (size := size + len(head or b"") + len(payload)) >= _BATCH_BYTES:
                     yield pa.record_batch(list(zip(*parsed)), _RECORDS_ARROW)
                     parsed, size = [], 0
         except ValueError as error:
@@ -169,12 +197,16 @@ def _whole_records(pieces: DataFrame) -> DataFrame:
     return records.select("file", "start", F.concat_ws("", opening, text, closing).cast("binary").alias("piece"))
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, salvage: bool = False) -> DataFrame:
     """``file, offset, head, payload`` for each record in the ``.warc.gz`` and ``.warc`` files under a path.
 
     A compressed file of any size streams through its task. An uncompressed one is shared among many tasks, which hold
     one record at a time; its last line feed may be missing. Offsets count uncompressed bytes. An empty file has no
     records, and a damaged one raises an error.
+
+    With ``salvage``, reading goes on at the next record, and each damaged stretch is a row with a null ``head`` and its
+    bytes as ``payload``. Records inside a damaged record's payload then count as the file's own. Broken compression
+    still raises an error, since it cannot be told from a failed read.
     """
     compressed, plain = ({"pathGlobFilter": name, "recursiveFileLookup": True} for name in ("*.warc.gz", "*.warc"))
     pieces = spark.read.text(path, lineSep=_SEAM.decode(), **compressed).select(
@@ -185,7 +217,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     if spark.read.text(path, **plain).inputFiles():
         with scratch_scope(spark) as outside:
             pieces = pieces.union(outside(materialize, _whole_records(read_pieces(spark, path, _CUT, **plain))))
-    return pieces.mapInArrow(_parse_files, _RECORDS)
+    return pieces.mapInArrow(partial(_parse_files, salvage), _RECORDS)
 
 
 def describe_records(records: DataFrame) -> DataFrame:

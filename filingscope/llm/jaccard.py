@@ -20,11 +20,11 @@ from filingscope.functions.columns import or_zero
 from filingscope.llm.batches import offsets_of, text_blocks
 from filingscope.llm.shingles import Similarity
 from filingscope.llm.signature_tree import SignatureTree
-from filingscope.llm.steps import stored
+from filingscope.llm.steps import identified, join_numbering_copies, stored
 from filingscope.llm.text import digest_of
 from filingscope.operators.components import connected_components
 from filingscope.operators.sieve import sieved
-from filingscope.operators.skew import salted_join
+from filingscope.operators.skew import CROWDED_ROWS, salted_join
 
 TILE_SHINGLES = 1 << 20
 # A small set counts as this many shingles, which bounds the number of sets in a tile.
@@ -207,14 +207,15 @@ class JaccardJoin:
 
     def without_duplicates(self) -> DataFrame:
         """Of each component one row, unchanged: that with the least id. Rows that surely stay are not shuffled."""
-        rows = self._per_document(self._links(spanning=True), self._nodes).where(F.col("n_shingles") > 0)
-        leads = F.bool_or(F.col("first") == F.col("identity")).alias("leads")
-        verdicts = rows.groupBy("identity").agg(leads, F.count("*").alias("rows"))
-        losing = stored(verdicts.where(~F.col("leads") | (F.col("rows") > 1)))
-        packed = self._docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
-        copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-        judged = sieved(packed, losing, "identity").join(losing, "identity", "left").withColumn("copy", copy)
-        kept = judged.where(F.isnull("leads") | (F.col("leads") & (F.col("copy") == 1)))
+        rows = self._per_document(self._links(spanning=True), self._nodes)
+        leads = F.bool_or(F.col("first") == F.col("identity")).cast("bigint")
+        staying = F.when(F.max("n_shingles") > 0, leads).otherwise(F.count("*"))
+        verdicts = rows.groupBy("identity").agg(staying.alias("staying"), F.count("*").alias("copies"))
+        # A crowd that stays whole is listed too, since it could pass the sieve by chance.
+        losing = stored(verdicts.where(F.col("copies") > F.least("staying", F.lit(CROWDED_ROWS))))
+        packed = identified(self._docs, _identity())
+        judged = join_numbering_copies(sieved(packed, losing, "identity"), losing, losing, "left")
+        kept = judged.where(F.isnull("staying") | (F.col("copy") < F.col("staying")))
         return sieved(packed, losing, "identity", "left_anti").select("row.*").union(kept.select("row.*"))
 
     @cached_property

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingscope.llm.steps import join_numbering_copies, stored, with_running_total
+from filingscope.llm.steps import identified, join_numbering_copies, stored, with_running_total
 from filingscope.llm.text import WORD, count_matches
 from filingscope.operators.skew import salted_join
 
@@ -196,7 +196,7 @@ class SourceMixer:
         )
         lined_up = stored(with_running_total(lots, "pattern", ["lot", "identity"], F.col("size") * F.col("copies")))
         facts = salted_join(lined_up, self._stretches(plan), ["pattern"])
-        rows = join_numbering_copies(self._docs, self._identity, facts, *replaced)
+        rows = join_numbering_copies(identified(self._docs, self._identity, *replaced), facts, self._members)
 
         def stretch_of(earlier_passes: Column) -> Column:
             start = earlier_passes * F.col("one_pass") + F.col("before") + F.col("copy") * F.col("size")

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from filingscope.llm.batches import text_blocks
+from filingscope.llm.steps import number_crowds, stored
 from filingscope.llm.text import or_empty
 from filingscope.llm.tokenizing import BLOCK_BYTES, TOKEN_TYPE, TextEncoder
+from filingscope.operators.sieve import sieved
 
 _PLACED_PIECES = pa.schema(
     {
@@ -120,6 +122,20 @@ def _place(pieces: Iterator[_Piece], capacity: Capacity, next_sequence: int) ->
         pool.clear()
 
 
+def _dealt(texts: DataFrame, task_bytes: int) -> DataFrame:
+    """The rows in tasks and in order by a hash of each. Repeats that would overfill a task each get another hash."""
+    size, drawn = F.octet_length("text") + _ROW_BYTES, texts.withColumn("lot", F.xxhash64("doc_id", "text"))
+    lots = drawn.groupBy("lot").agg(F.sum(size).alias("bytes"), (F.sum(size) - F.max(size) > task_bytes).alias("crowd"))
+    total_bytes, any_crowd = lots.agg(F.sum("bytes"), F.bool_or("crowd")).first()
+    if any_crowd:
+        crowds = stored(lots.where("crowd"))
+        numbered = number_crowds(sieved(drawn, crowds, "lot"), "lot")
+        redrawn = numbered.withColumn("lot", F.xxhash64("lot", "copy")).drop("copy")
+        drawn = sieved(drawn, crowds, "lot", "left_anti").unionByName(redrawn)
+    tasks = math.ceil((total_bytes or 1) / task_bytes)
+    return drawn.repartition(tasks, "lot").sortWithinPartitions("lot", "doc_id").drop("lot")
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_definition: str,
@@ -139,16 +155,13 @@ def pack_documents(
     fixed order, and a rerun or a retried task packs alike. Token ids are never shuffled.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_empty()).alias("text"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _cut(batches, encoder(definition.value), end_id, capacity.tokens)
         return _place(pieces, capacity, TaskContext.get().partitionId() << _SEQUENCE_BITS_PER_TASK)
 
-    lot = F.xxhash64("doc_id", "text")
-    dealt = texts.repartition(math.ceil(total_bytes / task_bytes), lot).sortWithinPartitions(lot, "doc_id")
-    return dealt.mapInArrow(pack, from_arrow_schema(_PLACED_PIECES))
+    return _dealt(texts, task_bytes).mapInArrow(pack, from_arrow_schema(_PLACED_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

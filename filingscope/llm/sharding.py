@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingscope.llm.steps import join_numbering_copies, stored, with_running_total
+from filingscope.llm.steps import identified, join_numbering_copies, stored, with_running_total
 from filingscope.llm.text import digest_of, or_empty
 from filingscope.operators.skew import salted_join
 
@@ -88,7 +88,7 @@ def assign_shards(docs: DataFrame, shards: int, group: Column | str = "text", si
     members = stored(counted.withColumn("group", F.col("identity.group")))
     placed = stored(schedule_groups(members.groupBy("group").agg(F.sum("size").alias("size")), shards))
     seats = with_running_total(salted_join(members, placed, ["group"]), "shard", ["identity"], F.col("copies"))
-    seated = join_numbering_copies(docs, identity, seats, "shard", "slot")
+    seated = join_numbering_copies(identified(docs, identity, "shard", "slot"), seats, members)
     return seated.select("row.*", "shard", (F.col("before") + F.col("copy")).alias("slot"))
 
 

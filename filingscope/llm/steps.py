@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filingscope.operators import skew
+from filingscope.operators.sieve import sieved
 from filingscope.sources.files import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -45,12 +47,39 @@ def with_running_total(rows: DataFrame, key: str, order: Sequence[str], weight:
     )
 
 
-def join_numbering_copies(rows: DataFrame, identity: Column, facts: DataFrame, *replaced: str) -> DataFrame:
-    """Each row, as the struct ``row`` without the ``replaced`` columns, beside the facts of its ``identity``.
+def identified(rows: DataFrame, identity: Column, *replaced: str) -> DataFrame:
+    """Each row's ``identity``, and the row itself as the struct ``row``, without the ``replaced`` columns."""
+    row = F.struct("*").dropFields(*replaced) if replaced else F.struct("*")
+    return rows.select(identity.alias("identity"), row.alias("row"))
+
+
+def number_crowds(rows: DataFrame, key: str, facts: DataFrame | None = None, how: str = "inner") -> DataFrame:
+    """Adds ``copy``, which counts from 0 among the rows of a key that is not null, and any ``facts`` about that key.
 
-    ``facts`` has one row per value of the struct ``identity``. Rows that share one are numbered from 0 in ``copy``.
+    The rows are numbered in the partitions where they lie, and only each partition's counts meet. So no key is ever
+    gathered in one task, at the price of storing the rows once.
     """
-    row = F.struct("*").dropFields(*replaced) if replaced else F.struct("*")
-    packed = rows.select(identity.alias("identity"), row.alias("row"))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity")) - 1
-    return packed.join(facts, "identity").withColumn("copy", copy)
+    places = {"_slice": F.spark_partition_id(), "copy": F.monotonically_increasing_id()}
+    placed = stored(rows.sortWithinPartitions(key).withColumns(places))
+    slices = placed.groupBy(key, "_slice").agg(F.count("*").alias("_rows"), F.min("copy").alias("_first"))
+    earlier = F.sum("_rows").over(Window.partitionBy(key).orderBy("_slice")) - F.col("_rows")
+    shifts = slices.select(key, "_slice", (earlier - F.col("_first")).alias("_shift"))
+    shifted = placed.join(shifts if facts is None else shifts.join(facts, key, how), [key, "_slice"])
+    return shifted.withColumn("copy", F.col("copy") + F.col("_shift")).drop("_slice", "_shift")
+
+
+def join_numbering_copies(rows: DataFrame, facts: DataFrame, census: DataFrame, how: str = "inner") -> DataFrame:
+    """``identified`` rows beside the one row of facts about their identity, and numbered from 0 within it in ``copy``.
+
+    ``census`` is a stored table of ``identity, copies``. Identities too common for one task go by ``number_crowds``.
+    """
+
+    def gathered(few: DataFrame) -> DataFrame:
+        copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity")) - 1
+        return few.join(facts, "identity", how).withColumn("copy", copy)
+
+    crowds = census.where(F.col("copies") > skew.CROWDED_ROWS)
+    if not crowds.count():
+        return gathered(rows)
+    crowded = number_crowds(sieved(rows, crowds, "identity"), "identity", facts, how)
+    return gathered(sieved(rows, crowds, "identity", "left_anti")).unionByName(crowded)

@@ -115,7 +115,9 @@ def test_a_crowd_of_near_copies_is_connected_without_meeting_itself(spark, monke
     assert sent == [2 * 2000, 0]
 
 
-def test_one_unchanged_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("crowded_rows", [1, 1000])
+def test_one_unchanged_row_of_each_group_stays(spark, monkeypatch, crowded_rows):
+    monkeypatch.setattr("filingscope.operators.skew.CROWDED_ROWS", crowded_rows)
     text = prose(1, 200)
     kept = [(3, edited(text, 0, 1)), (5, "alone"), (6, None), (6, None), (7, ""), (None, "no id")]
     rows = [(None, text), (9, text), (4, text.upper().replace("É", "é")), (5, "alone"), *kept, kept[0]]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from filingscope.llm import mixing
 from filingscope.llm.mixing import SourceMixer, capped_targets, route_tokens
 from filingscope.llm.queries import source_mix
+from filingscope.operators import skew
 from tests.helpers import AS_IF_LARGE, assert_same_rows, session_settings
 from tests.llm.corpora import documents, odd_documents, prose, with_clashes, words, write_corpus
 
@@ -82,7 +83,7 @@ def test_shared_documents_go_where_they_save_the_most_repeats(spark):
     assert {row.doc_id for row in reseeded.collect()} != {row.doc_id for row in drawn if not row.drawn_for}
 
 
-def test_odd_rows_are_drawn_alike_under_any_partitioning(spark):
+def test_odd_rows_are_drawn_alike_under_any_partitioning(spark, monkeypatch):
     rows = odd_documents() + [(7, "again and again", None, "hot", None)] * 40
     mixer = SourceMixer(with_clashes(documents(spark, rows)))
     plan = mixer.plan({"a": 1, "B": 1, "": 1, None: 1, "hot": 1}, budget_share=0.02)
@@ -91,6 +92,7 @@ def test_odd_rows_are_drawn_alike_under_any_partitioning(spark):
     assert all(len(row.drawn_for) <= (2 if row.size else 0) for row in drawn)
     assert sum(3 * row.drawn_for.count("hot") for row in drawn) == pytest.approx(plan.targets["hot"], abs=2)
     reordered = with_clashes(documents(spark, rows[::-1]).repartition(3))
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 20)
     mixed = SourceMixer(reordered).mix(plan)
     assert mixed.columns == reordered.columns
     assert_same_rows([row[:5] for row in mixed.collect()], [row[:5] for row in drawn for _ in row.drawn_for])

@@ -1,6 +1,6 @@
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +98,17 @@ def test_odd_rows_come_back_whole_from_many_tasks_and_pools(spark, monkeypatch,
     assert_same_rows(pack(documents(spark, rows[::-1]).repartition(5)), pieces)
 
 
+def test_a_crowd_of_equal_rows_is_packed_by_many_tasks_and_alike_under_any_partitioning(spark, definition):
+    rows = [(None, prose(0, 30))] * 600 + [(n, prose(n, 30)) for n in range(100)]
+    packed, again = (
+        pack_documents(documents(spark, rows).repartition(tasks), definition, 0, task_bytes=40_000).collect()
+        for tasks in (2, 5)
+    )
+    assert_same_rows([piece[:5] for piece in packed], true_pieces(definition, rows, 2048))
+    assert_same_rows(again, packed)
+    assert max(Counter(piece.sequence_id >> packing._SEQUENCE_BITS_PER_TASK for piece in packed).values()) < 300
+
+
 def test_only_a_document_longer_than_a_sequence_is_cut(spark, definition):
     pieces = pack_documents(documents(spark, [(7, "a " * 7), (8, "a " * 8)]), definition, 0, Capacity(tokens=8))
     assert_same_rows(pieces.select("doc_id", "start", "length"), [(7, 0, 8), (8, 0, 8), (8, 8, 1)])

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from filingscope.llm.queries import document_shards
 from filingscope.llm.sharding import ShardHeap, assign_shards, write_shards
+from filingscope.operators import skew
 from tests.helpers import AS_IF_LARGE, assert_same_rows, read_table, session_settings
 from tests.llm.corpora import documents, odd_documents, with_clashes
 
@@ -48,7 +49,7 @@ def test_a_trillion_groups_beside_a_giant_one_take_a_few_steps():
     assert heap.place(10, 10**12) == {1: 10**12 // 2, 2: 10**12 // 2}
 
 
-def test_odd_rows_a_hot_group_and_a_hot_size_are_sharded_alike_under_any_partitioning(spark):
+def test_odd_rows_a_hot_group_and_a_hot_size_are_sharded_alike_under_any_partitioning(spark, monkeypatch):
     rng = random.Random(0)
     rows = odd_documents() + [(100 + n, "copied") for n in range(300)] + [(400 + n, f"{n:09}") for n in range(300)]
     rows += [(700 + n, "x" * rng.randrange(3000)) for n in range(300)]
@@ -56,6 +57,7 @@ def test_odd_rows_a_hot_group_and_a_hot_size_are_sharded_alike_under_any_partiti
         sharded = assign_shards(with_clashes(documents(spark, rows)), 5).collect()
     check_shards(sharded, 5)
     assert len(sharded) == len(rows) and {(row["size"], row["group"]) for row in sharded} == {("extra", "extra")}
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 1)
     again = assign_shards(documents(spark, rows[::-1]).repartition(3), 5).select("doc_id", "shard", "slot")
     assert_same_rows(again, [(row.doc_id, row.shard, row.slot) for row in sharded])
 

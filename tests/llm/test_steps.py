@@ -1,8 +1,10 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from filingscope.llm.steps import stored, with_running_total
+from filingscope.llm.steps import identified, join_numbering_copies, stored, with_running_total
+from filingscope.operators import sieve, skew
 from tests.helpers import AS_IF_LARGE, assert_same_rows, frame, session_settings
 
 
@@ -16,6 +18,20 @@ def test_running_totals_cross_the_tasks_of_a_hot_key(spark):
         assert per_task.agg(F.max("count")).first()[0] < 450
 
 
+def test_a_crowd_of_equal_rows_is_numbered_without_meeting_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 100)
+    monkeypatch.setattr(sieve, "BITMAP_WORDS", 1)
+    rows = spark.range(1800, numPartitions=30).selectExpr("if(id % 3 = 0, id div 6, null) as doc_id")
+    packed = identified(rows, F.struct("doc_id"))
+    with session_settings(spark, AS_IF_LARGE):
+        census = stored(packed.groupBy("identity").agg(F.count("*").alias("copies")))
+        numbered = join_numbering_copies(packed, census, census)
+        found = numbered.select("row.doc_id", "copies", "copy", F.spark_partition_id().alias("task")).collect()
+    copies = dict.fromkeys(range(300), 2) | {None: 1200}
+    assert_same_rows([row[:3] for row in found], [(key, n, copy) for key, n in copies.items() for copy in range(n)])
+    assert max(Counter(row.task for row in found).values()) < 600
+
+
 def test_a_stored_step_lies_in_the_shared_folder_and_leaves_the_session_alone(spark):
     settings = spark.conf.getAll
     table = stored(spark.range(9).repartition(2))

@@ -11,7 +11,7 @@ from filingscope.operators.chunking import with_chunks
 from filingscope.operators.extraction import planned_calls
 from filingscope.operators.retrieval import top_hits
 from filingscope.settings import DEFAULT_TOP_K, Chunking, Variable, check_top_k, fingerprint
-from filingscope.sources.files import materialize
+from filingscope.stores.buckets import materialize_by_filing
 from filingscope.stores.caches import ReplyCache, VectorCache
 
 
@@ -48,8 +48,9 @@ class CachedExtraction:
 
     def extract(self, filings: DataFrame, variables: Sequence[Variable], run: int | None = None) -> DataFrame:
         """The reply for each of the distinct filings and each variable. New replies are marked with the ``run``."""
-        rankings = self.vectors.rank(materialize(with_chunks(filings, self.chunking)), variables)
-        return self.replies.answer(planned_calls(rankings, top_hits(self.top_k)), run)
+        chunked = materialize_by_filing(with_chunks(filings, self.chunking))
+        rankings = self.vectors.rank(chunked, variables)
+        return self.replies.answer(planned_calls(rankings, top_hits(self.top_k)), run, chunked)
 
     def answer(self, searches: DataFrame, chunked: DataFrame) -> DataFrame:
         """The reply for each of stored rows of ``with_own_pools`` that also say to what ``depth`` they read."""

@@ -18,6 +18,7 @@ from filingscope.functions.strict_json import string_or_none
 from filingscope.settings import DEFAULT_FILING_TYPE, Pacing, fingerprint
 
 QUOTE_MARGIN = 120
+_PROMPTS_PER_THREAD = 64
 
 ChatCall = Callable[[str, str], str]
 
@@ -140,9 +141,13 @@ class ChatExtractor:
                     return None, type(error).__name__
                 return body, "no_content" if body is None else None
 
+            # As Python strings a whole batch would take several times its size, so few prompts are decoded at a time.
+            step = calls_per_task * _PROMPTS_PER_THREAD
             with ThreadPoolExecutor(calls_per_task) as threads:
                 for system, user in batches:
-                    yield pa.array(list(threads.map(attempt, system.to_pylist(), user.to_pylist())), outcome)
+                    for start in range(0, len(user), step):
+                        prompts = (messages.slice(start, step).to_pylist() for messages in (system, user))
+                        yield pa.array(list(threads.map(attempt, *prompts)), outcome)
 
         system, user = self.prompt.messages(F.lit(self.filing_type), F.col("variable"), F.col("context"))
         paid_call = F.arrow_udf(ask, "body string, error_code string").asNondeterministic()

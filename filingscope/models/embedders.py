@@ -28,12 +28,15 @@ class Embedder(Protocol):
         """Connect or load, once per task, and return a function from texts to their vectors in the same order."""
 
 
-def embed_in_calls(call: EmbedCall, texts: list[str]) -> np.ndarray:
-    """One vector per text, from calls of at most ``TEXTS_PER_CALL`` texts. A malformed answer raises."""
+def embed_in_calls(call: EmbedCall, texts: list[str] | pa.Array) -> np.ndarray:
+    """One vector per text, from calls of at most ``TEXTS_PER_CALL`` texts. A malformed answer raises.
+
+    Texts in an Arrow array are decoded call by call, since as Python strings they take several times the memory.
+    """
     answers = []
     for start in range(0, len(texts), TEXTS_PER_CALL):
         sent = texts[start : start + TEXTS_PER_CALL]
-        vectors = np.asarray(call(sent), dtype=np.float32)
+        vectors = np.asarray(call(sent.to_pylist() if isinstance(sent, pa.Array) else sent), dtype=np.float32)
         if vectors.ndim != 2 or len(vectors) != len(sent) or not np.isfinite(vectors).all():
             raise ValueError(f"the embedder did not return one finite vector for each of {len(sent)} texts")
         answers.append(vectors)

@@ -139,7 +139,7 @@ def embed_all(texts: Column | str, embedder: Embedder = HashingEmbedder()) -> Co
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         call = embedder.open()
         for batch in batches:
-            yield grouped_like(batch, to_vectors(embed_in_calls(call, batch.flatten().to_pylist())))
+            yield grouped_like(batch, to_vectors(embed_in_calls(call, batch.flatten())))
 
     # Marked non-deterministic so that the optimizer never repeats a paid call.
     return F.arrow_udf(embed, "array<array<float>>").asNondeterministic()(texts)

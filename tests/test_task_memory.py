@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filingscope.models.extractors import ChatExtractor
+from filingscope.registry import all_jobs
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +42,17 @@ def test_prompts_are_decoded_a_few_at_a_time(python_steps, texts):
     replies, peak = output_and_peak_bytes(python_steps["ask"], (pa.repeat("system", len(texts)), texts))
     assert replies.field("body").to_pylist() == [str(number) for number in range(len(texts))]
     assert peak < texts.nbytes / 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "resume_stopped_run",
+    ],
+)
+def test_texts_are_decoded_call_by_call(spark, empty_dir, python_steps, texts, job):
+    all_jobs()[job](spark, empty_dir)
+    filings = pa.ListArray.from_arrays(range(0, len(texts) + 1, 8), texts)
+    vectors, peak = output_and_peak_bytes(python_steps["embed"], filings)
+    assert [list(map(sum, own)) for own in vectors.to_pylist()] == [[251] * 8] * len(filings)
+    assert peak < texts.nbytes / 2

@@ -25,6 +25,8 @@ _GRID = (256, 256)
 FEATURES = _GRID[0] * _GRID[1]
 _SPARE_AXES = 16
 _PASSES = 3
+_TEXTS_PER_BLOCK = 64
+_TEXTS_DECODED_AT_ONCE = 256
 
 
 def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -35,9 +37,22 @@ def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], FEATURES)
 
 
-def _gather(targets: np.ndarray, sources: np.ndarray, matrix: np.ndarray, count: int) -> np.ndarray:
-    """The product of a sparse matrix of ones, given by the places of those, and a dense one."""
-    return np.stack([np.bincount(targets, column[sources], count) for column in np.asfortranarray(matrix).T], axis=1)
+def _blocks(texts: np.ndarray, features: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of ``_features``, a few texts at a time: the features held, and a text-by-feature matrix of 0 and 1.
+
+    Few texts hold few features, so each matrix is small, and multiplying it is much faster than adding up its ones.
+    """
+    column_of = np.empty(FEATURES, np.intp)
+    for start in range(0, count, _TEXTS_PER_BLOCK):
+        stop = min(start + _TEXTS_PER_BLOCK, count)
+        pairs = slice(*np.searchsorted(texts, np.array([start, stop], texts.dtype)))
+        is_held = np.zeros(FEATURES, bool)
+        is_held[features[pairs]] = True
+        held = np.flatnonzero(is_held)
+        column_of[held] = np.arange(len(held))
+        block = np.zeros((stop - start, len(held)))
+        block[texts[pairs] - start, column_of[features[pairs]]] = 1
+        yield held, block
 
 
 @dataclass(frozen=True)
@@ -52,9 +67,14 @@ class CorpusEmbedder:
         return f"corpus-{hashlib.sha256(self.features.tobytes() + self.vectors.tobytes()).hexdigest()[:16]}"
 
     def open(self) -> EmbedCall:
-        table = np.zeros((FEATURES, self.vectors.shape[1]), np.float32, order="F")
+        table = np.zeros((FEATURES, self.vectors.shape[1]), np.float32)
         table[self.features] = self.vectors
-        return lambda texts: unit_rows(_gather(*_features(texts), table, len(texts)))
+
+        def embed(texts: list[str]) -> np.ndarray:
+            sums = [block @ table[held].astype(np.float64) for held, block in _blocks(*_features(texts), len(texts))]
+            return unit_rows(np.concatenate(sums or [table[:0]]))
+
+        return embed
 
     def save(self, spark: SparkSession, path: str) -> None:
         write_json(spark, path, {"features": self.features.tolist(), "axes": self.vectors.T.tolist()})
@@ -67,20 +87,25 @@ class CorpusEmbedder:
 
 def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, features = _features(batch["text"].to_pylist())
-        bounds = np.searchsorted(texts, np.arange(len(batch) + 1))
-        yield pa.record_batch({"features": pa.ListArray.from_arrays(bounds, features.astype(np.int32))})
+        for start in range(0, len(batch), _TEXTS_DECODED_AT_ONCE):
+            decoded = batch["text"].slice(start, _TEXTS_DECODED_AT_ONCE).to_pylist()
+            texts, features = _features(decoded)
+            bounds = np.searchsorted(texts, np.arange(len(decoded) + 1))
+            yield pa.record_batch({"features": pa.ListArray.from_arrays(bounds, features.astype(np.int32))})
 
 
 def _times_cooccurrence(chunks: DataFrame, seen: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """The counts of chunks that hold each two ``seen`` features, times a matrix, without ever forming those counts."""
-    shared = chunks.sparkSession.sparkContext.broadcast(np.asfortranarray(matrix))
+    shared = chunks.sparkSession.sparkContext.broadcast(np.ascontiguousarray(matrix))
     row_of = np.searchsorted(seen, np.arange(FEATURES))
 
     def product(batch: pa.RecordBatch) -> np.ndarray:
         lists = batch["features"]
         texts, rows = lists.value_parent_indices().to_numpy(), row_of[lists.flatten().to_numpy()]
-        return _gather(rows, texts, _gather(texts, rows, shared.value, len(batch)), len(shared.value))
+        total = np.zeros(shared.value.shape)
+        for held, block in _blocks(texts, rows, len(batch)):
+            total[held] += block.T @ (block @ shared.value[held])
+        return total
 
     return sum_over_batches(chunks, product, matrix.shape)
 

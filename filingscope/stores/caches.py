@@ -46,10 +46,15 @@ def call_and_commit(
     with scratch_scope(spark):
         parted = work.withColumn("part", F.pmod(F.xxhash64("filing_id"), F.lit(parts)))
         staged = save(parted, f"{scratch_folder(spark)}/work", "part")
-        for part, rows in sorted(staged.groupBy("part").count().collect()):
+        files = staged.groupBy("part", F.col("_metadata.file_name")).count()
+        for part, rows, largest_file in sorted(files.groupBy("part").agg(F.sum("count"), F.max("count")).collect()):
             tasks = min(pacing.max_tasks, cores, math.ceil(rows / per_call / _CALLS_WORTH_A_TASK))
+            own = staged.where(F.col("part") == part)
+            # A part in enough files of like size is read where it lies. Equal shares of a rate need equal work.
+            at_once = min(tasks, spark.sparkContext.defaultParallelism)
+            is_spread = not pacing.calls_per_second and largest_file * at_once <= _UNEVEN_SHARE * rows
             with calling_tasks(spark, tasks):
-                table.write(call(staged.where(F.col("part") == part).repartition(tasks)))
+                table.write(call(own.coalesce(tasks) if is_spread else own.repartition(tasks)))
 
 
 def _with_passage(chunked: DataFrame, name: str, wanted: DataFrame) -> DataFrame:

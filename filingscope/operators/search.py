@@ -13,6 +13,8 @@ from filingscope.functions.vectors import SCORE_DECIMALS
 from filingscope.operators.rows import top_per_key
 
 TILE_ROWS = 16_384
+VECTORS_PER_TASK = 200_000
+PAIRS_PER_TASK = 1_000_000
 PAIRS = "query_id bigint, id bigint, cell bigint, score double"
 _PAIRS_ARROW = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "cell": pa.int64(), "score": pa.float64()})
 _QUERIES_AT_ONCE = 512
@@ -79,27 +81,32 @@ def ranked_pairs(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_key(pairs, ["query_id"], k, F.desc("score"), "id")
 
 
-def _pieces(sides: list[DataFrame]) -> list[Column]:
-    """For each side, into how many pieces a row's block must be cut. The census has a fixed size."""
-    bucket = F.pmod(F.xxhash64("block"), F.lit(_CENSUS_BUCKETS)).cast("int")
+def _census(sides: list[DataFrame], bucket: Column) -> tuple[np.ndarray, np.ndarray]:
+    """By side and ``bucket`` of blocks: the rows, and into how many pieces a block must be cut. Its size is fixed."""
     first, second = (rows.select("block", F.lit(number).alias("side")) for number, rows in enumerate(sides))
-    crowded = first.union(second).groupBy("side", "block").count().where(F.col("count") > TILE_ROWS)
-    pieces = [[1] * _CENSUS_BUCKETS for _ in sides]
-    for side, number, rows in crowded.groupBy("side", bucket).max("count").collect():
-        pieces[side][number] = -(-rows // TILE_ROWS)
-    return [literal(counts, "array<int>")[bucket] for counts in pieces]
+    buckets = first.union(second).groupBy("side", "block").count().groupBy("side", bucket)
+    rows, pieces = np.zeros((2, _CENSUS_BUCKETS), np.int64), np.ones((2, _CENSUS_BUCKETS), np.int64)
+    for side, number, total, largest in buckets.agg(F.sum("count"), F.max("count")).collect():
+        rows[side, number], pieces[side, number] = total, -(-largest // TILE_ROWS)
+    return rows, pieces
 
 
 def search_cells(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """The ranked ``best_pairs`` of two stored tables. A probe names the ``cells`` of one ``block`` for one query.
 
     A query travels once per block, however many of its cells it names. A crowded block is cut into tiles on both
-    sides, so no task holds much more than ``TILE_ROWS`` members or queries at a time.
+    sides, so no task scores much more than ``TILE_ROWS`` members or queries at a time. A task also sorts all vectors
+    that it gets and all pairs that it finds, so there are as many tasks as keep both few.
     """
-    tile, (batches, shards) = ("block", "batch", "shard"), _pieces([probes, members])
-    # Scoring outweighs the bytes shuffled, so the number of tasks is fixed rather than adapted to their size.
+    tile, bucket = ("block", "batch", "shard"), F.pmod(F.xxhash64("block"), F.lit(_CENSUS_BUCKETS)).cast("int")
+    counts, pieces = _census([probes, members], bucket)
+    batches, shards = (literal(side.tolist(), "array<int>")[bucket] for side in pieces)
+    probes_sent, members_sent = (counts * pieces[::-1]).sum(axis=1).tolist()
+    pairs = int((counts[0] * np.minimum(k * pieces[1], counts[1])).sum())
+    # Scoring outweighs the bytes shuffled, so the number of tasks is set here rather than adapted to their size.
+    needed = max(-(-(probes_sent + members_sent) // VECTORS_PER_TASK), -(-pairs // PAIRS_PER_TASK))
     files = max(len(members.inputFiles()), len(probes.inputFiles()))
-    tasks = max(probes.sparkSession.sparkContext.defaultParallelism, files)
+    tasks = max(probes.sparkSession.sparkContext.defaultParallelism, files, needed)
 
     def tiled(rows: DataFrame, own: str, own_pieces: Column, other: str, other_pieces: Column) -> GroupedData:
         placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), own_pieces).cast("int"))

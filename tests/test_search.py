@@ -16,7 +16,8 @@ from filingscope.plans.search import (
     query_refinement,
     reduced_vectors,
 )
-from tests.helpers import frame, is_sound, live_vectors, read_table, write_tables
+from filingscope.sources.files import materialize
+from tests.helpers import final_plan, frame, is_sound, live_vectors, read_table, write_tables
 
 on_all_tables = pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 
@@ -185,3 +186,17 @@ def test_reduction_of_one_vector_or_none(spark, tmp_path, empty_dir):
     assert reduced_vectors(spark, empty_dir).isEmpty()
     single = write_tables(tmp_path, chunk_vectors=[(7, 1, 0, [2.0] * 64)])
     assert reduced_vectors(spark, single).collect() == [(7, [0.0] * 16, 0.0, 0.0)]
+
+
+@pytest.mark.parametrize(("limit", "rows"), [("VECTORS_PER_TASK", 2 * 3 * 300), ("PAIRS_PER_TASK", 5 * 3 * 300)])
+def test_more_probes_get_more_tasks_and_the_same_hits(spark, monkeypatch, limit, rows):
+    monkeypatch.setattr(search, "TILE_ROWS", 100)
+    vectors = np.random.default_rng(0).normal(size=(300, 8)).astype(np.float32)
+    points = search_points(frame(spark, "id bigint, v array<float>", enumerate(vectors)), "id", "v")
+    probes = materialize(points.selectExpr("*", "0L as block", "array(0L) as cells"))
+    members = materialize(points.selectExpr("*", "0L as block", "0L as cell"))
+    monkeypatch.setattr(search, limit, rows // 20, raising=False)
+    hits = search.search_cells(probes, members, 5).select("query_id", "id")
+    assert f", {max(20, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in final_plan(hits)
+    best = np.argsort(-unit(vectors) @ unit(vectors).T, axis=1)[:, :5].tolist()
+    assert sorted(map(tuple, hits.collect())) == sorted((query, hit) for query, own in enumerate(best) for hit in own)

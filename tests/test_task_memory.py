@@ -52,6 +52,7 @@ def test_prompts_are_decoded_a_few_at_a_time(python_steps, texts):
         "section_drift",
         "widen_until_found",
         "embed_chunks",
+        "amendment_changes",
     ],
 )
 def test_texts_are_decoded_call_by_call(spark, empty_dir, python_steps, texts, job):

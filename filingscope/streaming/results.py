@@ -15,6 +15,7 @@ from filingscope.models.embedders import Embedder, HashingEmbedder
 from filingscope.models.extractors import Extractor, PatternExtractor
 from filingscope.operators.resolve import eligible_filings, match_runs, requested_runs, with_ciks
 from filingscope.operators.retrieval import PAIR
+from filingscope.operators.rows import is_key
 from filingscope.operators.scoring import score_labels, tallies
 from filingscope.operators.sieve import named_in, sieved, thinned
 from filingscope.operators.skew import salted_join
@@ -97,7 +98,10 @@ class LiveResults:
 
     def _scores(self, runs: DataFrame) -> DataFrame:
         """The rows of stored runs. One without a filing gets a row without a variable, which withdraws earlier ones."""
-        filings = named_in(self._arrivals.read(), runs).dropDuplicates(["filing_id"])
+        filings = named_in(self._arrivals.read(), runs)
+        # Dropping copies sorts and shuffles all the text, whereas the ids alone tell if any filing came twice.
+        if not is_key(filings, "filing_id"):
+            filings = filings.dropDuplicates(["filing_id"])
         replies = self.extraction.extract(filings, self.variables, self._arrivals.last_batch())
         cases = materialize(salted_join(runs, replies.select(*PAIR, "status", "values"), ["filing_id"], "left"))
         verdicts = score_labels(self.labels, runs.select(*RUN), cases.select(*CASE, "values"))

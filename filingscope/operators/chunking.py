@@ -6,7 +6,7 @@ called ``input_pos``.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from filingscope.functions.columns import array_sum, built_once, let
 from filingscope.functions.matrices import grouped_like, to_vectors
 from filingscope.functions.text import clean_text, word_count
 from filingscope.models.embedders import Embedder, HashingEmbedder, embed_in_calls
-from filingscope.operators.rows import unnest
+from filingscope.operators.rows import unnest, with_python_column
 from filingscope.settings import Chunking
 
 
@@ -149,6 +149,12 @@ def embed_one(text: Column | str, embedder: Embedder = HashingEmbedder()) -> Col
     return embed_all(F.array(text), embedder)[0]
 
 
+def with_embedded(rows: DataFrame, name: str, passages: str, embed: Callable[[Column], Column]) -> DataFrame:
+    """Adds ``embed`` of the texts of a row's ``passages``, chunks or sections, a few megabytes of text at a time."""
+    texts = F.col(passages)["text"]
+    return with_python_column(rows, name, embed(texts), passages, array_sum(F.transform(texts, F.octet_length)))
+
+
 def with_vectors(chunked: DataFrame, embedder: Embedder = HashingEmbedder()) -> DataFrame:
     """Adds ``vectors``, one for each of ``chunks``."""
     return chunked.withColumn("vectors", embed_all("chunks.text", embedder))

@@ -19,7 +19,7 @@ from filingscope.functions.prompts import CHUNK_SEPARATOR
 from filingscope.functions.vectors import cosine, norm, rank_score
 from filingscope.models.embedders import Embedder, HashingEmbedder, embed_in_calls
 from filingscope.models.extractors import usable_pattern
-from filingscope.operators.chunking import embed_all, with_chunks, with_vectors
+from filingscope.operators.chunking import embed_all, with_chunks, with_embedded, with_vectors
 from filingscope.operators.rows import unnest
 from filingscope.operators.skew import meet_filings, salted_join
 from filingscope.settings import DEFAULT_QUERY, DEFAULT_TOP_K, Chunking, Variable, check_top_k
@@ -189,7 +189,8 @@ def rank_filings(
     chunked, queries = with_chunks(filings, chunking, keep), embed_queries(variables, embedder)
     if len(variables) > VARIABLES_PER_PASS:
         return rank_indexed(materialize(with_vectors(chunked, embedder)), variables, queries)
-    return rank_indexed(chunked, variables, queries, embed_all("chunks.text", embedder))
+    scored = with_embedded(chunked, "scores", "chunks", lambda texts: _scores(embed_all(texts, embedder), queries))
+    return _rank(scored, variables, lambda _: F.col("scores")).drop("scores")
 
 
 def with_own_pools(searches: DataFrame, chunked: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The embedding model interface and its deterministic offline implementation."""
 
 import hashlib
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import Protocol
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 TEXTS_PER_CALL = 100
+_CHARS_PER_PORTION = 1 << 18
 
 EmbedCall = Callable[[list[str]], Sequence[Sequence[float]]]
 
@@ -44,6 +46,7 @@ def embed_in_calls(call: EmbedCall, texts: list[str] | pa.Array) -> np.ndarray:
 
 
 _TOKEN_BYTES = bytes(byte if bytes([byte]).isalnum() else ord(" ") for byte in range(256))
+_ASCII_SEPARATOR = re.compile(r"[\x00-/:-@\[-`{-\x7f]")
 
 
 def encode_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,12 +58,35 @@ def encode_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return encoded.dictionary.to_numpy(zero_copy_only=False), text_numbers, encoded.indices.to_numpy()
 
 
+def _portions(texts: list[str]) -> Iterator[dict[int, str]]:
+    """About ``_CHARS_PER_PORTION`` characters at a time, by the number of their text. No cut falls inside a token."""
+    portion, room = {}, _CHARS_PER_PORTION
+    for number, text in enumerate(texts):
+        start = 0
+        while start < len(text):
+            separator = _ASCII_SEPARATOR.search(text, start + room)
+            end = separator.start() if separator else len(text)
+            portion[number] = text[start:end]
+            start, room = end, room - (end - start)
+            if room <= 0:
+                yield portion
+                portion, room = {}, _CHARS_PER_PORTION
+    if portion:
+        yield portion
+
+
 def count_tokens(texts: list[str], slot_of: Callable[[str], int], slots: int) -> np.ndarray:
-    """A matrix with a row per text that counts its tokens by ``slot_of(token)``; slot -1 is not counted."""
-    distinct, text_numbers, token_numbers = encode_tokens(texts)
-    columns = np.array([slot_of(token) + 1 if token else 0 for token in distinct], np.int32)
-    cells = text_numbers * (slots + 1) + columns.take(token_numbers)
-    return np.bincount(cells, minlength=len(texts) * (slots + 1)).reshape(len(texts), slots + 1)[:, 1:]
+    """A matrix with a row per text that counts its tokens by ``slot_of(token)``; slot -1 is not counted.
+
+    Tokens take several times the memory of their text, so long texts are counted portion by portion.
+    """
+    counts = np.zeros((len(texts), slots + 1), np.int64)
+    for portion in _portions(texts):
+        distinct, text_numbers, token_numbers = encode_tokens(list(portion.values()))
+        columns = np.array([slot_of(token) + 1 if token else 0 for token in distinct], np.int32)
+        cells = text_numbers * (slots + 1) + columns.take(token_numbers)
+        counts[list(portion)] += np.bincount(cells, minlength=len(portion) * (slots + 1)).reshape(-1, slots + 1)
+    return counts[:, 1:]
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from filingscope.functions.identifiers import filer_of
 from filingscope.functions.text import tokens, word_count
 from filingscope.functions.vectors import cosine
 from filingscope.inputs import Inputs
-from filingscope.operators.chunking import chunk_count, embed_all, kept_sections, section_rows
+from filingscope.operators.chunking import chunk_count, embed_all, kept_sections, section_rows, with_embedded
 from filingscope.operators.rows import first_per_key, unnest
 from filingscope.settings import DEFAULT_SPLITS, TARGET_SECTIONS
 
@@ -50,13 +50,13 @@ def section_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = Inputs(spark, data_dir).corpus
     filings = corpus.select("filing_id", filer_of("cik").alias("filer"), "year", kept_sections(corpus).alias("kept"))
     # Embedding a filer's repeated filings too costs less than shuffling all text to pick the first.
-    embedded = filings.where(F.isnotnull("filer")).select(
+    embedded = with_embedded(filings.where(F.isnotnull("filer")), "vector", "kept", embed_all).select(
         "filing_id",
         "filer",
         "year",
         "kept.section",
         F.transform("kept.text", word_count).alias("words"),
-        embed_all("kept.text").alias("vector"),
+        "vector",
     )
     first = first_per_key(embedded, ["filer", "year"], "filing_id")
     sections = unnest(first, F.arrays_zip("section", "words", "vector"), ["filer", "year"], "part")

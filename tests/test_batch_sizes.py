@@ -1,5 +1,6 @@
 """How much text the embedding step is handed at once. The filings are made up for the tests."""
 
+import tracemalloc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -7,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from filingscope.models.embedders import HashingEmbedder
 from filingscope.operators.chunking import embed_all, with_embedded
+from filingscope.plans.corpus import section_drift
 from filingscope.plans.extraction import render_prompts
 from filingscope.sources.schemas import FILINGS
 from tests.helpers import arrow_table, session_settings, tuples, write_tables
@@ -78,3 +81,24 @@ def test_every_row_comes_back_once_whatever_its_size(spark, batch_rows):
         embedded = with_embedded(rows.coalesce(1), "vectors", "parts", embed_all).collect()
     assert [row[:2] for row in embedded] == [(own, None) for own in passages]
     assert [list(map(sum, row.vectors)) for row in embedded] == [[], [], [0], [2, 1], [2, 1], [2 * MB], [1]]
+
+
+def test_drift_is_measured_from_small_batches(spark, long_filings, largest_batch):
+    drift = section_drift(spark, long_filings).select("year", "previous_year", "word_change", F.round("similarity", 3))
+    assert tuples(drift) == [(year, year - 1, 0, 1.0) for year in YEARS[1:]]
+    assert largest_batch() < 5 * MB
+
+
+def test_long_sections_are_counted_in_little_memory_and_lose_no_token():
+    embed = HashingEmbedder().open()
+    repeats = {"Net sales, €5.2 million. ": 400_000, "": 1, "of 12 ": 3, "İt's up 7% ": 900_000, "a,b,": 150_000}
+    sections = [phrase * times for phrase, times in repeats.items()]
+    wanted = [(embed([phrase])[0] * times).tolist() for phrase, times in repeats.items()]
+    tracemalloc.start()
+    try:
+        counts, peak = embed(sections), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts.tolist() == wanted
+    assert counts.sum(axis=1).tolist() == [2_000_000, 0, 6, 4_500_000, 300_000]
+    assert peak < 8 * MB

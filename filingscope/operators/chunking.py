@@ -157,7 +157,7 @@ def with_embedded(rows: DataFrame, name: str, passages: str, embed: Callable[[Co
 
 def with_vectors(chunked: DataFrame, embedder: Embedder = HashingEmbedder()) -> DataFrame:
     """Adds ``vectors``, one for each of ``chunks``."""
-    return chunked.withColumn("vectors", embed_all("chunks.text", embedder))
+    return with_embedded(chunked, "vectors", "chunks", lambda texts: embed_all(texts, embedder))
 
 
 def chunk_rows(chunked: DataFrame, *fields: str) -> DataFrame:

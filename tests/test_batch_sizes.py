@@ -12,6 +12,7 @@ from filingscope.models.embedders import HashingEmbedder
 from filingscope.operators.chunking import embed_all, with_embedded
 from filingscope.plans.corpus import section_drift
 from filingscope.plans.extraction import render_prompts
+from filingscope.plans.indexing import embed_chunks
 from filingscope.sources.schemas import FILINGS
 from tests.helpers import arrow_table, session_settings, tuples, write_tables
 
@@ -102,3 +103,9 @@ def test_long_sections_are_counted_in_little_memory_and_lose_no_token():
     assert counts.tolist() == wanted
     assert counts.sum(axis=1).tolist() == [2_000_000, 0, 6, 4_500_000, 300_000]
     assert peak < 8 * MB
+
+
+def test_the_index_is_filled_from_small_batches(spark, long_filings, largest_batch):
+    per_filing = embed_chunks(spark, long_filings).groupBy("filing_id").agg(F.count("*"), F.sum("tokens"))
+    assert tuples(per_filing.drop("filing_id")) == [(20, WORDS + 19 * 50)] * 2 * len(YEARS)
+    assert largest_batch() < 5 * MB

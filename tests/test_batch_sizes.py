@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from filingscope.models.embedders import HashingEmbedder
 from filingscope.operators.chunking import embed_all, with_embedded
 from filingscope.plans.corpus import section_drift
-from filingscope.plans.extraction import render_prompts
+from filingscope.plans.extraction import render_prompts, widen_until_found
 from filingscope.plans.indexing import embed_chunks
 from filingscope.sources.schemas import FILINGS
 from tests.helpers import arrow_table, session_settings, tuples, write_tables
@@ -109,3 +109,9 @@ def test_the_index_is_filled_from_small_batches(spark, long_filings, largest_bat
     per_filing = embed_chunks(spark, long_filings).groupBy("filing_id").agg(F.count("*"), F.sum("tokens"))
     assert tuples(per_filing.drop("filing_id")) == [(20, WORDS + 19 * 50)] * 2 * len(YEARS)
     assert largest_batch() < 5 * MB
+
+
+def test_widening_works_on_small_batches(spark, long_filings, largest_batch):
+    found = widen_until_found(spark, long_filings).select("filing_id", "rounds", "extracted_values")
+    assert tuples(found) == [(number, 1, str(number)) for year in YEARS for number in (2 * year, 2 * year + 1)]
+    assert largest_batch() < 5 * MB

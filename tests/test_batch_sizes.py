@@ -12,6 +12,7 @@ from filingscope.models.embedders import HashingEmbedder
 from filingscope.operators.chunking import embed_all, with_embedded
 from filingscope.plans.corpus import section_drift
 from filingscope.plans.extraction import render_prompts, widen_until_found
+from filingscope.plans.financials import amendment_changes
 from filingscope.plans.indexing import embed_chunks
 from filingscope.sources.schemas import FILINGS
 from tests.helpers import arrow_table, session_settings, tuples, write_tables
@@ -115,3 +116,9 @@ def test_widening_works_on_small_batches(spark, long_filings, largest_batch):
     found = widen_until_found(spark, long_filings).select("filing_id", "rounds", "extracted_values")
     assert tuples(found) == [(number, 1, str(number)) for year in YEARS for number in (2 * year, 2 * year + 1)]
     assert largest_batch() < 5 * MB
+
+
+def test_amendments_are_compared_in_small_batches(spark, long_filings, largest_batch):
+    changes = amendment_changes(spark, long_filings).select("year", "first_filing_id", "value")
+    assert tuples(changes) == [(year, 2 * year, str(2 * year + 1)) for year in YEARS]
+    assert largest_batch() < 5 * MB

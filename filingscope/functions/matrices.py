@@ -1,5 +1,8 @@
 """Moving batches of vectors between Arrow and NumPy inside tasks."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -22,6 +25,14 @@ def grouped_like(lists: pa.Array, items: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), items)
 
 
+def in_portions(lists: pa.Array, elements: int) -> Iterator[pa.Array]:
+    """All the lists in order, at most so many of their ``elements`` and one list at a time. No list is cut."""
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    portion_numbers = (np.cumsum(lengths) - lengths) // elements
+    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(portion_numbers)) + 1), len(lists)]):
+        yield lists.slice(start, stop - start)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; rows of zeros stay."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

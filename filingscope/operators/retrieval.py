@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.columns import built_once, let, literal, or_zero, share
-from filingscope.functions.matrices import grouped_like, to_matrix, to_vectors, unit_rows
+from filingscope.functions.matrices import grouped_like, in_portions, to_matrix, to_vectors, unit_rows
 from filingscope.functions.prompts import CHUNK_SEPARATOR
 from filingscope.functions.vectors import cosine, norm, rank_score
 from filingscope.models.embedders import Embedder, HashingEmbedder, embed_in_calls
@@ -27,6 +27,7 @@ from filingscope.sources.files import materialize
 
 PAIR = ["filing_id", "variable"]
 VARIABLES_PER_PASS = 256
+_NUMBERS_PER_PRODUCT = 1 << 17
 
 
 def with_variable_settings(rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -119,16 +120,21 @@ def _search_for_settings() -> Column:
 
 
 def _scores(vectors: Column | str, query_vectors: Sequence[Sequence[float]]) -> Column:
-    """For each of the vectors its cosine to each query: one matrix product per batch, which SQL has no function for."""
+    """For each of the vectors its cosine to each query, by matrix products, which SQL has no function for.
+
+    A batch's scores for many queries take many times the memory of the batch, so they are made and sent in portions.
+    """
     if not query_vectors:
         return F.lit(None).cast("array<array<double>>")
     queries = unit_rows(np.array(query_vectors, np.float64))
+    chunks_per_product = max(_NUMBERS_PER_PRODUCT // sum(queries.shape), 1)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for filings in batches:
-            chunks = filings.flatten()
-            scores = unit_rows(to_matrix(chunks)) @ queries.T if len(chunks) else np.zeros((0, 0))
-            yield grouped_like(filings, to_vectors(scores))
+        for batch in batches:
+            for filings in in_portions(batch, chunks_per_product):
+                chunks = filings.flatten()
+                scores = unit_rows(to_matrix(chunks)) @ queries.T if len(chunks) else np.zeros((0, 0))
+                yield grouped_like(filings, to_vectors(scores))
 
     return F.arrow_udf(score, "array<array<double>>").asNondeterministic()(vectors)
 

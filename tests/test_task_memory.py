@@ -7,8 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from filingscope.functions.matrices import to_matrix
+from filingscope.models.embedders import HashingEmbedder
 from filingscope.models.extractors import ChatExtractor
+from filingscope.plans.extraction import widen_until_found
 from filingscope.registry import all_jobs
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +65,22 @@ def test_texts_are_decoded_call_by_call(spark, empty_dir, python_steps, texts, j
     vectors, peak = output_and_peak_bytes(python_steps["embed"], filings)
     assert [list(map(sum, own)) for own in vectors.to_pylist()] == [[251] * 8] * len(filings)
     assert peak < texts.nbytes / 2
+
+
+def test_widening_scores_a_long_catalog_portion_by_portion(spark, tmp_path, python_steps):
+    catalog = [{"variable": f"Sales {number}", "query": "sales", "pattern": "([0-9]+)"} for number in range(200)]
+    widen_until_found(spark, write_tables(tmp_path, variable_catalog=catalog))
+    hit, miss = HashingEmbedder().open()(["sales", "costs"]).tolist()
+    vectors = [None, [hit, miss, miss], [], [hit]] * 2500 + [[miss, hit] * 400, None]
+    filings, sizes, sums = pa.array(vectors, pa.list_(pa.list_(pa.float32()))), [], []
+    tracemalloc.start()
+    try:
+        for scores in python_steps["score"](iter([filings])):
+            sizes += scores.value_lengths().to_pylist()
+            sums += to_matrix(scores.flatten()).sum(axis=1).tolist() if len(scores.flatten()) else []
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sizes == [len(own or []) for own in vectors]
+    assert sums == [len(catalog) * (vector == hit) for own in vectors for vector in own or []]
+    assert peak < 2 * filings.nbytes

@@ -152,7 +152,7 @@ def embed_one(text: Column | str, embedder: Embedder = HashingEmbedder()) -> Col
 def with_embedded(rows: DataFrame, name: str, passages: str, embed: Callable[[Column], Column]) -> DataFrame:
     """Adds ``embed`` of the texts of a row's ``passages``, chunks or sections, a few megabytes of text at a time."""
     texts = F.col(passages)["text"]
-    return with_python_column(rows, name, embed(texts), passages, array_sum(F.transform(texts, F.octet_length)))
+    return with_python_column(rows, name, embed(texts), [passages], array_sum(F.transform(texts, F.octet_length)))
 
 
 def with_vectors(chunked: DataFrame, embedder: Embedder = HashingEmbedder()) -> DataFrame:

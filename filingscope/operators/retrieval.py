@@ -20,7 +20,7 @@ from filingscope.functions.vectors import cosine, norm, rank_score
 from filingscope.models.embedders import Embedder, HashingEmbedder, embed_in_calls
 from filingscope.models.extractors import usable_pattern
 from filingscope.operators.chunking import embed_all, with_chunks, with_embedded, with_vectors
-from filingscope.operators.rows import unnest
+from filingscope.operators.rows import unnest, with_python_column
 from filingscope.operators.skew import meet_filings, salted_join
 from filingscope.settings import DEFAULT_QUERY, DEFAULT_TOP_K, Chunking, Variable, check_top_k
 from filingscope.sources.files import materialize
@@ -28,6 +28,7 @@ from filingscope.sources.files import materialize
 PAIR = ["filing_id", "variable"]
 VARIABLES_PER_PASS = 256
 _NUMBERS_PER_PRODUCT = 1 << 17
+_FLOAT_BYTES = 4
 
 
 def with_variable_settings(rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -139,6 +140,16 @@ def _scores(vectors: Column | str, query_vectors: Sequence[Sequence[float]]) ->
     return F.arrow_udf(score, "array<array<double>>").asNondeterministic()(vectors)
 
 
+def _with_scores(indexed: DataFrame, vectors: Column | str, query_vectors: Sequence[Sequence[float]]) -> DataFrame:
+    """Adds the ``scores`` of vectors that the rows already hold, a few megabytes of vectors at a time."""
+    scores = _scores(vectors, query_vectors)
+    if not query_vectors:
+        return indexed.withColumn("scores", scores)
+    arrays = [column for column, data_type in indexed.dtypes if data_type.startswith("array")]
+    size = F.size(vectors).cast("bigint") * len(query_vectors[0]) * _FLOAT_BYTES
+    return with_python_column(indexed, "scores", scores, arrays, size)
+
+
 def _setting(spark: SparkSession, query_pos: int, variable: Variable) -> dict:
     # A keyword that contains another hits nothing new, and each one costs a scan of the text.
     words = dict.fromkeys(variable.keywords)
@@ -148,18 +159,14 @@ def _setting(spark: SparkSession, query_pos: int, variable: Variable) -> dict:
     return {"query_pos": query_pos, "variable": variable.name, **searched}
 
 
-def _rank(indexed: DataFrame, variables: Sequence[Variable], scores_for: Callable[[slice], Column]) -> DataFrame:
+def _rank(indexed: DataFrame, variables: Sequence[Variable], scored_for: Callable[[slice], DataFrame]) -> DataFrame:
     settings = [_setting(indexed.sparkSession, *numbered) for numbered in enumerate(variables)]
     fields = "query_pos int, variable string, sections array<string>, keywords array<string>, pattern string"
 
     def one_pass(start: int) -> DataFrame:
         block = slice(start, start + VARIABLES_PER_PASS)
-        prepared = {
-            "lowered": lowered_texts(),
-            "scores": scores_for(block),
-            "settings": literal(settings[block], f"array<struct<{fields}>>"),
-        }
-        return indexed.withColumns(prepared).select(*indexed.columns, F.inline(_search_for_settings()))
+        prepared = {"lowered": lowered_texts(), "settings": literal(settings[block], f"array<struct<{fields}>>")}
+        return scored_for(block).withColumns(prepared).select(*indexed.columns, F.inline(_search_for_settings()))
 
     return reduce(DataFrame.union, map(one_pass, range(0, max(len(settings), 1), VARIABLES_PER_PASS)))
 
@@ -172,16 +179,17 @@ def rank_indexed(
     Without query vectors no ``vectors`` are needed either, and the pools come with null scores. A long list of
     variables takes several passes over the filings, so that no row grows with it.
     """
-    return _rank(indexed, variables, lambda block: _scores(vectors, query_vectors[block]))
+    return _rank(indexed, variables, lambda block: _with_scores(indexed, vectors, query_vectors[block]))
 
 
 def rank_scored(scored: DataFrame, variables: Sequence[Variable], scores: str) -> DataFrame:
     """``rank_indexed`` for filings that already hold, for each pooled chunk, its ``scores`` for all the variables."""
 
-    def scores_for(block: slice) -> Column:
-        return F.transform(scores, lambda own: F.slice(own, block.start + 1, block.stop - block.start))
+    def scored_for(block: slice) -> DataFrame:
+        of_block = F.transform(scores, lambda own: F.slice(own, block.start + 1, block.stop - block.start))
+        return scored.withColumn("scores", of_block)
 
-    return _rank(scored, variables, scores_for)
+    return _rank(scored, variables, scored_for)
 
 
 def rank_filings(
@@ -196,7 +204,7 @@ def rank_filings(
     if len(variables) > VARIABLES_PER_PASS:
         return rank_indexed(materialize(with_vectors(chunked, embedder)), variables, queries)
     scored = with_embedded(chunked, "scores", "chunks", lambda texts: _scores(embed_all(texts, embedder), queries))
-    return _rank(scored, variables, lambda _: F.col("scores")).drop("scores")
+    return _rank(scored, variables, lambda _: scored).drop("scores")
 
 
 def with_own_pools(searches: DataFrame, chunked: DataFrame) -> DataFrame:

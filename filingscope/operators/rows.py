@@ -25,20 +25,21 @@ def keep_if(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 
 
-def with_python_column(rows: DataFrame, name: str, value: Column, bulky: str, size: Column) -> DataFrame:
-    """Adds ``value``, an Arrow UDF of the column ``bulky``, which gets at most ``BATCH_BYTES`` and one row at a time.
+def with_python_column(rows: DataFrame, name: str, value: Column, bulky: Sequence[str], size: Column) -> DataFrame:
+    """Adds ``value``, an Arrow UDF of ``bulky`` columns, which gets at most ``BATCH_BYTES`` and one row at a time.
 
     Spark's own batches of large rows reach 64 MB, and a Python worker keeps one while it reads the next. Those limits
     are the caller's to set, so each row is followed by spacers in proportion to its ``size`` in bytes, and Spark's row
-    limit ends the batch early. In a spacer ``bulky`` is null, which the UDF must accept. Spacers are dropped again.
+    limit ends the batch early. A spacer's ``bulky`` columns are null, which the UDF must accept; it is dropped again.
     """
     batch_rows = max(int(rows.sparkSession.conf.get(_BATCH_ROWS_SETTING)), 1)
     spacers = or_zero(size / max(BATCH_BYTES // batch_rows, _LEAST_BYTES_PER_SPACER)).cast("int")
-    others = [column for column in rows.columns if column != bulky]
-    spaced = unnest(rows, F.concat(F.array(bulky), F.array_repeat(F.lit(None), spacers)), others, bulky, "_spacer")
-    computed = spaced.select(*rows.columns, "_spacer").withColumn(name, value)
+    others = [column for column in rows.columns if column not in bulky]
+    own = F.array(F.struct(*bulky, F.lit(True).alias("_is_row")))
+    spaced = rows.select(*others, F.inline_outer(F.concat(own, F.array_repeat(F.lit(None), spacers))))
+    computed = spaced.select(*rows.columns, "_is_row").withColumn(name, value)
     # Spark would move a plain filter ahead of the UDF.
-    return keep_if(computed, F.col("_spacer") == 0).drop("_spacer")
+    return keep_if(computed, F.col("_is_row")).drop("_is_row")
 
 
 def for_each(rows: DataFrame, settings: Sequence[dict], schema: str) -> DataFrame:

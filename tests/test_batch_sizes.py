@@ -1,4 +1,4 @@
-"""How much text the embedding step is handed at once. The filings are made up for the tests."""
+"""How much the embedding and scoring steps are handed at once. The filings are made up for the tests."""
 
 import tracemalloc
 from collections.abc import Callable, Iterator
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from filingscope.models.embedders import HashingEmbedder
 from filingscope.operators.chunking import embed_all, with_embedded
+from filingscope.operators.retrieval import VARIABLES_PER_PASS
 from filingscope.plans.corpus import section_drift
 from filingscope.plans.extraction import render_prompts, widen_until_found
 from filingscope.plans.financials import amendment_changes
@@ -43,9 +44,9 @@ def long_filings(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def largest_batch(spark, monkeypatch, tmp_path_factory) -> Callable[[], int]:
-    """The bytes of the largest batch that has reached the embedding step."""
-    sizes, register = tmp_path_factory.mktemp("sizes"), F.arrow_udf
+def largest_batch(spark, request, monkeypatch, tmp_path_factory) -> Callable[[], int]:
+    """The bytes of the largest batch that has reached the embedding step, or the step that the test names."""
+    sizes, register, step = tmp_path_factory.mktemp("sizes"), F.arrow_udf, getattr(request, "param", "embed")
 
     def watching(function, data_type):
         def watched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -53,7 +54,7 @@ def largest_batch(spark, monkeypatch, tmp_path_factory) -> Callable[[], int]:
                 (sizes / str(batch.nbytes)).touch()
                 yield from function(iter([batch]))
 
-        return register(watched if function.__name__ == "embed" else function, data_type)
+        return register(watched if function.__name__ == step else function, data_type)
 
     monkeypatch.setattr(F, "arrow_udf", watching)
     return lambda: max(int(size.name) for size in sizes.iterdir())
@@ -122,3 +123,27 @@ def test_amendments_are_compared_in_small_batches(spark, long_filings, largest_b
     changes = amendment_changes(spark, long_filings).select("year", "first_filing_id", "value")
     assert tuples(changes) == [(year, 2 * year, str(2 * year + 1)) for year in YEARS]
     assert largest_batch() < 5 * MB
+
+
+@pytest.mark.parametrize("largest_batch", ["score"], indirect=True)
+def test_amendments_meet_a_long_catalog_in_small_batches_of_vectors(spark, tmp_path, monkeypatch, largest_batch):
+    budget, filler = 64 << 10, "a " * 450 * 20
+    monkeypatch.setattr("filingscope.operators.rows.BATCH_BYTES", budget)
+    filer = {"cik": "7", "split": "train", "section_1": filler}
+    search = {"sections": ["section_7"], "pattern": "sales were ([0-9]+)"}
+    names = [f"Sales {number:03}" for number in range(VARIABLES_PER_PASS + 1)]
+    folder = write_tables(
+        tmp_path,
+        filings=[
+            {**filer, "filing_id": number, "year": year, "section_7": f"{filler[:200]}sales were {number}"}
+            for year in YEARS[:20]
+            for number in (2 * year, 2 * year + 1)
+        ],
+        ticker_directory=[(1, "7", "A", "A Corp")],
+        filing_requests=[(year, "A", year) for year in YEARS],
+        variable_catalog=[{"variable": name, **search} for name in names],
+    )
+    with session_settings(spark, {BATCH_ROWS: "128"}):
+        changes = tuples(amendment_changes(spark, folder).select("year", "variable", "value"))
+    assert changes == [(year, name, str(2 * year + 1)) for year in YEARS[:20] for name in names]
+    assert largest_batch() < 1.25 * budget
